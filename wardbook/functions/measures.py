@@ -1,0 +1,25 @@
+"""Aggregates over money and counts that give the same result however the rows are split."""
+
+from __future__ import annotations
+
+from wardbook.model import MONEY_TOTAL
+
+
+def money(value: str) -> str:
+    """A total as money, with 0 for null."""
+    return f"CAST(coalesce({value}, 0) AS {MONEY_TOTAL})"
+
+
+def total(amount: str) -> str:
+    """The exact sum of the amounts, 0 if there are none."""
+    return money(f"sum({amount})")
+
+
+def mean(value: str) -> str:
+    """The unrounded mean, from an exact sum. `avg` would round a decimal to six places."""
+    return f"try_divide(double(sum({value})), count({value}))"
+
+
+def percent(part: str, whole: str) -> str:
+    """100 times `part` over `whole`, null if that is 0."""
+    return f"try_divide(100 * double({part}), double({whole}))"

@@ -1,0 +1,18 @@
+"""Calendar periods. All of them work on dates, so the session's time zone never matters."""
+
+from __future__ import annotations
+
+GRAINS = ("day", "week", "month", "quarter", "year")
+
+
+def period_start(time: str, grain: str) -> str:
+    """The first day of the period that holds the date or time. Weeks start on Monday."""
+    if grain not in GRAINS:
+        raise ValueError(f"grain must be one of {', '.join(GRAINS)}, not {grain!r}")
+    day = f"CAST({time} AS date)"
+    return day if grain == "day" else f"trunc({day}, '{grain}')"
+
+
+def month_key(time: str) -> str:
+    """The month of a date or time as `yyyy-MM`."""
+    return f"substring(CAST(CAST({time} AS date) AS string), 1, 7)"

@@ -1,0 +1,26 @@
+"""Names and constants, spelled as Spark SQL."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+
+def quoted(name: str) -> str:
+    """A column or table name, safe whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(text: str) -> str:
+    """A string constant. Whatever SQL could misread is written as an escape."""
+    plain = (c if c.isprintable() and c not in "\\'$" else f"\\U{ord(c):08X}" for c in text)
+    return "'" + "".join(plain) + "'"
+
+
+def literals(texts: Iterable[str]) -> str:
+    """String constants separated by commas, for `IN (...)` or `array(...)`."""
+    return ", ".join(map(literal, texts))
+
+
+def all_present(values: Iterable[str]) -> str:
+    """True if none of the values is null."""
+    return "(" + " AND ".join(f"{value} IS NOT NULL" for value in values) + ")"

@@ -1,0 +1,61 @@
+"""Cleaning of free text, categories and phone numbers."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from wardbook.functions.syntax import literal
+
+# Every character with Unicode's White_Space property. Spark's own `trim` knows only the space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+PHONE_DIGITS = 11
+
+
+def trimmed(text: str) -> str:
+    """The text without white space at either end."""
+    return f"btrim({text}, {literal(WHITE_SPACE)})"
+
+
+def normalized(
+    text: str, strip: bool = True, lower: bool = True, synonyms: Mapping[str, str] | None = None
+) -> str:
+    """The text trimmed, lower-cased and then with synonyms replaced. Other values pass."""
+    if strip:
+        text = trimmed(text)
+    if lower:
+        text = f"lower({text})"
+    if synonyms:
+        cases = " ".join(f"WHEN {literal(a)} THEN {literal(b)}" for a, b in synonyms.items())
+        text = f"CASE {text} {cases} ELSE {text} END"
+    return text
+
+
+def folded(text: str) -> str:
+    """The form in which text keys are compared: case and trailing spaces don't count."""
+    return f"lower(rtrim({text}))"
+
+
+def full_name(first: str = "first_name", last: str = "last_name") -> str:
+    """Both names with a space between them; null if either is null."""
+    return f"concat({first}, ' ', {last})"
+
+
+def is_phone(text: str) -> str:
+    """True for exactly eleven ASCII digits."""
+    return rf"({text} RLIKE r'\A[0-9]{{{PHONE_DIGITS}}}\z')"
+
+
+def phone_digits(text: str) -> str:
+    """The last eleven ASCII digits, whatever stands between them; null if there are fewer."""
+    digits = f"regexp_replace({text}, '[^0-9]+', '')"
+    return f"IF(length({digits}) >= {PHONE_DIGITS}, substring({digits}, -{PHONE_DIGITS}), NULL)"
+
+
+def natural_order(text: str) -> str:
+    """A sort key under which `part-9` comes before `part-10`."""
+    padded = f"regexp_replace({text}, '([0-9]+)', '{'0' * 12}$1')"
+    return f"regexp_replace({padded}, '0*([0-9]{{12,}})', '$1')"

@@ -1,0 +1,156 @@
+"""Key figures and chart data for a filtered dashboard, each from a single scan."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardbook.functions.measures import percent
+from wardbook.functions.syntax import literal
+from wardbook.operators.clean import ALL, is_selected, slice_by
+
+Selection = Mapping[str, str | None]
+
+
+@dataclass(frozen=True)
+class Figure:
+    """A key figure, described so that it can be rolled up from partial aggregates.
+
+    Attributes:
+        value: SQL aggregate over the partial rows. These have `lines`, the `parts`, and for a
+            figure `of` a column one row per value in `<column>_value`.
+        parts: Named SQL aggregates over the table's lines that may be summed.
+    """
+
+    value: str
+    parts: Mapping[str, str] = field(default_factory=dict)
+    of: str | None = None
+
+
+def distinct_count(column: str) -> Figure:
+    """The number of distinct non-null values."""
+    return Figure(f"count({column}_value)", of=column)
+
+
+def most_common(column: str) -> Figure:
+    """The non-null value on most lines; a tie goes to the smallest."""
+    ranked = f"IF({column}_value IS NULL, NULL, (-lines AS rank, {column}_value AS value))"
+    return Figure(f"min({ranked}).value", of=column)
+
+
+def total_of(column: str, sql_type: str) -> Figure:
+    """The sum, which is 0 if every value is null and null if there are no lines."""
+    parts = {f"{column}_sum": f"sum({column})"}
+    return Figure(f"CAST(sum(coalesce({column}_sum, 0)) AS {sql_type})", parts)
+
+
+def mean_of(column: str) -> Figure:
+    """The mean of the non-null values."""
+    parts = {f"{column}_sum": f"sum({column})", f"{column}_count": f"count({column})"}
+    return Figure(f"try_divide(double(sum({column}_sum)), sum({column}_count))", parts)
+
+
+def percent_with(column: str, value: str) -> Figure:
+    """The percentage of all lines, nulls included, that have exactly this value."""
+    parts = {f"{column}_hits": f"count_if({column} = {literal(value)})", "all_lines": "count(*)"}
+    return Figure(percent(f"sum({column}_hits)", "sum(all_lines)"), parts)
+
+
+@dataclass(frozen=True)
+class Figures:
+    """Named key figures, at least one of which is a distinct count or a most common value."""
+
+    figures: Mapping[str, Figure]
+
+    def __call__(self, lines: DataFrame, selection: Selection | None = None) -> DataFrame:
+        """One row of figures for one selection, even if it matches nothing."""
+        return self.for_every_selection(slice_by(lines, selection or {}), filters=())
+
+    def for_every_selection(self, lines: DataFrame, filters: Sequence[str]) -> DataFrame:
+        """One row for each way of setting the filters, to a value or to `All`, that has lines.
+
+        Lines are aggregated before they are copied to the selections that they match. Distinct
+        counts and modes are rows of that aggregate, so no task holds a selection's set of values.
+        """
+        members = list(dict.fromkeys(f.of for f in self.figures.values() if f.of))
+        values = [f"{name}_value" for name in members]
+        parts = {name: part for f in self.figures.values() for name, part in f.parts.items()}
+        # Every grouping set covers all lines, so only the first carries the parts.
+        partial = (
+            lines.selectExpr("*", *(f"{name} AS {name}_value" for name in members))
+            .groupingSets([[*filters, value] for value in values], *filters, *values)
+            .agg(
+                F.expr("count(*) AS lines"),
+                *(F.expr(f"IF(grouping({values[0]}) = 0, {p}, NULL) AS {n}") for n, p in parts.items()),
+            )
+        )
+        for name in filters:
+            matches = f"IF({name} != '{ALL}', array('{ALL}', {name}), array('{ALL}'))"
+            partial = partial.withColumn(name, F.expr(f"explode({matches})"))
+        return (
+            partial.groupBy(*filters, *values)
+            .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("lines", *parts)))
+            .groupBy(*filters)
+            .agg(*(F.expr(f"{figure.value} AS {name}") for name, figure in self.figures.items()))
+        )
+
+
+@dataclass(frozen=True)
+class Chart:
+    """One value per non-null `label`, which is an SQL expression.
+
+    The value is the number of lines, or else the `mean` or the `total` of a column. `shares` adds
+    each label's percentage, and `top` keeps only that many of the highest.
+    """
+
+    name: str
+    label: str
+    mean: str | None = None
+    total: str | None = None
+    shares: bool = False
+    top: int | None = None
+
+    def __call__(self, lines: DataFrame, selection: Selection | None = None) -> DataFrame:
+        """This chart alone: counts come highest first, and other values in label order."""
+        points = chart_data(lines, [self], {"": selection or {}}).select("label", "value", "pct")
+        by_count = [] if self.mean or self.total else [F.desc("value")]
+        return points.orderBy(*by_count, "label")
+
+
+def chart_data(
+    lines: DataFrame, charts: Sequence[Chart], selections: Mapping[str, Selection]
+) -> DataFrame:
+    """`selection`, `chart`, `label`, `value` and `pct` of all charts under all named selections."""
+
+    def per_chart(values: Mapping[Chart, str]) -> str:
+        cases = "".join(f" WHEN chart = {literal(c.name)} THEN {v}" for c, v in values.items())
+        return f"CASE{cases} END" if values else "NULL"
+
+    def value(chart: Chart) -> str:
+        if chart.mean:
+            return "try_divide(double(sum(x)), count(x))"
+        return "double(coalesce(sum(x), 0))" if chart.total else "double(count(*))"
+
+    matched = F.array(*(F.when(is_selected(chosen), name) for name, chosen in selections.items()))
+    points = ", ".join(
+        f"({literal(c.name)} AS chart, {c.label} AS label, {c.mean or c.total or 'NULL'} AS x)"
+        for c in charts
+    )
+    whole = "OVER (PARTITION BY selection, chart)"
+    share = per_chart({c: percent("value", f"sum(value) {whole}") for c in charts if c.shares})
+    rank = "row_number() OVER (PARTITION BY selection, chart ORDER BY value DESC, label)"
+    is_cut = per_chart({c: f"rank > {c.top}" for c in charts if c.top})
+    return (
+        lines.withColumn("selection", F.explode(matched))
+        .where("selection IS NOT NULL")
+        .selectExpr("selection", f"inline(array({points}))")
+        .where("label IS NOT NULL")
+        .groupBy("selection", "chart", "label")
+        .agg(F.expr(f"{per_chart({c: value(c) for c in charts})} AS value"))
+        .selectExpr("*", f"double({share}) AS pct", f"{rank} AS rank")
+        .where(f"({is_cut}) IS NOT TRUE")
+        .drop("rank")
+    )

@@ -1,0 +1,77 @@
+"""Bringing frames into one layout."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardbook.errors import MissingColumnsError
+from wardbook.functions.syntax import quoted
+from wardbook.model import TIME, Default, Table
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name. A column that a frame lacks is null."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def with_sql(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Adds or replaces columns, given as SQL expressions over the frame as it is."""
+    values = {name: quoted(name) for name in df.columns} | dict(columns)
+    return df.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()))
+
+
+def with_sql_once(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Like `with_sql`, for costly expressions that a filter is about to test.
+
+    Spark would copy each expression into every condition that mentions it. Emitting the values
+    from a one-row generator has them computed once; filters on other columns still reach the scan.
+    """
+    if not columns:
+        return df
+    kept = [quoted(name) for name in df.columns if name not in columns]
+    values = ", ".join(f"{value} AS {quoted(name)}" for name, value in columns.items())
+    order = map(quoted, dict.fromkeys([*df.columns, *columns]))
+    return df.selectExpr(*kept, f"inline(array(struct({values})))").selectExpr(*order)
+
+
+def require_columns(df: DataFrame, required: Iterable[str]) -> DataFrame:
+    """Returns the frame, or raises `MissingColumnsError` naming every column that it lacks."""
+    present = set(df.columns)
+    if missing := [name for name in required if name not in present]:
+        raise MissingColumnsError(missing)
+    return df
+
+
+def conform_columns(
+    df: DataFrame,
+    required: Sequence[str],
+    optional: Sequence[str] = (),
+    rename: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Renames, checks and orders columns. An absent optional column is added as null text."""
+    df = require_columns(df.withColumnsRenamed(dict(rename)) if rename else df, required)
+    present = set(df.columns)
+    return df.selectExpr(
+        *(
+            quoted(name) if name in present else f"string(NULL) AS {quoted(name)}"
+            for name in (*required, *optional)
+        )
+    )
+
+
+def apply_defaults(df: DataFrame, table: Table, now: datetime) -> DataFrame:
+    """Adds the omitted columns that have a default. A null in a present column stays null."""
+    load_time = F.lit(now.isoformat(" ", "seconds")).cast(TIME)
+    present = set(df.columns)
+    return df.withColumns(
+        {
+            f.name: (load_time if f.default is Default.LOAD_TIME else F.lit(f.default)).cast(f.type)
+            for f in table.fields
+            if f.default is not None and f.name not in present
+        }
+    )

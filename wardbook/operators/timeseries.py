@@ -1,0 +1,37 @@
+"""Gap-free series per day or month."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardbook.functions.periods import period_start
+from wardbook.functions.syntax import quoted
+
+
+def _resample(df: DataFrame, time: str, grain: str, measure: str) -> DataFrame:
+    """`period` and `value` for every period from the first to the last, with 0 in the gaps.
+
+    The rows are aggregated first, so everything after that is bounded by the calendar.
+    """
+    period = F.expr(f"{period_start(quoted(time), grain)} AS period")
+    dated = df.where(f"{quoted(time)} IS NOT NULL")
+    series = dated.groupBy(period).agg(F.expr(f"{measure} AS value"))
+    # Taking the ends from whole rows lets both uses of the series share one computation.
+    ends = series.selectExpr("min((period, value)) AS first", "max((period, value)) AS last")
+    calendar = ends.selectExpr(
+        f"explode(sequence(first.period, last.period, INTERVAL 1 {grain})) AS period", "0 AS value"
+    )
+    return series.unionByName(calendar).groupBy("period").agg(F.expr("sum(value) AS value"))
+
+
+def resample_monthly_sum(df: DataFrame, time: str, value: str) -> DataFrame:
+    """The sum of `value` per `month_end`. Rows without a time are left out."""
+    series = _resample(df, time, "month", f"sum({quoted(value)})")
+    return series.selectExpr("last_day(period) AS month_end", f"value AS {quoted(value)}")
+
+
+def resample_daily_count(df: DataFrame, time: str) -> DataFrame:
+    """The `count` of rows per day, which keeps the name of the time column."""
+    series = _resample(df, time, "day", "count(*)")
+    return series.selectExpr(f"period AS {quoted(time)}", "value AS count")

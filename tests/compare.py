@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -54,3 +55,11 @@ def assert_matches_sql(df: DataFrame, statement: str, folder: str, ordered: bool
     ours, theirs = ([(field.name, field.type) for field in t.schema] for t in (actual, expected))
     assert ours == theirs, f"{ours} != {theirs}"
     assert_same_rows(tuples(actual), tuples(expected), ordered)
+
+
+def assert_uniform(draws: list, choices: set) -> None:
+    """Every choice occurs, each within six standard deviations of its expected count."""
+    counts, share = Counter(draws), 1 / len(choices)
+    spread = 6 * math.sqrt(len(draws) * share * (1 - share))
+    assert counts.keys() == choices
+    assert all(abs(count - len(draws) * share) <= spread for count in counts.values()), counts

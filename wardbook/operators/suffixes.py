@@ -41,10 +41,13 @@ def suffix_duplicates(
     """
     entries = _entries(df, parent_column, name_column)
     ranges = ranges or order_ranges(df, order)
+    is_contested = "slot > 0 AND nth > 0"
+    has_forerunner = f"slot >= {slots.BLOCK} OR _family RLIKE r'{_SUFFIX}'"
     queued, found = materialize_measuring(
         total_before(entries, _FAMILY, order, "IF(slot = 0, 1, 0)", "nth", ranges),
         "names",
-        contested="count_if(slot > 0 AND nth > 0)",
+        contested=f"count_if({is_contested})",
+        dependent=f"count_if({is_contested} AND ({has_forerunner}))",
     )
     stored = _entries(existing.select(parent_column, name_column), parent_column, name_column)
     claims = (
@@ -54,7 +57,7 @@ def suffix_duplicates(
         .groupBy(*_FAMILY, "slot")
         .agg(F.min("nth").alias("ahead"))
     )
-    standing = _standing(claims) if found["contested"] else claims
+    standing = _standing(claims, found["dependent"] > 0) if found["contested"] else claims
 
     rows = queued.where("slot = 0").drop("slot")
     is_named = "_parent IS NOT NULL AND _family IS NOT NULL"
@@ -75,38 +78,39 @@ def _entries(df: DataFrame, parent_column: str, name_column: str) -> DataFrame:
     return df.selectExpr("*", f"{quoted(parent_column)} AS _parent", f"inline({both})")
 
 
-def _standing(claims: DataFrame) -> DataFrame:
-    """The claims that stand, given how many rows of the family are `ahead` of each.
+def _standing(claims: DataFrame, needs_passes: bool) -> DataFrame:
+    """The slots that are gone before their family gets there, given the rows `ahead` of each claim.
 
     A block of slots is settled exactly from the blocks before it and from the family that its name
-    extends. Each pass settles all blocks from the answers of the last pass. Those dependencies
-    have no cycle, so the passes end, usually with the second, at the one consistent answer.
+    extends. If any contest has such a forerunner, each pass settles all blocks from the answers of
+    the last. The dependencies have no cycle, so the passes end at the one consistent answer.
     """
-    overtaken = claims.limit(0).select(*_FAMILY, "slot")
-    while True:
-        blocks, found = materialize_measuring(
-            _settle_blocks(claims, overtaken), "claims", changed="count_if(changed)"
-        )
-        overtaken = blocks.selectExpr(*_FAMILY, "explode(overtaken) AS slot")
-        if not found["changed"]:
-            kept = claims.join(overtaken, [*_FAMILY, "slot"], "left_anti")
-            return kept.unionByName(_lost_names(overtaken))
-
-
-def _lost_names(overtaken: DataFrame) -> DataFrame:
-    """An overtaken name is as good as stored for the family that it names."""
-    name = "concat(_family, '_', slot) AS _family"
-    return overtaken.selectExpr("_parent", name, "0L AS slot", "0L AS ahead")
+    blocks = _settle_blocks(claims, assumed=claims.limit(0).drop("ahead"))
+    while needs_passes:
+        blocks, found = materialize_measuring(blocks, "claims", changed="any(overtaken != assumed)")
+        if needs_passes := found["changed"]:
+            blocks = _settle_blocks(claims, blocks.selectExpr(*_FAMILY, "explode(overtaken) AS slot"))
+    fell = "array_contains(overtaken, claimed)"
+    return blocks.selectExpr(*_FAMILY, "overtaken", "explode(given) AS claimed").selectExpr(
+        "_parent",
+        f"IF({fell}, concat(_family, '_', claimed), _family) AS _family",
+        f"IF({fell}, 0, claimed) AS slot",
+    )
 
 
 def _settle_blocks(claims: DataFrame, assumed: DataFrame) -> DataFrame:
-    """Per block, the `overtaken` slots, and whether they `changed` from the `assumed` ones."""
+    """Per block, the `given` claims and those `overtaken` if the `assumed` ones are elsewhere."""
+    # An overtaken name is as good as stored for the family that it names.
+    lost_names = assumed.selectExpr(
+        "_parent", "concat(_family, '_', slot) AS _family", "0L AS slot", "-1L AS ahead"
+    )
     blocks = (
-        union_all([claims, _lost_names(assumed), assumed])
+        union_all([claims, lost_names, assumed])
         .groupBy(*_FAMILY, F.expr(f"slot DIV {slots.BLOCK} AS block"))
         .agg(
-            F.expr("sort_array(collect_list(IF(ahead >= 0, (slot, ahead), NULL))) AS claims"),
+            F.expr("sort_array(collect_list(IF(ahead IS NULL, NULL, (slot, ahead)))) AS claims"),
             F.expr("sort_array(collect_list(IF(ahead IS NULL, slot, NULL))) AS assumed"),
+            F.expr("collect_list(IF(ahead >= 0, slot, NULL)) AS given"),
         )
     )
     held = "size(claims) - size(assumed)"
@@ -115,9 +119,6 @@ def _settle_blocks(claims: DataFrame, assumed: DataFrame) -> DataFrame:
     surplus = "transform(claims, (c, i) -> (c.slot AS slot, c.ahead - c.slot + before + i AS n))"
     step = "(fallen, c) -> IF(c.n > size(fallen), array_append(fallen, c.slot), fallen)"
     overtaken = f"aggregate({surplus}, CAST(array() AS array<bigint>), {step})"
-    return (
-        blocks.selectExpr("*", f"{held_before} AS before")
-        .selectExpr(*_FAMILY, "assumed", f"explode(array({overtaken})) AS overtaken")
-        .where("size(overtaken) + size(assumed) > 0")
-        .selectExpr(*_FAMILY, "overtaken", "overtaken != assumed AS changed")
+    return blocks.selectExpr("*", f"{held_before} AS before").selectExpr(
+        *_FAMILY, "given", "assumed", f"{overtaken} AS overtaken"
     )

@@ -7,15 +7,16 @@ everything. A row's `age` is the number of periods by which it precedes the last
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.periods import month_key
+from wardbook.model import MONEY_TOTAL
+from wardbook.operators.shape import union_all
 from wardbook.operators.timeseries import resample_daily_count
 from wardbook.plans.finance import revenue_series
 from wardbook.plans.hospital import Hospital
+from wardbook.sources.frames import empty_frame
 from wardbook.sources.scratch import materialize_measuring
 from wardbook.sources.tables import Source
 
@@ -29,12 +30,10 @@ _YEAR = 364
 _DAMPING_VISITS = 200
 
 
-def _stored(series: DataFrame, period: str, horizon: int) -> tuple[DataFrame, str]:
-    """The series, emptied if it is shorter than two horizons, and SQL for its last period."""
+def _stored(series: DataFrame, period: str) -> tuple[DataFrame, int, str]:
+    """The series computed once, its length, and SQL for its last period."""
     rows, found = materialize_measuring(series, "series", size="count(*)", last=f"max({period})")
-    if found["size"] < 2 * horizon:
-        return rows.limit(0), f"DATE'{date.min}'"
-    return rows, f"DATE'{found['last']}'"
+    return rows, found["size"], f"DATE'{found['last']}'"
 
 
 def _phases(horizon: int) -> str:
@@ -48,7 +47,9 @@ def forecast_daily_visits(spark: SparkSession, source: Source) -> DataFrame:
     year, times the change that the same weeks saw a year earlier.
     """
     visits = resample_daily_count(Hospital(spark, source).visits(), "visit_date")
-    series, last = _stored(visits, "visit_date", HORIZON_DAYS)
+    series, days, last = _stored(visits, "visit_date")
+    if days < 2 * HORIZON_DAYS:
+        return empty_frame(spark, "visit_date date, phase string, actual bigint, forecast double")
 
     def visits_aged(youngest: int) -> str:
         return f"sum(IF(age BETWEEN {youngest} AND {youngest + HORIZON_DAYS - 1}, count, 0))"
@@ -88,9 +89,15 @@ def forecast_monthly_revenue(spark: SparkSession, source: Source) -> DataFrame:
     six months, which an empty or doubled month does not shift. Where last year's month is missing
     or empty, it is the median of the last three months.
     """
-    series, last = _stored(revenue_series(Hospital(spark, source)), "month_end", HORIZON_MONTHS)
+    series, months, last = _stored(revenue_series(Hospital(spark, source)), "month_end")
+    if months < 2 * HORIZON_MONTHS:
+        schema = f"month string, phase string, actual {MONEY_TOTAL}, forecast double"
+        return empty_frame(spark, schema)
+    # The backtest needs a row for each month of its last year, even before the series begins.
+    calendar = spark.range(12 + HORIZON_MONTHS, numPartitions=1)
     history = (
-        series.selectExpr("*", _phases(HORIZON_MONTHS))
+        union_all([series, calendar.selectExpr(f"last_day(add_months({last}, -id)) AS month_end")])
+        .selectExpr("*", _phases(HORIZON_MONTHS))
         .selectExpr("*", f"int(months_between({last}, month_end)) - hidden AS age")
         .where(f"age BETWEEN 0 AND {12 + HORIZON_MONTHS - 1}")
         .groupBy("phase", "hidden", F.expr("12 - age % 12 AS ahead"))

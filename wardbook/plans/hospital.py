@@ -19,6 +19,7 @@ from wardbook.model import BATCH, ROW, Table
 from wardbook.operators.clean import drop_missing, filter_valid, read_typed
 from wardbook.operators.dedup import dedup_keep_first
 from wardbook.operators.shape import require_columns, with_sql
+from wardbook.sources.files import fan_out
 from wardbook.sources.tables import Source, open_source
 
 # The columns without which an event is not valid.
@@ -40,7 +41,7 @@ def valid_events(rows: DataFrame, table: Table, *columns: str) -> DataFrame:
     """The valid rows of an event table, typed, with the needed columns and the named ones."""
     needed = [table[name] for name in NEEDED[table.name]]
     names = [field.name for field in needed]
-    typed = read_typed(_narrowed(rows, [*names, *columns]), table, tested=names)
+    typed = read_typed(fan_out(_narrowed(rows, [*names, *columns])), table, tested=names)
     return filter_valid(
         drop_missing(typed, names),
         domains={field.name: field.listed for field in needed if field.listed},

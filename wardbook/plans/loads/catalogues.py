@@ -47,9 +47,8 @@ def decide_departments(batch: Batch) -> DataFrame:
         batch.rows.select(ROW, "department_id", "department_code"), batch.stored, ["department_id"]
     )
     numbered = assign_sequential_ids(fresh, batch.stored, "department_id", ROW, "department_code")
-    heads = batch.redrawn("head_doctor_id", nulls_too=True)
     return batch.decide(
-        batch.review(numbered.selectExpr("*", "true AS is_new"), heads),
+        batch.review(numbered.selectExpr("*", "true AS is_new"), batch.relinks),
         skipped_if("is_new IS NULL"),
         unreplaceable("head_doctor_id"),
         BREAKS_A_RULE,
@@ -61,6 +60,6 @@ CHRONIC_DISEASES = Policy(model.CHRONIC_DISEASES, decide_diseases)
 DEPARTMENTS = Policy(
     model.DEPARTMENTS,
     decide_departments,
-    draws_from=("doctors",),
+    redraws=("head_doctor_id",),
     notes=(Note("head_redrawn", "boolean", repaired("head_doctor_id"), after="head_doctor_id"),),
 )

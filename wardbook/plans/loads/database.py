@@ -15,13 +15,13 @@ from wardbook.operators.profile import labelled
 from wardbook.operators.shape import union_all
 from wardbook.plans.loads import catalogues, events, links, strict
 from wardbook.plans.loads.loaded_table import LoadedTable
-from wardbook.plans.loads.policy import ABORTED, DROPPED
+from wardbook.plans.loads.policy import ABORTED, DROPPED, Delivery
 from wardbook.plans.loads.single import find_parents, key_pool
 from wardbook.session import submit
 from wardbook.sources.catalog import add_loads, create_tables
 from wardbook.sources.files import Location
 from wardbook.sources.scratch import scratch_path, scratch_scope
-from wardbook.sources.tables import Source, batch_numbers, open_source, read_feed
+from wardbook.sources.tables import Source, batch_numbers, in_batches, open_source, read_feed
 
 POLICIES = {
     policy.table.name: policy
@@ -71,7 +71,10 @@ class Database:
             batches = loaded.pending(batch_numbers(feed))
             pools = {n: pool for n in parent_names if (pool := finished[n].result())}
             stored = {n: self.loaded[n].rows() for n in parent_names}
-            loaded.load(feed, batches, find_parents(self.spark, stored, loaded.policy, pools), seed)
+            if batches:
+                parents = find_parents(self.spark, stored, loaded.policy, pools)
+                rows = feed.where(in_batches(batches))
+                loaded.load(Delivery.of(loaded.policy, rows, parents, seed), batches)
             return key_pool({name: loaded.rows()}, name) if name in drawn_from else None
 
         with scratch_scope(self.spark), ThreadPoolExecutor(len(self.loaded)) as threads:

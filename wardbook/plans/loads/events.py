@@ -35,7 +35,7 @@ def decide_visits(batch: Batch) -> DataFrame:
     complete = batch.complete(*batch.table.columns).select(ROW, "visit_id")
     firsts = first_arrivals(complete, batch.stored, ["visit_id"])
     return batch.decide(
-        batch.review(firsts.select(ROW, IS_STORED), batch.redrawn("patient_id")),
+        batch.review(firsts.select(ROW, IS_STORED), batch.relinks),
         dropped_if(f"{IS_STORED} IS NULL"),
         skipped_if(IS_STORED),
         unreplaceable("patient_id"),
@@ -48,7 +48,7 @@ def decide_records(batch: Batch) -> DataFrame:
     firsts = dedup_keep_first(complete, ["record_id"])
     keyed = rekey_collisions(firsts, batch.stored, "record_id", flag=repaired("record_id"))
     references = [field.name for field in batch.table.foreign_keys]
-    rows = batch.review(keyed.selectExpr("*", "true AS is_first"), *map(batch.redrawn, references))
+    rows = batch.review(keyed.selectExpr("*", "true AS is_first"), batch.relinks)
 
     severity, cost = "severity_level", "prescription_cost"
     is_oversize = f"{read_double(f'{DELIVERED}.{cost}')} > 0"
@@ -77,15 +77,8 @@ def decide_payments(batch: Batch) -> DataFrame:
 
     firsts = materialize(first_arrivals(claims, batch.stored, ["payment_id"]), "firsts")
     free = new_arrivals(firsts.where(f"NOT {IS_STORED}"), batch.stored, ["lower(transaction_id)"])
-    optional = [field.name for field in batch.table.foreign_keys if not field.required]
-    rows = batch.review(
-        firsts.select(ROW, IS_STORED),
-        mark(free, "is_free"),
-        batch.redrawn("patient_id"),
-        *map(batch.cleared, optional),
-    )
     return batch.decide(
-        rows,
+        batch.review(firsts.select(ROW, IS_STORED), mark(free, "is_free"), batch.relinks),
         dropped_if(f"{IS_STORED} IS NULL"),
         skipped_if(IS_STORED),
         unreplaceable("patient_id"),
@@ -96,12 +89,16 @@ def decide_payments(batch: Batch) -> DataFrame:
 
 _PATIENT_REDRAWN = Note("patient_redrawn", "boolean", repaired("patient_id"), after="patient_id")
 
-VISITS = Policy(model.VISITS, decide_visits, draws_from=("patients",), notes=(_PATIENT_REDRAWN,))
+VISITS = Policy(model.VISITS, decide_visits, redraws=("patient_id",), notes=(_PATIENT_REDRAWN,))
 
 MEDICAL_RECORDS = Policy(
-    model.MEDICAL_RECORDS, decide_records, draws_from=("patients", "doctors", "departments")
+    model.MEDICAL_RECORDS, decide_records, redraws=("patient_id", "doctor_id", "department_id")
 )
 
 PAYMENTS = Policy(
-    model.PAYMENTS, decide_payments, draws_from=("patients",), notes=(_PATIENT_REDRAWN,)
+    model.PAYMENTS,
+    decide_payments,
+    redraws=("patient_id",),
+    clears=("appointment_id", "record_id", "department_id"),
+    notes=(_PATIENT_REDRAWN,),
 )

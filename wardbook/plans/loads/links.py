@@ -55,7 +55,7 @@ def decide_assignments(batch: Batch) -> DataFrame:
     rows = impute_numeric(
         rows, _HOURS, *DRAWN_HOURS, seed=batch.seed, flag=repaired(_HOURS), unless="is_positive"
     )
-    rows = batch.relinked(batch.relinked(rows, doctor), department)
+    rows = batch.relinked(rows)
     # Hours that are still null are oversize, and a row that will be rejected takes no pair.
     claims = {name: f"IF({_HOURS} IS NULL, NULL, {name})" for name in pair}
     unknown = {"doctor_unknown": repaired(doctor), "department_unknown": repaired(department)}
@@ -80,7 +80,7 @@ def decide_doctor_phones(batch: Batch) -> DataFrame:
     """Keeps the last eleven digits, and makes up a number where that fails or collides."""
     pair = owner, phone = batch.table.key
     rows = clean_phones(drop_missing(batch.rows.drop(BATCH), [owner]), phone)
-    rows = batch.relinked(dedup_known_keys(rows, pair), owner)
+    rows = batch.relinked(dedup_known_keys(rows, pair))
     rows = fill_unique_phones(rows, batch.stored, owner, phone, seed=batch.seed)
     rows = batch.review(rows.selectExpr("*", "true AS is_first")).selectExpr(
         "*",
@@ -94,7 +94,7 @@ def decide_patient_phones(batch: Batch) -> DataFrame:
     """Keeps only numbers of exactly eleven digits, skips stored pairs and redraws patients."""
     pair = owner, phone = batch.table.key
     valid = filter_valid_phones(drop_missing(batch.rows.drop(BATCH), [owner]), phone)
-    rows = batch.relinked(first_arrivals(valid, batch.stored, pair), owner)
+    rows = batch.relinked(first_arrivals(valid, batch.stored, pair))
     free = new_arrivals(rows, batch.stored, pair, among=f"NOT {IS_STORED}")
     return batch.decide(
         batch.review(rows, mark(free, "is_free")),
@@ -108,18 +108,19 @@ def decide_patient_phones(batch: Batch) -> DataFrame:
 def _decide_names(batch: Batch, rows: DataFrame, *earlier_cases: Case) -> DataFrame:
     """Redraws unknown owners and suffixes taken names; `is_named` is null outside `rows`."""
     owner, name = batch.table.key
-    rows = batch.relinked(rows, owner).selectExpr("*", f"{name} AS _base", "true AS is_named")
+    rows = batch.relinked(rows).selectExpr("*", f"{name} AS _base", "true AS is_named")
     rows = suffix_duplicates(rows, batch.stored, owner, name, ranges=order_ranges(batch.rows, ROW))
     rows = materialize(rows.selectExpr("*", f"{name} != _base AS {repaired(name)}"), "named")
     fits = f"length({name}) <= {batch.table[name].max_length}"
     free = new_arrivals(rows, batch.stored, [owner, f"lower({name})"], among=fits)
-    return batch.decide(
+    decided = batch.decide(
         batch.review(rows, mark(free, "is_free")),
         *earlier_cases,
         unreplaceable(owner),
         BREAKS_A_RULE,
         duplicate_if("is_free IS NULL"),
     )
+    return with_sql(decided, {name: f"IF(is_named, {name}, NULL)"})
 
 
 def decide_workplaces(batch: Batch) -> DataFrame:
@@ -151,7 +152,7 @@ def _base_name(column: str, after: str) -> Note:
 DOCTOR_DEPARTMENTS = Policy(
     model.DOCTOR_DEPARTMENTS,
     decide_assignments,
-    draws_from=("doctors", "departments"),
+    redraws=("doctor_id", "department_id"),
     notes=(
         Note("doctor_unknown", "boolean", "doctor_unknown", after=_HOURS),
         Note("department_unknown", "boolean", "department_unknown", after=_HOURS),
@@ -162,14 +163,14 @@ DOCTOR_DEPARTMENTS = Policy(
 DOCTOR_PHONES = Policy(
     model.DOCTOR_PHONES,
     decide_doctor_phones,
-    draws_from=("doctors",),
+    redraws=("doctor_id",),
     notes=(_unknown("doctor"), Note("cleaned_phone", "string", "cleaned_phone", after="doctor_id")),
 )
 
 PATIENT_PHONES = Policy(
     model.PATIENT_PHONES,
     decide_patient_phones,
-    draws_from=("patients",),
+    redraws=("patient_id",),
     notes=(_unknown("patient"),),
     reports_refused=True,
 )
@@ -177,7 +178,7 @@ PATIENT_PHONES = Policy(
 DOCTOR_WORKPLACES = Policy(
     model.DOCTOR_WORKPLACES,
     decide_workplaces,
-    draws_from=("doctors",),
+    redraws=("doctor_id",),
     notes=(_unknown("doctor"), _base_name("workplace", after="doctor_id")),
     reports_refused=True,
 )
@@ -185,7 +186,7 @@ DOCTOR_WORKPLACES = Policy(
 DEPARTMENT_EQUIPMENT = Policy(
     model.DEPARTMENT_EQUIPMENT,
     decide_equipment,
-    draws_from=("departments",),
+    redraws=("department_id",),
     notes=(_unknown("department"), _base_name("equipment_name", after="department_id")),
     reports_refused=True,
 )

@@ -20,8 +20,7 @@ from wardbook.plans.loads.policy import (
     DROPPED,
     INSERTED,
     OUTCOMES,
-    Batch,
-    Parents,
+    Delivery,
     Policy,
     repaired,
 )
@@ -54,11 +53,11 @@ class LoadedTable:
         self.table = policy.table
         self._log = CommitLog(spark, path)
 
-    def load(self, feed: DataFrame, batches: Sequence[int], parents: Parents, seed: int) -> DataFrame:
-        """Offers these batches of the feed in order, and returns their lines of the report."""
+    def load(self, delivery: Delivery, batches: Sequence[int]) -> DataFrame:
+        """Offers these batches in order, and returns their lines of the report."""
         commits, size = [], self.policy.batches_per_pass
         for start in range(0, len(batches), size):
-            commits.append(self.prepare(feed, batches[start : start + size], parents, seed))
+            commits.append(self.prepare(delivery, batches[start : start + size]))
             self.commit(commits[-1])
         return self._report(commits)
 
@@ -67,16 +66,15 @@ class LoadedTable:
         done = {line[BATCH] for commit in self._log.commits() for line in commit["report"]}
         return [number for number in batches if number not in done]
 
-    def prepare(self, feed: DataFrame, batches: Sequence[int], parents: Parents, seed: int) -> dict:
+    def prepare(self, delivery: Delivery, batches: Sequence[int]) -> dict:
         """Decides and writes the rows of one pass, which stay invisible until `commit`."""
-        rows = feed.where(F.col(BATCH).isin(*batches))
         measures = {
             f"{name} {number}": f"count_if({BATCH} = {number} AND {condition})"
             for number in batches
             for name, condition in _COUNTS.items()
         }
         with scratch_scope(self.spark):
-            decided = self.policy.decide(Batch(self.table, rows, self.rows(), parents, seed))
+            decided = self.policy.decide(delivery.batch(batches, self.rows()))
             entries, observation = observed(self._entries(decided), **measures)
             staged = self._log.stage(entries, partition_by=["stored"])
         counts = observation.get

@@ -14,18 +14,22 @@ unknown), joins them to the delivered rows once, and picks the first outcome tha
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardbook.model import ROW, Table
+from wardbook.model import BATCH, ROW, Table
 from wardbook.operators.clean import drop_missing, read_typed
 from wardbook.operators.constraints import FAULTS, with_delivered, with_faults
 from wardbook.operators.joins import attach
 from wardbook.operators.keys import KeyPool, nullify_orphans, remap_orphans
-from wardbook.operators.shape import with_sql
+from wardbook.operators.shape import union_all
+from wardbook.sources.files import fan_out
+from wardbook.sources.scratch import materialize
+from wardbook.sources.tables import in_batches
 
 INSERTED = "inserted"
 DROPPED = "dropped"
@@ -90,14 +94,37 @@ class Parents:
     pools: Mapping[str, KeyPool]
 
 
+def _as_replacements(finding: DataFrame, table: Table) -> DataFrame:
+    """Wraps the table's own columns, so that a replacement by null differs from no replacement."""
+    if set(finding.columns).isdisjoint(table.columns):
+        return finding
+    return finding.selectExpr(
+        *(f"struct({c}) AS _new_{c}" if c in table.columns else c for c in finding.columns)
+    )
+
+
+def _replaced(rows: DataFrame, table: Table) -> DataFrame:
+    """Puts attached replacements in place, and sets the repair flags of other rows to false."""
+    new = {f"_new_{name}": name for name in table.columns if f"_new_{name}" in rows.columns}
+    values = {name: f"IF({box} IS NULL, {name}, {box}.{name})" for box, name in new.items()}
+    values |= {flag: f"coalesce({flag}, false)" for flag in map(repaired, table.columns)}
+    return rows.selectExpr(*(f"{values.get(c, c)} AS {c}" for c in rows.columns if c not in new))
+
+
 @dataclass(frozen=True)
 class Batch:
-    """Delivered rows, with all that a policy may consult about them."""
+    """Delivered rows, with all that a policy may consult about them.
+
+    Attributes:
+        stored: The table as it was before these rows.
+        relinks: The finding that replaces the rows' unknown references, if the policy does so.
+    """
 
     table: Table
     rows: DataFrame
     stored: DataFrame
     parents: Parents
+    relinks: DataFrame | None
     seed: int
 
     def complete(self, *columns: str) -> DataFrame:
@@ -105,35 +132,17 @@ class Batch:
         typed = read_typed(self.rows.select(ROW, *columns), self.table, tested=columns)
         return drop_missing(typed, columns)
 
-    def relinked(self, rows: DataFrame, column: str, nulls_too: bool = False) -> DataFrame:
-        """The rows with a drawn parent in place of each unknown one."""
-        pool = self.parents.pools[self.table[column].parent]
-        return remap_orphans(rows, column, pool, ROW, self.seed, repaired(column), nulls_too)
-
-    def redrawn(self, column: str, nulls_too: bool = False) -> DataFrame:
-        """The finding that replaces unknown references by drawn ones."""
-        return self.relinked(self.rows.select(ROW, column), column, nulls_too).where(repaired(column))
-
-    def cleared(self, column: str) -> DataFrame:
-        """The finding that replaces unknown references by null."""
-        keys = self.parents.keys[self.table[column].parent]
-        rows = nullify_orphans(self.rows.select(ROW, column), column, keys, repaired(column))
-        return rows.where(repaired(column))
+    def relinked(self, rows: DataFrame) -> DataFrame:
+        """Some of the batch's rows, with their unknown references replaced."""
+        return _replaced(attach(rows, self.relinks), self.table)
 
     def review(self, *findings: DataFrame) -> DataFrame:
         """Every delivered row, typed, with the findings about it.
 
         Where a finding has one of the table's own columns, it replaces that value in its rows.
         """
-        renamed, values = [], {}
-        for i, finding in enumerate(findings):
-            own = [name for name in finding.columns if name in self.table.columns]
-            columns = (f"{c} AS _new_{c}" if c in own else c for c in finding.columns)
-            renamed.append(finding.selectExpr(*columns, f"true AS _found{i}"))
-            values |= {name: f"IF(_found{i}, _new_{name}, {name})" for name in own}
-        rows = with_delivered(attach(self.rows, *renamed), self.table)
-        flags = set(rows.columns) & set(map(repaired, self.table.columns))
-        return with_sql(rows, values | {flag: f"coalesce({flag}, false)" for flag in flags})
+        rows = attach(fan_out(self.rows), *(_as_replacements(f, self.table) for f in findings))
+        return _replaced(with_delivered(rows, self.table), self.table)
 
     def decide(self, rows: DataFrame, *cases: Case) -> DataFrame:
         """Tests the reviewed rows against the table's rules, and gives each its outcome."""
@@ -155,7 +164,8 @@ class Policy:
 
     Attributes:
         decide: Returns every row of a batch with its values, `outcome` and `reason`.
-        draws_from: The parent tables that repairs draw keys from.
+        redraws: References that get a drawn parent if unknown, or if optional and null.
+        clears: References that become null if unknown.
         reports_refused: Skipped and rejected rows keep their cleaned values in the outcome list.
         batches_per_pass: More than 1 where outcomes don't depend on where a batch ends, so that
             several waiting batches can share one job and one commit.
@@ -163,11 +173,17 @@ class Policy:
 
     table: Table
     decide: Callable[[Batch], DataFrame]
-    draws_from: tuple[str, ...] = ()
+    redraws: tuple[str, ...] = ()
+    clears: tuple[str, ...] = ()
     notes: tuple[Note, ...] = ()
     reports_refused: bool = False
     batches_per_pass: int = 1
 
+    @property
+    def draws_from(self) -> list[str]:
+        """The parent tables that need a key pool."""
+        return [self.table[column].parent for column in self.redraws]
+
     @property
     def reported(self) -> list[Note]:
         """The stored columns with the notes between them."""
@@ -176,3 +192,45 @@ class Policy:
             columns.append(Note(field.name, field.type, field.name, ""))
             columns += [note for note in self.notes if note.after == field.name]
         return columns
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The batches of one run, with everything about them that does not depend on what is stored."""
+
+    policy: Policy
+    rows: DataFrame
+    parents: Parents
+    relinks: DataFrame | None
+    seed: int
+
+    @classmethod
+    def of(cls, policy: Policy, rows: DataFrame, parents: Parents, seed: int) -> Delivery:
+        """Settles the unknown references of all batches at once, into a scratch table.
+
+        Parent tables are thus shuffled once a run, and each batch joins only its few exceptions.
+        """
+
+        def exceptions(column: str) -> DataFrame:
+            field, flag, links = policy.table[column], repaired(column), rows.select(ROW, BATCH, column)
+            if column in policy.clears:
+                links = nullify_orphans(links, column, parents.keys[field.parent], flag)
+            else:
+                pool = parents.pools[field.parent]
+                links = remap_orphans(links, column, pool, ROW, seed, flag, not field.required)
+            return _as_replacements(links.where(flag), policy.table)
+
+        columns = (*policy.redraws, *policy.clears)
+        if not columns:
+            return cls(policy, rows, parents, None, seed)
+        relinks = union_all(map(exceptions, columns))
+        if len(columns) > 1:
+            merged = (F.expr(f"max({c}) AS {c}") for c in relinks.columns if c not in (ROW, BATCH))
+            relinks = relinks.groupBy(ROW, BATCH).agg(*merged)
+        return cls(policy, rows, parents, materialize(relinks, "relinks"), seed)
+
+    def batch(self, numbers: Sequence[int], stored: DataFrame) -> Batch:
+        """The rows of these batches, to be decided against the stored table."""
+        chosen = in_batches(numbers)
+        relinks = None if self.relinks is None else self.relinks.where(chosen).drop(BATCH)
+        return Batch(self.policy.table, self.rows.where(chosen), stored, self.parents, relinks, self.seed)

@@ -22,10 +22,10 @@ from wardbook.operators.keys import KeyPool, distinct_keys
 from wardbook.operators.shape import require_columns
 from wardbook.plans.loads import catalogues, events, links, strict
 from wardbook.plans.loads.loaded_table import LoadedTable
-from wardbook.plans.loads.policy import INSERTED, Parents, Policy
+from wardbook.plans.loads.policy import INSERTED, Delivery, Parents, Policy
 from wardbook.session import concurrently
 from wardbook.sources.scratch import scratch_path, scratch_scope
-from wardbook.sources.tables import Source, batch_numbers, open_source, read_feed
+from wardbook.sources.tables import Source, batch_numbers, in_batches, open_source, read_feed
 
 
 def key_pool(tables: Mapping[str, DataFrame], name: str) -> KeyPool:
@@ -71,7 +71,8 @@ def load_table(
     batches = batch_numbers(feed) if again else loaded.pending(batch_numbers(feed))
     if batches:
         with scratch_scope(spark):
-            loaded.load(feed, batches, find_parents(spark, tables, policy), seed)
+            rows, parents = feed.where(in_batches(batches)), find_parents(spark, tables, policy)
+            loaded.load(Delivery.of(policy, rows, parents, seed), batches)
     return loaded
 
 
@@ -194,14 +195,14 @@ def resume_payment_load(spark: SparkSession, source: Source, seed: int = DEFAULT
     feed = read_feed(tables, policy.table)
     if batches := batch_numbers(feed):
         with scratch_scope(spark):
-            parents = find_parents(spark, tables, policy)
+            delivery = Delivery.of(policy, feed, find_parents(spark, tables, policy), seed)
             stopped = LoadedTable(spark, policy, target)
-            stopped.load(feed, batches[:-1], parents, seed)
-            stopped.prepare(feed, batches[-1:], parents, seed)
+            stopped.load(delivery, batches[:-1])
+            stopped.prepare(delivery, batches[-1:])
 
             restarted = LoadedTable(spark, policy, target)
-            restarted.load(feed, restarted.pending(batches), parents, seed)
-            replay = restarted.load(feed, batches, parents, seed)
+            restarted.load(delivery, restarted.pending(batches))
+            replay = restarted.load(delivery, batches)
         if not replay.where(f"{INSERTED} > 0").isEmpty():
             raise RuntimeError("replaying finished payment batches inserted rows")
 

@@ -14,6 +14,7 @@ from wardbook.operators.constraints import DELIVERED, broken_rule, quarantine
 from wardbook.operators.sampling import preview_rows
 from wardbook.operators.shape import union_all
 from wardbook.plans.loads.policy import ABORTED, BREAKS_A_RULE, Batch, Case, Policy, verdict
+from wardbook.sources.tables import in_batches
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +51,7 @@ def refuse_batches_with_bad_gender(batch: Batch) -> DataFrame:
 
     for number, values in sorted(examples.items()):
         log.warning("%s batch %d is aborted; its bad genders include %r", table.name, number, values)
-    is_aborted = f"{BATCH} IN ({', '.join(map(str, examples))})"
+    is_aborted = in_batches(examples)
     reason = f"coalesce('{gender.name}:' || {broken_rule(gender)}, '{BYSTANDER}')"
     aborted = verdict(genders.where(is_aborted), Case(ABORTED, "true", reason))
     return union_all([_check(batch, batch.rows.where(f"NOT {is_aborted}")), aborted])

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector
+import json
+from dataclasses import asdict, dataclass
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.syntax import literals
-from wardbook.model import BATCH, METHODS, SEVERITIES
+from wardbook.functions.syntax import literal, literals
+from wardbook.model import BATCH, MEDICAL_RECORDS, METHODS, PAYMENTS, SEVERITIES, Table
 from wardbook.operators.joins import spread_join
 from wardbook.plans.hospital import Hospital
 from wardbook.sources.files import Location
-from wardbook.sources.frames import report_frame
 from wardbook.sources.scratch import materialize_measuring, scratch_path
 from wardbook.sources.tables import Source
 
 _FAILED = "payment_status = 'failed'"
-_FEATURES = ("size", *(f"double(method = '{method}')" for method in METHODS))
 
 # Keeps a probability strictly between 0 and 1 in double precision.
 _MAX_LOG_ODDS = 30
@@ -28,35 +28,58 @@ _PRIOR_RECORDS = 50
 _ANY = "any"
 
 
-def train_failure_model(payments: DataFrame) -> LogisticRegressionModel:
-    """Fits the odds that a clean payment fails to its method and the logarithm of its amount.
-
-    Payments are first counted per method, outcome and amount to within a tenth in logarithm. That
-    is one pass, and it leaves under 2,000 weighted rows for the fit to iterate over. Half a payment
-    of each outcome is added per method, so that the fit exists even if nothing ever failed.
-    """
-    seen = payments.selectExpr(
-        "method", "round(log1p(amount), 1) AS size", f"double({_FAILED}) AS label", "1D AS weight"
-    )
-    assumed = report_frame(
-        payments.sparkSession,
-        [{"method": m, "size": 5, "label": y, "weight": 0.5} for m in METHODS for y in (0, 1)],
-        "method string, size double, label double, weight double",
-    )
-    cell = ["method", "size", "label"]
-    cells = seen.union(assumed).groupBy(*cell).agg(F.expr("sum(weight) AS weight"))
-    features = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})"))
-    # One sorted partition fixes the order of the floating-point sums, and with it the model.
-    cells = cells.repartition(1).sortWithinPartitions(*cell).withColumn("features", features)
-    return LogisticRegression(weightCol="weight", regParam=1e-4).fit(cells)
-
-
-def score_payments(payments: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Adds the `probability` of failure to clean payments."""
-    terms = " + ".join(f"{float(w)!r}D * {x}" for w, x in zip(model.coefficients, _FEATURES))
-    log_odds = f"greatest(-{_MAX_LOG_ODDS}, least({_MAX_LOG_ODDS}, {model.intercept!r}D + {terms}))"
-    sized = payments.selectExpr("*", "log1p(amount) AS size")
-    return sized.selectExpr("* EXCEPT (size)", f"1 / (1 + exp(-{log_odds})) AS probability")
+@dataclass(frozen=True)
+class FailureModel:
+    """The log odds that a payment fails: a base per method, plus `slope` times log(1 + amount)."""
+
+    base: dict[str, float]
+    slope: float
+
+    @classmethod
+    def train(cls, payments: DataFrame) -> FailureModel:
+        """Fits a logistic regression to clean payments in a single pass over them.
+
+        Counts per method and tenth of log amount are all that the likelihood depends on. There are
+        under a thousand such cells whatever the size of the table, so iterating over them is free.
+        """
+        cells = sorted(
+            payments.groupBy("method", F.expr("round(log1p(amount), 1) AS size"))
+            .agg(F.expr("count(*) AS trials"), F.expr(f"count_if({_FAILED}) AS failures"))
+            .collect()
+        )
+        features = [[*(cell.method == method for method in METHODS), cell.size] for cell in cells]
+        *bases, slope = _logistic_weights(
+            np.array(features, float).reshape(-1, len(METHODS) + 1),
+            np.array([cell.trials for cell in cells], float),
+            np.array([cell.failures for cell in cells], float),
+        ).tolist()
+        return cls(dict(zip(METHODS, bases)), slope)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FailureModel:
+        return cls(**json.loads(Location(spark, path).read_text()))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        Location(spark, path).publish_text(json.dumps(asdict(self)))
+
+    def score(self, payments: DataFrame) -> DataFrame:
+        """Adds the `probability` of failure to clean payments."""
+        bases = " ".join(f"WHEN {literal(m)} THEN {float(b)!r}D" for m, b in self.base.items())
+        log_odds = f"CASE method {bases} END + {float(self.slope)!r}D * log1p(amount)"
+        bounded = f"greatest(-{_MAX_LOG_ODDS}, least({_MAX_LOG_ODDS}, {log_odds}))"
+        return payments.selectExpr("*", f"1 / (1 + exp(-{bounded})) AS probability")
+
+
+def _logistic_weights(features: np.ndarray, trials: np.ndarray, hits: np.ndarray) -> np.ndarray:
+    """Damped Newton steps. A slight penalty keeps the fit finite even if nothing ever failed."""
+    weights, penalty = np.zeros(features.shape[1]), 0.01
+    for _ in range(200):
+        chance = (1 + np.tanh(features @ weights / 2)) / 2
+        gradient = features.T @ (hits - trials * chance) - penalty * weights
+        curvature = features.T * (trials * chance * (1 - chance)) @ features
+        step = np.linalg.solve(curvature + penalty * np.eye(len(weights)), gradient)
+        weights += step / np.abs(features @ step).max(initial=1)
+    return weights
 
 
 def predict_payment_failure(
@@ -66,16 +89,29 @@ def predict_payment_failure(
 
     The model is loaded from `model_path` if one is saved there, and otherwise trained and saved.
     """
-    payments, path = Hospital(spark, source).payments(), model_path or scratch_path(spark, "model")
-    if Location(spark, path).exists():
-        model = LogisticRegressionModel.load(path)
-    else:
-        model = train_failure_model(payments.where(f"{BATCH} = 1"))
-        model.save(path)
-    scored = score_payments(payments.where(f"{BATCH} > 1"), model)
+    hospital, path = Hospital(spark, source), model_path or scratch_path(spark, "model")
+    if not Location(spark, path).exists():
+        FailureModel.train(_first_batch(hospital, PAYMENTS).payments()).save(spark, path)
+    scored = FailureModel.load(spark, path).score(hospital.payments().where(f"{BATCH} > 1"))
     return scored.selectExpr("payment_id", f"{_FAILED} AS failed", "probability")
 
 
+def _first_batch(hospital: Hospital, table: Table) -> Hospital:
+    """No later row can displace one of batch 1, so training need not read the other batches."""
+    rows = hospital.tables[table.name]
+    return Hospital(rows.sparkSession, {table.name: rows.where(f"{BATCH} = 1")})
+
+
+def _priced_records(hospital: Hospital) -> DataFrame:
+    return hospital.records("diagnosis", "severity_level", "prescription_cost").selectExpr(
+        BATCH,
+        "record_id",
+        f"IF(severity_level IN ({literals(SEVERITIES)}), severity_level, '{_ANY}') AS severity",
+        "xxhash64(lower(diagnosis)) AS diagnosis",
+        "IF(prescription_cost >= 0, prescription_cost, NULL) AS known_cost",
+    )
+
+
 def estimate_prescription_costs(spark: SparkSession, source: Source) -> DataFrame:
     """A cost estimate for each record after batch 1, beside its own cost where that is usable.
 
@@ -83,16 +119,10 @@ def estimate_prescription_costs(spark: SparkSession, source: Source) -> DataFram
     diagnosis, drawn towards that of the severity alone when they are few. Costs are skewed, and the
     geometric mean lies near their median. An unknown severity stands for any severity.
     """
-    records = Hospital(spark, source).records("diagnosis", "severity_level", "prescription_cost")
-    records = records.selectExpr(
-        BATCH,
-        "record_id",
-        f"IF(severity_level IN ({literals(SEVERITIES)}), severity_level, '{_ANY}') AS severity",
-        "coalesce(lower(diagnosis), '') AS diagnosis",
-        "IF(prescription_cost >= 0, prescription_cost, NULL) AS known_cost",
-    )
+    hospital = Hospital(spark, source)
     cells = (
-        records.where(f"{BATCH} = 1 AND known_cost IS NOT NULL")
+        _priced_records(_first_batch(hospital, MEDICAL_RECORDS))
+        .where("known_cost IS NOT NULL")
         .withColumn("severity", F.expr(f"explode(array_distinct(array(severity, '{_ANY}')))"))
         .groupBy("severity", "diagnosis")
         .agg(F.expr("count(*) AS n"), F.expr("sum(CAST(log1p(known_cost) AS decimal(8,6))) AS logs"))
@@ -105,5 +135,6 @@ def estimate_prescription_costs(spark: SparkSession, source: Source) -> DataFram
     cases = " ".join(f"WHEN '{level}' THEN {value!r}D" for level, value in known.items())
     prior = f"CASE severity {cases} ELSE {known[_ANY]!r}D END"
     blended = f"(coalesce(logs, 0) + {_PRIOR_RECORDS} * {prior}) / (coalesce(n, 0) + {_PRIOR_RECORDS})"
-    later = spread_join(records.where(f"{BATCH} > 1"), cells, ["severity", "diagnosis"], "left")
+    later = _priced_records(hospital).where(f"{BATCH} > 1")
+    later = spread_join(later, cells, ["severity", "diagnosis"], "left")
     return later.selectExpr("record_id", "known_cost", f"expm1({blended}) AS estimated_cost")

@@ -12,6 +12,7 @@ from wardbook.operators.joins import lookup_join
 from wardbook.operators.shape import with_sql
 from wardbook.plans.hospital import Hospital
 from wardbook.sources.csv import read_csv_lenient, split_lines, write_csv
+from wardbook.sources.files import fan_out
 from wardbook.sources.scratch import materialize, save_parquet, scratch_path
 from wardbook.sources.tables import Source, open_source
 
@@ -110,7 +111,7 @@ def read_wide_table(spark: SparkSession, source: Source, *columns: str) -> DataF
     elif TYPED in (tables := open_source(spark, source)):
         text = tables[TYPED]
     else:
-        text = split_lines(tables[LINES], "csv_line", list(WIDE_COLUMNS))
+        text = split_lines(fan_out(tables[LINES]), "csv_line", list(WIDE_COLUMNS))
     return _typed(text.select(*dict.fromkeys(columns)) if columns else text)
 
 

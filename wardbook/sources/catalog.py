@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardbook.errors import TABLE_ERRORS, first_line
 from wardbook.functions.syntax import literal, quoted
 from wardbook.model import Table
+from wardbook.operators.shape import with_sql
 from wardbook.session import concurrently
 from wardbook.sources.frames import report_frame
 
@@ -42,12 +43,21 @@ def add_loads(spark: SparkSession, database: str, table: str, folders: Mapping[i
         spark.sql(f"ALTER TABLE {quoted(database)}.{quoted(table)} ADD IF NOT EXISTS {partitions}")
 
 
+def append_rows(df: DataFrame, table: str) -> None:
+    """Appends to an ordinary catalog table by column name, creating it if absent. NaN becomes null."""
+    floats = [name for name, kind in df.dtypes if kind in ("float", "double")]
+    rows = with_sql(df, {name: f"nanvl({quoted(name)}, NULL)" for name in floats})
+    rows.write.saveAsTable(table, mode="append")
+
+
 def base_tables(spark: SparkSession, database: str) -> list[str]:
     """The names of a database's tables, without its views."""
-    views = {row.viewName for row in spark.sql(f"SHOW VIEWS IN {quoted(database)}").collect()
-             if not row.isTemporary}
-    listed = spark.sql(f"SHOW TABLES IN {quoted(database)}").collect()
-    return sorted({row.tableName for row in listed if not row.isTemporary} - views)
+
+    def listed(kind: str) -> set[str]:
+        entries = spark.sql(f"SHOW {kind} IN {quoted(database)}").collect()
+        return {name for _, name, is_temporary in entries if not is_temporary}
+
+    return sorted(listed("TABLES") - listed("VIEWS"))
 
 
 @dataclass(frozen=True)

@@ -27,6 +27,7 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -141,6 +142,9 @@ def read_csv_lenient(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Writes a new folder of files that `read_csv` reads back unchanged, but for empty text."""
+    if len(df.columns) == 1:
+        # A lone null would make a blank line, which readers skip; empty text is written quoted.
+        df = df.select(df[0].cast("string")).fillna("")
     writer = df.write.options(**_DIALECT, lineSep="\n", timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
     writer.partitionBy(*partition_by).csv(path)
 

@@ -3,8 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from wardbook.model import ROW
+
+# A file smaller than this many bytes is parsed sooner than it is shuffled.
+SMALLEST_FAN_OUT = 8 * 2**20
 
 
 class Location:
@@ -31,6 +38,16 @@ class Location:
     def modified(self) -> int:
         return self.system.getFileStatus(self.path).getModificationTime()
 
+    def size(self) -> int:
+        return self.system.getFileStatus(self.path).getLen()
+
+    def row_groups(self) -> int:
+        """The number of row groups in this Parquet file."""
+        parquet = self._spark._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self.path, self.system.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getRowGroups().size()
+
     def names(self) -> list[str]:
         """The folder's entries in order, without the hidden ones that Spark skips too."""
         if not self.exists():
@@ -50,18 +67,28 @@ class Location:
             raise OSError(f"could not rename {self.text} to {target}")
 
     def read_text(self) -> str:
-        stream = self.system.open(self.path)
-        try:
+        with closing(self.system.open(self.path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def publish_text(self, text: str) -> None:
         """Creates this file so that it appears with all of its text or not at all."""
         draft = Location(self._spark, f"{self.path.getParent().toString()}/_{uuid.uuid4().hex}")
-        stream = self.system.create(draft.path, False)
-        try:
+        with closing(self.system.create(draft.path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         draft.move_to(self.text)
+
+
+def fan_out(scan: DataFrame) -> DataFrame:
+    """Spreads rows over all cores if they come from one Parquet file that Spark can barely split.
+
+    A task reads whole row groups, so a file with one or two of them would leave all of the parsing
+    to one or two cores. Any other input is returned as it is.
+    """
+    files = [] if scan.isStreaming or ROW not in scan.columns else scan.inputFiles()
+    if len(files) != 1 or not files[0].endswith(".parquet"):
+        return scan
+    file = Location(scan.sparkSession, unquote(files[0]))
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if file.size() < SMALLEST_FAN_OUT or 4 * file.row_groups() > cores:
+        return scan
+    return scan.repartition(cores, ROW)

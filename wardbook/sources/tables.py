@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,3 +125,9 @@ def read_feed(tables: Mapping[str, DataFrame], table: Table) -> DataFrame:
 def batch_numbers(rows: DataFrame) -> list[int]:
     """The numbers of the delivered files, ascending."""
     return sorted(row[0] for row in rows.select(BATCH).distinct().collect())
+
+
+def in_batches(numbers: Iterable[int]) -> str:
+    """SQL that is true for the rows of these batches."""
+    listed = ", ".join(str(int(number)) for number in numbers)
+    return f"{BATCH} IN ({listed})" if listed else "false"

@@ -19,7 +19,19 @@ from wardbook.plans.wide_table import WIDE_COLUMNS
 
 ODD_NUMBERS = [
     *(None, "", " ", "NaN", "Infinity", "1,250.00", "12 approx", "1d", "0x10", "٣", "+-3"),
-    *("1e3", "-1e15", "1e15", "99999999.995", "3000000000", "-5", "-0", "-0.004", "0", "2.5", "3.5"),
+    *(
+        "1e3",
+        "-1e15",
+        "1e15",
+        "99999999.995",
+        "3000000000",
+        "-5",
+        "-0",
+        "-0.004",
+        "0",
+        "2.5",
+        "3.5",
+    ),
     *("\u00a012.0\t", "+7", "12.", ".5", "1.005", "120", "121"),
 ]
 ODD_TIMES = [
@@ -94,7 +106,11 @@ class Mess(Random):
         hours = self.text("8 AM - 9 AM", "9 AM - 5 PM", "10 PM - 9 AM", "8:30 am - 12 pm")
         emergency = self.mostly(self.choice(["yes", "no", " TRUE", "0"]), [None, "on call"])
         return [
-            *(self.id(12), self.text("Ward A", "Ward B", "Ward C"), self.text("D1", "d1 ", "Q" * 18)),
+            *(
+                self.id(12),
+                self.text("Ward A", "Ward B", "Ward C"),
+                self.text("D1", "d1 ", "Q" * 18),
+            ),
             *(self.reference(50), self.whole(0, 30), self.whole(0, 20), self.whole(0, 9)),
             *(hours, emergency),
         ]
@@ -109,7 +125,12 @@ class Mess(Random):
     def medical_records(self, batch: int) -> list:
         return [
             *(self.id(150), self.reference(70), self.reference(50), self.reference(12)),
-            *(self.text("Flu", "Burn"), self.category(SEVERITIES), self.amount(5, 400), self.time()),
+            *(
+                self.text("Flu", "Burn"),
+                self.category(SEVERITIES),
+                self.amount(5, 400),
+                self.time(),
+            ),
         ]
 
     def payments(self, batch: int) -> list:
@@ -197,4 +218,6 @@ def write(made: dict[str, list[dict]], folder: Path) -> str:
 def read(folder: str) -> dict[str, list[dict]]:
     """Every source table of a folder as rows in source order."""
     paths = {name: f"{folder}/{name}.parquet" for name in LAYOUTS}
-    return {name: pq.read_table(path).sort_by("row_seq").to_pylist() for name, path in paths.items()}
+    return {
+        name: pq.read_table(path).sort_by("row_seq").to_pylist() for name, path in paths.items()
+    }

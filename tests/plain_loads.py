@@ -11,6 +11,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Container, Iterable, Iterator
 from itertools import groupby
+from operator import itemgetter
 
 from tests import plain_rules as read
 from tests.plain_rules import OVERSIZE
@@ -36,8 +37,7 @@ class World:
         self.stored: list[dict] = []
 
     def held(self, *columns: str) -> set:
-        pick = (lambda row: tuple(row[c] for c in columns)) if columns[1:] else lambda r: r[columns[0]]
-        return set(map(pick, self.stored))
+        return set(map(itemgetter(*columns), self.stored))
 
     def answer(self, row: dict, column: str) -> object:
         return self.answers[row["row_seq"]][column]
@@ -79,7 +79,9 @@ def chronic_diseases(rows: list[dict], world: World) -> Verdicts:
             yield row, "skipped", {}
             continue
         names.add(name)
-        alike = name.rstrip(" ") in {held.lower().rstrip(" ") for held in world.held("disease_name")}
+        alike = name.rstrip(" ") in {
+            held.lower().rstrip(" ") for held in world.held("disease_name")
+        }
         if alike or _too_long(row["disease_name"], 100):
             yield row, "rejected", {}
         else:
@@ -91,7 +93,9 @@ def departments(rows: list[dict], world: World) -> Verdicts:
     yield from ((row, "skipped", {}) for row in rows if row["department_id"] in ids)
     fresh = [row for row in rows if row["department_id"] not in ids]
     for new_id, row in enumerate(fresh, start=max(ids, default=0) + 1):
-        name, code, hours = (row[c] for c in ("department_name", "department_code", "working_hours"))
+        name, code, hours = (
+            row[c] for c in ("department_name", "department_code", "working_hours")
+        )
         code = None if code is None else f"{code}_{new_id}"
         counts = {c: read.whole(row[c]) for c in ("current_occupancy", "max_capacity", "num_staff")}
         occupancy, capacity, staff = counts.values()
@@ -211,7 +215,9 @@ def payments(rows: list[dict], world: World) -> Verdicts:
 def doctor_departments(rows: list[dict], world: World) -> Verdicts:
     pair = ("doctor_id", "department_id")
     doctors, wards = (world.known[column] for column in pair)
-    rows, before = _firsts(_having(rows, *pair), lambda r: (r[pair[0]], r[pair[1]])), world.held(*pair)
+    rows, before = _firsts(
+        _having(rows, *pair), lambda r: (r[pair[0]], r[pair[1]])
+    ), world.held(*pair)
     given = [tuple(world.answer(row, column) for column in pair) for row in rows]
     inserted = [chosen for chosen in given if chosen != (None, None)]
     after = before | set(inserted)
@@ -275,7 +281,9 @@ def patient_phones(rows: list[dict], world: World) -> Verdicts:
         }
 
 
-def _named(rows: list[dict], world: World, owner: str, text: str, name: str, skip: bool) -> Verdicts:
+def _named(
+    rows: list[dict], world: World, owner: str, text: str, name: str, skip: bool
+) -> Verdicts:
     key, taken = f"{owner}_id", defaultdict(set)
     before = world.held(key, name)
     for parent, held in before:
@@ -296,7 +304,9 @@ def _named(rows: list[dict], world: World, owner: str, text: str, name: str, ski
 
 
 def doctor_workplaces(rows: list[dict], world: World) -> Verdicts:
-    rows = _firsts(_having(rows, "doctor_id", "entry"), lambda row: (row["doctor_id"], row["entry"]))
+    rows = _firsts(
+        _having(rows, "doctor_id", "entry"), lambda row: (row["doctor_id"], row["entry"])
+    )
     return _named(rows, world, "doctor", "entry", "workplace", skip=False)
 
 

@@ -38,17 +38,29 @@ def test_earliest_free_slot_matches_a_slot_by_slot_search(spark, messy, as_of):
         slot, passed = datetime.combine(start, time()) - step, 0
         while True:
             slot += step
-            if slot >= start and (slot.hour * 60 + slot.minute - opens) % 1440 < (closes - opens) % 1440:
+            is_open = (slot.hour * 60 + slot.minute - opens) % 1440 < (closes - opens) % 1440
+            if slot >= start and is_open:
                 if not any(abs(slot - begin) < step for begin in booked[post["doctor_id"]]):
                     break
                 passed += 1
         names = post["doctor_id"], post["department_id"], post["department_name"]
         expected.append((*names, slot, passed, post["working_hours"] not in HOURS))
-    assert_rows(capacity.earliest_free_appointments(spark, messy, as_of), expected)
+    best = {}
+    for row in sorted(expected, key=lambda row: (row[3], row[:2])):
+        for scope in (("assignment", *row[:2]), ("doctor", row[0]), ("department", row[1])):
+            best.setdefault(scope, (scope[0], *row))
+    assert_rows(capacity.earliest_free_appointments(spark, messy, as_of), list(best.values()))
 
 
 def test_fully_booked_day_moves_the_slot_to_the_next_opening(spark, frame):
-    starts = ["01 08:00:00", "01 08:20:00", "01 08:45:00", "01 12:00:00", "02 08:00:00", "02 08:30:00"]
+    starts = [
+        "01 08:00:00",
+        "01 08:20:00",
+        "01 08:45:00",
+        "01 12:00:00",
+        "02 08:00:00",
+        "02 08:30:00",
+    ]
     source = {
         "appointments": frame(
             "appointment_id long, doctor_id long, patient_id long, appointment_date string",
@@ -56,10 +68,13 @@ def test_fully_booked_day_moves_the_slot_to_the_next_opening(spark, frame):
         ),
         "doctor_departments": frame("doctor_id long, department_id long", [(1, 1), (2, 1)]),
         "departments": frame(
-            "department_id long, department_name string, working_hours string", [(1, "A", "8 AM - 9 AM")]
+            "department_id long, department_name string, working_hours string", [
+                (1, "A", "8 AM - 9 AM")
+            ]
         ),
     }
     found = capacity.earliest_free_appointments(spark, source, datetime(2023, 5, 1))
+    found = found.where("scope = 'assignment'")
     expected = [(1, datetime(2023, 5, 2, 8, 15), 5), (2, datetime(2023, 5, 1, 8), 0)]
     assert_rows(found.select("doctor_id", "earliest_free", "booked_ahead"), expected)
 
@@ -79,12 +94,15 @@ def test_turnover_matches_a_day_by_day_count(spark, messy):
 
     expected = []
     for department in view(hospital_sql.DEPARTMENTS, messy):
-        names, size = (department["department_id"], department["department_name"]), department["max_capacity"]
+        names = department["department_id"], department["department_name"]
+        size = department["max_capacity"]
         spans = [span for (ward, _), own in stays.items() if ward == names[0] for span in own]
         days = [day for span in spans for day in span]
         for offset in range((max(days) - min(days)).days + 1 if days else 0):
             day = min(days) + timedelta(offset)
             came, went = (sum(span[end] == day for span in spans) for end in (0, 1))
             beds = sum(first <= day < last for first, last in spans)
-            expected.append((*names, day, came, went, beds, beds / size if (size or 0) > 0 else None))
+            expected.append(
+                (*names, day, came, went, beds, beds / size if (size or 0) > 0 else None)
+            )
     assert_rows(capacity.daily_patient_turnover(spark, messy), expected)

@@ -29,5 +29,8 @@ def test_generated_files_load_whole_and_feed_a_report(spark, tmp_path, capsys):
     stored = {row["table_name"]: row["rows_stored"] for row in records(spark.read.parquet(audit))}
     assert stored == dict.fromkeys(stored, 200) | {"chronic_diseases": len(DISEASES)}
 
-    cli.main(["top_rated_doctors", "catalog:generated", "--k", "3", "--save", top, "--format", "csv"], spark)
+    cli.main(
+        ["top_rated_doctors", "catalog:generated", "--k", "3", "--save", top, "--format", "csv"],
+        spark,
+    )
     assert [row.position for row in scan_csv(spark, top).collect()] == ["1", "2", "3"]

@@ -49,7 +49,9 @@ def test_sampled_links_are_uniform_and_saved(spark, messy, empty, tmp_path):
 def test_every_payment_gets_an_existing_department(spark, messy):
     rows = sorted(repairs.reassign_payment_departments(spark, messy).collect())
     given = messy_data.read(messy)["payments"]
-    assert [row[:3] for row in rows] == [(p["row_seq"], p["payment_id"], p["department_id"]) for p in given]
+    assert [row[:3] for row in rows] == [
+        (p["row_seq"], p["payment_id"], p["department_id"]) for p in given
+    ]
     assert_uniform([row.department_id for row in rows], ids(messy, "departments", "department_id"))
 
 
@@ -70,7 +72,9 @@ def test_generated_payments_keep_every_rule(spark, messy, tmp_path):
     rows = sorted(synthetic.generate_test_payments(spark, messy, str(tmp_path / "made")).collect())
     assert [row.payment_id for row in rows] == list(range(1, 401))
     assert {row.patient_id for row in rows} <= ids(messy, "patients", "patient_id")
-    assert_uniform([(row.method, row.payment_status) for row in rows], set(product(METHODS, STATUSES)))
+    assert_uniform(
+        [(row.method, row.payment_status) for row in rows], set(product(METHODS, STATUSES))
+    )
     assert all(10 <= row.amount <= 5000 and row.payment_date.year == 2023 for row in rows)
     assert len({int(row.transaction_id) for row in rows}) == 400
     written = [tuple(map(str, row)) for row in rows]

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from tests import messy_data
 from tests.compare import assert_rows, records, run_sql, tuples
-from wardbook.plans import finance_sql, forecasts, hospital_sql, operations_sql, predictions, sketches
+from wardbook.plans import (
+    finance_sql,
+    forecasts,
+    hospital_sql,
+    operations_sql,
+    predictions,
+    sketches,
+)
 from wardbook.sources.tables import Folder
 
 
@@ -21,7 +28,9 @@ def folder(request) -> str:
 
 
 def source_of(spark, table: str, rows: list[dict]) -> dict:
-    numbered = [{"row_seq": i, "batch_no": 1, f"{table[:-1]}_id": i, **row} for i, row in enumerate(rows)]
+    numbered = [
+        {"row_seq": i, "batch_no": 1, f"{table[:-1]}_id": i, **row} for i, row in enumerate(rows)
+    ]
     return {table: spark.createDataFrame(messy_data.arrow_table(table, numbered))}
 
 
@@ -31,14 +40,19 @@ def column(rows: list[dict], name: str) -> np.ndarray:
 
 def test_distinct_patients_are_within_five_percent(spark, folder, tmp_path):
     exact = f"""
-        SELECT unnest([strftime(visit_date, '%Y-%m'), strftime(visit_date, '%Y'), 'all']) AS period, *
-        FROM {hospital_sql.DATED_VISITS} WHERE patient_id IS NOT NULL AND visit_date IS NOT NULL"""
-    exact = f"SELECT period, count(*), count(DISTINCT patient_id) FROM ({exact}) GROUP BY 1 ORDER BY 1"
-    found = sorted(sketches.approx_distinct_patients(spark, folder, str(tmp_path / "kept")).collect())
+        SELECT period, count(*), count(DISTINCT patient_id)
+        FROM {hospital_sql.DATED_VISITS},
+             unnest([strftime(visit_date, '%Y-%m'), strftime(visit_date, '%Y'), 'all']) p(period)
+        WHERE patient_id IS NOT NULL AND visit_date IS NOT NULL GROUP BY 1 ORDER BY 1"""
+    found = sorted(
+        sketches.approx_distinct_patients(spark, folder, str(tmp_path / "kept")).collect()
+    )
     for ours, (period, rows, patients) in zip(found, tuples(run_sql(exact, folder)), strict=True):
         assert ours[:2] == (period, rows)
         assert abs(ours.patients - patients) <= max(2, 0.05 * patients)
-    assert sorted(sketches.patients_per_period(spark.read.parquet(str(tmp_path / "kept"))).collect()) == found
+    assert sorted(
+        sketches.patients_per_period(spark.read.parquet(str(tmp_path / "kept"))).collect()
+    ) == found
 
 
 def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, folder):
@@ -46,7 +60,9 @@ def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, folder):
     amounts = dict(tuples(run_sql(exact, folder)))
     for row in records(sketches.approx_payment_quantiles(spark, folder)):
         ranked = amounts.pop(row["method"])
-        assert (row["payments"], row["min_amount"], row["max_amount"]) == (len(ranked), ranked[0], ranked[-1])
+        assert (row["payments"], row["min_amount"], row["max_amount"]) == (
+            len(ranked), ranked[0], ranked[-1]
+        )
         for name, share in {"q1": 0.25, "median": 0.5, "q3": 0.75, "p99": 0.99}.items():
             first, last = bisect_left(ranked, row[name]) + 1, bisect_right(ranked, row[name])
             slack = 0.001 * len(ranked) + 1
@@ -57,7 +73,8 @@ def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, folder):
 def test_frequent_patients_keep_both_thresholds(spark, folder):
     exact = "SELECT patient_id, count(*) FROM payments WHERE patient_id IS NOT NULL GROUP BY 1"
     counts = dict(tuples(run_sql(exact, folder)))
-    found, total = dict(sketches.approx_frequent_patients(spark, folder).collect()), sum(counts.values())
+    found = dict(sketches.approx_frequent_patients(spark, folder).collect())
+    total = sum(counts.values())
     assert {patient for patient, count in counts.items() if count >= 0.002 * total} <= found.keys()
     for patient, estimate in found.items():
         assert counts[patient] >= 0.001 * total >= abs(estimate - counts[patient])
@@ -66,7 +83,9 @@ def test_frequent_patients_keep_both_thresholds(spark, folder):
 def test_visit_forecast_beats_the_recent_mean(spark, large):
     history = run_sql(operations_sql.DAILY_VISITS_FILLED, large).to_pylist()
     rows = records(forecasts.forecast_daily_visits(spark, large).orderBy("visit_date"))
-    assert [row["visit_date"] for row in rows] == [history[-28]["visit_date"] + timedelta(i) for i in range(56)]
+    assert [row["visit_date"] for row in rows] == [
+        history[-28]["visit_date"] + timedelta(i) for i in range(56)
+    ]
     assert [(row["phase"], row["actual"]) for row in rows[28:]] == [("future", None)] * 28
     actual = column(history[-28:], "count")
     assert list(column(rows[:28], "actual")) == list(actual)
@@ -85,7 +104,9 @@ def test_revenue_forecast_beats_the_overall_mean(spark, large):
 
 def test_visit_backtest_never_sees_its_own_days_and_needs_eight_weeks(spark):
     def forecast(days):
-        visits = [{"patient_id": 1, "visit_date": str(date(2023, 1, 1) + timedelta(d))} for d in days]
+        visits = [
+            {"patient_id": 1, "visit_date": str(date(2023, 1, 1) + timedelta(d))} for d in days
+        ]
         return forecasts.forecast_daily_visits(spark, source_of(spark, "visits", visits))
 
     steady_then_busy = forecast([*range(28), *[55] * 50]).where("phase = 'backtest'")
@@ -96,7 +117,9 @@ def test_visit_backtest_never_sees_its_own_days_and_needs_eight_weeks(spark):
 def test_revenue_backtest_never_sees_its_own_months_and_needs_a_year(spark):
     def forecast(amounts):
         sound = {"patient_id": 1, "method": "cash", "payment_status": "failed"}
-        paid = [sound | {"payment_date": f"2023-{m:02}-28", "amount": a} for m, a in amounts.items()]
+        paid = [
+            sound | {"payment_date": f"2023-{m:02}-28", "amount": a} for m, a in amounts.items()
+        ]
         return forecasts.forecast_monthly_revenue(spark, source_of(spark, "payments", paid))
 
     rows = records(forecast(dict.fromkeys(range(1, 7), "10") | {12: "900"}).orderBy("month"))
@@ -109,7 +132,9 @@ def test_revenue_backtest_never_sees_its_own_months_and_needs_a_year(spark):
 def test_failure_model_ranks_and_calibrates_later_payments(spark, large):
     rows = records(predictions.predict_payment_failure(spark, large))
     failed, probability = column(rows, "failed") == 1, column(rows, "probability")
-    trained_on = f"SELECT avg((payment_status = 'failed')::INT) FROM {hospital_sql.PAYMENTS} WHERE batch_no = 1"
+    trained_on = f"""
+        SELECT avg((payment_status = 'failed')::INT)
+        FROM {hospital_sql.PAYMENTS} WHERE batch_no = 1"""
     ((base_rate,),) = tuples(run_sql(trained_on, large))
 
     def log_loss(p):
@@ -126,15 +151,20 @@ def test_saved_failure_model_scores_without_training_data(spark, messy, tmp_path
     first = predictions.predict_payment_failure(spark, {"payments": never_failed}, path).collect()
     assert first and all(0 < row.probability < 1 for row in first)
     later = {"payments": never_failed.join(spark.createDataFrame(first), "payment_id", "left_semi")}
-    assert_rows(predictions.predict_payment_failure(spark, later, path), [tuple(row) for row in first])
+    assert_rows(
+        predictions.predict_payment_failure(spark, later, path), [tuple(row) for row in first]
+    )
 
 
 def test_cost_estimates_beat_the_training_mean(spark, large):
-    rows = records(predictions.estimate_prescription_costs(spark, large).where("known_cost IS NOT NULL"))
+    rows = records(
+        predictions.estimate_prescription_costs(spark, large).where("known_cost IS NOT NULL")
+    )
     usable = f"{hospital_sql.RECORDS} WHERE batch_no = 1 AND prescription_cost >= 0"
     ((mean,),) = tuples(run_sql(f"SELECT avg(prescription_cost) FROM {usable}", large))
     known = column(rows, "known_cost")
-    assert np.abs(known - column(rows, "estimated_cost")).mean() <= 0.75 * np.abs(known - mean).mean()
+    naive = np.abs(known - mean).mean()
+    assert np.abs(known - column(rows, "estimated_cost")).mean() <= 0.75 * naive
 
 
 def test_every_later_record_gets_an_estimate_that_ignores_later_costs(spark, messy):
@@ -146,5 +176,7 @@ def test_every_later_record_gets_an_estimate_that_ignores_later_costs(spark, mes
     later = run_sql(f"SELECT record_id FROM {hospital_sql.RECORDS} WHERE batch_no > 1", messy)
     found = estimates(rows)
     assert found.keys() == set(later["record_id"].to_pylist()) and min(found.values()) > 0
-    assert estimates(rows.withColumn("prescription_cost", F.expr("IF(batch_no = 1, prescription_cost, '1')"))) == found
+    assert estimates(
+        rows.withColumn("prescription_cost", F.expr("IF(batch_no = 1, prescription_cost, '1')"))
+    ) == found
     assert set(estimates(rows.where("batch_no > 1")).values()) == {0.0}

@@ -28,7 +28,9 @@ def scattered_order(rng: Random, size: int) -> list[int]:
 
 
 def test_first_row_wins_with_its_own_nulls(frame):
-    rows = frame("k int, v string, row_seq long", [(1, "b", 2), (1, None, 1), (None, "c", 3), (None, "d", 4)])
+    rows = frame(
+        "k int, v string, row_seq long", [(1, "b", 2), (1, None, 1), (None, "c", 3), (None, "d", 4)]
+    )
     assert_rows(dedup.dedup_keep_first(rows, ["k"]), [(1, None, 1), (None, "c", 3)])
     assert_rows(dedup.dedup_keep_last(rows, ["k"]), [(1, "b", 2), (None, "d", 4)])
     assert_rows(dedup.dedup_known_keys(rows, ["k"]), [(1, None, 1), (None, "c", 3), (None, "d", 4)])
@@ -36,18 +38,26 @@ def test_first_row_wins_with_its_own_nulls(frame):
 
 def test_alternate_keys_are_tested_in_order(frame):
     batch = [(1, 1, "Gout"), (2, 2, "Gout"), (3, 3, "gout"), (4, 4, "FLU"), (5, 5, "GOUT")]
-    rows, stored = frame("row_seq long, id long, name string", batch), frame("id long, name string", [(1, "Flu")])
+    rows, stored = frame("row_seq long, id long, name string", batch), frame(
+        "id long, name string", [(1, "Flu")]
+    )
     assert_rows(dedup.dedup_alternate_keys(rows, stored, "id", "name"), [(3, 3, "gout")])
 
 
 def test_unique_check_sees_stored_keys_and_ignores_nulls(frame):
-    rows = frame("row_seq long, k string", [(1, "a"), (2, "A"), (3, "b"), (4, None), (5, None), (6, "c")])
-    repeats = constraints.check_unique(rows, ["lower(k)"], existing=frame("k string", [("B",), (None,)]))
+    rows = frame(
+        "row_seq long, k string", [(1, "a"), (2, "A"), (3, "b"), (4, None), (5, None), (6, "c")]
+    )
+    repeats = constraints.check_unique(
+        rows, ["lower(k)"], existing=frame("k string", [("B",), (None,)])
+    )
     assert_rows(repeats, [(2, 1), (3, 3)])
 
 
 def test_cell_checks_divide_the_rules_between_them(frame):
-    layout = "row_seq long, patient_id long, " + ", ".join(f"{c} string" for c in PATIENTS.columns[1:])
+    layout = "row_seq long, patient_id long, " + ", ".join(
+        f"{c} string" for c in PATIENTS.columns[1:]
+    )
     rows = frame(
         layout,
         [
@@ -67,7 +77,12 @@ def test_cell_checks_divide_the_rules_between_them(frame):
 def test_ordered_operators_agree_with_a_plain_walk(frame):
     rng = Random(1)
     rows = [
-        (place, rng.choice([1, 1, 2, None]), rng.randrange(4), date(2023, 1, 1) + timedelta(rng.randrange(3)))
+        (
+            place,
+            rng.choice([1, 1, 2, None]),
+            rng.randrange(4),
+            date(2023, 1, 1) + timedelta(rng.randrange(3)),
+        )
         for place in scattered_order(rng, 600)
     ]
     df = frame("place long, g int, w int, day date", rows).repartition(5)
@@ -102,7 +117,9 @@ def test_imputation_is_uniform_and_leaves_good_values_alone(spark):
     rows = spark.range(6000).selectExpr(
         "id AS row_seq", "int(nullif(id % 3 - 1, 1)) AS n", "IF(id % 3 = 1, 'a', 'z') AS c"
     )
-    rows = repair.impute_category(repair.impute_numeric(rows, "n", 10, 14), "c", ["a", "b"], flag="drawn")
+    rows = repair.impute_category(
+        repair.impute_numeric(rows, "n", 10, 14), "c", ["a", "b"], flag="drawn"
+    )
     assert_rows(rows.where("row_seq % 3 = 1").drop("row_seq").distinct(), [(0, "a", False, False)])
     drawn = rows.where("imputed AND drawn").collect()
     assert len(drawn) == 4000
@@ -125,8 +142,12 @@ def test_orphan_repairs_touch_only_orphans(frame):
     rows = frame("row_seq long, k long", [(1, 5), (2, 6), (3, None)])
     pool, nobody = KeyPool.of(frame("k long", [(5,), (5,)]), "k"), KeyPool.of(frame("k long"), "k")
     assert_rows(remap_orphans(rows, "k", pool), [(1, 5, False), (2, 5, True), (3, None, False)])
-    assert_rows(remap_orphans(rows, "k", nobody), [(1, None, True), (2, None, True), (3, None, False)])
-    assert_rows(nullify_orphans(rows, "k", pool.keys), [(1, 5, False), (2, None, True), (3, None, False)])
+    assert_rows(
+        remap_orphans(rows, "k", nobody), [(1, None, True), (2, None, True), (3, None, False)]
+    )
+    assert_rows(
+        nullify_orphans(rows, "k", pool.keys), [(1, 5, False), (2, None, True), (3, None, False)]
+    )
     assert_rows(reassign_fk(rows, "k", pool, only_null=True), [(1, 5), (2, 6), (3, 5)])
     assert_rows(reassign_fk(rows, "k", nobody), [(1, 5), (2, 6), (3, None)])
 
@@ -135,12 +156,16 @@ def assert_suffixes_match_a_plain_walk(frame, stored, arriving):
     taken = defaultdict(set)
     for parent, name in stored:
         taken[parent].add(name)
-    rows = [(place, *pair) for place, pair in zip(scattered_order(Random(0), len(arriving)), arriving)]
+    rows = [
+        (place, *pair) for place, pair in zip(scattered_order(Random(0), len(arriving)), arriving)
+    ]
     expected = [
         (place, parent, None if None in (parent, name) else free_name(name, taken[parent]))
         for place, parent, name in rows
     ]
-    df, existing = frame("row_seq long, p long, name string", rows), frame("p long, name string", stored)
+    df, existing = frame("row_seq long, p long, name string", rows), frame(
+        "p long, name string", stored
+    )
     assert_rows(suffix_duplicates(df.repartition(3), existing, "p", "name"), expected)
 
 
@@ -175,7 +200,9 @@ def test_colliding_pairs_fill_their_own_line_then_others_then_give_up(frame, arr
     }
     stored = [(1, 11), (2, 12)]
     rows = frame("row_seq long, a long, b long", [(i, 1, 10) for i in range(arriving)])
-    placed = sorted(redraw_pair_collisions(rows, frame("a long, b long", stored), "a", "b", pools).collect())
+    placed = sorted(
+        redraw_pair_collisions(rows, frame("a long, b long", stored), "a", "b", pools).collect()
+    )
 
     pairs = [(row.a, row.b) for row in placed if row.a is not None]
     assert len(placed) == arriving and pairs[0] == (1, 10)
@@ -193,7 +220,8 @@ def test_free_slots_are_drawn_uniformly(spark):
 
 
 def test_made_up_phone_avoids_the_number_that_its_first_draw_would_give(frame):
-    rows, layout = frame("row_seq long, owner long, phone string", [(1, 1, None)]), "owner long, phone string"
+    layout = "owner long, phone string"
+    rows = frame(f"row_seq long, {layout}", [(1, 1, None)])
     first = fill_unique_phones(rows, frame(layout), "owner", "phone").first().phone
     second = fill_unique_phones(rows, frame(layout, [(1, first)]), "owner", "phone").first().phone
     assert first != second and len(second) == 11 and second.startswith("01")
@@ -201,7 +229,13 @@ def test_made_up_phone_avoids_the_number_that_its_first_draw_would_give(frame):
 
 def test_components_follow_long_chains_and_large_stars(frame):
     chain = Random(4).sample(range(1000, 2000), 60)
-    edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 400)), (7, 7), (8, 9), (9, 8)]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((500, leaf) for leaf in range(100, 400)),
+        (7, 7),
+        (8, 9),
+        (9, 8),
+    ]
     groups = [chain, [500, *range(100, 400)], [8, 9]]
     expected = [(node, min(group), len(group)) for group in groups for node in group]
     assert_rows(connected_components(frame("x long, y long", edges), "x", "y"), expected)

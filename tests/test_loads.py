@@ -132,7 +132,9 @@ def test_aborted_file_lists_its_bad_genders_and_loads_once_corrected(spark, tmp_
         ]
         return {"doctors": spark.createDataFrame(messy_data.arrow_table("doctors", rows))}
 
-    loaded = single.load_table(spark, source("Male", "M", None, "male"), strict.DOCTORS, str(tmp_path))
+    loaded = single.load_table(
+        spark, source("Male", "M", None, "male"), strict.DOCTORS, str(tmp_path)
+    )
     assert_rows(loaded.bad_genders(), [(1, "M", 1), (1, None, 1)])
     assert_rows(loaded.rows().select("doctor_id"), [(3,)])
 

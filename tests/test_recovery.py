@@ -12,6 +12,7 @@ from wardbook.plans import hospital_sql, incremental, incremental_sql
 from wardbook.sources.commits import CommitLog
 from wardbook.sources.tables import Folder
 from wardbook.streaming import payments_sql, wards_sql
+from wardbook.streaming.payments import stream_finance_kpis
 from wardbook.streaming.service import follow
 
 
@@ -51,7 +52,9 @@ def test_daily_visits_survive_a_crash_between_their_two_tables(spark, messy, tmp
 
 def test_ingest_does_not_double_an_increment_that_comes_again(spark, messy, tmp_path, monkeypatch):
     def run():
-        return follow(spark, "payment_ingest", str(tmp_path / "in"), str(tmp_path / "out"), messy, True)
+        return follow(
+            spark, "payment_ingest", str(tmp_path / "in"), str(tmp_path / "out"), messy, True
+        )
 
     payments = messy_data.read(messy)["payments"]
     deliver(tmp_path / "in", "payments", payments[:250])
@@ -61,7 +64,7 @@ def test_ingest_does_not_double_an_increment_that_comes_again(spark, messy, tmp_
     deliver(tmp_path / "in", "payments", payments[250:])
     assert_matches_sql(run(), payments_sql.INGESTED_PAYMENTS, messy)
 
-    valid = run_sql(f"SELECT row_seq FROM {hospital_sql.VALID_PAYMENTS}", messy)["row_seq"].to_pylist()
+    valid = run_sql(f"FROM {hospital_sql.VALID_PAYMENTS}", messy)["row_seq"].to_pylist()
     invalid = records(spark.read.parquet(str(tmp_path / "out/invalid")).orderBy("row_seq"))
     assert all(row.pop("faults") for row in invalid)
     assert invalid == [row for row in payments if row["row_seq"] not in valid]
@@ -98,3 +101,11 @@ def test_corrections_applied_again_change_nothing(spark, messy, tmp_path, monkey
     for _ in range(2):
         result = incremental.upsert_payment_corrections(spark, messy, target)
         assert_matches_sql(result, incremental_sql.CORRECTED_PAYMENTS, messy)
+
+
+def test_stopped_replay_goes_on_with_the_increments_left(spark, messy, tmp_path, monkeypatch):
+    crash_once(monkeypatch, "totals", after_commit=True)
+    with pytest.raises(StreamingQueryException):
+        stream_finance_kpis(spark, messy, str(tmp_path), increments=2)
+    result = stream_finance_kpis(spark, messy, str(tmp_path), increments=2)
+    assert_matches_sql(result, payments_sql.FINANCE_KPIS, messy)

@@ -36,7 +36,9 @@ def test_any_text_survives_csv_for_us_and_for_other_readers(spark, frame, tmp_pa
     texts += ["long, " * 5000, "null", "\\N", None]
     rows = [(i * i, 1, text, text) for i, text in enumerate(texts)]
     folder = tmp_path / "texts"
-    csv_files.write_csv_batches(frame("row_seq long, batch_no int, a string, b string", rows), str(folder))
+    csv_files.write_csv_batches(
+        frame("row_seq long, batch_no int, a string, b string", rows), str(folder)
+    )
 
     expected = [(1, position, text, text) for position, text in enumerate(texts, start=1)]
     assert_rows(csv_files.read_csv(spark, str(folder)), expected)
@@ -50,13 +52,19 @@ def test_any_text_survives_csv_for_us_and_for_other_readers(spark, frame, tmp_pa
 def test_positions_run_through_files_and_their_splits(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
     for part, start in ((9, 1), (10, 501), (100, 1001)):
-        write(tmp_path / f"part-{part}.csv", "n\n" + "".join(f"{n}\n" for n in range(start, start + 500)))
+        write(
+            tmp_path / f"part-{part}.csv",
+            "n\n" + "".join(f"{n}\n" for n in range(start, start + 500)),
+        )
     rows = csv_files.read_csv(spark, str(tmp_path), multiline=False)
     assert_rows(rows, [(1, n, str(n)) for n in range(1, 1501)])
 
 
 def test_csv_batches_are_matched_by_column_name(spark, tmp_path):
-    write(tmp_path / "visits/batch_no=1/a.csv", "﻿visit_id,patient_id,visit_date\r\n1.0,x,2023-01-01\r\n")
+    write(
+        tmp_path / "visits/batch_no=1/a.csv",
+        "﻿visit_id,patient_id,visit_date\r\n1.0,x,2023-01-01\r\n",
+    )
     write(tmp_path / "visits/batch_no=2/a.csv", "visit_date,patient_id,visit_id\n,7,2\n")
     visits = Folder(spark, str(tmp_path))["visits"]
     assert_rows(visits, [(1, 1, 1, None, "2023-01-01"), (10**12 + 1, 2, 2, 7, None)])
@@ -87,10 +95,16 @@ def test_failed_export_neither_stops_the_others_nor_overwrites(spark, frame, tmp
 def test_analysis_run_reports_unreadable_and_unwritable_tables(spark, messy, tmp_path):
     write(tmp_path / "out/visits/in-the-way.txt", "")
     damaged = spark.read.schema("n int").parquet(write(tmp_path / "damaged.parquet", "not Parquet"))
-    tables = {"damaged": damaged, **{name: Folder(spark, messy)[name] for name in ("visits", "doctors")}}
+    tables = {
+        "damaged": damaged,
+        **{name: Folder(spark, messy)[name] for name in ("visits", "doctors")},
+    }
     result = exchange.profile_fill_export(spark, tables, str(tmp_path / "out"))
-    assert_rows(result.select("table_name", "row_count", "rows_exported"), [("visits", 200, None), ("doctors", 90, 90)])
-    (report,) = (tmp_path / "out/_profile").glob("*.csv")
+    assert_rows(
+        result.select("table_name", "row_count", "rows_exported"),
+        [("visits", 200, None), ("doctors", 90, 90)],
+    )
+    (report,) = (tmp_path / "out/export_report").glob("*.csv")
     lines = csv.DictReader(report.read_text().splitlines())
     assert {line["table_name"] for line in lines if line["error"]} == {"damaged", "visits"}
 
@@ -111,7 +125,11 @@ def test_snapshot_skips_views_and_survives_a_damaged_table(spark, frame, tmp_pat
 
 def test_sql_database_takes_a_batch_once_and_lists_its_tables(spark, frame):
     database = SqlDatabase.embedded(spark)
-    rows = [(-(2**63), "Ünï", date(2023, 3, 12)), (2**63 - 1, "", date(1999, 12, 31)), (5, "b", None)]
+    rows = [
+        (-(2**63), "Ünï", date(2023, 3, 12)),
+        (2**63 - 1, "", date(1999, 12, 31)),
+        (5, "b", None),
+    ]
     # The repeated row stands for a task that ran twice.
     df = frame("id long, name string, day date", [*rows, rows[0]])
     database.create("people", df, "name VARCHAR(20)")
@@ -126,12 +144,20 @@ def test_append_table_stores_a_version_once(spark, frame, tmp_path):
     reopened = AppendTable(spark, str(tmp_path), "n int")
     assert_rows(reopened.append(1, frame("n int", [(2,)])), [(1,)])
     with pytest.raises(TABLE_ERRORS):
-        reopened.append(2, spark.range(8).selectExpr("int(IF(id = 7, raise_error('lost'), id)) AS n"))
+        reopened.append(
+            2, spark.range(8).selectExpr("int(IF(id = 7, raise_error('lost'), id)) AS n")
+        )
     assert_rows(reopened.read(), [(1,)])
 
 
 def test_merge_table_folds_changes_once_and_keeps_history_across_compaction(spark, frame, tmp_path):
-    changes = {1: [("a", 1), ("a", 2), ("b", 5)], 2: [("a", 4)], 3: [("c", 1)], 4: [], 5: [("b", 1)]}
+    changes = {
+        1: [("a", 1), ("a", 2), ("b", 5)],
+        2: [("a", 4)],
+        3: [("c", 1)],
+        4: [],
+        5: [("b", 1)],
+    }
     for version in (1, 2, 2, 3, 1, 4, 5):
         table = MergeTable(spark, str(tmp_path), "k string, n bigint", ["k"], {"n": "sum(n)"}, 2)
         table.merge(version, frame("k string, n long", changes[version]))

@@ -63,7 +63,9 @@ def test_one_selection_of_a_tab_even_if_it_matches_nothing(frame):
         [("completed", "online", Decimal(3)), (None, "cash", None)],
     )
     assert_rows(dashboard.finance_kpis(lines), [(Decimal("3.00"), 3.0, 50.0, "cash")])
-    assert_rows(dashboard.finance_kpis(lines, {"method": "cash"}), [(Decimal("0.00"), None, 0.0, "cash")])
+    assert_rows(
+        dashboard.finance_kpis(lines, {"method": "cash"}), [(Decimal("0.00"), None, 0.0, "cash")]
+    )
     assert_rows(dashboard.finance_kpis(lines, {"method": "it's absent"}), [(None,) * 4])
     shares = [("cash", 1.0, 50.0), ("online", 1.0, 50.0)]
     assert_rows(dashboard.payment_method_distribution(lines), shares, ordered=True)
@@ -71,12 +73,16 @@ def test_one_selection_of_a_tab_even_if_it_matches_nothing(frame):
 
 def test_tabs_reuse_the_kept_typed_table(spark, messy, tmp_path):
     wide_table.dashboard_typed_table(spark, messy, str(tmp_path))
-    assert_matches_sql(dashboard.dashboard_overview_kpis(spark, str(tmp_path)), dashboard_sql.OVERVIEW_KPIS, messy)
+    assert_matches_sql(
+        dashboard.dashboard_overview_kpis(spark, str(tmp_path)), dashboard_sql.OVERVIEW_KPIS, messy
+    )
     with pytest.raises(FileNotFoundError, match="dashboard_lines"):
         wide_table.dashboard_typed_table(spark, str(tmp_path / "absent"))
 
 
 def test_dashboard_reads_the_wide_csv_that_was_built_for_it(spark, small, tmp_path):
     wide_table.build_wide_table(spark, small, str(tmp_path / "wide.csv"))
-    (shown,) = records(dashboard.finance_kpis(wide_table.read_wide_table(spark, str(tmp_path / "wide.csv"))))
+    (shown,) = records(
+        dashboard.finance_kpis(wide_table.read_wide_table(spark, str(tmp_path / "wide.csv")))
+    )
     assert shown["total_revenue"] == finance.payment_summary(spark, small).first().total_revenue

@@ -23,7 +23,9 @@ NUMBERS = st.one_of(
     st.from_regex(r"\A ?[+-]?[0159]{0,12}\.?[0459]{0,22}([eE][+-]?[0-3]{1,2})?\n?\Z"),
     st.text("0123456789+-.eE ,d ", max_size=5),
 )
-TIMES = st.from_regex(r"\A[02]0[02][034]-[01][0-3]-[0-3][0189]([ T][02][034]:[056]0:[056]0(\.9+)?)?\Z")
+TIMES = st.from_regex(
+    r"\A[02]0[02][034]-[01][0-3]-[0-3][0189]([ T][02][034]:[056]0:[056]0(\.9+)?)?\Z"
+)
 EXTREMES = [
     *("2147483647", "2147483648", "-2147483648", "9223372036854775807.0", "9223372036854775808"),
     *("0e999", "1e-400", "1e400", "120e-1", "121e-1", "0" * 60 + "1", "1." + "0" * 60 + "1"),
@@ -69,13 +71,19 @@ def test_absurd_exponents_neither_raise_nor_hang(frame, configure, ansi):
 
 
 def test_hours_go_half_to_even_and_stay_negative(frame):
-    found = read_all(frame, ["2.5", "3.5", "2.51", "-0", "-0.2", "1e15"], values.read_rounded("t", "int"))
+    found = read_all(
+        frame, ["2.5", "3.5", "2.51", "-0", "-0.2", "1e15"], values.read_rounded("t", "int")
+    )
     assert [hours for _, hours in found] == [2, 4, 3, 0, -1, None]
 
 
 def test_trimming_knows_unicode_white_space_and_nothing_else(frame):
-    texts = [f"{c}a b{c}" for c in map(chr, [*range(1, 256), *range(0x1FFF, 0x2061), 0x3000, 0xFEFF])]
-    assert all(plain.trim(item) == found for item, found in read_all(frame, texts, text.trimmed("t")))
+    texts = [
+        f"{c}a b{c}" for c in map(chr, [*range(1, 256), *range(0x1FFF, 0x2061), 0x3000, 0xFEFF])
+    ]
+    assert all(
+        plain.trim(item) == found for item, found in read_all(frame, texts, text.trimmed("t"))
+    )
 
 
 def test_literals_survive_the_sql_parser(spark):
@@ -84,7 +92,9 @@ def test_literals_survive_the_sql_parser(spark):
 
 
 def test_coercion_ignores_absent_columns_and_takes_further_formats(frame):
-    rows = frame("n string, t string, b string", [("1e3", "12/03/2023 02:30", " No"), ("x", "x", "x")])
+    rows = frame(
+        "n string, t string, b string", [("1e3", "12/03/2023 02:30", " No"), ("x", "x", "x")]
+    )
     rows = clean.coerce_numeric(rows, {"n": "double", "absent": "int"})
     rows = clean.coerce_boolean(clean.coerce_temporal(rows, {"t": TIME}, ["dd/MM/yyyy HH:mm"]), "b")
     expected = [(1000.0, datetime(2023, 3, 12, 2, 30), False, "2023-03"), (None,) * 4]
@@ -92,9 +102,13 @@ def test_coercion_ignores_absent_columns_and_takes_further_formats(frame):
 
 
 def test_normalized_text_maps_synonyms_and_lets_other_values_pass(frame):
-    rows = frame("row_seq long, g string", [(1, " M"), (2, "Female"), (3, "U"), (4, None), (5, "u")])
+    rows = frame(
+        "row_seq long, g string", [(1, " M"), (2, "Female"), (3, "U"), (4, None), (5, "u")]
+    )
     rows = clean.normalize_text(rows, ["g"], synonyms={"m": "male"})
-    assert_rows(clean.filter_valid(rows, {"g": ["male", "female"]}, {"row_seq": 2}), [(2, "female")])
+    assert_rows(
+        clean.filter_valid(rows, {"g": ["male", "female"]}, {"row_seq": 2}), [(2, "female")]
+    )
     assert_rows(clean.domain_violations(rows, "g", ["male", "female"]), [("u", 2, 3), (None, 1, 4)])
     assert_rows(clean.slice_by(rows, {"g": "male", "row_seq": "All"}), [(1, "male")])
 

@@ -99,9 +99,12 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name, help=about, **how)
             else:
-                flag, about = f"--{parameter.name.replace('_', '-')}", about or "default: %(default)s"
+                flag = f"--{parameter.name.replace('_', '-')}"
+                about = about or "default: %(default)s"
                 command.add_argument(flag, default=parameter.default, help=about, **how)
-        command.add_argument("--save", metavar="FOLDER", help="write the result instead of showing it")
+        command.add_argument(
+            "--save", metavar="FOLDER", help="write the result instead of showing it"
+        )
         command.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     return parser
 

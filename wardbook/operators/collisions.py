@@ -33,7 +33,9 @@ def _contest(
     keeper = f"coalesce(min(IF({yields}, NULL, {row})), min({row})) AS {row}"
     claimed = df.where(all_present(map(quoted, pair))).groupBy(*pair).agg(F.expr(keeper))
     keepers = new_rows_only(claimed, existing, pair).selectExpr(row, "true AS _keeps")
-    marked = attach(df, keepers, order=order).selectExpr("*", f"{needs} AND _keeps IS NULL AS _loses")
+    marked = attach(df, keepers, order=order).selectExpr(
+        "*", f"{needs} AND _keeps IS NULL AS _loses"
+    )
     rows, found = materialize_measuring(marked, "pairs", losers="count_if(_loses)")
     taken = rows.where("_keeps").select(*pair).unionByName(existing.select(*pair))
     return rows, taken, found["losers"]
@@ -60,7 +62,9 @@ def redraw_pair_collisions(
         yields: SQL condition for rows that give up a contested pair even to a later row.
     """
     pair = [left, right]
-    rows, taken, losers = _contest(df, existing, pair, order, all_present(map(quoted, pair)), yields)
+    rows, taken, losers = _contest(
+        df, existing, pair, order, all_present(map(quoted, pair)), yields
+    )
     if not losers:
         return rows.select(*df.columns)
 
@@ -116,7 +120,9 @@ def fill_unique_phones(
     taken = taken.where(f"startswith({phone}, '{PHONE_PREFIX}') AND {is_phone(phone)}").selectExpr(
         quoted(owner), f"try_cast(substring({phone}, -{digits}) AS bigint) AS slot"
     )
-    drawn, _ = draw_free_slots(rows.where("_loses"), taken, [owner], order, 10**digits, seed, column)
+    drawn, _ = draw_free_slots(
+        rows.where("_loses"), taken, [owner], order, 10**digits, seed, column
+    )
     made_up = f"concat('{PHONE_PREFIX}', lpad(slot, {digits}, '0')) AS _phone"
     rows = attach(rows, drawn.selectExpr(quoted(order), made_up), order=order)
     return with_sql(rows, {column: f"IF(_loses, _phone, {phone})"}).select(*df.columns)

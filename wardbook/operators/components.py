@@ -32,12 +32,16 @@ def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame
         labels = _relabel(levels.pop(), "leader", labels)
         if len(levels) % _JOINS_PER_PLAN == 0:
             labels = materialize(labels, "labels")
-    groups = labels.groupBy("leader").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size"))
+    groups = labels.groupBy("leader").agg(
+        F.expr("min(node) AS component"), F.expr("count(*) AS size")
+    )
     return lookup_join(labels, groups, "leader").drop("leader")
 
 
 def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    distinct = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    distinct = edges.where("a != b").selectExpr(
+        "least(a, b) AS a", "greatest(a, b) AS b"
+    ).distinct()
     stored, found = materialize_measuring(distinct, "edges", edges="count(*)")
     return stored, found["edges"]
 

@@ -79,7 +79,9 @@ def check_cells(
 
     Free text is judged as it was delivered; categories and phones are trimmed first.
     """
-    as_given = [replace(f, trim=bool(f.listed or f.phone), blank_is_null=False) for f in table.fields]
+    as_given = [
+        replace(f, trim=bool(f.listed or f.phone), blank_is_null=False) for f in table.fields
+    ]
     table = replace(table, fields=tuple(as_given))
     broken = ", ".join(map(broken_rule, as_given))
     names = literals(field.delivered_as or field.name for field in as_given)
@@ -178,7 +180,9 @@ def quarantine(
     sound = sound.select(order, *table.key, *table.unique)
     if table.foreign_keys:
         orphans = check_foreign_keys(df, table, parents, order).groupBy(order)
-        orphans = orphans.agg(F.expr("sort_array(collect_list(column_name || ':orphan')) AS _orphans"))
+        orphans = orphans.agg(
+            F.expr("sort_array(collect_list(column_name || ':orphan')) AS _orphans")
+        )
         sound = attach(sound, orphans, order=order).where("_orphans IS NULL").drop("_orphans")
         findings.append(orphans)
         faults.append("_orphans")

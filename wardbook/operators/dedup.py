@@ -67,7 +67,8 @@ def new_arrivals(
     df: DataFrame, existing: DataFrame, keys: Sequence[str], order: str = ROW, among: str = "true"
 ) -> DataFrame:
     """The rows of `first_arrivals` whose key is not stored: those that a unique key lets in."""
-    return first_arrivals(df, existing, keys, order, among).where(f"NOT {IS_STORED}").drop(IS_STORED)
+    firsts = first_arrivals(df, existing, keys, order, among)
+    return firsts.where(f"NOT {IS_STORED}").drop(IS_STORED)
 
 
 def dedup_alternate_keys(

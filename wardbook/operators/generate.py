@@ -6,12 +6,13 @@ same however it is partitioned, and unique columns need no coordination.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
 from math import gcd, prod
-from string import ascii_uppercase, digits
+from string import ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,6 @@ from wardbook.functions.syntax import literal, quoted
 from wardbook.operators.keys import KeyPool
 
 _INDEX = "_index"
-_ALPHABETS = {"#": digits, "?": ascii_uppercase}
 
 
 @dataclass(frozen=True)
@@ -86,7 +86,8 @@ def joined(*parts: str | Values) -> Values:
 
 def pattern(template: str, unique: bool = False) -> Values:
     """The template with a digit for each `#` and a capital letter for each `?`."""
-    capacity = prod(len(_ALPHABETS[mark]) for mark in template if mark in _ALPHABETS)
+    parts = re.findall(r"#+|.", template, re.DOTALL)
+    capacity = prod(map(_variants, parts))
     if capacity >= 2**63:
         raise ValueError(f"{template!r} has too many places to fill from one draw")
 
@@ -95,21 +96,29 @@ def pattern(template: str, unique: bool = False) -> Values:
             raise ValueError(f"{template!r} has only {capacity} values for {draw.rows} rows")
         number = _shuffled_index(draw, capacity) if unique else draw.below(capacity)
         pieces, weight = [], capacity
-        for mark in template:
-            if alphabet := _ALPHABETS.get(mark):
-                weight //= len(alphabet)
-                place = f"int({number} DIV {weight} % {len(alphabet)}) + 1"
-                pieces.append(f"substring('{alphabet}', {place}, 1)")
-            else:
-                pieces.append(literal(mark))
+        for part in parts:
+            weight //= _variants(part)
+            pieces.append(_filled(part, f"{number} DIV {weight} % {_variants(part)}"))
         return f"concat({', '.join(pieces)})"
 
     return text
 
 
+def _variants(part: str) -> int:
+    return 10 ** part.count("#") * len(ascii_uppercase) ** part.count("?")
+
+
+def _filled(part: str, variant: str) -> str:
+    if part == "?":
+        return f"substring('{ascii_uppercase}', int({variant}) + 1, 1)"
+    return f"lpad({variant}, {len(part)}, '0')" if "#" in part else literal(part)
+
+
 def _shuffled_index(draw: Draw, capacity: int) -> str:
-    """Steps through all numbers below `capacity` once, by a stride that shares no factor with it."""
-    stride = next(s for s in range(capacity * 5 // 13 + 1, 2 * capacity + 1) if gcd(s, capacity) == 1)
+    """Visits each number below `capacity` once, by a stride that shares no factor with it."""
+    stride = next(
+        s for s in range(capacity * 5 // 13 + 1, 2 * capacity + 1) if gcd(s, capacity) == 1
+    )
     start = draw_below(capacity, draw.seed, draw.tag, "0")
     return f"bigint((CAST({_INDEX} AS decimal(19,0)) * {stride} + {start}) % {capacity})"
 

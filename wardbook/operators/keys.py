@@ -43,7 +43,9 @@ class KeyPool:
         placed = (
             distinct_keys(parent, column)
             .selectExpr("key", f"{part} AS part")
-            .selectExpr("*", f"row_number() {window} AS place", f"lead(key) {window} IS NULL AS last")
+            .selectExpr(
+                "*", f"row_number() {window} AS place", f"lead(key) {window} IS NULL AS last"
+            )
         )
         stored, found = materialize_measuring(
             placed, "keys", sizes="collect_list(IF(last, array(part, place), NULL))"

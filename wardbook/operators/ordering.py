@@ -51,7 +51,9 @@ def number_rows(df: DataFrame, order: str, name: str, ranges: str | None = None)
     ranged = df.selectExpr("*", f"{ranges or order_ranges(df, order)} AS _range")
     sizes = dict(ranged.groupBy("_range").count().collect())
     place = f"row_number() OVER (PARTITION BY _range ORDER BY {quoted(order)})"
-    return ranged.withColumn(name, F.expr(f"{rows_before(sizes, '_range')} + {place}")).drop("_range")
+    return ranged.withColumn(
+        name, F.expr(f"{rows_before(sizes, '_range')} + {place}")
+    ).drop("_range")
 
 
 def total_before(

@@ -84,7 +84,10 @@ class Figures:
             .groupingSets([[*filters, value] for value in values], *filters, *values)
             .agg(
                 F.expr("count(*) AS lines"),
-                *(F.expr(f"IF(grouping({values[0]}) = 0, {p}, NULL) AS {n}") for n, p in parts.items()),
+                *(
+                    F.expr(f"IF(grouping({values[0]}) = 0, {p}, NULL) AS {n}")
+                    for n, p in parts.items()
+                ),
             )
         )
         for name in filters:

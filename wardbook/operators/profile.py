@@ -20,7 +20,9 @@ def _percent_or_zero(part: str, whole: str) -> str:
 
 def labelled(frames: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
     """The frames' rows together, each led by the name of its frame."""
-    return union_all(df.selectExpr(f"{literal(name)} AS {label}", "*") for name, df in frames.items())
+    return union_all(
+        df.selectExpr(f"{literal(name)} AS {label}", "*") for name, df in frames.items()
+    )
 
 
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -88,7 +90,11 @@ def coercion_profile(df: DataFrame, fields: Sequence[Field]) -> DataFrame:
         text = quoted(field.name)
         too_large = is_oversize(text, f"v{i}", field) if field.is_number else "false"
         values.append(f"{read_field(text, field)} AS v{i}")
-        counts += [f"count({text}) AS g{i}", f"count(v{i}) AS r{i}", f"count_if({too_large}) AS o{i}"]
+        counts += [
+            f"count({text}) AS g{i}",
+            f"count(v{i}) AS r{i}",
+            f"count_if({too_large}) AS o{i}",
+        ]
         lines.append(f"{literal(field.name)}, n - g{i}, r{i}, o{i}, g{i} - r{i} - o{i}")
     names = "column_name, `nulls`, readable, oversize, unreadable"
     return (

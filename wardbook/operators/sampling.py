@@ -13,7 +13,9 @@ from wardbook.model import ROW
 from wardbook.operators.keys import KeyPool
 
 
-def first_rows(df: DataFrame, n: int, sort_keys: Sequence[str], name: str = "position") -> DataFrame:
+def first_rows(
+    df: DataFrame, n: int, sort_keys: Sequence[str], name: str = "position"
+) -> DataFrame:
     """The `n` rows that come first by ascending SQL expressions, numbered from 1.
 
     Each partition keeps its own first `n`, so the table is never sorted.
@@ -36,7 +38,10 @@ def preview_rows(
     With `by`, that many from each group. Spark trims every partition to `n` rows a group before
     the shuffle.
     """
-    keys = [quoted(order)] if seed is None else [noise(seed, "sample", quoted(order)), quoted(order)]
+    keys = [quoted(order)] if seed is None else [
+        noise(seed, "sample", quoted(order)),
+        quoted(order),
+    ]
     if not by:
         return first_rows(df, n, keys)
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*map(F.expr, keys)))

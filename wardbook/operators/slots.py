@@ -28,37 +28,41 @@ DRAWS_PER_PASS = 4
 def nth_free_slot(requests: DataFrame, taken: DataFrame, by: Sequence[str]) -> DataFrame:
     """Adds `slot` to each request: the `nth` lowest free slot of its group.
 
-    The requests of a group have `nth` 0, 1, 2 and so on. The taken slots are gathered per block, a
-    running total over the blocks tells how many free slots precede each, and the free slots are
-    then spelled out block by block, only as far as the requests reach.
+    The requests of a group have `nth` 0, 1, 2 and so on. A running total over one count per block
+    tells how many free slots precede each block. The free slots are then spelled out block by
+    block, on all cores, and only as far as the requests reach.
     """
     group = [quoted(name) for name in by]
-    blocks = (
-        taken.selectExpr(*group, f"slot DIV {BLOCK} AS block", "slot")
-        .unionByName(requests.selectExpr(*group, "0L AS block", "bigint(NULL) AS slot"))
-        .groupBy(*by, "block")
-        .agg(F.expr("collect_list(slot) AS held"), F.expr("count_if(slot IS NULL) AS asked"))
+    held = taken.selectExpr(*group, f"slot DIV {BLOCK} * {BLOCK} AS start", "slot")
+    counts = (
+        held.unionByName(requests.selectExpr(*group, "0L AS start", "bigint(NULL) AS slot"))
+        .groupBy(*by, "start")
+        .agg(F.expr("count(slot) AS n"), F.expr("count(*) AS needed"))
     )
-    in_order = f"OVER (PARTITION BY {', '.join(group)} ORDER BY block)"
-    spans = blocks.selectExpr(
-        "*",
-        f"sum(size(held)) {in_order} AS held_so_far",
-        f"least(sum(asked + size(held)) {in_order}, lead(block) {in_order} * {BLOCK}) AS stop",
-    ).where(f"stop > block * {BLOCK} + size(held)")
+    in_order = f"OVER (PARTITION BY {', '.join(group)} ORDER BY start)"
     # A span runs from a block with taken slots up to the next one, and may be long.
-    pieces = spans.selectExpr(
-        "*", f"explode(sequence(block * {BLOCK}, stop - 1, {BLOCK}L)) AS start"
-    ).selectExpr(
-        *group,
-        "start",
-        "held_so_far",
-        f"least(start + {BLOCK}, stop) AS stop",
-        f"IF(start = block * {BLOCK}, held, array()) AS held",
+    spans = counts.selectExpr(
+        "*",
+        f"sum(n) {in_order} AS held_so_far",
+        f"least(sum(needed) {in_order}, lead(start) {in_order}) AS stop",
     )
+    blocks = spans.where("stop > start + n").selectExpr(
+        *group, "held_so_far", "stop", f"explode(sequence(start, stop - 1, {BLOCK}L)) AS start"
+    )
+    unheld = f"array_except(sequence(start, least(start + {BLOCK}, stop) - 1), held)"
     free = (
-        pieces.repartition(shuffle_partitions(requests.sparkSession), *by, "start")
-        .selectExpr("*", "posexplode(array_except(sequence(start, stop - 1), held)) AS (i, slot)")
-        .selectExpr(*group, "start - (held_so_far - size(held)) + i AS nth", "slot")
+        union_all([blocks, held])
+        .repartition(shuffle_partitions(requests.sparkSession), *by, "start")
+        .groupBy(*by, "start")
+        .agg(
+            F.expr("collect_list(slot) AS held"),
+            F.expr("max(held_so_far) AS held_so_far"),
+            F.expr("max(stop) AS stop"),
+        )
+        .where("stop IS NOT NULL")
+        .selectExpr(*group, "start - held_so_far + size(held) AS before", f"{unheld} AS unheld")
+        .selectExpr(*group, "before", "posexplode(unheld) AS (i, slot)")
+        .selectExpr(*group, "before + i AS nth", "slot")
     )
     # The size of an exploded frame is estimated far too low, so it must not be broadcast on trust.
     return requests.join(free.hint("merge"), [*by, "nth"])

@@ -15,6 +15,7 @@ from wardbook.functions.syntax import quoted
 from wardbook.operators.clean import drop_missing
 from wardbook.operators.joins import lookup_join
 from wardbook.operators.ordering import total_before
+from wardbook.operators.shape import with_sql
 from wardbook.sources.scratch import materialize, materialize_measuring
 
 _QUARTILES = {"q1": "0.25", "median": "0.5", "q3": "0.75"}
@@ -24,10 +25,12 @@ _COLLINEAR = 1e-14
 
 
 def with_share(totals: DataFrame, value: str, name: str = "pct") -> DataFrame:
-    """Adds each row's percentage of the column's sum; null if that is 0."""
-    whole = totals.agg(F.sum(value)).scalar()
-    share = f"{percent(quoted(value), '_whole')} AS {quoted(name)}"
-    return totals.withColumn("_whole", whole).selectExpr("* EXCEPT (_whole)", share)
+    """Adds each row's percentage of the column's sum; null if that is 0.
+
+    The totals are computed once and stored. A subquery for their sum could run their plan again.
+    """
+    rows, found = materialize_measuring(totals, "totals", whole=f"double(sum({quoted(value)}))")
+    return with_sql(rows, {name: percent(quoted(value), f"{found['whole'] or 0.0!r}D")})
 
 
 def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
@@ -137,7 +140,9 @@ def fit_plane(df: DataFrame, group: str, target: str, first: str, second: str) -
     return (
         sums.selectExpr(quoted(group), "n", *named, *(centred(a, b) for a, b in pairs))
         .selectExpr("*", f"IF({solvable}, xx * zz - xz * xz, NULL) AS det")
-        .selectExpr("*", "(xy * zz - zy * xz) / det AS slope1", "(zy * xx - xy * xz) / det AS slope2")
+        .selectExpr(
+            "*", "(xy * zz - zy * xz) / det AS slope1", "(zy * xx - xy * xz) / det AS slope2"
+        )
         .selectExpr(
             quoted(group),
             "n AS count",

@@ -47,7 +47,7 @@ def suffix_duplicates(
         total_before(entries, _FAMILY, order, "IF(slot = 0, 1, 0)", "nth", ranges),
         "names",
         contested=f"count_if({is_contested})",
-        dependent=f"count_if({is_contested} AND ({has_forerunner}))",
+        chained=f"count_if({is_contested} AND ({has_forerunner}))",
     )
     stored = _entries(existing.select(parent_column, name_column), parent_column, name_column)
     claims = (
@@ -57,7 +57,7 @@ def suffix_duplicates(
         .groupBy(*_FAMILY, "slot")
         .agg(F.min("nth").alias("ahead"))
     )
-    standing = _standing(claims, found["dependent"] > 0) if found["contested"] else claims
+    standing = _standing(claims, found["chained"] > 0) if found["contested"] else claims
 
     rows = queued.where("slot = 0").drop("slot")
     is_named = "_parent IS NOT NULL AND _family IS NOT NULL"
@@ -78,18 +78,20 @@ def _entries(df: DataFrame, parent_column: str, name_column: str) -> DataFrame:
     return df.selectExpr("*", f"{quoted(parent_column)} AS _parent", f"inline({both})")
 
 
-def _standing(claims: DataFrame, needs_passes: bool) -> DataFrame:
+def _standing(claims: DataFrame, is_chained: bool) -> DataFrame:
     """The slots that are gone before their family gets there, given the rows `ahead` of each claim.
 
     A block of slots is settled exactly from the blocks before it and from the family that its name
     extends. If any contest has such a forerunner, each pass settles all blocks from the answers of
     the last. The dependencies have no cycle, so the passes end at the one consistent answer.
     """
-    blocks = _settle_blocks(claims, assumed=claims.limit(0).drop("ahead"))
-    while needs_passes:
+    blocks = _settle_blocks(claims, claims.limit(0).drop("ahead"), is_chained)
+    while is_chained:
         blocks, found = materialize_measuring(blocks, "claims", changed="any(overtaken != assumed)")
-        if needs_passes := found["changed"]:
-            blocks = _settle_blocks(claims, blocks.selectExpr(*_FAMILY, "explode(overtaken) AS slot"))
+        if not found["changed"]:
+            break
+        overtaken = blocks.selectExpr(*_FAMILY, "explode(overtaken) AS slot")
+        blocks = _settle_blocks(claims, overtaken, is_chained)
     fell = "array_contains(overtaken, claimed)"
     return blocks.selectExpr(*_FAMILY, "overtaken", "explode(given) AS claimed").selectExpr(
         "_parent",
@@ -98,27 +100,33 @@ def _standing(claims: DataFrame, needs_passes: bool) -> DataFrame:
     )
 
 
-def _settle_blocks(claims: DataFrame, assumed: DataFrame) -> DataFrame:
+def _settle_blocks(claims: DataFrame, assumed: DataFrame, is_chained: bool) -> DataFrame:
     """Per block, the `given` claims and those `overtaken` if the `assumed` ones are elsewhere."""
     # An overtaken name is as good as stored for the family that it names.
     lost_names = assumed.selectExpr(
         "_parent", "concat(_family, '_', slot) AS _family", "0L AS slot", "-1L AS ahead"
     )
+    marks = union_all([claims, lost_names, assumed]).selectExpr(
+        "*", f"slot DIV {slots.BLOCK} AS block"
+    )
+    held_before = "sum(held) OVER (PARTITION BY _parent, _family ORDER BY block) - held"
+    carried = (
+        marks.groupBy(*_FAMILY, "block")
+        .agg(F.expr("sum(IF(ahead IS NULL, -1, 1)) AS held"))
+        .selectExpr(*_FAMILY, "block", f"{held_before} AS before")
+    )
     blocks = (
-        union_all([claims, lost_names, assumed])
-        .groupBy(*_FAMILY, F.expr(f"slot DIV {slots.BLOCK} AS block"))
+        union_all([marks, carried if is_chained else carried.limit(0)])
+        .groupBy(*_FAMILY, "block")
         .agg(
             F.expr("sort_array(collect_list(IF(ahead IS NULL, NULL, (slot, ahead)))) AS claims"),
             F.expr("sort_array(collect_list(IF(ahead IS NULL, slot, NULL))) AS assumed"),
             F.expr("collect_list(IF(ahead >= 0, slot, NULL)) AS given"),
+            F.expr("coalesce(max(before), 0) AS before"),
         )
     )
-    held = "size(claims) - size(assumed)"
-    held_before = f"sum({held}) OVER (PARTITION BY _parent, _family ORDER BY block) - ({held})"
     # A claim falls if more rows are ahead of it than there are unclaimed slots below it.
     surplus = "transform(claims, (c, i) -> (c.slot AS slot, c.ahead - c.slot + before + i AS n))"
     step = "(fallen, c) -> IF(c.n > size(fallen), array_append(fallen, c.slot), fallen)"
     overtaken = f"aggregate({surplus}, CAST(array() AS array<bigint>), {step})"
-    return blocks.selectExpr("*", f"{held_before} AS before").selectExpr(
-        *_FAMILY, "given", "assumed", f"{overtaken} AS overtaken"
-    )
+    return blocks.selectExpr(*_FAMILY, "given", "assumed", f"{overtaken} AS overtaken")

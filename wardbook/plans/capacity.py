@@ -43,7 +43,9 @@ def _opening_slots(departments: DataFrame, slot_minutes: int) -> DataFrame:
     given = f"upper({trimmed('working_hours')})"
     length = f"pmod(closing - opening - 1, {MINUTES_PER_DAY}) + 1"
     return (
-        departments.selectExpr("*", f"NOT coalesce({given} RLIKE r'{_HOURS}', false) AS hours_assumed")
+        departments.selectExpr(
+            "*", f"NOT coalesce({given} RLIKE r'{_HOURS}', false) AS hours_assumed"
+        )
         .selectExpr("*", f"IF(hours_assumed, '{USUAL_HOURS}', {given}) AS hours")
         .selectExpr("*", f"{minute(1)} AS opening", f"{minute(4)} AS closing")
         .selectExpr("*", f"ceil(opening / {slot_minutes}) AS opens")
@@ -55,16 +57,36 @@ def _opening_slots(departments: DataFrame, slot_minutes: int) -> DataFrame:
 def earliest_free_appointments(
     spark: SparkSession, source: Source, as_of: datetime | None = None, slot_minutes: int = 15
 ) -> DataFrame:
-    """For each doctor in each of their departments, the first free slot at or after `as_of`.
+    """The first slot that can be booked at or after `as_of`, with each doctor and department.
 
-    A slot is free if the department is open and none of the doctor's appointments, each taken to
-    last one slot, overlaps it. Departments open every day, and hours may run past midnight. `as_of`
+    `scope` tells what a row answers: the slot with this doctor in this department (`assignment`),
+    with this doctor anywhere (`doctor`), or in this department with anyone (`department`). `as_of`
     defaults to the start of the last day that has an appointment.
     """
+    hospital = Hospital(spark, source)
+    slots = first_free_slots(hospital, as_of or _last_booked_day(hospital), slot_minutes)
+    scopes = (
+        "'assignment', doctor_id, department_id, 'doctor', doctor_id, NULL,"
+        " 'department', NULL, department_id"
+    )
+    return (
+        slots.selectExpr("struct(*) AS slot", f"stack(3, {scopes}) AS (scope, doctor, department)")
+        .groupBy("scope", "doctor", "department")
+        .agg(
+            F.expr("min_by(slot, (slot.earliest_free, slot.doctor_id, slot.department_id)) AS slot")
+        )
+        .select("scope", "slot.*")
+    )
+
+
+def first_free_slots(hospital: Hospital, as_of: datetime, slot_minutes: int) -> DataFrame:
+    """Per assignment, the `earliest_free` slot and the number of slots `booked_ahead` of it.
+
+    A slot is free if the department is open and none of the doctor's appointments, each taken to
+    last one slot, overlaps it. Departments open every day, and hours may run past midnight.
+    """
     if slot_minutes < 1 or MINUTES_PER_DAY % slot_minutes:
         raise ValueError("slot_minutes must divide a day evenly")
-    hospital = Hospital(spark, source)
-    as_of = as_of or _last_booked_day(hospital)
     per_day, seconds = MINUTES_PER_DAY // slot_minutes, slot_minutes * 60
     # Slots are numbered from midnight of the day before, where a night shift may have begun.
     origin = datetime.combine(as_of.date() - timedelta(days=1), time())
@@ -82,8 +104,12 @@ def earliest_free_appointments(
         .where(f"slot >= {first_slot}")
         .distinct()
     )
-    departments = _opening_slots(hospital.departments("department_name", "working_hours"), slot_minutes)
-    posts = spread_join(hospital.entities(DOCTOR_DEPARTMENTS), departments, ["department_id"], "inner")
+    departments = _opening_slots(
+        hospital.departments("department_name", "working_hours"), slot_minutes
+    )
+    posts = spread_join(
+        hospital.entities(DOCTOR_DEPARTMENTS), departments, ["department_id"], "inner"
+    )
 
     # Departments with the same hours share an answer: the length of the first run of booked slots.
     rota = ["doctor_id", "opens", "slots"]
@@ -96,7 +122,7 @@ def earliest_free_appointments(
         .groupBy(*rota)
         .agg(F.expr("count_if(is_in_run) AS booked_ahead"))
     )
-    free_slot = f"(nth DIV slots * {per_day} + opens + nth % slots)"
+    wait = f"INTERVAL {slot_minutes} MINUTE * (nth DIV slots * {per_day} + opens + nth % slots)"
     return (
         spread_join(posts, runs, rota, "left")
         .fillna({"booked_ahead": 0})
@@ -105,7 +131,7 @@ def earliest_free_appointments(
             "doctor_id",
             "department_id",
             "department_name",
-            f"TIMESTAMP_NTZ'{origin}' + INTERVAL {slot_minutes} MINUTE * {free_slot} AS earliest_free",
+            f"TIMESTAMP_NTZ'{origin}' + {wait} AS earliest_free",
             "booked_ahead",
             "hours_assumed",
         )
@@ -144,7 +170,9 @@ def hospital_stays(hospital: Hospital, nights: Mapping[str, int], arrival_days:
     )
     arrivals = (
         hospital.visits()
-        .selectExpr("*", f"explode(sequence(visit_date, visit_date + {int(arrival_days)})) AS treated")
+        .selectExpr(
+            "*", f"explode(sequence(visit_date, visit_date + {int(arrival_days)})) AS treated"
+        )
         .groupBy("patient_id", "treated")
         .agg(F.expr("max(visit_date) AS arrived"))
     )
@@ -170,7 +198,9 @@ def daily_patient_turnover(
     hospital = Hospital(spark, source)
     moves = (
         hospital_stays(hospital, nights or NIGHTS_BY_SEVERITY, arrival_days)
-        .selectExpr("department_id", "stack(2, admitted, 1, 0, discharged, 0, 1) AS (moved, came, went)")
+        .selectExpr(
+            "department_id", "stack(2, admitted, 1, 0, discharged, 0, 1) AS (moved, came, went)"
+        )
         .groupBy("department_id", "moved")
         .agg(F.expr("sum(came) AS came"), F.expr("sum(went) AS went"))
     )

@@ -107,7 +107,9 @@ def workload_by_specialization(spark: SparkSession, source: Source) -> DataFrame
 def doctor_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Every doctor's appointments, treatments and patients, ranked within the specialization."""
     hospital = Hospital(spark, source)
-    appointments = hospital.appointments().selectExpr("doctor_id", "patient_id", "1 AS appointments")
+    appointments = hospital.appointments().selectExpr(
+        "doctor_id", "patient_id", "1 AS appointments"
+    )
     records = hospital.records("severity_level", "prescription_cost").selectExpr(
         "doctor_id",
         "patient_id",
@@ -115,7 +117,9 @@ def doctor_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         "int(severity_level = 'critical') AS critical_records",
         "greatest(prescription_cost, 0) AS cost",
     )
-    sums = [F.expr(f"sum({c}) AS {c}") for c in ("appointments", "records", "critical_records", "cost")]
+    sums = [
+        F.expr(f"sum({c}) AS {c}") for c in ("appointments", "records", "critical_records", "cost")
+    ]
     activity = (
         union_all([appointments, records])
         .groupBy("doctor_id", "patient_id")

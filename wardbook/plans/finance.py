@@ -30,26 +30,36 @@ def monthly_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue and payment count for each month that has payments, in date order."""
     payments = Hospital(spark, source).payments()
     return (
-        payments.groupBy(F.expr("year(payment_date) AS year"), F.expr("month(payment_date) AS month"))
+        payments.groupBy(
+            F.expr("year(payment_date) AS year"), F.expr("month(payment_date) AS month")
+        )
         .agg(F.expr(f"{total('amount')} AS monthly_revenue"), F.expr("count(*) AS payment_count"))
         .orderBy("year", "month")
     )
 
 
-def payment_method_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Use, revenue and mean amount per payment method, the most used first."""
-    payments = Hospital(spark, source).payments()
+def _summary_by(payments: DataFrame, category: str) -> DataFrame:
     return (
-        payments.groupBy("method")
+        payments.groupBy(category)
         .agg(
             F.expr("count(*) AS count"),
             F.expr(f"{total('amount')} AS total_amount"),
             F.expr(f"{mean('amount')} AS avg_amount"),
         )
-        .orderBy(F.desc("count"), "method")
+        .orderBy(F.desc("count"), category)
     )
 
 
+def payment_method_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """Use, revenue and mean amount per payment method, the most used first."""
+    return _summary_by(Hospital(spark, source).payments(), "method")
+
+
+def payment_status_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """How much of the revenue is completed, pending, failed or refunded, the commonest first."""
+    return _summary_by(Hospital(spark, source).payments(), "payment_status")
+
+
 def revenue_series(hospital: Hospital) -> DataFrame:
     """`month_end` and `amount` for every month from the first payment to the last."""
     series = resample_monthly_sum(hospital.payments(), "payment_date", "amount")
@@ -101,4 +111,6 @@ def revenue_by_specialization(spark: SparkSession, source: Source) -> DataFrame:
         doctors = hospital.entities(table, "doctor_id").withColumnRenamed("doctor_id", name)
         payments = lookup_join(payments, doctors, *table.key)
     payments = payments.selectExpr("coalesce(treated_by, seen_by) AS doctor_id", "amount")
-    return _revenue_shares(payments, hospital.doctors("specialization"), "doctor_id", "specialization")
+    return _revenue_shares(
+        payments, hospital.doctors("specialization"), "doctor_id", "specialization"
+    )

@@ -21,6 +21,12 @@ SELECT method, count(*) AS count, sum(amount)::DECIMAL(20,2) AS total_amount,
 FROM {PAYMENTS} GROUP BY method ORDER BY count DESC, method
 """
 
+PAYMENT_STATUS_SUMMARY = f"""
+SELECT payment_status, count(*) AS count, sum(amount)::DECIMAL(20,2) AS total_amount,
+       avg(amount) AS avg_amount
+FROM {PAYMENTS} GROUP BY payment_status ORDER BY count DESC, payment_status
+"""
+
 MONTHLY_REVENUE_FILLED = f"""
 WITH paid AS (SELECT date_trunc('month', payment_date) AS month, amount FROM {PAYMENTS}),
 calendar AS (

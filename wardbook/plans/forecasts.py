@@ -69,12 +69,16 @@ def forecast_daily_visits(spark: SparkSession, source: Source) -> DataFrame:
     )
     week = "OVER (PARTITION BY phase)"
     change = " / ".join(
-        f"(sum({name}) {week} + {_DAMPING_VISITS})" for name in ("coming_last_year", "recent_last_year")
+        f"(sum({name}) {week} + {_DAMPING_VISITS})" for name in (
+            "coming_last_year", "recent_last_year"
+        )
     )
     season = f"IF(max(oldest) {week} >= {_YEAR + HORIZON_DAYS - 7}, {change}, 1)"
     weight = f"coalesce(try_divide(typical, avg(typical) {week}), 0)"
     return (
-        weekdays.selectExpr("*", f"sum(recent) {week} / {HORIZON_DAYS} * {weight} * {season} AS forecast")
+        weekdays.selectExpr(
+            "*", f"sum(recent) {week} / {HORIZON_DAYS} * {weight} * {season} AS forecast"
+        )
         .selectExpr("*", f"explode(sequence(first_ahead, {HORIZON_DAYS}, 7)) AS ahead")
         .selectExpr(f"date_add({last}, ahead - hidden) AS visit_date", "phase", "forecast")
         .join(series, "visit_date", "left")
@@ -112,7 +116,9 @@ def forecast_monthly_revenue(spark: SparkSession, source: Source) -> DataFrame:
     return (
         history.selectExpr("*", f"coalesce(nullif(latest, 0) * {growth}, {level}) AS forecast")
         .where(f"ahead <= {HORIZON_MONTHS}")
-        .selectExpr(f"last_day(add_months({last}, ahead - hidden)) AS month_end", "phase", "forecast")
+        .selectExpr(
+            f"last_day(add_months({last}, ahead - hidden)) AS month_end", "phase", "forecast"
+        )
         .join(series, "month_end", "left")
         .selectExpr(f"{month_key('month_end')} AS month", "phase", "amount AS actual", "forecast")
     )

@@ -55,7 +55,9 @@ def pack_categories(rows: DataFrame, table: Table) -> DataFrame:
     Spark de-duplicates rows of fixed width in a hash table, but has to sort rows that hold text.
     """
     listed = _vouched_categories(rows, table)
-    return with_sql(rows, {c: f"tinyint(array_position(array({v}), {c}))" for c, v in listed.items()})
+    return with_sql(
+        rows, {c: f"tinyint(array_position(array({v}), {c}))" for c, v in listed.items()}
+    )
 
 
 def unpack_categories(rows: DataFrame, table: Table) -> DataFrame:

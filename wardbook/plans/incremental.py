@@ -33,13 +33,18 @@ def refresh_monthly_revenue(
     Returns, per batch and touched month, what was added and the totals just afterwards.
     """
     folder = target or scratch_path(spark, "revenue")
-    counted = AppendTable(spark, f"{folder}/payments", f"payment_id bigint, month date, amount {MONEY}")
+    counted = AppendTable(
+        spark, f"{folder}/payments", f"payment_id bigint, month date, amount {MONEY}"
+    )
     totals = MergeTable(
         spark,
         f"{folder}/months",
         f"month string, payment_count bigint, monthly_revenue {MONEY_TOTAL}",
         keys=["month"],
-        combine={"payment_count": "sum(payment_count)", "monthly_revenue": total("monthly_revenue")},
+        combine={
+            "payment_count": "sum(payment_count)",
+            "monthly_revenue": total("monthly_revenue"),
+        },
     )
     for number, valid in _valid_payments_by_batch(spark, source).items():
         if totals.holds(number):

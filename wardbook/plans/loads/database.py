@@ -16,9 +16,9 @@ from wardbook.operators.shape import union_all
 from wardbook.plans.loads import catalogues, events, links, strict
 from wardbook.plans.loads.loaded_table import LoadedTable
 from wardbook.plans.loads.policy import ABORTED, DROPPED, Delivery
-from wardbook.plans.loads.single import find_parents, key_pool
+from wardbook.plans.loads.single import find_parents, key_pool, load_table
 from wardbook.session import submit
-from wardbook.sources.catalog import add_loads, create_tables
+from wardbook.sources.catalog import LOAD, add_loads, create_tables
 from wardbook.sources.files import Location
 from wardbook.sources.scratch import scratch_path, scratch_scope
 from wardbook.sources.tables import Source, batch_numbers, in_batches, open_source, read_feed
@@ -83,9 +83,8 @@ class Database:
         for future in finished.values():
             future.result()
 
-    def register(self, name: str) -> None:
-        """Declares the catalog database and its tables if absent, and shows them every commit."""
-        create_tables(self.spark, name, TABLES.values(), self.path)
+    def publish(self, name: str) -> None:
+        """Shows every committed batch in the tables of the catalog database."""
         for table, loaded in self.loaded.items():
             add_loads(self.spark, name, table, loaded.folders())
 
@@ -106,20 +105,25 @@ class Database:
         counts = ("rows_read", "rows_dropped", "rows_stored", "broken_references", "repeated_keys")
         every_table = self.spark.range(1).select(F.explode(F.lit(list(TABLES))).alias("table_name"))
         return (
-            union_all([every_table, reported, _count_keys(tables), _count_broken_references(tables)])
+            union_all(
+                [every_table, reported, _count_keys(tables), _count_broken_references(tables)]
+            )
             .groupBy("table_name")
             .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts))
         )
 
 
 def _count_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Stored rows and repeated keys. All tables share one shuffle, since keys have two parts at most."""
+    """Stored rows and repeated keys. No key has over two parts, so all tables share a shuffle."""
 
     def keys(name: str) -> DataFrame:
         first, *rest = TABLES[name].key
-        return tables[name].selectExpr(f"{first} AS id", f"string({rest[0] if rest else 'NULL'}) AS rest")
+        return tables[name].selectExpr(
+            f"{first} AS id", f"string({rest[0] if rest else 'NULL'}) AS rest"
+        )
 
-    copies = labelled({name: keys(name) for name in TABLES}).groupBy("table_name", "id", "rest").count()
+    every_key = labelled({name: keys(name) for name in TABLES})
+    copies = every_key.groupBy("table_name", "id", "rest").count()
     return copies.selectExpr("table_name", "count AS rows_stored", "count - 1 AS repeated_keys")
 
 
@@ -133,7 +137,9 @@ def _count_broken_references(tables: dict[str, DataFrame]) -> DataFrame:
 
     children = labelled({name: references(name) for name, t in TABLES.items() if t.foreign_keys})
     parents = {name for table in TABLES.values() for name in table.parents}
-    ids = {name: tables[name].selectExpr(f"{TABLES[name].key[0]} AS id") for name in sorted(parents)}
+    ids = {
+        name: tables[name].selectExpr(f"{TABLES[name].key[0]} AS id") for name in sorted(parents)
+    }
     return (
         children.where("id IS NOT NULL")
         .groupBy("table_name", "parent", "id")
@@ -161,8 +167,17 @@ def load_database(
     if target is None and database and spark.catalog.databaseExists(database):
         target = spark.catalog.getDatabase(database).locationUri
     hospital = Database(spark, target or scratch_path(spark, "database"), repair)
+    database = database or f"hospital_{uuid.uuid4().hex[:12]}"
+    create_tables(spark, database, TABLES.values(), hospital.path)
     try:
         hospital.load(source, seed)
     finally:
-        hospital.register(database or f"hospital_{uuid.uuid4().hex[:12]}")
+        hospital.publish(database)
     return hospital.audit()
+
+
+def load_report(
+    spark: SparkSession, source: Source, table: str = "visits", seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Tries a table's load in scratch space, and reports per batch how the rows would fare."""
+    return load_table(spark, source, POLICIES[table], seed=seed).report().drop(LOAD)

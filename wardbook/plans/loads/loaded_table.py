@@ -145,7 +145,10 @@ class LoadedTable:
             "outcome",
             "reason",
             f"IF({is_stored}, concat_ws(','{repairs}), NULL) AS repairs",
-            *(f"IF({is_shown}, {note.value}, NULL) AS {note.name}" for note in self.policy.reported),
+            *(
+                f"IF({is_shown}, {note.value}, NULL) AS {note.name}"
+                for note in self.policy.reported
+            ),
             f"IF({is_stored}, NULL, {DELIVERED}) AS {DELIVERED}",
             f"{is_stored} AS stored",
         )

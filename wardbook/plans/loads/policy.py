@@ -212,7 +212,9 @@ class Delivery:
         """
 
         def exceptions(column: str) -> DataFrame:
-            field, flag, links = policy.table[column], repaired(column), rows.select(ROW, BATCH, column)
+            field, flag, links = policy.table[column], repaired(column), rows.select(
+                ROW, BATCH, column
+            )
             if column in policy.clears:
                 links = nullify_orphans(links, column, parents.keys[field.parent], flag)
             else:
@@ -233,4 +235,6 @@ class Delivery:
         """The rows of these batches, to be decided against the stored table."""
         chosen = in_batches(numbers)
         relinks = None if self.relinks is None else self.relinks.where(chosen).drop(BATCH)
-        return Batch(self.policy.table, self.rows.where(chosen), stored, self.parents, relinks, self.seed)
+        return Batch(
+            self.policy.table, self.rows.where(chosen), stored, self.parents, relinks, self.seed
+        )

@@ -7,7 +7,8 @@ source row with its outcome. Running it again with the same target loads only th
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,14 @@ from wardbook.session import concurrently
 from wardbook.sources.scratch import scratch_path, scratch_scope
 from wardbook.sources.tables import Source, batch_numbers, in_batches, open_source, read_feed
 
+# What a refused appointment's outcome is called for each kind of fault, the gravest first.
+_REFUSALS = {
+    "required": "missing",
+    "length": "too_long",
+    "orphan": "orphan",
+    "duplicate": "duplicate",
+}
+
 
 def key_pool(tables: Mapping[str, DataFrame], name: str) -> KeyPool:
     """The pool of the ids in one of the tables."""
@@ -53,6 +62,17 @@ def find_parents(
     return Parents({n: pools[n].keys if n in pools else keys(n) for n in names}, pools)
 
 
+@contextmanager
+def delivery_of(
+    spark: SparkSession, source: Source, policy: Policy, batches: Sequence[int], seed: int
+) -> Iterator[Delivery]:
+    """These batches of the source, ready to be loaded for the length of a block."""
+    tables = open_source(spark, source)
+    rows = read_feed(tables, policy.table).where(in_batches(batches))
+    with scratch_scope(spark):
+        yield Delivery.of(policy, rows, find_parents(spark, tables, policy), seed)
+
+
 def load_table(
     spark: SparkSession,
     source: Source,
@@ -66,13 +86,11 @@ def load_table(
     With `again`, finished batches are offered once more too, as after correcting an aborted file.
     """
     tables = open_source(spark, source)
-    feed = read_feed(tables, policy.table)
     loaded = LoadedTable(spark, policy, target or scratch_path(spark, policy.table.name))
-    batches = batch_numbers(feed) if again else loaded.pending(batch_numbers(feed))
-    if batches:
-        with scratch_scope(spark):
-            rows, parents = feed.where(in_batches(batches)), find_parents(spark, tables, policy)
-            loaded.load(Delivery.of(policy, rows, parents, seed), batches)
+    delivered = batch_numbers(read_feed(tables, policy.table))
+    if batches := delivered if again else loaded.pending(delivered):
+        with delivery_of(spark, tables, policy, batches, seed) as delivery:
+            loaded.load(delivery, batches)
     return loaded
 
 
@@ -105,8 +123,7 @@ def load_appointments(spark: SparkSession, source: Source, target: str | None =
 
     A refused row's outcome is its gravest fault: `missing`, `too_long`, `orphan` or `duplicate`.
     """
-    outcomes = {"required": "missing", "length": "too_long", "orphan": "orphan", "duplicate": "duplicate"}
-    cases = " ".join(f"WHEN contains(reason, ':{a}') THEN '{b}'" for a, b in outcomes.items())
+    cases = " ".join(f"WHEN contains(reason, ':{a}') THEN '{b}'" for a, b in _REFUSALS.items())
     rows = load_table(spark, source, strict.APPOINTMENTS, target).outcomes("reason")
     return rows.withColumn("outcome", F.expr(f"CASE {cases} ELSE outcome END")).drop("reason")
 
@@ -191,15 +208,12 @@ def resume_payment_load(spark: SparkSession, source: Source, seed: int = DEFAULT
     state alone, and then offered every batch once more, which must insert nothing.
     """
     policy, target = events.PAYMENTS, scratch_path(spark, "payments")
-    tables = open_source(spark, source)
-    feed = read_feed(tables, policy.table)
-    if batches := batch_numbers(feed):
-        with scratch_scope(spark):
-            delivery = Delivery.of(policy, feed, find_parents(spark, tables, policy), seed)
+    if batches := batch_numbers(read_feed(open_source(spark, source), policy.table)):
+        with delivery_of(spark, source, policy, batches, seed) as delivery:
             stopped = LoadedTable(spark, policy, target)
             stopped.load(delivery, batches[:-1])
             stopped.prepare(delivery, batches[-1:])
-
+        with delivery_of(spark, source, policy, batches, seed) as delivery:
             restarted = LoadedTable(spark, policy, target)
             restarted.load(delivery, restarted.pending(batches))
             replay = restarted.load(delivery, batches)

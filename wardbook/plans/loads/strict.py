@@ -50,7 +50,9 @@ def refuse_batches_with_bad_gender(batch: Batch) -> DataFrame:
         return _check(batch, batch.rows)
 
     for number, values in sorted(examples.items()):
-        log.warning("%s batch %d is aborted; its bad genders include %r", table.name, number, values)
+        log.warning(
+            "%s batch %d is aborted; its bad genders include %r", table.name, number, values
+        )
     is_aborted = in_batches(examples)
     reason = f"coalesce('{gender.name}:' || {broken_rule(gender)}, '{BYSTANDER}')"
     aborted = verdict(genders.where(is_aborted), Case(ABORTED, "true", reason))

@@ -69,7 +69,10 @@ def patient_flow(spark: SparkSession, source: Source) -> DataFrame:
     records = spread_join(hospital.records(), names, ["department_id"], "inner")
     ranges = order_ranges(hospital.rows(MEDICAL_RECORDS, "record_id"), "record_id")
     steps = with_previous(
-        records, ["patient_id"], "record_date", "record_id", ["department_name", "record_date"], ranges
+        records, ["patient_id"], "record_date", "record_id", [
+            "department_name",
+            "record_date",
+        ], ranges
     )
     share = percent("moves", "sum(moves) OVER (PARTITION BY from_department)")
     return (
@@ -87,7 +90,8 @@ def patient_flow(spark: SparkSession, source: Source) -> DataFrame:
 
 def daily_visits_filled(spark: SparkSession, source: Source) -> DataFrame:
     """Visits for every day from the first to the last, with 0 on the days without any."""
-    return resample_daily_count(Hospital(spark, source).visits(), "visit_date").orderBy("visit_date")
+    visits = Hospital(spark, source).visits()
+    return resample_daily_count(visits, "visit_date").orderBy("visit_date")
 
 
 def appointment_trends(

@@ -149,7 +149,9 @@ def shared_phone_groups(spark: SparkSession, source: Source, max_sharers: int =
     """
     phones = feed_rows(Hospital(spark, source).tables, PATIENT_PHONES).select("patient_id", "phone")
     phones = filter_valid_phones(drop_missing(phones, ["patient_id"]), "phone")
-    pairs = materialize(phones.selectExpr("patient_id", "bigint(phone) AS phone").distinct(), "phones")
+    pairs = materialize(
+        phones.selectExpr("patient_id", "bigint(phone) AS phone").distinct(), "phones"
+    )
     shared = (
         pairs.groupBy("phone")
         .agg(F.expr("min(patient_id) AS first_holder"), F.expr("count(*) AS holders"))

@@ -125,7 +125,9 @@ def estimate_prescription_costs(spark: SparkSession, source: Source) -> DataFram
         .where("known_cost IS NOT NULL")
         .withColumn("severity", F.expr(f"explode(array_distinct(array(severity, '{_ANY}')))"))
         .groupBy("severity", "diagnosis")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(CAST(log1p(known_cost) AS decimal(8,6))) AS logs"))
+        .agg(
+            F.expr("count(*) AS n"), F.expr("sum(CAST(log1p(known_cost) AS decimal(8,6))) AS logs")
+        )
     )
     mean_log = "double(sum(IF(severity = '{0}', logs, NULL))) / sum(IF(severity = '{0}', n, NULL))"
     cells, means = materialize_measuring(
@@ -134,7 +136,8 @@ def estimate_prescription_costs(spark: SparkSession, source: Source) -> DataFram
     known = {level: value for level, value in means.items() if value is not None} or {_ANY: 0.0}
     cases = " ".join(f"WHEN '{level}' THEN {value!r}D" for level, value in known.items())
     prior = f"CASE severity {cases} ELSE {known[_ANY]!r}D END"
-    blended = f"(coalesce(logs, 0) + {_PRIOR_RECORDS} * {prior}) / (coalesce(n, 0) + {_PRIOR_RECORDS})"
+    weight = f"coalesce(n, 0) + {_PRIOR_RECORDS}"
+    blended = f"(coalesce(logs, 0) + {_PRIOR_RECORDS} * {prior}) / ({weight})"
     later = _priced_records(hospital).where(f"{BATCH} > 1")
     later = spread_join(later, cells, ["severity", "diagnosis"], "left")
     return later.selectExpr("record_id", "known_cost", f"expm1({blended}) AS estimated_cost")

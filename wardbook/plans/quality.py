@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook import model
-from wardbook.functions.text import normalized
+from wardbook.functions.text import is_phone, normalized, trimmed
 from wardbook.model import BATCH, FEEDS, ID, ROW, SOURCE_TABLES, TABLES, Table
 from wardbook.operators import clean, constraints, profile
 from wardbook.operators.joins import lookup_join
@@ -83,6 +83,27 @@ def domain_violations(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(strays(t, field) for t in MAIN_TABLES for field in t.fields if field.listed)
 
 
+def phone_policy_comparison(spark: SparkSession, source: Source) -> DataFrame:
+    """Per phone table, the numbers that pass as they are, only once cleaned, or not at all.
+
+    Doctors' phones are loaded leniently and patients' strictly; this shows what each policy costs.
+    """
+    tables = open_source(spark, source)
+
+    def fates(table: Table) -> DataFrame:
+        phones = read_feed(tables, table).selectExpr("phone", f"{is_phone(trimmed('phone'))} AS ok")
+        return clean.clean_phones(phones, "phone").selectExpr(
+            "count(*) AS row_count",
+            "count_if(ok) AS valid",
+            "count(phone) - count_if(ok) AS recoverable",
+            "count(*) - count(phone) AS unusable",
+        )
+
+    return labelled(
+        {table.name: fates(table) for table in (model.DOCTOR_PHONES, model.PATIENT_PHONES)}
+    )
+
+
 def check_column_rules(spark: SparkSession, source: Source) -> DataFrame:
     """Every cell that the database would refuse, with the first rule that it breaks."""
     tables = open_source(spark, source)
@@ -124,7 +145,9 @@ def orphan_rows(spark: SparkSession, source: Source) -> DataFrame:
     names = {name for table in FEEDS.values() for name in table.parents}
     parents = {name: distinct_keys(tables[name], *TABLES[name].key) for name in names}
     orphans = {
-        table.kind or table.name: constraints.check_foreign_keys(read_feed(tables, table), table, parents)
+        table.kind or table.name: constraints.check_foreign_keys(
+            read_feed(tables, table), table, parents
+        )
         for table in FEEDS.values()
         if table.foreign_keys
     }
@@ -137,14 +160,19 @@ def check_foreign_keys(spark: SparkSession, source: Source, output: str | None =
 
     def totals(table: Table) -> DataFrame:
         fields = table.foreign_keys
-        lines = ", ".join(f"'{f.delivered_as or f.name}', '{f.parent}', n, n - {f.name}" for f in fields)
+        lines = ", ".join(
+            f"'{f.delivered_as or f.name}', '{f.parent}', n, n - {f.name}" for f in fields
+        )
         return (
             read_feed(tables, table)
             .selectExpr("count(*) AS n", *(f"count({f.name}) AS {f.name}" for f in fields))
-            .selectExpr(f"stack({len(fields)}, {lines}) AS (column_name, parent, row_count, null_count)")
+            .selectExpr(
+                f"stack({len(fields)}, {lines}) AS (column_name, parent, row_count, null_count)"
+            )
         )
 
-    orphans = save_parquet(orphan_rows(spark, tables), output or scratch_path(spark, "orphans"))
+    orphans = orphan_rows(spark, tables).hint("rebalance")
+    orphans = save_parquet(orphans, output or scratch_path(spark, "orphans"))
     counts = orphans.groupBy("child", "column_name").agg(
         F.expr("count(*) AS orphan_rows"), F.expr("count(DISTINCT value) AS orphan_keys")
     )
@@ -166,8 +194,12 @@ def payment_link_consistency(spark: SparkSession, source: Source) -> DataFrame:
     appointments = hospital.entities(model.APPOINTMENTS, "patient_id")
     records = hospital.entities(model.MEDICAL_RECORDS, "patient_id", "department_id")
     linked = hospital.payments("appointment_id", "record_id", "department_id")
-    linked = lookup_join(linked, appointments.toDF("appointment_id", "appointment_patient"), "appointment_id")
-    linked = lookup_join(linked, records.toDF("record_id", "record_patient", "record_department"), "record_id")
+    linked = lookup_join(
+        linked, appointments.toDF("appointment_id", "appointment_patient"), "appointment_id"
+    )
+    linked = lookup_join(
+        linked, records.toDF("record_id", "record_patient", "record_department"), "record_id"
+    )
     pairs = ", ".join(f"'{theirs}', {ours}, {theirs}" for theirs, ours in compared.items())
     return linked.selectExpr(
         "payment_id", f"stack(3, {pairs}) AS (mismatch, payment_value, linked_value)", "amount"

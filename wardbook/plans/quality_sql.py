@@ -56,7 +56,8 @@ def _broken_rule(field: Field) -> str:
         ("listed", field.listed, f"{category} NOT IN {field.listed}"),
         ("phone", field.phone, f"NOT regexp_full_match({read.trim(text)}, '[0-9]{{11}}')"),
     ]
-    return f"CASE {' '.join(f'WHEN {test} THEN {rule!r}' for rule, used, test in tests if used)} END"
+    cases = " ".join(f"WHEN {test} THEN '{rule}'" for rule, applies, test in tests if applies)
+    return f"CASE {cases} END"
 
 
 COLUMN_NULL_PROFILE = _union(
@@ -99,12 +100,23 @@ DOMAIN_VIOLATIONS = _union(
     f"""SELECT '{table.name}' AS table_name, '{field.name}' AS column_name, batch_no,
                {(read.gender if field.synonyms else read.category)(field.name)} AS bad_value,
                count(*) AS row_count, min(row_seq) AS first_row_seq
-        FROM {table.name} WHERE bad_value IS NULL OR bad_value NOT IN {field.listed} GROUP BY 3, 4"""
+        FROM {table.name} WHERE bad_value IS NULL OR bad_value NOT IN {field.listed}
+        GROUP BY 3, 4"""
     for table in MAIN_TABLES
     for field in table.fields
     if field.listed
 )
 
+PHONE_POLICY_COMPARISON = _union(
+    f"""SELECT '{kind}s' AS table_name, count(*) AS row_count,
+               count(*) FILTER (regexp_full_match({read.trim("entry")}, '[0-9]{{11}}')) AS valid,
+               count(*) FILTER (len(regexp_extract_all(entry, '[0-9]')) >= 11) - valid
+                   AS recoverable,
+               row_count - valid - recoverable AS unusable
+        FROM contacts WHERE kind = '{kind}'"""
+    for kind in ("doctor_phone", "patient_phone")
+)
+
 BROKEN_CELLS = _union(
     f"""SELECT '{table.source}' AS table_name, row_seq, '{_given(field)}' AS column_name,
                {_broken_rule(field)} AS rule FROM {_rows(table)} WHERE rule IS NOT NULL"""
@@ -133,9 +145,20 @@ REPEATED_KEYS = _union(
     ]
 )
 
+ORPHAN_ROWS = _union(
+    f"""SELECT '{table.kind or table.name}' AS child, row_seq, '{_given(field)}' AS column_name,
+               {_given(field)} AS value
+        FROM {_rows(table)} c
+        ANTI JOIN {field.parent} p ON c.{_given(field)} = p.{TABLES[field.parent].key[0]}
+        WHERE value IS NOT NULL"""
+    for table in FEEDS.values()
+    for field in table.foreign_keys
+)
+
 FOREIGN_KEY_AUDIT = _union(
     f"""SELECT '{table.kind or table.name}' AS child, '{_given(field)}' AS column_name,
-               '{field.parent}' AS parent, count(*) AS row_count, count(*) - count(id) AS null_count,
+               '{field.parent}' AS parent, count(*) AS row_count,
+               count(*) - count(id) AS null_count,
                count(id) FILTER (known IS NULL) AS orphan_rows,
                count(DISTINCT id) FILTER (known IS NULL) AS orphan_keys
         FROM (SELECT {_given(field)} AS id FROM {_rows(table)})

@@ -34,7 +34,9 @@ def suffix_duplicate_names(spark: SparkSession, source: Source) -> DataFrame:
     pair = model.DEPARTMENT_EQUIPMENT.key
     devices = drop_missing(Hospital(spark, source).rows(model.DEPARTMENT_EQUIPMENT, *pair), pair)
     stored, arriving = _stored_and_arriving(devices)
-    arriving = arriving.selectExpr(ROW, "department_id", "equipment_name AS base_name", "equipment_name")
+    arriving = arriving.selectExpr(
+        ROW, "department_id", "equipment_name AS base_name", "equipment_name"
+    )
     return suffix_duplicates(arriving, stored, *pair)
 
 

@@ -43,7 +43,8 @@ def sample_patient_diseases(
 ) -> DataFrame:
     """Draws `n` links between any patient and one of the commonest diseases, and writes them."""
     tables = open_source(spark, source)
-    counts = tables["chronic_diseases"].where("disease_name IS NOT NULL").groupBy("disease_name").count()
+    findings = tables["chronic_diseases"].where("disease_name IS NOT NULL")
+    counts = findings.groupBy("disease_name").count()
     common = counts.orderBy(F.desc("count"), "disease_name").limit(labels).collect()
     patients = KeyPool.of(tables["patients"], "patient_id")
     names = [row.disease_name for row in common]

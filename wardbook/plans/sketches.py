@@ -76,7 +76,9 @@ def approx_payment_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def approx_frequent_patients(spark: SparkSession, source: Source, share: float = 0.002) -> DataFrame:
+def approx_frequent_patients(
+    spark: SparkSession, source: Source, share: float = 0.002
+) -> DataFrame:
     """The patients on at least `share` of all payment rows, and none on less than half of it.
 
     A frequent-items sketch of m counters is off by at most 3.5 / m of the rows. With 20 / share

@@ -69,7 +69,9 @@ def build_wide_table(spark: SparkSession, source: Source, output: str | None = N
         hospital.patients("age", "country", "visits_count")
         .withColumnRenamed("age", "age_patient")
         .join(per(visits, "patient_id", "visit_date", "max"), "patient_id", "full")
-        .join(per(hospital.disease_links(), "patient_id", "disease_name", "min"), "patient_id", "full")
+        .join(
+            per(hospital.disease_links(), "patient_id", "disease_name", "min"), "patient_id", "full"
+        )
     )
     departments = hospital.departments("department_name", "num_staff").join(
         per(devices, "department_id", "equipment_name", "min"), "department_id", "full"

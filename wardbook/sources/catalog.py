@@ -19,18 +19,28 @@ log = logging.getLogger(__name__)
 
 LOAD = "load_no"
 
+_HOME = "wardbook.home"
+
 
 def create_tables(
     spark: SparkSession, database: str, tables: Iterable[Table], location: str
 ) -> None:
-    """Declares the database and its typed tables where absent, each partitioned by `load_no`."""
+    """Declares the database and its typed tables where absent, each partitioned by `load_no`.
+
+    Raises `ValueError` if one of the tables exists and does not belong to `location`.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {literal(location)}")
+    present = base_tables(spark, database)
     for table in tables:
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {quoted(database)}.{table.name}"
-            f" ({table.schema}, {LOAD} int) USING parquet PARTITIONED BY ({LOAD})"
-            f" LOCATION {literal(f'{location}/{table.name}/catalog')}"
-        )
+        name, home = f"{quoted(database)}.{table.name}", f"{location}/{table.name}"
+        if table.name not in present:
+            spark.sql(
+                f"CREATE TABLE {name} ({table.schema}, {LOAD} int) USING parquet"
+                f" PARTITIONED BY ({LOAD}) LOCATION {literal(home + '/catalog')}"
+                f" TBLPROPERTIES ('{_HOME}' = {literal(home)})"
+            )
+        elif spark.sql(f"SHOW TBLPROPERTIES {name} ('{_HOME}')").first().value != home:
+            raise ValueError(f"{name} exists and does not show the table at {home}")
 
 
 def add_loads(spark: SparkSession, database: str, table: str, folders: Mapping[int, str]) -> None:
@@ -44,7 +54,7 @@ def add_loads(spark: SparkSession, database: str, table: str, folders: Mapping[i
 
 
 def append_rows(df: DataFrame, table: str) -> None:
-    """Appends to an ordinary catalog table by column name, creating it if absent. NaN becomes null."""
+    """Appends to a plain catalog table by column name, creating it if absent. NaN becomes null."""
     floats = [name for name, kind in df.dtypes if kind in ("float", "double")]
     rows = with_sql(df, {name: f"nanvl({quoted(name)}, NULL)" for name in floats})
     rows.write.saveAsTable(table, mode="append")

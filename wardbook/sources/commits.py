@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.operators.dedup import dedup_keep_last
+from wardbook.operators.shape import union_all
 from wardbook.sources.files import Location
 from wardbook.sources.frames import empty_frame
 
@@ -36,8 +37,11 @@ class CommitLog:
         return list(self._known)
 
     def stage(self, df: DataFrame, partition_by: Sequence[str] = ()) -> dict:
-        """Writes rows where no reader looks, and returns the commit that would publish them."""
-        commit = {"number": len(self.commits()) + 1, "folder": f"data/{uuid.uuid4().hex}"}
+        """Writes rows where no reader looks, and returns the commit that would publish them.
+
+        It follows the commits that were last read, since those are what the rows were based on.
+        """
+        commit = {"number": len(self._known) + 1, "folder": f"data/{uuid.uuid4().hex}"}
         df.write.partitionBy(*partition_by).parquet(self.folder(commit))
         return commit
 
@@ -58,29 +62,35 @@ class CommitLog:
         return Location(self.spark, f"{self.path}/commits/{number:08d}.json")
 
 
-class AppendTable:
-    """A table that grows by numbered versions, each of which is stored at most once."""
+class _VersionedTable:
+    """A table that takes numbered changes, and each number at most once."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.log = CommitLog(spark, path)
-        self.schema = schema
+        self._log = CommitLog(spark, path)
+        self._schema = schema
 
     def holds(self, version: int) -> bool:
-        return any(commit[VERSION] == version for commit in self.log.commits())
+        return any(commit[VERSION] == version for commit in self._log.commits())
+
+    def _scan(self, commits: Iterable[dict]) -> DataFrame:
+        return self._log.scan([self._log.folder(commit) for commit in commits], self._schema)
+
+
+class AppendTable(_VersionedTable):
+    """A table that only grows."""
 
     def append(self, version: int, rows: DataFrame) -> DataFrame:
         """Stores the rows unless this version is stored already, and returns the stored ones."""
         if not self.holds(version):
-            self.log.publish(self.log.stage(rows) | {VERSION: version})
-        own = [commit for commit in self.log.commits() if commit[VERSION] == version]
-        return self.log.scan([self.log.folder(commit) for commit in own], self.schema)
+            self._log.publish(self._log.stage(rows) | {VERSION: version})
+        return self._scan(commit for commit in self._log.commits() if commit[VERSION] == version)
 
     def read(self) -> DataFrame:
-        return self.log.scan([self.log.folder(c) for c in self.log.commits()], self.schema)
+        return self._scan(self._log.commits())
 
 
-class MergeTable:
-    """A keyed table that folds in numbered sets of changes, each of them at most once.
+class MergeTable(_VersionedTable):
+    """A keyed table that changes are folded into.
 
     A merge writes only the keys that it touches, and a reader takes each key's newest row. Every
     `compact_every` merges the whole table is written instead, which bounds what a reader scans.
@@ -100,64 +110,45 @@ class MergeTable:
         combine: Mapping[str, str],
         compact_every: int = 16,
     ):
-        self.log = CommitLog(spark, path)
-        self.keys = list(keys)
-        self.combine = combine
-        self.compact_every = compact_every
-        self._schema = f"{schema}, {VERSION} bigint, _commit int"
-
-    def holds(self, version: int) -> bool:
-        return any(commit[VERSION] == version for commit in self.log.commits())
+        super().__init__(spark, path, f"{schema}, {VERSION} bigint, _commit int")
+        self._keys = list(keys)
+        self._folds = [f"{fold} AS {name}" for name, fold in combine.items()]
+        self._compact_every = compact_every
 
     def merge(self, version: int, changes: DataFrame) -> None:
         """Updates or inserts the keys of `changes`, unless this version is merged already."""
         if self.holds(version):
             return
-        live = self._live_commits()
-        if not live:
-            self._commit(version, self._stamped(version, self._fold(changes)), whole=True)
-            return
-        changes = self._fold(changes).persist()
-        try:
-            touched = self._newest(self._scan(live).join(changes, self.keys, "left_semi"), live)
-            folded = self._fold(changes.unionByName(touched.drop(VERSION, "_commit")))
-            rows = self._stamped(version, folded)
-            whole = len(live) >= self.compact_every
-            if whole:
-                rows = dedup_keep_last(self._scan(live).unionByName(rows), self.keys, "_commit")
-            self._commit(version, rows, whole)
-        finally:
-            changes.unpersist()
+        live, number = self._live_commits(), len(self._log.commits()) + 1
+        touched = self._scan(live).join(changes.select(self._keys).distinct(), self._keys, "semi")
+        rows = (
+            union_all([changes, self._newest(touched, live)])
+            .groupBy(self._keys)
+            .agg(*map(F.expr, self._folds))
+            .selectExpr("*", f"{version}L AS {VERSION}", f"{number} AS _commit")
+        )
+        compacts = len(live) >= self._compact_every
+        if compacts:
+            rows = dedup_keep_last(self._scan(live).unionByName(rows), self._keys, "_commit")
+        self._log.publish(self._log.stage(rows) | {VERSION: version, "compacts": compacts})
 
     def read(self) -> DataFrame:
         """The table as it is now, one row per key."""
         live = self._live_commits()
-        return self._newest(self._scan(live), live).drop(VERSION, "_commit")
+        return self._newest(self._scan(live), live)
 
     def history(self) -> DataFrame:
         """Each key as it stood after every `version` that touched it."""
-        commits = self.log.commits()
+        commits = self._log.commits()
         rows = self._scan(commits).drop("_commit")
-        return rows.distinct() if any(commit["whole"] for commit in commits[1:]) else rows
-
-    def _fold(self, rows: DataFrame) -> DataFrame:
-        folds = (F.expr(f"{fold} AS {name}") for name, fold in self.combine.items())
-        return rows.groupBy(*self.keys).agg(*folds)
-
-    def _stamped(self, version: int, rows: DataFrame) -> DataFrame:
-        number = len(self.log.commits()) + 1
-        return rows.selectExpr("*", f"{version}L AS {VERSION}", f"{number} AS _commit")
-
-    def _commit(self, version: int, rows: DataFrame, whole: bool) -> None:
-        self.log.publish(self.log.stage(rows) | {VERSION: version, "whole": whole})
+        return rows.distinct() if any(commit["compacts"] for commit in commits) else rows
 
     def _live_commits(self) -> list[dict]:
-        commits = self.log.commits()
-        start = max((i for i, commit in enumerate(commits) if commit["whole"]), default=0)
+        commits = self._log.commits()
+        start = max((i for i, commit in enumerate(commits) if commit["compacts"]), default=0)
         return commits[start:]
 
-    def _scan(self, commits: Sequence[dict]) -> DataFrame:
-        return self.log.scan([self.log.folder(commit) for commit in commits], self._schema)
-
     def _newest(self, rows: DataFrame, commits: Sequence[dict]) -> DataFrame:
-        return dedup_keep_last(rows, self.keys, "_commit") if len(commits) > 1 else rows
+        if len(commits) > 1:
+            rows = dedup_keep_last(rows, self._keys, "_commit")
+        return rows.drop(VERSION, "_commit")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -36,15 +37,13 @@ class Folder(Mapping[str, DataFrame]):
         self.path = str(path).rstrip("/")
         self.multiline = multiline
         self._opened: dict[str, DataFrame] = {}
+        self._opening: dict[str, Lock] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            location = self._find(name)
-            if location is None:
-                raise FileNotFoundError(f"input not found: no table {name} in {self.path}")
-            is_parquet = location.text.endswith(".parquet")
-            self._opened[name] = self._parquet(location) if is_parquet else self._csv(name, location)
-        return self._opened[name]
+        with self._opening.setdefault(name, Lock()):
+            if name not in self._opened:
+                self._opened[name] = self._open(name)
+            return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
         return name in self._opened or self._find(str(name)) is not None
@@ -60,15 +59,20 @@ class Folder(Mapping[str, DataFrame]):
         places = (Location(self.spark, f"{self.path}/{name}{suffix}") for suffix in _SUFFIXES)
         return next((place for place in places if place.exists()), None)
 
-    def _parquet(self, location: Location) -> DataFrame:
+    def _open(self, name: str) -> DataFrame:
+        location = self._find(name)
+        if location is None:
+            raise FileNotFoundError(f"input not found: no table {name} in {self.path}")
+        if not location.text.endswith(".parquet"):
+            return self._csv(name, location)
         schema = _parquet_schema(self.spark, location.text, location.modified())
         return self.spark.read.schema(schema).parquet(location.text)
 
     def _csv(self, name: str, location: Location) -> DataFrame:
         def conform(batch: DataFrame) -> DataFrame:
-            if name in TABLES:
-                table = TABLES[name]
-                require_columns(batch.withColumnsRenamed(table.renames), _needed(table))
+            for table in TABLES.values():
+                if name in (table.name, table.source):
+                    require_columns(feed_rows({name: batch}, table), _needed(table))
             return coerce_numeric(batch, dict.fromkeys(_ID_COLUMNS, ID))
 
         return read_csv(self.spark, location.text, self.multiline, conform).selectExpr(

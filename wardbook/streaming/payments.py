@@ -20,7 +20,15 @@ from wardbook.sources.scratch import scratch_path
 from wardbook.sources.tables import Source, open_source
 from wardbook.streaming.runtime import INCREMENTS, Stream, arrivals, first_copies, on_each_increment
 
-_INGESTED = ("patient_id", "department_id", "method", "amount", "payment_date", "payment_status", "transaction_id")
+_INGESTED = (
+    "patient_id",
+    "department_id",
+    "method",
+    "amount",
+    "payment_date",
+    "payment_status",
+    "transaction_id",
+)
 
 
 def payment_ingest(spark: SparkSession, inbox: str, target: str, departments: DataFrame) -> Stream:
@@ -33,7 +41,9 @@ def payment_ingest(spark: SparkSession, inbox: str, target: str, departments: Da
     known = distinct_keys(departments, "department_id")
 
     def store(increment: int, payments: DataFrame) -> None:
-        table.append(increment, nullify_orphans(payments, "department_id", known).select(payments.columns))
+        table.append(
+            increment, nullify_orphans(payments, "department_id", known).select(payments.columns)
+        )
 
     delivered = arrivals(spark, inbox, PAYMENTS)
     valid = valid_events(delivered, PAYMENTS, *_INGESTED).drop(BATCH)
@@ -59,7 +69,11 @@ def finance_kpis(spark: SparkSession, inbox: str, target: str) -> Stream:
         f"{target}/totals",
         f"month string, method string, payments bigint, revenue {MONEY_TOTAL}, completed bigint",
         keys=["month", "method"],
-        combine={"payments": "sum(payments)", "revenue": total("revenue"), "completed": "sum(completed)"},
+        combine={
+            "payments": "sum(payments)",
+            "revenue": total("revenue"),
+            "completed": "sum(completed)",
+        },
     )
 
     def result() -> DataFrame:
@@ -70,7 +84,9 @@ def finance_kpis(spark: SparkSession, inbox: str, target: str) -> Stream:
         )
 
     valid = valid_events(arrivals(spark, inbox, PAYMENTS), PAYMENTS)
-    clean = unpack_categories(first_copies(pack_categories(valid, PAYMENTS), PAYMENTS.key), PAYMENTS)
+    clean = unpack_categories(
+        first_copies(pack_categories(valid, PAYMENTS), PAYMENTS.key), PAYMENTS
+    )
     changes = clean.selectExpr(
         f"{month_key('payment_date')} AS month",
         "method",
@@ -102,9 +118,15 @@ def appointment_settlement(spark: SparkSession, inbox: str, target: str) -> Stre
         },
     )
     appointments = valid_events(arrivals(spark, inbox, APPOINTMENTS), APPOINTMENTS).selectExpr(
-        ROW, "false AS is_payment", "appointment_id AS id", "appointment_id", "appointment_date AS at"
+        ROW,
+        "false AS is_payment",
+        "appointment_id AS id",
+        "appointment_id",
+        "appointment_date AS at",
     )
-    payments = valid_events(arrivals(spark, inbox, PAYMENTS), PAYMENTS, "appointment_id").selectExpr(
+    payments = valid_events(
+        arrivals(spark, inbox, PAYMENTS), PAYMENTS, "appointment_id"
+    ).selectExpr(
         ROW,
         "true AS is_payment",
         "payment_id AS id",
@@ -145,7 +167,9 @@ def stream_finance_kpis(
 ) -> DataFrame:
     """Streams the source's payments into finance figures per month and method."""
     folder = target or scratch_path(spark, "finance")
-    return finance_kpis(spark, f"{folder}/inbox", folder).replay(open_source(spark, source), increments)
+    return finance_kpis(spark, f"{folder}/inbox", folder).replay(
+        open_source(spark, source), increments
+    )
 
 
 def stream_appointment_settlement(

@@ -7,18 +7,19 @@ no watermark: nothing is ever dropped for its age, and state has one small entry
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from wardbook.model import BATCH, ROW, Table
-from wardbook.session import concurrently
+from wardbook.session import concurrently, shuffle_partitions, temporary_settings
 from wardbook.sources.files import Location
-from wardbook.sources.scratch import materialize, scratch_path, scratch_scope
+from wardbook.sources.scratch import is_single_process, materialize, scratch_scope
 from wardbook.sources.tables import delivered_columns, read_feed
 
 # The number of increments in which a stored table is replayed, unless told otherwise.
@@ -90,62 +91,62 @@ class Stream:
     writers: Sequence[DataStreamWriter]
     result: Callable[[], DataFrame]
 
-    @contextmanager
-    def running(self) -> Iterator[list[StreamingQuery]]:
-        """Runs the job from its saved progress for the length of a block."""
+    def run(self, **trigger: str | bool) -> None:
+        """Runs the job from its saved progress until the trigger ends it or a query fails."""
         with ExitStack() as stack:
             queries = []
             with _state_settings(self.spark):
                 for writer in self.writers:
-                    queries.append(writer.start())
+                    queries.append(writer.trigger(**trigger).start())
                     stack.callback(queries[-1].stop)
-            yield queries
+            while queries:
+                queries = [query for query in queries if not query.awaitTermination(timeout=1)]
 
-    def catch_up(self) -> DataFrame:
-        """Processes whatever has arrived since the last run, stops, and returns the result."""
-        with self.running() as queries:
-            _drain(queries)
-        return self.result()
+    def catch_up(self) -> None:
+        """Processes whatever has arrived since the last run, and stops."""
+        self.run(availableNow=True)
 
     def replay(self, tables: Mapping[str, DataFrame], increments: int) -> DataFrame:
-        """Feeds stored tables through a new inbox in increments, as if they were arriving."""
+        """Delivers stored tables to the inbox in increments, and returns the final result.
+
+        The job is restarted for each increment, so it never sees one half delivered. A replay that
+        was stopped goes on with the increments that it had not delivered.
+        """
 
         def stage(table: Table) -> str:
-            return _split_by_order(read_feed(tables, table), increments)
+            folder = f"{self.inbox}/replay/{table.name}"
+            if not Location(self.spark, folder).exists():
+                _split_by_order(read_feed(tables, table), increments, folder)
+            return folder
 
         staged = concurrently(self.spark, stage, self.reads)
-        with self.running() as queries:
-            for increment in range(increments):
-                for table, folder in zip(self.reads, staged):
-                    files = Location(self.spark, f"{folder}/increment={increment}")
-                    if files.exists():
-                        files.move_to(f"{self.inbox}/{table.name}/{increment}")
-                _drain(queries)
+        waiting = {folder: Location(self.spark, folder).names() for folder in staged}
+        for increment in sorted(set().union(*waiting.values())) or [None]:
+            for table, folder in zip(self.reads, staged):
+                if increment in waiting[folder]:
+                    files = Location(self.spark, f"{folder}/{increment}")
+                    files.move_to(f"{self.inbox}/{table.name}/{increment}")
+            self.catch_up()
         return self.result()
 
 
-def _drain(queries: Sequence[StreamingQuery]) -> None:
-    for query in queries:
-        query.processAllAvailable()
-
-
-def _split_by_order(rows: DataFrame, increments: int) -> str:
-    """Writes the rows to a new folder, cut into about equal runs of `row_seq`."""
+def _split_by_order(rows: DataFrame, increments: int, folder: str) -> None:
+    """Writes the rows to a new folder, in subfolders with about equal runs of `row_seq`."""
     cuts = rows.approxQuantile(ROW, [i / increments for i in range(1, increments)], 0.01)
-    increment = " + ".join(["0", *(f"int({ROW} > {cut!r}D)" for cut in cuts)])
-    folder = scratch_path(rows.sparkSession, "increments")
-    rows.selectExpr("*", f"{increment} AS increment").write.partitionBy("increment").parquet(folder)
-    return folder
+    number = " + ".join(["0", *(f"int({ROW} > {cut!r}D)" for cut in cuts)])
+    draft = f"{folder}-{uuid.uuid4().hex}"
+    numbered = rows.selectExpr("*", f"lpad({number}, 6, '0') AS increment")
+    numbered.write.partitionBy("increment").parquet(draft)
+    Location(rows.sparkSession, draft).move_to(folder)
 
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fills in the settings that the user left open while queries start; each keeps a copy."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
+    """Adjusts the session while queries start; each query keeps its own copy of the settings."""
+    wanted = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+    if is_single_process(spark):
+        # Each partition is a state store of its own, and one machine needs no more than its cores.
+        stores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        wanted["spark.sql.shuffle.partitions"] = str(stores)
+    with temporary_settings(spark, wanted):
         yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -19,6 +19,7 @@ def follow(
     target: str,
     source: Source | None = None,
     once: bool = False,
+    every: str = "1 minute",
 ) -> DataFrame:
     """Runs the named stream from its saved progress, until stopped or, with `once`, caught up.
 
@@ -33,8 +34,7 @@ def follow(
         lookups.append(open_source(spark, source)["departments"])
     job = build(spark, inbox, target, *lookups)
     if once:
-        return job.catch_up()
-    with job.running() as queries:
-        while not any(query.awaitTermination(timeout=1) for query in queries):
-            pass
+        job.catch_up()
+    else:
+        job.run(processingTime=every)
     return job.result()

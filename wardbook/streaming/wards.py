@@ -22,7 +22,9 @@ def daily_visits(spark: SparkSession, inbox: str, target: str) -> Stream:
     """
     pair = ["visit_date", "patient_id"]
     attendance = AppendTable(
-        spark, f"{target}/attendance", "visit_date date, patient_id bigint, visits bigint, patients int"
+        spark,
+        f"{target}/attendance",
+        "visit_date date, patient_id bigint, visits bigint, patients int",
     )
     days = MergeTable(
         spark,
@@ -59,7 +61,9 @@ def emergency_load(spark: SparkSession, inbox: str, target: str, departments: Da
         keys=["department_id", "week_start"],
         combine={"records": "sum(records)", "critical_records": "sum(critical_records)"},
     )
-    beds = Hospital(spark, {"departments": departments}).departments("emergency_support", "max_capacity")
+    beds = Hospital(spark, {"departments": departments}).departments(
+        "emergency_support", "max_capacity"
+    )
 
     def result() -> DataFrame:
         return (
@@ -91,7 +95,9 @@ def stream_daily_visits(
 ) -> DataFrame:
     """Streams the source's visits into visits and distinct patients per day."""
     folder = target or scratch_path(spark, "attendance")
-    return daily_visits(spark, f"{folder}/inbox", folder).replay(open_source(spark, source), increments)
+    return daily_visits(spark, f"{folder}/inbox", folder).replay(
+        open_source(spark, source), increments
+    )
 
 
 def stream_emergency_load(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack
 
 import pyarrow as pa
@@ -23,6 +24,8 @@ def spark() -> SparkSession:
     """A session in a zone with daylight saving, which no result may depend on."""
     settings = {
         "spark.driver.memory": "6g",
+        # The tables are tiny, so the JVM's optimising compiler would cost more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -50,6 +53,29 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
         yield lambda settings: stack.enter_context(temporary_settings(spark, settings))
 
 
+@pytest.fixture(scope="session")
+def started() -> dict[str, Future]:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest, started: dict) -> Callable[[Callable], None]:
+    """Runs `check(**parameters)` for all cases of a test at once, and reports this case's outcome.
+
+    A job on tiny tables is mostly planning, which keeps only one core busy.
+    """
+
+    def run(check: Callable) -> None:
+        if request.node.nodeid not in started:
+            with ThreadPoolExecutor(5) as threads:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        started[case.nodeid] = threads.submit(check, **case.callspec.params)
+        started[request.node.nodeid].result()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def small() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -14,8 +14,8 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from wardbook.model import FEEDS, METHODS, SEVERITIES, STATUSES
-from wardbook.plans.wide_table import WIDE_COLUMNS
+from wardbook.model import METHODS, SEVERITIES, SOURCE_TABLES, STATUSES
+from wardbook.plans.wide_table import WIDE
 
 ODD_NUMBERS = [
     *(None, "", " ", "NaN", "Infinity", "1,250.00", "12 approx", "1d", "0x10", "٣", "+-3"),
@@ -47,11 +47,7 @@ DEVICES = ["Pump", "Pump", "Pump", "Pump_1", "Pump_2", "Pump_1_1", "PUMP", "Pump
 PHONES = [f"0100000000{i}" for i in range(9)]
 ODD_PHONES = [None, "", "12345", " 01000000001\n", "+2 0100-000-0002", "٠١٠٠٠٠٠٠٠٠١"]
 
-LAYOUTS = {
-    **{t.name: [f.delivered_as or f.name for f in t.fields] for t in FEEDS.values() if not t.kind},
-    "contacts": ["kind", "doctor_id", "patient_id", "entry"],
-    "dashboard_lines": ["csv_line"],
-}
+LAYOUTS = SOURCE_TABLES | {"dashboard_lines": {"csv_line": "string"}}
 
 
 class Mess(Random):
@@ -172,7 +168,7 @@ class Mess(Random):
                 return self.text(*words.get(name, ("One", 'Screen 27"')))
             return self.time() if name.endswith("date") else self.whole(1, 30)
 
-        fields = [value(*column) for column in WIDE_COLUMNS.items()]
+        fields = [value(field.name, field.type) for field in WIDE.fields]
         line = io.StringIO()
         csv.writer(line).writerow(self.mostly(fields, [fields[:9], [*fields, ""], fields * 2]))
         return [self.mostly(line.getvalue()[:-2], [None, ""], 0.03)]
@@ -196,12 +192,9 @@ def tables(seed: int) -> dict[str, list[dict]]:
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows in a source table's layout; a value that a row does not give is null."""
-
-    def kind(column: str) -> pa.DataType:
-        return pa.int64() if column.endswith("_id") and column != "transaction_id" else pa.string()
-
+    kinds = {"bigint": pa.int64(), "string": pa.string()}
     batch = [] if name == "dashboard_lines" else [("batch_no", pa.int32())]
-    fields = [("row_seq", pa.int64()), *batch, *((c, kind(c)) for c in LAYOUTS[name])]
+    fields = [("row_seq", pa.int64()), *batch, *((c, kinds[k]) for c, k in LAYOUTS[name].items())]
     return pa.Table.from_pylist(rows, pa.schema(fields))
 
 

@@ -19,9 +19,12 @@ from wardbook.sources.tables import Folder, read_feed
 
 
 @pytest.mark.parametrize("name", plain_loads.LOADS)
-def test_load_agrees_with_brute_force(spark, messy, name):
-    answers = records(getattr(single, f"load_{name}")(spark, messy))
-    assert plain_loads.verify(name, messy_data.read(messy), answers)
+def test_load_agrees_with_brute_force(spark, messy, name, side_by_side):
+    def check(name):
+        answers = records(getattr(single, f"load_{name}")(spark, messy))
+        assert plain_loads.verify(name, messy_data.read(messy), answers)
+
+    side_by_side(check)
 
 
 def verify_database(database: Database, source: dict) -> dict[str, list[dict]]:

@@ -72,10 +72,11 @@ def test_one_selection_of_a_tab_even_if_it_matches_nothing(frame):
 
 
 def test_tabs_reuse_the_kept_typed_table(spark, messy, tmp_path):
-    wide_table.dashboard_typed_table(spark, messy, str(tmp_path))
-    assert_matches_sql(
-        dashboard.dashboard_overview_kpis(spark, str(tmp_path)), dashboard_sql.OVERVIEW_KPIS, messy
-    )
+    assert dashboard.publish_dashboard(spark, messy, str(tmp_path)).count() == 7
+    published = spark.read.parquet(str(tmp_path / "overview_kpis.parquet"))
+    assert_matches_sql(published, dashboard_sql.OVERVIEW_KPIS, messy)
+    charts = dashboard.dashboard_finance_charts(spark, str(tmp_path))
+    assert_matches_sql(charts, dashboard_sql.FINANCE_CHARTS, messy)
     with pytest.raises(FileNotFoundError, match="dashboard_lines"):
         wide_table.dashboard_typed_table(spark, str(tmp_path / "absent"))
 

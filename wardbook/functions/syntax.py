@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 
 def quoted(name: str) -> str:
@@ -24,3 +24,8 @@ def literals(texts: Iterable[str]) -> str:
 def all_present(values: Iterable[str]) -> str:
     """True if none of the values is null."""
     return "(" + " AND ".join(f"{value} IS NOT NULL" for value in values) + ")"
+
+
+def stacked(rows: Sequence[str], names: str) -> str:
+    """A generator that turns each input row into these rows, whose values commas separate."""
+    return f"stack({len(rows)}, {', '.join(rows)}) AS ({names})"

@@ -71,6 +71,16 @@ class Field:
     rounded: bool = False
     delivered_as: str | None = None
 
+    @property
+    def given_name(self) -> str:
+        """The column's name in the source tables."""
+        return self.delivered_as or self.name
+
+    @property
+    def given_type(self) -> str:
+        """The column's type in the source tables, where only ids are not text."""
+        return ID if self.type == ID else "string"
+
     @property
     def is_number(self) -> bool:
         return self.type in ("int", ID) or self.type.startswith("decimal")
@@ -114,6 +124,11 @@ class Table:
         """The typed columns as DDL."""
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    @property
+    def given_schema(self) -> str:
+        """The columns as DDL, with the types that they have before they are read."""
+        return ", ".join(f"{field.name} {field.given_type}" for field in self.fields)
+
     @property
     def source(self) -> str:
         """Name of the source table that holds this table's rows."""
@@ -316,8 +331,18 @@ TABLES = {
 FINDINGS = replace(
     CHRONIC_DISEASES,
     fields=(*CHRONIC_DISEASES.fields, _id("patient_id", "patients", required=False)),
+    omittable=("patient_id",),
 )
 
-# The thirteen kinds of delivered file, and the eleven source tables that hold them.
+# The thirteen kinds of delivered file.
 FEEDS = TABLES | {FINDINGS.name: FINDINGS}
-SOURCE_TABLES = tuple(dict.fromkeys(table.source for table in FEEDS.values()))
+
+# The eleven source tables that hold them, each with its data columns and their types.
+SOURCE_TABLES = {
+    **{
+        feed.name: {field.given_name: field.given_type for field in feed.fields}
+        for feed in FEEDS.values()
+        if not feed.kind
+    },
+    "contacts": {"kind": "string", "doctor_id": ID, "patient_id": ID, "entry": "string"},
+}

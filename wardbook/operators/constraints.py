@@ -32,6 +32,8 @@ from wardbook.operators.shape import union_all, with_sql, with_sql_once
 DELIVERED = "delivered"
 FAULTS = "faults"
 
+_NO_RULE = "string(NULL)"
+
 
 def with_delivered(df: DataFrame, table: Table) -> DataFrame:
     """Types the table's columns, and keeps them as they came in the struct `delivered`."""
@@ -63,13 +65,16 @@ def broken_rule(field: Field) -> str:
     if field.phone:
         tests.append(("phone", f"NOT {is_phone(value)}"))
     cases = " ".join(f"WHEN {test} THEN '{rule}'" for rule, test in tests)
-    return f"CASE {cases} END" if tests else "string(NULL)"
+    return f"CASE {cases} END" if tests else _NO_RULE
 
 
 def with_faults(df: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Adds `faults`: `column:rule` for every bad cell, joined by commas; empty for a sound row."""
-    faults = ", ".join(f"concat('{field.name}:', {broken_rule(field)})" for field in fields)
-    return with_sql_once(df, {FAULTS: f"concat_ws(',', {faults})"})
+    fields = [field for field in fields if broken_rule(field) != _NO_RULE]
+    rules = {f"_{field.name}_rule": broken_rule(field) for field in fields}
+    faults = ", ".join(f"'{field.name}:' || {rule}" for field, rule in zip(fields, rules))
+    judged = with_sql_once(df, rules).selectExpr("*", f"concat_ws(',', {faults}) AS {FAULTS}")
+    return judged.drop(*rules)
 
 
 def check_cells(
@@ -84,7 +89,7 @@ def check_cells(
     ]
     table = replace(table, fields=tuple(as_given))
     broken = ", ".join(map(broken_rule, as_given))
-    names = literals(field.delivered_as or field.name for field in as_given)
+    names = literals(field.given_name for field in as_given)
     return (
         with_delivered(df, table)
         .selectExpr(quoted(order), f"posexplode(array({broken})) AS (i, rule)")
@@ -158,7 +163,7 @@ def check_foreign_keys(
     def orphans(field: Field) -> DataFrame:
         children = df.selectExpr(quoted(order), f"{field.name} AS key").where("key IS NOT NULL")
         return spread_join(children, parents[field.parent], ["key"], "left_anti").selectExpr(
-            quoted(order), f"'{field.delivered_as or field.name}' AS column_name", "key AS value"
+            quoted(order), f"'{field.given_name}' AS column_name", "key AS value"
         )
 
     return union_all(map(orphans, table.foreign_keys))
@@ -174,6 +179,7 @@ def quarantine(
     """Types every row and gives it all of its `faults`; the rows without any can be stored.
 
     Keys are tested last and only among otherwise sound rows, so a bad row never blocks a good one.
+    The primary key comes first, and each unique column is tested among the rows that are left.
     """
     findings, faults = [], [f"nullif({FAULTS}, '')"]
     sound = with_faults(with_delivered(df, table), table.fields).where(f"{FAULTS} = ''")

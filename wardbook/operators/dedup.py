@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.syntax import all_present, literal, quoted
+from wardbook.functions.syntax import all_present, literal, quoted, stacked
 from wardbook.model import ROW
 from wardbook.operators.joins import new_rows_only
 
@@ -87,6 +87,5 @@ def dedup_alternate_keys(
 
 def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each `column_name` with each of its non-null values as text, from one scan."""
-    pairs = ", ".join(f"{literal(name)}, string({quoted(name)})" for name in columns)
-    stacked = df.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, value)")
-    return stacked.where("value IS NOT NULL").distinct()
+    pairs = [f"{literal(name)}, string({quoted(name)})" for name in columns]
+    return df.selectExpr(stacked(pairs, "column_name, value")).where("value IS NOT NULL").distinct()

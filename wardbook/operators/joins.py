@@ -24,7 +24,7 @@ def spread_join(fact: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     reads straight from an aggregation on the same key, as a de-duplicated table is.
     """
     is_complete = all_present(map(quoted, keys))
-    scatter = ROW if ROW in fact.columns else "1L"
+    scatter = f"xxhash64({ROW})" if ROW in fact.columns else "1L"
     left = fact.selectExpr("*", f"IF({is_complete}, 0L, {scatter}) AS _spread")
     right = other.selectExpr("*", f"IF({is_complete}, 0L, 1L) AS _spread")
     joined = left.join(right, [*keys, "_spread"], how)

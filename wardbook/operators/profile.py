@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.measures import percent
-from wardbook.functions.syntax import literal, quoted
+from wardbook.functions.syntax import literal, quoted, stacked
 from wardbook.functions.values import is_oversize, read_field
 from wardbook.model import Field
-from wardbook.operators.shape import union_all
+from wardbook.operators.shape import union_all, with_sql_once
 
 
 def _percent_or_zero(part: str, whole: str) -> str:
@@ -56,10 +56,9 @@ def column_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def profile(df: DataFrame) -> DataFrame:
         counts = (f"count({quoted(name)}) AS c{i}" for i, name in enumerate(df.columns))
-        nulls = ", ".join(f"{literal(name)}, row_count - c{i}" for i, name in enumerate(df.columns))
-        return df.selectExpr("count(*) AS row_count", *counts).selectExpr(
-            "row_count", f"stack({len(df.columns)}, {nulls}) AS (column_name, null_count)"
-        )
+        nulls = [f"{literal(name)}, row_count - c{i}" for i, name in enumerate(df.columns)]
+        totals = df.selectExpr("count(*) AS row_count", *counts)
+        return totals.selectExpr("row_count", stacked(nulls, "column_name, null_count"))
 
     return labelled({name: profile(df) for name, df in tables.items()}).selectExpr(
         "table_name",
@@ -85,20 +84,16 @@ def duplicate_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def coercion_profile(df: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Per text column, how many values are null, readable, oversize or unreadable as its type."""
-    values, counts, lines = [], [], []
+    values, counts, lines = {}, [], []
     for i, field in enumerate(fields):
-        text = quoted(field.name)
-        too_large = is_oversize(text, f"v{i}", field) if field.is_number else "false"
-        values.append(f"{read_field(text, field)} AS v{i}")
-        counts += [
-            f"count({text}) AS g{i}",
-            f"count(v{i}) AS r{i}",
-            f"count_if({too_large}) AS o{i}",
+        text, value = quoted(field.name), f"_value{i}"
+        given, read, large = f"given{i}", f"read{i}", f"large{i}"
+        too_large = is_oversize(text, value, field) if field.is_number else "false"
+        values[value] = read_field(text, field)
+        counts += [f"count({text}) AS {given}", f"count({value}) AS {read}"]
+        counts += [f"count_if({too_large}) AS {large}"]
+        lines += [
+            f"{literal(field.name)}, n - {given}, {read}, {large}, {given} - {read} - {large}"
         ]
-        lines.append(f"{literal(field.name)}, n - g{i}, r{i}, o{i}, g{i} - r{i} - o{i}")
-    names = "column_name, `nulls`, readable, oversize, unreadable"
-    return (
-        df.selectExpr("*", f"inline(array(struct({', '.join(values)})))")
-        .selectExpr("count(*) AS n", *counts)
-        .selectExpr(f"stack({len(fields)}, {', '.join(lines)}) AS ({names})")
-    )
+    totals = with_sql_once(df, values).selectExpr("count(*) AS n", *counts)
+    return totals.selectExpr(stacked(lines, "column_name, `nulls`, readable, oversize, unreadable"))

@@ -13,6 +13,9 @@ from wardbook.errors import MissingColumnsError
 from wardbook.functions.syntax import quoted
 from wardbook.model import TIME, Default, Table
 
+# A generator becomes one Java method, and the JVM never compiles a method of over 8,000 bytes.
+_VALUES_PER_GENERATOR = 4
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
@@ -33,10 +36,14 @@ def with_sql_once(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """
     if not columns:
         return df
-    kept = [quoted(name) for name in df.columns if name not in columns]
-    values = ", ".join(f"{value} AS {quoted(name)}" for name, value in columns.items())
-    order = map(quoted, dict.fromkeys([*df.columns, *columns]))
-    return df.selectExpr(*kept, f"inline(array(struct({values})))").selectExpr(*order)
+    names = {name: f"_once{i}" for i, name in enumerate(columns)}
+    values = [f"{value} AS {names[name]}" for name, value in columns.items()]
+    rows = df
+    for start in range(0, len(values), _VALUES_PER_GENERATOR):
+        some = ", ".join(values[start : start + _VALUES_PER_GENERATOR])
+        rows = rows.selectExpr("*", f"inline(array(struct({some})))")
+    layout = {name: quoted(name) for name in df.columns} | names
+    return rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in layout.items()))
 
 
 def require_columns(df: DataFrame, required: Iterable[str]) -> DataFrame:

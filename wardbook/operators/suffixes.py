@@ -106,9 +106,9 @@ def _settle_blocks(claims: DataFrame, assumed: DataFrame, is_chained: bool) -> D
     lost_names = assumed.selectExpr(
         "_parent", "concat(_family, '_', slot) AS _family", "0L AS slot", "-1L AS ahead"
     )
-    marks = union_all([claims, lost_names, assumed]).selectExpr(
-        "*", f"slot DIV {slots.BLOCK} AS block"
-    )
+    # `ahead` tells the three kinds of mark apart: 0 or more, -1 and null.
+    marks = union_all([claims, lost_names, assumed])
+    marks = marks.selectExpr("*", f"slot DIV {slots.BLOCK} AS block")
     held_before = "sum(held) OVER (PARTITION BY _parent, _family ORDER BY block) - held"
     carried = (
         marks.groupBy(*_FAMILY, "block")

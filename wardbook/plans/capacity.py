@@ -12,7 +12,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.syntax import literal
+from wardbook.functions.syntax import literal, stacked
 from wardbook.functions.text import trimmed
 from wardbook.model import APPOINTMENTS, DOCTOR_DEPARTMENTS
 from wardbook.operators.joins import spread_join
@@ -43,9 +43,7 @@ def _opening_slots(departments: DataFrame, slot_minutes: int) -> DataFrame:
     given = f"upper({trimmed('working_hours')})"
     length = f"pmod(closing - opening - 1, {MINUTES_PER_DAY}) + 1"
     return (
-        departments.selectExpr(
-            "*", f"NOT coalesce({given} RLIKE r'{_HOURS}', false) AS hours_assumed"
-        )
+        departments.selectExpr("*", f"({given} RLIKE r'{_HOURS}') IS NOT TRUE AS hours_assumed")
         .selectExpr("*", f"IF(hours_assumed, '{USUAL_HOURS}', {given}) AS hours")
         .selectExpr("*", f"{minute(1)} AS opening", f"{minute(4)} AS closing")
         .selectExpr("*", f"ceil(opening / {slot_minutes}) AS opens")
@@ -65,16 +63,16 @@ def earliest_free_appointments(
     """
     hospital = Hospital(spark, source)
     slots = first_free_slots(hospital, as_of or _last_booked_day(hospital), slot_minutes)
-    scopes = (
-        "'assignment', doctor_id, department_id, 'doctor', doctor_id, NULL,"
-        " 'department', NULL, department_id"
-    )
+    scopes = [
+        "'assignment', doctor_id, department_id",
+        "'doctor', doctor_id, NULL",
+        "'department', NULL, department_id",
+    ]
+    rank = "(earliest_free, doctor_id, department_id) AS rank"
     return (
-        slots.selectExpr("struct(*) AS slot", f"stack(3, {scopes}) AS (scope, doctor, department)")
+        slots.selectExpr("struct(*) AS slot", rank, stacked(scopes, "scope, doctor, department"))
         .groupBy("scope", "doctor", "department")
-        .agg(
-            F.expr("min_by(slot, (slot.earliest_free, slot.doctor_id, slot.department_id)) AS slot")
-        )
+        .agg(F.expr("min_by(slot, rank) AS slot"))
         .select("scope", "slot.*")
     )
 
@@ -104,12 +102,9 @@ def first_free_slots(hospital: Hospital, as_of: datetime, slot_minutes: int) ->
         .where(f"slot >= {first_slot}")
         .distinct()
     )
-    departments = _opening_slots(
-        hospital.departments("department_name", "working_hours"), slot_minutes
-    )
-    posts = spread_join(
-        hospital.entities(DOCTOR_DEPARTMENTS), departments, ["department_id"], "inner"
-    )
+    departments = hospital.departments("department_name", "working_hours")
+    hours = _opening_slots(departments, slot_minutes)
+    posts = spread_join(hospital.entities(DOCTOR_DEPARTMENTS), hours, ["department_id"], "inner")
 
     # Departments with the same hours share an answer: the length of the first run of booked slots.
     rota = ["doctor_id", "opens", "slots"]

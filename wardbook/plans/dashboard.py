@@ -24,8 +24,11 @@ from wardbook.operators.panels import (
     percent_with,
     total_of,
 )
-from wardbook.plans.wide_table import read_wide_table
+from wardbook.operators.profile import table_shapes
+from wardbook.plans.wide_table import dashboard_typed_table, read_wide_table
+from wardbook.session import concurrently
 from wardbook.sources.frames import report_frame
+from wardbook.sources.scratch import save_parquet
 from wardbook.sources.tables import Source
 
 overview_kpis = Figures(
@@ -74,14 +77,15 @@ class Tab:
     figures: Figures
     charts: tuple[Chart, ...]
 
+    def lines(self, spark: SparkSession, source: Source) -> DataFrame:
+        return read_wide_table(spark, source, *self.filters, *self.reads)
+
     def all_figures(self, spark: SparkSession, source: Source) -> DataFrame:
-        wide = read_wide_table(spark, source, *self.filters, *self.reads)
-        return self.figures.for_every_selection(wide, self.filters)
+        return self.figures.for_every_selection(self.lines(spark, source), self.filters)
 
     def all_charts(self, spark: SparkSession, source: Source, *choices: str) -> DataFrame:
-        wide = read_wide_table(spark, source, *self.filters, *self.reads)
         chosen = dict(zip(self.filters, choices, strict=True))
-        return chart_data(wide, self.charts, {"all": {}, "filtered": chosen})
+        return chart_data(self.lines(spark, source), self.charts, {"all": {}, "filtered": chosen})
 
 
 OVERVIEW = Tab(
@@ -152,3 +156,21 @@ def dashboard_finance_charts(
 ) -> DataFrame:
     """The finance tab's charts, for `all` lines and for those `filtered` by the arguments."""
     return FINANCE.all_charts(spark, source, status, method)
+
+
+def publish_dashboard(spark: SparkSession, source: Source, target: str) -> DataFrame:
+    """Types the export once, and writes what all three tabs show from it as tables in `target`.
+
+    A front end can then answer any choice of filters for the key figures by a lookup. Returns the
+    size of each written table.
+    """
+    dashboard_typed_table(spark, source, target)
+    results = {"filter_options": dashboard_filter_options(spark, target)}
+    for name, tab in {"overview": OVERVIEW, "treatment": TREATMENT, "finance": FINANCE}.items():
+        results[f"{name}_kpis"] = tab.all_figures(spark, target)
+        results[f"{name}_charts"] = chart_data(tab.lines(spark, target), tab.charts, {"all": {}})
+
+    def save(name: str) -> DataFrame:
+        return save_parquet(results[name], f"{target}/{name}.parquet")
+
+    return table_shapes(dict(zip(results, concurrently(spark, save, results))))

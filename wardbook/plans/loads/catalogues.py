@@ -33,7 +33,9 @@ def decide_diseases(batch: Batch) -> DataFrame:
     fits = f"length({name}) <= {batch.table[name].max_length}"
     admitted = new_arrivals(fresh, batch.stored, [folded(name)], among=fits)
     return batch.decide(
-        batch.review(mark(distinct, "is_first"), mark(fresh, "is_new"), mark(admitted, "is_free")),
+        batch.annotated(
+            mark(distinct, "is_first"), mark(fresh, "is_new"), mark(admitted, "is_free")
+        ),
         dropped_if("is_first IS NULL"),
         skipped_if("is_new IS NULL"),
         BREAKS_A_RULE,
@@ -48,7 +50,7 @@ def decide_departments(batch: Batch) -> DataFrame:
     )
     numbered = assign_sequential_ids(fresh, batch.stored, "department_id", ROW, "department_code")
     return batch.decide(
-        batch.review(numbered.selectExpr("*", "true AS is_new"), batch.relinks),
+        batch.annotated(numbered.selectExpr("*", "true AS is_new"), batch.relinks),
         skipped_if("is_new IS NULL"),
         unreplaceable("head_doctor_id"),
         BREAKS_A_RULE,

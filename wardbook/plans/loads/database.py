@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.draws import DEFAULT_SEED
+from wardbook.functions.syntax import quoted, stacked
 from wardbook.model import TABLES
+from wardbook.operators.constraints import unique_keys
 from wardbook.operators.keys import KeyPool
 from wardbook.operators.profile import labelled
 from wardbook.operators.shape import union_all
@@ -104,23 +106,17 @@ class Database:
         )
         counts = ("rows_read", "rows_dropped", "rows_stored", "broken_references", "repeated_keys")
         every_table = self.spark.range(1).select(F.explode(F.lit(list(TABLES))).alias("table_name"))
-        return (
-            union_all(
-                [every_table, reported, _count_keys(tables), _count_broken_references(tables)]
-            )
-            .groupBy("table_name")
-            .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts))
-        )
+        parts = [every_table, reported, _count_keys(tables), _count_broken_references(tables)]
+        totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts)
+        return union_all(parts).groupBy("table_name").agg(*totals)
 
 
 def _count_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Stored rows and repeated keys. No key has over two parts, so all tables share a shuffle."""
 
     def keys(name: str) -> DataFrame:
-        first, *rest = TABLES[name].key
-        return tables[name].selectExpr(
-            f"{first} AS id", f"string({rest[0] if rest else 'NULL'}) AS rest"
-        )
+        first, second, *_ = *unique_keys(TABLES[name])[0], "NULL"
+        return tables[name].selectExpr(f"{first} AS id", f"string({second}) AS rest")
 
     every_key = labelled({name: keys(name) for name in TABLES})
     copies = every_key.groupBy("table_name", "id", "rest").count()
@@ -131,15 +127,12 @@ def _count_broken_references(tables: dict[str, DataFrame]) -> DataFrame:
     """References are counted per value first, so the join sees a popular parent only once."""
 
     def references(name: str) -> DataFrame:
-        fields = TABLES[name].foreign_keys
-        pairs = ", ".join(f"'{field.parent}', {field.name}" for field in fields)
-        return tables[name].selectExpr(f"stack({len(fields)}, {pairs}) AS (parent, id)")
+        pairs = [f"'{field.parent}', {field.name}" for field in TABLES[name].foreign_keys]
+        return tables[name].selectExpr(stacked(pairs, "parent, id"))
 
     children = labelled({name: references(name) for name, t in TABLES.items() if t.foreign_keys})
-    parents = {name for table in TABLES.values() for name in table.parents}
-    ids = {
-        name: tables[name].selectExpr(f"{TABLES[name].key[0]} AS id") for name in sorted(parents)
-    }
+    parents = sorted({name for table in TABLES.values() for name in table.parents})
+    ids = {name: tables[name].selectExpr(f"{TABLES[name].key[0]} AS id") for name in parents}
     return (
         children.where("id IS NOT NULL")
         .groupBy("table_name", "parent", "id")
@@ -161,10 +154,12 @@ def load_database(
 
     Args:
         source: Source tables, or a folder of Parquet or CSV files.
-        target: The database's folder. After a stop, the same target resumes where it left off.
+        target: The database's folder; by default where the catalog keeps `database`, or else
+            scratch space. After a stop, the same target resumes where it left off.
         database: The name under which the catalog shows the tables; a fresh one by default.
     """
-    if target is None and database and spark.catalog.databaseExists(database):
+    if database and not target:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
         target = spark.catalog.getDatabase(database).locationUri
     hospital = Database(spark, target or scratch_path(spark, "database"), repair)
     database = database or f"hospital_{uuid.uuid4().hex[:12]}"

@@ -35,7 +35,7 @@ def decide_visits(batch: Batch) -> DataFrame:
     complete = batch.complete(*batch.table.columns).select(ROW, "visit_id")
     firsts = first_arrivals(complete, batch.stored, ["visit_id"])
     return batch.decide(
-        batch.review(firsts.select(ROW, IS_STORED), batch.relinks),
+        batch.annotated(firsts.select(ROW, IS_STORED), batch.relinks),
         dropped_if(f"{IS_STORED} IS NULL"),
         skipped_if(IS_STORED),
         unreplaceable("patient_id"),
@@ -48,7 +48,7 @@ def decide_records(batch: Batch) -> DataFrame:
     firsts = dedup_keep_first(complete, ["record_id"])
     keyed = rekey_collisions(firsts, batch.stored, "record_id", flag=repaired("record_id"))
     references = [field.name for field in batch.table.foreign_keys]
-    rows = batch.review(keyed.selectExpr("*", "true AS is_first"), batch.relinks)
+    rows = batch.annotated(keyed.selectExpr("*", "true AS is_first"), batch.relinks)
 
     severity, cost = "severity_level", "prescription_cost"
     is_oversize = f"{read_double(f'{DELIVERED}.{cost}')} > 0"
@@ -67,7 +67,7 @@ def decide_payments(batch: Batch) -> DataFrame:
     An oversize amount is valid at first, so it displaces later copies before it is rejected. An
     unknown patient is redrawn, and the optional references are cleared if unknown.
     """
-    valid = drop_missing(batch.review(), ["payment_id", "patient_id", "payment_date"])
+    valid = drop_missing(batch.annotated(), ["payment_id", "patient_id", "payment_date"])
     valid = filter_valid(valid, {"method": METHODS, "payment_status": STATUSES})
     valid = valid.where(f"coalesce(amount, {read_double(f'{DELIVERED}.amount')}) >= 0")
     # A row that a rule will reject lays no claim to its transaction id.
@@ -78,7 +78,7 @@ def decide_payments(batch: Batch) -> DataFrame:
     firsts = materialize(first_arrivals(claims, batch.stored, ["payment_id"]), "firsts")
     free = new_arrivals(firsts.where(f"NOT {IS_STORED}"), batch.stored, ["lower(transaction_id)"])
     return batch.decide(
-        batch.review(firsts.select(ROW, IS_STORED), mark(free, "is_free"), batch.relinks),
+        batch.annotated(firsts.select(ROW, IS_STORED), mark(free, "is_free"), batch.relinks),
         dropped_if(f"{IS_STORED} IS NULL"),
         skipped_if(IS_STORED),
         unreplaceable("patient_id"),

@@ -69,7 +69,7 @@ def decide_assignments(batch: Batch) -> DataFrame:
     )
     moved = {repaired(name): f"{name} != {DELIVERED}.{name}" for name in pair}
     return batch.decide(
-        with_sql(batch.review(rows.selectExpr("*", "true AS is_first")), moved),
+        with_sql(batch.annotated(rows.selectExpr("*", "true AS is_first")), moved),
         dropped_if("is_first IS NULL"),
         Case(REJECTED, f"{_HOURS} IS NULL", f"'{_HOURS}:oversize'"),
         Case(REJECTED, f"NOT {all_present(pair)}", "'key:exhausted'"),
@@ -82,7 +82,7 @@ def decide_doctor_phones(batch: Batch) -> DataFrame:
     rows = clean_phones(drop_missing(batch.rows.drop(BATCH), [owner]), phone)
     rows = batch.relinked(dedup_known_keys(rows, pair))
     rows = fill_unique_phones(rows, batch.stored, owner, phone, seed=batch.seed)
-    rows = batch.review(rows.selectExpr("*", "true AS is_first")).selectExpr(
+    rows = batch.annotated(rows.selectExpr("*", "true AS is_first")).selectExpr(
         "*",
         f"{phone_digits(f'{DELIVERED}.{phone}')} AS cleaned_phone",
         f"{phone} IS DISTINCT FROM cleaned_phone AS {repaired(phone)}",
@@ -97,7 +97,7 @@ def decide_patient_phones(batch: Batch) -> DataFrame:
     rows = batch.relinked(first_arrivals(valid, batch.stored, pair))
     free = new_arrivals(rows, batch.stored, pair, among=f"NOT {IS_STORED}")
     return batch.decide(
-        batch.review(rows, mark(free, "is_free")),
+        batch.annotated(rows, mark(free, "is_free")),
         dropped_if(f"{IS_STORED} IS NULL"),
         skipped_if(IS_STORED),
         unreplaceable(owner),
@@ -114,7 +114,7 @@ def _decide_names(batch: Batch, rows: DataFrame, *earlier_cases: Case) -> DataFr
     fits = f"length({name}) <= {batch.table[name].max_length}"
     free = new_arrivals(rows, batch.stored, [owner, f"lower({name})"], among=fits)
     decided = batch.decide(
-        batch.review(rows, mark(free, "is_free")),
+        batch.annotated(rows, mark(free, "is_free")),
         *earlier_cases,
         unreplaceable(owner),
         BREAKS_A_RULE,

@@ -29,7 +29,6 @@ from wardbook.sources.catalog import LOAD
 from wardbook.sources.commits import CommitLog
 from wardbook.sources.frames import report_frame
 from wardbook.sources.scratch import observed, scratch_scope
-from wardbook.sources.tables import delivered_columns
 
 log = logging.getLogger(__name__)
 
@@ -157,5 +156,5 @@ class LoadedTable:
         reported = ", ".join(f"{note.name} {note.type}" for note in self.policy.reported)
         return (
             f"{ROW} bigint, {BATCH} int, outcome string, reason string, repairs string, {reported},"
-            f" {DELIVERED} struct<{delivered_columns(self.table)}>"
+            f" {DELIVERED} struct<{self.table.given_schema}>"
         )

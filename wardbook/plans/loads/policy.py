@@ -136,7 +136,7 @@ class Batch:
         """Some of the batch's rows, with their unknown references replaced."""
         return _replaced(attach(rows, self.relinks), self.table)
 
-    def review(self, *findings: DataFrame) -> DataFrame:
+    def annotated(self, *findings: DataFrame) -> DataFrame:
         """Every delivered row, typed, with the findings about it.
 
         Where a finding has one of the table's own columns, it replaces that value in its rows.
@@ -145,7 +145,7 @@ class Batch:
         return _replaced(with_delivered(rows, self.table), self.table)
 
     def decide(self, rows: DataFrame, *cases: Case) -> DataFrame:
-        """Tests the reviewed rows against the table's rules, and gives each its outcome."""
+        """Tests the annotated rows against the table's rules, and gives each its outcome."""
         return verdict(with_faults(rows, self.table.fields), *cases)
 
 
@@ -212,9 +212,8 @@ class Delivery:
         """
 
         def exceptions(column: str) -> DataFrame:
-            field, flag, links = policy.table[column], repaired(column), rows.select(
-                ROW, BATCH, column
-            )
+            field, flag = policy.table[column], repaired(column)
+            links = rows.select(ROW, BATCH, column)
             if column in policy.clears:
                 links = nullify_orphans(links, column, parents.keys[field.parent], flag)
             else:
@@ -235,6 +234,5 @@ class Delivery:
         """The rows of these batches, to be decided against the stored table."""
         chosen = in_batches(numbers)
         relinks = None if self.relinks is None else self.relinks.where(chosen).drop(BATCH)
-        return Batch(
-            self.policy.table, self.rows.where(chosen), stored, self.parents, relinks, self.seed
-        )
+        rows = self.rows.where(chosen)
+        return Batch(self.policy.table, rows, stored, self.parents, relinks, self.seed)

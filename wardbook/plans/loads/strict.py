@@ -62,7 +62,8 @@ def refuse_batches_with_bad_gender(batch: Batch) -> DataFrame:
 def without_repairs(table: Table) -> Policy:
     """The policy that quarantines a table's faulty rows instead of inventing values for them."""
     decide = refuse_batches_with_bad_gender if "gender" in table.columns else refuse_faulty_rows
-    return Policy(table, decide, batches_per_pass=BATCHES_PER_PASS)
+    # An id whose first row fails a second unique key is free again only in the next batch.
+    return Policy(table, decide, batches_per_pass=1 if table.unique else BATCHES_PER_PASS)
 
 
 DOCTORS = without_repairs(model.DOCTORS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.measures import mean, percent
 from wardbook.functions.periods import period_start
+from wardbook.functions.syntax import stacked
 from wardbook.model import DOCTOR_DEPARTMENTS, MEDICAL_RECORDS
 from wardbook.operators.clean import drop_missing, filter_valid
 from wardbook.operators.joins import count_children, spread_join
@@ -98,10 +99,10 @@ def appointment_trends(
     spark: SparkSession, source: Source, grains: Sequence[str] = ("day", "quarter")
 ) -> DataFrame:
     """The number of appointments and the earliest one, for each period of each grain."""
-    periods = ", ".join(f"'{grain}', {period_start('appointment_date', grain)}" for grain in grains)
+    periods = [f"'{grain}', {period_start('appointment_date', grain)}" for grain in grains]
     appointments = Hospital(spark, source).appointments()
     return (
-        appointments.selectExpr("*", f"stack({len(grains)}, {periods}) AS (grain, period_start)")
+        appointments.selectExpr("*", stacked(periods, "grain, period_start"))
         .groupBy("grain", "period_start")
         .agg(F.expr("count(*) AS appointments"), F.expr("min(appointment_date) AS earliest"))
     )

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook import model
+from wardbook.functions.syntax import literals, stacked
 from wardbook.functions.text import is_phone, normalized, trimmed
-from wardbook.model import BATCH, FEEDS, ID, ROW, SOURCE_TABLES, TABLES, Table
+from wardbook.model import BATCH, FEEDS, ID, ROW, TABLES, Table
 from wardbook.operators import clean, constraints, profile
 from wardbook.operators.joins import lookup_join
 from wardbook.operators.keys import distinct_keys
@@ -17,7 +16,7 @@ from wardbook.operators.profile import labelled
 from wardbook.operators.shape import union_all
 from wardbook.plans.hospital import Hospital
 from wardbook.sources.scratch import save_parquet, scratch_path
-from wardbook.sources.tables import Source, open_source, read_feed
+from wardbook.sources.tables import Source, open_source, read_feed, table_names
 
 MAIN_TABLES = (
     model.DOCTORS,
@@ -30,12 +29,13 @@ MAIN_TABLES = (
 )
 CONTACT_TABLES = tuple(table for table in TABLES.values() if table.kind)
 
+_CHILDREN = {feed.kind or feed.name: feed for feed in FEEDS.values() if feed.foreign_keys}
+
 
 def _contents(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
     """The source tables without their bookkeeping columns."""
     tables = open_source(spark, source)
-    names = source if isinstance(source, Mapping) else SOURCE_TABLES
-    return {name: tables[name].drop(ROW, BATCH) for name in names}
+    return {name: tables[name].drop(ROW, BATCH) for name in table_names(tables)}
 
 
 def table_shapes(spark: SparkSession, source: Source) -> DataFrame:
@@ -119,23 +119,26 @@ def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
     Text keys are compared trimmed and lower-cased, and a blank one repeats nothing.
     """
     tables = open_source(spark, source)
+    checked = (*MAIN_TABLES, model.DOCTOR_DEPARTMENTS)
+    labels = [(table.name, key) for table in checked for key in ("primary", *table.unique)]
 
+    # Every key takes one shape, its number, two ids and a text, so that all share one shuffle.
     def keys(table: Table) -> DataFrame:
-        first, *second = table.key
-        entries = [f"'primary', {first}, string({second[0] if second else repr('')})"]
-        entries += [f"'{name}', 0L, nullif({normalized(name)}, '')" for name in table.unique]
-        stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (key_name, id, text)"
-        return read_feed(tables, table).selectExpr(ROW, BATCH, stacked)
+        first, second, *_ = *table.key, "0L"
+        shapes = {"primary": f"{first}, {second}, ''"}
+        shapes |= {name: f"0L, 0L, nullif({normalized(name)}, '')" for name in table.unique}
+        entries = [f"{labels.index((table.name, key))}, {shape}" for key, shape in shapes.items()]
+        return read_feed(tables, table).selectExpr(ROW, BATCH, stacked(entries, "n, a, b, text"))
 
-    # All keys take one shape, a number and a text, so that they share one shuffle.
-    checked = (*MAIN_TABLES, model.DOCTOR_DEPARTMENTS)
     repeats = constraints.check_unique(
-        labelled({table.name: keys(table) for table in checked}),
-        ["table_name", "key_name", "id", "text"],
-        carry=[BATCH, "table_name", "key_name"],
+        union_all(map(keys, checked)), ["n", "a", "b", "text"], carry=[BATCH, "n"]
     )
     return repeats.selectExpr(
-        "table_name", "key_name", ROW, f"first_{ROW}", f"first_{BATCH} < {BATCH} AS earlier_batch"
+        f"elt(n + 1, {literals(table for table, _ in labels)}) AS table_name",
+        f"elt(n + 1, {literals(key for _, key in labels)}) AS key_name",
+        ROW,
+        f"first_{ROW}",
+        f"first_{BATCH} < {BATCH} AS earlier_batch",
     )
 
 
@@ -144,14 +147,11 @@ def orphan_rows(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_source(spark, source)
     names = {name for table in FEEDS.values() for name in table.parents}
     parents = {name: distinct_keys(tables[name], *TABLES[name].key) for name in names}
-    orphans = {
-        table.kind or table.name: constraints.check_foreign_keys(
-            read_feed(tables, table), table, parents
-        )
-        for table in FEEDS.values()
-        if table.foreign_keys
-    }
-    return labelled(orphans, "child")
+
+    def orphans(table: Table) -> DataFrame:
+        return constraints.check_foreign_keys(read_feed(tables, table), table, parents)
+
+    return labelled({name: orphans(table) for name, table in _CHILDREN.items()}, "child")
 
 
 def check_foreign_keys(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -160,15 +160,11 @@ def check_foreign_keys(spark: SparkSession, source: Source, output: str | None =
 
     def totals(table: Table) -> DataFrame:
         fields = table.foreign_keys
-        lines = ", ".join(
-            f"'{f.delivered_as or f.name}', '{f.parent}', n, n - {f.name}" for f in fields
-        )
+        lines = [f"'{f.given_name}', '{f.parent}', n, n - {f.name}" for f in fields]
         return (
             read_feed(tables, table)
             .selectExpr("count(*) AS n", *(f"count({f.name}) AS {f.name}" for f in fields))
-            .selectExpr(
-                f"stack({len(fields)}, {lines}) AS (column_name, parent, row_count, null_count)"
-            )
+            .selectExpr(stacked(lines, "column_name, parent, row_count, null_count"))
         )
 
     orphans = orphan_rows(spark, tables).hint("rebalance")
@@ -176,7 +172,7 @@ def check_foreign_keys(spark: SparkSession, source: Source, output: str | None =
     counts = orphans.groupBy("child", "column_name").agg(
         F.expr("count(*) AS orphan_rows"), F.expr("count(DISTINCT value) AS orphan_keys")
     )
-    children = {t.kind or t.name: totals(t) for t in FEEDS.values() if t.foreign_keys}
+    children = {name: totals(table) for name, table in _CHILDREN.items()}
     return labelled(children, "child").join(counts, ["child", "column_name"], "left").fillna(0)
 
 
@@ -186,21 +182,16 @@ def payment_link_consistency(spark: SparkSession, source: Source) -> DataFrame:
     Each of these references has a parent, so no key check would notice them.
     """
     hospital = Hospital(spark, source)
-    compared = {
-        "appointment_patient": "patient_id",
-        "record_patient": "patient_id",
-        "record_department": "department_id",
-    }
-    appointments = hospital.entities(model.APPOINTMENTS, "patient_id")
-    records = hospital.entities(model.MEDICAL_RECORDS, "patient_id", "department_id")
-    linked = hospital.payments("appointment_id", "record_id", "department_id")
-    linked = lookup_join(
-        linked, appointments.toDF("appointment_id", "appointment_patient"), "appointment_id"
-    )
-    linked = lookup_join(
-        linked, records.toDF("record_id", "record_patient", "record_department"), "record_id"
+    linked, pairs = hospital.payments("appointment_id", "record_id", "department_id"), []
+    for link, table, subjects in (
+        ("appointment", model.APPOINTMENTS, ["patient"]),
+        ("record", model.MEDICAL_RECORDS, ["patient", "department"]),
+    ):
+        theirs = {f"{subject}_id": f"{link}_{subject}" for subject in subjects}
+        rows = hospital.entities(table, *theirs).withColumnsRenamed(theirs)
+        linked = lookup_join(linked, rows, *table.key)
+        pairs += [f"'{mismatch}', {ours}, {mismatch}" for ours, mismatch in theirs.items()]
+    compared = stacked(pairs, "mismatch, payment_value, linked_value")
+    return linked.selectExpr("payment_id", compared, "amount").where(
+        "payment_value != linked_value"
     )
-    pairs = ", ".join(f"'{theirs}', {ours}, {theirs}" for theirs, ours in compared.items())
-    return linked.selectExpr(
-        "payment_id", f"stack(3, {pairs}) AS (mismatch, payment_value, linked_value)", "amount"
-    ).where("payment_value != linked_value")

@@ -14,22 +14,12 @@ def _union(statements: Iterable[str]) -> str:
     return "\nUNION ALL ".join(f"({statement})" for statement in statements)
 
 
-def _given(field: Field) -> str:
-    return field.delivered_as or field.name
-
-
 def _rows(table: Table) -> str:
     return f"(SELECT * FROM contacts WHERE kind = '{table.kind}')" if table.kind else table.name
 
 
-def _columns(name: str) -> list[str]:
-    if name == "contacts":
-        return ["kind", "doctor_id", "patient_id", "entry"]
-    return [_given(field) for field in FEEDS[name].fields]
-
-
 def _value(field: Field) -> str:
-    text = _given(field)
+    text = field.given_name
     if field.type.startswith("decimal"):
         return f"TRY_CAST({read.decimal(text, 18)} AS {field.type})"
     readers = {"int": read.whole, "date": read.date, TIME: read.time, "boolean": read.boolean}
@@ -39,13 +29,13 @@ def _value(field: Field) -> str:
 def _is_oversize(field: Field) -> str:
     if field.type == ID or not field.is_number:
         return "false"
-    number = read.number(_given(field))
+    number = read.number(field.given_name)
     proper = f"{number} = floor({number})" if field.type == "int" else f"{number} IS NOT NULL"
     return f"coalesce({proper} AND {_value(field)} IS NULL, false)"
 
 
 def _broken_rule(field: Field) -> str:
-    text, value = _given(field), _value(field)
+    text, value = field.given_name, _value(field)
     category = read.gender(read.trim(text)) if field.synonyms else read.category(text)
     tests = [
         ("oversize", True, _is_oversize(field)),
@@ -65,7 +55,7 @@ COLUMN_NULL_PROFILE = _union(
                count(*) - count({column}) AS null_count,
                100 * null_count / greatest(row_count, 1) AS null_pct FROM {name}"""
     for name in SOURCE_TABLES
-    for column in _columns(name)
+    for column in SOURCE_TABLES[name]
 )
 
 TABLE_SHAPES = f"""
@@ -81,7 +71,7 @@ FROM ({COLUMN_NULL_PROFILE}) GROUP BY 1, 2
 DUPLICATE_PROFILE = _union(
     f"""SELECT *, 100 * duplicated / greatest(row_count, 1) AS duplicate_pct FROM (
             SELECT '{name}' AS table_name, count(*) AS row_count,
-                   count(*) - count(DISTINCT ({", ".join(_columns(name))})) AS duplicated
+                   count(*) - count(DISTINCT ({", ".join(SOURCE_TABLES[name])})) AS duplicated
             FROM {name})"""
     for name in SOURCE_TABLES
 )
@@ -118,7 +108,7 @@ PHONE_POLICY_COMPARISON = _union(
 )
 
 BROKEN_CELLS = _union(
-    f"""SELECT '{table.source}' AS table_name, row_seq, '{_given(field)}' AS column_name,
+    f"""SELECT '{table.source}' AS table_name, row_seq, '{field.given_name}' AS column_name,
                {_broken_rule(field)} AS rule FROM {_rows(table)} WHERE rule IS NOT NULL"""
     for table in (*MAIN_TABLES, *CONTACT_TABLES)
     for field in table.fields
@@ -146,22 +136,22 @@ REPEATED_KEYS = _union(
 )
 
 ORPHAN_ROWS = _union(
-    f"""SELECT '{table.kind or table.name}' AS child, row_seq, '{_given(field)}' AS column_name,
-               {_given(field)} AS value
+    f"""SELECT '{table.kind or table.name}' AS child, row_seq, '{field.given_name}' AS column_name,
+               {field.given_name} AS value
         FROM {_rows(table)} c
-        ANTI JOIN {field.parent} p ON c.{_given(field)} = p.{TABLES[field.parent].key[0]}
+        ANTI JOIN {field.parent} p ON c.{field.given_name} = p.{TABLES[field.parent].key[0]}
         WHERE value IS NOT NULL"""
     for table in FEEDS.values()
     for field in table.foreign_keys
 )
 
 FOREIGN_KEY_AUDIT = _union(
-    f"""SELECT '{table.kind or table.name}' AS child, '{_given(field)}' AS column_name,
+    f"""SELECT '{table.kind or table.name}' AS child, '{field.given_name}' AS column_name,
                '{field.parent}' AS parent, count(*) AS row_count,
                count(*) - count(id) AS null_count,
                count(id) FILTER (known IS NULL) AS orphan_rows,
                count(DISTINCT id) FILTER (known IS NULL) AS orphan_keys
-        FROM (SELECT {_given(field)} AS id FROM {_rows(table)})
+        FROM (SELECT {field.given_name} AS id FROM {_rows(table)})
         LEFT JOIN (SELECT DISTINCT {TABLES[field.parent].key[0]} AS known FROM {field.parent})
             ON id = known"""
     for table in FEEDS.values()

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook import model
-from wardbook.model import ID, MONEY, TIME
-from wardbook.operators.clean import coerce_numeric, coerce_temporal, with_month_key
+from wardbook.model import ID, MONEY, TIME, Field, Table
+from wardbook.operators.clean import read_typed, with_month_key
 from wardbook.operators.joins import lookup_join
 from wardbook.operators.shape import with_sql
 from wardbook.plans.hospital import Hospital
@@ -17,33 +17,36 @@ from wardbook.sources.scratch import materialize, save_parquet, scratch_path
 from wardbook.sources.tables import Source, open_source
 
 # The wide table's columns in file order. Gender and age are the doctor's, country the patient's.
-WIDE_COLUMNS = {
-    "doctor_id": ID,
-    "gender": "string",
-    "age": "int",
-    "years_of_experience": "int",
-    "salary": MONEY,
-    "department_name": "string",
-    "num_staff": "int",
-    "equipment_name": "string",
-    "patient_id": ID,
-    "age_patient": "int",
-    "country": "string",
-    "visits_count": "int",
-    "disease_name": "string",
-    "severity_level": "string",
-    "prescription_cost": MONEY,
-    "record_date": "date",
-    "appointment_date": TIME,
-    "notes": "string",
-    "visit_date": "date",
-    "amount": MONEY,
-    "method": "string",
-    "payment_status": "string",
-    "payment_date": TIME,
-}
-
-TYPED = "dashboard"
+WIDE = Table(
+    "dashboard",
+    (
+        Field("doctor_id", ID),
+        Field("gender"),
+        Field("age", "int"),
+        Field("years_of_experience", "int"),
+        Field("salary", MONEY),
+        Field("department_name"),
+        Field("num_staff", "int"),
+        Field("equipment_name"),
+        Field("patient_id", ID),
+        Field("age_patient", "int"),
+        Field("country"),
+        Field("visits_count", "int"),
+        Field("disease_name"),
+        Field("severity_level"),
+        Field("prescription_cost", MONEY),
+        Field("record_date", "date"),
+        Field("appointment_date", TIME),
+        Field("notes"),
+        Field("visit_date", "date"),
+        Field("amount", MONEY),
+        Field("method"),
+        Field("payment_status"),
+        Field("payment_date", TIME),
+    ),
+    key=(),
+)
+
 LINES = "dashboard_lines"
 
 
@@ -87,20 +90,14 @@ def build_wide_table(spark: SparkSession, source: Source, output: str | None = N
             "department_id": "coalesce(department_id, treated_in)",
         },
     )
-    wide = lookup_join(wide, _typed(doctors), "doctor_id")
+    wide = lookup_join(wide, read_typed(doctors, WIDE), "doctor_id")
     wide = lookup_join(lookup_join(wide, departments, "department_id"), patients, "patient_id")
-    wide = wide.select("payment_id", *(name for name in WIDE_COLUMNS if name != "notes"))
+    wide = wide.select("payment_id", *(name for name in WIDE.columns if name != "notes"))
     wide = materialize(with_month_key(wide, "payment_date"), "wide")
     write_csv(wide, output or scratch_path(spark, "wide-csv"))
     return wide
 
 
-def _typed(text: DataFrame) -> DataFrame:
-    times = {name: kind for name, kind in WIDE_COLUMNS.items() if kind in ("date", TIME)}
-    numbers = {name: kind for name, kind in WIDE_COLUMNS.items() if kind in ("int", ID, MONEY)}
-    return coerce_temporal(coerce_numeric(text, numbers), times)
-
-
 def read_wide_table(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
     """The wide table, typed; only the named columns, if any are named.
 
@@ -110,11 +107,11 @@ def read_wide_table(spark: SparkSession, source: Source, *columns: str) -> DataF
     """
     if isinstance(source, str) and source.endswith(".csv"):
         text = read_csv_lenient(spark, source)
-    elif TYPED in (tables := open_source(spark, source)):
-        text = tables[TYPED]
+    elif WIDE.name in (tables := open_source(spark, source)):
+        text = tables[WIDE.name]
     else:
-        text = split_lines(fan_out(tables[LINES]), "csv_line", list(WIDE_COLUMNS))
-    return _typed(text.select(*dict.fromkeys(columns)) if columns else text)
+        text = split_lines(fan_out(tables[LINES]), "csv_line", WIDE.columns, columns)
+    return read_typed(text.select(*columns) if columns else text, WIDE, tested=WIDE.columns)
 
 
 def dashboard_typed_table(
@@ -125,4 +122,4 @@ def dashboard_typed_table(
     That folder can then be the source of all three tabs, which spares each of them the parsing.
     """
     typed = with_month_key(read_wide_table(spark, source), "payment_date")
-    return save_parquet(typed, f"{target or scratch_path(spark, TYPED)}/{TYPED}.parquet")
+    return save_parquet(typed, f"{target or scratch_path(spark, WIDE.name)}/{WIDE.name}.parquet")

@@ -11,7 +11,7 @@ import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.operators.dedup import dedup_keep_last
@@ -75,6 +75,9 @@ class _VersionedTable:
     def _scan(self, commits: Iterable[dict]) -> DataFrame:
         return self._log.scan([self._log.folder(commit) for commit in commits], self._schema)
 
+    def _scan_version(self, version: int) -> DataFrame:
+        return self._scan(commit for commit in self._log.commits() if commit[VERSION] == version)
+
 
 class AppendTable(_VersionedTable):
     """A table that only grows."""
@@ -83,7 +86,7 @@ class AppendTable(_VersionedTable):
         """Stores the rows unless this version is stored already, and returns the stored ones."""
         if not self.holds(version):
             self._log.publish(self._log.stage(rows) | {VERSION: version})
-        return self._scan(commit for commit in self._log.commits() if commit[VERSION] == version)
+        return self._scan_version(version)
 
     def read(self) -> DataFrame:
         return self._scan(self._log.commits())
@@ -115,12 +118,17 @@ class MergeTable(_VersionedTable):
         self._folds = [f"{fold} AS {name}" for name, fold in combine.items()]
         self._compact_every = compact_every
 
-    def merge(self, version: int, changes: DataFrame) -> None:
-        """Updates or inserts the keys of `changes`, unless this version is merged already."""
+    def merge(self, version: int, changes: DataFrame, within: Column | str = "true") -> None:
+        """Updates or inserts the keys of `changes`, unless this version is merged already.
+
+        `within` may be a condition that all changed keys meet. Files are sorted by key, so it lets
+        the scan skip the rest of the table.
+        """
         if self.holds(version):
             return
         live, number = self._live_commits(), len(self._log.commits()) + 1
-        touched = self._scan(live).join(changes.select(self._keys).distinct(), self._keys, "semi")
+        changed = changes.select(self._keys).distinct()
+        touched = self._scan(live).where(within).join(changed, self._keys, "left_semi")
         rows = (
             union_all([changes, self._newest(touched, live)])
             .groupBy(self._keys)
@@ -130,13 +138,18 @@ class MergeTable(_VersionedTable):
         compacts = len(live) >= self._compact_every
         if compacts:
             rows = dedup_keep_last(self._scan(live).unionByName(rows), self._keys, "_commit")
-        self._log.publish(self._log.stage(rows) | {VERSION: version, "compacts": compacts})
+        staged = self._log.stage(rows.sortWithinPartitions(self._keys))
+        self._log.publish(staged | {VERSION: version, "compacts": compacts})
 
     def read(self) -> DataFrame:
         """The table as it is now, one row per key."""
         live = self._live_commits()
         return self._newest(self._scan(live), live)
 
+    def touched_by(self, version: int) -> DataFrame:
+        """The keys that a version changed, as they stood after it."""
+        return self._scan_version(version).where(f"{VERSION} = {version}").drop(VERSION, "_commit")
+
     def history(self) -> DataFrame:
         """Each key as it stood after every `version` that touched it."""
         commits = self._log.commits()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,9 @@ from wardbook.errors import TABLE_ERRORS, first_line
 from wardbook.functions.syntax import literals, quoted
 from wardbook.functions.text import natural_order
 from wardbook.model import BATCH, ROW
-from wardbook.operators.shape import union_all
+from wardbook.operators.clean import coerce_numeric
+from wardbook.operators.joins import spread_join
+from wardbook.operators.shape import conform_columns, union_all
 from wardbook.session import concurrently
 from wardbook.sources.files import Location
 from wardbook.sources.scratch import save_parquet, scratch_path
@@ -35,6 +37,11 @@ _DIALECT = {
 # The ways in which an export writes a missing value.
 MISSING_MARKS = ("", "NA", "N/A", "NULL", "NaN")
 
+_PLACE = {
+    "_file": "_metadata.file_name",
+    "_block": "_metadata.file_block_start",
+    "_record": "monotonically_increasing_id()",
+}
 _FIELD_AND_COMMA = '("(?:[^"]++|"")*+"|[^,]*+),'
 _BATCH_FOLDER = re.compile(rf"{BATCH}=(\d+)")
 
@@ -57,24 +64,35 @@ def scan_csv(
 def read_csv(
     spark: SparkSession,
     path: str,
+    schema: Mapping[str, str] | None = None,
+    optional: Sequence[str] = (),
+    rename: Mapping[str, str] | None = None,
     multiline: bool = True,
-    conform: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Reads CSV batches, adding `batch_no` and each record's `position` in its batch.
 
     `path` holds one `batch_no=N` folder per batch, or else is itself batch 1. Positions count from
-    1 through the batch's files in name order, however Spark splits them. Batches are matched by
-    column name; `conform` can check and reshape each one first, and must keep the `row_seq`
-    column. The text is parsed once, into a scratch table.
+    1 through the batch's files in name order, however Spark splits them. The text is parsed once,
+    into a scratch table.
+
+    Args:
+        schema: The columns to read, each `string` or a number type; no type is ever inferred. They
+            are matched by name in every batch, and `MissingColumnsError` names all that one lacks.
+        optional: Columns of the schema that are null in a batch without them.
+        rename: Other names that a header may use for the schema's columns.
     """
-    place = "struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id())"
     batches = []
     for number, folder in _batch_folders(spark, path).items():
-        rows = scan_csv(spark, folder, multiline).withColumn(
-            ROW, F.expr(f"CAST({place} AS struct<file: string, block: bigint, record: bigint>)")
+        rows = scan_csv(spark, folder, multiline).selectExpr(
+            "*", *(f"{value} AS {name}" for name, value in _PLACE.items())
         )
-        batches.append((conform(rows) if conform else rows).withColumn(BATCH, F.lit(number)))
-    return _number_records(save_parquet(union_all(batches), scratch_path(spark, "csv")))
+        if schema is not None:
+            required = [name for name in (*schema, *_PLACE) if name not in optional]
+            rows = conform_columns(rows, required, optional, rename).select(*schema, *_PLACE)
+        batches.append(rows.withColumn(BATCH, F.lit(number)))
+    numbers = {name: kind for name, kind in (schema or {}).items() if kind != "string"}
+    typed = coerce_numeric(union_all(batches), numbers)
+    return _number_records(save_parquet(typed, scratch_path(spark, "csv")))
 
 
 def _batch_folders(spark: SparkSession, path: str) -> dict[int, str]:
@@ -85,50 +103,44 @@ def _batch_folders(spark: SparkSession, path: str) -> dict[int, str]:
 def _number_records(rows: DataFrame) -> DataFrame:
     """Record ids are consecutive within a file block, so one shift per block makes positions."""
     block = [BATCH, "_file", "_block"]
-    rows = rows.selectExpr("*", f"{ROW}.file AS _file", f"{ROW}.block AS _block")
     in_order = f"PARTITION BY {BATCH} ORDER BY {natural_order('_file')}, _file, _block"
     shifts = (
         rows.groupBy(*block)
-        .agg(F.expr("count(*) AS size"), F.expr(f"max({ROW}.record) AS last"))
+        .agg(F.expr("count(*) AS size"), F.expr("max(_record) AS last"))
         .selectExpr(*block, f"sum(size) OVER ({in_order}) - last AS _shift")
     )
-    return rows.join(shifts, block).selectExpr(
-        BATCH,
-        f"{ROW}.record + _shift AS {POSITION}",
-        f"* EXCEPT ({BATCH}, {ROW}, _file, _block, _shift)",
+    return spread_join(rows, shifts, block, "inner").selectExpr(
+        BATCH, f"_record + _shift AS {POSITION}", f"* EXCEPT ({', '.join(block)}, _record, _shift)"
     )
 
 
 def split_lines(
-    lines: DataFrame, line: str, header: Sequence[str], missing: Sequence[str] = MISSING_MARKS
+    lines: DataFrame, line: str, header: Sequence[str], columns: Sequence[str] = ()
 ) -> DataFrame:
-    """Replaces a column of CSV lines by one text column per name in `header`.
+    """Replaces a column of CSV lines by a text column for each name in `header`, or in `columns`.
 
-    Null, empty and over-long lines are skipped, short ones are padded with nulls, and the
-    `missing` marks become null. Spark's CSV modes cannot tell a short line from one whose surplus
-    fields are empty, so the fields are split and counted here.
+    Null, empty and over-long lines are skipped, short ones are padded with nulls, and the missing
+    marks become null. Spark's CSV modes cannot tell a short line from one whose surplus fields are
+    empty, so the fields are split and counted here.
     """
-    text = quoted(line)
+    text, columns = quoted(line), columns or header
     others = [quoted(name) for name in lines.columns if name != line]
     fields = (
         f"""IF(contains({text}, '"'),"""
         f" regexp_extract_all(concat({text}, ','), r'{_FIELD_AND_COMMA}'), split({text}, ','))"
     )
-
-    def value(index: int) -> str:
-        field = f"get(_fields, {index})"
-        marks = literals([*missing, *(f'"{mark}"' for mark in missing)])
-        unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-        return (
-            f"CASE WHEN {field} IN ({marks}) THEN NULL"
-            f""" WHEN {field} LIKE '"%"' THEN {unquoted} ELSE {field} END"""
-        )
-
+    wanted = ", ".join(f"get(_fields, {header.index(name)})" for name in columns)
+    marks = literals([*MISSING_MARKS, *(f'"{mark}"' for mark in MISSING_MARKS)])
+    value = (
+        f"CASE WHEN f IN ({marks}) THEN NULL"
+        """ WHEN f LIKE '"%"' THEN replace(substring(f, 2, length(f) - 2), '""', '"') ELSE f END"""
+    )
     return (
         lines.where(f"{text} != ''")
         .selectExpr(*others, f"explode(array({fields})) AS _fields")
         .where(f"size(_fields) <= {len(header)}")
-        .selectExpr(*others, *(f"{value(i)} AS {quoted(name)}" for i, name in enumerate(header)))
+        .selectExpr(*others, f"transform(array({wanted}), f -> {value}) AS _values")
+        .selectExpr(*others, *(f"_values[{i}] AS {quoted(name)}" for i, name in enumerate(columns)))
     )
 
 

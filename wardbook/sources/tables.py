@@ -9,7 +9,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardbook.model import BATCH, FEEDS, ID, ROW, TABLES, Table
+from wardbook.model import BATCH, FEEDS, ID, ROW, SOURCE_TABLES, Table
 from wardbook.operators.clean import coerce_numeric
 from wardbook.operators.shape import conform_columns, require_columns
 from wardbook.sources.csv import POSITION, read_csv
@@ -20,7 +20,6 @@ Source = str | Mapping[str, DataFrame]
 # A CSV record's `row_seq` is its position plus this much for every batch before its own.
 ROWS_PER_BATCH = 10**12
 
-_ID_COLUMNS = {field.name for feed in FEEDS.values() for field in feed.fields if field.type == ID}
 _SUFFIXES = (".parquet", ".csv", "")
 
 
@@ -69,15 +68,21 @@ class Folder(Mapping[str, DataFrame]):
         return self.spark.read.schema(schema).parquet(location.text)
 
     def _csv(self, name: str, location: Location) -> DataFrame:
-        def conform(batch: DataFrame) -> DataFrame:
-            for table in TABLES.values():
-                if name in (table.name, table.source):
-                    require_columns(feed_rows({name: batch}, table), _needed(table))
-            return coerce_numeric(batch, dict.fromkeys(_ID_COLUMNS, ID))
+        rows = read_csv(self.spark, location.text, multiline=self.multiline, **csv_layout(name))
+        order = f"({BATCH} - 1) * {ROWS_PER_BATCH}L + {POSITION} AS {ROW}"
+        return rows.selectExpr(order, f"* EXCEPT ({POSITION})")
 
-        return read_csv(self.spark, location.text, self.multiline, conform).selectExpr(
-            f"({BATCH} - 1) * {ROWS_PER_BATCH}L + {POSITION} AS {ROW}", f"* EXCEPT ({POSITION})"
-        )
+
+def csv_layout(name: str) -> dict:
+    """What `read_csv` is told about a table's files. Any other table is read as plain text."""
+    if name not in FEEDS:
+        return {"schema": SOURCE_TABLES.get(name)}
+    feed = FEEDS[name]
+    return {
+        "schema": {field.given_name: field.given_type for field in feed.fields},
+        "optional": feed.omittable,
+        "rename": {stored: given for given, stored in feed.renames.items()},
+    }
 
 
 @lru_cache(maxsize=256)
@@ -91,13 +96,12 @@ def open_source(spark: SparkSession, source: Source) -> Mapping[str, DataFrame]:
     return source if isinstance(source, Mapping) else Folder(spark, source)
 
 
-def _needed(table: Table) -> list[str]:
-    return [name for name in table.columns if name not in table.omittable]
-
-
-def delivered_columns(table: Table) -> str:
-    """The declared layout of a table's files as DDL: ids are numbers and the rest is text."""
-    return ", ".join(f"{f.name} {ID if f.type == ID else 'string'}" for f in table.fields)
+def table_names(tables: Mapping[str, DataFrame]) -> list[str]:
+    """The tables that a job over all of them covers. In a folder, only the hospital's own count."""
+    if not isinstance(tables, Folder):
+        return list(tables)
+    held = (feed.name if feed.name in tables else feed.source for feed in FEEDS.values())
+    return list(dict.fromkeys(held))
 
 
 def feed_rows(tables: Mapping[str, DataFrame], table: Table) -> DataFrame:
@@ -117,13 +121,11 @@ def read_feed(tables: Mapping[str, DataFrame], table: Table) -> DataFrame:
 
     A missing input raises `FileNotFoundError`, and missing columns raise `MissingColumnsError`.
     """
-    rows = conform_columns(feed_rows(tables, table), [ROW, BATCH, *_needed(table)], table.omittable)
+    required = [name for name in (ROW, BATCH, *table.columns) if name not in table.omittable]
+    rows = conform_columns(feed_rows(tables, table), required, table.omittable)
     rows = coerce_numeric(rows, {field.name: ID for field in table.fields if field.type == ID})
-    return rows.selectExpr(
-        f"bigint({ROW}) AS {ROW}",
-        f"int({BATCH}) AS {BATCH}",
-        *(f.name if f.type == ID else f"string({f.name}) AS {f.name}" for f in table.fields),
-    )
+    types = {ROW: "bigint", BATCH: "int"} | {field.name: field.given_type for field in table.fields}
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()))
 
 
 def batch_numbers(rows: DataFrame) -> list[int]:

@@ -41,9 +41,8 @@ def payment_ingest(spark: SparkSession, inbox: str, target: str, departments: Da
     known = distinct_keys(departments, "department_id")
 
     def store(increment: int, payments: DataFrame) -> None:
-        table.append(
-            increment, nullify_orphans(payments, "department_id", known).select(payments.columns)
-        )
+        cleared = nullify_orphans(payments, "department_id", known)
+        table.append(increment, cleared.select(payments.columns))
 
     delivered = arrivals(spark, inbox, PAYMENTS)
     valid = valid_events(delivered, PAYMENTS, *_INGESTED).drop(BATCH)
@@ -84,10 +83,8 @@ def finance_kpis(spark: SparkSession, inbox: str, target: str) -> Stream:
         )
 
     valid = valid_events(arrivals(spark, inbox, PAYMENTS), PAYMENTS)
-    clean = unpack_categories(
-        first_copies(pack_categories(valid, PAYMENTS), PAYMENTS.key), PAYMENTS
-    )
-    changes = clean.selectExpr(
+    clean = first_copies(pack_categories(valid, PAYMENTS), PAYMENTS.key)
+    changes = unpack_categories(clean, PAYMENTS).selectExpr(
         f"{month_key('payment_date')} AS month",
         "method",
         "1 AS payments",
@@ -124,9 +121,8 @@ def appointment_settlement(spark: SparkSession, inbox: str, target: str) -> Stre
         "appointment_id",
         "appointment_date AS at",
     )
-    payments = valid_events(
-        arrivals(spark, inbox, PAYMENTS), PAYMENTS, "appointment_id"
-    ).selectExpr(
+    payments = valid_events(arrivals(spark, inbox, PAYMENTS), PAYMENTS, "appointment_id")
+    payments = payments.selectExpr(
         ROW,
         "true AS is_payment",
         "payment_id AS id",
@@ -167,9 +163,8 @@ def stream_finance_kpis(
 ) -> DataFrame:
     """Streams the source's payments into finance figures per month and method."""
     folder = target or scratch_path(spark, "finance")
-    return finance_kpis(spark, f"{folder}/inbox", folder).replay(
-        open_source(spark, source), increments
-    )
+    stream = finance_kpis(spark, f"{folder}/inbox", folder)
+    return stream.replay(open_source(spark, source), increments)
 
 
 def stream_appointment_settlement(

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from wardbook.model import BATCH, ROW, Table
 from wardbook.session import concurrently, shuffle_partitions, temporary_settings
 from wardbook.sources.files import Location
 from wardbook.sources.scratch import is_single_process, materialize, scratch_scope
-from wardbook.sources.tables import delivered_columns, read_feed
+from wardbook.sources.tables import read_feed
 
 # The number of increments in which a stored table is replayed, unless told otherwise.
 INCREMENTS = 3
@@ -34,12 +35,14 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
 
 def arrivals(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
     """The stream of a table's delivered rows, read by its declared layout."""
     folder = Location(spark, f"{inbox}/{table.name}")
     folder.make_folder()
-    schema = f"{ROW} bigint, {BATCH} int, {delivered_columns(table)}"
+    schema = f"{ROW} bigint, {BATCH} int, {table.given_schema}"
     return spark.readStream.schema(schema).parquet(folder.text, recursiveFileLookup=True)
 
 
@@ -148,5 +151,5 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
         # Each partition is a state store of its own, and one machine needs no more than its cores.
         stores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
         wanted["spark.sql.shuffle.partitions"] = str(stores)
-    with temporary_settings(spark, wanted):
+    with _starting, temporary_settings(spark, wanted):
         yield

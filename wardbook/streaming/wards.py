@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardbook.functions.periods import period_start
 from wardbook.model import MEDICAL_RECORDS, ROW, VISITS
+from wardbook.operators.shape import union_all
 from wardbook.plans.hospital import Hospital, valid_events
-from wardbook.sources.commits import AppendTable, MergeTable
+from wardbook.sources.commits import MergeTable
 from wardbook.sources.scratch import scratch_path
 from wardbook.sources.tables import Source, open_source
 from wardbook.streaming.runtime import INCREMENTS, Stream, arrivals, first_copies, on_each_increment
@@ -21,10 +21,12 @@ def daily_visits(spark: SparkSession, inbox: str, target: str) -> Stream:
     increment adds only those that are new to their day.
     """
     pair = ["visit_date", "patient_id"]
-    attendance = AppendTable(
+    attendance = MergeTable(
         spark,
         f"{target}/attendance",
-        "visit_date date, patient_id bigint, visits bigint, patients int",
+        "visit_date date, patient_id bigint, first_seen bigint",
+        keys=pair,
+        combine={"first_seen": "min(first_seen)"},
     )
     days = MergeTable(
         spark,
@@ -35,14 +37,15 @@ def daily_visits(spark: SparkSession, inbox: str, target: str) -> Stream:
     )
 
     def update(increment: int, visits: DataFrame) -> None:
-        seen = attendance.read().where("patients = 1").join(visits, pair, "left_semi")
-        counted = (
-            visits.groupBy(*pair)
-            .agg(F.expr("count(*) AS visits"))
-            .join(seen.selectExpr(*pair, "true AS is_known"), pair, "left")
-            .selectExpr(*pair, "visits", "IF(is_known, 0, 1) AS patients")
-        )
-        days.merge(increment, attendance.append(increment, counted))
+        dates = [f"DATE'{day}'" for (day,) in visits.select("visit_date").distinct().collect()]
+        seen = visits.selectExpr("*", f"{increment}L AS first_seen")
+        attendance.merge(increment, seen, within=f"visit_date IN ({', '.join(dates) or 'NULL'})")
+        newcomers = attendance.touched_by(increment).where(f"first_seen = {increment}")
+        changes = [
+            visits.selectExpr("*", "1 AS visits"),
+            newcomers.selectExpr("*", "1 AS patients"),
+        ]
+        days.merge(increment, union_all(changes))
 
     clean = first_copies(valid_events(arrivals(spark, inbox, VISITS), VISITS), VISITS.key)
     writer = on_each_increment(clean.select(*pair), f"{target}/progress", update)
@@ -95,9 +98,8 @@ def stream_daily_visits(
 ) -> DataFrame:
     """Streams the source's visits into visits and distinct patients per day."""
     folder = target or scratch_path(spark, "attendance")
-    return daily_visits(spark, f"{folder}/inbox", folder).replay(
-        open_source(spark, source), increments
-    )
+    stream = daily_visits(spark, f"{folder}/inbox", folder)
+    return stream.replay(open_source(spark, source), increments)
 
 
 def stream_emergency_load(

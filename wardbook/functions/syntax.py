@@ -21,6 +21,11 @@ def literals(texts: Iterable[str]) -> str:
     return ", ".join(map(literal, texts))
 
 
+def number_array(numbers: Iterable[float], sql_type: str) -> str:
+    """A constant array, passed as one string so that thousands of entries stay cheap to plan."""
+    return f"CAST(split('{','.join(map(str, numbers))}', ',') AS array<{sql_type}>)"
+
+
 def all_present(values: Iterable[str]) -> str:
     """True if none of the values is null."""
     return "(" + " AND ".join(f"{value} IS NOT NULL" for value in values) + ")"

@@ -12,11 +12,13 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardbook.functions.syntax import quoted
+from wardbook.functions.syntax import number_array, quoted
 from wardbook.session import shuffle_partitions
 
 MAX_RANGES = 16384
 
+_SAMPLES_PER_RANGE = 20
+
 
 def range_count(spark: SparkSession) -> int:
     """A few ranges per shuffle partition, so that hashing them fills the partitions evenly."""
@@ -26,16 +28,17 @@ def range_count(spark: SparkSession) -> int:
 def order_ranges(df: DataFrame, column: str) -> str:
     """SQL for the number of the range that a value of the numeric column falls in.
 
-    The cuts are approximate quantiles, taken now in one pass. They decide only how the work is
-    shared, never a result, and they serve any subset of `df` as well.
+    Like Spark's own range partitioner, this takes its cuts from a sample of bounded size. They
+    decide only how the work is shared, never a result, and they serve any subset of `df` as well.
     """
-    count = range_count(df.sparkSession)
-    shares = [i / count for i in range(1, count)]
-    cuts = sorted(set(df.approxQuantile(column, shares, 0.25 / count)))
+    values = df.selectExpr(f"double({quoted(column)}) AS x").where("x IS NOT NULL")
+    wanted = range_count(df.sparkSession) * _SAMPLES_PER_RANGE
+    drawn = values.sample(wanted / max(values.count(), wanted), seed=0).collect()
+    cuts = sorted({x for (x,) in sorted(drawn)[_SAMPLES_PER_RANGE - 1 :: _SAMPLES_PER_RANGE]})
     if not cuts:
         return "0"
     steps = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
-    cut = f"get(array({', '.join(f'{value!r}D' for value in cuts)}), _passed + _step - 1)"
+    cut = f"get({number_array(cuts, 'double')}, _passed + _step - 1)"
     halve = f"IF(double({quoted(column)}) > {cut}, _passed + _step, _passed)"
     return f"aggregate(array({steps}), 0, (_passed, _step) -> {halve})"
 
@@ -43,7 +46,7 @@ def order_ranges(df: DataFrame, column: str) -> str:
 def rows_before(sizes: Mapping[int, int], part: str) -> str:
     """SQL for the number of rows in all parts below `part`, given each part's size."""
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
-    return f"get(array({', '.join(f'{start}L' for start in starts)}), {part})"
+    return f"get({number_array(starts, 'bigint')}, {part})"
 
 
 def number_rows(df: DataFrame, order: str, name: str, ranges: str | None = None) -> DataFrame:

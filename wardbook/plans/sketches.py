@@ -18,7 +18,10 @@ from wardbook.sources.tables import Source
 HLL_BITS = 15
 
 # A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 4_000
+
+# Every scan task makes a sketch. They are merged in groups first, or one task would get them all.
+_MERGE_GROUP = "spark_partition_id() % 256 AS merge_group"
 
 _QUANTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75, "p99": 0.99}
 
@@ -27,8 +30,12 @@ def monthly_patient_sketches(visits: DataFrame) -> DataFrame:
     """Per month, the number of dated visit rows and a HyperLogLog `sketch` of their patients."""
     columns = ["patient_id", "visit_date"]
     rows = drop_missing(read_typed(visits.select(*columns), VISITS, tested=columns), columns)
-    return rows.groupBy(F.expr(f"{period_start('visit_date', 'month')} AS month")).agg(
-        F.expr("count(*) AS row_count"), F.expr(f"hll_sketch_agg(patient_id, {HLL_BITS}) AS sketch")
+    return (
+        rows.selectExpr("*", f"{period_start('visit_date', 'month')} AS month", _MERGE_GROUP)
+        .groupBy("month", "merge_group")
+        .agg(F.expr("count(*) AS n"), F.expr(f"hll_sketch_agg(patient_id, {HLL_BITS}) AS part"))
+        .groupBy("month")
+        .agg(F.expr("sum(n) AS row_count"), F.expr("hll_union_agg(part) AS sketch"))
     )
 
 
@@ -81,14 +88,19 @@ def approx_frequent_patients(
 ) -> DataFrame:
     """The patients on at least `share` of all payment rows, and none on less than half of it.
 
-    A frequent-items sketch of m counters is off by at most 3.5 / m of the rows. With 20 / share
-    counters, cutting at three quarters of `share` keeps both promises in a single pass.
+    Each group of scan tasks fills one frequent-items sketch and reports its top entries, which are
+    then summed. A sketch of m counters is off by at most 3.5 / m of its rows, and an id outside the
+    top k has at most 1 / k of them. Together that stays under a quarter of `share`, so cutting at
+    three quarters keeps both promises without shuffling the ids.
     """
     rows = drop_missing(Hospital(spark, source).rows(PAYMENTS, "patient_id"), ["patient_id"])
-    top = f"approx_top_k(patient_id, {ceil(2 / share)}, {ceil(20 / share)})"
+    top, counters = ceil(10 / share), ceil(40 / share)
     return (
-        rows.selectExpr("count(*) AS all_rows", f"{top} AS top")
-        .selectExpr("all_rows", "inline(top) AS (patient_id, row_count)")
-        .where(F.col("row_count") >= 0.75 * share * F.col("all_rows"))
-        .drop("all_rows")
+        rows.selectExpr("patient_id", _MERGE_GROUP)
+        .groupBy("merge_group")
+        .agg(F.expr(f"approx_top_k(patient_id, {top}, {counters}) AS entries"))
+        .selectExpr("inline(entries) AS (patient_id, n)")
+        .groupBy("patient_id")
+        .agg(F.expr("sum(n) AS row_count"))
+        .where(F.col("row_count") >= 0.75 * share * rows.count())
     )

@@ -34,3 +34,8 @@ def test_generated_files_load_whole_and_feed_a_report(spark, tmp_path, capsys):
         spark,
     )
     assert [row.position for row in scan_csv(spark, top).collect()] == ["1", "2", "3"]
+
+
+def test_missing_input_ends_with_a_plain_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="monthly_revenue: input not found: no table payments"):
+        cli.main(["monthly_revenue", str(tmp_path)], spark)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
 
 from tests.compare import assert_matches_sql
+from wardbook.operators import skew
 from wardbook.operators.dedup import dedup_keep_first
 from wardbook.operators.joins import lookup_join
 from wardbook.plans import (
@@ -18,10 +20,15 @@ from wardbook.plans import (
     finance_sql,
     operations,
     patients,
+    patients_sql,
     quality,
+    quality_sql,
     repairs,
     samples,
+    wide_table,
+    wide_table_sql,
 )
+from wardbook.plans.loads import database, database_sql
 from wardbook.sources import files
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -84,16 +91,38 @@ def test_hot_key_of_a_lookup_is_split_over_several_tasks(spark, configure):
     assert "skew=true" in plan_of(joined)
 
 
-def test_null_keys_of_a_lookup_scatter_without_adaptive_execution(spark, configure):
+def test_hot_and_null_keys_of_a_lookup_scatter_without_adaptive_execution(spark, configure):
     configure(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
-    facts = spark.range(8000).selectExpr("id AS row_seq", "IF(id = 0, id, NULL) AS k")
-    joined = lookup_join(facts, spark.range(9).selectExpr("nullif(id, 8) AS k", "id AS v"), "k")
-    tasks = joined.selectExpr("spark_partition_id() AS task", "v").groupBy("task")
-    assert max(row[1] for row in tasks.agg({"*": "count"}).collect()) < 1500
+    configure({"spark.sql.shuffle.partitions": "32"})
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS k"
+    facts = spark.range(30_000).selectExpr("id AS row_seq", key)
+    dim = spark.range(30_000).selectExpr("nullif(id, 8) AS k", "id AS v")
+    assert skew.hot_keys(facts, ["k"]) == {"k": [7]}
+
+    joined = lookup_join(facts, dim, "k", hot=[7]).selectExpr("*", "spark_partition_id() AS task")
+    rows = joined.collect()
+    assert len(rows) == 30_000 and all(row.v == row.k for row in rows)
+    assert max(Counter(row.task for row in rows).values()) < 3000
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (wide_table.build_wide_table, wide_table_sql.WIDE_TABLE),
+        (quality.orphan_rows, quality_sql.ORPHAN_ROWS),
+        (patients.shared_phone_groups, patients_sql.SHARED_PHONE_GROUPS),
+        (database.load_report, database_sql.VISIT_LOAD_REPORT),
+    ],
+    ids=["lookups", "orphans", "phones", "load"],
+)
+def test_salting_changes_no_result(spark, messy, monkeypatch, job, statement):
+    monkeypatch.setattr(files, "SMALL_INPUT", 0)
+    monkeypatch.setattr(skew, "HOT_SHARE", 0.001)
+    assert_matches_sql(job(spark, messy), statement, messy)
 
 
 def test_file_with_one_row_group_is_spread_before_it_is_parsed(spark, messy, monkeypatch):
-    monkeypatch.setattr(files, "SMALLEST_FAN_OUT", 0)
+    monkeypatch.setattr(files, "SMALL_INPUT", 0)
     revenue = finance.monthly_revenue(spark, messy)
     has_spare_cores = spark.sparkContext.defaultParallelism >= 4
     assert ("hashpartitioning(row_seq" in plan_of(revenue)) == has_spare_cores

@@ -15,6 +15,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardbook.errors import MissingColumnsError
 from wardbook.plans import (
     capacity,
     dashboard,
@@ -86,26 +87,32 @@ def _how_to_parse(hint: object) -> dict:
     return next(ways[kind] for kind in kinds if kind in ways)
 
 
+def _add_command(commands: argparse.Action, name: str, job: Callable) -> None:
+    text, hints = inspect.getdoc(job), typing.get_type_hints(job)
+    command = commands.add_parser(
+        name,
+        help=text.partition("\n")[0],
+        description=text,
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    for parameter in list(inspect.signature(job).parameters.values())[1:]:
+        how = _how_to_parse(hints[parameter.name])
+        about = _SOURCE_HELP if parameter.name == "source" else None
+        if parameter.default is parameter.empty:
+            command.add_argument(parameter.name, help=about, **how)
+        else:
+            flag = f"--{parameter.name.replace('_', '-')}"
+            about = about or "default: %(default)s"
+            command.add_argument(flag, default=parameter.default, help=about, **how)
+    command.add_argument("--save", metavar="FOLDER", help="write the result instead of showing it")
+    command.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardbook", description="Runs one hospital data job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
-        text = inspect.getdoc(job)
-        command = commands.add_parser(name, help=text.partition("\n")[0], description=text)
-        hints = typing.get_type_hints(job)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            how = _how_to_parse(hints[parameter.name])
-            about = _SOURCE_HELP if parameter.name == "source" else None
-            if parameter.default is parameter.empty:
-                command.add_argument(parameter.name, help=about, **how)
-            else:
-                flag = f"--{parameter.name.replace('_', '-')}"
-                about = about or "default: %(default)s"
-                command.add_argument(flag, default=parameter.default, help=about, **how)
-        command.add_argument(
-            "--save", metavar="FOLDER", help="write the result instead of showing it"
-        )
-        command.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+        _add_command(commands, name, job)
     return parser
 
 
@@ -126,7 +133,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session()
     if arguments.get("source"):
         arguments["source"] = _open(spark, arguments["source"])
-    result = jobs()[job](spark, **arguments)
+    try:
+        result = jobs()[job](spark, **arguments)
+    except (FileNotFoundError, MissingColumnsError) as error:
+        raise SystemExit(f"wardbook {job}: {error}") from error
     if save is None:
         result.show(100, truncate=40)
     elif file_format == "csv":

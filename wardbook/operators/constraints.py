@@ -28,6 +28,7 @@ from wardbook.operators.clean import read_typed
 from wardbook.operators.dedup import new_arrivals
 from wardbook.operators.joins import attach, spread_join
 from wardbook.operators.shape import union_all, with_sql, with_sql_once
+from wardbook.operators.skew import hot_keys
 
 DELIVERED = "delivered"
 FAULTS = "faults"
@@ -159,10 +160,12 @@ def check_foreign_keys(
 
     `parents` holds the `distinct_keys` of every table that `table` refers to; it must have some.
     """
+    hot = hot_keys(df, [field.name for field in table.foreign_keys])
 
     def orphans(field: Field) -> DataFrame:
         children = df.selectExpr(quoted(order), f"{field.name} AS key").where("key IS NOT NULL")
-        return spread_join(children, parents[field.parent], ["key"], "left_anti").selectExpr(
+        lost = spread_join(children, parents[field.parent], ["key"], "left_anti", hot[field.name])
+        return lost.selectExpr(
             quoted(order), f"'{field.given_name}' AS column_name", "key AS value"
         )
 

@@ -13,30 +13,47 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.syntax import all_present, quoted
 from wardbook.model import ROW
+from wardbook.operators.skew import piece_count
 
 
-def spread_join(fact: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An equi-join that stays balanced when one key, or null, holds much of `fact`.
+def spread_join(
+    fact: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot: Sequence = ()
+) -> DataFrame:
+    """An inner, left, semi or anti join that stays balanced when one key holds much of `fact`.
+
+    A salt is added to the join keys, taken from `row_seq` or else from the whole row.
 
-    One column is added to the join keys. Rows with a null key put their `row_seq` there, if they
-    have one, and so scatter. For a hot key, the added column gives both sides an exchange of their
-    own, which adaptive execution needs to split a skewed partition: it cannot split a join that
-    reads straight from an aggregation on the same key, as a de-duplicated table is.
+    - Rows with a null key match nothing, and scatter freely.
+    - Rows whose first key is one of the `hot` values (see `hot_keys`) are spread over all
+      partitions, and only their few partners in `other` are copied to each.
+    - Any other skew is left to adaptive execution. That cannot split a join which reads straight
+      from an aggregation on the same key; the salt gives both sides an exchange of their own.
     """
     is_complete = all_present(map(quoted, keys))
-    scatter = f"xxhash64({ROW})" if ROW in fact.columns else "1L"
-    left = fact.selectExpr("*", f"IF({is_complete}, 0L, {scatter}) AS _spread")
-    right = other.selectExpr("*", f"IF({is_complete}, 0L, 1L) AS _spread")
-    joined = left.join(right, [*keys, "_spread"], how)
+    noise = f"xxhash64({ROW if ROW in fact.columns else '*'})"
+    left = fact.selectExpr("*", f"IF({is_complete}, 0L, {noise}) AS _salt")
+    right = other.selectExpr("*", f"IF({is_complete}, 0L, 1L) AS _salt")
+    if hot:
+        is_hot, salts = F.col(keys[0]).isin(*hot), piece_count(fact.sparkSession)
+        one = F.when(is_hot, F.expr(f"pmod({noise}, {salts})")).otherwise(F.col("_salt"))
+        every = F.when(is_hot, F.expr(f"sequence(0L, {salts - 1})")).otherwise(F.array("_salt"))
+        left, right = left.withColumn("_salt", one), right.withColumn("_salt", F.explode(every))
+    joined = left.join(right, [*keys, "_salt"], how)
     columns = dict.fromkeys([*fact.columns, *joined.columns])
-    return joined.selectExpr(*(quoted(name) for name in columns if name != "_spread"))
+    return joined.selectExpr(*(quoted(name) for name in columns if name != "_salt"))
 
 
 def lookup_join(
-    fact: DataFrame, dim: DataFrame, on: str, columns: Sequence[str] | None = None
+    fact: DataFrame,
+    dim: DataFrame,
+    on: str,
+    columns: Sequence[str] | None = None,
+    hot: Sequence = (),
 ) -> DataFrame:
     """Adds the columns of `dim`, which has one row per key. Facts without a match get nulls."""
-    return spread_join(fact, dim if columns is None else dim.select(on, *columns), [on], "left")
+    return spread_join(
+        fact, dim if columns is None else dim.select(on, *columns), [on], "left", hot
+    )
 
 
 def new_rows_only(df: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,8 +10,9 @@ from wardbook.functions.draws import DEFAULT_SEED, draw_below
 from wardbook.functions.syntax import quoted
 from wardbook.model import ROW
 from wardbook.operators.joins import lookup_join
-from wardbook.operators.ordering import range_count, rows_before
+from wardbook.operators.ordering import rows_before
 from wardbook.operators.shape import with_sql
+from wardbook.operators.skew import hot_keys, piece_count
 from wardbook.sources.scratch import materialize_measuring
 
 
@@ -37,7 +38,7 @@ class KeyPool:
         The leading bits of a hash cut that order into even parts without a look at the data, and
         a key's slot is the same whatever the number of parts.
         """
-        bits = range_count(parent.sparkSession).bit_length()
+        bits = piece_count(parent.sparkSession).bit_length()
         part = f"int(shiftright(xxhash64(key), {64 - bits}) + {1 << bits - 1})"
         window = "OVER (PARTITION BY part ORDER BY xxhash64(key), key)"
         placed = (
@@ -77,10 +78,14 @@ class KeyPool:
 
 
 def flag_orphans(df: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
-    """Adds `flag`: true if the column is not null and not among the distinct parent `keys`."""
+    """Adds `flag`: true if the column is not null and not among the distinct parent `keys`.
+
+    The column is sampled for hot keys first, so `df` should be cheap to read.
+    """
     known = keys.selectExpr(f"key AS {quoted(column)}", "true AS _known")
     is_orphan = f"{quoted(column)} IS NOT NULL AND _known IS NULL AS {quoted(flag)}"
-    return lookup_join(df, known, column).selectExpr("* EXCEPT (_known)", is_orphan)
+    hot = hot_keys(df, [column])[column]
+    return lookup_join(df, known, column, hot=hot).selectExpr("* EXCEPT (_known)", is_orphan)
 
 
 def nullify_orphans(

@@ -9,22 +9,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.syntax import number_array, quoted
-from wardbook.session import shuffle_partitions
-
-MAX_RANGES = 16384
+from wardbook.operators.skew import bounded_sample, piece_count
 
 _SAMPLES_PER_RANGE = 20
 
 
-def range_count(spark: SparkSession) -> int:
-    """A few ranges per shuffle partition, so that hashing them fills the partitions evenly."""
-    return min(4 * shuffle_partitions(spark), MAX_RANGES)
-
-
 def order_ranges(df: DataFrame, column: str) -> str:
     """SQL for the number of the range that a value of the numeric column falls in.
 
@@ -32,11 +25,8 @@ def order_ranges(df: DataFrame, column: str) -> str:
     decide only how the work is shared, never a result, and they serve any subset of `df` as well.
     """
     values = df.selectExpr(f"double({quoted(column)}) AS x").where("x IS NOT NULL")
-    wanted = range_count(df.sparkSession) * _SAMPLES_PER_RANGE
-    drawn = values.sample(wanted / max(values.count(), wanted), seed=0).collect()
-    cuts = sorted({x for (x,) in sorted(drawn)[_SAMPLES_PER_RANGE - 1 :: _SAMPLES_PER_RANGE]})
-    if not cuts:
-        return "0"
+    drawn = bounded_sample(values, piece_count(df.sparkSession) * _SAMPLES_PER_RANGE)
+    cuts = sorted({x for (x,) in sorted(drawn)[::_SAMPLES_PER_RANGE]}) or [0.0]
     steps = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
     cut = f"get({number_array(cuts, 'double')}, _passed + _step - 1)"
     halve = f"IF(double({quoted(column)}) > {cut}, _passed + _step, _passed)"

@@ -1,0 +1,43 @@
+"""Looking at a bounded sample to decide how work is shared. No result ever depends on it."""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from wardbook.session import shuffle_partitions
+from wardbook.sources.files import is_small_scan
+
+# A key is hot from this share of the rows on, so a column has at most a hundred hot keys.
+HOT_SHARE = 0.01
+
+MAX_PIECES = 16384
+
+_SAMPLE_ROWS = 5000
+
+
+def piece_count(spark: SparkSession) -> int:
+    """A few pieces of work per shuffle partition, so that hashing them fills partitions evenly."""
+    return min(4 * shuffle_partitions(spark), MAX_PIECES)
+
+
+def bounded_sample(df: DataFrame, size: int) -> list[Row]:
+    """About `size` random rows, or all if there are fewer."""
+    return df.sample(size / max(df.count(), size), seed=0).collect()
+
+
+def hot_keys(scan: DataFrame, columns: Sequence[str]) -> dict[str, list]:
+    """For each column, the values that a join on it should salt.
+
+    `scan` should be cheap to read: the raw table rather than what has been derived from it. A small
+    one is not looked at, because even its hottest key makes a short task.
+    """
+    rows = [] if is_small_scan(scan) else bounded_sample(scan.select(*columns), _SAMPLE_ROWS)
+
+    def hot(column: str) -> list:
+        counts = Counter(row[column] for row in rows if row[column] is not None)
+        return sorted(key for key, count in counts.items() if count >= HOT_SHARE * _SAMPLE_ROWS)
+
+    return {column: hot(column) for column in columns}

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.measures import mean, money, total
 from wardbook.model import APPOINTMENTS, MEDICAL_RECORDS, MONEY_TOTAL
-from wardbook.operators.joins import lookup_join
 from wardbook.operators.statistics import with_share
 from wardbook.operators.timeseries import resample_monthly_sum
 from wardbook.plans.hospital import Hospital
@@ -106,11 +105,9 @@ def revenue_by_specialization(spark: SparkSession, source: Source) -> DataFrame:
     lead to no specialization are in neither the sums nor the total.
     """
     hospital = Hospital(spark, source)
-    payments = hospital.payments("record_id", "appointment_id")
-    for table, name in ((MEDICAL_RECORDS, "treated_by"), (APPOINTMENTS, "seen_by")):
-        doctors = hospital.entities(table, "doctor_id").withColumnRenamed("doctor_id", name)
-        payments = lookup_join(payments, doctors, *table.key)
-    payments = payments.selectExpr("coalesce(treated_by, seen_by) AS doctor_id", "amount")
-    return _revenue_shares(
-        payments, hospital.doctors("specialization"), "doctor_id", "specialization"
-    )
+    records = hospital.entities(MEDICAL_RECORDS, "doctor_id").toDF("record_id", "treated_by")
+    appointments = hospital.entities(APPOINTMENTS, "doctor_id")
+    payments = hospital.payments_with({"record_id": records, "appointment_id": appointments})
+    payments = payments.selectExpr("coalesce(treated_by, doctor_id) AS doctor_id", "amount")
+    doctors = hospital.doctors("specialization")
+    return _revenue_shares(payments, doctors, "doctor_id", "specialization")

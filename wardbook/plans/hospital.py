@@ -9,7 +9,7 @@ The `valid_` functions only look at one row at a time, so they serve streams too
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +18,9 @@ from wardbook.functions.syntax import literals
 from wardbook.model import BATCH, ROW, Table
 from wardbook.operators.clean import drop_missing, filter_valid, read_typed
 from wardbook.operators.dedup import dedup_keep_first
+from wardbook.operators.joins import lookup_join
 from wardbook.operators.shape import require_columns, with_sql
+from wardbook.operators.skew import hot_keys
 from wardbook.sources.files import fan_out
 from wardbook.sources.tables import Source, open_source
 
@@ -113,6 +115,14 @@ class Hospital:
     def payments(self, *columns: str) -> DataFrame:
         return self.events(model.PAYMENTS, *columns)
 
+    def payments_with(self, lookups: Mapping[str, DataFrame], *columns: str) -> DataFrame:
+        """Clean payments joined, by each named reference, to a table with one row per that id."""
+        payments = self.payments(*lookups, *columns)
+        hot = hot_keys(self.tables[model.PAYMENTS.name], list(lookups))
+        for reference, rows in lookups.items():
+            payments = lookup_join(payments, rows, reference, hot=hot[reference])
+        return payments
+
     def visits(self) -> DataFrame:
         return self.events(model.VISITS)
 

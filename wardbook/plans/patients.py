@@ -12,6 +12,7 @@ from wardbook.operators.clean import drop_missing, filter_valid, filter_valid_ph
 from wardbook.operators.components import connected_components
 from wardbook.operators.constraints import in_range
 from wardbook.operators.joins import count_children, spread_join
+from wardbook.operators.skew import hot_keys
 from wardbook.operators.statistics import grouped_histogram
 from wardbook.plans.hospital import Hospital
 from wardbook.sources.scratch import materialize
@@ -157,7 +158,7 @@ def shared_phone_groups(spark: SparkSession, source: Source, max_sharers: int =
         .agg(F.expr("min(patient_id) AS first_holder"), F.expr("count(*) AS holders"))
         .where(F.col("holders").between(2, max_sharers))
     )
-    links = spread_join(pairs, shared, ["phone"], "inner")
+    links = spread_join(pairs, shared, ["phone"], "inner", hot_keys(pairs, ["phone"])["phone"])
     groups = connected_components(links, "first_holder", "patient_id")
     return (
         pairs.select("patient_id")

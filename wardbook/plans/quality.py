@@ -10,7 +10,6 @@ from wardbook.functions.syntax import literals, stacked
 from wardbook.functions.text import is_phone, normalized, trimmed
 from wardbook.model import BATCH, FEEDS, ID, ROW, TABLES, Table
 from wardbook.operators import clean, constraints, profile
-from wardbook.operators.joins import lookup_join
 from wardbook.operators.keys import distinct_keys
 from wardbook.operators.profile import labelled
 from wardbook.operators.shape import union_all
@@ -182,16 +181,19 @@ def payment_link_consistency(spark: SparkSession, source: Source) -> DataFrame:
     Each of these references has a parent, so no key check would notice them.
     """
     hospital = Hospital(spark, source)
-    linked, pairs = hospital.payments("appointment_id", "record_id", "department_id"), []
-    for link, table, subjects in (
-        ("appointment", model.APPOINTMENTS, ["patient"]),
-        ("record", model.MEDICAL_RECORDS, ["patient", "department"]),
-    ):
-        theirs = {f"{subject}_id": f"{link}_{subject}" for subject in subjects}
-        rows = hospital.entities(table, *theirs).withColumnsRenamed(theirs)
-        linked = lookup_join(linked, rows, *table.key)
-        pairs += [f"'{mismatch}', {ours}, {mismatch}" for ours, mismatch in theirs.items()]
-    compared = stacked(pairs, "mismatch, payment_value, linked_value")
-    return linked.selectExpr("payment_id", compared, "amount").where(
-        "payment_value != linked_value"
+    appointments = hospital.entities(model.APPOINTMENTS, "patient_id")
+    records = hospital.entities(model.MEDICAL_RECORDS, "patient_id", "department_id")
+    lookups = {
+        "appointment_id": appointments.toDF("appointment_id", "appointment_patient"),
+        "record_id": records.toDF("record_id", "record_patient", "record_department"),
+    }
+    pairs = [
+        "'appointment_patient', patient_id, appointment_patient",
+        "'record_patient', patient_id, record_patient",
+        "'record_department', department_id, record_department",
+    ]
+    return (
+        hospital.payments_with(lookups, "department_id")
+        .selectExpr("payment_id", stacked(pairs, "mismatch, payment_value, linked_value"), "amount")
+        .where("payment_value != linked_value")
     )

@@ -10,6 +10,7 @@ from wardbook.model import ID, MONEY, TIME, Field, Table
 from wardbook.operators.clean import read_typed, with_month_key
 from wardbook.operators.joins import lookup_join
 from wardbook.operators.shape import with_sql
+from wardbook.operators.skew import hot_keys
 from wardbook.plans.hospital import Hospital
 from wardbook.sources.csv import read_csv_lenient, split_lines, write_csv
 from wardbook.sources.files import fan_out
@@ -81,17 +82,17 @@ def build_wide_table(spark: SparkSession, source: Source, output: str | None = N
     )
     doctors = hospital.as_given(model.DOCTORS, "gender", "age", "years_of_experience", "salary")
 
-    wide = hospital.payments("record_id", "appointment_id", "department_id")
-    wide = lookup_join(lookup_join(wide, records, "record_id"), appointments, "appointment_id")
+    lookups = {"record_id": records, "appointment_id": appointments, "patient_id": patients}
     wide = with_sql(
-        wide,
+        hospital.payments_with(lookups, "department_id"),
         {
             "doctor_id": "coalesce(treated_by, doctor_id)",
             "department_id": "coalesce(department_id, treated_in)",
         },
     )
-    wide = lookup_join(wide, read_typed(doctors, WIDE), "doctor_id")
-    wide = lookup_join(lookup_join(wide, departments, "department_id"), patients, "patient_id")
+    busiest = hot_keys(hospital.tables[model.MEDICAL_RECORDS.name], ["doctor_id", "department_id"])
+    for key, rows in {"doctor_id": read_typed(doctors, WIDE), "department_id": departments}.items():
+        wide = lookup_join(wide, rows, key, hot=busiest[key])
     wide = wide.select("payment_id", *(name for name in WIDE.columns if name != "notes"))
     wide = materialize(with_month_key(wide, "payment_date"), "wide")
     write_csv(wide, output or scratch_path(spark, "wide-csv"))

@@ -13,6 +13,7 @@ from wardbook.functions.syntax import literal, quoted
 from wardbook.model import Table
 from wardbook.operators.shape import with_sql
 from wardbook.session import concurrently
+from wardbook.sources.files import Location
 from wardbook.sources.frames import report_frame
 
 log = logging.getLogger(__name__)
@@ -32,11 +33,12 @@ def create_tables(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {literal(location)}")
     present = base_tables(spark, database)
     for table in tables:
-        name, home = f"{quoted(database)}.{table.name}", f"{location}/{table.name}"
+        name, home = f"{quoted(database)}.{table.name}", f"{location}/{table.name}/catalog"
         if table.name not in present:
+            Location(spark, home).make_folder()
             spark.sql(
                 f"CREATE TABLE {name} ({table.schema}, {LOAD} int) USING parquet"
-                f" PARTITIONED BY ({LOAD}) LOCATION {literal(home + '/catalog')}"
+                f" PARTITIONED BY ({LOAD}) LOCATION {literal(home)}"
                 f" TBLPROPERTIES ('{_HOME}' = {literal(home)})"
             )
         elif spark.sql(f"SHOW TBLPROPERTIES {name} ('{_HOME}')").first().value != home:

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.model import ROW
 
-# A file smaller than this many bytes is parsed sooner than it is shuffled.
-SMALLEST_FAN_OUT = 8 * 2**20
+# One task gets through this many bytes of input sooner than the work could be shared out.
+SMALL_INPUT = 4 * 2**20
+
+_FEW_FILES = 16
 
 
 class Location:
@@ -78,6 +80,13 @@ class Location:
         draft.move_to(self.text)
 
 
+def is_small_scan(scan: DataFrame) -> bool:
+    """True if the frame reads a few files that are small together."""
+    files = scan.inputFiles()
+    sizes = (Location(scan.sparkSession, unquote(file)).size() for file in files)
+    return 0 < len(files) <= _FEW_FILES and sum(sizes) < SMALL_INPUT
+
+
 def fan_out(scan: DataFrame) -> DataFrame:
     """Spreads rows over all cores if they come from one Parquet file that Spark can barely split.
 
@@ -89,6 +98,6 @@ def fan_out(scan: DataFrame) -> DataFrame:
         return scan
     file = Location(scan.sparkSession, unquote(files[0]))
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if file.size() < SMALLEST_FAN_OUT or 4 * file.row_groups() > cores:
+    if file.size() < SMALL_INPUT or 4 * file.row_groups() > cores:
         return scan
     return scan.repartition(cores, ROW)

@@ -51,7 +51,7 @@ def test_unique_check_sees_stored_keys_and_ignores_nulls(frame):
     repeats = constraints.check_unique(
         rows, ["lower(k)"], existing=frame("k string", [("B",), (None,)])
     )
-    assert_rows(repeats, [(2, 1), (3, 3)])
+    assert_rows(repeats, [(2, 1, False), (3, 3, True)])
 
 
 def test_cell_checks_divide_the_rules_between_them(frame):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -12,9 +13,10 @@ from wardbook.errors import MissingColumnsError
 from wardbook.model import TABLES
 from wardbook.plans import finance
 from wardbook.plans.loads import events, links, single, strict
-from wardbook.plans.loads.database import Database, load_database
+from wardbook.plans.loads.database import POLICIES, Database, load_database
 from wardbook.plans.loads.loaded_table import LoadedTable
 from wardbook.plans.loads.policy import Delivery
+from wardbook.sources.catalog import create_tables
 from wardbook.sources.tables import Folder, read_feed
 
 
@@ -27,6 +29,27 @@ def test_load_agrees_with_brute_force(spark, messy, name, side_by_side):
     side_by_side(check)
 
 
+@pytest.mark.parametrize("name", ["patients", "chronic_diseases", "appointments", "visits"])
+def test_offering_finished_batches_again_inserts_nothing(
+    spark, small, tmp_path, name, side_by_side
+):
+    def check(name):
+        load = partial(single.load_table, spark, small, POLICIES[name], str(tmp_path / name))
+        stored = [tuple(row) for row in load().rows().collect()]
+        reloaded = load(again=True)
+        assert stored and reloaded.report().where("batch_no = 1").count() == 2
+        assert_rows(reloaded.rows(), stored)
+
+    side_by_side(check)
+
+
+def test_catalog_database_is_not_pointed_at_a_second_folder(spark, tmp_path):
+    for _ in range(2):
+        create_tables(spark, "claimed", [TABLES["visits"]], str(tmp_path / "first"))
+    with pytest.raises(ValueError, match="does not show the table"):
+        create_tables(spark, "claimed", [TABLES["visits"]], str(tmp_path / "second"))
+
+
 def verify_database(database: Database, source: dict) -> dict[str, list[dict]]:
     """Checks each repairing load against the stored parents, and returns the stored tables."""
     stored = {name: records(rows) for name, rows in database.tables().items()}

@@ -9,6 +9,7 @@ import csv
 from datetime import date
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -176,6 +177,16 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spar
     assert lasting.exists() and not passing.exists()
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_cluster_gets_neither_local_scratch_nor_an_embedded_database(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(session)
+    with pytest.raises(ValueError, match="JDBC url"):
+        SqlDatabase.embedded(session)
+
+
 def test_folder_lists_its_tables(spark, messy):
     assert set(Folder(spark, messy)) == set(messy_data.LAYOUTS)
     assert len(records(Folder(spark, messy)["doctors"])) == 90

@@ -25,7 +25,7 @@ from wardbook.functions.text import folded, is_phone
 from wardbook.functions.values import is_oversize
 from wardbook.model import ID, ROW, Field, Table
 from wardbook.operators.clean import read_typed
-from wardbook.operators.dedup import new_arrivals
+from wardbook.operators.dedup import IS_STORED, new_arrivals
 from wardbook.operators.joins import attach, spread_join
 from wardbook.operators.shape import union_all, with_sql, with_sql_once
 from wardbook.operators.skew import hot_keys
@@ -129,8 +129,8 @@ def check_unique(
 ) -> DataFrame:
     """The rows whose key, given as SQL expressions, is in `existing` or in an earlier row.
 
-    Returns `order` and the `carry` columns, and the same of the key's first row in `df` under the
-    prefix `first_`. A key with a null part repeats nothing.
+    Returns `order` and the `carry` columns, the same of the key's first row in `df` under the
+    prefix `first_`, and `is_stored`. A key with a null part repeats nothing.
     """
     names = [f"_key{i}" for i in range(len(keys))]
     keyed = [f"{key} AS {name}" for key, name in zip(keys, names)]
@@ -142,14 +142,14 @@ def check_unique(
         .agg(
             *(F.min_by(name, order).alias(f"first_{name}") for name in kept),
             F.expr("count(*) AS _holders"),
-            F.expr(f"bool_or({quoted(order)} IS NULL) AS _stored"),
+            F.expr(f"bool_or({quoted(order)} IS NULL) AS {IS_STORED}"),
         )
         .where("_holders > 1")
     )
     return (
         spread_join(rows, contested, names, "inner")
-        .where(f"_stored OR {quoted(order)} != {quoted('first_' + order)}")
-        .drop(*names, "_holders", "_stored")
+        .where(f"{IS_STORED} OR {quoted(order)} != {quoted('first_' + order)}")
+        .drop(*names, "_holders")
     )
 
 

@@ -11,20 +11,15 @@ from wardbook.functions.values import read_double
 from wardbook.model import BATCH, ROW
 from wardbook.operators.clean import clean_phones, drop_missing, filter_valid_phones, read_typed
 from wardbook.operators.collisions import fill_unique_phones, redraw_pair_collisions
-from wardbook.operators.constraints import DELIVERED
-from wardbook.operators.dedup import (
-    IS_STORED,
-    dedup_keep_first,
-    dedup_known_keys,
-    first_arrivals,
-    new_arrivals,
-)
+from wardbook.operators.constraints import DELIVERED, check_unique
+from wardbook.operators.dedup import IS_STORED, dedup_keep_first, dedup_known_keys, new_arrivals
 from wardbook.operators.joins import new_rows_only
 from wardbook.operators.ordering import order_ranges
 from wardbook.operators.repair import impute_numeric
 from wardbook.operators.shape import with_sql
 from wardbook.operators.suffixes import suffix_duplicates
 from wardbook.plans.loads.policy import (
+    BATCHES_PER_PASS,
     BREAKS_A_RULE,
     REJECTED,
     Batch,
@@ -79,8 +74,8 @@ def decide_assignments(batch: Batch) -> DataFrame:
 def decide_doctor_phones(batch: Batch) -> DataFrame:
     """Keeps the last eleven digits, and makes up a number where that fails or collides."""
     pair = owner, phone = batch.table.key
-    rows = clean_phones(drop_missing(batch.rows.drop(BATCH), [owner]), phone)
-    rows = batch.relinked(dedup_known_keys(rows, pair))
+    rows = clean_phones(drop_missing(batch.rows, [owner]), phone)
+    rows = batch.relinked(dedup_known_keys(rows, [BATCH, *pair]).drop(BATCH))
     rows = fill_unique_phones(rows, batch.stored, owner, phone, seed=batch.seed)
     rows = batch.annotated(rows.selectExpr("*", "true AS is_first")).selectExpr(
         "*",
@@ -93,15 +88,16 @@ def decide_doctor_phones(batch: Batch) -> DataFrame:
 def decide_patient_phones(batch: Batch) -> DataFrame:
     """Keeps only numbers of exactly eleven digits, skips stored pairs and redraws patients."""
     pair = owner, phone = batch.table.key
-    valid = filter_valid_phones(drop_missing(batch.rows.drop(BATCH), [owner]), phone)
-    rows = batch.relinked(first_arrivals(valid, batch.stored, pair))
-    free = new_arrivals(rows, batch.stored, pair, among=f"NOT {IS_STORED}")
+    valid = filter_valid_phones(drop_missing(batch.rows, [owner]), phone)
+    firsts = dedup_keep_first(valid, [BATCH, *pair])
+    repeats = check_unique(batch.relinked(firsts), pair, existing=batch.stored, carry=[BATCH])
+    repeats = repeats.selectExpr(ROW, f"{IS_STORED} OR first_{BATCH} < {BATCH} AS came_before")
     return batch.decide(
-        batch.annotated(rows, mark(free, "is_free")),
-        dropped_if(f"{IS_STORED} IS NULL"),
-        skipped_if(IS_STORED),
+        batch.annotated(mark(firsts, "is_first"), repeats, batch.relinks),
+        dropped_if("is_first IS NULL"),
+        skipped_if(f"came_before AND NOT {repaired(owner)}"),
         unreplaceable(owner),
-        duplicate_if("is_free IS NULL"),
+        duplicate_if("came_before IS NOT NULL"),
     )
 
 
@@ -165,6 +161,7 @@ DOCTOR_PHONES = Policy(
     decide_doctor_phones,
     redraws=("doctor_id",),
     notes=(_unknown("doctor"), Note("cleaned_phone", "string", "cleaned_phone", after="doctor_id")),
+    batches_per_pass=BATCHES_PER_PASS,
 )
 
 PATIENT_PHONES = Policy(
@@ -173,6 +170,7 @@ PATIENT_PHONES = Policy(
     redraws=("patient_id",),
     notes=(_unknown("patient"),),
     reports_refused=True,
+    batches_per_pass=BATCHES_PER_PASS,
 )
 
 DOCTOR_WORKPLACES = Policy(

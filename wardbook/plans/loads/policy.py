@@ -38,6 +38,9 @@ REJECTED = "rejected"
 ABORTED = "aborted"
 OUTCOMES = (INSERTED, DROPPED, SKIPPED, REJECTED, ABORTED)
 
+# How many waiting batches share a job and a commit, where a policy can decide them together.
+BATCHES_PER_PASS = 16
+
 
 def repaired(column: str) -> str:
     """Name of the flag that marks the rows in which a load replaced the column's value."""
@@ -167,8 +170,8 @@ class Policy:
         redraws: References that get a drawn parent if unknown, or if optional and null.
         clears: References that become null if unknown.
         reports_refused: Skipped and rejected rows keep their cleaned values in the outcome list.
-        batches_per_pass: More than 1 where outcomes don't depend on where a batch ends, so that
-            several waiting batches can share one job and one commit.
+        batches_per_pass: More than 1 if `decide` gives several batches at once the outcomes that
+            they would get one after the other.
     """
 
     table: Table

@@ -13,12 +13,19 @@ from wardbook.operators.clean import domain_violations, read_typed
 from wardbook.operators.constraints import DELIVERED, broken_rule, quarantine
 from wardbook.operators.sampling import preview_rows
 from wardbook.operators.shape import union_all
-from wardbook.plans.loads.policy import ABORTED, BREAKS_A_RULE, Batch, Case, Policy, verdict
+from wardbook.plans.loads.policy import (
+    ABORTED,
+    BATCHES_PER_PASS,
+    BREAKS_A_RULE,
+    Batch,
+    Case,
+    Policy,
+    verdict,
+)
 from wardbook.sources.tables import in_batches
 
 log = logging.getLogger(__name__)
 
-BATCHES_PER_PASS = 16
 LOGGED_VALUES = 20
 
 # The reason given to the rows of an aborted batch that are not themselves the cause.

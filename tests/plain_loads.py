@@ -215,9 +215,7 @@ def payments(rows: list[dict], world: World) -> Verdicts:
 def doctor_departments(rows: list[dict], world: World) -> Verdicts:
     pair = ("doctor_id", "department_id")
     doctors, wards = (world.known[column] for column in pair)
-    rows, before = _firsts(
-        _having(rows, *pair), lambda r: (r[pair[0]], r[pair[1]])
-    ), world.held(*pair)
+    rows, before = _firsts(_having(rows, *pair), itemgetter(*pair)), world.held(*pair)
     given = [tuple(world.answer(row, column) for column in pair) for row in rows]
     inserted = [chosen for chosen in given if chosen != (None, None)]
     after = before | set(inserted)

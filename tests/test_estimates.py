@@ -50,9 +50,8 @@ def test_distinct_patients_are_within_five_percent(spark, folder, tmp_path):
     for ours, (period, rows, patients) in zip(found, tuples(run_sql(exact, folder)), strict=True):
         assert ours[:2] == (period, rows)
         assert abs(ours.patients - patients) <= max(2, 0.05 * patients)
-    assert sorted(
-        sketches.patients_per_period(spark.read.parquet(str(tmp_path / "kept"))).collect()
-    ) == found
+    kept = spark.read.parquet(str(tmp_path / "kept"))
+    assert sorted(sketches.patients_per_period(kept).collect()) == found
 
 
 def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, folder):
@@ -176,7 +175,6 @@ def test_every_later_record_gets_an_estimate_that_ignores_later_costs(spark, mes
     later = run_sql(f"SELECT record_id FROM {hospital_sql.RECORDS} WHERE batch_no > 1", messy)
     found = estimates(rows)
     assert found.keys() == set(later["record_id"].to_pylist()) and min(found.values()) > 0
-    assert estimates(
-        rows.withColumn("prescription_cost", F.expr("IF(batch_no = 1, prescription_cost, '1')"))
-    ) == found
+    other_costs = F.expr("IF(batch_no = 1, prescription_cost, '1')")
+    assert estimates(rows.withColumn("prescription_cost", other_costs)) == found
     assert set(estimates(rows.where("batch_no > 1")).values()) == {0.0}

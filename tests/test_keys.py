@@ -38,9 +38,8 @@ def test_first_row_wins_with_its_own_nulls(frame):
 
 def test_alternate_keys_are_tested_in_order(frame):
     batch = [(1, 1, "Gout"), (2, 2, "Gout"), (3, 3, "gout"), (4, 4, "FLU"), (5, 5, "GOUT")]
-    rows, stored = frame("row_seq long, id long, name string", batch), frame(
-        "id long, name string", [(1, "Flu")]
-    )
+    rows = frame("row_seq long, id long, name string", batch)
+    stored = frame("id long, name string", [(1, "Flu")])
     assert_rows(dedup.dedup_alternate_keys(rows, stored, "id", "name"), [(3, 3, "gout")])
 
 
@@ -163,9 +162,8 @@ def assert_suffixes_match_a_plain_walk(frame, stored, arriving):
         (place, parent, None if None in (parent, name) else free_name(name, taken[parent]))
         for place, parent, name in rows
     ]
-    df, existing = frame("row_seq long, p long, name string", rows), frame(
-        "p long, name string", stored
-    )
+    df = frame("row_seq long, p long, name string", rows)
+    existing = frame("p long, name string", stored)
     assert_rows(suffix_duplicates(df.repartition(3), existing, "p", "name"), expected)
 
 

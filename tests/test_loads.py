@@ -17,7 +17,7 @@ from wardbook.plans.loads.database import POLICIES, Database, load_database
 from wardbook.plans.loads.loaded_table import LoadedTable
 from wardbook.plans.loads.policy import Delivery
 from wardbook.sources.catalog import create_tables
-from wardbook.sources.tables import Folder, read_feed
+from wardbook.sources.tables import Folder, batch_sizes, read_feed
 
 
 @pytest.mark.parametrize("name", plain_loads.LOADS)
@@ -113,7 +113,7 @@ def test_interrupted_payment_load_equals_an_uninterrupted_one(spark, small):
     assert_rows(single.resume_payment_load(spark, small), expected)
 
 
-def test_prepared_batch_is_invisible_and_a_stale_one_is_refused(spark, messy, tmp_path):
+def test_prepared_batch_is_invisible_and_a_stale_one_is_refused(spark, messy, tmp_path, caplog):
     tables = Folder(spark, messy)
     feed = read_feed(tables, events.VISITS.table)
     parents = single.find_parents(spark, tables, events.VISITS)
@@ -121,11 +121,12 @@ def test_prepared_batch_is_invisible_and_a_stale_one_is_refused(spark, messy, tm
 
     prepared = first.prepare(Delivery.of(events.VISITS, feed, parents, seed=1), [1])
     assert second.rows().count() == second.refused().count() == second.report().count() == 0
-    assert second.pending([1, 2]) == [1, 2]
+    assert second.pending(batch_sizes(feed)) == [1, 2, 4]
 
     first.commit(prepared)
     assert second.rows().count() == second.report().first().inserted > 0
-    assert second.pending([1, 2]) == [2]
+    assert second.pending(batch_sizes(feed)) == [2, 4] and "changed" not in caplog.text
+    assert second.pending({1: 5}) == [] and "batches [1] changed" in caplog.text
     with pytest.raises(FileExistsError):
         second.commit(prepared)
 

@@ -33,9 +33,8 @@ def _contest(
     keeper = f"coalesce(min(IF({yields}, NULL, {row})), min({row})) AS {row}"
     claimed = df.where(all_present(map(quoted, pair))).groupBy(*pair).agg(F.expr(keeper))
     keepers = new_rows_only(claimed, existing, pair).selectExpr(row, "true AS _keeps")
-    marked = attach(df, keepers, order=order).selectExpr(
-        "*", f"{needs} AND _keeps IS NULL AS _loses"
-    )
+    loses = f"{needs} AND _keeps IS NULL AS _loses"
+    marked = attach(df, keepers, order=order).selectExpr("*", loses)
     rows, found = materialize_measuring(marked, "pairs", losers="count_if(_loses)")
     taken = rows.where("_keeps").select(*pair).unionByName(existing.select(*pair))
     return rows, taken, found["losers"]
@@ -68,25 +67,17 @@ def redraw_pair_collisions(
     if not losers:
         return rows.select(*df.columns)
 
-    lefts, rights = pools[left], pools[right]
+    rights = pools[right]
     taken = rights.with_slot(taken, right, "slot").where("slot IS NOT NULL").drop(right)
     drawn, unserved = draw_free_slots(
         rows.where("_loses"), taken, [left], order, rights.size, seed, right
     )
     moved = drawn.where("slot IS NOT NULL")
     if unserved:
-        taken = lefts.with_slot(taken.unionByName(moved.drop(order)), left, "_line")
-        anywhere, _ = draw_free_slots(
-            drawn.where("slot IS NULL").selectExpr("0 AS _grid", quoted(order)),
-            taken.dropna().selectExpr("0 AS _grid", f"_line * {rights.size} + slot AS slot"),
-            ["_grid"],
-            order,
-            lefts.size * rights.size,
-            seed,
-            left,
-        )
-        anywhere = lefts.with_key(anywhere.drop("_grid"), f"slot DIV {rights.size}", left)
-        moved = moved.unionByName(with_sql(anywhere, {"slot": f"slot % {rights.size}"}))
+        taken = taken.unionByName(moved.drop(order))
+        crowded_out = drawn.where("slot IS NULL")
+        elsewhere = _move_anywhere(crowded_out, taken, left, pools[left], rights.size, order, seed)
+        moved = moved.unionByName(elsewhere)
 
     moved = rights.with_key(moved, "slot", "_right").withColumnRenamed(left, "_left")
     replaced = {
@@ -97,6 +88,18 @@ def redraw_pair_collisions(
     return with_sql(rows, replaced).select(*df.columns)
 
 
+def _move_anywhere(
+    rows: DataFrame, taken: DataFrame, left: str, lefts: KeyPool, width: int, order: str, seed: int
+) -> DataFrame:
+    """Draws a new `left` key and `slot` together, by taking all pairs as the slots of one group."""
+    lines = lefts.with_slot(taken, left, "_line").where("_line IS NOT NULL")
+    cells = lines.selectExpr("0 AS _grid", f"_line * {width} + slot AS slot")
+    requests = rows.selectExpr("0 AS _grid", quoted(order))
+    drawn, _ = draw_free_slots(requests, cells, ["_grid"], order, lefts.size * width, seed, left)
+    placed = lefts.with_key(drawn.drop("_grid"), f"slot DIV {width}", left)
+    return with_sql(placed, {"slot": f"slot % {width}"})
+
+
 def fill_unique_phones(
     df: DataFrame,
     existing: DataFrame,

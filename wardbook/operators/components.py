@@ -39,10 +39,8 @@ def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame
 
 
 def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    distinct = edges.where("a != b").selectExpr(
-        "least(a, b) AS a", "greatest(a, b) AS b"
-    ).distinct()
-    stored, found = materialize_measuring(distinct, "edges", edges="count(*)")
+    ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    stored, found = materialize_measuring(ordered.distinct(), "edges", edges="count(*)")
     return stored, found["edges"]
 
 

@@ -39,14 +39,13 @@ def rows_before(sizes: Mapping[int, int], part: str) -> str:
     return f"get({number_array(starts, 'bigint')}, {part})"
 
 
-def number_rows(df: DataFrame, order: str, name: str, ranges: str | None = None) -> DataFrame:
+def number_rows(df: DataFrame, order: str, name: str) -> DataFrame:
     """Numbers all rows from 1 without gaps, by a unique numeric column."""
-    ranged = df.selectExpr("*", f"{ranges or order_ranges(df, order)} AS _range")
+    ranged = df.selectExpr("*", f"{order_ranges(df, order)} AS _range")
     sizes = dict(ranged.groupBy("_range").count().collect())
     place = f"row_number() OVER (PARTITION BY _range ORDER BY {quoted(order)})"
-    return ranged.withColumn(
-        name, F.expr(f"{rows_before(sizes, '_range')} + {place}")
-    ).drop("_range")
+    number = F.expr(f"{rows_before(sizes, '_range')} + {place}")
+    return ranged.withColumn(name, number).drop("_range")
 
 
 def total_before(

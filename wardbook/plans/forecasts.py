@@ -68,17 +68,13 @@ def forecast_daily_visits(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     week = "OVER (PARTITION BY phase)"
-    change = " / ".join(
-        f"(sum({name}) {week} + {_DAMPING_VISITS})" for name in (
-            "coming_last_year", "recent_last_year"
-        )
-    )
-    season = f"IF(max(oldest) {week} >= {_YEAR + HORIZON_DAYS - 7}, {change}, 1)"
+    level = f"sum(recent) {week} / {HORIZON_DAYS}"
     weight = f"coalesce(try_divide(typical, avg(typical) {week}), 0)"
+    after = f"sum(coming_last_year) {week} + {_DAMPING_VISITS}"
+    before = f"sum(recent_last_year) {week} + {_DAMPING_VISITS}"
+    season = f"IF(max(oldest) {week} >= {_YEAR + HORIZON_DAYS - 7}, ({after}) / ({before}), 1)"
     return (
-        weekdays.selectExpr(
-            "*", f"sum(recent) {week} / {HORIZON_DAYS} * {weight} * {season} AS forecast"
-        )
+        weekdays.selectExpr("*", f"{level} * {weight} * {season} AS forecast")
         .selectExpr("*", f"explode(sequence(first_ahead, {HORIZON_DAYS}, 7)) AS ahead")
         .selectExpr(f"date_add({last}, ahead - hidden) AS visit_date", "phase", "forecast")
         .join(series, "visit_date", "left")

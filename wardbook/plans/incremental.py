@@ -16,13 +16,13 @@ from wardbook.operators.joins import new_rows_only
 from wardbook.plans.hospital import valid_events
 from wardbook.sources.commits import VERSION, AppendTable, MergeTable
 from wardbook.sources.scratch import scratch_path
-from wardbook.sources.tables import Source, batch_numbers, open_source
+from wardbook.sources.tables import Source, batch_sizes, open_source
 
 
 def _valid_payments_by_batch(spark: SparkSession, source: Source) -> dict[int, DataFrame]:
     payments = open_source(spark, source)[PAYMENTS.name]
     valid = valid_events(payments, PAYMENTS)
-    return {number: valid.where(F.col(BATCH) == number) for number in batch_numbers(payments)}
+    return {number: valid.where(F.col(BATCH) == number) for number in batch_sizes(payments)}
 
 
 def refresh_monthly_revenue(

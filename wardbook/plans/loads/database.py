@@ -23,7 +23,7 @@ from wardbook.session import submit
 from wardbook.sources.catalog import LOAD, add_loads, create_tables
 from wardbook.sources.files import Location
 from wardbook.sources.scratch import scratch_path, scratch_scope
-from wardbook.sources.tables import Source, batch_numbers, in_batches, open_source, read_feed
+from wardbook.sources.tables import Source, batch_sizes, in_batches, open_source, read_feed
 
 POLICIES = {
     policy.table.name: policy
@@ -70,7 +70,7 @@ class Database:
         def load_one(loaded: LoadedTable) -> KeyPool | None:
             name, parent_names = loaded.table.name, loaded.table.parents
             feed = read_feed(tables, loaded.table)
-            batches = loaded.pending(batch_numbers(feed))
+            batches = loaded.pending(batch_sizes(feed))
             pools = {n: pool for n in parent_names if (pool := finished[n].result())}
             stored = {n: self.loaded[n].rows() for n in parent_names}
             if batches:

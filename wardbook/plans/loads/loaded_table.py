@@ -8,7 +8,7 @@ so the three always agree and a stop at any moment leaves no trace of a half-loa
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,10 +60,13 @@ class LoadedTable:
             self.commit(commits[-1])
         return self._report(commits)
 
-    def pending(self, batches: Iterable[int]) -> list[int]:
-        """Those of the batches that no commit has dealt with."""
-        done = {line[BATCH] for commit in self._log.commits() for line in commit["report"]}
-        return [number for number in batches if number not in done]
+    def pending(self, sizes: Mapping[int, int]) -> list[int]:
+        """Of the batches with these row counts, those that no commit has dealt with."""
+        lines = (line for commit in self._log.commits() for line in commit["report"])
+        done = {line[BATCH]: line["rows_read"] for line in lines}
+        if changed := [number for number, size in sizes.items() if done.get(number, size) != size]:
+            log.warning("%s batches %s changed after they were loaded", self.table.name, changed)
+        return [number for number in sizes if number not in done]
 
     def prepare(self, delivery: Delivery, batches: Sequence[int]) -> dict:
         """Decides and writes the rows of one pass, which stay invisible until `commit`."""

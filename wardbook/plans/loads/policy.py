@@ -27,6 +27,7 @@ from wardbook.operators.constraints import FAULTS, with_delivered, with_faults
 from wardbook.operators.joins import attach
 from wardbook.operators.keys import KeyPool, nullify_orphans, remap_orphans
 from wardbook.operators.shape import union_all
+from wardbook.session import concurrently
 from wardbook.sources.files import fan_out
 from wardbook.sources.scratch import materialize
 from wardbook.sources.tables import in_batches
@@ -227,7 +228,7 @@ class Delivery:
         columns = (*policy.redraws, *policy.clears)
         if not columns:
             return cls(policy, rows, parents, None, seed)
-        relinks = union_all(map(exceptions, columns))
+        relinks = union_all(concurrently(rows.sparkSession, exceptions, columns))
         if len(columns) > 1:
             merged = (F.expr(f"max({c}) AS {c}") for c in relinks.columns if c not in (ROW, BATCH))
             relinks = relinks.groupBy(ROW, BATCH).agg(*merged)

@@ -26,7 +26,7 @@ from wardbook.plans.loads.loaded_table import LoadedTable
 from wardbook.plans.loads.policy import INSERTED, Delivery, Parents, Policy
 from wardbook.session import concurrently
 from wardbook.sources.scratch import scratch_path, scratch_scope
-from wardbook.sources.tables import Source, batch_numbers, in_batches, open_source, read_feed
+from wardbook.sources.tables import Source, batch_sizes, in_batches, open_source, read_feed
 
 # What a refused appointment's outcome is called for each kind of fault, the gravest first.
 _REFUSALS = {
@@ -87,8 +87,8 @@ def load_table(
     """
     tables = open_source(spark, source)
     loaded = LoadedTable(spark, policy, target or scratch_path(spark, policy.table.name))
-    delivered = batch_numbers(read_feed(tables, policy.table))
-    if batches := delivered if again else loaded.pending(delivered):
+    delivered = batch_sizes(read_feed(tables, policy.table))
+    if batches := list(delivered) if again else loaded.pending(delivered):
         with delivery_of(spark, tables, policy, batches, seed) as delivery:
             loaded.load(delivery, batches)
     return loaded
@@ -208,14 +208,15 @@ def resume_payment_load(spark: SparkSession, source: Source, seed: int = DEFAULT
     state alone, and then offered every batch once more, which must insert nothing.
     """
     policy, target = events.PAYMENTS, scratch_path(spark, "payments")
-    if batches := batch_numbers(read_feed(open_source(spark, source), policy.table)):
+    sizes = batch_sizes(read_feed(open_source(spark, source), policy.table))
+    if batches := list(sizes):
         with delivery_of(spark, source, policy, batches, seed) as delivery:
             stopped = LoadedTable(spark, policy, target)
             stopped.load(delivery, batches[:-1])
             stopped.prepare(delivery, batches[-1:])
         with delivery_of(spark, source, policy, batches, seed) as delivery:
             restarted = LoadedTable(spark, policy, target)
-            restarted.load(delivery, restarted.pending(batches))
+            restarted.load(delivery, restarted.pending(sizes))
             replay = restarted.load(delivery, batches)
         if not replay.where(f"{INSERTED} > 0").isEmpty():
             raise RuntimeError("replaying finished payment batches inserted rows")

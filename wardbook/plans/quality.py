@@ -14,6 +14,7 @@ from wardbook.operators.keys import distinct_keys
 from wardbook.operators.profile import labelled
 from wardbook.operators.shape import union_all
 from wardbook.plans.hospital import Hospital
+from wardbook.session import concurrently
 from wardbook.sources.scratch import save_parquet, scratch_path
 from wardbook.sources.tables import Source, open_source, read_feed, table_names
 
@@ -150,7 +151,8 @@ def orphan_rows(spark: SparkSession, source: Source) -> DataFrame:
     def orphans(table: Table) -> DataFrame:
         return constraints.check_foreign_keys(read_feed(tables, table), table, parents)
 
-    return labelled({name: orphans(table) for name, table in _CHILDREN.items()}, "child")
+    found = concurrently(spark, orphans, _CHILDREN.values())
+    return labelled(dict(zip(_CHILDREN, found)), "child")
 
 
 def check_foreign_keys(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -128,9 +128,9 @@ def read_feed(tables: Mapping[str, DataFrame], table: Table) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()))
 
 
-def batch_numbers(rows: DataFrame) -> list[int]:
-    """The numbers of the delivered files, ascending."""
-    return sorted(row[0] for row in rows.select(BATCH).distinct().collect())
+def batch_sizes(rows: DataFrame) -> dict[int, int]:
+    """The number of rows in each delivered file, by ascending batch number."""
+    return dict(sorted(rows.groupBy(BATCH).count().collect()))
 
 
 def in_batches(numbers: Iterable[int]) -> str:

@@ -8,10 +8,13 @@ one before, and a chain of n nodes takes O(log n) passes. See Boegeholz, Brand a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.joins import lookup_join
+from wardbook.operators.skew import hot_keys
 from wardbook.sources.scratch import materialize, materialize_measuring
 
 _JOINS_PER_PLAN = 6
@@ -19,23 +22,25 @@ _JOINS_PER_PLAN = 6
 
 def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame:
     """For each `node` with an edge to another: its `component`'s smallest node, and its `size`."""
-    graph, remaining = _store_edges(edges.select(F.col(first).alias("a"), F.col(second).alias("b")))
+    graph, remaining = _store_edges(edges.select(first, second).toDF("a", "b"))
     # Ranking by id first collapses, in one pass, every star that is drawn from its smallest node.
     levels = [_leaders(graph, "other")]
     while remaining:
-        graph, remaining = _store_edges(_relabel(_relabel(graph, "a", levels[-1]), "b", levels[-1]))
+        for end, hot in hot_keys(graph, ["a", "b"]).items():
+            graph = _relabel(graph, end, levels[-1], hot)
+        graph, remaining = _store_edges(graph)
         if remaining:
             levels.append(_leaders(graph, f"xxhash64({len(levels)}, other)"))
 
     labels = levels.pop()
     while levels:
-        labels = _relabel(levels.pop(), "leader", labels)
         if len(levels) % _JOINS_PER_PLAN == 0:
             labels = materialize(labels, "labels")
-    groups = labels.groupBy("leader").agg(
-        F.expr("min(node) AS component"), F.expr("count(*) AS size")
-    )
-    return lookup_join(labels, groups, "leader").drop("leader")
+        labels = _relabel(levels.pop(), "leader", labels)
+    labels = materialize(labels, "labels")
+    totals = F.expr("min(node) AS component"), F.expr("count(*) AS size")
+    groups, giants = labels.groupBy("leader").agg(*totals), hot_keys(labels, ["leader"])["leader"]
+    return lookup_join(labels, groups, "leader", hot=giants).drop("leader")
 
 
 def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -50,7 +55,7 @@ def _leaders(graph: DataFrame, rank: str) -> DataFrame:
     return choices.groupBy("node").agg(F.expr(f"min_by(other, {rank}) AS leader"))
 
 
-def _relabel(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _relabel(df: DataFrame, column: str, leaders: DataFrame, hot: Sequence = ()) -> DataFrame:
     """Replaces the nodes in a column by their leaders, where they have one."""
-    joined = lookup_join(df, leaders.selectExpr(f"node AS {column}", "leader AS _new"), column)
+    joined = lookup_join(df, leaders.toDF(column, "_new"), column, hot=hot)
     return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")

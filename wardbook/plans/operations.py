@@ -14,6 +14,7 @@ from wardbook.model import DOCTOR_DEPARTMENTS, MEDICAL_RECORDS
 from wardbook.operators.clean import drop_missing, filter_valid
 from wardbook.operators.joins import count_children, spread_join
 from wardbook.operators.ordering import order_ranges, with_previous
+from wardbook.operators.skew import hot_keys
 from wardbook.operators.timeseries import resample_daily_count
 from wardbook.plans.hospital import Hospital
 from wardbook.sources.tables import Source
@@ -67,13 +68,15 @@ def patient_flow(spark: SparkSession, source: Source) -> DataFrame:
     """
     hospital = Hospital(spark, source)
     names = drop_missing(hospital.departments("department_name"), ["department_name"])
-    records = spread_join(hospital.records(), names, ["department_id"], "inner")
-    ranges = order_ranges(hospital.rows(MEDICAL_RECORDS, "record_id"), "record_id")
+    raw = hospital.rows(MEDICAL_RECORDS, "record_id", "department_id")
+    busiest = hot_keys(raw, ["department_id"])["department_id"]
     steps = with_previous(
-        records, ["patient_id"], "record_date", "record_id", [
-            "department_name",
-            "record_date",
-        ], ranges
+        spread_join(hospital.records(), names, ["department_id"], "inner", busiest),
+        by=["patient_id"],
+        day="record_date",
+        order="record_id",
+        columns=["department_name", "record_date"],
+        ranges=order_ranges(raw, "record_id"),
     )
     share = percent("moves", "sum(moves) OVER (PARTITION BY from_department)")
     return (

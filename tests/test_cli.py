@@ -6,8 +6,13 @@ import pytest
 
 from tests.compare import records
 from wardbook import cli
+from wardbook.model import TABLES
+from wardbook.plans.exchange import copy_to_sql_database
 from wardbook.plans.synthetic import DISEASES
 from wardbook.sources.csv import scan_csv
+from wardbook.sources.jdbc import SqlDatabase
+
+GENERATED_SIZES = dict.fromkeys(TABLES, 200) | {"chronic_diseases": len(DISEASES)}
 
 
 def test_every_job_has_a_help_page(capsys):
@@ -19,21 +24,36 @@ def test_every_job_has_a_help_page(capsys):
         assert "--save" in capsys.readouterr().out
 
 
-def test_generated_files_load_whole_and_feed_a_report(spark, tmp_path, capsys):
-    files, audit, top = (str(tmp_path / name) for name in ("files", "audit", "top"))
-    cli.main(["generate_hospital", files, "--rows", "200"], spark)
-    assert "department_equipment" in capsys.readouterr().out
+@pytest.fixture(scope="module")
+def generated(spark, tmp_path_factory):
+    """A folder with 200 generated rows a table, loaded into the catalog database `generated`."""
+    folder = tmp_path_factory.mktemp("generated")
+    cli.main(["generate_hospital", f"{folder}/files", "--rows", "200"], spark)
+    target = ["--target", f"{folder}/database", "--database", "generated"]
+    cli.main(["load_database", f"{folder}/files", *target, "--save", f"{folder}/audit"], spark)
+    return folder
+
+
+def test_generated_files_load_whole_and_feed_a_report(spark, generated, tmp_path):
+    audit = records(spark.read.parquet(f"{generated}/audit"))
+    assert {row["table_name"]: row["rows_stored"] for row in audit} == GENERATED_SIZES
+
+    options = ["--k", "3", "--save", str(tmp_path / "top"), "--format", "csv"]
+    cli.main(["top_rated_doctors", "catalog:generated", *options], spark)
+    top = scan_csv(spark, str(tmp_path / "top")).collect()
+    assert [row.position for row in top] == ["1", "2", "3"]
+
 
-    target = ["--target", str(tmp_path / "database"), "--database", "generated"]
-    cli.main(["load_database", files, *target, "--save", audit], spark)
-    stored = {row["table_name"]: row["rows_stored"] for row in records(spark.read.parquet(audit))}
-    assert stored == dict.fromkeys(stored, 200) | {"chronic_diseases": len(DISEASES)}
+def test_copy_in_an_sql_database_gives_the_same_report(spark, generated, capsys):
+    url = SqlDatabase.embedded(spark).url
+    added = copy_to_sql_database(spark, f"{generated}/database", url)
+    assert dict(added.collect()) == GENERATED_SIZES
 
-    cli.main(
-        ["top_rated_doctors", "catalog:generated", "--k", "3", "--save", top, "--format", "csv"],
-        spark,
-    )
-    assert [row.position for row in scan_csv(spark, top).collect()] == ["1", "2", "3"]
+    capsys.readouterr()
+    cli.main(["payment_summary", url], spark)
+    from_sql = capsys.readouterr().out
+    cli.main(["payment_summary", "catalog:generated"], spark)
+    assert from_sql == capsys.readouterr().out and "total_revenue" in from_sql
 
 
 def test_missing_input_ends_with_a_plain_message(spark, tmp_path):

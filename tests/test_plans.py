@@ -97,9 +97,10 @@ def test_hot_and_null_keys_of_a_lookup_scatter_without_adaptive_execution(spark,
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS k"
     facts = spark.range(30_000).selectExpr("id AS row_seq", key)
     dim = spark.range(30_000).selectExpr("nullif(id, 8) AS k", "id AS v")
-    assert skew.hot_keys(facts, ["k"]) == {"k": [7]}
+    hot = skew.hot_keys(facts, ["k"])["k"]
+    assert list(hot) == [7] and hot[7] == pytest.approx(skew.piece_count(spark) / 3, rel=0.1)
 
-    joined = lookup_join(facts, dim, "k", hot=[7]).selectExpr("*", "spark_partition_id() AS task")
+    joined = lookup_join(facts, dim, "k", hot=hot).selectExpr("*", "spark_partition_id() AS task")
     rows = joined.collect()
     assert len(rows) == 30_000 and all(row.v == row.k for row in rows)
     assert max(Counter(row.task for row in rows).values()) < 3000

@@ -137,7 +137,10 @@ def test_sql_database_takes_a_batch_once_and_lists_its_tables(spark, frame):
     assert database.append(df, "people", "name VARCHAR(20)") == 3
     assert_rows(database.read("people", split_by="id"), rows)
     assert database.read("people", columns=["id"], limit=2).toArrow().shape == (2, 1)
-    assert_rows(database.snapshot().shapes, [("people", "loaded", 3, 3)])
+    assert database.append_new(df, "people", ["id"], "name VARCHAR(20)") == 0
+    database.create("DoctorPhone", df.select("id"))
+    shapes = [("people", "loaded", 3, 3), ("doctor_phones", "loaded", 0, 1)]
+    assert_rows(database.snapshot().shapes, shapes)
 
 
 def test_append_table_stores_a_version_once(spark, frame, tmp_path):

@@ -346,3 +346,15 @@ SOURCE_TABLES = {
     },
     "contacts": {"kind": "string", "doctor_id": ID, "patient_id": ID, "entry": "string"},
 }
+
+
+def table_name_for(spelling: str) -> str:
+    """The model's name for a table that another system spells differently, such as `DoctorPhone`.
+
+    Case, underscores and a plural `s` don't count. Any other table's name is just lower-cased.
+    """
+
+    def stem(name: str) -> str:
+        return name.lower().replace("_", "").removesuffix("s")
+
+    return next((name for name in TABLES if stem(name) == stem(spelling)), spelling.lower())

@@ -8,13 +8,11 @@ one before, and a chain of n nodes takes O(log n) passes. See Boegeholz, Brand a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.joins import lookup_join
-from wardbook.operators.skew import hot_keys
+from wardbook.operators.skew import HotKeys, hot_keys
 from wardbook.sources.scratch import materialize, materialize_measuring
 
 _JOINS_PER_PLAN = 6
@@ -55,7 +53,9 @@ def _leaders(graph: DataFrame, rank: str) -> DataFrame:
     return choices.groupBy("node").agg(F.expr(f"min_by(other, {rank}) AS leader"))
 
 
-def _relabel(df: DataFrame, column: str, leaders: DataFrame, hot: Sequence = ()) -> DataFrame:
+def _relabel(
+    df: DataFrame, column: str, leaders: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Replaces the nodes in a column by their leaders, where they have one."""
     joined = lookup_join(df, leaders.toDF(column, "_new"), column, hot=hot)
     return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")

@@ -13,19 +13,19 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.syntax import all_present, quoted
 from wardbook.model import ROW
-from wardbook.operators.skew import piece_count
+from wardbook.operators.skew import HotKeys
 
 
 def spread_join(
-    fact: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot: Sequence = ()
+    fact: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot: HotKeys | None = None
 ) -> DataFrame:
     """An inner, left, semi or anti join that stays balanced when one key holds much of `fact`.
 
     A salt is added to the join keys, taken from `row_seq` or else from the whole row.
 
     - Rows with a null key match nothing, and scatter freely.
-    - Rows whose first key is one of the `hot` values (see `hot_keys`) are spread over all
-      partitions, and only their few partners in `other` are copied to each.
+    - Rows whose first key is one of the `hot` values (see `hot_keys`) are cut into pieces, and
+      only their few partners in `other` are copied to each piece.
     - Any other skew is left to adaptive execution. That cannot split a join which reads straight
       from an aggregation on the same key; the salt gives both sides an exchange of their own.
     """
@@ -34,9 +34,10 @@ def spread_join(
     left = fact.selectExpr("*", f"IF({is_complete}, 0L, {noise}) AS _salt")
     right = other.selectExpr("*", f"IF({is_complete}, 0L, 1L) AS _salt")
     if hot:
-        is_hot, salts = F.col(keys[0]).isin(*hot), piece_count(fact.sparkSession)
-        one = F.when(is_hot, F.expr(f"pmod({noise}, {salts})")).otherwise(F.col("_salt"))
-        every = F.when(is_hot, F.expr(f"sequence(0L, {salts - 1})")).otherwise(F.array("_salt"))
+        table = F.create_map(*(F.lit(value) for entry in hot.items() for value in entry))
+        pieces = F.try_element_at(table, F.col(keys[0]))
+        one = F.coalesce(F.pmod(F.expr(noise), pieces), "_salt")
+        every = F.coalesce(F.sequence(F.lit(0), pieces - 1), F.array("_salt"))
         left, right = left.withColumn("_salt", one), right.withColumn("_salt", F.explode(every))
     joined = left.join(right, [*keys, "_salt"], how)
     columns = dict.fromkeys([*fact.columns, *joined.columns])
@@ -48,7 +49,7 @@ def lookup_join(
     dim: DataFrame,
     on: str,
     columns: Sequence[str] | None = None,
-    hot: Sequence = (),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Adds the columns of `dim`, which has one row per key. Facts without a match get nulls."""
     return spread_join(

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from wardbook.session import shuffle_partitions
 from wardbook.sources.files import is_small_scan
 
+HotKeys = Mapping[object, int]
+
 # A key is hot from this share of the rows on, so a column has at most a hundred hot keys.
 HOT_SHARE = 0.01
 
@@ -28,16 +31,18 @@ def bounded_sample(df: DataFrame, size: int) -> list[Row]:
     return df.sample(size / max(df.count(), size), seed=0).collect()
 
 
-def hot_keys(scan: DataFrame, columns: Sequence[str]) -> dict[str, list]:
-    """For each column, the values that a join on it should salt.
+def hot_keys(scan: DataFrame, columns: Sequence[str]) -> dict[str, HotKeys]:
+    """For each column, the values that a join on it should salt, and into how many pieces.
 
+    A key gets pieces in proportion to its share, so all keys together get about `piece_count`.
     `scan` should be cheap to read: the raw table rather than what has been derived from it. A small
     one is not looked at, because even its hottest key makes a short task.
     """
     rows = [] if is_small_scan(scan) else bounded_sample(scan.select(*columns), _SAMPLE_ROWS)
+    pieces, least = piece_count(scan.sparkSession), HOT_SHARE * _SAMPLE_ROWS
 
-    def hot(column: str) -> list:
+    def hot(column: str) -> HotKeys:
         counts = Counter(row[column] for row in rows if row[column] is not None)
-        return sorted(key for key, count in counts.items() if count >= HOT_SHARE * _SAMPLE_ROWS)
+        return {key: ceil(pieces * n / len(rows)) for key, n in counts.items() if n >= least}
 
     return {column: hot(column) for column in columns}

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.syntax import quoted
 from wardbook.model import ROW
 from wardbook.operators import slots
+from wardbook.operators.joins import spread_join
 from wardbook.operators.ordering import order_ranges, total_before
 from wardbook.operators.shape import union_all
 from wardbook.sources.scratch import materialize_measuring
@@ -50,6 +51,9 @@ def suffix_duplicates(
         chained=f"count_if({is_contested} AND ({has_forerunner}))",
     )
     stored = _entries(existing.select(parent_column, name_column), parent_column, name_column)
+    rows = queued.where("slot = 0").drop("slot")
+    # Only the stored names of arriving families matter, and they are often few.
+    stored = spread_join(stored, rows.select(_FAMILY).distinct(), _FAMILY, "left_semi")
     claims = (
         queued.where("slot > 0")
         .select(*_FAMILY, "slot", "nth")
@@ -59,7 +63,6 @@ def suffix_duplicates(
     )
     standing = _standing(claims, found["chained"] > 0) if found["contested"] else claims
 
-    rows = queued.where("slot = 0").drop("slot")
     is_named = "_parent IS NOT NULL AND _family IS NOT NULL"
     placed = slots.nth_free_slot(rows.where(is_named), standing, _FAMILY)
     name = F.expr("IF(slot = 0, _family, concat(_family, '_', slot))")

@@ -1,0 +1,196 @@
+"""A linear-chain conditional random field that gives each word a language.
+
+The model is that of Lafferty, McCallum and Pereira (2001). A word's score for a language is the sum
+of the weights of its prefixes, suffixes and character n-grams, which are hashed, and of the
+lexicons that list it. Learned transitions say how readily the language changes between words.
+"""
+
+from __future__ import annotations
+
+import sys
+import unicodedata
+from collections.abc import Sequence
+from functools import cache
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from wardbook.llm.buffers import MULTIPLIER, binary_array, flat_bytes, offsets_of, owners, ranges, runs
+
+# A text is labelled as chains of at most this many words, as it might be sentence by sentence.
+CHAIN_WORDS = 256
+
+_HASH_BITS = 18
+_LONGEST_AFFIX = 4
+_LONGEST_NGRAM = 3
+_LEXICON_WORDS = 500
+
+_TRAINING_PASSES = 2
+_LEAST_STEPS = 40
+_STEP_WORDS = 8192
+_TRAINING_CHAIN_WORDS = 32
+_MEAN_STRETCH_WORDS = 24
+_LEARNING_RATE = 0.15
+_TRANSITION_RATE = 1.0
+
+_OTHER, _MARK, _LETTER = range(3)
+
+
+@cache
+def _character_tables() -> tuple[np.ndarray, np.ndarray]:
+    """For every code point: whether it is a letter or a combining mark, and its lower case."""
+    lower = np.arange(sys.maxunicode + 1, dtype=np.uint32)
+    kinds = np.where(np.strings.isalpha(lower.view("<U1")), _LETTER, _OTHER).astype(np.uint8)
+    kinds[[c for c in range(0x20000) if unicodedata.category(chr(c))[0] == "M"]] = _MARK
+    capitals = np.flatnonzero(np.strings.istitle(lower.view("<U1")))
+    lower[capitals] = [ord(chr(c).lower()[0]) for c in capitals]
+    return kinds, lower
+
+
+class Words:
+    """The lower-cased words of a batch of texts: runs of letters and marks that hold a letter.
+
+    `values` holds them in UTF-32, `offsets` says which belong to each text, and `starts` and `ends`
+    count characters within the text.
+    """
+
+    def __init__(self, texts: pa.Array):
+        joined = flat_bytes(texts)[0].tobytes().decode().encode("utf-32-le")
+        characters = np.frombuffer(joined, np.uint32)
+        borders = offsets_of(pc.utf8_length(texts).fill_null(0).to_numpy())
+        kind_of, lower = _character_tables()
+        kinds = kind_of[characters]
+        starts, ends = runs(kinds != _OTHER, borders)
+        self.values = binary_array(lower[characters[kinds != _OTHER]], offsets_of(ends - starts))
+        if (kinds[starts] == _MARK).any():
+            has_letter = np.maximum.reduceat(kinds, starts) == _LETTER
+            self.values = self.values.filter(has_letter)
+            starts, ends = starts[has_letter], ends[has_letter]
+        self.offsets = np.searchsorted(starts, borders)
+        base = np.repeat(borders[:-1], np.diff(self.offsets))
+        self.starts, self.ends = starts - base, ends - base
+
+
+def chain_lengths(word_counts: np.ndarray, longest: int = CHAIN_WORDS) -> np.ndarray:
+    """Cuts each text's words evenly into as few chains as hold them all."""
+    chains = -(-word_counts // longest)
+    words, parts = np.repeat(word_counts, chains), np.repeat(chains, chains)
+    return (words + ranges(0, chains)) // parts
+
+
+def forward_backward(
+    scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The probability of each label at each word, and the expected count of each transition.
+
+    `scores` has a row per label and a column per word, chain after chain. All chains advance
+    together: the columns are regrouped by position in the chain, longest chains first.
+    """
+    rank = np.argsort(np.argsort(-lengths, kind="stable"))
+    position = ranges(0, lengths)
+    borders = offsets_of(np.bincount(position))
+    place = borders[position] + np.repeat(rank, lengths)
+    source = np.empty_like(place)
+    source[place] = np.arange(len(place))
+    emissions = np.exp(scores - scores.max(axis=0)).take(source, axis=1)
+    moves = np.exp(transitions - transitions.max())
+
+    steps = [slice(a, b) for a, b in pairwise(borders.tolist())]
+    links = [(slice(a.start, a.start + b.stop - b.start), b) for a, b in pairwise(steps)]
+    forward = emissions / emissions.sum(axis=0)
+    for before, here in links:
+        arriving = moves.T @ forward[:, before]
+        emissions[:, here] /= (emissions[:, here] * arriving).sum(axis=0)
+        forward[:, here] = emissions[:, here] * arriving
+    backward, pairs = np.ones_like(forward), np.zeros_like(moves)
+    for before, here in reversed(links):
+        onward = emissions[:, here] * backward[:, here]
+        backward[:, before] = moves @ onward
+        pairs += forward[:, before] @ onward.T
+    return (forward * backward).take(place, axis=1), pairs * moves
+
+
+class LanguageModel:
+    """The lexicons, feature weights and transitions learned from labelled texts.
+
+    Labels are given per text, so switches are learned from chains that splice stretches of
+    differently labelled texts. Training maximises the conditional likelihood with AdaGrad.
+    `languages` are the sorted labels that have at least one word.
+    """
+
+    def __init__(self, texts: pa.Array, labels: Sequence[str], seed: int = 0):
+        words = Words(texts)
+        counts = np.diff(words.offsets)
+        self.languages = sorted({label for label, count in zip(labels, counts) if count})
+        number = {language: i for i, language in enumerate(self.languages)}
+        truth = np.repeat(np.array([number.get(label, 0) for label in labels], np.int64), counts)
+        size = len(self.languages)
+        self._lexicons = [_commonest(words.values.filter(truth == i)) for i in range(size)]
+        self._weights = np.zeros((size, (1 << _HASH_BITS) + size), np.float32)
+        self.transitions = np.zeros((size, size), np.float32)
+        if size > 1:
+            self._fit(words.values, truth, np.random.default_rng(seed))
+
+    def marginals(self, words: Words) -> np.ndarray:
+        """The probability of each language (rows) for each word (columns), given its chain."""
+        distinct = words.values.dictionary_encode()
+        scores = self._scores(distinct, *self._features(distinct.dictionary))
+        return forward_backward(scores, self.transitions, chain_lengths(np.diff(words.offsets)))[0]
+
+    def _features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a word's index and a column of the weights, one for each of its features."""
+        data, offsets = flat_bytes(words)
+        characters, offsets = data.view(np.uint32).astype(np.uint64), offsets // 4
+        owner, lengths = owners(offsets), np.diff(offsets)
+        left = offsets[owner + 1] - np.arange(len(owner))
+
+        def hashed(grams: np.ndarray, kind: int) -> np.ndarray:
+            return ((grams + np.uint64(kind)) * MULTIPLIER >> 64 - _HASH_BITS).view(np.int64)
+
+        found, grams = [], np.zeros(len(characters), np.uint64)
+        for n in range(1, _LONGEST_AFFIX + 1):
+            grams = (grams + np.roll(characters, 1 - n)) * MULTIPLIER
+            long_enough = np.flatnonzero(lengths >= n)
+            found.append((long_enough, hashed(grams[offsets[long_enough]], 1)))
+            found.append((long_enough, hashed(grams[offsets[long_enough + 1] - n], 2)))
+            if n <= _LONGEST_NGRAM:
+                found.append((owner[left >= n], hashed(grams[left >= n], 3)))
+        for number, lexicon in enumerate(self._lexicons):
+            listed = np.flatnonzero(pc.is_in(words, lexicon).to_numpy(zero_copy_only=False))
+            found.append((listed, np.full(len(listed), (1 << _HASH_BITS) + number)))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _scores(self, words: pa.DictionaryArray, word: np.ndarray, slot: np.ndarray) -> np.ndarray:
+        sums = [np.bincount(word, row[slot], len(words.dictionary)) for row in self._weights]
+        return np.array(sums, np.float32).take(words.indices.to_numpy(), axis=1)
+
+    def _fit(self, words: pa.Array, truth: np.ndarray, random: np.random.Generator) -> None:
+        size, slots = self._weights.shape
+        weight_squares, move_squares = np.ones_like(self._weights), np.ones_like(self.transitions)
+        for _ in range(max(_LEAST_STEPS, _TRAINING_PASSES * len(truth) // _STEP_WORDS)):
+            stretches = random.geometric(1 / _MEAN_STRETCH_WORDS, _STEP_WORDS // _MEAN_STRETCH_WORDS)
+            chosen = ranges(random.integers(len(truth), size=len(stretches)), stretches) % len(truth)
+            lengths = chain_lengths(np.array([len(chosen)]), _TRAINING_CHAIN_WORDS)
+            labels, distinct = truth[chosen], words.take(chosen).dictionary_encode()
+            word, slot = self._features(distinct.dictionary)
+            scores = self._scores(distinct, word, slot)
+            marginals, expected = forward_backward(scores, self.transitions, lengths)
+
+            errors = (labels == np.arange(size)[:, None]) - marginals
+            per_word = [np.bincount(distinct.indices.to_numpy(), row) for row in errors]
+            slope = np.array([np.bincount(slot, row[word], slots) for row in per_word], np.float32)
+            weight_squares += slope**2
+            self._weights += _LEARNING_RATE * slope / np.sqrt(weight_squares)
+
+            moves = np.delete(labels[:-1] * size + labels[1:], offsets_of(lengths)[1:-1] - 1)
+            slope = np.bincount(moves, minlength=size * size).reshape(size, size) - expected
+            move_squares += slope**2
+            self.transitions += _TRANSITION_RATE * slope / np.sqrt(move_squares)
+
+
+def _commonest(words: pa.Array) -> pa.Array:
+    values, counts = pc.value_counts(words).flatten()
+    best = np.argsort(-counts.to_numpy(), kind="stable")[:_LEXICON_WORDS]
+    return values.take(best[counts.to_numpy()[best] > 1])

@@ -1,0 +1,65 @@
+"""Random-projection trees (Dasgupta and Freund, 2008) for search by largest inner product."""
+
+from __future__ import annotations
+
+import heapq
+from collections.abc import Iterator
+
+import numpy as np
+
+from wardbook.llm.buffers import group_offsets
+
+
+class ProjectionForest:
+    """Trees that halve a sample at its median along one random direction per level.
+
+    Vectors get one more coordinate that brings them all to the same length. The largest inner
+    product is then the smallest distance (Neyshabur and Srebro, 2015), which trees can search for.
+    Nodes are numbered as in a heap, from 1, and leaves run on from tree to tree.
+    """
+
+    def __init__(self, sample: np.ndarray, largest_norm: float, trees: int, depth: int, seed: int):
+        self.dimension, self.trees, self.depth = sample.shape[1], trees, depth
+        self._largest_norm = largest_norm or 1.0
+        drawn = np.random.default_rng(seed).normal(size=(trees, self.dimension + 1, depth))
+        drawn = np.linalg.qr(drawn).Q if 0 < depth <= self.dimension else drawn
+        self._directions = drawn / np.linalg.norm(drawn, axis=1, keepdims=True)
+        self._cuts = np.zeros((trees, 1 << depth))
+        for cuts, projections in zip(self._cuts, self._lifted(sample) @ self._directions):
+            nodes = np.ones(len(sample), np.int64)
+            for values in projections.T:
+                order = np.lexsort((values, nodes))
+                borders = group_offsets(nodes[order])
+                twice_middle = borders[:-1] + borders[1:]
+                below, above = order[(twice_middle - 1) // 2], order[twice_middle // 2]
+                cuts[nodes[below]] = (values[below] + values[above]) / 2
+                nodes = 2 * nodes + (values > cuts[nodes])
+
+    def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
+        """The leaf of each vector (rows) in each tree (columns)."""
+        projections, tree = self._lifted(vectors) @ self._directions, np.arange(self.trees)[:, None]
+        nodes = np.ones((self.trees, len(vectors)), np.int64)
+        for level in range(self.depth):
+            nodes = 2 * nodes + (projections[:, :, level] > self._cuts[tree, nodes])
+        return (nodes + (tree - 1 << self.depth)).T
+
+    def leaves_near(self, query: np.ndarray) -> Iterator[int]:
+        """All leaves of all trees, the most promising first.
+
+        One priority queue holds the unexplored branches of every tree. A branch costs the sum of
+        the squared margins of the cuts that separate it from the query.
+        """
+        query = query / np.abs(query).max()
+        projections = (query / np.linalg.norm(query) @ self._directions[:, :-1]).tolist()
+        queue, first_leaf = [(0.0, tree, 1) for tree in range(self.trees)], 1 << self.depth
+        while queue:
+            cost, tree, node = heapq.heappop(queue)
+            while node < first_leaf:
+                margin = projections[tree][node.bit_length() - 1] - self._cuts.item(tree, node)
+                node = 2 * node + (margin > 0)
+                heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
+            yield node + (tree - 1 << self.depth)
+
+    def _lifted(self, vectors: np.ndarray) -> np.ndarray:
+        scaled = vectors / self._largest_norm
+        return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])

@@ -1,0 +1,40 @@
+"""Byte spans of texts: reading, merging and cutting them out."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+from wardbook.llm.buffers import binary_array, offsets_of, owner_at, runs
+
+# Spans are half-open and count the UTF-8 bytes of the text that went in.
+SPANS = "array<struct<start: bigint, end: bigint>>"
+
+
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of `size` positions lie in any of the spans, which may overlap."""
+    reach = np.zeros(size, np.int32)
+    np.maximum.at(reach, starts, ends.astype(np.int32))
+    return np.maximum.accumulate(reach) > np.arange(size, dtype=np.int32)
+
+
+def read_spans(spans: pa.Array, offsets: np.ndarray) -> np.ndarray:
+    """The mask over a batch's bytes that a column of `SPANS` describes. Null has no spans."""
+    base = np.repeat(offsets[:-1], spans.value_lengths().fill_null(0).to_numpy())
+    starts, ends = (column.to_numpy() + base for column in spans.flatten().flatten())
+    return covered(starts, ends, offsets[-1])
+
+
+def span_lists(mask: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The column of `SPANS` that lists each text's longest runs of the mask."""
+    starts, ends = runs(mask, offsets)
+    base = offsets[owner_at(offsets, starts)]
+    spans = pa.StructArray.from_arrays([starts - base, ends - base], ["start", "end"])
+    return pa.ListArray.from_arrays(np.searchsorted(starts, offsets), spans)
+
+
+def without(data: np.ndarray, offsets: np.ndarray, mask: np.ndarray) -> pa.Array:
+    """Each text's bytes, less those of the mask."""
+    starts, ends = runs(mask, offsets)
+    removed = offsets_of(ends - starts)[np.searchsorted(starts, offsets)]
+    return binary_array(data[~mask], offsets - removed)

@@ -1,0 +1,82 @@
+"""Single records of the WARC 1.1 format (ISO 28500), each compressed as its own gzip member."""
+
+from __future__ import annotations
+
+import base64
+import gzip
+import hashlib
+import uuid
+from collections.abc import Iterator, Mapping
+from typing import BinaryIO, NamedTuple
+
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+_BLANK_LINE = b"\r\n\r\n"
+
+
+class DamagedArchiveError(ValueError):
+    """An archive is cut short, or disagrees with its digests or its manifest."""
+
+
+class Record(NamedTuple):
+    """A record's header fields, by lower-cased name, and its block."""
+
+    fields: dict[str, str]
+    block: bytes
+
+
+def record_id(name: str) -> str:
+    """An identifier that depends on the name alone."""
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>"
+
+
+def labelled_digest(sha1_hex: str) -> str:
+    """A SHA-1 as a header field spells it."""
+    return "sha1:" + base64.b32encode(bytes.fromhex(sha1_hex)).decode()
+
+
+def bare_digest(labelled: str | None) -> str | None:
+    """The lower-case hex of a header's SHA-1, which may be in base 32 or 16; else None."""
+    algorithm, _, value = (labelled or "").partition(":")
+    if algorithm.lower() != "sha1":
+        return None
+    return base64.b32decode(value, casefold=True).hex() if len(value) == 32 else value.lower()
+
+
+def http_head(payload_bytes: int) -> bytes:
+    """The status line and headers of a response with so much HTML."""
+    kind = "Content-Type: text/html; charset=utf-8"
+    return f"HTTP/1.1 200 OK\r\n{kind}\r\nContent-Length: {payload_bytes}".encode() + _BLANK_LINE
+
+
+def split_http(block: bytes) -> tuple[dict[str, str], bytes]:
+    """The headers and the payload of an HTTP message."""
+    head, _, payload = block.partition(_BLANK_LINE)
+    return _named(head.split(b"\r\n")[1:]), payload
+
+
+def compressed_record(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
+    """The record with its length and block digest added. Fields that are None are left out."""
+    digest = labelled_digest(hashlib.sha1(block).hexdigest())
+    fields = {**fields, "WARC-Block-Digest": digest, "Content-Length": len(block)}
+    lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
+    head = "\r\n".join(["WARC/1.1", *lines]).encode()
+    return gzip.compress(head + _BLANK_LINE + block + _BLANK_LINE, level, mtime=0)
+
+
+def read_records(stream: BinaryIO) -> Iterator[Record]:
+    """The records of an uncompressed stream, one at a time, checked against their block digests."""
+    while version := stream.readline():
+        if not version.startswith(b"WARC/"):
+            raise DamagedArchiveError(f"expected a record, found {version[:40]!r}")
+        fields = _named(iter(lambda: stream.readline().rstrip(b"\r\n"), b""))
+        block = stream.read(int(fields.get("content-length", 0)))
+        digest = bare_digest(fields.get("warc-block-digest"))
+        if stream.read(4) != _BLANK_LINE or digest not in (None, hashlib.sha1(block).hexdigest()):
+            raise DamagedArchiveError(f"record {fields.get('warc-record-id')} is damaged")
+        yield Record(fields, block)
+
+
+def _named(lines: Iterator[bytes] | list[bytes]) -> dict[str, str]:
+    pairs = (line.decode(errors="replace").partition(":") for line in lines)
+    return {name.lower(): value.strip(" \t") for name, _, value in pairs}

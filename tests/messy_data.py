@@ -14,7 +14,8 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from wardbook.model import METHODS, SEVERITIES, SOURCE_TABLES, STATUSES
+from wardbook import model
+from wardbook.model import METHODS, SEVERITIES, STATUSES
 from wardbook.plans.wide_table import WIDE
 
 ODD_NUMBERS = [
@@ -47,7 +48,7 @@ DEVICES = ["Pump", "Pump", "Pump", "Pump_1", "Pump_2", "Pump_1_1", "PUMP", "Pump
 PHONES = [f"0100000000{i}" for i in range(9)]
 ODD_PHONES = [None, "", "12345", " 01000000001\n", "+2 0100-000-0002", "٠١٠٠٠٠٠٠٠٠١"]
 
-LAYOUTS = SOURCE_TABLES | {"dashboard_lines": {"csv_line": "string"}}
+LAYOUTS = model.SOURCE_TABLES | {"dashboard_lines": {"csv_line": "string"}} | model.LAYOUTS
 
 
 class Mess(Random):
@@ -153,6 +154,15 @@ class Mess(Random):
         entry = self.text(*DEVICES) if kind == "workplace" else self.mostly(phone, ODD_PHONES, 0.2)
         return [kind, self.reference(20), self.reference(70), entry]
 
+    def admissions(self, batch: int) -> list:
+        times = self.mostly(sorted([self.time(), self.time()], key=str), [[self.time()] * 2])
+        return [self.id(150), self.reference(25), self.reference(12), *times]
+
+    def bookings(self, batch: int) -> list:
+        minutes = self.mostly(self.choice(["10", "15", "30", "90"]), ["3000", "2000000"], 0.04)
+        links = [self.reference(12), self.reference(70), self.reference(12)]
+        return [self.id(300), *links, self.time(), self.mostly(minutes, ODD_NUMBERS)]
+
     def dashboard_lines(self, batch: int) -> list:
         words = {
             "gender": ("male", "female"),

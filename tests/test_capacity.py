@@ -1,14 +1,25 @@
-"""Free slots and bed occupancy, against minute-by-minute and day-by-day brute force."""
+"""Free slots, double bookings and stays, against brute force and rows worked out by hand."""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
 
 import pytest
 
 from tests.compare import assert_rows, run_sql
-from wardbook.plans import capacity, hospital_sql
+from wardbook.plans import capacity, capacity_sql, hospital_sql, stays
+
+BOOKINGS = (
+    "booking_id long, doctor_id long, department_id long, starts_at string, duration_minutes string"
+)
+ADMISSIONS = (
+    "row_seq long, admission_id long, patient_id long, department_id long, admitted_at string,"
+    " discharged_at string"
+)
+DEPARTMENTS = (
+    "department_id long, department_name string, working_hours string, max_capacity string"
+)
 
 # The working hours in the messy tables, as the minutes of the day at which they start and end.
 HOURS = {
@@ -26,9 +37,10 @@ def view(subquery: str, folder: str) -> list[dict]:
 @pytest.mark.parametrize("as_of", [None, datetime(2023, 1, 3, 8, 20)])
 def test_earliest_free_slot_matches_a_slot_by_slot_search(spark, messy, as_of):
     step, booked = timedelta(minutes=15), defaultdict(list)
-    for appointment in view(hospital_sql.APPOINTMENTS, messy):
-        booked[appointment["doctor_id"]].append(appointment["appointment_date"])
-    start = as_of or datetime.combine(max(map(max, booked.values())), time())
+    for booking in view(capacity_sql.BOOKINGS, messy):
+        booked[booking["doctor_id"]].append((booking["starts_at"], booking["ends_at"]))
+    found = capacity.earliest_free_appointments(spark, messy, as_of)
+    start = as_of or found.first().as_of
     assignments = hospital_sql.first_per("doctor_id, department_id", "doctor_departments")
     posts = f"(SELECT * FROM {assignments} JOIN {hospital_sql.DEPARTMENTS} USING (department_id))"
 
@@ -40,7 +52,7 @@ def test_earliest_free_slot_matches_a_slot_by_slot_search(spark, messy, as_of):
             slot += step
             is_open = (slot.hour * 60 + slot.minute - opens) % 1440 < (closes - opens) % 1440
             if slot >= start and is_open:
-                if not any(abs(slot - begin) < step for begin in booked[post["doctor_id"]]):
+                if not any(a - step < slot < b for a, b in booked[post["doctor_id"]]):
                     break
                 passed += 1
         names = post["doctor_id"], post["department_id"], post["department_name"]
@@ -48,61 +60,82 @@ def test_earliest_free_slot_matches_a_slot_by_slot_search(spark, messy, as_of):
     best = {}
     for row in sorted(expected, key=lambda row: (row[3], row[:2])):
         for scope in (("assignment", *row[:2]), ("doctor", row[0]), ("department", row[1])):
-            best.setdefault(scope, (scope[0], *row))
-    assert_rows(capacity.earliest_free_appointments(spark, messy, as_of), list(best.values()))
-
-
-def test_fully_booked_day_moves_the_slot_to_the_next_opening(spark, frame):
-    starts = [
-        "01 08:00:00",
-        "01 08:20:00",
-        "01 08:45:00",
-        "01 12:00:00",
-        "02 08:00:00",
-        "02 08:30:00",
-    ]
-    source = {
-        "appointments": frame(
-            "appointment_id long, doctor_id long, patient_id long, appointment_date string",
-            [(i, 1, 1, f"2023-05-{start}") for i, start in enumerate(starts)],
-        ),
+            best.setdefault(scope, (scope[0], *row, start))
+    assert_rows(found, list(best.values()))
+
+
+@pytest.fixture
+def diary(frame):
+    """Two doctors in a department that opens for one hour a day, with the given bookings."""
+    return lambda *rows: {
+        "bookings": frame(BOOKINGS, [(i, who, 1, *when) for i, (who, *when) in enumerate(rows)]),
         "doctor_departments": frame("doctor_id long, department_id long", [(1, 1), (2, 1)]),
-        "departments": frame(
-            "department_id long, department_name string, working_hours string", [
-                (1, "A", "8 AM - 9 AM")
-            ]
-        ),
+        "departments": frame(DEPARTMENTS, [(1, "A", "8 AM - 9 AM", "4")]),
     }
-    found = capacity.earliest_free_appointments(spark, source, datetime(2023, 5, 1))
-    found = found.where("scope = 'assignment'")
+
+
+@pytest.mark.parametrize("stray", ["2023-05-09", "2042-05-01", "2003-05-01"])
+def test_full_day_moves_the_slot_on_and_a_mistyped_year_moves_nothing(spark, diary, stray):
+    source = diary(
+        (1, "2023-05-01 08:00:00", "20"),
+        (1, "2023-05-01 08:40:00", "10"),
+        (1, "2023-05-01 12:00:00", "1215"),
+        (1, "2023-05-02 08:30:00", "15"),
+        (2, f"{stray} 08:00:00", "15"),
+    )
+    found = capacity.earliest_free_appointments(spark, source).where("scope = 'assignment'")
     expected = [(1, datetime(2023, 5, 2, 8, 15), 5), (2, datetime(2023, 5, 1, 8), 0)]
     assert_rows(found.select("doctor_id", "earliest_free", "booked_ahead"), expected)
+    assert found.first().as_of == datetime(2023, 5, 1)
 
 
-def test_turnover_matches_a_day_by_day_count(spark, messy):
-    visited = {(row["patient_id"], row["visit_date"]) for row in view(hospital_sql.VISITS, messy)}
-    stays = defaultdict(list)
-    for record in view(f"{hospital_sql.RECORDS} ORDER BY record_date", messy):
-        patient, day = record["patient_id"], record["record_date"]
-        own = stays[record["department_id"], patient]
-        leaves = day + timedelta(capacity.NIGHTS_BY_SEVERITY.get(record["severity_level"], 0))
-        if own and day <= own[-1][1]:
-            own[-1][1] = max(own[-1][1], leaves)
-        else:
-            arrivals = [d for d in (day, day - timedelta(1)) if (patient, d) in visited]
-            own.append([max(arrivals, default=day), leaves])
+def test_only_direct_overlaps_of_one_doctor_clash(spark, diary):
+    source = diary(
+        (1, "2023-05-01 08:00:00", "30"),
+        (1, "2023-05-01 08:20:00", "20"),
+        (1, "2023-05-01 08:30:00", "30"),
+        (1, "2023-05-01 09:00:00", "10"),
+        (2, "2023-05-01 08:00:00", "90"),
+    )
+    found = capacity.double_bookings(spark, source).select("booking_id", "clashes")
+    assert_rows(found, [(0, 1), (1, 2), (2, 1)])
 
-    expected = []
-    for department in view(hospital_sql.DEPARTMENTS, messy):
-        names = department["department_id"], department["department_name"]
-        size = department["max_capacity"]
-        spans = [span for (ward, _), own in stays.items() if ward == names[0] for span in own]
-        days = [day for span in spans for day in span]
-        for offset in range((max(days) - min(days)).days + 1 if days else 0):
-            day = min(days) + timedelta(offset)
-            came, went = (sum(span[end] == day for span in spans) for end in (0, 1))
-            beds = sum(first <= day < last for first, last in spans)
-            expected.append(
-                (*names, day, came, went, beds, beds / size if (size or 0) > 0 else None)
-            )
-    assert_rows(capacity.daily_patient_turnover(spark, messy), expected)
+
+@pytest.fixture
+def wards(frame):
+    rows = [
+        # Patient 2 moves from A to B on the 3rd, though A notes the discharge only for the 5th.
+        (1, 2, 1, "2023-01-01 12:00:00", "2023-01-05 12:00:00"),
+        (2, 2, 2, "2023-01-03 12:00:00", None),
+        (2, 2, 2, "2023-01-03 12:00:00", "2023-01-04 00:00:00"),
+        (2, 2, 2, "2023-01-03 12:00:00", "2023-01-02 00:00:00"),
+        # They come back after exactly 720 hours, and are still in.
+        (3, 2, 3, "2023-02-03 00:00:00", None),
+        # Two walk-ins lie side by side.
+        (4, 1, 1, "2023-01-01 08:00:00", "2023-01-03 08:00:00"),
+        (5, 1, 1, "2023-01-02 08:00:00", "2023-01-03 08:00:00"),
+        # Patient 3 leaves at once, and their next stay is in no known department.
+        (6, 3, 2, "2023-01-04 09:00:00", "2023-01-04 09:00:00"),
+        (7, 3, 9, "2023-01-05 09:00:00", None),
+    ]
+    departments = [(1, "A", None, "4"), (2, "B", None, "0"), (3, "C", None, "2")]
+    return {
+        "admissions": frame(ADMISSIONS, [(i, *row) for i, row in enumerate(rows)]),
+        "departments": frame(DEPARTMENTS, departments),
+    }
+
+
+def test_a_transfer_frees_one_bed_and_takes_another(spark, wards):
+    expected = [
+        (1, "A", date(2023, 1, 1), 2, 0, 2, 0, 0.5),
+        (1, "A", date(2023, 1, 2), 1, 0, 3, 0, 0.75),
+        (1, "A", date(2023, 1, 3), 0, 3, 0, 0, 0.0),
+        (2, "B", date(2023, 1, 3), 1, 0, 1, 0, None),
+        (2, "B", date(2023, 1, 4), 1, 2, 0, 0, None),
+        (3, "C", date(2023, 2, 3), 1, 0, 1, 1, 0.5),
+    ]
+    assert_rows(stays.daily_patient_turnover(spark, wards), expected)
+
+
+def test_a_spell_counts_where_it_ends(spark, wards):
+    assert_rows(stays.stay_length_and_readmissions(spark, wards), [(2, 2, 1, 1.25, 1, 50.0)])

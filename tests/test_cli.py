@@ -6,13 +6,21 @@ import pytest
 
 from tests.compare import records
 from wardbook import cli
-from wardbook.model import TABLES
+from wardbook.model import ID, TABLES, Field
 from wardbook.plans.exchange import copy_to_sql_database
-from wardbook.plans.synthetic import DISEASES
 from wardbook.sources.csv import scan_csv
 from wardbook.sources.jdbc import SqlDatabase
 
-GENERATED_SIZES = dict.fromkeys(TABLES, 200) | {"chronic_diseases": len(DISEASES)}
+GENERATED_SIZES = dict.fromkeys(TABLES, 200)
+
+
+def made_up(field: Field, row: int) -> str:
+    """A value that keeps the column's rules, and is unique where the column may have to be."""
+    if field.listed:
+        return field.listed[row % len(field.listed)]
+    if field.type in (ID, "string"):
+        return f"{row:011}"
+    return "1" if field.is_number or field.type == "boolean" else f"2023-{row % 12 + 1:02}-01"
 
 
 def test_every_job_has_a_help_page(capsys):
@@ -28,7 +36,10 @@ def test_every_job_has_a_help_page(capsys):
 def generated(spark, tmp_path_factory):
     """A folder with 200 generated rows a table, loaded into the catalog database `generated`."""
     folder = tmp_path_factory.mktemp("generated")
-    cli.main(["generate_hospital", f"{folder}/files", "--rows", "200"], spark)
+    (folder / "files").mkdir()
+    for name, table in TABLES.items():
+        rows = ([made_up(field, row) for field in table.fields] for row in range(200))
+        (folder / f"files/{name}.csv").write_text("\n".join(map(",".join, [table.columns, *rows])))
     target = ["--target", f"{folder}/database", "--database", "generated"]
     cli.main(["load_database", f"{folder}/files", *target, "--save", f"{folder}/audit"], spark)
     return folder
@@ -56,6 +67,19 @@ def test_copy_in_an_sql_database_gives_the_same_report(spark, generated, capsys)
     assert from_sql == capsys.readouterr().out and "total_revenue" in from_sql
 
 
+def test_a_load_needs_a_target(capsys):
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args(["load_database", "files"])
+    assert "required: --target" in capsys.readouterr().err
+
+
+def test_results_can_be_appended_to_a_catalog_table(spark, small, tmp_path):
+    spark.sql(f"CREATE DATABASE history LOCATION '{tmp_path}'")
+    for _ in range(2):
+        cli.main(["payment_summary", small, "--append-to", "history.summaries"], spark)
+    assert spark.table("history.summaries").count() == 2
+
+
 def test_missing_input_ends_with_a_plain_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="monthly_revenue: input not found: no table payments"):
         cli.main(["monthly_revenue", str(tmp_path)], spark)

@@ -7,17 +7,24 @@ from functools import partial
 
 import pytest
 
-from tests import messy_data, plain_loads
+from tests import messy_data, plain_loads, plain_quarantine
 from tests.compare import assert_rows, records
 from wardbook.errors import MissingColumnsError
 from wardbook.model import TABLES
 from wardbook.plans import finance
 from wardbook.plans.loads import events, links, single, strict
-from wardbook.plans.loads.database import POLICIES, Database, load_database
+from wardbook.plans.loads.database import (
+    POLICIES,
+    Database,
+    load_csv_delivery,
+    load_database,
+    load_without_repairs,
+)
 from wardbook.plans.loads.loaded_table import LoadedTable
 from wardbook.plans.loads.policy import Delivery
 from wardbook.sources.catalog import create_tables
-from wardbook.sources.tables import Folder, batch_sizes, read_feed
+from wardbook.sources.csv import scan_csv
+from wardbook.sources.tables import Fingerprint, Folder, delivered_batches, read_feed
 
 
 @pytest.mark.parametrize("name", plain_loads.LOADS)
@@ -113,20 +120,21 @@ def test_interrupted_payment_load_equals_an_uninterrupted_one(spark, small):
     assert_rows(single.resume_payment_load(spark, small), expected)
 
 
-def test_prepared_batch_is_invisible_and_a_stale_one_is_refused(spark, messy, tmp_path, caplog):
+def test_prepared_batch_is_invisible_and_a_stale_one_is_refused(spark, messy, tmp_path):
     tables = Folder(spark, messy)
     feed = read_feed(tables, events.VISITS.table)
+    batches = delivered_batches(tables, events.VISITS.table)
     parents = single.find_parents(spark, tables, events.VISITS)
     first, second = (LoadedTable(spark, events.VISITS, str(tmp_path)) for _ in range(2))
 
-    prepared = first.prepare(Delivery.of(events.VISITS, feed, parents, seed=1), [1])
+    prepared = first.prepare(Delivery.of(events.VISITS, feed, batches, parents, seed=1), [1])
     assert second.rows().count() == second.refused().count() == second.report().count() == 0
-    assert second.pending(batch_sizes(feed)) == [1, 2, 4]
+    assert list(second.pending(batches)) == [1, 2, 4]
 
     first.commit(prepared)
     assert second.rows().count() == second.report().first().inserted > 0
-    assert second.pending(batch_sizes(feed)) == [2, 4] and "changed" not in caplog.text
-    assert second.pending({1: 5}) == [] and "batches [1] changed" in caplog.text
+    assert list(second.pending(batches)) == [2, 4]
+    assert list(second.pending({1: Fingerprint(batches[1].size, "other")})) == [1]
     with pytest.raises(FileExistsError):
         second.commit(prepared)
 
@@ -166,10 +174,79 @@ def test_aborted_file_lists_its_bad_genders_and_loads_once_corrected(spark, tmp_
     assert_rows(loaded.rows().select("doctor_id"), [(3,)])
 
     corrected = source("Male", "Male", "Female", "male")
-    single.load_table(spark, corrected, strict.DOCTORS, str(tmp_path), again=True)
+    outcomes = single.load_doctors(spark, corrected, str(tmp_path))
+    assert_rows(outcomes.select("row_seq", "outcome"), [(i, "inserted") for i in range(4)])
     assert_rows(loaded.rows().select("doctor_id"), [(0,), (1,), (2,), (3,)])
 
 
+def write_people(folder, table: str, people: dict[int, str]) -> None:
+    """A CSV file with these ids and genders, and the number 1 in all other columns."""
+    others = [name for name in TABLES[table].columns[1:] if name != "gender"]
+    lines = [[*TABLES[table].key, "gender", *others]]
+    lines += [[str(number), gender, *"1" * len(others)] for number, gender in people.items()]
+    folder.mkdir(exist_ok=True)
+    (folder / f"{table}.csv").write_text("\n".join(map(",".join, lines)))
+
+
+def test_the_next_file_of_the_same_name_and_size_is_stored(spark, tmp_path, monkeypatch):
+    folder, target = tmp_path / "in", str(tmp_path / "doctors")
+    for ids in ((1, 2), (3, 4)):
+        write_people(folder, "doctors", dict.fromkeys(ids, "male"))
+        outcomes = single.load_doctors(spark, str(folder), target)
+        assert_rows(outcomes.select("doctor_id", "outcome"), [(i, "inserted") for i in ids])
+
+    monkeypatch.setattr(Folder, "records", lambda *_: pytest.fail("an unchanged file was parsed"))
+    loaded = single.load_table(spark, str(folder), strict.DOCTORS, target)
+    assert (loaded.rows().count(), loaded.report().count()) == (4, 2)
+
+
+def test_unchanged_medical_records_are_not_stored_twice(spark, small, tmp_path):
+    load = partial(single.load_table, spark, small, events.MEDICAL_RECORDS, str(tmp_path))
+    assert load().rows().count() == load().rows().count() > 0
+
+
+def test_deliveries_of_csv_files_build_on_one_another(spark, tmp_path):
+    folder, target = tmp_path / "in", tmp_path / "database"
+
+    def deliver():
+        return load_csv_delivery(spark, str(folder), str(target)).drop("batch_no")
+
+    write_people(folder, "patients", {i: f"odd {i}" for i in range(50)})
+    assert {row.outcome for row in deliver().collect()} == {"aborted"}
+    (listing,) = target.glob("patients/data/*/bad_genders")
+    listed = scan_csv(spark, str(listing)).select("gender")
+    assert_rows(listed, [(f"odd {i}",) for i in range(50)])
+
+    write_people(folder, "patients", {7: "f"})
+    visits = "visit_date,visit_id,patient_id\n2023-01-01,5.0,7\n2023-01-01,6"
+    (folder / "visits.csv").write_text(visits)
+    expected = [
+        ("patients", 1, False, "inserted", 7),
+        ("visits", 1, False, "inserted", 5),
+        ("visits", 2, True, "dropped", None),
+    ]
+    assert_rows(deliver(), expected)
+    assert_rows(deliver(), [])
+
+
+def test_loading_without_repairs_agrees_with_brute_force(spark, tmp_path):
+    # With mostly sound parents, many rows get as far as the tests of their keys.
+    source, target = messy_data.tables(seed=3), str(tmp_path / "database")
+    for i, row in enumerate(source["departments"]):
+        row |= {"department_code": f" D{i % 15}" if i % 2 else f"d{i % 15}", "doctor_id": None}
+    for i, row in enumerate(source["payments"][100:]):
+        row |= dict.fromkeys(["appointment_id", "record_id"]) | {"transaction_id": f"T{i % 70}"}
+    folder = messy_data.write(source, tmp_path / "source")
+    expected = plain_quarantine.verdicts(source)
+    assert {row[0] for row in expected if row[3] == "duplicate"} >= {"payments", "departments"}
+
+    first = load_without_repairs(spark, folder, target, tables=["patients"])
+    assert_rows(first, [row for row in expected if row[0] == "patients"])
+    assert_rows(load_without_repairs(spark, folder, target), expected)
+    stored = Database(spark, target, repair=False).tables()
+    assert sum(rows.count() for rows in stored.values()) == sum(row[2] for row in expected)
+
+
 def test_payments_without_repairs_keep_only_values_that_were_delivered(spark, messy):
     loaded = single.load_table(spark, messy, strict.without_repairs(TABLES["payments"]))
     delivered = {row["row_seq"]: row for row in messy_data.read(messy)["payments"]}

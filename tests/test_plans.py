@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 
 from tests.compare import assert_matches_sql
 from wardbook.operators import skew
+from wardbook.operators.constraints import check_unique
 from wardbook.operators.dedup import dedup_keep_first
-from wardbook.operators.joins import lookup_join
+from wardbook.operators.joins import lookup_join, new_rows_only
 from wardbook.plans import (
     capacity,
     dashboard,
     doctors,
     finance,
-    finance_sql,
     operations,
     patients,
     patients_sql,
@@ -25,11 +25,12 @@ from wardbook.plans import (
     quality_sql,
     repairs,
     samples,
+    stays,
     wide_table,
     wide_table_sql,
 )
-from wardbook.plans.loads import database, database_sql
-from wardbook.sources import files
+from wardbook.plans.loads import database, database_sql, single
+from wardbook.sources.tables import Folder
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -42,7 +43,9 @@ def plan_of(df: DataFrame) -> str:
     "job",
     [
         capacity.earliest_free_appointments,
-        capacity.daily_patient_turnover,
+        capacity.double_bookings,
+        stays.daily_patient_turnover,
+        stays.stay_length_and_readmissions,
         dashboard.dashboard_treatment_kpis,
         doctors.doctor_scorecard,
         doctors.salary_box_stats,
@@ -116,15 +119,51 @@ def test_hot_and_null_keys_of_a_lookup_scatter_without_adaptive_execution(spark,
     ],
     ids=["lookups", "orphans", "phones", "load"],
 )
-def test_salting_changes_no_result(spark, messy, monkeypatch, job, statement):
-    monkeypatch.setattr(files, "SMALL_INPUT", 0)
-    monkeypatch.setattr(skew, "HOT_SHARE", 0.001)
+def test_salting_nearly_every_key_changes_no_result(spark, messy, monkeypatch, job, statement):
+    monkeypatch.setattr(skew, "piece_count", lambda spark: 1000)
     assert_matches_sql(job(spark, messy), statement, messy)
 
 
-def test_file_with_one_row_group_is_spread_before_it_is_parsed(spark, messy, monkeypatch):
-    monkeypatch.setattr(files, "SMALL_INPUT", 0)
-    revenue = finance.monthly_revenue(spark, messy)
-    has_spare_cores = spark.sparkContext.defaultParallelism >= 4
-    assert ("hashpartitioning(row_seq" in plan_of(revenue)) == has_spare_cores
-    assert_matches_sql(revenue, finance_sql.MONTHLY_REVENUE, messy)
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows: check_unique(rows, ["n", "lower(name)"]),
+        lambda rows: new_rows_only(rows, rows.where("n > 29000"), ["n", "name"]),
+    ],
+    ids=["check_unique", "new_rows_only"],
+)
+def test_a_hot_pair_spreads_over_many_tasks_without_adaptive_execution(spark, configure, operator):
+    configure(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "32"})
+    rows = spark.range(30_000).selectExpr("id AS row_seq", "IF(id % 3 = 0, 0, id) n", "'a' name")
+    hot = operator(rows).selectExpr("row_seq", "spark_partition_id() AS task").collect()
+    per_task = Counter(row.task for row in hot if row.row_seq % 3 == 0)
+    assert per_task.total() >= 9_999 and max(per_task.values()) < 2000
+
+
+def test_top_diseases_are_trimmed_before_their_shuffle(spark, small):
+    plan = plan_of(dashboard.dashboard_treatment_charts(spark, small))
+    assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
+
+
+def shuffled_bytes(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_payments(spark, small, tmp_path):
+    def source(size: int) -> dict:
+        payments = spark.range(size).selectExpr(
+            *("id AS row_seq", "IF(id < 200000, 1, 2) AS batch_no", "id AS payment_id"),
+            *("1L AS patient_id", "'cash' AS method", "'1' AS amount", "'2023-01-01' payment_date"),
+            *("'failed' AS payment_status", "md5(string(id)) AS transaction_id"),
+        )
+        return {**Folder(spark, small), "payments": payments}
+
+    start = shuffled_bytes(spark)
+    single.load_payments(spark, source(200_000), str(tmp_path))
+    history = shuffled_bytes(spark)
+    outcomes = single.load_payments(spark, source(200_010), str(tmp_path))
+    assert shuffled_bytes(spark) - history < (history - start) / 100
+    assert outcomes.where("outcome = 'inserted'").count() == 200_010

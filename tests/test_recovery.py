@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import time
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import messy_data
-from tests.compare import assert_matches_sql, records, run_sql
+from tests.compare import assert_matches_sql, assert_rows, records, run_sql
 from wardbook.plans import hospital_sql, incremental, incremental_sql
 from wardbook.sources.commits import CommitLog
 from wardbook.sources.tables import Folder
@@ -93,6 +96,44 @@ def test_revenue_refresh_resumes_between_its_two_tables(spark, messy, tmp_path,
         assert_matches_sql(result, incremental_sql.MONTHLY_REVENUE_BY_BATCH, messy)
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (incremental.refresh_monthly_revenue, incremental_sql.MONTHLY_REVENUE_BY_BATCH),
+        (incremental.upsert_payment_corrections, incremental_sql.CORRECTED_PAYMENTS),
+    ],
+    ids=["revenue", "corrections"],
+)
+def test_batches_that_have_grown_leave_the_table_equal_to_a_recount(
+    spark, messy, tmp_path, job, statement
+):
+    half = {"payments": Folder(spark, messy)["payments"].where("hash(row_seq) % 2 = 0")}
+    job(spark, half, str(tmp_path))
+    assert_matches_sql(job(spark, messy, str(tmp_path)), statement, messy)
+
+
+def test_a_replaced_file_comes_after_the_one_that_it_replaces(spark, tmp_path):
+    header = "payment_id,patient_id,method,amount,payment_date,payment_status"
+    for payments in ([(1, 10), (2, 20)], [(2, 25), (3, 40)]):
+        lines = [f"{number},1,cash,{amount},2023-01-01,pending" for number, amount in payments]
+        (tmp_path / "payments.csv").write_text("\n".join([header, *lines]))
+        incremental.refresh_monthly_revenue(spark, str(tmp_path), f"{tmp_path}/revenue")
+        merged = incremental.upsert_payment_corrections(spark, str(tmp_path), f"{tmp_path}/merged")
+    totals = incremental.monthly_totals(spark, f"{tmp_path}/revenue").read()
+    assert_rows(totals, [("2023-01", 3, 70)])
+    expected = [(1, 10, 1), (2, 25, 2), (3, 40, 1)]
+    assert_rows(merged.select("payment_id", "amount", "versions"), expected)
+
+
+def test_a_stream_counts_a_file_that_is_thirty_days_old(spark, tmp_path):
+    for number, age in ((1, 0), (2, 30 * 24 * 3600)):
+        visit = {"row_seq": number, "visit_id": number, "patient_id": 1, "visit_date": "2023-01-01"}
+        deliver(tmp_path / "in", "visits", [visit])
+        os.utime(tmp_path / f"in/visits/{number}.parquet", (time.time() - age,) * 2)
+        days = follow(spark, "daily_visits", f"{tmp_path}/in", f"{tmp_path}/out", once=True)
+    assert days.first().visits == 2
+
+
 def test_corrections_applied_again_change_nothing(spark, messy, tmp_path, monkeypatch):
     target = str(tmp_path / "payments")
     crash_once(monkeypatch, "payments", after_commit=True)

@@ -12,16 +12,19 @@ from random import Random
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests import messy_data
 from tests.compare import assert_rows, records
-from wardbook.errors import TABLE_ERRORS, MissingColumnsError
+from wardbook.errors import TABLE_ERRORS, MalformedFileError, MissingColumnsError
 from wardbook.plans import exchange
 from wardbook.sources import catalog, scratch
 from wardbook.sources import csv as csv_files
 from wardbook.sources.commits import AppendTable, MergeTable
 from wardbook.sources.jdbc import SqlDatabase
+from wardbook.sources.records import scan_lines
 from wardbook.sources.tables import Folder
 
 
@@ -57,10 +60,40 @@ def test_positions_run_through_files_and_their_splits(spark, tmp_path, configure
             tmp_path / f"part-{part}.csv",
             "n\n" + "".join(f"{n}\n" for n in range(start, start + 500)),
         )
-    rows = csv_files.read_csv(spark, str(tmp_path), multiline=False)
+    rows = csv_files.read_csv(spark, str(tmp_path))
     assert_rows(rows, [(1, n, str(n)) for n in range(1, 1501)])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_is_read_in_parts_wherever_its_line_breaks_fall(
+    spark, tmp_path, configure, line_end
+):
+    configure({"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "1"})
+    rng, path = Random(2), tmp_path / "notes.csv"
+    texts = ["".join(rng.choices('",\n\n a', k=rng.choice([1, 2, 3, 8, 30]))) for _ in range(900)]
+    rows = [*zip(texts[::2], texts[1::2]), ("many\n\nlines\r\n" * 200, "end")]
+    with path.open("w", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("a", "b"), (), *rows])
+        file.write(f'Screen 27",plain{line_end}{line_end}short')
+    expected = [*rows, ('Screen 27"', "plain"), ("short", None)]
+
+    assert scan_lines(spark, {1: str(path)}).rdd.getNumPartitions() > 20
+    found = csv_files.read_csv(spark, str(path))
+    assert_rows(found, [(1, position, *row) for position, row in enumerate(expected, start=1)])
+
+
+def test_files_that_are_no_table_are_refused_and_empty_ones_have_no_rows(spark, tmp_path):
+    with pytest.raises(TABLE_ERRORS, match="open.csv ends inside a quoted field"):
+        csv_files.read_csv(spark, write(tmp_path / "open.csv", 'a,b\n1,"never closed\n2,x\n'))
+    write(tmp_path / "mixed/1.csv", "a,b\n1,2\n")
+    write(tmp_path / "mixed/2.csv", "b,a\n1,2\n")
+    with pytest.raises(MalformedFileError, match="different headers"):
+        csv_files.read_csv(spark, str(tmp_path / "mixed"))
+    for text in ("", "a\n"):
+        path = write(tmp_path / f"{len(text)}.csv", text)
+        assert_rows(csv_files.read_csv(spark, path, {"a": "bigint"}), [])
+
+
 def test_csv_batches_are_matched_by_column_name(spark, tmp_path):
     write(
         tmp_path / "visits/batch_no=1/a.csv",
@@ -79,7 +112,7 @@ def test_strict_reader_stops_where_the_lenient_one_skips_or_pads(spark, tmp_path
     path = write(tmp_path / "ragged.csv", 'a,b,c\n1,"x, ""y""",NA\n2,z\n3,z,z,\n\n"",\\,"NULL"\n')
     expected = [("1", 'x, "y"', None), ("2", "z", None), (None, "\\", None)]
     assert_rows(csv_files.read_csv_lenient(spark, path), expected)
-    with pytest.raises(TABLE_ERRORS):
+    with pytest.raises(MalformedFileError, match="record 3 of .* has too many fields"):
         csv_files.read_csv(spark, path)
     with pytest.raises(FileNotFoundError):
         csv_files.read_csv_lenient(spark, str(tmp_path / "absent.csv"))
@@ -124,6 +157,26 @@ def test_snapshot_skips_views_and_survives_a_damaged_table(spark, frame, tmp_pat
     assert list(snapshot.errors) == ["damaged"]
 
 
+def test_snapshot_notices_ruined_pages_behind_a_sound_footer(spark, tmp_path):
+    path = tmp_path / "part-0.parquet"
+    pq.write_table(pa.table({"a": range(5000), "b": range(5000)}), path)
+    start = pq.read_metadata(path).row_group(0).column(1).dictionary_page_offset
+    with path.open("r+b") as file:
+        file.seek(start)
+        file.write(b"\xff" * 200)
+    assert spark.read.parquet(str(path)).count() == 5000
+    snapshot = catalog.take_snapshot(spark, [str(path)], spark.read.parquet)
+    assert_rows(snapshot.shapes, [(str(path), "failed", None, None)])
+
+
+def test_sql_database_takes_text_of_any_length_once(spark, frame):
+    database, rows = SqlDatabase.embedded(spark), [(1, "long " * 20_000), (2, None)]
+    df = frame("id long, note string", [*rows, rows[0]])
+    database.create("notes", df)
+    assert database.append(df, "notes") == 2
+    assert_rows(database.read("notes"), rows)
+
+
 def test_sql_database_takes_a_batch_once_and_lists_its_tables(spark, frame):
     database = SqlDatabase.embedded(spark)
     rows = [
@@ -133,11 +186,11 @@ def test_sql_database_takes_a_batch_once_and_lists_its_tables(spark, frame):
     ]
     # The repeated row stands for a task that ran twice.
     df = frame("id long, name string, day date", [*rows, rows[0]])
-    database.create("people", df, "name VARCHAR(20)")
-    assert database.append(df, "people", "name VARCHAR(20)") == 3
+    database.create("people", df, {"name": 20})
+    assert database.append(df, "people", {"name": 20}) == 3
     assert_rows(database.read("people", split_by="id"), rows)
     assert database.read("people", columns=["id"], limit=2).toArrow().shape == (2, 1)
-    assert database.append_new(df, "people", ["id"], "name VARCHAR(20)") == 0
+    assert database.append_new(df, "people", ["id"], {"name": 20}) == 0
     database.create("DoctorPhone", df.select("id"))
     shapes = [("people", "loaded", 3, 3), ("doctor_phones", "loaded", 0, 1)]
     assert_rows(database.snapshot().shapes, shapes)

@@ -71,10 +71,9 @@ def test_absurd_exponents_neither_raise_nor_hang(frame, configure, ansi):
 
 
 def test_hours_go_half_to_even_and_stay_negative(frame):
-    found = read_all(
-        frame, ["2.5", "3.5", "2.51", "-0", "-0.2", "1e15"], values.read_rounded("t", "int")
-    )
-    assert [hours for _, hours in found] == [2, 4, 3, 0, -1, None]
+    texts = ["2.5", "3.5", "2.51", "-0", "-0.2", "1e15", "-1e15"]
+    found = read_all(frame, texts, values.read_rounded("t", "int"))
+    assert [hours for _, hours in found] == [2, 4, 3, 0, -1, None, None]
 
 
 def test_trimming_knows_unicode_white_space_and_nothing_else(frame):

@@ -15,7 +15,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.errors import MissingColumnsError
+from wardbook.errors import MalformedFileError, MissingColumnsError
 from wardbook.plans import (
     capacity,
     dashboard,
@@ -31,12 +31,13 @@ from wardbook.plans import (
     repairs,
     samples,
     sketches,
+    stays,
     synthetic,
     wide_table,
 )
 from wardbook.plans.loads import database, single
 from wardbook.session import build_session
-from wardbook.sources.catalog import snapshot_tables
+from wardbook.sources.catalog import append_rows, open_database
 from wardbook.sources.csv import write_csv
 from wardbook.sources.jdbc import SqlDatabase
 from wardbook.sources.tables import Source
@@ -44,7 +45,7 @@ from wardbook.streaming import payments, service, wards
 
 _MODULES = (
     *(database, single, incremental, quality, repairs, samples, synthetic, exchange),
-    *(finance, doctors, patients, operations, capacity, wide_table, dashboard),
+    *(finance, doctors, patients, operations, capacity, stays, wide_table, dashboard),
     *(sketches, forecasts, predictions, payments, wards, service),
 )
 
@@ -100,11 +101,16 @@ def _add_command(commands: argparse.Action, name: str, job: Callable) -> None:
         about = _SOURCE_HELP if parameter.name == "source" else None
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name, help=about, **how)
+        elif parameter.name == "target":
+            # Its default is scratch space, which would be gone as soon as the command ends.
+            command.add_argument("--target", required=True, help="where to store the result")
         else:
             flag = f"--{parameter.name.replace('_', '-')}"
             about = about or "default: %(default)s"
             command.add_argument(flag, default=parameter.default, help=about, **how)
-    command.add_argument("--save", metavar="FOLDER", help="write the result instead of showing it")
+    sinks = command.add_mutually_exclusive_group()
+    sinks.add_argument("--save", metavar="FOLDER", help="write the result instead of showing it")
+    sinks.add_argument("--append-to", metavar="TABLE", help="add the result to a catalog table")
     command.add_argument("--format", choices=["parquet", "csv"], default="parquet")
 
 
@@ -118,15 +124,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _open(spark: SparkSession, source: str) -> Source:
     if source.startswith("catalog:"):
-        return snapshot_tables(spark, source.removeprefix("catalog:")).tables
+        return open_database(spark, source.removeprefix("catalog:"))
     if source.startswith("jdbc:"):
-        return SqlDatabase(spark, source).snapshot().tables
+        return SqlDatabase(spark, source).tables()
     return source
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
-    job, save, file_format = (arguments.pop(name) for name in ("job", "save", "format"))
+    job, save, file_format, table = map(arguments.pop, ("job", "save", "format", "append_to"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wardbook").setLevel(logging.INFO)
 
@@ -135,9 +141,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         arguments["source"] = _open(spark, arguments["source"])
     try:
         result = jobs()[job](spark, **arguments)
-    except (FileNotFoundError, MissingColumnsError) as error:
+    except (FileNotFoundError, MalformedFileError, MissingColumnsError) as error:
         raise SystemExit(f"wardbook {job}: {error}") from error
-    if save is None:
+    if table is not None:
+        append_rows(result, table)
+    elif save is None:
         result.show(100, truncate=40)
     elif file_format == "csv":
         write_csv(result, save)

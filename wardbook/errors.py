@@ -16,8 +16,12 @@ class MissingColumnsError(ValueError):
         self.columns = list(columns)
 
 
+class MalformedFileError(ValueError):
+    """A file cannot be read as a table at all."""
+
+
 # What reading or writing one table can raise without the session being at fault.
-TABLE_ERRORS = (PySparkException, Py4JJavaError, OSError, MissingColumnsError)
+TABLE_ERRORS = (PySparkException, Py4JJavaError, OSError, MissingColumnsError, MalformedFileError)
 
 
 def first_line(error: Exception) -> str:

@@ -1,9 +1,11 @@
-"""Calendar periods. All of them work on dates, so the session's time zone never matters."""
+"""Calendar periods. Dates and times have no zone, so the session's time zone never matters."""
 
 from __future__ import annotations
 
 GRAINS = ("day", "week", "month", "quarter", "year")
 
+SECONDS_PER_DAY = 24 * 60 * 60
+
 
 def period_start(time: str, grain: str) -> str:
     """The first day of the period that holds the date or time. Weeks start on Monday."""
@@ -13,6 +15,11 @@ def period_start(time: str, grain: str) -> str:
     return day if grain == "day" else f"trunc({day}, '{grain}')"
 
 
+def epoch_seconds(time: str) -> str:
+    """The seconds from the start of 1970 to the time."""
+    return f"timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {time})"
+
+
 def month_key(time: str) -> str:
     """The month of a date or time as `yyyy-MM`."""
     return f"substring(CAST(CAST({time} AS date) AS string), 1, 7)"

@@ -72,7 +72,7 @@ def read_whole(text: str, sql_type: str) -> str:
 def read_rounded(text: str, sql_type: str) -> str:
     """The number rounded half to even. A negative one stays negative, so `-0.2` is no zero."""
     nearest = f"bround({read_decimal(text, 'decimal(38,27)')})"
-    ceiling = f"IF({read_double(text)} < 0, -1, NULL)"
+    ceiling = f"IF(floor({read_double(text)}) = -1, -1, NULL)"
     return f"try_cast(least({nearest}, {ceiling}) AS {sql_type})"
 
 

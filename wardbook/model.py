@@ -347,6 +347,38 @@ SOURCE_TABLES = {
     "contacts": {"kind": "string", "doctor_id": ID, "patient_id": ID, "entry": "string"},
 }
 
+# Stays in a bed and the diary of coming appointments. Reports read them, and no load stores them.
+ADMISSIONS = Table(
+    "admissions",
+    (
+        _id("admission_id"),
+        _id("patient_id"),
+        _id("department_id"),
+        Field("admitted_at", TIME, required=True),
+        Field("discharged_at", TIME),
+    ),
+    key=("admission_id",),
+)
+
+BOOKINGS = Table(
+    "bookings",
+    (
+        _id("booking_id"),
+        _id("doctor_id"),
+        _id("patient_id", required=False),
+        _id("department_id", required=False),
+        Field("starts_at", TIME, required=True),
+        Field("duration_minutes", "int", required=True, minimum=1),
+    ),
+    key=("booking_id",),
+)
+
+# The columns and types of every table that a source may deliver.
+LAYOUTS = SOURCE_TABLES | {
+    table.name: {field.name: field.given_type for field in table.fields}
+    for table in (ADMISSIONS, BOOKINGS)
+}
+
 
 def table_name_for(spelling: str) -> str:
     """The model's name for a table that another system spells differently, such as `DoctorPhone`.

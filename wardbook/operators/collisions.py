@@ -32,7 +32,8 @@ def _contest(
     row = quoted(order)
     keeper = f"coalesce(min(IF({yields}, NULL, {row})), min({row})) AS {row}"
     claimed = df.where(all_present(map(quoted, pair))).groupBy(*pair).agg(F.expr(keeper))
-    keepers = new_rows_only(claimed, existing, pair).selectExpr(row, "true AS _keeps")
+    keepers = new_rows_only(claimed, existing, pair, may_repeat=False)
+    keepers = keepers.selectExpr(row, "true AS _keeps")
     loses = f"{needs} AND _keeps IS NULL AS _loses"
     marked = attach(df, keepers, order=order).selectExpr("*", loses)
     rows, found = materialize_measuring(marked, "pairs", losers="count_if(_loses)")

@@ -8,37 +8,46 @@ one before, and a chain of n nodes takes O(log n) passes. See Boegeholz, Brand a
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.joins import lookup_join
 from wardbook.operators.skew import HotKeys, hot_keys
-from wardbook.sources.scratch import materialize, materialize_measuring
+from wardbook.sources.scratch import materialize_measuring
+
+
+class _Level(NamedTuple):
+    """Each `node` with its `leader`, and the leaders of very many nodes."""
 
-_JOINS_PER_PLAN = 6
+    labels: DataFrame
+    giants: HotKeys
 
 
 def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame:
     """For each `node` with an edge to another: its `component`'s smallest node, and its `size`."""
     graph, remaining = _store_edges(edges.select(first, second).toDF("a", "b"))
     # Ranking by id first collapses, in one pass, every star that is drawn from its smallest node.
-    levels = [_leaders(graph, "other")]
+    levels = [_store_labels(_leaders(graph, "other"))]
     while remaining:
-        for end, hot in hot_keys(graph, ["a", "b"]).items():
-            graph = _relabel(graph, end, levels[-1], hot)
+        for end, hot in hot_keys(graph, ["a", "b"], remaining).items():
+            graph = _relabel(graph, end, levels[-1].labels, hot)
         graph, remaining = _store_edges(graph)
         if remaining:
-            levels.append(_leaders(graph, f"xxhash64({len(levels)}, other)"))
-
-    labels = levels.pop()
-    while levels:
-        if len(levels) % _JOINS_PER_PLAN == 0:
-            labels = materialize(labels, "labels")
-        labels = _relabel(levels.pop(), "leader", labels)
-    labels = materialize(labels, "labels")
+            levels.append(_store_labels(_leaders(graph, f"xxhash64({len(levels)}, other)")))
+
+    top = levels.pop()
+    for level in reversed(levels):
+        top = _store_labels(_relabel(level.labels, "leader", top.labels, level.giants))
     totals = F.expr("min(node) AS component"), F.expr("count(*) AS size")
-    groups, giants = labels.groupBy("leader").agg(*totals), hot_keys(labels, ["leader"])["leader"]
-    return lookup_join(labels, groups, "leader", hot=giants).drop("leader")
+    groups = top.labels.groupBy("leader").agg(*totals)
+    return lookup_join(top.labels, groups, "leader", hot=top.giants).drop("leader")
+
+
+def _store_labels(labels: DataFrame) -> _Level:
+    stored, found = materialize_measuring(labels, "labels", nodes="count(*)")
+    return _Level(stored, hot_keys(stored, ["leader"], found["nodes"])["leader"])
 
 
 def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -53,9 +62,7 @@ def _leaders(graph: DataFrame, rank: str) -> DataFrame:
     return choices.groupBy("node").agg(F.expr(f"min_by(other, {rank}) AS leader"))
 
 
-def _relabel(
-    df: DataFrame, column: str, leaders: DataFrame, hot: HotKeys | None = None
-) -> DataFrame:
+def _relabel(df: DataFrame, column: str, leaders: DataFrame, hot: HotKeys) -> DataFrame:
     """Replaces the nodes in a column by their leaders, where they have one."""
     joined = lookup_join(df, leaders.toDF(column, "_new"), column, hot=hot)
     return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")

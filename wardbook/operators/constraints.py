@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.syntax import all_present, literals, quoted
-from wardbook.functions.text import folded, is_phone
+from wardbook.functions.text import is_phone, normalized
 from wardbook.functions.values import is_oversize
 from wardbook.model import ID, ROW, Field, Table
 from wardbook.operators.clean import read_typed
-from wardbook.operators.dedup import IS_STORED, new_arrivals
-from wardbook.operators.joins import attach, spread_join
+from wardbook.operators.dedup import IS_STORED, admit_in_turn
+from wardbook.operators.joins import attach, salted_join, spread_join
 from wardbook.operators.shape import union_all, with_sql, with_sql_once
 from wardbook.operators.skew import hot_keys
 
@@ -117,7 +117,7 @@ def check_type_bounds(df: DataFrame, table: Table, order: str = ROW) -> DataFram
 def unique_keys(table: Table) -> list[list[str]]:
     """The primary key and then each unique column, as the SQL expressions that are compared."""
     keys = [table.key, *([name] for name in table.unique)]
-    return [[folded(c) if table[c].type == "string" else c for c in key] for key in keys]
+    return [[normalized(c) if table[c].type == "string" else c for c in key] for key in keys]
 
 
 def check_unique(
@@ -126,11 +126,13 @@ def check_unique(
     order: str = ROW,
     existing: DataFrame | None = None,
     carry: Sequence[str] = (),
+    may_be_hot: bool = True,
 ) -> DataFrame:
     """The rows whose key, given as SQL expressions, is in `existing` or in an earlier row.
 
     Returns `order` and the `carry` columns, the same of the key's first row in `df` under the
-    prefix `first_`, and `is_stored`. A key with a null part repeats nothing.
+    prefix `first_`, and `is_stored`. A key with a null part repeats nothing. Turn `may_be_hot` off
+    if no key has more than a few rows, which spares the search for hot ones.
     """
     names = [f"_key{i}" for i in range(len(keys))]
     keyed = [f"{key} AS {name}" for key, name in zip(keys, names)]
@@ -146,8 +148,9 @@ def check_unique(
         )
         .where("_holders > 1")
     )
+    join = salted_join if may_be_hot else spread_join
     return (
-        spread_join(rows, contested, names, "inner")
+        join(rows, contested, names, "inner")
         .where(f"{IS_STORED} OR {quoted(order)} != {quoted('first_' + order)}")
         .drop(*names, "_holders")
     )
@@ -182,7 +185,7 @@ def quarantine(
     """Types every row and gives it all of its `faults`; the rows without any can be stored.
 
     Keys are tested last and only among otherwise sound rows, so a bad row never blocks a good one.
-    The primary key comes first, and each unique column is tested among the rows that are left.
+    Text in a key is compared trimmed and lower-cased.
     """
     findings, faults = [], [f"nullif({FAULTS}, '')"]
     sound = with_faults(with_delivered(df, table), table.fields).where(f"{FAULTS} = ''")
@@ -195,9 +198,8 @@ def quarantine(
         sound = attach(sound, orphans, order=order).where("_orphans IS NULL").drop("_orphans")
         findings.append(orphans)
         faults.append("_orphans")
-    for key in unique_keys(table):
-        sound = new_arrivals(sound, existing, key, order)
-    findings.append(sound.selectExpr(quoted(order), "true AS _accepted"))
+    accepted = admit_in_turn(sound, existing, unique_keys(table), order)
+    findings.append(accepted.selectExpr(quoted(order), "true AS _accepted"))
 
     rows = with_faults(with_delivered(attach(df, *findings, order=order), table), table.fields)
     found = f"nullif(concat_ws(',', {', '.join(faults)}), '')"

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from wardbook.functions.syntax import all_present, literal, quoted, stacked
 from wardbook.model import ROW
 from wardbook.operators.joins import new_rows_only
+from wardbook.operators.shape import union_all
+from wardbook.sources.scratch import materialize, materialize_measuring
 
 IS_STORED = "is_stored"
 
@@ -71,6 +73,35 @@ def new_arrivals(
     return firsts.where(f"NOT {IS_STORED}").drop(IS_STORED)
 
 
+def admit_in_turn(
+    df: DataFrame, existing: DataFrame, keys: Sequence[Sequence[str]], order: str = ROW
+) -> DataFrame:
+    """The `order` of the rows that several unique keys let in when rows are inserted one by one.
+
+    A row is refused if `existing` or an admitted earlier row has any of its keys, and then claims
+    none of the others. Each pass admits the rows that come first in all of their keys and drops
+    their rivals, so there are as many passes as refusals depend on one another in a chain.
+    """
+    if len(keys) == 1:
+        return new_arrivals(df, existing, keys[0], order).select(order)
+    names = [[f"_unique{i}_{j}" for j in range(len(key))] for i, key in enumerate(keys)]
+    keyed = [f"{part} AS {name}" for pair in zip(keys, names) for part, name in zip(*pair)]
+    waiting = materialize(df.selectExpr(quoted(order), *keyed), "waiting")
+    taken, admitted = existing.selectExpr(*keyed), []
+    while True:
+        leaders = waiting
+        for key in names:
+            leaders = leaders.join(new_arrivals(waiting, taken, key, order), order, "left_semi")
+        admitted.append(materialize(leaders, "admitted"))
+        rivals, taken = taken.unionByName(admitted[-1].drop(order)), taken.limit(0)
+        left = waiting.join(admitted[-1], order, "left_anti")
+        for key in names:
+            left = left.join(new_rows_only(waiting, rivals.dropna(subset=key), key), order, "semi")
+        waiting, found = materialize_measuring(left, "waiting", rows="count(*)")
+        if not found["rows"]:
+            return union_all(admitted).select(order)
+
+
 def dedup_alternate_keys(
     df: DataFrame, existing: DataFrame, id_column: str, name_column: str, order: str = ROW
 ) -> DataFrame:
@@ -80,7 +111,7 @@ def dedup_alternate_keys(
     those whose id and lower-cased name are not in `existing`, and the first per lower-cased name.
     """
     rows = dedup_keep_first(dedup_keep_first(df, [id_column], order), [name_column], order)
-    rows = new_rows_only(rows, existing, [id_column])
+    rows = new_rows_only(rows, existing, [id_column], may_repeat=False)
     rows = new_arrivals(rows, existing, [f"lower({quoted(name_column)})"], order)
     return rows.select(*df.columns)
 

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.syntax import all_present, quoted
+from wardbook.functions.syntax import all_present, number_array, quoted
 from wardbook.model import ROW
-from wardbook.operators.skew import HotKeys
+from wardbook.operators.skew import HotKeys, hot_keys
 
 
 def spread_join(
@@ -24,7 +24,7 @@ def spread_join(
     A salt is added to the join keys, taken from `row_seq` or else from the whole row.
 
     - Rows with a null key match nothing, and scatter freely.
-    - Rows whose first key is one of the `hot` values (see `hot_keys`) are cut into pieces, and
+    - Rows whose first key is one of the `hot` numbers (see `hot_keys`) are cut into pieces, and
       only their few partners in `other` are copied to each piece.
     - Any other skew is left to adaptive execution. That cannot split a join which reads straight
       from an aggregation on the same key; the salt gives both sides an exchange of their own.
@@ -34,8 +34,10 @@ def spread_join(
     left = fact.selectExpr("*", f"IF({is_complete}, 0L, {noise}) AS _salt")
     right = other.selectExpr("*", f"IF({is_complete}, 0L, 1L) AS _salt")
     if hot:
-        table = F.create_map(*(F.lit(value) for entry in hot.items() for value in entry))
-        pieces = F.try_element_at(table, F.col(keys[0]))
+        key, listed = quoted(keys[0]), ", ".join(f"{value}L" for value in hot)
+        table = f"map_from_arrays(array({listed}), {number_array(hot.values(), 'int')})"
+        # A map is searched entry by entry, so other keys are turned away by a hash set first.
+        pieces = F.expr(f"IF({key} IN ({listed}), {table}[{key}], NULL)")
         one = F.coalesce(F.pmod(F.expr(noise), pieces), "_salt")
         every = F.coalesce(F.sequence(F.lit(0), pieces - 1), F.array("_salt"))
         left, right = left.withColumn("_salt", one), right.withColumn("_salt", F.explode(every))
@@ -44,6 +46,14 @@ def spread_join(
     return joined.selectExpr(*(quoted(name) for name in columns if name != "_salt"))
 
 
+def salted_join(fact: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A `spread_join` that first samples `fact` for hot combinations of keys of any type."""
+    digest = f"xxhash64({', '.join(f'string({quoted(key)})' for key in keys)}) AS _digest"
+    fact, other = fact.selectExpr("*", digest), other.selectExpr("*", digest)
+    hot = hot_keys(fact, ["_digest"])["_digest"]
+    return spread_join(fact, other, ["_digest", *keys], how, hot).drop("_digest")
+
+
 def lookup_join(
     fact: DataFrame,
     dim: DataFrame,
@@ -57,8 +67,15 @@ def lookup_join(
     )
 
 
-def new_rows_only(df: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keeps the rows whose key is not in `existing`."""
+def new_rows_only(
+    df: DataFrame, existing: DataFrame, keys: Sequence[str], may_repeat: bool = True
+) -> DataFrame:
+    """Keeps the rows whose key is not in `existing`.
+
+    Turn `may_repeat` off if `df` holds each key once, which spares the search for hot keys.
+    """
+    if may_repeat:
+        return salted_join(df, existing.select(*keys), keys, "left_anti")
     return df.join(existing.select(*keys), list(keys), "left_anti")
 
 

@@ -12,7 +12,7 @@ from wardbook.model import ROW
 from wardbook.operators.joins import lookup_join
 from wardbook.operators.ordering import rows_before
 from wardbook.operators.shape import with_sql
-from wardbook.operators.skew import hot_keys, piece_count
+from wardbook.operators.skew import HotKeys, hot_keys, piece_count
 from wardbook.sources.scratch import materialize_measuring
 
 
@@ -77,22 +77,24 @@ class KeyPool:
         return self.with_key(df, f"IF({where}, {slot}, NULL)", name)
 
 
-def flag_orphans(df: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
+def flag_orphans(
+    df: DataFrame, column: str, keys: DataFrame, flag: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Adds `flag`: true if the column is not null and not among the distinct parent `keys`.
 
-    The column is sampled for hot keys first, so `df` should be cheap to read.
+    Unless its `hot` keys are given, the column is sampled first, so `df` should be cheap to read.
     """
     known = keys.selectExpr(f"key AS {quoted(column)}", "true AS _known")
     is_orphan = f"{quoted(column)} IS NOT NULL AND _known IS NULL AS {quoted(flag)}"
-    hot = hot_keys(df, [column])[column]
+    hot = hot_keys(df, [column])[column] if hot is None else hot
     return lookup_join(df, known, column, hot=hot).selectExpr("* EXCEPT (_known)", is_orphan)
 
 
 def nullify_orphans(
-    df: DataFrame, column: str, keys: DataFrame, flag: str = "nullified"
+    df: DataFrame, column: str, keys: DataFrame, flag: str = "nullified", hot: HotKeys | None = None
 ) -> DataFrame:
     """Sets an optional reference to null where it has no parent, and marks those rows in `flag`."""
-    flagged = flag_orphans(df, column, keys, flag)
+    flagged = flag_orphans(df, column, keys, flag, hot)
     return with_sql(flagged, {column: f"IF({quoted(flag)}, NULL, {quoted(column)})"})
 
 
@@ -104,12 +106,13 @@ def remap_orphans(
     seed: int = DEFAULT_SEED,
     flag: str = "redrawn",
     nulls_too: bool = False,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Replaces a reference that has no parent by a uniformly drawn one, and marks it in `flag`.
 
     This invents a link, which is why it is marked. With an empty pool the reference becomes null.
     """
-    rows = flag_orphans(df, column, pool.keys, flag)
+    rows = flag_orphans(df, column, pool.keys, flag, hot)
     if nulls_too:
         rows = with_sql(rows, {flag: f"{quoted(flag)} OR {quoted(column)} IS NULL"})
     drawn = f"_drawn_{column}"

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.syntax import number_array, quoted
@@ -51,27 +51,40 @@ def number_rows(df: DataFrame, order: str, name: str) -> DataFrame:
 def total_before(
     df: DataFrame, by: Sequence[str], order: str, weight: str, name: str, ranges: str | None = None
 ) -> DataFrame:
-    """Adds the sum of the SQL expression `weight` over the earlier rows of each row's group.
+    """Adds the sum of the SQL expression `weight` over the earlier rows of each row's group."""
+    return totals_before(df, by, order, {name: weight}, ranges)
 
-    `order` is numeric and unique within a group. Each range of a group is led by one extra row
-    that carries the total of the ranges before it, so the rows themselves are shuffled once.
+
+def totals_before(
+    df: DataFrame,
+    by: Sequence[str],
+    order: str,
+    weights: Mapping[str, str],
+    ranges: str | None = None,
+) -> DataFrame:
+    """Like `total_before`, for several named weights at once.
+
+    `order` is numeric; rows of a group that tie in it come in any order. Each range of a group is
+    led by one extra row that carries the totals of the ranges before it, so the rows themselves are
+    shuffled once.
     """
-    ranges = ranges or order_ranges(df, order)
-    rows = df.selectExpr("*", f"{ranges} AS _range", f"bigint({weight}) AS _weight")
-    totals = rows.groupBy(*by, "_range").agg(F.sum("_weight").alias("_weight"))
+    ranges, names = ranges or order_ranges(df, order), list(map(quoted, weights))
+    own = (f"bigint({weight}) AS {name}" for name, weight in zip(names, weights.values()))
+    rows = df.selectExpr("*", f"{ranges} AS _range", *own)
+    totals = rows.groupBy(*by, "_range").agg(*(F.expr(f"sum({n}) AS {n}") for n in names))
     group = ", ".join(map(quoted, by))
 
-    def earlier(window: str) -> str:
-        return f"sum(_weight) OVER ({window} ROWS UNBOUNDED PRECEDING) - _weight"
+    def earlier(window: str) -> dict[str, Column]:
+        sums = (F.expr(f"sum({n}) OVER ({window} ROWS UNBOUNDED PRECEDING) - {n}") for n in names)
+        return dict(zip(weights, sums))
 
-    carried = earlier(f"PARTITION BY {group} ORDER BY _range")
-    leaders = totals.selectExpr(*map(quoted, by), "_range", f"{carried} AS _weight")
-    within = earlier(f"PARTITION BY {group}, _range ORDER BY {quoted(order)} NULLS FIRST")
+    leaders = totals.withColumns(earlier(f"PARTITION BY {group} ORDER BY _range"))
+    leaders = leaders.where(" OR ".join(f"{name} != 0" for name in names))
     return (
-        rows.unionByName(leaders.where("_weight != 0"), allowMissingColumns=True)
-        .withColumn(name, F.expr(within))
+        rows.unionByName(leaders, allowMissingColumns=True)
+        .withColumns(earlier(f"PARTITION BY {group}, _range ORDER BY {quoted(order)} NULLS FIRST"))
         .where(f"{quoted(order)} IS NOT NULL")
-        .drop("_range", "_weight")
+        .drop("_range")
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.measures import percent
-from wardbook.functions.syntax import literal
+from wardbook.functions.syntax import literal, literals
 from wardbook.operators.clean import ALL, is_selected, slice_by
 
 Selection = Mapping[str, str | None]
@@ -142,18 +142,26 @@ def chart_data(
         f"({literal(c.name)} AS chart, {c.label} AS label, {c.mean or c.total or 'NULL'} AS x)"
         for c in charts
     )
-    whole = "OVER (PARTITION BY selection, chart)"
-    share = per_chart({c: percent("value", f"sum(value) {whole}") for c in charts if c.shares})
-    rank = "row_number() OVER (PARTITION BY selection, chart ORDER BY value DESC, label)"
-    is_cut = per_chart({c: f"rank > {c.top}" for c in charts if c.top})
-    return (
+    values = (
         lines.withColumn("selection", F.explode(matched))
         .where("selection IS NOT NULL")
         .selectExpr("selection", f"inline(array({points}))")
         .where("label IS NOT NULL")
         .groupBy("selection", "chart", "label")
         .agg(F.expr(f"{per_chart({c: value(c) for c in charts})} AS value"))
-        .selectExpr("*", f"double({share}) AS pct", f"{rank} AS rank")
-        .where(f"({is_cut}) IS NOT TRUE")
-        .drop("rank")
     )
+
+    def together(some: Sequence[Chart]) -> str:
+        """The labels of each of these charts meet, and those of all others stay apart."""
+        is_one = f"chart IN ({literals(chart.name for chart in some)})"
+        return f"PARTITION BY selection, chart, IF({is_one}, NULL, label)"
+
+    if ranked := [chart for chart in charts if chart.top]:
+        # The constant bound lets Spark trim every partition to it before the shuffle.
+        bound, own = max(c.top for c in ranked), per_chart({c: str(c.top) for c in ranked})
+        rank = f"row_number() OVER ({together(ranked)} ORDER BY value DESC, label) AS rank"
+        is_shown = f"rank <= {bound} AND rank <= coalesce({own}, 1)"
+        values = values.selectExpr("*", rank).where(is_shown).drop("rank")
+    pies = [chart for chart in charts if chart.shares]
+    share = per_chart({c: percent("value", f"sum(value) OVER ({together(pies)})") for c in pies})
+    return values.selectExpr("*", f"double({share}) AS pct")

@@ -9,16 +9,13 @@ from math import ceil
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from wardbook.session import shuffle_partitions
-from wardbook.sources.files import is_small_scan
 
-HotKeys = Mapping[object, int]
-
-# A key is hot from this share of the rows on, so a column has at most a hundred hot keys.
-HOT_SHARE = 0.01
+HotKeys = Mapping[int, int]
 
 MAX_PIECES = 16384
 
-_SAMPLE_ROWS = 5000
+_LEAST_SAMPLE = 5000
+_SAMPLES_PER_PIECE = 20
 
 
 def piece_count(spark: SparkSession) -> int:
@@ -26,23 +23,27 @@ def piece_count(spark: SparkSession) -> int:
     return min(4 * shuffle_partitions(spark), MAX_PIECES)
 
 
-def bounded_sample(df: DataFrame, size: int) -> list[Row]:
-    """About `size` random rows, or all if there are fewer."""
-    return df.sample(size / max(df.count(), size), seed=0).collect()
+def bounded_sample(df: DataFrame, size: int, rows: int | None = None) -> list[Row]:
+    """About `size` random rows, or all if there are fewer. `rows` spares counting them."""
+    return df.sample(size / max(df.count() if rows is None else rows, size), seed=0).collect()
 
 
-def hot_keys(scan: DataFrame, columns: Sequence[str]) -> dict[str, HotKeys]:
-    """For each column, the values that a join on it should salt, and into how many pieces.
+def hot_keys(
+    scan: DataFrame, columns: Sequence[str], rows: int | None = None
+) -> dict[str, HotKeys]:
+    """For each whole-number column, the values that a join should salt, and into how many pieces.
 
-    A key gets pieces in proportion to its share, so all keys together get about `piece_count`.
-    `scan` should be cheap to read: the raw table rather than what has been derived from it. A small
-    one is not looked at, because even its hottest key makes a short task.
+    A key is hot if it holds more than one of the `piece_count` equal shares of the rows, so the bar
+    falls as the cluster grows. It gets a piece per share, and the hottest come first. `scan` should
+    be cheap to read: the raw table rather than what has been derived from it.
     """
-    rows = [] if is_small_scan(scan) else bounded_sample(scan.select(*columns), _SAMPLE_ROWS)
-    pieces, least = piece_count(scan.sparkSession), HOT_SHARE * _SAMPLE_ROWS
+    pieces = piece_count(scan.sparkSession)
+    size = max(_SAMPLES_PER_PIECE * pieces, _LEAST_SAMPLE)
+    sample = bounded_sample(scan.select(*columns), size, rows)
+    share = max(len(sample) / pieces, 1)
 
     def hot(column: str) -> HotKeys:
-        counts = Counter(row[column] for row in rows if row[column] is not None)
-        return {key: ceil(pieces * n / len(rows)) for key, n in counts.items() if n >= least}
+        counts = Counter(row[column] for row in sample if row[column] is not None)
+        return {key: ceil(n / share) for key, n in counts.most_common() if n > share}
 
     return {column: hot(column) for column in columns}

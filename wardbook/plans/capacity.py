@@ -1,22 +1,20 @@
-"""Free appointment slots and occupied beds.
-
-The tables hold neither the length of an appointment nor a discharge, so both jobs rest on stated
-assumptions that their arguments can change.
-"""
+"""The doctors' diary: the earliest free appointments, and bookings that overlap."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import date, datetime, time, timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.syntax import literal, stacked
+from wardbook.functions.periods import epoch_seconds
+from wardbook.functions.syntax import stacked
 from wardbook.functions.text import trimmed
-from wardbook.model import APPOINTMENTS, DOCTOR_DEPARTMENTS
+from wardbook.model import BOOKINGS, DOCTOR_DEPARTMENTS
 from wardbook.operators.joins import spread_join
+from wardbook.operators.ordering import totals_before
 from wardbook.plans.hospital import Hospital, valid_events
+from wardbook.sources.scratch import materialize
 from wardbook.sources.tables import Source
 
 MINUTES_PER_DAY = 24 * 60
@@ -24,9 +22,6 @@ MINUTES_PER_DAY = 24 * 60
 # Assumed for a department whose working hours are missing or unreadable.
 USUAL_HOURS = "9 AM - 5 PM"
 
-# The nights in a bed that a treatment of each severity is assumed to need.
-NIGHTS_BY_SEVERITY = {"low": 0, "moderate": 1, "high": 3, "critical": 7}
-
 _CLOCK = "(1[0-2]|0?[1-9])(?::([0-5][0-9]))? ?([AP])M"
 _HOURS = rf"\A{_CLOCK} ?- ?{_CLOCK}\z"
 
@@ -58,11 +53,17 @@ def earliest_free_appointments(
     """The first slot that can be booked at or after `as_of`, with each doctor and department.
 
     `scope` tells what a row answers: the slot with this doctor in this department (`assignment`),
-    with this doctor anywhere (`doctor`), or in this department with anyone (`department`). `as_of`
-    defaults to the start of the last day that has an appointment.
+    with this doctor anywhere (`doctor`), or in this department with anyone (`department`).
+
+    `as_of`, which is returned too, defaults to the start of the diary: the first day with over half
+    as many bookings as the fullest, which no mistyped year can be. An empty diary has no such day,
+    and then gives no rows.
     """
     hospital = Hospital(spark, source)
-    slots = first_free_slots(hospital, as_of or _last_booked_day(hospital), slot_minutes)
+    as_of = as_of or _start_of_diary(hospital)
+    if as_of is None:
+        return earliest_free_appointments(spark, source, datetime(2000, 1, 1)).limit(0)
+    slots = first_free_slots(hospital, as_of, slot_minutes)
     scopes = [
         "'assignment', doctor_id, department_id",
         "'doctor', doctor_id, NULL",
@@ -73,15 +74,15 @@ def earliest_free_appointments(
         slots.selectExpr("struct(*) AS slot", rank, stacked(scopes, "scope, doctor, department"))
         .groupBy("scope", "doctor", "department")
         .agg(F.expr("min_by(slot, rank) AS slot"))
-        .select("scope", "slot.*")
+        .selectExpr("scope", "slot.*", f"TIMESTAMP_NTZ'{as_of}' AS as_of")
     )
 
 
 def first_free_slots(hospital: Hospital, as_of: datetime, slot_minutes: int) -> DataFrame:
     """Per assignment, the `earliest_free` slot and the number of slots `booked_ahead` of it.
 
-    A slot is free if the department is open and none of the doctor's appointments, each taken to
-    last one slot, overlaps it. Departments open every day, and hours may run past midnight.
+    A slot is free if the department is open and none of the doctor's bookings, in any department,
+    overlaps it. Departments open every day, and hours may run past midnight.
     """
     if slot_minutes < 1 or MINUTES_PER_DAY % slot_minutes:
         raise ValueError("slot_minutes must divide a day evenly")
@@ -94,28 +95,37 @@ def first_free_slots(hospital: Hospital, as_of: datetime, slot_minutes: int) ->
         since = f"({slot} - opens)"
         return f"({since} DIV {per_day} * slots + least({since} % {per_day}, slots))"
 
-    start = f"timestampdiff(SECOND, TIMESTAMP_NTZ'{origin}', appointment_date) / {seconds}"
+    def slot_at(moment: str) -> str:
+        return f"timestampdiff(SECOND, TIMESTAMP_NTZ'{origin}', {moment}) / {seconds}"
+
+    # With one row per doctor and first slot, even the busiest doctor's rows are few.
     booked = (
-        hospital.appointments()
-        .where(f"appointment_date >= TIMESTAMP_NTZ'{origin}'")
-        .selectExpr("doctor_id", f"explode(array(floor({start}), ceil({start}))) AS slot")
-        .where(f"slot >= {first_slot}")
-        .distinct()
+        hospital.bookings()
+        .selectExpr(
+            "doctor_id",
+            f"greatest(floor({slot_at('starts_at')}), {first_slot}) AS first",
+            f"ceil({slot_at('ends_at')}) AS after",
+        )
+        .where("after > first")
+        .groupBy("doctor_id", "first")
+        .agg(F.expr("max(after) AS after"))
     )
     departments = hospital.departments("department_name", "working_hours")
     hours = _opening_slots(departments, slot_minutes)
     posts = spread_join(hospital.entities(DOCTOR_DEPARTMENTS), hours, ["department_id"], "inner")
 
-    # Departments with the same hours share an answer: the length of the first run of booked slots.
-    rota = ["doctor_id", "opens", "slots"]
-    in_turn = f"row_number() OVER (PARTITION BY {', '.join(rota)} ORDER BY slot) - 1"
-    is_in_run = f"{open_before('slot')} - {open_before(first_slot)} = {in_turn}"
+    # Departments with the same hours share an answer. Counting only their open slots, it is where
+    # the bookings so far reach when the next one first leaves a gap, or else where all of them do.
+    rota, start = ["doctor_id", "opens", "slots"], open_before(first_slot)
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    reach = f"max(ends) OVER (PARTITION BY {', '.join(rota)} ORDER BY first {earlier})"
     runs = (
         spread_join(booked, posts.select(*rota).distinct(), ["doctor_id"], "inner")
-        .where(f"(slot - opens) % {per_day} < slots")
-        .selectExpr(*rota, f"{is_in_run} AS is_in_run")
+        .selectExpr("*", f"{open_before('first')} - {start} AS begins")
+        .selectExpr("*", f"{open_before('after')} - {start} AS ends")
+        .selectExpr("*", f"coalesce({reach}, 0) AS reach")
         .groupBy(*rota)
-        .agg(F.expr("count_if(is_in_run) AS booked_ahead"))
+        .agg(F.expr("coalesce(min(IF(begins > reach, reach, NULL)), max(ends)) AS booked_ahead"))
     )
     wait = f"INTERVAL {slot_minutes} MINUTE * (nth DIV slots * {per_day} + opens + nth % slots)"
     return (
@@ -133,88 +143,32 @@ def first_free_slots(hospital: Hospital, as_of: datetime, slot_minutes: int) ->
     )
 
 
-def _last_booked_day(hospital: Hospital) -> datetime:
-    appointments = valid_events(hospital.tables[APPOINTMENTS.name], APPOINTMENTS)
-    day = appointments.selectExpr("date(max(appointment_date))").first()[0]
-    return datetime.combine(day or date.today(), time())
-
-
-def hospital_stays(hospital: Hospital, nights: Mapping[str, int], arrival_days: int) -> DataFrame:
-    """One row per stay of a patient in a department, with the days `admitted` and `discharged`.
-
-    Treatments whose nights touch or overlap are one stay. It begins with the patient's latest visit
-    within `arrival_days` before its first treatment, but never before their previous stay ended.
-    """
-    need = " ".join(f"WHEN {literal(level)} THEN {int(n)}" for level, n in nights.items())
-    days = (
-        hospital.records("severity_level")
-        .groupBy("patient_id", "department_id", "record_date")
-        .agg(F.expr(f"record_date + max(CASE severity_level {need} ELSE 0 END) AS leaves"))
-    )
-    history = "PARTITION BY patient_id, department_id ORDER BY record_date"
-    before = f"max(leaves) OVER ({history} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    stays = (
-        days.selectExpr("*", f"{before} AS left_on")
-        .selectExpr("*", f"count_if(record_date > left_on) OVER ({history}) AS stay")
-        .groupBy("patient_id", "department_id", "stay")
-        .agg(
-            F.expr("min(record_date) AS treated"),
-            F.expr("max(leaves) AS discharged"),
-            F.expr("min_by(left_on, record_date) AS left_on"),
-        )
-    )
-    arrivals = (
-        hospital.visits()
-        .selectExpr(
-            "*", f"explode(sequence(visit_date, visit_date + {int(arrival_days)})) AS treated"
-        )
-        .groupBy("patient_id", "treated")
-        .agg(F.expr("max(visit_date) AS arrived"))
-    )
-    return spread_join(stays, arrivals, ["patient_id", "treated"], "left").selectExpr(
-        "patient_id",
-        "department_id",
-        "greatest(coalesce(arrived, treated), left_on) AS admitted",
-        "discharged",
-    )
+def _start_of_diary(hospital: Hospital) -> datetime | None:
+    bookings = valid_events(hospital.tables[BOOKINGS.name], BOOKINGS)
+    per_day = dict(bookings.groupBy(F.expr("date(starts_at)")).count().collect())
+    fullest = max(per_day.values(), default=0)
+    busy = (datetime.combine(day, time()) for day, count in per_day.items() if 2 * count > fullest)
+    return min(busy, default=None)
 
 
-def daily_patient_turnover(
-    spark: SparkSession,
-    source: Source,
-    nights: Mapping[str, int] | None = None,
-    arrival_days: int = 1,
-) -> DataFrame:
-    """Admissions, discharges and beds occupied overnight, per department and day.
+def double_bookings(spark: SparkSession, source: Source) -> DataFrame:
+    """The bookings that overlap another of the same doctor, each with its number of `clashes`.
 
-    Stays are estimated by `hospital_stays`. Each department has a row for every day from its first
-    admission to its last discharge.
+    One that starts just as another ends is no clash. No pairs are formed: a booking clashes with
+    those that start before it ends, less itself and those that have ended by its start. Both are
+    running counts over the doctor's starts and ends.
     """
-    hospital = Hospital(spark, source)
-    moves = (
-        hospital_stays(hospital, nights or NIGHTS_BY_SEVERITY, arrival_days)
-        .selectExpr(
-            "department_id", "stack(2, admitted, 1, 0, discharged, 0, 1) AS (moved, came, went)"
-        )
-        .groupBy("department_id", "moved")
-        .agg(F.expr("sum(came) AS came"), F.expr("sum(went) AS went"))
-    )
-    by_day = "OVER (PARTITION BY department_id ORDER BY moved)"
+    columns = "booking_id", "doctor_id", "department_id", "starts_at", "ends_at"
+    bookings = Hospital(spark, source).bookings("department_id").select(*columns)
+    # Within a second, ends come before starts. The fraction only lets a crowded moment be split.
+    second = epoch_seconds("IF(is_start, starts_at, ends_at)")
+    moment = f"2 * {second} + int(is_start) + pmod(hash(booking_id), 4096) / 4096 AS moment"
+    events = materialize(bookings, "bookings")
+    events = events.selectExpr("*", "explode(array(true, false)) AS is_start")
+    weights = {"begun": "int(is_start)", "ended": "int(NOT is_start)"}
     return (
-        moves.selectExpr(
-            "*",
-            f"sum(came - went) {by_day} AS occupied_beds",
-            f"coalesce(lead(moved) {by_day} - 1, moved) AS unchanged_until",
-        )
-        .join(hospital.departments("department_name", "max_capacity"), "department_id")
-        .selectExpr("*", "explode(sequence(moved, unchanged_until)) AS day")
-        .selectExpr(
-            "department_id",
-            "department_name",
-            "day",
-            "IF(day = moved, came, 0) AS admissions",
-            "IF(day = moved, went, 0) AS discharges",
-            "occupied_beds",
-            "IF(max_capacity > 0, occupied_beds / max_capacity, NULL) AS occupancy_rate",
-        )
+        totals_before(events.selectExpr("*", moment), ["doctor_id"], "moment", weights)
+        .groupBy(*columns)
+        .agg(F.expr("sum(IF(is_start, -ended, begun)) - 1 AS clashes"))
+        .where("clashes > 0")
     )

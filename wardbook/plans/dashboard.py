@@ -6,11 +6,13 @@ chart can also be called on its own, as in `top_diseases(wide, {"severity_level"
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.functions.periods import month_key
+from wardbook.functions.syntax import stacked
 from wardbook.model import MONEY_TOTAL
 from wardbook.operators.clean import ALL
 from wardbook.operators.dedup import distinct_values
@@ -25,7 +27,8 @@ from wardbook.operators.panels import (
     total_of,
 )
 from wardbook.operators.profile import table_shapes
-from wardbook.plans.wide_table import dashboard_typed_table, read_wide_table
+from wardbook.operators.shape import union_all
+from wardbook.plans.wide_table import dashboard_typed_table, read_wide_table, type_export
 from wardbook.session import concurrently
 from wardbook.sources.frames import report_frame
 from wardbook.sources.scratch import save_parquet
@@ -107,6 +110,10 @@ FINANCE = Tab(
     charts=(payment_status_distribution, payment_method_distribution, revenue_by_month),
 )
 
+TABS = {"overview": OVERVIEW, "treatment": TREATMENT, "finance": FINANCE}
+
+_PANELS = "panel string, label string, value double, text_value string"
+
 
 def dashboard_filter_options(spark: SparkSession, source: Source) -> DataFrame:
     """The choices of each of the seven filters: `All`, and every value that occurs."""
@@ -166,11 +173,59 @@ def publish_dashboard(spark: SparkSession, source: Source, target: str) -> DataF
     """
     dashboard_typed_table(spark, source, target)
     results = {"filter_options": dashboard_filter_options(spark, target)}
-    for name, tab in {"overview": OVERVIEW, "treatment": TREATMENT, "finance": FINANCE}.items():
+    for name, tab in TABS.items():
         results[f"{name}_kpis"] = tab.all_figures(spark, target)
         results[f"{name}_charts"] = chart_data(tab.lines(spark, target), tab.charts, {"all": {}})
+    return table_shapes(_saved(spark, results, target))
+
 
+def run_dashboard(
+    spark: SparkSession,
+    file: str,
+    output: str,
+    department: str = ALL,
+    gender: str = ALL,
+    country: str = ALL,
+    disease: str = ALL,
+    severity: str = ALL,
+    status: str = ALL,
+    method: str = ALL,
+) -> DataFrame:
+    """Reads the wide CSV file and computes all that the three tabs show under these filters.
+
+    The typed table, the filters' choices and each tab's figures and charts go to the folder
+    `output`. Returns one row per `panel` and `label`: a panel for each chart, `kpi` for the key
+    figures, and `file` for the numbers of records kept, over-long, short or with notes of several
+    lines. If no record is kept, `file` is the only panel.
+    """
+    lines, counts = type_export(spark, file, output)
+    filters = (name for tab in TABS.values() for name in tab.filters)
+    choices = dict(zip(filters, (department, gender, country, disease, severity, status, method)))
+    results = {"filter_options": dashboard_filter_options(spark, output)}
+    for name, tab in TABS.items():
+        selection = {column: choices[column] for column in tab.filters}
+        results[f"{name}_kpis"] = tab.figures(lines, selection)
+        results[f"{name}_charts"] = chart_data(lines, tab.charts, {"": selection}).drop("selection")
+    results = _saved(spark, results, output)
+
+    sizes = [{"panel": "file", "label": label, "value": count} for label, count in counts.items()]
+    panels = [report_frame(spark, sizes, _PANELS)]
+    for name in TABS if counts["kept"] else ():
+        panels.append(results[f"{name}_charts"].selectExpr("chart AS panel", "label", "value"))
+        panels.append(_figure_panel(results[f"{name}_kpis"]))
+    return union_all(panels)
+
+
+def _figure_panel(figures: DataFrame) -> DataFrame:
+    cells = [
+        f"'{name}', NULL, {name}" if kind == "string" else f"'{name}', double({name}), NULL"
+        for name, kind in figures.dtypes
+    ]
+    return figures.selectExpr("'kpi' AS panel", stacked(cells, "label, value, text_value"))
+
+
+def _saved(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict:
     def save(name: str) -> DataFrame:
-        return save_parquet(results[name], f"{target}/{name}.parquet")
+        return save_parquet(tables[name], f"{folder}/{name}.parquet")
 
-    return table_shapes(dict(zip(results, concurrently(spark, save, results))))
+    return dict(zip(tables, concurrently(spark, save, tables)))

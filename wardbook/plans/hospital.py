@@ -21,7 +21,6 @@ from wardbook.operators.dedup import dedup_keep_first
 from wardbook.operators.joins import lookup_join
 from wardbook.operators.shape import require_columns, with_sql
 from wardbook.operators.skew import hot_keys
-from wardbook.sources.files import fan_out
 from wardbook.sources.tables import Source, open_source
 
 # The columns without which an event is not valid.
@@ -30,6 +29,8 @@ NEEDED = {
     "visits": ("visit_id", "patient_id", "visit_date"),
     "appointments": ("appointment_id", "doctor_id", "patient_id", "appointment_date"),
     "medical_records": ("record_id", "patient_id", "doctor_id", "department_id", "record_date"),
+    "admissions": ("admission_id", "patient_id", "department_id", "admitted_at"),
+    "bookings": ("booking_id", "doctor_id", "starts_at", "duration_minutes"),
 }
 
 
@@ -43,7 +44,7 @@ def valid_events(rows: DataFrame, table: Table, *columns: str) -> DataFrame:
     """The valid rows of an event table, typed, with the needed columns and the named ones."""
     needed = [table[name] for name in NEEDED[table.name]]
     names = [field.name for field in needed]
-    typed = read_typed(fan_out(_narrowed(rows, [*names, *columns])), table, tested=names)
+    typed = read_typed(_narrowed(rows, [*names, *columns]), table, tested=names)
     return filter_valid(
         drop_missing(typed, names),
         domains={field.name: field.listed for field in needed if field.listed},
@@ -129,6 +130,11 @@ class Hospital:
     def appointments(self) -> DataFrame:
         return self.events(model.APPOINTMENTS)
 
+    def bookings(self, *columns: str) -> DataFrame:
+        """Clean bookings, with the time at which each ends."""
+        ends = "timestampadd(MINUTE, duration_minutes, starts_at) AS ends_at"
+        return self.events(model.BOOKINGS, *columns).selectExpr("*", ends)
+
     def records(self, *columns: str) -> DataFrame:
         return self.events(model.MEDICAL_RECORDS, *columns)
 

@@ -1,6 +1,10 @@
 """Stored tables that are brought up to date one delivered file at a time.
 
-Run again with the same `target`, each job does only the batches that it has not finished.
+Both jobs first enter each new or changed batch in a ledger of valid payments, and then merge the
+ledger's entries that they have not merged yet. A rerun or a stop therefore counts nothing twice.
+
+A batch that has grown adds its new rows, in their places in source order. One that has lost rows
+was replaced by another file, and begins a new *era*: its rows come after all that are stored.
 """
 
 from __future__ import annotations
@@ -8,21 +12,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.measures import total
-from wardbook.functions.periods import month_key, period_start
-from wardbook.model import BATCH, MONEY, MONEY_TOTAL, PAYMENTS, ROW
+from wardbook.functions.measures import money, total
+from wardbook.functions.periods import month_key
+from wardbook.model import BATCH, MONEY_TOTAL, PAYMENTS, ROW
 from wardbook.operators.dedup import dedup_keep_first
-from wardbook.operators.joins import new_rows_only
-from wardbook.plans.hospital import valid_events
-from wardbook.sources.commits import VERSION, AppendTable, MergeTable
+from wardbook.plans.hospital import NEEDED, valid_events
+from wardbook.sources.commits import AppendTable, MergeTable
 from wardbook.sources.scratch import scratch_path
-from wardbook.sources.tables import Source, batch_sizes, open_source
+from wardbook.sources.tables import Source, delivered_batches, open_source, read_batches
+
+_VALUES = NEEDED[PAYMENTS.name]
+_VALUE_SCHEMA = ", ".join(f"{name} {PAYMENTS[name].type}" for name in _VALUES)
+
+# A row's place among all rows ever entered, and the type of that place.
+_PLACE = f"struct(era, {ROW})"
+_PLACE_TYPE = f"struct<era: int, {ROW}: bigint>"
 
+_MONTHS = f"month string, payment_count bigint, monthly_revenue {MONEY_TOTAL}"
+_MONTH_TOTALS = {"payment_count": "sum(payment_count)", "monthly_revenue": total("monthly_revenue")}
 
-def _valid_payments_by_batch(spark: SparkSession, source: Source) -> dict[int, DataFrame]:
-    payments = open_source(spark, source)[PAYMENTS.name]
-    valid = valid_events(payments, PAYMENTS)
-    return {number: valid.where(F.col(BATCH) == number) for number in batch_sizes(payments)}
+
+def _updated_ledger(spark: SparkSession, source: Source, folder: str) -> AppendTable:
+    """The ledger under `folder`, with one more version for each new or changed batch."""
+    tables, layout = open_source(spark, source), f"{BATCH} int, {ROW} bigint, {_VALUE_SCHEMA}"
+    ledger = AppendTable(spark, f"{folder}/ledger", f"{layout}, era int")
+    for number, fingerprint in delivered_batches(tables, PAYMENTS).items():
+        notes = ledger.notes()
+        era = max((note["era"] for note in notes.values()), default=0)
+        earlier = [version for version, note in notes.items() if note[BATCH] == number]
+        if earlier and notes[earlier[-1]]["fingerprint"] == list(fingerprint):
+            continue
+        rows = valid_events(read_batches(tables, PAYMENTS, [number]), PAYMENTS)
+        rows = rows.select(BATCH, ROW, *_VALUES)
+        if earlier:
+            entered = ledger.read(earlier).drop("era")
+            era += not entered.subtract(rows).isEmpty()
+            rows = rows.subtract(entered)
+        note = {BATCH: number, "fingerprint": fingerprint, "era": era}
+        ledger.append(len(notes) + 1, rows.withColumn("era", F.lit(era)), note)
+    return ledger
 
 
 def refresh_monthly_revenue(
@@ -33,46 +61,58 @@ def refresh_monthly_revenue(
     Returns, per batch and touched month, what was added and the totals just afterwards.
     """
     folder = target or scratch_path(spark, "revenue")
-    counted = AppendTable(
-        spark, f"{folder}/payments", f"payment_id bigint, month date, amount {MONEY}"
-    )
-    totals = MergeTable(
-        spark,
-        f"{folder}/months",
-        f"month string, payment_count bigint, monthly_revenue {MONEY_TOTAL}",
-        keys=["month"],
-        combine={
-            "payment_count": "sum(payment_count)",
-            "monthly_revenue": total("monthly_revenue"),
-        },
-    )
-    for number, valid in _valid_payments_by_batch(spark, source).items():
-        if totals.holds(number):
-            continue
-        unseen = new_rows_only(dedup_keep_first(valid, PAYMENTS.key), counted.read(), PAYMENTS.key)
-        month = f"{period_start('payment_date', 'month')} AS month"
-        # The totals follow from the stored new payments, so a stop between the two loses nothing.
-        added = counted.append(number, unseen.selectExpr("payment_id", month, "amount"))
-        totals.merge(
-            number,
-            added.selectExpr(
-                f"{month_key('month')} AS month", "1L AS payment_count", "amount AS monthly_revenue"
-            ),
+    ledger, totals = _updated_ledger(spark, source, folder), monthly_totals(spark, folder)
+    additions = AppendTable(spark, f"{folder}/additions", f"{BATCH} int, {_MONTHS}")
+    for version in ledger.notes():
+        if not totals.holds(version):
+            totals.merge(version, additions.append(version, _additions(ledger, version)))
+
+    so_far = f"OVER (PARTITION BY month ORDER BY {BATCH})"
+    return (
+        _per_batch_and_month(additions.read())
+        .toDF(BATCH, "month", "added_count", "added_revenue")
+        .where("added_count > 0")
+        .selectExpr(
+            "*",
+            f"sum(added_count) {so_far} AS payment_count",
+            f"{money(f'sum(added_revenue) {so_far}')} AS monthly_revenue",
         )
+    )
+
+
+def monthly_totals(spark: SparkSession, target: str) -> MergeTable:
+    """The table that `refresh_monthly_revenue` keeps current under `target`."""
+    return MergeTable(spark, f"{target}/months", _MONTHS, ["month"], _MONTH_TOTALS)
 
-    def growth(column: str) -> str:
-        return f"{column} - lag({column}, 1, 0) OVER (PARTITION BY month ORDER BY {VERSION})"
 
-    return totals.history().selectExpr(
-        f"int({VERSION}) AS {BATCH}",
-        "month",
-        f"{growth('payment_count')} AS added_count",
-        f"CAST({growth('monthly_revenue')} AS {MONEY_TOTAL}) AS added_revenue",
-        "payment_count",
-        "monthly_revenue",
+def _additions(ledger: AppendTable, version: int) -> DataFrame:
+    """What a version adds. An earlier copy of a counted payment takes that one's place."""
+
+    def first_copies(rows: DataFrame, name: str) -> DataFrame:
+        firsts = dedup_keep_first(rows.selectExpr("*", f"{_PLACE} AS place"), PAYMENTS.key, "place")
+        return firsts.selectExpr("payment_id", f"struct(*) AS {name}")
+
+    def change(copy: str, sign: int) -> str:
+        month = month_key(f"{copy}.payment_date")
+        return f"{copy}.{BATCH}, {month}, {sign}L, {sign} * {copy}.amount"
+
+    arrived = ledger.read([version])
+    rivals = ledger.read(range(version)).join(arrived, "payment_id", "left_semi")
+    names = f"{BATCH}, month, payment_count, monthly_revenue"
+    return _per_batch_and_month(
+        first_copies(arrived, "new")
+        .join(first_copies(rivals, "old"), "payment_id", "left")
+        .where("old IS NULL OR new.place < old.place")
+        .selectExpr(f"stack(2, {change('new', 1)}, {change('old', -1)}) AS ({names})")
+        .where("month IS NOT NULL")
     )
 
 
+def _per_batch_and_month(changes: DataFrame) -> DataFrame:
+    sums = (F.expr(f"{value} AS {name}") for name, value in _MONTH_TOTALS.items())
+    return changes.groupBy(BATCH, "month").agg(*sums)
+
+
 def upsert_payment_corrections(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
@@ -81,23 +121,25 @@ def upsert_payment_corrections(
     The plain load keeps the first copy, and so misses corrections. Returns the table, with each
     payment's number of `versions` and its `first_status`.
     """
-    latest = ("patient_id", "method", "amount", "payment_date", "payment_status")
-    columns = ", ".join(f"{name} {PAYMENTS[name].type}" for name in latest)
+    folder, latest = target or scratch_path(spark, "payments"), _VALUES[1:]
+    ledger = _updated_ledger(spark, source, folder)
     payments = MergeTable(
         spark,
-        target or scratch_path(spark, "payments"),
-        f"payment_id bigint, {ROW} bigint, {columns}, versions bigint, first_status string,"
-        " first_row bigint",
+        folder,
+        f"{_VALUE_SCHEMA}, versions bigint, first_status string,"
+        f" first_place {_PLACE_TYPE}, place {_PLACE_TYPE}",
         keys=PAYMENTS.key,
         combine={
-            ROW: f"max({ROW})",
-            **{name: f"max_by({name}, {ROW})" for name in latest},
+            **{name: f"max_by({name}, place)" for name in latest},
             "versions": "sum(versions)",
-            "first_status": "min_by(first_status, first_row)",
-            "first_row": "min(first_row)",
+            "first_status": "min_by(first_status, first_place)",
+            "first_place": "min(first_place)",
+            "place": "max(place)",
         },
     )
-    for number, valid in _valid_payments_by_batch(spark, source).items():
-        history = ("1L AS versions", "payment_status AS first_status", f"{ROW} AS first_row")
-        payments.merge(number, valid.selectExpr("*", *history))
-    return payments.read().drop("first_row")
+    history = "1L AS versions", "payment_status AS first_status", f"{_PLACE} AS first_place"
+    for version in ledger.notes():
+        if not payments.holds(version):
+            arrived = ledger.read([version]).selectExpr(*_VALUES, *history, f"{_PLACE} AS place")
+            payments.merge(version, arrived)
+    return payments.read().select("payment_id", f"place.{ROW}", *latest, "versions", "first_status")

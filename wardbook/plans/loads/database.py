@@ -2,28 +2,51 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.draws import DEFAULT_SEED
 from wardbook.functions.syntax import quoted, stacked
-from wardbook.model import TABLES
+from wardbook.model import BATCH, ROW, TABLES
 from wardbook.operators.constraints import unique_keys
 from wardbook.operators.keys import KeyPool
 from wardbook.operators.profile import labelled
 from wardbook.operators.shape import union_all
 from wardbook.plans.loads import catalogues, events, links, strict
 from wardbook.plans.loads.loaded_table import LoadedTable
-from wardbook.plans.loads.policy import ABORTED, DROPPED, Delivery
+from wardbook.plans.loads.policy import ABORTED, DROPPED, INSERTED, Delivery
 from wardbook.plans.loads.single import find_parents, key_pool, load_table
 from wardbook.session import submit
 from wardbook.sources.catalog import LOAD, add_loads, create_tables
+from wardbook.sources.csv import SURPLUS
 from wardbook.sources.files import Location
+from wardbook.sources.frames import empty_frame
+from wardbook.sources.records import POSITION
 from wardbook.sources.scratch import scratch_path, scratch_scope
-from wardbook.sources.tables import Source, batch_sizes, in_batches, open_source, read_feed
+from wardbook.sources.tables import (
+    Folder,
+    Source,
+    delivered_batches,
+    holder_of,
+    open_source,
+    read_batches,
+)
+
+log = logging.getLogger(__name__)
+
+RECORD_OUTCOMES = (
+    f"table_name string, {BATCH} int, {POSITION} bigint, padded boolean, outcome string,"
+    " stored_id bigint"
+)
 
 POLICIES = {
     policy.table.name: policy
@@ -57,33 +80,41 @@ class Database:
         policies = POLICIES if repair else {n: strict.without_repairs(t) for n, t in TABLES.items()}
         self.loaded = {n: LoadedTable(spark, policies[n], f"{self.path}/{n}") for n in TABLES}
 
-    def load(self, source: Source, seed: int = DEFAULT_SEED) -> None:
-        """Loads every unfinished batch. A reference is known only if its parent was stored.
+    def load(
+        self, source: Source, seed: int = DEFAULT_SEED, names: Collection[str] = TABLES
+    ) -> dict[str, list[int]]:
+        """Loads the named tables' new and changed batches, and returns their numbers.
 
-        Each table starts as soon as its parents are done, so independent ones load side by side.
-        A failure stops that table and its descendants, and is raised once the others have ended.
+        A reference is known only if its parent was stored. Each table starts as soon as its parents
+        are done, so independent ones load side by side. A failure stops that table and its
+        descendants, and is raised once the others have ended.
         """
-        tables = open_source(self.spark, source)
-        drawn_from = {name for t in self.loaded.values() for name in t.policy.draws_from}
-        finished: dict[str, Future[KeyPool | None]] = {}
-
-        def load_one(loaded: LoadedTable) -> KeyPool | None:
-            name, parent_names = loaded.table.name, loaded.table.parents
-            feed = read_feed(tables, loaded.table)
-            batches = loaded.pending(batch_sizes(feed))
-            pools = {n: pool for n in parent_names if (pool := finished[n].result())}
-            stored = {n: self.loaded[n].rows() for n in parent_names}
+        if unknown := set(names) - TABLES.keys():
+            raise ValueError(f"no such tables: {', '.join(sorted(unknown))}")
+        tables, finished, locks = open_source(self.spark, source), {}, defaultdict(Lock)
+        built = cache(lambda name: key_pool({name: self.loaded[name].rows()}, name))
+
+        def pool(name: str) -> KeyPool:
+            with locks[name]:
+                return built(name)
+
+        def load_one(loaded: LoadedTable) -> list[int]:
+            table, policy = loaded.table, loaded.policy
+            batches = loaded.pending(delivered_batches(tables, table))
             if batches:
-                parents = find_parents(self.spark, stored, loaded.policy, pools)
-                rows = feed.where(in_batches(batches))
-                loaded.load(Delivery.of(loaded.policy, rows, parents, seed), batches)
-            return key_pool({name: loaded.rows()}, name) if name in drawn_from else None
+                rows = read_batches(tables, table, list(batches))
+                for name in set(names).intersection(table.parents):
+                    finished[name].result()
+                stored = {name: self.loaded[name].rows() for name in table.parents}
+                pools = {name: pool(name) for name in policy.draws_from}
+                parents = find_parents(self.spark, stored, policy, pools)
+                loaded.load(Delivery.of(policy, rows, batches, parents, seed), list(batches))
+            return list(batches)
 
         with scratch_scope(self.spark), ThreadPoolExecutor(len(self.loaded)) as threads:
-            for name, loaded in self.loaded.items():
-                finished[name] = submit(self.spark, threads, load_one, loaded)
-        for future in finished.values():
-            future.result()
+            for name in (name for name in TABLES if name in names):
+                finished[name] = submit(self.spark, threads, load_one, self.loaded[name])
+        return {name: future.result() for name, future in finished.items()}
 
     def publish(self, name: str) -> None:
         """Shows every committed batch in the tables of the catalog database."""
@@ -156,19 +187,85 @@ def load_database(
         source: Source tables, or a folder of Parquet or CSV files.
         target: The database's folder; by default where the catalog keeps `database`, or else
             scratch space. After a stop, the same target resumes where it left off.
-        database: The name under which the catalog shows the tables; a fresh one by default.
+        database: The name under which the catalog shows the tables; by default made from `target`.
+    """
+    with _catalogued(spark, target, database, repair) as hospital:
+        hospital.load(source, seed)
+    return hospital.audit()
+
+
+def load_csv_delivery(
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    database: str | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Loads the CSV files that were dropped into a folder since the last run, parents first.
+
+    Each table's file is `<table>.csv`, and the next delivery may replace it. A table whose file is
+    missing or unchanged stays as it is. Returns one row per newly read record: its place, whether
+    it was short and so `padded`, its outcome and, for a table with a single id, its `stored_id`.
+    """
+    Location(spark, folder).require()
+    files = Folder(spark, folder)
+    names = [name for name, table in TABLES.items() if files.csv_path(holder_of(files, table))]
+    if missing := [name for name in TABLES if name not in names]:
+        log.warning("%s has no file for %s", folder, ", ".join(missing))
+    with _catalogued(spark, target, database) as hospital:
+        delivered = hospital.load(files, seed, names)
+
+    def fates(name: str, batches: Sequence[int]) -> DataFrame:
+        key = TABLES[name].key
+        records = files.records(holder_of(files, TABLES[name]), batches)
+        outcomes = hospital.loaded[name].outcomes()
+        return outcomes.join(records.select(ROW, BATCH, POSITION, SURPLUS), ROW).selectExpr(
+            f"'{name}' AS table_name",
+            BATCH,
+            POSITION,
+            f"{SURPLUS} < 0 AS padded",
+            "outcome",
+            f"bigint({key[0] if len(key) == 1 else 'NULL'}) AS stored_id",
+        )
+
+    found = (fates(name, batches) for name, batches in delivered.items() if batches)
+    return union_all([empty_frame(spark, RECORD_OUTCOMES), *found])
+
+
+def load_without_repairs(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    database: str | None = None,
+    tables: Sequence[str] = tuple(TABLES),
+) -> DataFrame:
+    """Loads tables without drawing, renumbering or aborting: each faulty row is quarantined.
+
+    Returns one row per source row, with every kind of fault that it has in `reasons`. A reference
+    needs an accepted parent, from this run or, for a table that is not named, from an earlier one.
     """
+    with _catalogued(spark, target, database, repair=False) as hospital:
+        hospital.load(source, names=tables)
+    verdicts = ROW, f"outcome = '{INSERTED}' AS accepted", f"{strict.FAULT_KINDS} AS reasons"
+    outcomes = {name: hospital.loaded[name].outcomes("reason") for name in tables}
+    return labelled({name: rows.selectExpr(*verdicts) for name, rows in outcomes.items()})
+
+
+@contextmanager
+def _catalogued(
+    spark: SparkSession, target: str | None, database: str | None, repair: bool = True
+) -> Iterator[Database]:
+    """Declares the tables in the catalog, and afterwards shows whatever the block has committed."""
     if database and not target:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
         target = spark.catalog.getDatabase(database).locationUri
     hospital = Database(spark, target or scratch_path(spark, "database"), repair)
-    database = database or f"hospital_{uuid.uuid4().hex[:12]}"
+    database = database or f"hospital_{uuid.uuid5(uuid.NAMESPACE_URL, hospital.path).hex[:12]}"
     create_tables(spark, database, TABLES.values(), hospital.path)
     try:
-        hospital.load(source, seed)
+        yield hospital
     finally:
         hospital.publish(database)
-    return hospital.audit()
 
 
 def load_report(

@@ -73,10 +73,17 @@ def decide_payments(batch: Batch) -> DataFrame:
     # A row that a rule will reject lays no claim to its transaction id.
     longest = batch.table["transaction_id"].max_length
     claim = f"IF(amount IS NOT NULL AND length(transaction_id) <= {longest}, transaction_id, NULL)"
-    claims = valid.selectExpr(ROW, "payment_id", f"{claim} AS transaction_id")
+    claims = valid.selectExpr(ROW, "payment_id", f"lower({claim}) AS claim")
 
-    firsts = materialize(first_arrivals(claims, batch.stored, ["payment_id"]), "firsts")
-    free = new_arrivals(firsts.where(f"NOT {IS_STORED}"), batch.stored, ["lower(transaction_id)"])
+    # Spark knows the size of the written keys. It broadcasts those of a small batch, and the stored
+    # table is then only scanned.
+    firsts = materialize(dedup_keep_first(claims, ["payment_id"]), "firsts")
+    stored = batch.stored.selectExpr("payment_id", "lower(transaction_id) AS claim")
+    same_id = stored.join(firsts, "payment_id", "left_semi")
+    same_claim = stored.join(firsts.select("claim").distinct(), "claim", "left_semi")
+
+    firsts = first_arrivals(firsts, same_id, ["payment_id"])
+    free = new_arrivals(firsts.where(f"NOT {IS_STORED}"), same_claim, ["claim"])
     return batch.decide(
         batch.annotated(firsts.select(ROW, IS_STORED), mark(free, "is_free"), batch.relinks),
         dropped_if(f"{IS_STORED} IS NULL"),

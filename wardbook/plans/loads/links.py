@@ -90,7 +90,9 @@ def decide_patient_phones(batch: Batch) -> DataFrame:
     pair = owner, phone = batch.table.key
     valid = filter_valid_phones(drop_missing(batch.rows, [owner]), phone)
     firsts = dedup_keep_first(valid, [BATCH, *pair])
-    repeats = check_unique(batch.relinked(firsts), pair, existing=batch.stored, carry=[BATCH])
+    repeats = check_unique(
+        batch.relinked(firsts), pair, existing=batch.stored, carry=[BATCH], may_be_hot=False
+    )
     repeats = repeats.selectExpr(ROW, f"{IS_STORED} OR first_{BATCH} < {BATCH} AS came_before")
     return batch.decide(
         batch.annotated(mark(firsts, "is_first"), repeats, batch.relinks),

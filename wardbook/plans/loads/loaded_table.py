@@ -27,8 +27,10 @@ from wardbook.plans.loads.policy import (
 from wardbook.plans.loads.strict import BYSTANDER
 from wardbook.sources.catalog import LOAD
 from wardbook.sources.commits import CommitLog
+from wardbook.sources.csv import write_csv
 from wardbook.sources.frames import report_frame
 from wardbook.sources.scratch import observed, scratch_scope
+from wardbook.sources.tables import Fingerprint
 
 log = logging.getLogger(__name__)
 
@@ -60,13 +62,14 @@ class LoadedTable:
             self.commit(commits[-1])
         return self._report(commits)
 
-    def pending(self, sizes: Mapping[int, int]) -> list[int]:
-        """Of the batches with these row counts, those that no commit has dealt with."""
+    def pending(self, batches: Mapping[int, Fingerprint]) -> dict[int, Fingerprint]:
+        """The batches that differ from what was last loaded under their number.
+
+        A file that was replaced, has grown or was corrected is thus a new delivery, as a whole.
+        """
         lines = (line for commit in self._log.commits() for line in commit["report"])
-        done = {line[BATCH]: line["rows_read"] for line in lines}
-        if changed := [number for number, size in sizes.items() if done.get(number, size) != size]:
-            log.warning("%s batches %s changed after they were loaded", self.table.name, changed)
-        return [number for number in sizes if number not in done]
+        done = {line[BATCH]: Fingerprint(*line["fingerprint"]) for line in lines}
+        return {number: found for number, found in batches.items() if done.get(number) != found}
 
     def prepare(self, delivery: Delivery, batches: Sequence[int]) -> dict:
         """Decides and writes the rows of one pass, which stay invisible until `commit`."""
@@ -80,13 +83,23 @@ class LoadedTable:
             entries, observation = observed(self._entries(decided), **measures)
             staged = self._log.stage(entries, partition_by=["stored"])
         counts = observation.get
-        report = [{BATCH: n} | {name: counts[f"{name} {n}"] for name in _COUNTS} for n in batches]
+        report = [
+            {BATCH: n, "fingerprint": delivery.batches[n]}
+            | {name: counts[f"{name} {n}"] for name in _COUNTS}
+            for n in batches
+        ]
+        if any(line[ABORTED] for line in report):
+            staged["bad_genders"] = f"{self._log.folder(staged)}/bad_genders"
+            refused = self._refused([f"{self._log.folder(staged)}/stored=false"])
+            write_csv(_bad_genders(refused), staged["bad_genders"])
         return staged | {"report": report}
 
     def commit(self, prepared: dict) -> None:
         self._log.publish(prepared)
         for line in prepared["report"]:
             log.info("loaded %s: %s", self.table.name, line)
+        if listing := prepared.get("bad_genders"):
+            log.warning("a batch of %s is aborted for the genders in %s", self.table.name, listing)
 
     def rows(self) -> DataFrame:
         """The typed table."""
@@ -94,22 +107,23 @@ class LoadedTable:
 
     def refused(self) -> DataFrame:
         """The rows that were not stored, as they were delivered, with `outcome` and `reason`."""
-        entries = self._log.scan(list(self.folders(stored=False).values()), self._entry_schema())
-        return entries.select(ROW, BATCH, "outcome", "reason", f"{DELIVERED}.*")
+        return self._refused(list(self.folders(stored=False).values()))
 
     def bad_genders(self) -> DataFrame:
         """Every value that had a batch aborted, with its number of rows."""
-        causes = self.refused().where(f"outcome = '{ABORTED}' AND reason != '{BYSTANDER}'")
-        return causes.groupBy(BATCH, "gender").agg(F.expr("count(*) AS row_count"))
+        return _bad_genders(self.refused())
 
     def outcomes(self, *extra: str) -> DataFrame:
-        """One row per offered row, with its outcome and the values that the policy reports.
+        """One row per row of each batch's latest delivery, with its outcome and reported values.
 
         `extra` can add `batch_no`, `reason`, `repairs` or, of a refused row, `delivered`.
         """
         folders = [*self.folders().values(), *self.folders(stored=False).values()]
         reported = (note.name for note in self.policy.reported)
+        latest = {line[BATCH]: c["number"] for c in self._log.commits() for line in c["report"]}
+        loads = ", ".join(f"{batch}, {load}" for batch, load in (latest or {0: 0}).items())
         entries = self._log.scan(folders, self._entry_schema())
+        entries = entries.where(f"{LOAD} = map({loads})[{BATCH}]")
         return entries.selectExpr(ROW, "outcome", *reported, *extra)
 
     def report(self) -> DataFrame:
@@ -128,6 +142,10 @@ class LoadedTable:
             if any(map(holds_rows, commit["report"]))
         }
 
+    def _refused(self, folders: Sequence[str]) -> DataFrame:
+        entries = self._log.scan(folders, self._entry_schema())
+        return entries.select(LOAD, ROW, BATCH, "outcome", "reason", f"{DELIVERED}.*")
+
     def _report(self, commits: Sequence[dict]) -> DataFrame:
         lines = [
             {"table_name": self.table.name, LOAD: commit["number"], **line}
@@ -142,6 +160,7 @@ class LoadedTable:
         flagged = [name for name in self.table.columns if repaired(name) in decided.columns]
         repairs = "".join(f", IF({repaired(name)}, '{name}', NULL)" for name in flagged)
         return decided.selectExpr(
+            f"{self._log.next_number} AS {LOAD}",
             ROW,
             BATCH,
             "outcome",
@@ -158,6 +177,11 @@ class LoadedTable:
     def _entry_schema(self) -> str:
         reported = ", ".join(f"{note.name} {note.type}" for note in self.policy.reported)
         return (
-            f"{ROW} bigint, {BATCH} int, outcome string, reason string, repairs string, {reported},"
-            f" {DELIVERED} struct<{self.table.given_schema}>"
+            f"{LOAD} int, {ROW} bigint, {BATCH} int, outcome string, reason string, repairs string,"
+            f" {reported}, {DELIVERED} struct<{self.table.given_schema}>"
         )
+
+
+def _bad_genders(refused: DataFrame) -> DataFrame:
+    causes = refused.where(f"outcome = '{ABORTED}' AND reason != '{BYSTANDER}'")
+    return causes.groupBy(BATCH, "gender").agg(F.expr("count(*) AS row_count"))

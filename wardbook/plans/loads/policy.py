@@ -27,10 +27,9 @@ from wardbook.operators.constraints import FAULTS, with_delivered, with_faults
 from wardbook.operators.joins import attach
 from wardbook.operators.keys import KeyPool, nullify_orphans, remap_orphans
 from wardbook.operators.shape import union_all
-from wardbook.session import concurrently
-from wardbook.sources.files import fan_out
+from wardbook.operators.skew import hot_keys
 from wardbook.sources.scratch import materialize
-from wardbook.sources.tables import in_batches
+from wardbook.sources.tables import Fingerprint, in_batches
 
 INSERTED = "inserted"
 DROPPED = "dropped"
@@ -145,7 +144,7 @@ class Batch:
 
         Where a finding has one of the table's own columns, it replaces that value in its rows.
         """
-        rows = attach(fan_out(self.rows), *(_as_replacements(f, self.table) for f in findings))
+        rows = attach(self.rows, *(_as_replacements(f, self.table) for f in findings))
         return _replaced(with_delivered(rows, self.table), self.table)
 
     def decide(self, rows: DataFrame, *cases: Case) -> DataFrame:
@@ -204,35 +203,44 @@ class Delivery:
 
     policy: Policy
     rows: DataFrame
+    batches: Mapping[int, Fingerprint]
     parents: Parents
     relinks: DataFrame | None
     seed: int
 
     @classmethod
-    def of(cls, policy: Policy, rows: DataFrame, parents: Parents, seed: int) -> Delivery:
+    def of(
+        cls,
+        policy: Policy,
+        rows: DataFrame,
+        batches: Mapping[int, Fingerprint],
+        parents: Parents,
+        seed: int,
+    ) -> Delivery:
         """Settles the unknown references of all batches at once, into a scratch table.
 
         Parent tables are thus shuffled once a run, and each batch joins only its few exceptions.
         """
+        columns = (*policy.redraws, *policy.clears)
+        if not columns:
+            return cls(policy, rows, batches, parents, None, seed)
+        busiest = hot_keys(rows, columns, sum(batch.size for batch in batches.values()))
 
         def exceptions(column: str) -> DataFrame:
-            field, flag = policy.table[column], repaired(column)
+            field, flag, hot = policy.table[column], repaired(column), busiest[column]
             links = rows.select(ROW, BATCH, column)
             if column in policy.clears:
-                links = nullify_orphans(links, column, parents.keys[field.parent], flag)
+                links = nullify_orphans(links, column, parents.keys[field.parent], flag, hot)
             else:
                 pool = parents.pools[field.parent]
-                links = remap_orphans(links, column, pool, ROW, seed, flag, not field.required)
+                links = remap_orphans(links, column, pool, ROW, seed, flag, not field.required, hot)
             return _as_replacements(links.where(flag), policy.table)
 
-        columns = (*policy.redraws, *policy.clears)
-        if not columns:
-            return cls(policy, rows, parents, None, seed)
-        relinks = union_all(concurrently(rows.sparkSession, exceptions, columns))
+        relinks = union_all(map(exceptions, columns))
         if len(columns) > 1:
             merged = (F.expr(f"max({c}) AS {c}") for c in relinks.columns if c not in (ROW, BATCH))
             relinks = relinks.groupBy(ROW, BATCH).agg(*merged)
-        return cls(policy, rows, parents, materialize(relinks, "relinks"), seed)
+        return cls(policy, rows, batches, parents, materialize(relinks, "relinks"), seed)
 
     def batch(self, numbers: Sequence[int], stored: DataFrame) -> Batch:
         """The rows of these batches, to be decided against the stored table."""

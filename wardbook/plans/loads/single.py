@@ -2,12 +2,13 @@
 
 Here a reference is known if any row of the parent's *source* table has that id. Each `load_`
 function stores its table under `target`, or in scratch space without one, and returns one row per
-source row with its outcome. Running it again with the same target loads only the new batches.
+source row with its outcome. Running it again with the same target loads only the batches that are
+new or have changed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,13 @@ from wardbook.plans.loads.loaded_table import LoadedTable
 from wardbook.plans.loads.policy import INSERTED, Delivery, Parents, Policy
 from wardbook.session import concurrently
 from wardbook.sources.scratch import scratch_path, scratch_scope
-from wardbook.sources.tables import Source, batch_sizes, in_batches, open_source, read_feed
+from wardbook.sources.tables import (
+    Fingerprint,
+    Source,
+    delivered_batches,
+    open_source,
+    read_batches,
+)
 
 # What a refused appointment's outcome is called for each kind of fault, the gravest first.
 _REFUSALS = {
@@ -64,13 +71,17 @@ def find_parents(
 
 @contextmanager
 def delivery_of(
-    spark: SparkSession, source: Source, policy: Policy, batches: Sequence[int], seed: int
+    spark: SparkSession,
+    source: Source,
+    policy: Policy,
+    batches: Mapping[int, Fingerprint],
+    seed: int,
 ) -> Iterator[Delivery]:
     """These batches of the source, ready to be loaded for the length of a block."""
     tables = open_source(spark, source)
-    rows = read_feed(tables, policy.table).where(in_batches(batches))
+    rows = read_batches(tables, policy.table, list(batches))
     with scratch_scope(spark):
-        yield Delivery.of(policy, rows, find_parents(spark, tables, policy), seed)
+        yield Delivery.of(policy, rows, batches, find_parents(spark, tables, policy), seed)
 
 
 def load_table(
@@ -81,16 +92,16 @@ def load_table(
     seed: int = DEFAULT_SEED,
     again: bool = False,
 ) -> LoadedTable:
-    """Loads the source's unfinished batches into the table at `target`.
+    """Loads the source's new and changed batches into the table at `target`.
 
-    With `again`, finished batches are offered once more too, as after correcting an aborted file.
+    With `again`, the others are offered once more too, as after their missing parents arrived.
     """
     tables = open_source(spark, source)
     loaded = LoadedTable(spark, policy, target or scratch_path(spark, policy.table.name))
-    delivered = batch_sizes(read_feed(tables, policy.table))
-    if batches := list(delivered) if again else loaded.pending(delivered):
+    delivered = delivered_batches(tables, policy.table)
+    if batches := delivered if again else loaded.pending(delivered):
         with delivery_of(spark, tables, policy, batches, seed) as delivery:
-            loaded.load(delivery, batches)
+            loaded.load(delivery, list(batches))
     return loaded
 
 
@@ -192,12 +203,11 @@ def quarantine_medical_records(
     `reasons` lists every kind of fault that a row has, alphabetically, and is empty if accepted.
     """
     loaded = load_table(spark, source, strict.without_repairs(model.MEDICAL_RECORDS), target)
-    rules = "array_distinct(regexp_extract_all(coalesce(reason, ''), ':([a-z]+)'))"
     return loaded.outcomes("reason", DELIVERED).selectExpr(
         ROW,
         f"coalesce(record_id, {DELIVERED}.record_id) AS record_id",
         f"outcome = '{INSERTED}' AS accepted",
-        f"array_join(sort_array({rules}), ',') AS reasons",
+        f"{strict.FAULT_KINDS} AS reasons",
     )
 
 
@@ -208,15 +218,15 @@ def resume_payment_load(spark: SparkSession, source: Source, seed: int = DEFAULT
     state alone, and then offered every batch once more, which must insert nothing.
     """
     policy, target = events.PAYMENTS, scratch_path(spark, "payments")
-    sizes = batch_sizes(read_feed(open_source(spark, source), policy.table))
-    if batches := list(sizes):
-        with delivery_of(spark, source, policy, batches, seed) as delivery:
+    delivered = delivered_batches(open_source(spark, source), policy.table)
+    if batches := list(delivered):
+        with delivery_of(spark, source, policy, delivered, seed) as delivery:
             stopped = LoadedTable(spark, policy, target)
             stopped.load(delivery, batches[:-1])
             stopped.prepare(delivery, batches[-1:])
-        with delivery_of(spark, source, policy, batches, seed) as delivery:
+        with delivery_of(spark, source, policy, delivered, seed) as delivery:
             restarted = LoadedTable(spark, policy, target)
-            restarted.load(delivery, restarted.pending(sizes))
+            restarted.load(delivery, list(restarted.pending(delivered)))
             replay = restarted.load(delivery, batches)
         if not replay.where(f"{INSERTED} > 0").isEmpty():
             raise RuntimeError("replaying finished payment batches inserted rows")

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-from collections import defaultdict
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +10,6 @@ from wardbook import model
 from wardbook.model import BATCH, ROW, Table
 from wardbook.operators.clean import domain_violations, read_typed
 from wardbook.operators.constraints import DELIVERED, broken_rule, quarantine
-from wardbook.operators.sampling import preview_rows
 from wardbook.operators.shape import union_all
 from wardbook.plans.loads.policy import (
     ABORTED,
@@ -24,13 +22,13 @@ from wardbook.plans.loads.policy import (
 )
 from wardbook.sources.tables import in_batches
 
-log = logging.getLogger(__name__)
-
-LOGGED_VALUES = 20
-
 # The reason given to the rows of an aborted batch that are not themselves the cause.
 BYSTANDER = "batch:aborted"
 
+# SQL for the kinds of fault in a row's `reason`, alphabetically and joined by commas.
+_RULES = "regexp_extract_all(coalesce(reason, ''), ':([a-z]+)')"
+FAULT_KINDS = f"array_join(sort_array(array_distinct({_RULES})), ',')"
+
 
 def _check(batch: Batch, rows: DataFrame) -> DataFrame:
     return verdict(quarantine(rows, batch.table, batch.stored, batch.parents.keys), BREAKS_A_RULE)
@@ -50,29 +48,23 @@ def refuse_batches_with_bad_gender(batch: Batch) -> DataFrame:
     whole_row = f"struct({', '.join(table.columns)}) AS {DELIVERED}"
     genders = read_typed(batch.rows.selectExpr(ROW, BATCH, gender.name, whole_row), table)
     violations = domain_violations(genders, gender.name, gender.listed, by=[BATCH])
-    examples = defaultdict(list)
-    for row in preview_rows(violations, LOGGED_VALUES, f"first_{ROW}", by=[BATCH]).collect():
-        examples[row[BATCH]].append(row.bad_value)
-    if not examples:
+    spoiled = [number for (number,) in violations.select(BATCH).distinct().collect()]
+    if not spoiled:
         return _check(batch, batch.rows)
 
-    for number, values in sorted(examples.items()):
-        log.warning(
-            "%s batch %d is aborted; its bad genders include %r", table.name, number, values
-        )
-    is_aborted = in_batches(examples)
+    is_aborted = in_batches(spoiled)
     reason = f"coalesce('{gender.name}:' || {broken_rule(gender)}, '{BYSTANDER}')"
     aborted = verdict(genders.where(is_aborted), Case(ABORTED, "true", reason))
     return union_all([_check(batch, batch.rows.where(f"NOT {is_aborted}")), aborted])
 
 
 def without_repairs(table: Table) -> Policy:
-    """The policy that quarantines a table's faulty rows instead of inventing values for them."""
-    decide = refuse_batches_with_bad_gender if "gender" in table.columns else refuse_faulty_rows
-    # An id whose first row fails a second unique key is free again only in the next batch.
-    return Policy(table, decide, batches_per_pass=1 if table.unique else BATCHES_PER_PASS)
+    """The policy that quarantines each faulty row on its own, and neither invents nor aborts."""
+    fields = tuple(replace(field, trim=field.trim or bool(field.listed)) for field in table.fields)
+    table = replace(table, fields=fields)
+    return Policy(table, refuse_faulty_rows, batches_per_pass=BATCHES_PER_PASS)
 
 
-DOCTORS = without_repairs(model.DOCTORS)
-PATIENTS = without_repairs(model.PATIENTS)
+DOCTORS = Policy(model.DOCTORS, refuse_batches_with_bad_gender, batches_per_pass=BATCHES_PER_PASS)
+PATIENTS = Policy(model.PATIENTS, refuse_batches_with_bad_gender, batches_per_pass=BATCHES_PER_PASS)
 APPOINTMENTS = without_repairs(model.APPOINTMENTS)

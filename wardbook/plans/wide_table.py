@@ -9,12 +9,11 @@ from wardbook import model
 from wardbook.model import ID, MONEY, TIME, Field, Table
 from wardbook.operators.clean import read_typed, with_month_key
 from wardbook.operators.joins import lookup_join
-from wardbook.operators.shape import with_sql
+from wardbook.operators.shape import conform_columns, with_sql
 from wardbook.operators.skew import hot_keys
 from wardbook.plans.hospital import Hospital
-from wardbook.sources.csv import read_csv_lenient, split_lines, write_csv
-from wardbook.sources.files import fan_out
-from wardbook.sources.scratch import materialize, save_parquet, scratch_path
+from wardbook.sources.csv import SURPLUS, read_csv_lenient, split_lines, write_csv
+from wardbook.sources.scratch import materialize, observed, save_parquet, scratch_path
 from wardbook.sources.tables import Source, open_source
 
 # The wide table's columns in file order. Gender and age are the doctor's, country the patient's.
@@ -90,7 +89,9 @@ def build_wide_table(spark: SparkSession, source: Source, output: str | None = N
             "department_id": "coalesce(department_id, treated_in)",
         },
     )
-    busiest = hot_keys(hospital.tables[model.MEDICAL_RECORDS.name], ["doctor_id", "department_id"])
+    # A doctor or department may be hot through payments, records or appointments alike.
+    wide = materialize(wide, "linked")
+    busiest = hot_keys(wide, ["doctor_id", "department_id"])
     for key, rows in {"doctor_id": read_typed(doctors, WIDE), "department_id": departments}.items():
         wide = lookup_join(wide, rows, key, hot=busiest[key])
     wide = wide.select("payment_id", *(name for name in WIDE.columns if name != "notes"))
@@ -111,7 +112,7 @@ def read_wide_table(spark: SparkSession, source: Source, *columns: str) -> DataF
     elif WIDE.name in (tables := open_source(spark, source)):
         text = tables[WIDE.name]
     else:
-        text = split_lines(fan_out(tables[LINES]), "csv_line", WIDE.columns, columns)
+        text = split_lines(tables[LINES], "csv_line", WIDE.columns, columns)
     return read_typed(text.select(*columns) if columns else text, WIDE, tested=WIDE.columns)
 
 
@@ -122,5 +123,23 @@ def dashboard_typed_table(
 
     That folder can then be the source of all three tabs, which spares each of them the parsing.
     """
-    typed = with_month_key(read_wide_table(spark, source), "payment_date")
-    return save_parquet(typed, f"{target or scratch_path(spark, WIDE.name)}/{WIDE.name}.parquet")
+    return _keep(read_wide_table(spark, source), target or scratch_path(spark, WIDE.name))
+
+
+def type_export(spark: SparkSession, file: str, target: str) -> tuple[DataFrame, dict[str, int]]:
+    """Like `dashboard_typed_table` for a CSV file, and also counts how its records fared."""
+    needed = [name for name in WIDE.columns if name != "notes"]
+    records = read_csv_lenient(spark, file, with_surplus=True)
+    records, counts = observed(
+        conform_columns(records, [*needed, SURPLUS], ["notes"]),
+        kept=f"count_if({SURPLUS} <= 0)",
+        over_long=f"count_if({SURPLUS} > 0)",
+        short=f"count_if({SURPLUS} < 0)",
+        multiline_notes=rf"count_if({SURPLUS} <= 0 AND contains(notes, '\n'))",
+    )
+    typed = _keep(read_typed(records.where(f"{SURPLUS} <= 0").select(WIDE.columns), WIDE), target)
+    return typed, counts.get
+
+
+def _keep(typed: DataFrame, target: str) -> DataFrame:
+    return save_parquet(with_month_key(typed, "payment_date"), f"{target}/{WIDE.name}.parquet")

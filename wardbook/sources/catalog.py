@@ -72,6 +72,12 @@ def base_tables(spark: SparkSession, database: str) -> list[str]:
     return sorted(listed("TABLES") - listed("VIEWS"))
 
 
+def open_database(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """Scans of a database's base tables, by name. Nothing is read yet."""
+    names = base_tables(spark, database)
+    return {name: spark.table(f"{quoted(database)}.{quoted(name)}") for name in names}
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """What could be read of a set of tables.
@@ -90,13 +96,16 @@ class Snapshot:
 def take_snapshot(
     spark: SparkSession, names: Iterable[str], read: Callable[[str], DataFrame]
 ) -> Snapshot:
-    """Opens and counts each named table. One that fails is logged and left out."""
+    """Reads each named table through. One that fails is logged and left out."""
     tables, errors = {}, {}
 
     def shape(name: str) -> dict:
         try:
             rows = read(name)
-            size = {"row_count": rows.count(), "column_count": len(rows.columns)}
+            # A bare count is answered from the files' footers, and would miss damaged values.
+            values = (f"max(octet_length(string({quoted(column)})))" for column in rows.columns)
+            count = rows.selectExpr("count(*)", *values).first()[0]
+            size = {"row_count": count, "column_count": len(rows.columns)}
         except TABLE_ERRORS as error:
             errors[name] = first_line(error)
             log.error("could not read %s: %s", name, errors[name])

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
+from threading import Lock
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,19 +31,25 @@ class CommitLog:
         self.spark = spark
         self.path = Location(spark, path).uri()
         self._known: list[dict] = []
+        self._reading = Lock()
 
     def commits(self) -> list[dict]:
         """Every commit's `number`, its `folder` and whatever was recorded with it."""
-        while (marker := self._marker(len(self._known) + 1)).exists():
-            self._known.append(json.loads(marker.read_text()))
-        return list(self._known)
+        with self._reading:
+            while (marker := self._marker(self.next_number)).exists():
+                self._known.append(json.loads(marker.read_text()))
+            return list(self._known)
+
+    @property
+    def next_number(self) -> int:
+        return len(self._known) + 1
 
     def stage(self, df: DataFrame, partition_by: Sequence[str] = ()) -> dict:
         """Writes rows where no reader looks, and returns the commit that would publish them.
 
         It follows the commits that were last read, since those are what the rows were based on.
         """
-        commit = {"number": len(self._known) + 1, "folder": f"data/{uuid.uuid4().hex}"}
+        commit = {"number": self.next_number, "folder": f"data/{uuid.uuid4().hex}"}
         df.write.partitionBy(*partition_by).parquet(self.folder(commit))
         return commit
 
@@ -82,14 +90,20 @@ class _VersionedTable:
 class AppendTable(_VersionedTable):
     """A table that only grows."""
 
-    def append(self, version: int, rows: DataFrame) -> DataFrame:
+    def append(self, version: int, rows: DataFrame, note: object = None) -> DataFrame:
         """Stores the rows unless this version is stored already, and returns the stored ones."""
         if not self.holds(version):
-            self._log.publish(self._log.stage(rows) | {VERSION: version})
+            self._log.publish(self._log.stage(rows) | {VERSION: version, "note": note})
         return self._scan_version(version)
 
-    def read(self) -> DataFrame:
-        return self._scan(self._log.commits())
+    def notes(self) -> dict[int, Any]:
+        """Every version, oldest first, with the note that was committed together with it."""
+        return {commit[VERSION]: commit.get("note") for commit in self._log.commits()}
+
+    def read(self, versions: Container[int] | None = None) -> DataFrame:
+        """The rows of these versions, or of all."""
+        commits = self._log.commits()
+        return self._scan(c for c in commits if versions is None or c[VERSION] in versions)
 
 
 class MergeTable(_VersionedTable):

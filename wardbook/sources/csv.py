@@ -4,25 +4,23 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardbook.errors import TABLE_ERRORS, first_line
+from wardbook.errors import TABLE_ERRORS, MalformedFileError, MissingColumnsError, first_line
 from wardbook.functions.syntax import literals, quoted
-from wardbook.functions.text import natural_order
 from wardbook.model import BATCH, ROW
 from wardbook.operators.clean import coerce_numeric
-from wardbook.operators.joins import spread_join
-from wardbook.operators.shape import conform_columns, union_all
 from wardbook.session import concurrently
 from wardbook.sources.files import Location
-from wardbook.sources.scratch import save_parquet, scratch_path
+from wardbook.sources.records import POSITION, QUOTED_TEXT, RECORD, read_records
+from wardbook.sources.scratch import observed, save_parquet, scratch_path, scratch_scope
 
 log = logging.getLogger(__name__)
 
-POSITION = "position"
+# How many more fields a record has than its header; negative for a short one.
+SURPLUS = "surplus_fields"
 
 # RFC 4180: a quote inside a field is doubled, and white space belongs to the value.
 _DIALECT = {
@@ -37,121 +35,136 @@ _DIALECT = {
 # The ways in which an export writes a missing value.
 MISSING_MARKS = ("", "NA", "N/A", "NULL", "NaN")
 
-_PLACE = {
-    "_file": "_metadata.file_name",
-    "_block": "_metadata.file_block_start",
-    "_record": "monotonically_increasing_id()",
-}
-_FIELD_AND_COMMA = '("(?:[^"]++|"")*+"|[^,]*+),'
+_FIELD_AND_COMMA = f'("{QUOTED_TEXT}"|[^,]*+),'
 _BATCH_FOLDER = re.compile(rf"{BATCH}=(\d+)")
 
 
-def scan_csv(
-    spark: SparkSession, path: str, multiline: bool = True, columns: Sequence[str] | None = None
-) -> DataFrame:
-    """Reads a file, or a folder of files with one header, as text in no particular order.
+def scan_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Reads back what `write_csv` wrote, as text in no particular order, with one task per file.
 
-    A header that differs from `columns`, or a record with too few or too many fields, stops the
-    read. `multiline` allows line breaks inside quotes, at the price of one task per file.
+    A header that differs from `columns`, or a record with too few or too many fields, stops it.
     """
     Location(spark, path).require()
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
     if columns is not None:
         reader = reader.schema(", ".join(f"{quoted(name)} string" for name in columns))
     return reader.csv(path, mode="FAILFAST")
 
 
+def batch_folders(spark: SparkSession, path: str) -> dict[int, str]:
+    """Where each batch lies: in a folder `batch_no=N` under `path`, which else is batch 1."""
+    matches = filter(None, map(_BATCH_FOLDER.fullmatch, Location(spark, path).names()))
+    return {int(match[1]): f"{path}/{match[0]}" for match in matches} or {1: path}
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: Mapping[str, str] | None = None,
     optional: Sequence[str] = (),
     rename: Mapping[str, str] | None = None,
-    multiline: bool = True,
+    batches: Collection[int] | None = None,
+    with_surplus: bool = False,
 ) -> DataFrame:
     """Reads CSV batches, adding `batch_no` and each record's `position` in its batch.
 
-    `path` holds one `batch_no=N` folder per batch, or else is itself batch 1. Positions count from
-    1 through the batch's files in name order, however Spark splits them. The text is parsed once,
-    into a scratch table.
+    Files of any size are read in parallel and parsed once, into a scratch table. Empty text is null
+    and a short record is filled with nulls. An over-long one means that its values cannot be told
+    apart, and raises `MalformedFileError`.
 
     Args:
         schema: The columns to read, each `string` or a number type; no type is ever inferred. They
             are matched by name in every batch, and `MissingColumnsError` names all that one lacks.
         optional: Columns of the schema that are null in a batch without them.
         rename: Other names that a header may use for the schema's columns.
+        batches: The numbers of the only batches to read.
+        with_surplus: Adds the column `SURPLUS`.
     """
-    batches = []
-    for number, folder in _batch_folders(spark, path).items():
-        rows = scan_csv(spark, folder, multiline).selectExpr(
-            "*", *(f"{value} AS {name}" for name, value in _PLACE.items())
-        )
-        if schema is not None:
-            required = [name for name in (*schema, *_PLACE) if name not in optional]
-            rows = conform_columns(rows, required, optional, rename).select(*schema, *_PLACE)
-        batches.append(rows.withColumn(BATCH, F.lit(number)))
-    numbers = {name: kind for name, kind in (schema or {}).items() if kind != "string"}
-    typed = coerce_numeric(union_all(batches), numbers)
-    return _number_records(save_parquet(typed, scratch_path(spark, "csv")))
-
-
-def _batch_folders(spark: SparkSession, path: str) -> dict[int, str]:
-    matches = filter(None, map(_BATCH_FOLDER.fullmatch, Location(spark, path).names()))
-    return {int(match[1]): f"{path}/{match[0]}" for match in matches} or {1: path}
-
-
-def _number_records(rows: DataFrame) -> DataFrame:
-    """Record ids are consecutive within a file block, so one shift per block makes positions."""
-    block = [BATCH, "_file", "_block"]
-    in_order = f"PARTITION BY {BATCH} ORDER BY {natural_order('_file')}, _file, _block"
-    shifts = (
-        rows.groupBy(*block)
-        .agg(F.expr("count(*) AS size"), F.expr("max(_record) AS last"))
-        .selectExpr(*block, f"sum(size) OVER ({in_order}) - last AS _shift")
-    )
-    return spread_join(rows, shifts, block, "inner").selectExpr(
-        BATCH, f"_record + _shift AS {POSITION}", f"* EXCEPT ({', '.join(block)}, _record, _shift)"
-    )
+    folders = batch_folders(spark, path)
+    with scratch_scope(spark):
+        records, headers = read_records(spark, {n: folders[n] for n in batches or folders})
+        headers = {n: [(rename or {}).get(c, c) for c in header] for n, header in headers.items()}
+        for header in headers.values():
+            if missing := [name for name in schema or () if name not in (*header, *optional)]:
+                raise MissingColumnsError(missing)
+        schema = schema or {name: "string" for header in headers.values() for name in header}
+
+        width = _per_batch({n: len(header) for n, header in headers.items()})
+        places = {
+            name: _per_batch({n: h.index(name) for n, h in headers.items() if name in h})
+            for name in schema
+        }
+        rows = _split(records, RECORD, width, places, marks=[""])
+        rows = coerce_numeric(rows, {c: kind for c, kind in schema.items() if kind != "string"})
+        rows, seen = observed(rows, bad=f"min(IF({SURPLUS} > 0, ({BATCH}, {POSITION}), NULL))")
+        rows = save_parquet(rows, scratch_path(spark, "csv"))
+    if bad := seen.get.get("bad"):
+        raise MalformedFileError(f"record {bad[1]} of {folders[bad[0]]} has too many fields")
+    return rows if with_surplus else rows.drop(SURPLUS)
+
+
+def read_csv_lenient(spark: SparkSession, path: str, with_surplus: bool = False) -> DataFrame:
+    """Reads ragged CSV by the rules of `split_lines`. A quoted line break ends no record.
+
+    `with_surplus` adds the column `SURPLUS`, and leaves over-long records for the caller to skip.
+    """
+    records, headers = read_records(spark, {1: path})
+    if not headers:
+        raise MalformedFileError(f"{path} has no header")
+    return split_lines(records.select(RECORD), RECORD, headers[1], with_surplus=with_surplus)
 
 
 def split_lines(
-    lines: DataFrame, line: str, header: Sequence[str], columns: Sequence[str] = ()
+    lines: DataFrame,
+    line: str,
+    header: Sequence[str],
+    columns: Sequence[str] = (),
+    with_surplus: bool = False,
 ) -> DataFrame:
     """Replaces a column of CSV lines by a text column for each name in `header`, or in `columns`.
 
     Null, empty and over-long lines are skipped, short ones are padded with nulls, and the missing
-    marks become null. Spark's CSV modes cannot tell a short line from one whose surplus fields are
-    empty, so the fields are split and counted here.
+    marks become null.
     """
-    text, columns = quoted(line), columns or header
-    others = [quoted(name) for name in lines.columns if name != line]
+    places = {name: str(header.index(name)) for name in columns or header}
+    rows = _split(lines.where(f"{quoted(line)} != ''"), line, len(header), places, MISSING_MARKS)
+    return rows if with_surplus else rows.where(f"{SURPLUS} <= 0").drop(SURPLUS)
+
+
+def _per_batch(numbers: Mapping[int, int]) -> str:
+    """SQL for the number that a row's batch has; null for any other batch."""
+    cases = "".join(f" WHEN {batch} THEN {number}" for batch, number in numbers.items())
+    return f"CASE {BATCH}{cases} END" if numbers else "int(NULL)"
+
+
+def _split(
+    lines: DataFrame, line: str, width: int | str, places: Mapping[str, str], marks: Sequence[str]
+) -> DataFrame:
+    """Replaces lines by their fields at `places`, null where they are `marks`, and by `SURPLUS`.
+
+    Spark's CSV modes cannot tell a short line from one whose surplus fields are empty, so the
+    fields are split and counted here.
+    """
+    text, others = quoted(line), [quoted(name) for name in lines.columns if name != line]
     fields = (
         f"""IF(contains({text}, '"'),"""
         f" regexp_extract_all(concat({text}, ','), r'{_FIELD_AND_COMMA}'), split({text}, ','))"
     )
-    wanted = ", ".join(f"get(_fields, {header.index(name)})" for name in columns)
-    marks = literals([*MISSING_MARKS, *(f'"{mark}"' for mark in MISSING_MARKS)])
+    wanted = ", ".join(f"get(_fields, {place})" for place in places.values())
+    missing = literals([*marks, *(f'"{mark}"' for mark in marks)])
     value = (
-        f"CASE WHEN f IN ({marks}) THEN NULL"
+        f"CASE WHEN f IN ({missing}) THEN NULL"
         """ WHEN f LIKE '"%"' THEN replace(substring(f, 2, length(f) - 2), '""', '"') ELSE f END"""
     )
+    values = f"transform(CAST(array({wanted}) AS array<string>), f -> {value}) AS _values"
+    named = (f"_values[{i}] AS {quoted(name)}" for i, name in enumerate(places))
     return (
-        lines.where(f"{text} != ''")
-        .selectExpr(*others, f"explode(array({fields})) AS _fields")
-        .where(f"size(_fields) <= {len(header)}")
-        .selectExpr(*others, f"transform(array({wanted}), f -> {value}) AS _values")
-        .selectExpr(*others, *(f"_values[{i}] AS {quoted(name)}" for i, name in enumerate(columns)))
+        lines.selectExpr(*others, f"explode(array({fields})) AS _fields")
+        .selectExpr(*others, values, f"size(_fields) - {width} AS {SURPLUS}")
+        .selectExpr(*others, *named, SURPLUS)
     )
 
 
-def read_csv_lenient(spark: SparkSession, path: str) -> DataFrame:
-    """Reads ragged CSV files with one record per line, by the rules of `split_lines`."""
-    header = scan_csv(spark, path, multiline=False).columns
-    # With a separator that never occurs and no quoting, each line arrives whole, less the headers.
-    lines = spark.read.csv(path, schema="line string", header=True, sep="\uffff", quote="")
-    return split_lines(lines, "line", header)
-
-
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Writes a new folder of files that `read_csv` reads back unchanged, but for empty text."""
     if len(df.columns) == 1:

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import lru_cache
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardbook.model import BATCH, FEEDS, ID, ROW, SOURCE_TABLES, Table
+from wardbook.functions.syntax import quoted
+from wardbook.model import BATCH, FEEDS, ID, LAYOUTS, ROW, Table
 from wardbook.operators.clean import coerce_numeric
 from wardbook.operators.shape import conform_columns, require_columns
-from wardbook.sources.csv import POSITION, read_csv
+from wardbook.sources.csv import SURPLUS, batch_folders, read_csv
 from wardbook.sources.files import Location
+from wardbook.sources.records import POSITION, scan_lines
 
 Source = str | Mapping[str, DataFrame]
 
@@ -23,29 +27,33 @@ ROWS_PER_BATCH = 10**12
 _SUFFIXES = (".parquet", ".csv", "")
 
 
+class Fingerprint(NamedTuple):
+    """A batch's number of rows or lines, and the sum of their hashes. Any edit changes it."""
+
+    size: int
+    digest: str
+
+
 class Folder(Mapping[str, DataFrame]):
     """The tables in a folder, opened when first asked for.
 
     A table is `<name>.parquet`, or else CSV: `<name>.csv`, or a folder `<name>` with one
     `batch_no=N` folder per batch. CSV rows get `row_seq` and `batch_no` from their place in the
-    files. Turn `multiline` off if no field holds a line break, and large files are read in parts.
+    files. A table stays as it was when it was opened; a new `Folder` sees later deliveries.
     """
 
-    def __init__(self, spark: SparkSession, path: str, multiline: bool = True):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.multiline = multiline
-        self._opened: dict[str, DataFrame] = {}
-        self._opening: dict[str, Lock] = {}
+        self._opened: dict[tuple, DataFrame] = {}
+        self._opening: dict[tuple, Lock] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        with self._opening.setdefault(name, Lock()):
-            if name not in self._opened:
-                self._opened[name] = self._open(name)
-            return self._opened[name]
+        rows = self.records(name)
+        return rows.drop(POSITION, SURPLUS) if SURPLUS in rows.columns else rows
 
     def __contains__(self, name: object) -> bool:
-        return name in self._opened or self._find(str(name)) is not None
+        return (name,) in self._opened or self._find(str(name)) is not None
 
     def __iter__(self) -> Iterator[str]:
         names = Location(self.spark, self.path).names()
@@ -54,29 +62,43 @@ class Folder(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
+    def records(self, name: str, batches: Sequence[int] = ()) -> DataFrame:
+        """The table. If it is CSV: with each record's position and surplus, and only `batches`."""
+        key = name, *batches
+        with self._opening.setdefault(key, Lock()):
+            if key not in self._opened:
+                self._opened[key] = self._open(name, batches)
+            return self._opened[key]
+
+    def csv_path(self, name: str) -> str | None:
+        """Where the table lies, if it is CSV."""
+        location = self._find(name)
+        return location.text if location and not location.text.endswith(".parquet") else None
+
     def _find(self, name: str) -> Location | None:
         places = (Location(self.spark, f"{self.path}/{name}{suffix}") for suffix in _SUFFIXES)
         return next((place for place in places if place.exists()), None)
 
-    def _open(self, name: str) -> DataFrame:
+    def _open(self, name: str, batches: Sequence[int]) -> DataFrame:
         location = self._find(name)
         if location is None:
             raise FileNotFoundError(f"input not found: no table {name} in {self.path}")
         if not location.text.endswith(".parquet"):
-            return self._csv(name, location)
+            return self._csv(name, location.text, batches)
         schema = _parquet_schema(self.spark, location.text, location.modified())
         return self.spark.read.schema(schema).parquet(location.text)
 
-    def _csv(self, name: str, location: Location) -> DataFrame:
-        rows = read_csv(self.spark, location.text, multiline=self.multiline, **csv_layout(name))
-        order = f"({BATCH} - 1) * {ROWS_PER_BATCH}L + {POSITION} AS {ROW}"
-        return rows.selectExpr(order, f"* EXCEPT ({POSITION})")
+    def _csv(self, name: str, path: str, batches: Sequence[int]) -> DataFrame:
+        rows = read_csv(self.spark, path, batches=batches, with_surplus=True, **csv_layout(name))
+        too_many = f"raise_error('a batch may hold at most {ROWS_PER_BATCH} records')"
+        place = f"IF({POSITION} > {ROWS_PER_BATCH}, {too_many}, {POSITION})"
+        return rows.selectExpr(f"({BATCH} - 1) * {ROWS_PER_BATCH}L + {place} AS {ROW}", "*")
 
 
 def csv_layout(name: str) -> dict:
     """What `read_csv` is told about a table's files. Any other table is read as plain text."""
     if name not in FEEDS:
-        return {"schema": SOURCE_TABLES.get(name)}
+        return {"schema": LAYOUTS.get(name)}
     feed = FEEDS[name]
     return {
         "schema": {field.given_name: field.given_type for field in feed.fields},
@@ -100,16 +122,17 @@ def table_names(tables: Mapping[str, DataFrame]) -> list[str]:
     """The tables that a job over all of them covers. In a folder, only the hospital's own count."""
     if not isinstance(tables, Folder):
         return list(tables)
-    held = (feed.name if feed.name in tables else feed.source for feed in FEEDS.values())
-    return list(dict.fromkeys(held))
+    return list(dict.fromkeys(holder_of(tables, feed) for feed in FEEDS.values()))
 
 
-def feed_rows(tables: Mapping[str, DataFrame], table: Table) -> DataFrame:
-    """One table's source rows under its own column names, wherever they were delivered.
+def holder_of(tables: Mapping[str, DataFrame], table: Table) -> str:
+    """The source table with this table's rows. Phones and workplaces may lie inside `contacts`."""
+    return table.source if table.kind and table.name not in tables else table.name
 
-    Phones and workplaces may come as tables of their own or inside `contacts`.
-    """
-    if table.kind and table.name not in tables:
+
+def feed_rows(tables: Mapping[str, DataFrame], table: Table) -> DataFrame:
+    """One table's source rows under its own column names, wherever they were delivered."""
+    if holder_of(tables, table) != table.name:
         rows = require_columns(tables[table.source], ["kind"]).where(f"kind = '{table.kind}'")
     else:
         rows = tables[table.name]
@@ -128,6 +151,36 @@ def read_feed(tables: Mapping[str, DataFrame], table: Table) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()))
 
 
+def delivered_batches(tables: Mapping[str, DataFrame], table: Table) -> dict[int, Fingerprint]:
+    """The fingerprint of each of a table's batches, by ascending number.
+
+    CSV files are only hashed line by line, so a batch that needs no loading is never parsed.
+    """
+    if path := _csv_path(tables, table):
+        rows = scan_lines(tables.spark, batch_folders(tables.spark, path)).select(BATCH, "line")
+    else:
+        rows = read_feed(tables, table)
+    # A hash skips nulls, so it would not notice a value that moves to an empty neighbouring cell.
+    cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, rows.columns))
+    digest = F.expr(f"string(sum(CAST(xxhash64({cells}) AS decimal(28,0))))")
+    found = rows.groupBy(BATCH).agg(F.count("*"), digest).collect()
+    return {number: Fingerprint(*figures) for number, *figures in sorted(found)}
+
+
+def read_batches(
+    tables: Mapping[str, DataFrame], table: Table, numbers: Sequence[int]
+) -> DataFrame:
+    """Like `read_feed`, for these batches only."""
+    if _csv_path(tables, table):
+        name = holder_of(tables, table)
+        tables = {name: tables.records(name, numbers)}
+    return read_feed(tables, table).where(in_batches(numbers))
+
+
+def _csv_path(tables: Mapping[str, DataFrame], table: Table) -> str | None:
+    return tables.csv_path(holder_of(tables, table)) if isinstance(tables, Folder) else None
+
+
 def batch_sizes(rows: DataFrame) -> dict[int, int]:
     """The number of rows in each delivered file, by ascending batch number."""
     return dict(sorted(rows.groupBy(BATCH).count().collect()))

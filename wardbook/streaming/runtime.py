@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardbook.model import BATCH, ROW, Table
-from wardbook.session import concurrently, shuffle_partitions, temporary_settings
+from wardbook.session import concurrently, temporary_settings
 from wardbook.sources.files import Location
-from wardbook.sources.scratch import is_single_process, materialize, scratch_scope
+from wardbook.sources.scratch import materialize, scratch_scope
 from wardbook.sources.tables import read_feed
 
 # The number of increments in which a stored table is replayed, unless told otherwise.
@@ -35,6 +35,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default Spark ignores a file a week older than the newest, and a moved file keeps its time.
+_ANY_AGE = f"{10_000 * 365}d"
+
 _starting = Lock()
 
 
@@ -43,7 +46,8 @@ def arrivals(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
     folder = Location(spark, f"{inbox}/{table.name}")
     folder.make_folder()
     schema = f"{ROW} bigint, {BATCH} int, {table.given_schema}"
-    return spark.readStream.schema(schema).parquet(folder.text, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+    return reader.parquet(folder.text, recursiveFileLookup=True)
 
 
 def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -147,9 +151,5 @@ def _split_by_order(rows: DataFrame, increments: int, folder: str) -> None:
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Adjusts the session while queries start; each query keeps its own copy of the settings."""
     wanted = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
-    if is_single_process(spark):
-        # Each partition is a state store of its own, and one machine needs no more than its cores.
-        stores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        wanted["spark.sql.shuffle.partitions"] = str(stores)
     with _starting, temporary_settings(spark, wanted):
         yield

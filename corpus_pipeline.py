@@ -24,7 +24,7 @@ MIN_LANGUAGE_SHARE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents without a letter, and those that are not mainly in one language.
 
-    The languages are learned from the documents' own `lang`. If none has one, only the first kind go.
+    Languages are learned from the documents' own `lang`. Without any, only the first kind go.
     """
     model = train_language_model(docs)
     least = MIN_LANGUAGE_SHARE if model.languages else 0

@@ -42,10 +42,12 @@ def test_findings_equal_brute_force(documents, frame, max_words, coverage, shard
         return "".join(draw.choice(choices) + draw.choice(" ,\n_") for _ in range(count))
 
     items = [(i, few_words(draw.randint(4, 16), ["a", "B", "é"])) for i in range(25)]
-    items += [(30, None), (31, "?!"), (None, "x1 É"), (3, "zero byte"), (32, items[0][1]), (33, "far")]
+    items += [(30, None), (31, "?!"), (None, "x1 É"), (3, "zero byte")]
+    items += [(32, items[0][1]), (33, "far")]
     texts = [few_words(draw.randint(0, 80), [*"aAbbé"] * 6 + ["É", "x1", "zz"]) for _ in range(80)]
     texts += [*ODD_TEXTS, *(f"zz {text} zz" for _, text in items)]
-    cut = decontaminate(documents(texts), frame(ITEMS, items), max_words, coverage, "text", shard_bytes)
+    docs, benchmark = documents(texts), frame(ITEMS, items)
+    cut = decontaminate(docs, benchmark, max_words, coverage, shard_bytes=shard_bytes)
     for i, row in by_id(cut).items():
         found = row["n_words"], row["n_hit"], row["item_ids"], words_of(row["kept"])
         assert found == brute_force(texts[i], items, max_words, coverage)
@@ -70,4 +72,5 @@ def test_an_empty_benchmark_removes_nothing(documents, frame):
 
 
 def test_the_query_equals_its_sql(spark, small):
-    assert_matches_sql(queries.benchmark_overlap(spark, small), queries_sql.BENCHMARK_OVERLAP, small)
+    overlap = queries.benchmark_overlap(spark, small)
+    assert_matches_sql(overlap, queries_sql.BENCHMARK_OVERLAP, small)

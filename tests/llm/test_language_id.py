@@ -16,7 +16,11 @@ from wardbook.llm.language_id import identify_languages, train_language_model
 LABELLED = "text string, lang string"
 
 # Three made-up languages, two of which share some of their syllables.
-SYLLABLES = {"aa": ["ka", "lo", "mi", "ne", "tu"], "bb": ["ka", "sch", "ör", "ne", "ip"], "cc": [*"語文字"]}
+SYLLABLES = {
+    "aa": ["ka", "lo", "mi", "ne", "tu"],
+    "bb": ["ka", "sch", "ör", "ne", "ip"],
+    "cc": [*"語文字"],
+}
 
 
 @pytest.fixture
@@ -31,7 +35,8 @@ def test_forward_backward_equals_a_sum_over_all_paths():
     marginals, pairs = np.zeros_like(scores), np.zeros_like(transitions)
     for start, end in pairwise([0, *lengths.cumsum()]):
         paths, places = list(product(range(3), repeat=end - start)), np.arange(start, end)
-        weights = np.exp([scores[p, places].sum() + transitions[p[:-1], p[1:]].sum() for p in paths])
+        totals = [scores[p, places].sum() + transitions[p[:-1], p[1:]].sum() for p in paths]
+        weights = np.exp(totals)
         for path, share in zip(paths, weights / weights.sum()):
             marginals[path, places] += share
             for move in pairwise(path):
@@ -74,11 +79,14 @@ def test_only_texts_without_a_letter_are_undetermined(documents, labelled):
 
 
 def test_the_model_does_not_depend_on_partitioning(labelled):
-    one, other = (train_language_model(labelled.repartition(n), texts_per_language=6) for n in (1, 5))
+    tables = labelled.repartition(1), labelled.repartition(5)
+    one, other = (train_language_model(table, texts_per_language=6) for table in tables)
     assert np.array_equal(one.transitions, other.transitions)
 
 
-@pytest.mark.parametrize(("rows", "expected"), [([], "und"), ([("1", "aa")], "und"), ([("ka", "aa")], "aa")])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [([], "und"), ([("1", "aa")], "und"), ([("ka", "aa")], "aa")]
+)
 def test_models_of_no_language_or_one(documents, frame, rows, expected):
     model = train_language_model(frame(LABELLED, rows))
     assert by_id(identify_languages(documents(["word"]), model))[0]["lang_pred"] == expected

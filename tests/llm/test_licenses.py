@@ -38,8 +38,9 @@ def test_layout_copyright_lines_and_spelling_do_not_matter(documents):
 
 def test_notices_are_found_as_whole_lines_or_paragraphs(documents):
     wrapped = "Licensed under the Apache\nLicence, Version 2.0."
+    lines = "more\nAll rights reserved.\nLicensed under CC BY-NC 4.0."
     texts = [
-        f"{prose(1, 50_000)}\n\n{wrapped}\n \nmore\nAll rights reserved.\nLicensed under CC BY-NC 4.0.",
+        f"{prose(1, 50_000)}\n\n{wrapped}\n \n{lines}",
         "It is not released under the MIT License.",
     ]
     found = by_id(scan_licenses(documents(texts)))

@@ -48,7 +48,8 @@ def test_recall_reaches_nine_tenths(frame, kind):
     vectors = vectors_of(kind)
     table = frame(VECTORS, list(enumerate(vectors.tolist())))
     index = VectorIndex(table, leaf_rows=64, sample_rows=1000, tile_rows=100)
-    assert recall(index.search(table.where("vec_id % 10 = 0"), 10, 0.95, 100), vectors, 10, 10) >= 0.9
+    found = index.search(table.where("vec_id % 10 = 0"), k=10, tuning_queries=100)
+    assert recall(found, vectors, 10, 10) >= 0.9
 
 
 def test_the_query_reaches_nine_tenths(spark, large):

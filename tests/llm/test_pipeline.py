@@ -24,7 +24,10 @@ LAYOUTS = {
 }
 
 # Every table also gets these columns, which the operators use for their own results and workings.
-CLASHING = "score kept removed n_words row_id size fingerprint others bytes host rank id a.b".split()
+CLASHING = [
+    *("score", "kept", "removed", "n_words", "row_id", "size", "fingerprint", "others"),
+    *("bytes", "host", "rank", "id", "a.b"),
+]
 
 QUERIES = {
     queries.token_counts: "documents",
@@ -53,7 +56,8 @@ ODD = {
 def write_corpus(folder, tables: dict) -> str:
     for name, layout in LAYOUTS.items():
         schema = to_arrow_schema(StructType.fromDDL(layout))
-        table = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in tables.get(name, [])], schema)
+        rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
+        table = pa.Table.from_pylist(rows, schema)
         for extra in CLASHING:
             table = table.append_column(extra, pa.array(["mine"] * len(table), pa.string()))
         pq.write_table(table, folder / f"{name}.parquet")

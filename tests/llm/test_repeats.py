@@ -56,7 +56,8 @@ def test_factors_are_the_earlier_and_later_occurrences(data, depth):
     suffixes = SuffixArray(np.frombuffer(data, np.uint8), np.arange(len(windows)), depth)
     assert [windows[i] for i in suffixes.order] == sorted(windows)
     assert list(suffixes.has_previous_factor()) == [w in windows[:i] for i, w in enumerate(windows)]
-    assert list(suffixes.has_next_factor()) == [w in windows[i + 1 :] for i, w in enumerate(windows)]
+    comes_again = [w in windows[i + 1 :] for i, w in enumerate(windows)]
+    assert list(suffixes.has_next_factor()) == comes_again
 
 
 @given(FEW_LETTERS, st.integers(1, 20), st.integers(1, 20))

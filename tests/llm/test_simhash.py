@@ -40,7 +40,9 @@ def signed(value: int) -> int:
     return (value + 2**63) % 2**64 - 2**63
 
 
-@pytest.mark.parametrize(("distance", "tile_rows"), [(0, 1024), (1, 1024), (3, 1024), (4, 1024), (4, 8), (6, 64)])
+@pytest.mark.parametrize(
+    ("distance", "tile_rows"), [(0, 1024), (1, 1024), (3, 1024), (4, 1024), (4, 8), (6, 64)]
+)
 def test_anchors_find_every_link(frame, distance, tile_rows):
     draw, values = random.Random(distance), {0, -1}
     for _ in range(250):

@@ -104,7 +104,8 @@ def test_a_unigram_model_takes_the_path_of_highest_score(piece_model):
 
 
 def test_any_ids_can_be_decoded(frame, piece_model, library):
-    lists = [[], [1, 264, 2], [1, 2], [0, 264], [35, 264], [229, 153, 264], [259, 264], [264, 1, 264]]
+    lists = [[], [1, 264, 2], [1, 2], [0, 264], [35, 264], [229, 153, 264]]
+    lists += [[259, 264], [264, 1, 264]]
     rows = list(enumerate([*lists, None, [None, 264, -1, 10**6]]))
     found = by_id(decode_pieces(frame("doc_id int, token_ids array<int>", rows), piece_model))
     expected = [*map(library.decode, lists), None, library.decode([0, 264, 0, 0])]

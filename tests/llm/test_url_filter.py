@@ -36,7 +36,7 @@ def test_stated_rules_fit_subdomains_and_the_longest_wins(frame):
     expected = [
         ("http://A.Example.COM/en/x?q=/y", "a.example.com", "/en/x", "example.com/en/", "block"),
         ("http://example.com/en/", "example.com", "/en/", "example.com/en/", "block"),
-        ("s://m.www.example.com/en/#a", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("://m.www.example.com/en/#", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("http://example.com?/en/", "example.com", "", None, "allow"),
@@ -54,7 +54,8 @@ def test_stated_rules_fit_subdomains_and_the_longest_wins(frame):
 def test_mined_rules_equal_brute_force(frame):
     draw = random.Random(0)
     rows = [(url, blocked != (draw.random() < 0.05)) for url, blocked in addresses(1, 900)]
-    seen = [(s, label) for url, label in rows for n in (1, 2, 3) for s in combinations(tokens_of(url), n)]
+    baskets = [(tokens_of(url), label) for url, label in rows]
+    seen = [(s, label) for b, label in baskets for n in (1, 2, 3) for s in combinations(b, n)]
     total, blocked = Counter(s for s, _ in seen), Counter(s for s, label in seen if label)
     good = {s: n / total[s] for s, n in blocked.items() if n >= 10 and n / total[s] >= 0.8}
     expected = {
@@ -76,7 +77,8 @@ def test_held_out_urls_are_judged_by_token_combinations(frame):
 def test_a_stated_rule_overrides_a_mined_one(frame):
     urls = frame("url string", [("http://casino.com/",), ("http://casino.org/",)])
     judged = filter_urls(urls, queries.URL_RULES, [MinedRule(("host:casino",), 10, 1.0)])
-    assert_rows(judged.select("host", "verdict"), [("casino.com", "allow"), ("casino.org", "block")])
+    expected = [("casino.com", "allow"), ("casino.org", "block")]
+    assert_rows(judged.select("host", "verdict"), expected)
 
 
 def test_a_frequent_url_of_very_many_tokens_is_mined_in_bounded_time(frame):

@@ -34,7 +34,8 @@ def test_pages_come_back_exactly_and_copies_revisit_the_last(spark, frame, tmp_p
     found = by_id(read_warc(spark, folder), "page_id")
     for page_id, payload in payloads.items():
         row, original = found[page_id], last.get(payload, page_id)
-        assert (row["payload_bytes"], row["payload_digest"]) == (len(payload), sha1(payload).hexdigest())
+        assert row["payload_bytes"] == len(payload)
+        assert row["payload_digest"] == sha1(payload).hexdigest()
         expected = ("response", None) if original == page_id else ("revisit", original)
         assert (row["record_type"], row["refers_to"]) == expected
     restored = restore_pages(read_warc(spark, folder))
@@ -82,7 +83,8 @@ def test_a_changed_payload_fails_the_read(spark, frame, tmp_path):
     write_warc(frame(PAGES, [(1, "u", "honest text")]), str(tmp_path))
     # The damage is made up for the test.
     (file,) = tmp_path.glob("*.warc.gz")
-    file.write_bytes(gzip.compress(gzip.decompress(file.read_bytes()).replace(b"honest", b"forged")))
+    content = gzip.decompress(file.read_bytes())
+    file.write_bytes(gzip.compress(content.replace(b"honest", b"forged")))
     with pytest.raises(PythonException, match="damaged"):
         read_warc(spark, str(tmp_path)).collect()
 

@@ -1,6 +1,6 @@
 """Array helpers for the work inside a task.
 
-A batch of texts is handled as one flat array plus `offsets`: text i is `[offsets[i], offsets[i+1])`.
+A batch of texts is one flat array plus `offsets`: text i is `[offsets[i], offsets[i+1])`.
 """
 
 from __future__ import annotations

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,6 +59,11 @@ def ship_package(spark: SparkSession) -> None:
     _shipped_to.add(context.applicationId)
 
 
+def _lengths(values: pa.Array) -> np.ndarray:
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    return measure(values).fill_null(0).to_numpy()
+
+
 def _typed(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(values, field.type) for values, field in zip(columns, schema, strict=True)]
     return pa.record_batch(arrays, schema)
@@ -82,9 +88,7 @@ def add_columns(
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            first = batch.field(0)
-            sizes = first.value_lengths() if pa.types.is_list(first.type) else pc.binary_length(first)
-            for rows in portions(sizes.fill_null(0).to_numpy(), portion_size):
+            for rows in portions(_lengths(batch.field(0)), portion_size):
                 yield _typed(kernel(*batch[rows].flatten()), layout).to_struct_array()
 
     # Unless told otherwise, the optimizer would run the kernel again for a filter on its result.

@@ -17,7 +17,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wardbook.llm.buffers import MULTIPLIER, binary_array, flat_bytes, offsets_of, owners, ranges, runs
+from wardbook.llm.buffers import (
+    MULTIPLIER,
+    binary_array,
+    flat_bytes,
+    offsets_of,
+    owners,
+    ranges,
+    runs,
+)
 
 # A text is labelled as chains of at most this many words, as it might be sentence by sentence.
 CHAIN_WORDS = 256
@@ -170,8 +178,9 @@ class LanguageModel:
         size, slots = self._weights.shape
         weight_squares, move_squares = np.ones_like(self._weights), np.ones_like(self.transitions)
         for _ in range(max(_LEAST_STEPS, _TRAINING_PASSES * len(truth) // _STEP_WORDS)):
-            stretches = random.geometric(1 / _MEAN_STRETCH_WORDS, _STEP_WORDS // _MEAN_STRETCH_WORDS)
-            chosen = ranges(random.integers(len(truth), size=len(stretches)), stretches) % len(truth)
+            starts = random.integers(len(truth), size=_STEP_WORDS // _MEAN_STRETCH_WORDS)
+            stretches = random.geometric(1 / _MEAN_STRETCH_WORDS, len(starts))
+            chosen = ranges(starts, stretches) % len(truth)
             lengths = chain_lengths(np.array([len(chosen)]), _TRAINING_CHAIN_WORDS)
             labels, distinct = truth[chosen], words.take(chosen).dictionary_encode()
             word, slot = self._features(distinct.dictionary)

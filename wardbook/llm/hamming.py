@@ -1,14 +1,14 @@
 """Links between 64-bit fingerprints that differ in few bits, found by anchor points.
 
 The method is that of Afrati and others, "Anchor-points algorithms for Hamming and edit distances
-using MapReduce" (2014). The anchors are the words of a covering code. Every fingerprint has a *home*
-anchor within the covering radius and visits the anchors within that radius plus the threshold, so
-it meets each of its neighbours at the neighbour's home.
+using MapReduce" (2014). The anchors are the words of a covering code. Every fingerprint has a
+*home* anchor within the covering radius and visits the anchors within that radius plus the
+threshold, so it meets each of its neighbours at the neighbour's home.
 
 A code over all 64 bits would send each fingerprint to some 130,000 anchors. So each half is covered
-on its own, by the Hamming code (radius 1, 2**27 anchors). Fingerprints within 4 bits are within 2 in
-the low half or within 1 in the high half, which makes 188 anchors. Half of those visits are spared,
-since two neighbours need only meet at the larger of their homes.
+on its own, by the Hamming code (radius 1, 2**27 anchors). Fingerprints within 4 bits are within 2
+in the low half or within 1 in the high half, which makes 188 anchors. Half of those visits are
+spared, since two neighbours need only meet at the larger of their homes.
 """
 
 from __future__ import annotations

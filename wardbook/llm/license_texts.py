@@ -143,7 +143,8 @@ def _headers() -> Iterator[tuple[str, str]]:
     yield "MPL-2.0", _MOZILLA_HEADER
     for short, (name, versions) in _GNU.items():
         for version in versions:
-            yield f"{short}-{float(version)}-or-later", _GNU_HEADER.format(name=name, version=version)
+            header = _GNU_HEADER.format(name=name, version=version)
+            yield f"{short}-{float(version)}-or-later", header
 
 
 def _titles() -> Iterator[tuple[str, str]]:

@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by inner product, from a forest of random-projection trees.
 
-The forest is fitted on a bounded sample and broadcast, and every row is filed under one leaf of each
-tree. A query draws leaves from a priority queue that all trees share. Rows and queries then meet by
-leaf, where the exact products are computed, and each query's best rows are merged.
+The forest is fitted on a bounded sample and broadcast, and every row is filed under one leaf of
+each tree. A query draws leaves from a priority queue that all trees share. Rows and queries then
+meet by leaf, where the exact products are computed, and each query's best rows are merged.
 
 How many leaves a query needs depends on the data, so it is measured: some of the queries are
 answered by brute force, and all get as many leaves as those need to reach the recall asked for.
@@ -10,7 +10,7 @@ answered by brute force, and all get as many leaves as those need to reach the r
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from math import ceil
 
@@ -96,25 +96,26 @@ class VectorIndex:
         plan = self._context.broadcast((self._forest, sizes))
         probe = partial(_probe, plan, leaves=self._leaves_needed(tuning, k, recall), k=k)
         probes = add_columns(queries, probe, [F.col("vector")], "leaves array<bigint>", 2**16)
-        probes = _by_leaf(store(probes, "probes"))
+        tiles = self._tiles(_by_leaf(store(probes, "probes")))
+        rerank = partial(_rerank_tiles, dimension=self._dimension, k=k)
+        return _merged(map_batches(tiles, rerank, _SHORTLISTS), k)
 
-        # Both tables have a row per leaf, and the forest's sample bounds the number of leaves.
+    def _tiles(self, probes: DataFrame) -> DataFrame:
+        """The rows and the queries of every probed leaf, sorted into its tiles."""
+        # These tables have a row per leaf, and the forest's sample bounds the number of leaves.
         parts = F.ceil(F.col("count") / self._tile_rows)
+        supply = F.broadcast(self._leaf_sizes.select("leaf", parts.alias("rows")))
         demand = probes.groupBy("leaf").count().select("leaf", parts.alias("columns"))
-        grids = demand.join(F.broadcast(self._leaf_sizes.select("leaf", parts.alias("rows"))), "leaf")
-        grids, grid = F.broadcast(store(grids, "grids")), ("id", F.col("rows"), F.col("columns"))
-        sides = [
-            side.join(grids, "leaf").select(
-                "leaf", F.explode(tiles).alias("tile"), F.lit(is_query).alias("is_query"), "id", "vector"
-            )
-            for side, tiles, is_query in (
-                (_by_leaf(self._rows), tiles_of_row(*grid), False),
-                (probes, tiles_of_column(*grid), True),
-            )
-        ]
-        tiled = sides[0].union(sides[1]).repartition("leaf", "tile")
-        rerank = partial(_rerank_tiles, dimension=self._dimension, k=k)
-        return _merged(map_batches(tiled.sortWithinPartitions("leaf", "tile"), rerank, _SHORTLISTS), k)
+        grids = F.broadcast(store(demand.join(supply, "leaf"), "grids"))
+
+        def dealt(side: DataFrame, tiles_of: Callable, is_query: bool) -> DataFrame:
+            tile = F.explode(tiles_of("id", F.col("rows"), F.col("columns"))).alias("tile")
+            columns = "leaf", tile, F.lit(is_query).alias("is_query"), "id", "vector"
+            return side.join(grids, "leaf").select(*columns)
+
+        rows = dealt(_by_leaf(self._rows), tiles_of_row, False)
+        both = rows.union(dealt(probes, tiles_of_column, True))
+        return both.repartition("leaf", "tile").sortWithinPartitions("leaf", "tile")
 
     def _leaves_needed(self, queries: pa.RecordBatch, k: int, recall: float) -> int:
         """The fewest leaves per query that hold the share `recall` of these queries' true best."""
@@ -126,11 +127,12 @@ class VectorIndex:
 
         best = _merged(map_batches(self._rows.drop("leaves"), compare, _SHORTLISTS), k)
         wanted = F.broadcast(best.selectExpr("query_id", "vec_id AS id"))
-        homes = self._rows.join(wanted, "id").groupBy("query_id", "id").agg(F.min("leaves").alias("at"))
-        homes = dict(homes.groupBy("query_id").agg(F.collect_list("at")).collect())
+        filed = self._rows.join(wanted, "id").groupBy("query_id", "id")
+        filed = filed.agg(F.min("leaves").alias("leaves"))
+        homes = dict(filed.groupBy("query_id").agg(F.collect_list("leaves")).collect())
 
-        needs, forest = [], self._forest
-        for query_id, vector in zip(queries["id"].to_pylist(), _matrix(queries["vector"], dimension)):
+        needs, forest, vectors = [], self._forest, _matrix(queries["vector"], dimension)
+        for query_id, vector in zip(queries["id"].to_pylist(), vectors):
             if query_id in homes:
                 turn = np.argsort(np.fromiter(forest.leaves_near(vector), np.int64)) + 1
                 needs.extend(turn[np.array(homes[query_id])].min(axis=1))
@@ -138,9 +140,10 @@ class VectorIndex:
 
 
 def _usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    rows = table.select(column(id_column).cast("bigint"), column(vector_column)).toDF("id", "vector")
+    rows = table.select(column(id_column).cast("bigint"), column(vector_column))
     is_finite = "forall(vector, x -> coalesce(abs(double(x)) < double('inf'), false))"
-    return rows.where(f"id IS NOT NULL AND {is_finite} AND exists(vector, x -> x != 0)")
+    is_usable = f"id IS NOT NULL AND {is_finite} AND exists(vector, x -> x != 0)"
+    return rows.toDF("id", "vector").where(is_usable)
 
 
 def _sample(rows: DataFrame, count: int, size: int, seed: int) -> pa.RecordBatch:
@@ -229,10 +232,11 @@ def _best(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> S
 
 def _merged(shortlists: DataFrame, k: int) -> DataFrame:
     def merge(batches: Batches) -> Iterator[Sequence]:
-        """Only the best `k` of the last query wait for the next batch, however many lists it has."""
+        """However many lists a query has, only its best `k` wait for the next batch."""
         waiting = [np.empty(0, kind) for kind in (np.int64, np.int64, np.int64, float)]
         for batch in filter(len, batches):
-            queries = np.repeat(batch["query_id"].to_numpy(), batch["ids"].value_lengths().to_numpy())
+            lengths = batch["ids"].value_lengths().to_numpy()
+            queries = np.repeat(batch["query_id"].to_numpy(), lengths)
             best = _best(
                 np.concatenate([waiting[0], queries]),
                 np.concatenate([waiting[2], batch["ids"].flatten()]),

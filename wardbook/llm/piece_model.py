@@ -39,7 +39,7 @@ class PieceModel:
         self.pieces = self.library.id_to_piece(list(range(len(types))))
         self._ids = {piece: i for i, piece in enumerate(self.pieces) if types[i] == _NORMAL}
         if kind not in (_UNIGRAM, _BPE) or {_USER_DEFINED, _UNUSED} & set(types):
-            raise ValueError("expected a unigram or BPE model without user-defined or unused pieces")
+            raise ValueError("expected unigram or BPE, without user-defined or unused pieces")
         if any(MARK in piece.lstrip(MARK) for piece in self._ids):
             raise ValueError("the model has pieces that span words")
 

@@ -53,7 +53,8 @@ def decode_pieces(encoded: DataFrame, model_path: str, ids_column: str = "token_
     codec = encoded.sparkSession.sparkContext.broadcast(_Codec(model_path))
 
     def decode(ids: pa.Array) -> Sequence:
-        texts = (raw.decode(errors="surrogateescape") for raw in codec.value.decode(ids).to_pylist())
+        raw = codec.value.decode(ids).to_pylist()
+        texts = (data.decode(errors="surrogateescape") for data in raw)
         return [[re.sub("[\udc80-\udcff]", "�", text) for text in texts]]
 
     decoded = add_columns(encoded, decode, [column(ids_column)], "decoded string")
@@ -95,7 +96,8 @@ class _Codec:
         distinct = words.dictionary.take(order).cast(pa.large_string()).to_pylist()
         segmented = pa.array(self._model.segment(distinct), pa.list_(pa.int32()))
         ids = segmented.take(np.argsort(order)).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values)
+        first_words = np.searchsorted(cuts, offsets)
+        return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         size, unknown = len(self._model.pieces), self._model.library.unk_id()

@@ -97,7 +97,8 @@ def _groups(prints: DataFrame, distance: int, tile_rows: int) -> DataFrame:
     linked = connected_components(spanning_links(classes, distance, tile_rows), "a", "b")
     linked = linked.selectExpr("node AS fingerprint", "component")
     classes = classes.join(linked, "fingerprint", "left")
-    classes = store(classes.withColumn("component", F.coalesce("component", "fingerprint")), "linked")
+    component = F.coalesce("component", "fingerprint")
+    classes = store(classes.withColumn("component", component), "linked")
 
     components = classes.groupBy("component").agg(
         F.count("*").alias("size"),

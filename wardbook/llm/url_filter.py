@@ -79,8 +79,8 @@ def mine_rules(
     more confident than every rule that it extends. Without blocked URLs there are no rules.
 
     FP-growth lists every subset of a frequent basket, so a URL enters it with only its
-    `basket_tokens` most telling tokens; support and confidence are then counted on whole URLs. There
-    are therefore fewer than `2**basket_tokens / min_support` rules, however many URLs there are.
+    `basket_tokens` most telling tokens; support and confidence are then counted on whole URLs.
+    There are thus fewer than `2**basket_tokens / min_support` rules, however many URLs there are.
     """
     label = column(label_column).cast("boolean").alias("blocked")
     urls = labelled.select(F.array_sort(url_tokens(column(url_column))).alias("tokens"), label)
@@ -151,7 +151,8 @@ def _frequent_sets(urls: DataFrame, ranked: list[str], size: int, share: float)
 
     baskets = add_columns(urls, best, [F.col("tokens")], "items array<string>")
     # The margin keeps rounding from raising the least count by one.
-    miner = FPGrowth(minSupport=share * (1 - 1e-12), numPartitions=shuffle_partitions(urls.sparkSession))
+    least, partitions = share * (1 - 1e-12), shuffle_partitions(urls.sparkSession)
+    miner = FPGrowth(minSupport=least, numPartitions=partitions)
     return miner.fit(store(baskets.select("items"), "examples")).freqItemsets
 
 
@@ -193,4 +194,5 @@ def _pruned(rules: list[MinedRule]) -> list[MinedRule]:
         parts = (part for n in range(1, len(rule.tokens)) for part in combinations(rule.tokens, n))
         return all(confidence.get(part, 0) < rule.confidence for part in parts)
 
-    return sorted(filter(adds_something, rules), key=lambda r: (-r.confidence, -r.support, r.tokens))
+    kept = filter(adds_something, rules)
+    return sorted(kept, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))

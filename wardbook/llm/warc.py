@@ -32,7 +32,9 @@ from wardbook.llm.cluster import Batches, column, join_groups, map_batches, stor
 from wardbook.operators.skew import piece_count
 from wardbook.sources.files import Location
 
-MANIFEST = "file string, records bigint, bytes bigint, sha256 string, first_id bigint, last_id bigint"
+MANIFEST = (
+    "file string, records bigint, bytes bigint, sha256 string, first_id bigint, last_id bigint"
+)
 RECORDS = (
     "page_id bigint, url string, record_type string, record_id string, payload binary, "
     "payload_bytes bigint, payload_digest string, refers_to bigint, refers_to_record string, "
@@ -65,7 +67,7 @@ def write_warc(
     is a `response` and the others `revisit` it. All smaller ones are responses. A file holds at
     most `file_bytes` bytes, or else a single record. `date` is every record's WARC-Date.
 
-    A null payload is empty. A null URL becomes `about:blank`, and white space and control characters
+    A null payload is empty. A null URL becomes `about:blank`, and spaces and control characters
     in a URL are percent-encoded. A null id is the smallest. Rows that tie for the largest id are
     all responses. No rows give an empty manifest. A folder that has a manifest is refused, and one
     that a failed run left behind can be written again.
@@ -113,7 +115,8 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
     """
     files = read_manifest(spark, folder)
     files = files.repartition(min(max(files.count(), 1), piece_count(spark)))
-    return map_batches(files, partial(_read, uri=_task_uri(spark, folder), payloads=payloads), RECORDS)
+    read = partial(_read, uri=_task_uri(spark, folder), payloads=payloads)
+    return map_batches(files, read, RECORDS)
 
 
 def restore_pages(records: DataFrame) -> DataFrame:
@@ -131,7 +134,8 @@ def restore_pages(records: DataFrame) -> DataFrame:
 
 def _revisit_notes(index: DataFrame, least_bytes: int) -> DataFrame:
     large = index.where(F.col("bytes") >= least_bytes)
-    groups = large.groupBy("digest").agg(F.count("*").alias("size"), F.max("page_id").alias("refers_to"))
+    measures = F.count("*").alias("size"), F.max("page_id").alias("refers_to")
+    groups = large.groupBy("digest").agg(*measures)
     copies = join_groups(large, store(groups.where("size > 1"), "copies"), "digest", ["page_id"])
     return copies.where("NOT page_id <=> refers_to").select("page_id", "digest", "refers_to")
 
@@ -200,7 +204,7 @@ class _Writer:
                 yield page_id, warc.compressed_record(fields, block, self.compression)
 
     def _write_file(self, name: str, record: tuple, later: Iterator[tuple]) -> tuple:
-        """Fills one file. Returns its line of the manifest and the first record that did not fit."""
+        """Fills one file. Returns its line of the manifest and the first record left over."""
         system, folder = pyarrow.fs.FileSystem.from_uri(self.uri)
         system.create_dir(folder)
         draft = f"{folder}/_{name}.{uuid.uuid4().hex}.open"
@@ -232,7 +236,8 @@ def _read(batches: Batches, uri: str, payloads: bool) -> Iterator[Sequence]:
     system, folder = pyarrow.fs.FileSystem.from_uri(uri)
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         name, seen = entry["file"], 0
-        with system.open_input_stream(f"{folder}/{name}", None, 2**20) as raw, gzip.open(raw) as file:
+        raw = system.open_input_stream(f"{folder}/{name}", compression=None, buffer_size=2**20)
+        with raw, gzip.open(raw) as file:
             pages = (r for r in warc.read_records(file) if r.fields["warc-type"] != "warcinfo")
             for rows in batched((_row(record, name, payloads) for record in pages), _ROWS_AT_ONCE):
                 seen += len(rows)

@@ -46,11 +46,13 @@ def spread_join(
     return joined.selectExpr(*(quoted(name) for name in columns if name != "_salt"))
 
 
-def salted_join(fact: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A `spread_join` that first samples `fact` for hot combinations of keys of any type."""
+def salted_join(
+    fact: DataFrame, other: DataFrame, keys: Sequence[str], how: str, rows: int | None = None
+) -> DataFrame:
+    """A `spread_join` that first samples `fact`, of about `rows` rows, for hot keys of any type."""
     digest = f"xxhash64({', '.join(f'string({quoted(key)})' for key in keys)}) AS _digest"
     fact, other = fact.selectExpr("*", digest), other.selectExpr("*", digest)
-    hot = hot_keys(fact, ["_digest"])["_digest"]
+    hot = hot_keys(fact, ["_digest"], rows)["_digest"]
     return spread_join(fact, other, ["_digest", *keys], how, hot).drop("_digest")
 
 

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardbook.functions.draws import DEFAULT_SEED, draw_below
-from wardbook.functions.syntax import quoted
+from wardbook.functions.syntax import quoted, stacked
 from wardbook.model import ROW
-from wardbook.operators.joins import lookup_join
+from wardbook.operators.joins import lookup_join, salted_join
 from wardbook.operators.ordering import rows_before
-from wardbook.operators.shape import with_sql
-from wardbook.operators.skew import HotKeys, hot_keys, piece_count
+from wardbook.operators.shape import union_all, with_sql
+from wardbook.operators.skew import hot_keys, piece_count
 from wardbook.sources.scratch import materialize_measuring
 
 
@@ -77,24 +79,43 @@ class KeyPool:
         return self.with_key(df, f"IF({where}, {slot}, NULL)", name)
 
 
-def flag_orphans(
-    df: DataFrame, column: str, keys: DataFrame, flag: str, hot: HotKeys | None = None
-) -> DataFrame:
+def flag_orphans(df: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
     """Adds `flag`: true if the column is not null and not among the distinct parent `keys`.
 
-    Unless its `hot` keys are given, the column is sampled first, so `df` should be cheap to read.
+    The column is sampled for hot keys first, so `df` should be cheap to read.
     """
     known = keys.selectExpr(f"key AS {quoted(column)}", "true AS _known")
     is_orphan = f"{quoted(column)} IS NOT NULL AND _known IS NULL AS {quoted(flag)}"
-    hot = hot_keys(df, [column])[column] if hot is None else hot
+    hot = hot_keys(df, [column])[column]
     return lookup_join(df, known, column, hot=hot).selectExpr("* EXCEPT (_known)", is_orphan)
 
 
+def find_orphans(
+    df: DataFrame,
+    parents: Mapping[str, DataFrame],
+    by: Sequence[str],
+    nulls_too: Collection[str] = (),
+    rows: int | None = None,
+) -> DataFrame:
+    """The rows with an orphan in any of several references, from one sample, scan and join.
+
+    `parents` has the distinct keys for each reference. Returns the columns `by`, which identify a
+    row, and under each reference's name whether it is an orphan. Null is one only in `nulls_too`.
+    """
+    links = [f"{i}, {quoted(name)}, {name in nulls_too}" for i, name in enumerate(parents)]
+    children = df.selectExpr(*map(quoted, by), stacked(links, "_link, key, _is_needed"))
+    children = children.where("key IS NOT NULL OR _is_needed")
+    known = union_all(k.selectExpr(f"{i} AS _link", "key") for i, k in enumerate(parents.values()))
+    lost = salted_join(children, known, ["_link", "key"], "left_anti", rows and rows * len(links))
+    flags = (F.expr(f"bool_or(_link = {i}) AS {quoted(name)}") for i, name in enumerate(parents))
+    return lost.groupBy(*by).agg(*flags)
+
+
 def nullify_orphans(
-    df: DataFrame, column: str, keys: DataFrame, flag: str = "nullified", hot: HotKeys | None = None
+    df: DataFrame, column: str, keys: DataFrame, flag: str = "nullified"
 ) -> DataFrame:
     """Sets an optional reference to null where it has no parent, and marks those rows in `flag`."""
-    flagged = flag_orphans(df, column, keys, flag, hot)
+    flagged = flag_orphans(df, column, keys, flag)
     return with_sql(flagged, {column: f"IF({quoted(flag)}, NULL, {quoted(column)})"})
 
 
@@ -106,13 +127,12 @@ def remap_orphans(
     seed: int = DEFAULT_SEED,
     flag: str = "redrawn",
     nulls_too: bool = False,
-    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Replaces a reference that has no parent by a uniformly drawn one, and marks it in `flag`.
 
     This invents a link, which is why it is marked. With an empty pool the reference becomes null.
     """
-    rows = flag_orphans(df, column, pool.keys, flag, hot)
+    rows = flag_orphans(df, column, pool.keys, flag)
     if nulls_too:
         rows = with_sql(rows, {flag: f"{quoted(flag)} OR {quoted(column)} IS NULL"})
     drawn = f"_drawn_{column}"

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 
 from wardbook import model
 from wardbook.functions.values import read_double
-from wardbook.model import METHODS, ROW, SEVERITIES, STATUSES
+from wardbook.model import BATCH, METHODS, ROW, SEVERITIES, STATUSES
 from wardbook.operators.clean import drop_missing, filter_valid
 from wardbook.operators.constraints import DELIVERED
 from wardbook.operators.dedup import IS_STORED, dedup_keep_first, first_arrivals, new_arrivals
 from wardbook.operators.repair import impute_category, impute_numeric, rekey_collisions
+from wardbook.operators.shape import union_all
 from wardbook.plans.hospital import NEEDED
 from wardbook.plans.loads.policy import (
+    BATCHES_PER_PASS,
     BREAKS_A_RULE,
     Batch,
     Note,
@@ -25,10 +27,13 @@ from wardbook.plans.loads.policy import (
     unreplaceable,
 )
 from wardbook.sources.scratch import materialize
+from wardbook.sources.tables import in_batches
 
 # The bounds of the cost that is drawn for an unreadable or negative one.
 DRAWN_COST = (10, 500)
 
+_CLAIM = "lower(transaction_id) AS claim"
+
 
 def decide_visits(batch: Batch) -> DataFrame:
     """Keeps the first complete row of each new visit, and redraws unknown patients."""
@@ -70,30 +75,44 @@ def decide_payments(batch: Batch) -> DataFrame:
     valid = drop_missing(batch.annotated(), ["payment_id", "patient_id", "payment_date"])
     valid = filter_valid(valid, {"method": METHODS, "payment_status": STATUSES})
     valid = valid.where(f"coalesce(amount, {read_double(f'{DELIVERED}.amount')}) >= 0")
-    # A row that a rule will reject lays no claim to its transaction id.
-    longest = batch.table["transaction_id"].max_length
-    claim = f"IF(amount IS NOT NULL AND length(transaction_id) <= {longest}, transaction_id, NULL)"
-    claims = valid.selectExpr(ROW, "payment_id", f"lower({claim}) AS claim")
-
-    # Spark knows the size of the written keys. It broadcasts those of a small batch, and the stored
-    # table is then only scanned.
-    firsts = materialize(dedup_keep_first(claims, ["payment_id"]), "firsts")
-    stored = batch.stored.selectExpr("payment_id", "lower(transaction_id) AS claim")
-    same_id = stored.join(firsts, "payment_id", "left_semi")
-    same_claim = stored.join(firsts.select("claim").distinct(), "claim", "left_semi")
-
-    firsts = first_arrivals(firsts, same_id, ["payment_id"])
-    free = new_arrivals(firsts.where(f"NOT {IS_STORED}"), same_claim, ["claim"])
+    # A row that will be rejected anyway lays no claim to its id or its transaction id.
+    fits = f"coalesce(length(transaction_id), 0) <= {batch.table['transaction_id'].max_length}"
+    has_patients = batch.parents.pools["patients"].size > 0
+    is_sound = f"amount IS NOT NULL AND {fits} AND {has_patients} AS is_sound"
+    claims = valid.selectExpr(ROW, BATCH, "payment_id", _CLAIM, is_sound)
+    firsts = materialize(dedup_keep_first(claims, [BATCH, "payment_id"]), "firsts")
     return batch.decide(
-        batch.annotated(firsts.select(ROW, IS_STORED), mark(free, "is_free"), batch.relinks),
-        dropped_if(f"{IS_STORED} IS NULL"),
+        batch.annotated(mark(firsts, "is_first"), _settle_claims(firsts, batch), batch.relinks),
+        dropped_if("is_first IS NULL"),
         skipped_if(IS_STORED),
         unreplaceable("patient_id"),
         BREAKS_A_RULE,
-        duplicate_if("is_free IS NULL", "transaction_id"),
+        duplicate_if(f"{IS_STORED} IS NULL", "transaction_id"),
     )
 
 
+def _settle_claims(firsts: DataFrame, batch: Batch) -> DataFrame:
+    """The first copies whose id `is_stored`, and those of the others that can be inserted.
+
+    Each batch depends on those before it, but only these narrow rows go through them in turn. Spark
+    knows their size: it broadcasts those of a small delivery, and then only scans the stored table.
+    """
+    stored = batch.stored.selectExpr("payment_id", _CLAIM)
+    verdicts = []
+    for number in batch.numbers:
+        rows = firsts.where(in_batches([number]))
+        inserted = [earlier.where(f"NOT {IS_STORED}") for earlier in verdicts]
+        same_id = stored.join(rows, "payment_id", "left_semi")
+        same_claim = stored.join(rows.select("claim").distinct(), "claim", "left_semi")
+        ids = union_all([same_id, *inserted]).selectExpr("payment_id", "true AS _is_known")
+        rows = rows.join(ids, "payment_id", "left").where("is_sound OR _is_known")
+        claims = union_all([same_claim, *inserted])
+        kept = new_arrivals(rows, claims, ["claim"], among="_is_known IS NULL")
+        kept = kept.selectExpr(ROW, "payment_id", "claim", f"_is_known IS NOT NULL AS {IS_STORED}")
+        verdicts.append(kept if number == batch.numbers[-1] else materialize(kept, "claims"))
+    return union_all(verdicts).select(ROW, IS_STORED)
+
+
 _PATIENT_REDRAWN = Note("patient_redrawn", "boolean", repaired("patient_id"), after="patient_id")
 
 VISITS = Policy(model.VISITS, decide_visits, redraws=("patient_id",), notes=(_PATIENT_REDRAWN,))
@@ -108,4 +127,5 @@ PAYMENTS = Policy(
     redraws=("patient_id",),
     clears=("appointment_id", "record_id", "department_id"),
     notes=(_PATIENT_REDRAWN,),
+    batches_per_pass=BATCHES_PER_PASS,
 )

@@ -19,15 +19,12 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardbook.model import BATCH, ROW, Table
 from wardbook.operators.clean import drop_missing, read_typed
 from wardbook.operators.constraints import FAULTS, with_delivered, with_faults
 from wardbook.operators.joins import attach
-from wardbook.operators.keys import KeyPool, nullify_orphans, remap_orphans
-from wardbook.operators.shape import union_all
-from wardbook.operators.skew import hot_keys
+from wardbook.operators.keys import KeyPool, find_orphans
 from wardbook.sources.scratch import materialize
 from wardbook.sources.tables import Fingerprint, in_batches
 
@@ -106,6 +103,15 @@ def _as_replacements(finding: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def _with_replacement(rows: DataFrame, column: str, pool: KeyPool | None, seed: int) -> DataFrame:
+    """Adds the wrapped new value of a flagged reference: a draw from the pool, or else null."""
+    flag, drawn = repaired(column), f"_drawn_{column}"
+    if pool:
+        rows = pool.draw(rows, drawn, seed, ROW, flag)
+    value = f"struct({drawn if pool else 'bigint(NULL)'} AS {column})"
+    return rows.selectExpr("*", f"IF({flag}, {value}, NULL) AS _new_{column}").drop(drawn)
+
+
 def _replaced(rows: DataFrame, table: Table) -> DataFrame:
     """Puts attached replacements in place, and sets the repair flags of other rows to false."""
     new = {f"_new_{name}": name for name in table.columns if f"_new_{name}" in rows.columns}
@@ -119,11 +125,13 @@ class Batch:
     """Delivered rows, with all that a policy may consult about them.
 
     Attributes:
+        numbers: The batches that the rows belong to, ascending.
         stored: The table as it was before these rows.
         relinks: The finding that replaces the rows' unknown references, if the policy does so.
     """
 
     table: Table
+    numbers: Sequence[int]
     rows: DataFrame
     stored: DataFrame
     parents: Parents
@@ -224,22 +232,18 @@ class Delivery:
         columns = (*policy.redraws, *policy.clears)
         if not columns:
             return cls(policy, rows, batches, parents, None, seed)
-        busiest = hot_keys(rows, columns, sum(batch.size for batch in batches.values()))
-
-        def exceptions(column: str) -> DataFrame:
-            field, flag, hot = policy.table[column], repaired(column), busiest[column]
-            links = rows.select(ROW, BATCH, column)
-            if column in policy.clears:
-                links = nullify_orphans(links, column, parents.keys[field.parent], flag, hot)
-            else:
-                pool = parents.pools[field.parent]
-                links = remap_orphans(links, column, pool, ROW, seed, flag, not field.required, hot)
-            return _as_replacements(links.where(flag), policy.table)
-
-        relinks = union_all(map(exceptions, columns))
-        if len(columns) > 1:
-            merged = (F.expr(f"max({c}) AS {c}") for c in relinks.columns if c not in (ROW, BATCH))
-            relinks = relinks.groupBy(ROW, BATCH).agg(*merged)
+        fields = [policy.table[column] for column in columns]
+        orphans = find_orphans(
+            rows,
+            {field.name: parents.keys[field.parent] for field in fields},
+            by=[ROW, BATCH],
+            nulls_too=[f.name for f in fields if f.name in policy.redraws and not f.required],
+            rows=sum(batch.size for batch in batches.values()),
+        )
+        relinks = orphans.withColumnsRenamed({column: repaired(column) for column in columns})
+        for field in fields:
+            pool = parents.pools[field.parent] if field.name in policy.redraws else None
+            relinks = _with_replacement(relinks, field.name, pool, seed)
         return cls(policy, rows, batches, parents, materialize(relinks, "relinks"), seed)
 
     def batch(self, numbers: Sequence[int], stored: DataFrame) -> Batch:
@@ -247,4 +251,4 @@ class Delivery:
         chosen = in_batches(numbers)
         relinks = None if self.relinks is None else self.relinks.where(chosen).drop(BATCH)
         rows = self.rows.where(chosen)
-        return Batch(self.policy.table, rows, stored, self.parents, relinks, self.seed)
+        return Batch(self.policy.table, numbers, rows, stored, self.parents, relinks, self.seed)

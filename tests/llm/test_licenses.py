@@ -36,6 +36,11 @@ def test_layout_copyright_lines_and_spelling_do_not_matter(documents):
     assert [found[i]["license"] for i in range(len(cases))] == [name for name, _ in cases]
 
 
+def test_a_spelling_is_not_pieced_together_from_two_words(documents):
+    found = by_id(scan_licenses(documents(["the author is liable", "the author\nis liable"])))
+    assert found[0]["digest"] == found[1]["digest"]
+
+
 def test_notices_are_found_as_whole_lines_or_paragraphs(documents):
     wrapped = "Licensed under the Apache\nLicence, Version 2.0."
     lines = "more\nAll rights reserved.\nLicensed under CC BY-NC 4.0."

@@ -18,12 +18,12 @@ from wardbook.sources.frames import report_frame
 
 # Spellings that count as the same, as a part of any word: each variant and what it becomes.
 EQUIVALENT_SPELLINGS = {
+    "&": "and",
     "acknowledgement": "acknowledgment",
     "authoris": "authoriz",
     "cancelled": "canceled",
     "catalogue": "catalog",
     "centre": "center",
-    "copyright owner": "copyright holder",
     "favour": "favor",
     "https": "http",
     "judgement": "judgment",
@@ -49,6 +49,7 @@ _COPYRIGHT = rf"(?:copyright[ \t]*+(?:\(c\)|©)|(?:copyright|\(c\)){_YEAR}|©)[^
 _RESERVATION = r"(?:\n[^\p{L}\p{N}]*+all rights reserved[^\p{L}\p{N}\n]*+(?![^\n]))?"
 _LIST_MARK = r"\(?(?:\d{1,2}|[a-z])[.)](?=[ \t])"
 _IGNORED = rf"{_MARGIN}(?:{_COPYRIGHT}{_RESERVATION}|{_LIST_MARK})"
+_OWNER = r"(copyright[^\p{L}\p{N}]+)owner"
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -73,19 +74,16 @@ def canonical_lines(text: Column) -> Column:
     def replaced(value: Column, change: tuple[str, str]) -> Column:
         return F.replace(value, *map(F.lit, change))
 
-    lines = F.lower(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
-    lines = replaced(F.regexp_replace(lines, _IGNORED, "\n"), ("&", "and"))
-    lines = F.regexp_replace(lines, r"[^\p{L}\p{N}\n]+", "")
-    changes = [(a.replace(" ", ""), b.replace(" ", "")) for a, b in EQUIVALENT_SPELLINGS.items()]
-    any_variant = "|".join(variant for variant, _ in changes)
-
     def respelled(value: Column) -> Column:
-        wrapped = F.regexp_replace(value, "copyright\nowner", "copyright\nholder")
-        needs_it = value.rlike(f"{any_variant}|\nowner")
-        return F.when(needs_it, reduce(replaced, changes, wrapped)).otherwise(value)
+        # One search for any variant spares most texts a pass for each.
+        changed = reduce(replaced, EQUIVALENT_SPELLINGS.items(), value)
+        return F.when(value.rlike("|".join(EQUIVALENT_SPELLINGS)), changed).otherwise(value)
 
+    lines = F.lower(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+    lines = F.regexp_replace(F.regexp_replace(lines, _IGNORED, "\n"), _OWNER, "$1holder")
     # A lambda over one element computes its argument once, however often it is used.
-    return F.transform(F.array(lines), respelled)[0]
+    lines = F.transform(F.array(lines), respelled)[0]
+    return F.regexp_replace(F.replace(lines, F.lit(" ")), r"[^\p{L}\p{N}\n]+", "")
 
 
 def scan_licenses(

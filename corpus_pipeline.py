@@ -38,12 +38,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts out all but the first copy of each long passage. A document left blank by that goes."""
+    """Cuts out all but the first copy of each long passage. A document left without words goes."""
     return _rewritten(remove_repeats(_packed(docs), queries.REPEAT_BYTES), docs)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts out what documents share with the folder's benchmark. One left blank by that goes."""
+    """Cuts out what documents share with the folder's benchmark. One left without words goes."""
     items = queries.read_table(spark, sf_dir, "benchmark")
     return _rewritten(decontaminate(_packed(docs), items, queries.BENCHMARK_WINDOW_WORDS), docs)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
@@ -43,8 +44,7 @@ def vectors_of(kind: str) -> np.ndarray:
     return noise
 
 
-@pytest.mark.parametrize("kind", ["clustered", "uneven norms", "a third are copies"])
-def test_recall_reaches_nine_tenths(frame, kind):
+def check_recall(frame, kind) -> None:
     vectors = vectors_of(kind)
     table = frame(VECTORS, list(enumerate(vectors.tolist())))
     index = VectorIndex(table, leaf_rows=64, sample_rows=1000, tile_rows=100)
@@ -52,6 +52,11 @@ def test_recall_reaches_nine_tenths(frame, kind):
     assert recall(found, vectors, 10, 10) >= 0.9
 
 
+@pytest.mark.parametrize("kind", ["clustered", "uneven norms", "a third are copies"])
+def test_recall_reaches_nine_tenths(frame, kind, side_by_side):
+    side_by_side(partial(check_recall, frame))
+
+
 def test_the_query_reaches_nine_tenths(spark, large):
     rows = records(queries.read_table(spark, large, "embeddings").orderBy("vec_id"))
     vectors = np.array([row["embedding"] for row in rows])

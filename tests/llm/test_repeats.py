@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from functools import partial
 from hashlib import sha256
 from itertools import groupby
 
@@ -69,9 +70,7 @@ def test_a_minimizer_depends_on_its_window_alone(data, window, choices):
     assert minimizers(data, window, choices)[0].tolist() == alone
 
 
-@pytest.mark.parametrize("keep_first", [True, False])
-@pytest.mark.parametrize(("length", "group_pieces"), [(40, 1024), (40, 4), (7, 16)])
-def test_removal_equals_brute_force(documents, keep_first, length, group_pieces):
+def check_removal(documents, keep_first, length, group_pieces) -> None:
     texts = corpus()
     cut = remove_repeats(documents(texts), length, keep_first, False, group_pieces=group_pieces)
     found = by_id(cut)
@@ -79,6 +78,12 @@ def test_removal_equals_brute_force(documents, keep_first, length, group_pieces)
     assert [(found[i]["removed"], found[i]["kept"]) for i in range(len(texts))] == expected
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+@pytest.mark.parametrize(("length", "group_pieces"), [(40, 1024), (40, 4), (7, 16)])
+def test_removal_equals_brute_force(documents, keep_first, length, group_pieces, side_by_side):
+    side_by_side(partial(check_removal, documents))
+
+
 def test_the_query_equals_brute_force(spark, small):
     docs = by_id(queries.read_table(spark, small, "documents"))
     found = by_id(queries.repeated_passages(spark, small))

@@ -22,13 +22,15 @@ from wardbook.llm.buffers import portions
 from wardbook.operators.skew import piece_count
 from wardbook.session import temporary_settings
 from wardbook.sources.files import Location
-from wardbook.sources.scratch import materialize, scratch_path
+from wardbook.sources.scratch import materialize, save_parquet, scratch_path
 
 Batches = Iterator[pa.RecordBatch]
 
 # The columns of `row_key`, in the order that says which of two rows is the earlier.
 ROW_KEY = ("row_id", "variant")
 
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _LAST_ID = 2**63 - 1
 _shipped_to: set[str] = set()
 
@@ -107,10 +109,14 @@ def map_batches(
     return df.mapInArrow(lambda batches: (_typed(out, layout) for out in kernel(batches)), schema)
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
-    """Writes a step's result to the shared folder and frees the shuffle files that led to it."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with temporary_settings(df.sparkSession, cleanup):
+def store(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
+    """Writes a step's result to the shared folder and frees the shuffle files that led to it.
+
+    Within a `scratch_scope`, the table goes with the scope unless it is `lasting`.
+    """
+    with temporary_settings(df.sparkSession, FREE_SHUFFLE_FILES):
+        if lasting:
+            return save_parquet(df, scratch_path(df.sparkSession, name))
         return materialize(df, name)
 
 

@@ -30,6 +30,7 @@ from wardbook.llm.cluster import (
     tiles_of_row,
     unit_hash,
 )
+from wardbook.session import shuffle_partitions
 
 COVERING_RADIUS = 1
 LARGEST_DISTANCE = 7
@@ -70,7 +71,9 @@ def spanning_links(fingerprints: DataFrame, distance: int, tile_rows: int = 1024
     grid = "fingerprint", F.col("rows"), F.col("columns")
     tiles = F.when(F.col("is_home"), F.array_union(tiles_of_row(*grid), tiles_of_column(*grid)))
     tile = F.explode_outer(tiles.otherwise(tiles_of_column(*grid)))
-    tiled = visits(fingerprints).join(crowded, "anchor", "left").withColumn("tile", tile)
+    # A file's worth of fingerprints becomes a hundred times as many rows, too many for one task.
+    dealt = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "fingerprint")
+    tiled = visits(dealt).join(crowded, "anchor", "left").withColumn("tile", tile)
     group = F.col("anchor") + F.shiftleft(F.coalesce("tile", F.lit(0)), _TILE_SHIFT)
     groups = tiled.select(group.alias("group"), "fingerprint")
     groups = groups.repartition("group").sortWithinPartitions("group")

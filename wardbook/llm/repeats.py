@@ -49,6 +49,7 @@ from wardbook.llm.cluster import (
 )
 from wardbook.llm.spans import SPANS, covered, read_spans, span_lists, without
 from wardbook.llm.suffix_array import SuffixArray, minimizers
+from wardbook.sources.scratch import scratch_scope
 
 # A fragment is `bytes` that lie at `origin` in their document. At first it is the whole text.
 _FRAGMENT_KEY = [*ROW_KEY, "origin"]
@@ -102,10 +103,11 @@ def _repeated_spans(
     choices, passes = window - window // 4, []
     judge = partial(_judge, window=window, keep_first=keep_first)
     while not passes or not fragments.isEmpty():
-        pieces = _shared_pieces(fragments, window, choices, group_pieces)
-        grouped = pieces.repartition("group").sortWithinPartitions("group")
-        found = map_batches(grouped, judge, f"{_ROW}, start bigint, end bigint, bytes binary")
-        passes.append(store(found, "repeats"))
+        with scratch_scope(fragments.sparkSession):
+            pieces = _shared_pieces(fragments, window, choices, group_pieces)
+            grouped = pieces.repartition("group").sortWithinPartitions("group")
+            found = map_batches(grouped, judge, f"{_ROW}, start bigint, end bigint, bytes binary")
+            passes.append(store(found, "repeats", lasting=True))
         undecided = passes[-1].where("bytes IS NOT NULL")
         fragments = undecided.selectExpr(*ROW_KEY, "start AS origin", "bytes")
         choices = max(choices // 10, 1)
@@ -127,7 +129,7 @@ def _shared_pieces(fragments: DataFrame, window: int, choices: int, group_pieces
     place = F.struct("start", "length", group.alias("group"), (parts > 1).alias("is_split"))
     wanted = shared.groupBy(*_FRAGMENT_KEY).agg(F.collect_set(place).alias("places"))
     layout = f"{_ROW}, start bigint, group bigint, is_split boolean, bytes binary"
-    return map_batches(fragments.join(wanted, _FRAGMENT_KEY), _cut_pieces, layout)
+    return map_batches(fragments.join(store(wanted, "wanted"), _FRAGMENT_KEY), _cut_pieces, layout)
 
 
 def _places(batches: Batches, window: int, choices: int) -> Iterator[Sequence]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import weakref
 from collections import Counter
 from functools import partial
 from hashlib import sha256
@@ -16,6 +17,7 @@ from hypothesis import strategies as st
 from tests.compare import records
 from tests.llm.conftest import DOCUMENTS, ODD_TEXTS, by_id, prose
 from wardbook.llm import queries
+from wardbook.llm.buffers import substrings
 from wardbook.llm.repeats import remove_repeats
 from wardbook.llm.suffix_array import SuffixArray, minimizers
 
@@ -70,6 +72,13 @@ def test_a_minimizer_depends_on_its_window_alone(data, window, choices):
     assert minimizers(data, window, choices)[0].tolist() == alone
 
 
+def test_cutting_pieces_does_not_keep_their_batch_alive():
+    batch = np.arange(9, dtype=np.uint8)
+    pieces, watch = substrings(batch, np.array([0, 1]), np.array([2, 3])), weakref.ref(batch)
+    del batch
+    assert watch() is None and pieces.to_pylist() == [b"\0\1", b"\1\2"]
+
+
 def check_removal(documents, keep_first, length, group_pieces) -> None:
     texts = corpus()
     cut = remove_repeats(documents(texts), length, keep_first, False, group_pieces=group_pieces)

@@ -55,8 +55,9 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 
 def substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Copies of the byte ranges, which may overlap."""
-    view = memoryview(data)
-    return pa.array([view[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
+    # Arrow never releases a memoryview that it is given, which would keep every batch alive.
+    view, bounds = memoryview(data), zip(starts.tolist(), ends.tolist())
+    return pa.array([view[a:b].tobytes() for a, b in bounds], pa.binary())
 
 
 def runs(mask: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -237,3 +237,12 @@ def test_components_follow_long_chains_and_large_stars(frame):
     groups = [chain, [500, *range(100, 400)], [8, 9]]
     expected = [(node, min(group), len(group)) for group in groups for node in group]
     assert_rows(connected_components(frame("x long, y long", edges), "x", "y"), expected)
+
+
+def test_a_refused_row_frees_its_other_key_along_a_chain(frame):
+    # Each row shares one key with the row before, and the first one's id is stored.
+    rows = [(i, (i + 1) // 2, f"name {i // 2}") for i in range(7)] + [(7, 8, None), (8, 9, None)]
+    stored = frame("id long, name string", [(0, None)])
+    arriving = frame("row_seq long, id long, name string", rows)
+    admitted = dedup.admit_in_turn(arriving, stored, [["id"], ["name"]])
+    assert_rows(admitted, [(1,), (3,), (5,), (7,), (8,)])

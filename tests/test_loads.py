@@ -272,3 +272,21 @@ def test_absent_optional_payment_columns_read_as_null(spark, messy):
     feed = read_feed({"payments": payments.drop(*optional)}, TABLES["payments"])
     assert feed.dtypes == payments.dtypes
     assert_rows(feed.select(*optional).distinct(), [(None,) * 4])
+
+
+def test_a_rejected_payment_can_be_inserted_by_a_later_batch_of_the_same_pass(spark, small):
+    cases = [
+        (1, 1, "A", "inserted"),
+        (1, 2, "a", "rejected"),
+        (2, 1, "B", "skipped"),
+        (2, 2, "B", "inserted"),
+        (3, 2, "C", "skipped"),
+        (3, 3, "b", "rejected"),
+    ]
+    names = "batch_no", "payment_id", "transaction_id"
+    sound = {"patient_id": 1, "method": "cash", "amount": "1", "payment_status": "failed"}
+    sound["payment_date"] = "2023-01-01"
+    rows = [sound | dict(zip(names, case), row_seq=i) for i, case in enumerate(cases)]
+    payments = spark.createDataFrame(messy_data.arrow_table("payments", rows))
+    outcomes = single.load_payments(spark, {**Folder(spark, small), "payments": payments})
+    assert_rows(outcomes.select("row_seq", "outcome"), [(i, c[-1]) for i, c in enumerate(cases)])

@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
+import pytest
+
 from tests.compare import assert_rows
 from tests.llm.conftest import by_id
 from wardbook.llm import queries
@@ -51,22 +54,45 @@ def test_stated_rules_fit_subdomains_and_the_longest_wins(frame):
     assert_rows(judged.select("url", "host", "path", "rule", "verdict"), expected)
 
 
-def test_mined_rules_equal_brute_force(frame):
-    draw = random.Random(0)
-    rows = [(url, blocked != (draw.random() < 0.05)) for url, blocked in addresses(1, 900)]
+def brute_force_rules(rows: list[tuple[str, bool]]) -> set[MinedRule]:
     baskets = [(tokens_of(url), label) for url, label in rows]
     seen = [(s, label) for b, label in baskets for n in (1, 2, 3) for s in combinations(b, n)]
     total, blocked = Counter(s for s, _ in seen), Counter(s for s, label in seen if label)
     good = {s: n / total[s] for s, n in blocked.items() if n >= 10 and n / total[s] >= 0.8}
-    expected = {
+    return {
         MinedRule(s, blocked[s], share)
         for s, share in good.items()
         if not any(set(other) < set(s) and good[other] >= share for other in good)
     }
+
+
+def test_mined_rules_equal_brute_force(frame):
+    draw = random.Random(0)
+    rows = [(url, blocked != (draw.random() < 0.05)) for url, blocked in addresses(1, 900)]
+    expected = brute_force_rules(rows)
     found = mine_rules(frame(LABELLED, [*rows, (None, True), ("https://casino.test/", None)]))
     assert set(found) == expected and len(expected) > 2
 
 
+def check_long_urls(frame, basket_tokens) -> None:
+    """`x`, `y` and `z` are the least telling tokens alone, but together they are always blocked."""
+    draw, rows = random.Random(3), []
+    for _ in range(400):
+        weak = draw.sample("xyz", draw.choice([0, 0, 1, 2, 2, 2, 2, 2, 3]))
+        is_blocked = len(weak) == 3 or (not weak and draw.random() < 0.8)
+        length = 12 if len(weak) == 3 else draw.randint(0, 12 if is_blocked else 4)
+        path = "/".join([*weak, *draw.sample("abcdefghijklmn", length)])
+        rows.append((f"http://site.test/{path}", is_blocked))
+    found = mine_rules(frame(LABELLED, rows), basket_tokens=basket_tokens)
+    assert ("path:x", "path:y", "path:z") in {rule.tokens for rule in found}
+    assert set(found) == brute_force_rules(rows)
+
+
+@pytest.mark.parametrize("basket_tokens", [0, 10, 17])
+def test_long_urls_lose_no_rule(frame, basket_tokens, side_by_side):
+    side_by_side(partial(check_long_urls, frame))
+
+
 def test_held_out_urls_are_judged_by_token_combinations(frame):
     rules = mine_rules(frame(LABELLED, addresses(1, 600)))
     assert {rule.tokens for rule in rules} == {("host:casino",), ("host:free", "path:bets")}
@@ -87,6 +113,17 @@ def test_a_frequent_url_of_very_many_tokens_is_mined_in_bounded_time(frame):
     assert filter_urls(frame("url string", [(long,)]), mined=rules).first().verdict == "block"
 
 
+def test_tokens_that_always_come_together_are_not_combined_with_one_another(frame):
+    path = "/".join(f"w{i}" for i in range(500))
+    rows = [(f"http://spam/{path}", True), (f"http://ham/{path}", False), ("http://spam/", False)]
+    found = {rule.tokens for rule in mine_rules(frame(LABELLED, rows * 20))}
+    assert found == {("host:spam", f"path:w{i}") for i in range(500)}
+
+
+def test_blocked_urls_that_share_no_token_give_no_rule(frame):
+    assert mine_rules(frame(LABELLED, [(f"http://h{i}/", True) for i in range(20)])) == []
+
+
 def test_the_query_judges_every_page(spark, small):
     found = by_id(queries.url_verdicts(spark, small), "page_id")
     for page_id, page in by_id(queries.read_table(spark, small, "pages"), "page_id").items():

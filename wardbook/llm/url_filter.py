@@ -8,8 +8,8 @@ occur in allowed ones become rules. Judging URLs needs no shuffle, so a hot host
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
-from itertools import combinations
+from collections.abc import Iterator, Sequence
+from itertools import batched, combinations, product
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -18,12 +18,15 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.llm.cluster import add_columns, column, store, unused_name
+from wardbook.llm.cluster import Batches, add_columns, column, map_batches, store, unused_name
 from wardbook.session import shuffle_partitions
 
 ALLOW, BLOCK = "allow", "block"
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+_SETS_AT_ONCE = 2**16
+
+Tokens = tuple[str, ...]
 
 
 class StatedRule(NamedTuple):
@@ -37,11 +40,19 @@ class StatedRule(NamedTuple):
 class MinedRule(NamedTuple):
     """Blocks URLs with all these tokens, as `support` labelled ones were: a share `confidence`."""
 
-    tokens: tuple[str, ...]
+    tokens: Tokens
     support: int
     confidence: float
 
 
+class _Cover(NamedTuple):
+    """The labelled URLs that hold a token set: how many are blocked, how many in all, and which."""
+
+    support: int
+    urls: int
+    digest: int
+
+
 def url_host(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A to Z lower-cased; else empty."""
     return F.translate(_part(url, 1), ascii_uppercase, ascii_lowercase)
@@ -78,35 +89,39 @@ def mine_rules(
     URLs and at least `min_count` of them, reaches `min_confidence` over all labelled URLs, and is
     more confident than every rule that it extends. Without blocked URLs there are no rules.
 
-    FP-growth lists every subset of a frequent basket, so a URL enters it with only its
-    `basket_tokens` most telling tokens; support and confidence are then counted on whole URLs.
-    There are thus fewer than `2**basket_tokens / min_support` rules, however many URLs there are.
+    FP-growth lists every subset of a frequent basket, so it takes the URLs with up to
+    `basket_tokens` frequent tokens, and longer ones are mined level by level. That only shares out
+    the work: every rule is found, and measured on all URLs. The number of frequent sets is bounded
+    by those of one URL over `min_support`, however many URLs there are.
     """
     label = column(label_column).cast("boolean").alias("blocked")
     urls = labelled.select(F.array_sort(url_tokens(column(url_column))).alias("tokens"), label)
     baskets = urls.where("blocked IS NOT NULL").groupBy("tokens")
     baskets = baskets.agg(F.count("*").alias("urls"), F.count_if("blocked").alias("support"))
-    baskets = store(baskets, "baskets")
+    baskets = store(baskets.withColumn("digest", F.xxhash64("tokens")), "baskets")
     blocked = baskets.agg(F.sum("support")).first()[0] or 0
     least = max(min_support * blocked, min_count, 1)
     if blocked < least:
         return []
 
-    def measured(keys: Column, rows: DataFrame) -> DataFrame:
-        totals = F.sum("support").alias("support"), F.sum("urls").alias("urls")
-        counted = rows.select(F.explode(keys).alias("key"), "support", "urls")
-        counted = counted.groupBy("key").agg(*totals).where(F.col("support") >= least)
-        return counted.selectExpr("key", "support", "support / urls AS confidence")
+    covers = {(token,): cover for token, cover in _covers(baskets, "tokens", least).items()}
 
-    frequent = sorted(measured(F.col("tokens"), baskets).collect(), key=lambda r: (-r[2], r[0]))
-    examples = urls.where("blocked")
-    candidates = _frequent_sets(examples, [r.key for r in frequent], basket_tokens, least / blocked)
-    short = candidates.where(F.size("items") <= rule_tokens).select(F.array_sort("items"))
-    token_sets = [tuple(tokens) for (tokens,) in short.collect()]
+    def measure(candidates: Sequence[Tokens]) -> None:
+        if new := sorted(set(candidates) - covers.keys()):
+            found = _covers(_with_matches(baskets, F.col("tokens"), new, "sets"), "sets", least)
+            covers.update({new[number]: cover for number, cover in found.items()})
 
-    matched = _with_matches(baskets, F.col("tokens"), token_sets, "matches")
-    found = measured(F.col("matches"), matched).where(F.col("confidence") >= min_confidence)
-    return _pruned([MinedRule(token_sets[key], *measures) for key, *measures in found.collect()])
+    examples = _narrowed(urls.where("blocked"), {token for (token,) in covers})
+    is_long = F.size("items") > basket_tokens
+    long_urls = examples.where(is_long).count()
+    # A frequent set is in more than `slack` long URLs, or else in `least - slack` short ones.
+    slack = min(long_urls, least / 2)
+    measure(_grown_sets(examples.where(~is_long), blocked - long_urls, least - slack, rule_tokens))
+    if long_urls > slack:
+        for size in range(1, rule_tokens):
+            measure(_extended_sets(examples.where(is_long), covers, size, slack))
+    rules = [MinedRule(tokens, c.support, c.support / c.urls) for tokens, c in covers.items()]
+    return _pruned([rule for rule in rules if rule.confidence >= min_confidence])
 
 
 def filter_urls(
@@ -141,25 +156,70 @@ def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _URL_PARTS, group)
 
 
-def _frequent_sets(urls: DataFrame, ranked: list[str], size: int, share: float) -> DataFrame:
-    """FP-growth over each URL's `size` best tokens of those that are `ranked`."""
-    ranks = urls.sparkSession.sparkContext.broadcast({token: i for i, token in enumerate(ranked)})
+def _covers(baskets: DataFrame, keys: str, least: float) -> dict:
+    """The cover of each element of the array column `keys` that `least` blocked URLs have."""
+    rows = baskets.select(F.explode(keys).alias("key"), "support", "urls", "digest")
+    totals = F.sum("support").alias("support"), F.sum("urls"), F.bit_xor("digest")
+    frequent = rows.groupBy("key").agg(*totals).where(F.col("support") >= least)
+    return {key: _Cover(*measures) for key, *measures in frequent.collect()}
+
+
+def _narrowed(urls: DataFrame, frequent: set[str]) -> DataFrame:
+    """A stored table of each URL's frequent tokens, as `items`."""
+    shared = urls.sparkSession.sparkContext.broadcast(frequent)
+
+    def narrow(lists: pa.Array) -> Sequence:
+        return [[sorted(shared.value.intersection(tokens)) for tokens in lists.to_pylist()]]
+
+    baskets = add_columns(urls, narrow, [F.col("tokens")], "items array<string>")
+    return store(baskets.select("items"), "examples")
 
-    def best(lists: pa.Array) -> Sequence:
-        rank = ranks.value
-        return [[sorted(rank.keys() & tokens, key=rank.get)[:size] for tokens in lists.to_pylist()]]
 
-    baskets = add_columns(urls, best, [F.col("tokens")], "items array<string>")
+def _grown_sets(examples: DataFrame, count: int, least: float, size: int) -> list[Tokens]:
+    """By FP-growth, the sets of up to `size` tokens that `least` of the `count` examples hold."""
+    if count < least:
+        return []
     # The margin keeps rounding from raising the least count by one.
-    least, partitions = share * (1 - 1e-12), shuffle_partitions(urls.sparkSession)
-    miner = FPGrowth(minSupport=least, numPartitions=partitions)
-    return miner.fit(store(baskets.select("items"), "examples")).freqItemsets
+    share, partitions = least / count * (1 - 1e-12), shuffle_partitions(examples.sparkSession)
+    found = FPGrowth(minSupport=share, numPartitions=partitions).fit(examples).freqItemsets
+    short = found.where(F.size("items") <= size).select(F.array_sort("items"))
+    return [tuple(tokens) for (tokens,) in short.collect()]
+
+
+def _extended_sets(
+    examples: DataFrame, covers: dict[Tokens, _Cover], size: int, above: float
+) -> list[Tokens]:
+    """The unions of two frequent sets of `size` tokens that more than `above` examples hold.
+
+    This is a step of Apriori (Agrawal and Srikant, 1994). It leaves out what could not be more
+    confident than its parts: extensions of a certain rule, and unions of sets with the same cover.
+    """
+    bases = {s: c for s, c in covers.items() if len(s) == size and c.support < c.urls}
+    shared = examples.sparkSession.sparkContext.broadcast((_InvertedIndex(list(bases)), bases))
+
+    def unions(tokens: list[str]) -> Iterator[list[str]]:
+        index, cover_of = shared.value
+        endings = defaultdict(lambda: defaultdict(list))
+        for base in map(index.sets.__getitem__, index.matches(set(tokens))):
+            endings[base[:-1]][cover_of[base]].append(base[-1])
+        for stem, by_cover in endings.items():
+            for kinds in combinations(by_cover.values(), 2):
+                yield from ([*stem, *sorted(pair)] for pair in product(*kinds))
+
+    def extend(batches: Batches) -> Iterator[Sequence]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        found = ((tokens, row["count"]) for row in rows for tokens in unions(row["items"]))
+        return (list(zip(*part)) for part in batched(found, _SETS_AT_ONCE))
+
+    sets = map_batches(examples.groupBy("items").count(), extend, "items array<string>, n bigint")
+    counted = sets.groupBy("items").agg(F.sum("n").alias("n")).where(F.col("n") > above)
+    return [tuple(tokens) for tokens, _ in counted.collect()]
 
 
 def _with_matches(
     df: DataFrame,
     tokens: Column,
-    token_sets: Sequence[tuple[str, ...]],
+    token_sets: Sequence[Tokens],
     name: str,
     first_as: str = "first_match",
 ) -> DataFrame:
@@ -176,7 +236,7 @@ def _with_matches(
 class _InvertedIndex:
     """Token sets, each filed under its rarest token, so that a URL checks only a few of them."""
 
-    def __init__(self, sets: Sequence[tuple[str, ...]]):
+    def __init__(self, sets: Sequence[Tokens]):
         self.sets, self._postings = list(sets), defaultdict(list)
         uses = Counter(token for tokens in sets for token in tokens)
         for number, tokens in enumerate(sets):

@@ -72,6 +72,23 @@ def test_the_queue_starts_at_the_own_leaves_and_reaches_all():
     assert set(np.bincount(leaves.ravel())) <= {187, 188}
 
 
+def test_leaves_stay_small_far_below_the_reach_of_the_sample():
+    vectors = np.random.default_rng(0).normal(size=(50_000, 32))
+    largest = np.linalg.norm(vectors, axis=1).max()
+    forest = ProjectionForest(vectors[:128], largest, trees=2, depth=10, seed=0)
+    sizes = np.bincount(forest.leaves_of(vectors).ravel())
+    assert np.count_nonzero(sizes) > 0.95 * forest.leaf_count and sizes.max() < 500
+
+
+def test_queries_whose_leaves_hold_too_few_rows_search_more_widely(frame, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    vectors = vectors_of("clustered")[:600]
+    table = frame(VECTORS, list(enumerate(vectors.tolist())))
+    index = VectorIndex(table, trees=2, leaf_rows=16, sample_rows=64)
+    found = index.search(table.where("vec_id % 10 = 0"), k=25, recall=0)
+    assert recall(found, vectors, 10, 25) > 0.3
+
+
 def test_unusable_vectors_ties_and_few_candidates(frame):
     rows = [(0, [1.0, 2.0]), (9, [3.0]), (4, [1.0, 1.0]), (4, [1.0, 0.0]), (5, [-1.0, 0.0, 7.0])]
     rows += [(None, [1.0]), (1, None), (2, []), (3, [0.0, -0.0]), (6, [1.0, None])]

@@ -10,8 +10,10 @@ answered by brute force, and all get as many leaves as those need to reach the r
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
+from itertools import islice
 from math import ceil
 
 import numpy as np
@@ -25,6 +27,7 @@ from wardbook.llm.cluster import (
     Batches,
     add_columns,
     column,
+    join_groups,
     map_batches,
     store,
     tiles_of_column,
@@ -33,7 +36,7 @@ from wardbook.llm.cluster import (
 )
 from wardbook.llm.projection_forest import ProjectionForest
 
-_SAMPLES_PER_LEAF = 8
+_WIDENING = 4
 _PRODUCTS_AT_ONCE = 2**20
 _SHORTLISTS = "query_id bigint, ids array<bigint>, scores array<double>"
 
@@ -46,8 +49,8 @@ class VectorIndex:
     share an id count as one, with the best score of any of them.
 
     The trees are fitted on at most `sample_rows` vectors, and are as deep as it takes for leaves
-    of `leaf_rows` rows, or as the sample allows. A larger leaf is searched whole, in tiles of about
-    `tile_rows` rows by `tile_rows` queries.
+    of `leaf_rows` rows, however many rows there are. A larger leaf is searched whole, in tiles of
+    about `tile_rows` rows by `tile_rows` queries.
     """
 
     def __init__(
@@ -69,14 +72,11 @@ class VectorIndex:
         count, self._dimension, largest_norm = measures[0], measures[1] or 1, measures[2]
 
         sample = _matrix(_sample(rows, count, sample_rows, seed)["vector"], self._dimension)
-        leaves = min(ceil(count / leaf_rows), len(sample) // _SAMPLES_PER_LEAF)
-        depth = max(leaves - 1, 0).bit_length()
-        self._forest = forest = ProjectionForest(sample, largest_norm, trees, depth, seed)
-
-        def file(vectors: pa.Array) -> Sequence:
-            leaves = forest.leaves_of(_matrix(vectors, forest.dimension)).ravel()
-            return [pa.ListArray.from_arrays(np.arange(0, len(leaves) + 1, trees), leaves)]
+        depth = max(ceil(count / leaf_rows) - 1, 0).bit_length()
+        self._forest = ProjectionForest(sample, largest_norm, trees, depth, seed)
+        self._shared_forest = self._context.broadcast(self._forest)
 
+        file = partial(_file, self._shared_forest)
         filed = add_columns(rows, file, [F.col("vector")], "leaves array<bigint>")
         self._rows = store(filed, "vectors")
         self._leaf_sizes = store(_by_leaf(self._rows).groupBy("leaf").count(), "leaves")
@@ -92,9 +92,20 @@ class VectorIndex:
         """
         queries = store(_usable(queries, *self._columns), "queries")
         tuning = _sample(queries, queries.count(), tuning_queries, self._seed)
-        sizes = dict(self._leaf_sizes.collect())
-        plan = self._context.broadcast((self._forest, sizes))
-        probe = partial(_probe, plan, leaves=self._leaves_needed(tuning, k, recall), k=k)
+        leaves, answers = self._leaves_needed(tuning, k, recall), []
+        while True:
+            found = store(self._search_leaves(queries, leaves, k), "neighbours")
+            filled = found.where(F.col("rank") == k).select("query_id")
+            queries = store(queries.join(filled.toDF("id"), "id", "left_anti"), "queries")
+            if leaves >= self._forest.leaf_count or queries.isEmpty():
+                return reduce(DataFrame.union, answers, found)
+            # The few queries whose leaves held fewer than `k` rows search again, more widely.
+            answers.append(found.join(filled, "query_id", "left_semi"))
+            leaves *= _WIDENING
+
+    def _search_leaves(self, queries: DataFrame, leaves: int, k: int) -> DataFrame:
+        """Each query's best `k` rows in the first `leaves` leaves of its queue."""
+        probe = partial(_probe, self._shared_forest, leaves=leaves)
         probes = add_columns(queries, probe, [F.col("vector")], "leaves array<bigint>", 2**16)
         tiles = self._tiles(_by_leaf(store(probes, "probes")))
         rerank = partial(_rerank_tiles, dimension=self._dimension, k=k)
@@ -102,16 +113,15 @@ class VectorIndex:
 
     def _tiles(self, probes: DataFrame) -> DataFrame:
         """The rows and the queries of every probed leaf, sorted into its tiles."""
-        # These tables have a row per leaf, and the forest's sample bounds the number of leaves.
-        parts = F.ceil(F.col("count") / self._tile_rows)
-        supply = F.broadcast(self._leaf_sizes.select("leaf", parts.alias("rows")))
-        demand = probes.groupBy("leaf").count().select("leaf", parts.alias("columns"))
-        grids = F.broadcast(store(demand.join(supply, "leaf"), "grids"))
+        demand = probes.groupBy("leaf").agg(F.count("*").alias("queries"))
+        grids = store(demand.join(self._leaf_sizes, "leaf"), "grids")
+        shape = [F.ceil(F.col(side) / self._tile_rows) for side in ("count", "queries")]
 
         def dealt(side: DataFrame, tiles_of: Callable, is_query: bool) -> DataFrame:
-            tile = F.explode(tiles_of("id", F.col("rows"), F.col("columns"))).alias("tile")
+            sized = grids.withColumn("size", F.col("queries" if is_query else "count"))
+            tile = F.explode(tiles_of("id", *shape)).alias("tile")
             columns = "leaf", tile, F.lit(is_query).alias("is_query"), "id", "vector"
-            return side.join(grids, "leaf").select(*columns)
+            return join_groups(side, sized, "leaf", ["id"]).select(*columns)
 
         rows = dealt(_by_leaf(self._rows), tiles_of_row, False)
         both = rows.union(dealt(probes, tiles_of_column, True))
@@ -131,12 +141,14 @@ class VectorIndex:
         filed = filed.agg(F.min("leaves").alias("leaves"))
         homes = dict(filed.groupBy("query_id").agg(F.collect_list("leaves")).collect())
 
-        needs, forest, vectors = [], self._forest, _matrix(queries["vector"], dimension)
-        for query_id, vector in zip(queries["id"].to_pylist(), vectors):
-            if query_id in homes:
-                turn = np.argsort(np.fromiter(forest.leaves_near(vector), np.int64)) + 1
-                needs.extend(turn[np.array(homes[query_id])].min(axis=1))
-        return max(forest.trees, int(np.quantile(needs or [0], recall, method="higher")))
+        vectors = zip(queries["id"].to_pylist(), _matrix(queries["vector"], dimension))
+        searches = [(vector, homes[query]) for query, vector in vectors if query in homes]
+        missing, leaves = recall * sum(len(rows) for _, rows in searches), 0
+        for gains in zip(*(_gains(self._forest, *search) for search in searches)):
+            missing, leaves = missing - sum(gains), leaves + 1
+            if missing <= 0:
+                break
+        return max(leaves, self._forest.trees)
 
 
 def _usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -168,20 +180,26 @@ def _matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
     return matrix
 
 
-def _probe(plan: Broadcast, vectors: pa.Array, leaves: int, k: int) -> Sequence:
-    """Each query's first `leaves` leaves, and more until those of one tree hold over `k` rows."""
-    forest, sizes = plan.value
+def _file(forest: Broadcast[ProjectionForest], vectors: pa.Array) -> Sequence:
+    leaves = forest.value.leaves_of(_matrix(vectors, forest.value.dimension)).ravel()
+    return [pa.ListArray.from_arrays(np.arange(0, len(leaves) + 1, forest.value.trees), leaves)]
+
+
+def _probe(forest: Broadcast[ProjectionForest], vectors: pa.Array, leaves: int) -> Sequence:
+    queries = _matrix(vectors, forest.value.dimension)
+    return [[list(islice(forest.value.leaves_near(query), leaves)) for query in queries]]
 
-    def chosen(query: np.ndarray) -> Iterator[int]:
-        found = [0] * forest.trees
-        for turn, leaf in enumerate(forest.leaves_near(query)):
-            if turn >= leaves and max(found) > k:
-                return
-            if leaf in sizes:
-                found[leaf >> forest.depth] += sizes[leaf]
-                yield leaf
 
-    return [[list(chosen(query)) for query in _matrix(vectors, forest.dimension)]]
+def _gains(forest: ProjectionForest, query: np.ndarray, homes: list[list[int]]) -> Iterator[int]:
+    """For each leaf in the query's queue, how many of the rows with these `homes` it adds."""
+    residents, seen = defaultdict(set), set()
+    for row, leaves in enumerate(homes):
+        for leaf in leaves:
+            residents[leaf].add(row)
+    for leaf in forest.leaves_near(query):
+        new = residents.get(leaf, set()) - seen
+        seen |= new
+        yield len(new)
 
 
 def _rerank_tiles(batches: Batches, dimension: int, k: int) -> Iterator[Sequence]:

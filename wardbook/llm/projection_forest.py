@@ -9,6 +9,8 @@ import numpy as np
 
 from wardbook.llm.buffers import group_offsets
 
+_SAMPLES_PER_CUT = 16
+
 
 class ProjectionForest:
     """Trees that halve a sample at its median along one random direction per level.
@@ -16,6 +18,10 @@ class ProjectionForest:
     Vectors get one more coordinate that brings them all to the same length. The largest inner
     product is then the smallest distance (Neyshabur and Srebro, 2015), which trees can search for.
     Nodes are numbered as in a heap, from 1, and leaves run on from tree to tree.
+
+    A tree may be far deeper than its sample can be halved. From there on, all nodes of a level
+    below the same ancestor share the median of that ancestor's sample. So the forest's size is
+    bounded by the sample's, while its leaves stay small on any number of rows.
     """
 
     def __init__(self, sample: np.ndarray, largest_norm: float, trees: int, depth: int, seed: int):
@@ -24,23 +30,30 @@ class ProjectionForest:
         drawn = np.random.default_rng(seed).normal(size=(trees, self.dimension + 1, depth))
         drawn = np.linalg.qr(drawn).Q if 0 < depth <= self.dimension else drawn
         self._directions = drawn / np.linalg.norm(drawn, axis=1, keepdims=True)
-        self._cuts = np.zeros((trees, 1 << depth))
+        self._fitted = max(len(sample) // _SAMPLES_PER_CUT, 1).bit_length() - 1
+        self._cuts = np.zeros((trees, depth, 1 << min(self._fitted, depth)))
         for cuts, projections in zip(self._cuts, self._lifted(sample) @ self._directions):
             nodes = np.ones(len(sample), np.int64)
-            for values in projections.T:
-                order = np.lexsort((values, nodes))
-                borders = group_offsets(nodes[order])
+            for level, values in enumerate(projections.T):
+                slots = self._slot(nodes, level)
+                order = np.lexsort((values, slots))
+                borders = group_offsets(slots[order])
                 twice_middle = borders[:-1] + borders[1:]
                 below, above = order[(twice_middle - 1) // 2], order[twice_middle // 2]
-                cuts[nodes[below]] = (values[below] + values[above]) / 2
-                nodes = 2 * nodes + (values > cuts[nodes])
+                cuts[level, slots[below]] = (values[below] + values[above]) / 2
+                nodes = 2 * nodes + (values > cuts[level, slots])
+
+    @property
+    def leaf_count(self) -> int:
+        return self.trees << self.depth
 
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of each vector (rows) in each tree (columns)."""
         projections, tree = self._lifted(vectors) @ self._directions, np.arange(self.trees)[:, None]
         nodes = np.ones((self.trees, len(vectors)), np.int64)
         for level in range(self.depth):
-            nodes = 2 * nodes + (projections[:, :, level] > self._cuts[tree, nodes])
+            cuts = self._cuts[tree, level, self._slot(nodes, level)]
+            nodes = 2 * nodes + (projections[:, :, level] > cuts)
         return (nodes + (tree - 1 << self.depth)).T
 
     def leaves_near(self, query: np.ndarray) -> Iterator[int]:
@@ -51,15 +64,20 @@ class ProjectionForest:
         """
         query = query / np.abs(query).max()
         projections = (query / np.linalg.norm(query) @ self._directions[:, :-1]).tolist()
-        queue, first_leaf = [(0.0, tree, 1) for tree in range(self.trees)], 1 << self.depth
+        queue = [(0.0, tree, 1) for tree in range(self.trees)]
         while queue:
             cost, tree, node = heapq.heappop(queue)
-            while node < first_leaf:
-                margin = projections[tree][node.bit_length() - 1] - self._cuts.item(tree, node)
+            for level in range(node.bit_length() - 1, self.depth):
+                cut = self._cuts.item(tree, level, self._slot(node, level))
+                margin = projections[tree][level] - cut
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
             yield node + (tree - 1 << self.depth)
 
+    def _slot(self, nodes: np.ndarray | int, level: int) -> np.ndarray | int:
+        """Which of its level's cuts each node uses."""
+        return nodes - (1 << level) >> max(level - self._fitted, 0)
+
     def _lifted(self, vectors: np.ndarray) -> np.ndarray:
         scaled = vectors / self._largest_norm
         return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])

@@ -18,14 +18,15 @@ from wardbook.operators.skew import bounded_sample, piece_count
 _SAMPLES_PER_RANGE = 20
 
 
-def order_ranges(df: DataFrame, column: str) -> str:
+def order_ranges(df: DataFrame, column: str, rows: int | None = None) -> str:
     """SQL for the number of the range that a value of the numeric column falls in.
 
     Like Spark's own range partitioner, this takes its cuts from a sample of bounded size. They
     decide only how the work is shared, never a result, and they serve any subset of `df` as well.
+    `rows` spares counting them.
     """
     values = df.selectExpr(f"double({quoted(column)}) AS x").where("x IS NOT NULL")
-    drawn = bounded_sample(values, piece_count(df.sparkSession) * _SAMPLES_PER_RANGE)
+    drawn = bounded_sample(values, piece_count(df.sparkSession) * _SAMPLES_PER_RANGE, rows)
     cuts = sorted({x for (x,) in sorted(drawn)[::_SAMPLES_PER_RANGE]}) or [0.0]
     steps = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
     cut = f"get({number_array(cuts, 'double')}, _passed + _step - 1)"
@@ -61,13 +62,16 @@ def totals_before(
     order: str,
     weights: Mapping[str, str],
     ranges: str | None = None,
+    wholes: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Like `total_before`, for several named weights at once.
 
     `order` is numeric; rows of a group that tie in it come in any order. Each range of a group is
     led by one extra row that carries the totals of the ranges before it, so the rows themselves are
-    shuffled once.
+    shuffled once. That row can also bring the total of the whole group: `wholes` maps the names of
+    such further columns to the names of their weights.
     """
+    wholes = wholes or {}
     ranges, names = ranges or order_ranges(df, order), list(map(quoted, weights))
     own = (f"bigint({weight}) AS {name}" for name, weight in zip(names, weights.values()))
     rows = df.selectExpr("*", f"{ranges} AS _range", *own)
@@ -78,11 +82,17 @@ def totals_before(
         sums = (F.expr(f"sum({n}) OVER ({window} ROWS UNBOUNDED PRECEDING) - {n}") for n in names)
         return dict(zip(weights, sums))
 
-    leaders = totals.withColumns(earlier(f"PARTITION BY {group} ORDER BY _range"))
-    leaders = leaders.where(" OR ".join(f"{name} != 0" for name in names))
+    leaders = totals.withColumns(
+        earlier(f"PARTITION BY {group} ORDER BY _range")
+        | {n: F.expr(f"sum({quoted(w)}) OVER (PARTITION BY {group})") for n, w in wholes.items()}
+    )
+    if not wholes:
+        leaders = leaders.where(" OR ".join(f"{name} != 0" for name in names))
+    within = f"PARTITION BY {group}, _range ORDER BY {quoted(order)} NULLS FIRST"
+    led = {n: F.expr(f"max({quoted(n)}) OVER ({within} ROWS UNBOUNDED PRECEDING)") for n in wholes}
     return (
         rows.unionByName(leaders, allowMissingColumns=True)
-        .withColumns(earlier(f"PARTITION BY {group}, _range ORDER BY {quoted(order)} NULLS FIRST"))
+        .withColumns(earlier(within) | led)
         .where(f"{quoted(order)} IS NOT NULL")
         .drop("_range")
     )

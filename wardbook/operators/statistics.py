@@ -14,9 +14,9 @@ from wardbook.functions.measures import percent
 from wardbook.functions.syntax import quoted
 from wardbook.operators.clean import drop_missing
 from wardbook.operators.joins import lookup_join
-from wardbook.operators.ordering import total_before
+from wardbook.operators.ordering import order_ranges, totals_before
 from wardbook.operators.shape import with_sql
-from wardbook.sources.scratch import materialize, materialize_measuring
+from wardbook.sources.scratch import materialize_measuring
 
 _QUARTILES = {"q1": "0.25", "median": "0.5", "q3": "0.75"}
 
@@ -40,8 +40,9 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     in one task; here each distinct value learns its rank from a distributed running total.
     """
     rows = drop_missing(df, [group, value]).selectExpr(quoted(group), f"{quoted(value)} AS x")
-    counts = materialize(rows.groupBy(group, "x").agg(F.expr("count(*) AS n")), "values")
-    sizes = counts.groupBy(group).agg(F.expr("sum(n) AS size"))
+    counts = rows.groupBy(group, "x").agg(F.expr("count(*) AS n"))
+    counts, found = materialize_measuring(counts, "values", rows="count(*)")
+    ranges = order_ranges(counts, "x", found["rows"])
 
     def quantile(name: str, share: str):
         # A value's weight falls from 1 to 0 as the wanted position moves one place off its ranks.
@@ -49,7 +50,7 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
         distance = f"greatest(below - {position}, {position} - (below + n - 1), 0)"
         return F.expr(f"sum(x * CAST(greatest(1 - {distance}, 0) AS decimal(3,2))) AS {name}")
 
-    ranked = lookup_join(total_before(counts, [group], "x", "n", "below"), sizes, group)
+    ranked = totals_before(counts, [group], "x", {"below": "n"}, ranges, wholes={"size": "below"})
     quartiles = ranked.groupBy(group).agg(*(quantile(*item) for item in _QUARTILES.items()))
     inside = "x BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)"
     return (

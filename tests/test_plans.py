@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tests.compare import assert_matches_sql
 from wardbook.operators import skew
+from wardbook.operators.components import connected_components
 from wardbook.operators.constraints import check_unique
 from wardbook.operators.dedup import dedup_keep_first
 from wardbook.operators.joins import lookup_join, new_rows_only
@@ -141,6 +142,19 @@ def test_a_hot_pair_spreads_over_many_tasks_without_adaptive_execution(spark, co
     assert per_task.total() >= 9_999 and max(per_task.values()) < 2000
 
 
+def test_a_giant_component_spreads_over_many_tasks_without_adaptive_execution(spark, configure):
+    configure(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "32"})
+    edges = spark.range(1, 20_001).selectExpr("id AS a", "IF(id % 2 = 0, 0, -id) AS b")
+    nodes = connected_components(edges, "a", "b").selectExpr("*", "spark_partition_id() AS task")
+    per_task = Counter(row.task for row in nodes.collect() if row.component == 0)
+    assert per_task.total() == 10_001 and max(per_task.values()) < 2000
+
+
+def test_box_statistics_join_only_their_quartiles_back(spark, small):
+    assert plan_of(doctors.salary_box_stats(spark, small)).count("Join ") == 1
+
+
 def test_top_diseases_are_trimmed_before_their_shuffle(spark, small):
     plan = plan_of(dashboard.dashboard_treatment_charts(spark, small))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
@@ -152,18 +166,34 @@ def shuffled_bytes(spark) -> int:
     return context.statusStore().executorList(True).head().totalShuffleWrite()
 
 
-def test_a_small_batch_does_not_shuffle_the_stored_payments(spark, small, tmp_path):
+# Sound rows of the tables that grow every day, as SQL over a running `id`.
+DAILY_ROWS = {
+    "payments": (
+        *("id AS payment_id", "'cash' AS method", "'1' AS amount", "'2023-01-01' AS payment_date"),
+        *("'failed' AS payment_status", "md5(string(id)) AS transaction_id"),
+    ),
+    "visits": ("id AS visit_id", "'2023-01-01' AS visit_date"),
+    "appointments": ("id AS appointment_id", "'2023-01-01' AS appointment_date", "'' AS notes"),
+    "medical_records": (
+        *("shiftrightunsigned(xxhash64(id), 12) AS record_id", "'flu' AS diagnosis"),
+        *("'low' AS severity_level", "'1' AS prescription_cost", "'2023-01-01' AS record_date"),
+    ),
+}
+
+
+@pytest.mark.parametrize("table", DAILY_ROWS)
+def test_a_small_batch_does_not_shuffle_the_stored_table(spark, small, tmp_path, table):
+    given, load = Folder(spark, small), getattr(single, f"load_{table}")
+    owners = {f"{name}_id": given[f"{name}s"] for name in ("patient", "doctor", "department")}
+    known = [f"{rows.dropna().first()[key]}L AS {key}" for key, rows in owners.items()]
+
     def source(size: int) -> dict:
-        payments = spark.range(size).selectExpr(
-            *("id AS row_seq", "IF(id < 200000, 1, 2) AS batch_no", "id AS payment_id"),
-            *("1L AS patient_id", "'cash' AS method", "'1' AS amount", "'2023-01-01' payment_date"),
-            *("'failed' AS payment_status", "md5(string(id)) AS transaction_id"),
-        )
-        return {**Folder(spark, small), "payments": payments}
+        order = "id AS row_seq", "IF(id < 200000, 1, 2) AS batch_no"
+        return {**given, table: spark.range(size).selectExpr(*order, *known, *DAILY_ROWS[table])}
 
     start = shuffled_bytes(spark)
-    single.load_payments(spark, source(200_000), str(tmp_path))
+    load(spark, source(200_000), str(tmp_path))
     history = shuffled_bytes(spark)
-    outcomes = single.load_payments(spark, source(200_010), str(tmp_path))
+    outcomes = load(spark, source(200_010), str(tmp_path))
     assert shuffled_bytes(spark) - history < (history - start) / 100
     assert outcomes.where("outcome = 'inserted'").count() == 200_010

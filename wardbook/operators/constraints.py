@@ -25,10 +25,11 @@ from wardbook.functions.text import is_phone, normalized
 from wardbook.functions.values import is_oversize
 from wardbook.model import ID, ROW, Field, Table
 from wardbook.operators.clean import read_typed
-from wardbook.operators.dedup import IS_STORED, admit_in_turn
+from wardbook.operators.dedup import IS_STORED, admit_in_turn, stored_rivals
 from wardbook.operators.joins import attach, salted_join, spread_join
 from wardbook.operators.shape import union_all, with_sql, with_sql_once
 from wardbook.operators.skew import hot_keys
+from wardbook.sources.scratch import materialize
 
 DELIVERED = "delivered"
 FAULTS = "faults"
@@ -185,23 +186,24 @@ def quarantine(
     """Types every row and gives it all of its `faults`; the rows without any can be stored.
 
     Keys are tested last and only among otherwise sound rows, so a bad row never blocks a good one.
-    Text in a key is compared trimmed and lower-cased.
+    Text in a key is compared trimmed and lower-cased. Only the refusals are joined back, from stored
+    tables of known size, so the wide rows are not shuffled as long as those are few.
     """
     findings, faults = [], [f"nullif({FAULTS}, '')"]
     sound = with_faults(with_delivered(df, table), table.fields).where(f"{FAULTS} = ''")
     sound = sound.select(order, *table.key, *table.unique)
     if table.foreign_keys:
         orphans = check_foreign_keys(df, table, parents, order).groupBy(order)
-        orphans = orphans.agg(
-            F.expr("sort_array(collect_list(column_name || ':orphan')) AS _orphans")
-        )
-        sound = attach(sound, orphans, order=order).where("_orphans IS NULL").drop("_orphans")
-        findings.append(orphans)
+        listed = F.expr("sort_array(collect_list(column_name || ':orphan')) AS _orphans")
+        findings.append(materialize(orphans.agg(listed), "orphans"))
+        sound = sound.join(findings[0], order, "left_anti")
         faults.append("_orphans")
-    accepted = admit_in_turn(sound, existing, unique_keys(table), order)
-    findings.append(accepted.selectExpr(quoted(order), "true AS _accepted"))
+    sound, keys = materialize(sound, "sound"), unique_keys(table)
+    rivals = union_all(stored_rivals(existing, sound, key) for key in keys)
+    refused = sound.join(admit_in_turn(sound, rivals, keys, order), order, "left_anti")
+    findings.append(materialize(refused.selectExpr(quoted(order), "true AS _refused"), "refused"))
 
     rows = with_faults(with_delivered(attach(df, *findings, order=order), table), table.fields)
     found = f"nullif(concat_ws(',', {', '.join(faults)}), '')"
-    verdict = f"coalesce({found}, IF(_accepted, '', 'key:duplicate'))"
-    return with_sql(rows, {FAULTS: verdict}).drop("_orphans", "_accepted")
+    verdict = f"coalesce({found}, IF(_refused, 'key:duplicate', ''))"
+    return with_sql(rows, {FAULTS: verdict}).drop("_orphans", "_refused")

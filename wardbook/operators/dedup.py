@@ -45,6 +45,19 @@ def dedup_known_keys(df: DataFrame, keys: Sequence[str], order: str = ROW) -> Da
     return dedup_keep_first(df.selectExpr("*", alone), [*keys, "_alone"], order).drop("_alone")
 
 
+def stored_rivals(existing: DataFrame, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `existing` that share a key, given as SQL expressions, with a row of `df`.
+
+    `df` should be a stored table, whose size Spark knows. It then broadcasts the keys of a small
+    delivery, and `existing`, which has each key once, is only scanned however large it has grown.
+    """
+    names = [f"_key{i}" for i in range(len(keys))]
+    keyed = [f"{key} AS {name}" for key, name in zip(keys, names)]
+    claimed = df.selectExpr(*keyed).where(all_present(names)).distinct()
+    held = existing.selectExpr("*", *keyed).where(all_present(names))
+    return held.join(claimed, names, "left_semi").drop(*names)
+
+
 def first_arrivals(
     df: DataFrame, existing: DataFrame, keys: Sequence[str], order: str = ROW, among: str = "true"
 ) -> DataFrame:

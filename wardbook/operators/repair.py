@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from wardbook.functions.draws import DEFAULT_SEED, draw_choice, draw_number
 from wardbook.functions.syntax import literals, quoted
 from wardbook.model import ROW
+from wardbook.operators.dedup import stored_rivals
 from wardbook.operators.joins import lookup_join
 from wardbook.operators.ordering import number_rows
 from wardbook.operators.shape import with_sql
-from wardbook.sources.scratch import materialize_measuring
+from wardbook.sources.scratch import materialize, materialize_measuring
 
 
 def _highest(df: DataFrame, column: str) -> int | None:
@@ -54,7 +55,9 @@ def rekey_collisions(
     highest_stored = _highest(existing, id_column)
     if highest_stored is None:
         return df.withColumn(flag, F.lit(False))
-    stored = existing.select(id_column).distinct().withColumn(flag, F.lit(True))
+    df = materialize(df, "arrivals")
+    stored = stored_rivals(existing.select(id_column), df, [quoted(id_column)])
+    stored = stored.distinct().withColumn(flag, F.lit(True))
     rows, found = materialize_measuring(
         lookup_join(df, stored, id_column).fillna({flag: False}),
         "collisions",

@@ -9,7 +9,13 @@ from wardbook.functions.values import read_double
 from wardbook.model import BATCH, METHODS, ROW, SEVERITIES, STATUSES
 from wardbook.operators.clean import drop_missing, filter_valid
 from wardbook.operators.constraints import DELIVERED
-from wardbook.operators.dedup import IS_STORED, dedup_keep_first, first_arrivals, new_arrivals
+from wardbook.operators.dedup import (
+    IS_STORED,
+    dedup_keep_first,
+    first_arrivals,
+    new_arrivals,
+    stored_rivals,
+)
 from wardbook.operators.repair import impute_category, impute_numeric, rekey_collisions
 from wardbook.operators.shape import union_all
 from wardbook.plans.hospital import NEEDED
@@ -37,8 +43,9 @@ _CLAIM = "lower(transaction_id) AS claim"
 
 def decide_visits(batch: Batch) -> DataFrame:
     """Keeps the first complete row of each new visit, and redraws unknown patients."""
-    complete = batch.complete(*batch.table.columns).select(ROW, "visit_id")
-    firsts = first_arrivals(complete, batch.stored, ["visit_id"])
+    key = batch.table.key
+    complete = materialize(batch.complete(*batch.table.columns).select(ROW, *key), "complete")
+    firsts = first_arrivals(complete, stored_rivals(batch.stored, complete, key), key)
     return batch.decide(
         batch.annotated(firsts.select(ROW, IS_STORED), batch.relinks),
         dropped_if(f"{IS_STORED} IS NULL"),
@@ -103,7 +110,7 @@ def _settle_claims(firsts: DataFrame, batch: Batch) -> DataFrame:
         rows = firsts.where(in_batches([number]))
         inserted = [earlier.where(f"NOT {IS_STORED}") for earlier in verdicts]
         same_id = stored.join(rows, "payment_id", "left_semi")
-        same_claim = stored.join(rows.select("claim").distinct(), "claim", "left_semi")
+        same_claim = stored_rivals(stored, rows, ["claim"])
         ids = union_all([same_id, *inserted]).selectExpr("payment_id", "true AS _is_known")
         rows = rows.join(ids, "payment_id", "left").where("is_sound OR _is_known")
         claims = union_all([same_claim, *inserted])

@@ -37,7 +37,7 @@ from wardbook.llm.cluster import (
 from wardbook.llm.projection_forest import ProjectionForest
 
 _WIDENING = 4
-_PRODUCTS_AT_ONCE = 2**20
+_PRODUCTS_AT_ONCE = _FINDS_AT_ONCE = 2**20
 _SHORTLISTS = "query_id bigint, ids array<bigint>, scores array<double>"
 
 
@@ -132,8 +132,7 @@ class VectorIndex:
         shared, dimension = self._context.broadcast(queries), self._dimension
 
         def compare(batches: Batches) -> Iterator[Sequence]:
-            for rows in batches:
-                yield from _rerank(shared.value, rows, dimension, k)
+            return _shortlists(((shared.value, rows) for rows in batches), dimension, k)
 
         best = _merged(map_batches(self._rows.drop("leaves"), compare, _SHORTLISTS), k)
         wanted = F.broadcast(best.selectExpr("query_id", "vec_id AS id"))
@@ -203,15 +202,31 @@ def _gains(forest: ProjectionForest, query: np.ndarray, homes: list[list[int]])
 
 
 def _rerank_tiles(batches: Batches, dimension: int, k: int) -> Iterator[Sequence]:
-    for tile in whole_groups(batches, ["leaf", "tile"], 1):
+    def sides(tile: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
         is_query = tile["is_query"].to_numpy(zero_copy_only=False)
-        yield from _rerank(tile.filter(is_query), tile.filter(~is_query), dimension, k)
+        return tile.filter(is_query), tile.filter(~is_query)
+
+    return _shortlists(map(sides, whole_groups(batches, ["leaf", "tile"], 1)), dimension, k)
+
+
+def _shortlists(meetings: Iterator[tuple], dimension: int, k: int) -> Iterator[Sequence]:
+    """Reranks pairs of queries and rows. A query's finds are merged before they are shuffled."""
+    finds = (part for meeting in meetings for part in _rerank(*meeting, dimension, k))
+    for first in finds:
+        waiting, size = [first], len(first[0])
+        while size < _FINDS_AT_ONCE and (part := next(finds, None)):
+            waiting.append(part)
+            size += len(part[0])
+        owners, _, ids, scores = _best(*map(np.concatenate, zip(*waiting)), k)
+        offsets = group_offsets(owners)
+        lists = (pa.ListArray.from_arrays(offsets, values) for values in (ids, scores))
+        yield owners[offsets[:-1]], *lists
 
 
 def _rerank(
     queries: pa.RecordBatch, rows: pa.RecordBatch, dimension: int, k: int
 ) -> Iterator[Sequence]:
-    """Each query's best `k` of the rows.
+    """The query, id and score of each query's best `k` of the rows, and of any that come close.
 
     A matrix product rounds differently from place to place, which would break ties. So it only
     makes a shortlist, with a margin for its error, and those products are summed again in order.
@@ -231,10 +246,7 @@ def _rerank(
         scores = np.zeros(len(query))
         for ours, theirs in zip(block.T.copy(), vectors):
             scores += ours[query] * theirs[row]
-        owners, _, found, scores = _best(query_ids[query], ids[row], scores, k)
-        offsets = group_offsets(owners)
-        lists = (pa.ListArray.from_arrays(offsets, values) for values in (found, scores))
-        yield owners[offsets[:-1]], *lists
+        yield query_ids[query], ids[row], scores
 
 
 def _best(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> Sequence[np.ndarray]:

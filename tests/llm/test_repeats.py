@@ -119,3 +119,11 @@ def test_null_ids_come_last_and_repeated_rows_tie(frame):
     rows = [(None, "abcdefgh!"), (5, "abcdefgh?"), (5, "abcdefgh?"), (5, "12345678")]
     found = records(remove_repeats(frame(DOCUMENTS, rows), 8))
     assert sorted(row["kept"] for row in found) == [b"!", b"12345678", b"abcdefgh?", b"abcdefgh?"]
+
+
+def test_very_many_rows_with_one_id_and_text_share_their_verdict(frame):
+    repeated, alone = prose(1, 80), prose(2, 80)
+    docs = frame(DOCUMENTS, [(None, repeated)] * 3000 + [(1, alone)])
+    for keep_first, kept in ((True, repeated), (False, "")):
+        cut = remove_repeats(docs, keep_first=keep_first).selectExpr("string(kept) AS kept")
+        assert dict(cut.groupBy("kept").count().collect()) == {kept: 3000, alone: 1}

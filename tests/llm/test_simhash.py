@@ -9,7 +9,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.compare import assert_rows
-from tests.llm.conftest import ODD_TEXTS, by_id, prose
+from tests.llm.conftest import DOCUMENTS, ODD_TEXTS, by_id, prose
 from wardbook.llm import queries
 from wardbook.llm.hamming import spanning_links
 from wardbook.llm.simhash import drop_near_duplicates, simhash_groups
@@ -84,3 +84,11 @@ def test_exactly_one_row_of_each_group_stays(frame):
     rows += [(7, "other", "z"), (None, "alone", "z"), (4, None, None), (3, " ", None)]
     kept = drop_near_duplicates(frame("doc_id bigint, text string, variant string", rows))
     assert_rows(kept, [(7, "a b", "x"), (7, "other", "z"), (None, "alone", "z"), (3, " ", None)])
+
+
+def test_rows_with_one_id_and_text_collapse_before_the_texts_are_shuffled(frame, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(None, prose(1, 80))] * 3000 + [(1, prose(2, 80))]
+    kept = drop_near_duplicates(frame(DOCUMENTS, rows).repartition(3))
+    assert "row_number(), 1, Partial" in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row.text for row in kept.collect()) == sorted({text for _, text in rows})

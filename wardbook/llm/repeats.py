@@ -166,8 +166,16 @@ def _minimizer_changes(data: np.ndarray, window: int, choices: int) -> tuple[np.
     return positions[changes], values[changes], is_renewed
 
 
+def _at_most_twice(fragments: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows with one id and text share a verdict, and two of them prove all that more would."""
+    keys = [fragments[name].to_numpy() for name in _FRAGMENT_KEY]
+    order = np.lexsort(keys)
+    copies = np.diff(group_offsets(*(key[order] for key in keys)))
+    return fragments.take(order[ranges(0, copies) < 2]) if (copies > 2).any() else fragments
+
+
 def _cut_pieces(batches: Batches) -> Iterator[Sequence]:
-    for batch in batches:
+    for batch in map(_at_most_twice, batches):
         data, offsets = flat_bytes(batch["bytes"])
         owner = np.repeat(np.arange(len(batch)), batch["places"].value_lengths().to_numpy())
         start, length, group, is_split = batch["places"].flatten().flatten()

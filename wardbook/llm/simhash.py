@@ -73,8 +73,9 @@ def drop_near_duplicates(
     keyed = docs.withColumns(dict(zip(keys, row_key(id_column, text_column))))
     others = [column(name).cast("string") for name in docs.columns if name != text_column]
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*others))
-    kept = keyed.join(keepers, keys, "left_semi").withColumn(rank, place)
-    return kept.where(F.col(rank) == 1).drop(rank, *keys)
+    # Repeated rows collapse before the shuffle. A semi join would be pushed below that step.
+    unique = keyed.withColumn(rank, place).where(F.col(rank) == 1)
+    return unique.join(keepers, keys).drop(rank, *keys)
 
 
 def _fingerprints(docs: DataFrame, width: int, id_column: str, text_column: str) -> DataFrame:

@@ -44,7 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts out what documents share with the folder's benchmark. One left without words goes."""
-    items = queries.read_table(spark, sf_dir, "benchmark")
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return _rewritten(decontaminate(_packed(docs), items, queries.BENCHMARK_WINDOW_WORDS), docs)
 
 
@@ -64,7 +64,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Runs the stages over the folder's documents, through Parquet tables in the shared folder."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs

@@ -10,8 +10,12 @@ import pytest
 
 from tests.llm.conftest import by_id, prose
 from wardbook.llm import queries
-from wardbook.llm.crf import chain_lengths, forward_backward
-from wardbook.llm.language_id import identify_languages, train_language_model
+from wardbook.llm.language_id import (
+    chain_lengths,
+    forward_backward,
+    identify_languages,
+    train_language_model,
+)
 
 LABELLED = "text string, lang string"
 
@@ -50,7 +54,7 @@ def test_chains_hold_every_word():
 
 
 def test_held_out_documents_are_recognised(spark, small):
-    truth = by_id(queries.read_table(spark, small, "documents"))
+    truth = by_id(spark.read.parquet(f"{small}/documents.parquet"))
     found = by_id(queries.document_languages(spark, small))
     held_out = [i for i in truth if crc32(str(i).encode()) % 3 == 1]
     assert {i for i, row in found.items() if row["held_out"]} == set(held_out)

@@ -72,5 +72,5 @@ def test_the_query_finds_the_notices_without_python(spark, small):
     plan = scanned._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|Arrow|RDD", plan)
     found = by_id(scanned)
-    for doc_id, row in by_id(queries.read_table(spark, small, "documents")).items():
+    for doc_id, row in by_id(spark.read.parquet(f"{small}/documents.parquet")).items():
         assert bool(found[doc_id]["licenses"]) == bool(re.search(" under |rights res", row["text"]))

@@ -10,8 +10,7 @@ import pytest
 
 from tests.compare import assert_rows, records
 from wardbook.llm import queries
-from wardbook.llm.neighbours import VectorIndex
-from wardbook.llm.projection_forest import ProjectionForest
+from wardbook.llm.neighbours import ProjectionForest, VectorIndex
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -58,7 +57,7 @@ def test_recall_reaches_nine_tenths(frame, kind, side_by_side):
 
 
 def test_the_query_reaches_nine_tenths(spark, large):
-    rows = records(queries.read_table(spark, large, "embeddings").orderBy("vec_id"))
+    rows = records(spark.read.parquet(f"{large}/embeddings.parquet").orderBy("vec_id"))
     vectors = np.array([row["embedding"] for row in rows])
     assert recall(queries.nearest_embeddings(spark, large), vectors, 20, 20) >= 0.9
 

@@ -85,7 +85,7 @@ def test_queries_answer_for_every_row(spark, corpora, query, kind, side_by_side)
 
 
 def check_stage(spark, folder, stage) -> None:
-    docs = queries.read_table(spark, folder, "documents")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
     result = stage(spark, docs, folder)
     assert result.dtypes[: len(docs.columns)] == docs.dtypes
     assert result.columns == docs.columns or stage is corpus_pipeline.tokenize

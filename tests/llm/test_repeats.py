@@ -18,8 +18,7 @@ from tests.compare import records
 from tests.llm.conftest import DOCUMENTS, ODD_TEXTS, by_id, prose
 from wardbook.llm import queries
 from wardbook.llm.buffers import substrings
-from wardbook.llm.repeats import remove_repeats
-from wardbook.llm.suffix_array import SuffixArray, minimizers
+from wardbook.llm.repeats import SuffixArray, minimizers, remove_repeats
 
 FEW_LETTERS = st.lists(st.sampled_from(b"\0ab"), min_size=20, max_size=90).map(bytes)
 
@@ -94,7 +93,7 @@ def test_removal_equals_brute_force(documents, keep_first, length, group_pieces,
 
 
 def test_the_query_equals_brute_force(spark, small):
-    docs = by_id(queries.read_table(spark, small, "documents"))
+    docs = by_id(spark.read.parquet(f"{small}/documents.parquet"))
     found = by_id(queries.repeated_passages(spark, small))
     expected = brute_force([row["text"] for row in docs.values()], 200, keep_first=False)
     for (doc_id, row), (spans, kept) in zip(docs.items(), expected):

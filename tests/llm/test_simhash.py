@@ -11,8 +11,7 @@ from xxhash import xxh64_intdigest
 from tests.compare import assert_rows
 from tests.llm.conftest import DOCUMENTS, ODD_TEXTS, by_id, prose
 from wardbook.llm import queries
-from wardbook.llm.hamming import spanning_links
-from wardbook.llm.simhash import drop_near_duplicates, simhash_groups
+from wardbook.llm.simhash import drop_near_duplicates, simhash_groups, spanning_links
 
 
 def fingerprint(text: str | None, width: int = 4) -> int:
@@ -73,7 +72,7 @@ def test_groups_equal_brute_force(documents):
 
 
 def test_the_query_equals_brute_force(spark, small):
-    docs = by_id(queries.read_table(spark, small, "documents"))
+    docs = by_id(spark.read.parquet(f"{small}/documents.parquet"))
     prints = {doc_id: fingerprint(row["text"]) for doc_id, row in docs.items()}
     expected = [(i, f"{prints[i]:016x}", leader) for i, leader in components(prints, 4).items()]
     assert_rows(queries.near_duplicate_groups(spark, small), expected)

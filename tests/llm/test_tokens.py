@@ -16,8 +16,7 @@ from tokenizers import Tokenizer
 from tests.llm.conftest import ODD_TEXTS, by_id, prose
 from wardbook.llm import queries
 from wardbook.llm.buffers import flat_bytes
-from wardbook.llm.piece_model import MARK, PieceModel
-from wardbook.llm.sentence_pieces import decode_pieces, encode_pieces
+from wardbook.llm.sentence_pieces import MARK, PieceModel, decode_pieces, encode_pieces
 from wardbook.llm.token_counts import LengthTable, count_tokens
 
 
@@ -72,7 +71,7 @@ def test_counting_and_encoding_need_no_shuffle(spark, small):
 
 def test_both_queries_agree_with_the_library(spark, small, library):
     counts, ids = by_id(queries.token_counts(spark, small)), by_id(queries.piece_ids(spark, small))
-    for doc_id, row in by_id(queries.read_table(spark, small, "documents")).items():
+    for doc_id, row in by_id(spark.read.parquet(f"{small}/documents.parquet")).items():
         expected = library.encode(row["text"])
         sizes = [doc_id, len(row["text"].encode()), len(expected), len(expected) > 4096]
         assert list(counts[doc_id].values()) == sizes

@@ -126,6 +126,6 @@ def test_blocked_urls_that_share_no_token_give_no_rule(frame):
 
 def test_the_query_judges_every_page(spark, small):
     found = by_id(queries.url_verdicts(spark, small), "page_id")
-    for page_id, page in by_id(queries.read_table(spark, small, "pages"), "page_id").items():
+    for page_id, page in by_id(spark.read.parquet(f"{small}/pages.parquet"), "page_id").items():
         assert f"://{found[page_id]['host']}{found[page_id]['path']}" in page["url"]
     assert {row["verdict"] for row in found.values()} == {"allow", "block"}

@@ -17,12 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardbook.functions.syntax import quoted
 from wardbook.llm.buffers import portions
-from wardbook.operators.skew import piece_count
-from wardbook.session import temporary_settings
+from wardbook.session import shuffle_partitions, temporary_settings
 from wardbook.sources.files import Location
-from wardbook.sources.scratch import materialize, save_parquet, scratch_path
+from wardbook.sources.scratch import materialize, scratch_path
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -37,7 +35,7 @@ _shipped_to: set[str] = set()
 
 def column(name: str) -> Column:
     """The column of exactly this name, whatever characters it holds."""
-    return F.col(quoted(name))
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def unused_name() -> str:
@@ -114,10 +112,13 @@ def store(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
 
     Within a `scratch_scope`, the table goes with the scope unless it is `lasting`.
     """
-    with temporary_settings(df.sparkSession, FREE_SHUFFLE_FILES):
-        if lasting:
-            return save_parquet(df, scratch_path(df.sparkSession, name))
-        return materialize(df, name)
+    spark = df.sparkSession
+    with temporary_settings(spark, FREE_SHUFFLE_FILES):
+        if not lasting:
+            return materialize(df, name)
+        path = scratch_path(spark, name)
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def unit_hash(*values: Column) -> Column:
@@ -147,11 +148,12 @@ def join_groups(
     """Joins rows with a stored table of their groups, evenly however large a group is.
 
     `groups` has one row per `key`, whose `size` counts the group's rows. A group is cut, by a hash
-    of the `spread` columns, into pieces of at most 1 / `piece_count` of all rows. So fewer than
-    `piece_count` groups have several pieces, and only their keys are broadcast.
+    of the `spread` columns, into pieces of at most a quarter of a shuffle partition. So fewer than
+    four groups per partition have several pieces, and only their keys are broadcast.
     """
     total = groups.agg(F.sum("size")).first()[0] or 0
-    pieces = F.ceil(F.col("size") / (total // piece_count(rows.sparkSession) + 1))
+    piece_rows = total // (4 * shuffle_partitions(rows.sparkSession)) + 1
+    pieces = F.ceil(F.col("size") / piece_rows)
     count, salt = unused_name(), unused_name()
     hot = F.broadcast(groups.where(pieces > 1).select(key, pieces.alias(count)))
     own_piece = F.pmod(F.xxhash64(*map(column, spread)), F.coalesce(count, F.lit(1)))

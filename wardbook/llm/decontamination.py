@@ -1,4 +1,4 @@
-"""Finding and removing benchmark passages with a generalised suffix automaton.
+"""Finding and removing benchmark passages with a generalised suffix automaton (Blumer, 1985).
 
 Texts are normalised alike: A to Z are lower-cased, and a word is a run of ASCII letters, digits and
 any characters beyond ASCII. The automaton of the items' words is broadcast, and each task streams
@@ -8,7 +8,7 @@ its documents through it, so the corpus is read once and never shuffled.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 from math import ceil
@@ -20,10 +20,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wardbook.llm.buffers import binary_array, flat_bytes, offsets_of, owner_at, ranges, runs
+from wardbook.llm.buffers import (
+    SPANS,
+    binary_array,
+    covered,
+    flat_bytes,
+    offsets_of,
+    owner_at,
+    ranges,
+    read_spans,
+    runs,
+    span_lists,
+    without,
+)
 from wardbook.llm.cluster import add_columns, column, store
-from wardbook.llm.spans import SPANS, covered, read_spans, span_lists, without
-from wardbook.llm.suffix_automaton import SuffixAutomaton
 
 # Each byte as it is compared, or 0 if it separates words.
 _NORMALISED = np.array(
@@ -31,6 +41,8 @@ _NORMALISED = np.array(
 )
 _UNKNOWN = -1
 
+_ROOT = 0
+
 
 def decontaminate(
     docs: DataFrame,
@@ -71,7 +83,7 @@ def decontaminate(
 
 def _shards(items: DataFrame, limit: int) -> Iterator[list[Row]]:
     """The items in lists of bounded size; at least one list. Only one is held at a time."""
-    items = items.selectExpr("string(item_id) AS item_id", "binary(text) AS text")
+    items = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
     items = items.where(F.octet_length("text") > 0)
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shard, size = [], 0
@@ -143,3 +155,89 @@ def _scan(
     goes = covered(words.starts[first], words.ends[after - 1], len(data))
     counts = np.diff(words.offsets), np.diff(offsets_of(is_hit)[words.offsets])
     return *counts, ids, span_lists(goes, offsets), without(data, offsets, goes)
+
+
+class SuffixAutomaton:
+    """Recognises every stretch of every item, and reports those that are an item's *windows*.
+
+    Each item comes with a width, and any so many consecutive words of it are a window. Equal
+    windows share one number; `widths[number]` is its length and `holders[number]` its items.
+    """
+
+    def __init__(self, items: Sequence[Sequence[int]], widths: Sequence[int]):
+        self._moves: list[dict[int, int]] = [{}]
+        self._links, self._longest = [-1], [0]
+        for item in items:
+            state = _ROOT
+            for word in item:
+                state = self._extend(state, word)
+
+        holders = defaultdict(set)
+        for number, (item, width) in enumerate(zip(items, widths)):
+            for state in self._window_states(item, width):
+                holders[state, width].add(number)
+        self.widths = [width for _, width in holders]
+        self.holders = [tuple(numbers) for numbers in holders.values()]
+
+        own = defaultdict(tuple)
+        for number, (state, _) in enumerate(holders):
+            own[state] += (number,)
+        # The windows that end a state's strings are its own and those along its suffix links.
+        self._windows: list[tuple[int, ...]] = [()] * len(self._moves)
+        for state in sorted(range(1, len(self._moves)), key=self._longest.__getitem__):
+            self._windows[state] = self._windows[self._links[state]] + own.get(state, ())
+
+    def occurrences(self, words: Iterable[int]) -> Iterator[tuple[int, int]]:
+        """Yields the index after the last word, and the number, of every window that occurs.
+
+        One pass tracks the longest stretch of any item that ends at the current word.
+        """
+        moves, links, longest, windows = self._moves, self._links, self._longest, self._windows
+        state, matched = _ROOT, 0
+        for end, word in enumerate(words, 1):
+            while state != _ROOT and word not in moves[state]:
+                state = links[state]
+                matched = longest[state]
+            state = moves[state].get(word, _ROOT)
+            matched = 0 if state == _ROOT else matched + 1
+            for number in windows[state]:
+                if self.widths[number] <= matched:
+                    yield end, number
+
+    def _window_states(self, item: Sequence[int], width: int) -> Iterator[int]:
+        state = _ROOT
+        for seen, word in enumerate(item, 1):
+            state = self._moves[state][word]
+            while self._longest[self._links[state]] >= width:
+                state = self._links[state]
+            if seen >= width:
+                yield state
+
+    def _extend(self, last: int, word: int) -> int:
+        if word in self._moves[last]:
+            return self._solid_target(last, word)
+        new, state = self._add_state({}, _ROOT, self._longest[last] + 1), last
+        while state >= 0 and word not in self._moves[state]:
+            self._moves[state][word] = new
+            state = self._links[state]
+        if state >= 0:
+            self._links[new] = self._solid_target(state, word)
+        return new
+
+    def _solid_target(self, state: int, word: int) -> int:
+        """The state whose longest string is this state's plus the word, split off if need be."""
+        target = self._moves[state][word]
+        if self._longest[target] == self._longest[state] + 1:
+            return target
+        moves, link = dict(self._moves[target]), self._links[target]
+        self._links[target] = clone = self._add_state(moves, link, self._longest[state] + 1)
+        while state >= 0 and self._moves[state].get(word) == target:
+            self._moves[state][word] = clone
+            state = self._links[state]
+        return clone
+
+    def _add_state(self, moves: dict[int, int], link: int, longest: int) -> int:
+        self._moves.append(moves)
+        self._links.append(link)
+        self._longest.append(longest)
+        return len(self._moves) - 1

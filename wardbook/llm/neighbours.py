@@ -10,6 +10,7 @@ answered by brute force, and all get as many leaves as those need to reach the r
 
 from __future__ import annotations
 
+import heapq
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
@@ -19,7 +20,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.buffers import group_offsets, offsets_of, portions, ranges, whole_groups
@@ -34,12 +35,13 @@ from wardbook.llm.cluster import (
     tiles_of_row,
     unit_hash,
 )
-from wardbook.llm.projection_forest import ProjectionForest
 
 _WIDENING = 4
 _PRODUCTS_AT_ONCE = _FINDS_AT_ONCE = 2**20
 _SHORTLISTS = "query_id bigint, ids array<bigint>, scores array<double>"
 
+_SAMPLES_PER_CUT = 16
+
 
 class VectorIndex:
     """All usable rows of a table of vectors, stored in the shared folder with their leaves.
@@ -67,8 +69,8 @@ class VectorIndex:
         self._columns, self._tile_rows, self._seed = (id_column, vector_column), tile_rows, seed
         self._context = vectors.sparkSession.sparkContext
         rows = _usable(vectors, *self._columns)
-        norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
-        measures = rows.selectExpr("count(*)", "max(size(vector))", f"max({norm})").first()
+        squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+        measures = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(F.sqrt(squares))).first()
         count, self._dimension, largest_norm = measures[0], measures[1] or 1, measures[2]
 
         sample = _matrix(_sample(rows, count, sample_rows, seed)["vector"], self._dimension)
@@ -135,7 +137,7 @@ class VectorIndex:
             return _shortlists(((shared.value, rows) for rows in batches), dimension, k)
 
         best = _merged(map_batches(self._rows.drop("leaves"), compare, _SHORTLISTS), k)
-        wanted = F.broadcast(best.selectExpr("query_id", "vec_id AS id"))
+        wanted = F.broadcast(best.select("query_id", F.col("vec_id").alias("id")))
         filed = self._rows.join(wanted, "id").groupBy("query_id", "id")
         filed = filed.agg(F.min("leaves").alias("leaves"))
         homes = dict(filed.groupBy("query_id").agg(F.collect_list("leaves")).collect())
@@ -151,10 +153,15 @@ class VectorIndex:
 
 
 def _usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    rows = table.select(column(id_column).cast("bigint"), column(vector_column))
-    is_finite = "forall(vector, x -> coalesce(abs(double(x)) < double('inf'), false))"
-    is_usable = f"id IS NOT NULL AND {is_finite} AND exists(vector, x -> x != 0)"
-    return rows.toDF("id", "vector").where(is_usable)
+    rows = table.select(
+        column(id_column).cast("bigint").alias("id"), column(vector_column).alias("vector")
+    )
+
+    def is_finite(x: Column) -> Column:
+        return x.isNotNull() & (F.abs(x.cast("double")) < float("inf"))
+
+    is_nonzero = F.exists("vector", lambda x: x != 0)
+    return rows.where(F.col("id").isNotNull() & F.forall("vector", is_finite) & is_nonzero)
 
 
 def _sample(rows: DataFrame, count: int, size: int, seed: int) -> pa.RecordBatch:
@@ -280,3 +287,74 @@ def _merged(shortlists: DataFrame, k: int) -> DataFrame:
 
     ordered = shortlists.repartition("query_id").sortWithinPartitions("query_id")
     return map_batches(ordered, merge, "query_id bigint, rank int, vec_id bigint, score double")
+
+
+class ProjectionForest:
+    """Trees that halve a sample at its median along one random direction per level.
+
+    Vectors get one more coordinate that brings them all to the same length. The largest inner
+    product is then the smallest distance (Neyshabur and Srebro, 2015), which trees can search for.
+    Nodes are numbered as in a heap, from 1, and leaves run on from tree to tree.
+
+    A tree may be far deeper than its sample can be halved. From there on, all nodes of a level
+    below the same ancestor share the median of that ancestor's sample. So the forest's size is
+    bounded by the sample's, while its leaves stay small on any number of rows.
+    """
+
+    def __init__(self, sample: np.ndarray, largest_norm: float, trees: int, depth: int, seed: int):
+        self.dimension, self.trees, self.depth = sample.shape[1], trees, depth
+        self._largest_norm = largest_norm or 1.0
+        drawn = np.random.default_rng(seed).normal(size=(trees, self.dimension + 1, depth))
+        drawn = np.linalg.qr(drawn).Q if 0 < depth <= self.dimension else drawn
+        self._directions = drawn / np.linalg.norm(drawn, axis=1, keepdims=True)
+        self._fitted = max(len(sample) // _SAMPLES_PER_CUT, 1).bit_length() - 1
+        self._cuts = np.zeros((trees, depth, 1 << min(self._fitted, depth)))
+        for cuts, projections in zip(self._cuts, self._lifted(sample) @ self._directions):
+            nodes = np.ones(len(sample), np.int64)
+            for level, values in enumerate(projections.T):
+                slots = self._slot(nodes, level)
+                order = np.lexsort((values, slots))
+                borders = group_offsets(slots[order])
+                twice_middle = borders[:-1] + borders[1:]
+                below, above = order[(twice_middle - 1) // 2], order[twice_middle // 2]
+                cuts[level, slots[below]] = (values[below] + values[above]) / 2
+                nodes = 2 * nodes + (values > cuts[level, slots])
+
+    @property
+    def leaf_count(self) -> int:
+        return self.trees << self.depth
+
+    def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
+        """The leaf of each vector (rows) in each tree (columns)."""
+        projections, tree = self._lifted(vectors) @ self._directions, np.arange(self.trees)[:, None]
+        nodes = np.ones((self.trees, len(vectors)), np.int64)
+        for level in range(self.depth):
+            cuts = self._cuts[tree, level, self._slot(nodes, level)]
+            nodes = 2 * nodes + (projections[:, :, level] > cuts)
+        return (nodes + (tree - 1 << self.depth)).T
+
+    def leaves_near(self, query: np.ndarray) -> Iterator[int]:
+        """All leaves of all trees, the most promising first.
+
+        One priority queue holds the unexplored branches of every tree. A branch costs the sum of
+        the squared margins of the cuts that separate it from the query.
+        """
+        query = query / np.abs(query).max()
+        projections = (query / np.linalg.norm(query) @ self._directions[:, :-1]).tolist()
+        queue = [(0.0, tree, 1) for tree in range(self.trees)]
+        while queue:
+            cost, tree, node = heapq.heappop(queue)
+            for level in range(node.bit_length() - 1, self.depth):
+                cut = self._cuts.item(tree, level, self._slot(node, level))
+                margin = projections[tree][level] - cut
+                node = 2 * node + (margin > 0)
+                heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
+            yield node + (tree - 1 << self.depth)
+
+    def _slot(self, nodes: np.ndarray | int, level: int) -> np.ndarray | int:
+        """Which of its level's cuts each node uses."""
+        return nodes - (1 << level) >> max(level - self._fitted, 0)
+
+    def _lifted(self, vectors: np.ndarray) -> np.ndarray:
+        scaled = vectors / self._largest_norm
+        return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])

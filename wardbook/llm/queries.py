@@ -38,12 +38,6 @@ URL_RULES = (
     StatedRule(BLOCK, "net", "/fr/"),
 )
 
-_N_BYTES = "bigint(coalesce(octet_length(text), 0))"
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
-
 
 def default_tokenizer() -> str:
     """The production model, in the folder that the environment variable TOKENIZER_DIR names."""
@@ -52,42 +46,50 @@ def default_tokenizer() -> str:
 
 def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds the model's context."""
-    counted = count_tokens(read_table(spark, folder, "documents"), tokenizer or default_tokenizer())
-    is_over = f"n_tokens > {CONTEXT_TOKENS} AS over_limit"
-    return counted.selectExpr("doc_id", f"{_N_BYTES} AS n_bytes", "n_tokens", is_over)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return count_tokens(docs, tokenizer or default_tokenizer()).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
+    )
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document occurs elsewhere too, first copies included, and what is left."""
-    docs = read_table(spark, folder, "documents")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
     cut = remove_repeats(docs, REPEAT_BYTES, keep_first=False, whole_characters=False)
-    return cut.selectExpr(
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return cut.select(
         "doc_id",
-        f"{_N_BYTES} AS n_bytes",
-        f"{_N_BYTES} - length(kept) AS n_removed",
-        "bigint(size(removed)) AS n_spans",
-        "sha2(kept, 256) AS kept_sha256",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
     )
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words come from the benchmark, and from which of its items."""
-    docs, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
-    return decontaminate(docs, items, BENCHMARK_WINDOW_WORDS).selectExpr(
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return decontaminate(docs, items, BENCHMARK_WINDOW_WORDS).select(
         "doc_id",
         "n_words",
         "n_hit",
-        "bigint(size(item_ids)) AS n_items",
-        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
-        "n_hit > 0 AS contaminated",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
     )
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a model that has not seen the third which is `held_out`."""
-    docs = read_table(spark, folder, "documents")
-    docs = docs.withColumn("held_out", F.expr("crc32(binary(string(doc_id))) % 3 = 1"))
-    labelled = identify_languages(docs, train_language_model(docs.where("NOT held_out")))
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    docs = docs.withColumn("held_out", fold == 1)
+    model = train_language_model(docs.where(~F.col("held_out")))
+    labelled = identify_languages(docs, model)
     return labelled.select("doc_id", "held_out", "lang_pred", "score", "segments")
 
 
@@ -96,33 +98,37 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
     A page takes the label with its id, and counts as blocked if that says toxic or low quality.
     """
-    pages = read_table(spark, folder, "pages").select("page_id", "url")
-    labels = read_table(spark, folder, "labels")
-    labels = labels.selectExpr("doc_id AS page_id", "toxic = 1 OR quality = 0 AS blocked")
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select(
+        F.col("doc_id").alias("page_id"),
+        ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("blocked"),
+    )
     judged = filter_urls(pages, URL_RULES, mine_rules(pages.join(labels, "page_id")))
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")
 
 
 def piece_ids(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    encoded = encode_pieces(read_table(spark, folder, "documents"), model or default_tokenizer())
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    encoded = encode_pieces(docs, model or default_tokenizer())
     return encoded.select("doc_id", "n_tokens", "round_trip", "token_ids")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the smallest id among its near duplicates."""
-    groups = simhash_groups(read_table(spark, folder, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    groups = simhash_groups(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The known licences that each document is, or states in a paragraph or line of its own."""
-    return scan_licenses(read_table(spark, folder, "documents"))
+    return scan_licenses(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty nearest of all embeddings, for each one whose id is a multiple of twenty."""
-    vectors = read_table(spark, folder, "embeddings")
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     queries = vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0)
     return VectorIndex(vectors).search(queries, NEIGHBOURS)
 
@@ -130,6 +136,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Writes all pages as WARC files and lists the records that reading them back finds."""
     output = output or scratch_path(spark, "warc")
-    write_warc(read_table(spark, folder, "pages"), output, revisit_bytes=REVISIT_BYTES)
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    write_warc(pages, output, revisit_bytes=REVISIT_BYTES)
     records = read_warc(spark, output, payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

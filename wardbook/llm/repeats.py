@@ -26,14 +26,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.buffers import (
+    LOW_BYTES,
+    MULTIPLIER,
+    SPANS,
+    covered,
+    eight_bytes,
     flat_bytes,
     group_offsets,
     owner_at,
     portions,
     ranges,
+    read_spans,
     runs,
+    span_lists,
     substrings,
     whole_groups,
+    without,
 )
 from wardbook.llm.cluster import (
     ROW_KEY,
@@ -47,8 +55,6 @@ from wardbook.llm.cluster import (
     store,
     unused_name,
 )
-from wardbook.llm.spans import SPANS, covered, read_spans, span_lists, without
-from wardbook.llm.suffix_array import SuffixArray, minimizers
 from wardbook.sources.scratch import scratch_scope
 
 # A fragment is `bytes` that lie at `origin` in their document. At first it is the whole text.
@@ -108,10 +114,10 @@ def _repeated_spans(
             grouped = pieces.repartition("group").sortWithinPartitions("group")
             found = map_batches(grouped, judge, f"{_ROW}, start bigint, end bigint, bytes binary")
             passes.append(store(found, "repeats", lasting=True))
-        undecided = passes[-1].where("bytes IS NOT NULL")
-        fragments = undecided.selectExpr(*ROW_KEY, "start AS origin", "bytes")
+        undecided = passes[-1].where(F.col("bytes").isNotNull())
+        fragments = undecided.select(*ROW_KEY, F.col("start").alias("origin"), "bytes")
         choices = max(choices // 10, 1)
-    return reduce(DataFrame.union, passes).where("bytes IS NULL")
+    return reduce(DataFrame.union, passes).where(F.col("bytes").isNull())
 
 
 def _shared_pieces(fragments: DataFrame, window: int, choices: int, group_pieces: int) -> DataFrame:
@@ -121,7 +127,8 @@ def _shared_pieces(fragments: DataFrame, window: int, choices: int, group_pieces
     layout = f"{_ROW}, origin bigint, start int, length int, minimizer bigint, uses int"
     places = store(map_batches(fragments, scan, layout), "places")
     sizes = places.groupBy("minimizer").agg(F.sum("uses").alias("size"))
-    sizes, identity = store(sizes.where("size > 1"), "sizes"), [*_FRAGMENT_KEY, "start"]
+    sizes = store(sizes.where(F.col("size") > 1), "sizes")
+    identity = [*_FRAGMENT_KEY, "start"]
     shared = join_groups(places, sizes, "minimizer", identity)
 
     parts = F.ceil(F.col("size") / group_pieces)
@@ -238,3 +245,93 @@ def _cut(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> Sequence:
             starts, ends = starts + is_inner[starts], ends - is_inner[ends]
         goes = covered(starts[starts < ends], ends[starts < ends], len(data))
     return span_lists(goes, offsets), without(data, offsets, goes)
+
+
+class SuffixArray:
+    """Some suffixes of a text in lexical order, compared to at least `depth` bytes.
+
+    It is built by prefix doubling (Manber and Myers, 1993). `starts` ascend and each has `depth`
+    bytes left. `order` lists their indexes in suffix order, and `common[i]` is the length, up to
+    `depth`, of the prefix that suffixes `order[i]` and `order[i + 1]` share.
+    """
+
+    def __init__(self, text: np.ndarray, starts: np.ndarray, depth: int):
+        self._depth = depth
+        numbers = eight_bytes(text)[: len(text)]
+        # ranks[n] orders the strings of 2**n bytes that start at each position.
+        ranks = [(numbers.byteswap() >> 64 - 8 * size).astype(np.uint32) for size in (1, 2, 4)]
+        while (size := 1 << len(ranks) - 1) < depth:
+            ranks.append(_doubled(ranks[-1], size))
+        self.order = np.argsort(ranks[-1][starts])
+
+        left, right = starts[self.order[:-1]], starts[self.order[1:]]
+        self.common = np.zeros(len(left), np.int64)
+        for level in reversed(range(len(ranks))):
+            fits = np.flatnonzero(self.common + (1 << level) <= depth)
+            done = self.common[fits]
+            is_equal = ranks[level][left[fits] + done] == ranks[level][right[fits] + done]
+            self.common[fits[is_equal]] += 1 << level
+
+    def has_previous_factor(self) -> np.ndarray:
+        """For each start, whether its longest previous factor has `depth` bytes."""
+        return self._longest_factors(self.order) >= self._depth
+
+    def has_next_factor(self) -> np.ndarray:
+        """For each start, whether its first `depth` bytes occur again at a later start."""
+        return self._longest_factors(-self.order) >= self._depth
+
+    def _longest_factors(self, positions: np.ndarray) -> np.ndarray:
+        """The longest match of each suffix with one of smaller position, or 0 if under `depth`.
+
+        The best such match is the previous or the next smaller position in suffix order
+        (Crochemore and Ilie, 2008).
+        """
+        before = self._match_with_previous_smaller(positions, self.common)
+        after = self._match_with_previous_smaller(positions[::-1], self.common[::-1])[::-1]
+        factors = np.empty(len(positions), np.int64)
+        factors[self.order] = np.maximum(before, after)
+        return factors
+
+    def _match_with_previous_smaller(self, positions: np.ndarray, common: np.ndarray) -> np.ndarray:
+        """Finds all previous smaller positions at once by pointer jumping.
+
+        A match only shrinks with each jump, so a search ends once it is shorter than `depth`.
+        """
+        previous = np.arange(len(positions)) - 1
+        match = np.concatenate([[0], common])[: len(positions)]
+        active = np.flatnonzero(match >= self._depth)
+        while len(active := active[positions[previous[active]] > positions[active]]):
+            match[active] = np.minimum(match[active], match[previous[active]])
+            previous[active] = previous[previous[active]]
+            active = active[match[active] >= self._depth]
+        return np.where(match >= self._depth, match, 0)
+
+
+def _doubled(ranks: np.ndarray, size: int) -> np.ndarray:
+    """The ranks of strings of twice the size. Zeros follow the end of the text."""
+    pairs = ranks.astype(np.uint64) << 32
+    pairs[:-size] |= ranks[size:]
+    return np.unique(pairs, return_inverse=True)[1].astype(np.uint32)
+
+
+def minimizers(data: np.ndarray, window: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each string of `window` bytes: the least hash of its parts, and if its last part has it.
+
+    The parts are its `choices` longest substrings of one length. Equal strings get equal values,
+    and neighbours mostly share theirs (Schleimer, Wilkerson and Aiken, "Winnowing", 2003).
+    """
+    part = window - choices + 1
+    size = min(part, 8)
+    values = _mixed(eight_bytes(data)[: len(data) - size + 1] & LOW_BYTES[size])
+    while step := min(size, part - size):
+        values, size = _mixed(values[:-step] * MULTIPLIER + values[step:]), size + step
+    size, last_parts = 1, values[choices - 1 :]
+    while step := min(size, choices - size):
+        values, size = np.minimum(values[:-step], values[step:]), size + step
+    return values.view(np.int64), values == last_parts
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values *= MULTIPLIER
+    values ^= values >> 29
+    return values

@@ -7,8 +7,10 @@ order (see `PieceModel.segment`), and assembles the documents' ids from those of
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property, lru_cache
+from itertools import pairwise
+from math import inf
 from pathlib import Path
 
 import numpy as np
@@ -16,14 +18,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from wardbook.llm.buffers import binary_array, flat_bytes, group_offsets, offsets_of, owner_at
 from wardbook.llm.cluster import add_columns, column
-from wardbook.llm.piece_model import MARK, PieceModel
 
 # The more text is taken at once, the fewer of its words are new and the more prefixes they share.
 _PORTION_BYTES = 2**23
 
+MARK = "▁"
+
+# Field numbers and model types in SentencePiece's model file, a protocol buffer.
+_PIECE, _TRAINER_SPEC = 1, 2
+_TYPE = 3
+_UNIGRAM, _BPE = 1, 2
+_NORMAL, _USER_DEFINED, _UNUSED = 1, 4, 5
+
+_UNKNOWN_PENALTY = 10.0
+_MEMO_ENTRIES = 2**18
+
 
 def encode_pieces(docs: DataFrame, model_path: str, text_column: str = "text") -> DataFrame:
     """Adds `token_ids`, `n_tokens` and `round_trip`, which says if the ids decode to the text.
@@ -121,3 +134,128 @@ def _word_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     is_cut[3:] &= ~is_cut[:-3]
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
+
+
+class PieceModel:
+    """Segments marked words into the same pieces as the `sentencepiece` library does.
+
+    For a unigram model, the best path is that with the highest sum of scores. A BPE model's scores
+    are merge ranks, which cannot be summed. But its segmentation is the only one in which every two
+    neighbours are also what BPE makes of their joint text, so the same search finds it, with that
+    test as the score of a transition.
+    """
+
+    def __init__(self, proto: bytes):
+        self.library = SentencePieceProcessor(model_proto=proto)
+        fields = list(_fields(proto))
+        types = [dict(_fields(value)).get(_TYPE, _NORMAL) for key, value in fields if key == _PIECE]
+        trainer = dict(_fields(b"".join(value for key, value in fields if key == _TRAINER_SPEC)))
+        kind = trainer.get(_TYPE, _UNIGRAM)
+        self.pieces = self.library.id_to_piece(list(range(len(types))))
+        self._ids = {piece: i for i, piece in enumerate(self.pieces) if types[i] == _NORMAL}
+        if kind not in (_UNIGRAM, _BPE) or {_USER_DEFINED, _UNUSED} & set(types):
+            raise ValueError("expected unigram or BPE, without user-defined or unused pieces")
+        if any(MARK in piece.lstrip(MARK) for piece in self._ids):
+            raise ValueError("the model has pieces that span words")
+
+        self._scores = {piece: self.library.get_score(i) for piece, i in self._ids.items()}
+        self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
+        self._prefixes = {piece[:n] for piece in self._ids for n in range(len(piece) + 1)}
+        self._byte_ids = [self.library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+        self._has_bytes = self.library.is_byte(self._byte_ids[0])
+        self._choose = self._choose_by_merges if kind == _BPE else self._choose_by_scores
+        self._advance = lru_cache(_MEMO_ENTRIES)(self._advance)
+        self._can_follow = lru_cache(_MEMO_ENTRIES)(self._can_follow)
+
+    def segment(self, words: Iterable[str]) -> Iterator[list[int]]:
+        """Yields the ids of each word's best path.
+
+        Sorted words are a depth-first walk of their trie. `path` holds one column of the Viterbi
+        lattice per node from the root down: the forward score, the best last piece, and the longest
+        suffix that a piece could continue. A word only computes the nodes below its fork.
+        """
+        path, previous = [(0.0, "", "")], ""
+        advance, choose = self._advance, self._choose
+        for word in words:
+            shared = 0
+            for ours, theirs in zip(word, previous):
+                if ours != theirs:
+                    break
+                shared += 1
+            del path[shared + 1 :]
+            suffix, previous = path[-1][2], word
+            for character in word[shared:]:
+                suffix, endings = advance(suffix, character)
+                path.append(choose(path, endings, suffix))
+            yield self._trace_back(path)
+
+    def _advance(self, suffix: str, character: str) -> tuple[str, tuple[str, ...]]:
+        """The next open suffix, and the pieces that end with the character, longest first."""
+        text = suffix + character
+        suffixes = [text[start:] for start in range(len(text) + 1)]
+        endings = tuple(s for s in suffixes if s in self._ids or len(s) == 1)
+        return next(s for s in suffixes if s in self._prefixes), endings
+
+    def _choose_by_scores(self, path: list, endings: tuple[str, ...], suffix: str) -> tuple:
+        totals = [path[-len(p)][0] + self._scores.get(p, self._unknown_score) for p in endings]
+        best = max(totals)
+        return best, endings[totals.index(best)], suffix
+
+    def _choose_by_merges(self, path: list, endings: tuple[str, ...], suffix: str) -> tuple:
+        for piece in endings:
+            if len(piece) == 1 or self._can_follow(path[-len(piece)][1], piece):
+                break
+        return 0.0, piece, suffix
+
+    def _can_follow(self, left: str, right: str) -> bool:
+        """Whether merging the characters of both, best pair first, ends in just these pieces."""
+        symbols, score = list(left + right), self._scores.get
+        merges = [score(a + b, -inf) for a, b in pairwise(symbols)]
+        border = len(left) - 1
+        while merges and (best := max(merges)) > -inf:
+            at = merges.index(best)
+            if at == border:
+                return False
+            border -= at < border
+            symbols[at] += symbols.pop(at + 1)
+            del merges[at]
+            for near in range(max(at - 1, 0), min(at + 1, len(merges))):
+                merges[near] = score(symbols[near] + symbols[near + 1], -inf)
+        return symbols[-1] == right
+
+    def _trace_back(self, path: list) -> list[int]:
+        ids, end, known = [], len(path) - 1, self._ids
+        while end:
+            piece = path[end][1]
+            end -= len(piece)
+            if piece in known:
+                ids.append(known[piece])
+            elif self._has_bytes:
+                ids.extend(self._byte_ids[byte] for byte in reversed(piece.encode()))
+            elif ids[-1:] != [self.library.unk_id()]:
+                ids.append(self.library.unk_id())
+        ids.reverse()
+        return ids
+
+
+def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """The number and raw value of each field of a protocol buffer."""
+    at = 0
+
+    def number() -> int:
+        nonlocal at
+        value = shift = 0
+        while True:
+            byte, at = message[at], at + 1
+            value, shift = value | (byte & 0x7F) << shift, shift + 7
+            if byte < 0x80:
+                return value
+
+    while at < len(message):
+        key, wire_type = divmod(number(), 8)
+        if wire_type == 0:
+            yield key, number()
+        else:
+            size = {1: 8, 5: 4}.get(wire_type) or number()
+            at += size
+            yield key, message[at - size : at]

@@ -1,9 +1,21 @@
-"""Near-duplicate detection by SimHash fingerprints (Charikar, 2002)."""
+"""Near-duplicate detection by SimHash fingerprints (Charikar, 2002), linked at anchor points.
+
+The search is that of Afrati and others, "Anchor-points algorithms for Hamming and edit distances
+using MapReduce" (2014). The anchors are the words of a covering code. Every fingerprint has a
+*home* anchor within the covering radius and visits the anchors within that radius plus the
+threshold, so it meets each of its neighbours at the neighbour's home.
+
+A code over all 64 bits would send each fingerprint to some 130,000 anchors. So each half is covered
+on its own, by the Hamming code (radius 1, 2**27 anchors). Fingerprints within 4 bits are within 2
+in the low half or within 1 in the high half, which makes 188 anchors. Half of those visits are
+spared, since two neighbours need only meet at the larger of their homes.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import cache, partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -11,18 +23,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from wardbook.llm.buffers import flat_bytes, owner_at, portions, ranges, runs
+from wardbook.llm.buffers import (
+    flat_bytes,
+    group_offsets,
+    owner_at,
+    portions,
+    ranges,
+    runs,
+    whole_groups,
+)
 from wardbook.llm.cluster import (
     ROW_KEY,
+    Batches,
     add_columns,
     column,
     join_groups,
+    map_batches,
     row_key,
     store,
+    tiles_of_column,
+    tiles_of_row,
+    unit_hash,
     unused_name,
 )
-from wardbook.llm.hamming import spanning_links
 from wardbook.operators.components import connected_components
+from wardbook.session import shuffle_partitions
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**17
@@ -30,6 +55,18 @@ _SHINGLES_AT_ONCE = 2**17
 # _BITS[value] lists the bits of a byte, lowest first.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
+COVERING_RADIUS = 1
+LARGEST_DISTANCE = 7
+
+_HALF_BITS = 32
+_HALF_MASK = 2**_HALF_BITS - 1
+# An anchor is a code word with the number of its half above it. Above that comes a tile number.
+_TILE_SHIFT = _HALF_BITS + 1
+
+_SAMPLES_PER_TILE = 32
+_BLOCK_ROWS = 2**15
+_BLOCK_PAIRS = 2**19
+
 
 def simhash_groups(
     docs: DataFrame,
@@ -69,7 +106,7 @@ def drop_near_duplicates(
     prints = _fingerprints(docs, shingle_words, id_column, text_column)
     keys, rank = [unused_name() for _ in ROW_KEY], unused_name()
     groups = _groups(prints, max_distance, tile_rows)
-    keepers = groups.where("is_first").select("first.*").toDF(*keys)
+    keepers = groups.where(F.col("is_first")).select("first.*").toDF(*keys)
     keyed = docs.withColumns(dict(zip(keys, row_key(id_column, text_column))))
     others = [column(name).cast("string") for name in docs.columns if name != text_column]
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*others))
@@ -96,7 +133,7 @@ def _groups(prints: DataFrame, distance: int, tile_rows: int) -> DataFrame:
     )
     classes = store(classes, "classes")
     linked = connected_components(spanning_links(classes, distance, tile_rows), "a", "b")
-    linked = linked.selectExpr("node AS fingerprint", "component")
+    linked = linked.select(F.col("node").alias("fingerprint"), "component")
     classes = classes.join(linked, "fingerprint", "left")
     component = F.coalesce("component", "fingerprint")
     classes = store(classes.withColumn("component", component), "linked")
@@ -107,8 +144,14 @@ def _groups(prints: DataFrame, distance: int, tile_rows: int) -> DataFrame:
         F.min("first").alias("leader"),
     )
     labelled = join_groups(classes, store(components, "components"), "component", ["fingerprint"])
-    columns = "fingerprint", "rows AS size", "component_id", "first", "first = leader AS is_first"
-    return store(labelled.selectExpr(*columns), "groups")
+    groups = labelled.select(
+        "fingerprint",
+        F.col("rows").alias("size"),
+        "component_id",
+        "first",
+        (F.col("first") == F.col("leader")).alias("is_first"),
+    )
+    return store(groups, "groups")
 
 
 def _simhash(texts: pa.Array, width: int) -> Sequence:
@@ -140,3 +183,106 @@ def _simhash(texts: pa.Array, width: int) -> Sequence:
             votes[low:high, byte] += counts.reshape(-1, 256).astype(float) @ _BITS
     is_set = 2 * votes.reshape(-1, 64) > shingles[:, None]
     return [np.packbits(is_set, axis=1, bitorder="little").view("<i8").ravel()]
+
+
+def spanning_links(fingerprints: DataFrame, distance: int, tile_rows: int = 1024) -> DataFrame:
+    """Edges `a`, `b` that connect exactly what all links of at most `distance` bits would.
+
+    `fingerprints` is a stored table of distinct bigints in the column `fingerprint`. Each anchor
+    returns a spanning forest of its links, never all pairs. A crowded anchor is cut into tiles of
+    about `tile_rows` residents by `tile_rows` visitors, which together hold all of its pairs.
+    """
+    if not 0 <= distance <= LARGEST_DISTANCE:
+        raise ValueError(f"distance must be from 0 to {LARGEST_DISTANCE}")
+
+    def visits(rows: DataFrame) -> DataFrame:
+        layout = "anchor bigint, fingerprint bigint, is_home boolean"
+        return map_batches(rows.select("fingerprint"), partial(_visits, distance=distance), layout)
+
+    # Any tiling gives the same result, so a sample is enough to find the crowds.
+    share = min(_SAMPLES_PER_TILE / tile_rows, 1.0)
+    sampled = visits(fingerprints.where(unit_hash(F.col("fingerprint")) < share))
+    grids = sampled.groupBy("anchor").agg(
+        (F.floor(F.count_if("is_home") / (share * tile_rows)) + 1).alias("rows"),
+        (F.floor(F.count("*") / (share * tile_rows)) + 1).alias("columns"),
+    )
+    crowded = store(grids.where(F.col("columns") > 1), "crowded")
+
+    grid = "fingerprint", F.col("rows"), F.col("columns")
+    tiles = F.when(F.col("is_home"), F.array_union(tiles_of_row(*grid), tiles_of_column(*grid)))
+    tile = F.explode_outer(tiles.otherwise(tiles_of_column(*grid)))
+    # A file's worth of fingerprints becomes a hundred times as many rows, too many for one task.
+    dealt = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "fingerprint")
+    tiled = visits(dealt).join(crowded, "anchor", "left").withColumn("tile", tile)
+    group = F.col("anchor") + F.shiftleft(F.coalesce("tile", F.lit(0)), _TILE_SHIFT)
+    groups = tiled.select(group.alias("group"), "fingerprint")
+    groups = groups.repartition("group").sortWithinPartitions("group")
+    return map_batches(groups, partial(_compare, distance=distance), "a bigint, b bigint")
+
+
+def _syndromes(words: np.ndarray) -> np.ndarray:
+    """The exclusive or of the positions of each word's set bits. Code words have 0."""
+    masks = (sum(1 << at for at in range(_HALF_BITS) if at >> bit & 1) for bit in range(5))
+    parities = (np.bitwise_count(words & mask).astype(np.int64) & 1 for mask in masks)
+    return sum(parity << bit for bit, parity in enumerate(parities))
+
+
+def _halves(fingerprints: np.ndarray, half: np.ndarray | int) -> np.ndarray:
+    return (fingerprints >> _HALF_BITS * half & _HALF_MASK) | half << _HALF_BITS
+
+
+def _homes(words: np.ndarray) -> np.ndarray:
+    """The nearest code words: a syndrome names the one bit to flip."""
+    return words ^ (1 << _syndromes(words) & ~1)
+
+
+@cache
+def _error_patterns(radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """All ways to flip up to `radius` bits, sorted by syndrome, and each syndrome's offset."""
+    flips = (chosen for n in range(radius + 1) for chosen in combinations(range(_HALF_BITS), n))
+    patterns = np.array([sum(1 << bit for bit in chosen) for chosen in flips])
+    patterns = patterns[np.argsort(_syndromes(patterns))]
+    return patterns, np.searchsorted(_syndromes(patterns), np.arange(_HALF_BITS + 1))
+
+
+def _visits(batches: Batches, distance: int) -> Iterator[Sequence]:
+    thresholds = [limit for limit in (distance // 2, (distance - 1) // 2) if limit >= 0]
+    for batch in batches:
+        fingerprints = batch["fingerprint"].to_numpy()
+        for half, threshold in enumerate(thresholds):
+            patterns, offsets = _error_patterns(COVERING_RADIUS + threshold)
+            words = _halves(fingerprints, half)
+            syndromes, homes = _syndromes(words), _homes(words)
+            counts = np.diff(offsets)[syndromes]
+            for part in portions(counts, _BLOCK_PAIRS):
+                rows = np.repeat(np.arange(part.start, part.stop), counts[part])
+                anchors = words[rows] ^ patterns[ranges(offsets[syndromes[part]], counts[part])]
+                is_needed = anchors >= homes[rows]
+                anchors, rows = anchors[is_needed], rows[is_needed]
+                yield anchors, fingerprints[rows], anchors == homes[rows]
+
+
+def _compare(batches: Batches, distance: int) -> Iterator[Sequence]:
+    """Compares the residents of each anchor with its visitors, and yields a star per component."""
+    for block in whole_groups(batches, ["group"], _BLOCK_ROWS):
+        groups, fingerprints = block["group"].to_numpy(), block["fingerprint"].to_numpy()
+        anchors, offsets = groups & 2**_TILE_SHIFT - 1, group_offsets(groups)
+        residents = np.flatnonzero(_homes(_halves(fingerprints, anchors >> _HALF_BITS)) == anchors)
+        group = owner_at(offsets, residents)
+        starts, sizes = offsets[group], np.diff(offsets)[group]
+        roots = np.arange(len(block))
+        for part in portions(sizes, _BLOCK_PAIRS):
+            left, right = np.repeat(residents[part], sizes[part]), ranges(starts[part], sizes[part])
+            differing = np.bitwise_count((fingerprints[left] ^ fingerprints[right]).view(np.uint64))
+            _unite(roots, left[differing <= distance], right[differing <= distance])
+        linked = np.flatnonzero(roots != np.arange(len(roots)))
+        yield fingerprints[roots[linked]], fingerprints[linked]
+
+
+def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Updates `roots`, each node's smallest connected node, for more edges."""
+    while (is_open := roots[left] != roots[right]).any():
+        left, right = roots[left[is_open]], roots[right[is_open]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(roots, jumped := roots[roots]):
+            roots[:] = jumped

@@ -96,7 +96,7 @@ def mine_rules(
     """
     label = column(label_column).cast("boolean").alias("blocked")
     urls = labelled.select(F.array_sort(url_tokens(column(url_column))).alias("tokens"), label)
-    baskets = urls.where("blocked IS NOT NULL").groupBy("tokens")
+    baskets = urls.where(F.col("blocked").isNotNull()).groupBy("tokens")
     baskets = baskets.agg(F.count("*").alias("urls"), F.count_if("blocked").alias("support"))
     baskets = store(baskets.withColumn("digest", F.xxhash64("tokens")), "baskets")
     blocked = baskets.agg(F.sum("support")).first()[0] or 0
@@ -111,7 +111,7 @@ def mine_rules(
             found = _covers(_with_matches(baskets, F.col("tokens"), new, "sets"), "sets", least)
             covers.update({new[number]: cover for number, cover in found.items()})
 
-    examples = _narrowed(urls.where("blocked"), {token for (token,) in covers})
+    examples = _narrowed(urls.where(F.col("blocked")), {token for (token,) in covers})
     is_long = F.size("items") > basket_tokens
     long_urls = examples.where(is_long).count()
     # A frequent set is in more than `slack` long URLs, or else in `least - slack` short ones.

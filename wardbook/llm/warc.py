@@ -4,6 +4,8 @@ Records are sorted into ranges of page ids, and each range is one task that roll
 compressed size. Ranges, headers and identifiers derive from the data alone, so the same pages give
 the same bytes on any cluster, and a retried task writes just what the lost one did.
 
+Records follow WARC 1.1 (ISO 28500), and each is compressed as a gzip member of its own.
+
 A file is written under a temporary name and renamed when it is whole. The manifest appears last,
 in one rename, and readers trust nothing that it does not list. Tasks reach the folder through
 Arrow's file systems: a shared mount, HDFS, S3 or GCS.
@@ -11,15 +13,17 @@ Arrow's file systems: a shared mount, HDFS, S3 or GCS.
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, count, groupby
 from operator import itemgetter
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow.fs
@@ -27,9 +31,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.llm import warc_format as warc
 from wardbook.llm.cluster import Batches, column, join_groups, map_batches, store, unit_hash
-from wardbook.operators.skew import piece_count
+from wardbook.session import shuffle_partitions
 from wardbook.sources.files import Location
 
 MANIFEST = (
@@ -49,6 +52,10 @@ _HEADER_BYTES = 500
 
 _ROWS_AT_ONCE = 128
 
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+_BLANK_LINE = b"\r\n\r\n"
+
 
 def write_warc(
     pages: DataFrame,
@@ -114,7 +121,7 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
     missing record fails the job.
     """
     files = read_manifest(spark, folder)
-    files = files.repartition(min(max(files.count(), 1), piece_count(spark)))
+    files = files.repartition(min(max(files.count(), 1), 4 * shuffle_partitions(spark)))
     read = partial(_read, uri=_task_uri(spark, folder), payloads=payloads)
     return map_batches(files, read, RECORDS)
 
@@ -122,9 +129,9 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
 def restore_pages(records: DataFrame) -> DataFrame:
     """`page_id`, `url` and `payload` of every record, a revisit's being that of its response."""
     records = store(records, "records")
-    responses = records.where("record_type = 'response'")
-    revisits = records.where("record_type = 'revisit'").drop("payload")
-    originals = responses.selectExpr("record_id AS refers_to_record", "payload")
+    responses = records.where(F.col("record_type") == "response")
+    revisits = records.where(F.col("record_type") == "revisit").drop("payload")
+    originals = responses.select(F.col("record_id").alias("refers_to_record"), "payload")
     wanted = revisits.groupBy("refers_to_record").agg(F.count("*").alias("size"))
     wanted = store(wanted.join(originals, "refers_to_record", "left"), "originals")
     filled = join_groups(revisits, wanted, "refers_to_record", ["record_id"])
@@ -134,10 +141,16 @@ def restore_pages(records: DataFrame) -> DataFrame:
 
 def _revisit_notes(index: DataFrame, least_bytes: int) -> DataFrame:
     large = index.where(F.col("bytes") >= least_bytes)
-    measures = F.count("*").alias("size"), F.max("page_id").alias("refers_to")
-    groups = large.groupBy("digest").agg(*measures)
-    copies = join_groups(large, store(groups.where("size > 1"), "copies"), "digest", ["page_id"])
-    return copies.where("NOT page_id <=> refers_to").select("page_id", "digest", "refers_to")
+    groups = (
+        large.groupBy("digest")
+        .agg(F.count("*").alias("size"), F.max("page_id").alias("refers_to"))
+        .where(F.col("size") > 1)
+    )
+    return (
+        join_groups(large, store(groups, "copies"), "digest", ["page_id"])
+        .where(~F.col("page_id").eqNullSafe(F.col("refers_to")))
+        .select("page_id", "digest", "refers_to")
+    )
 
 
 def _range_cuts(index: DataFrame) -> list[float]:
@@ -150,7 +163,8 @@ def _range_cuts(index: DataFrame) -> list[float]:
     total = index.agg(F.sum(weight)).first()[0] or 0
     size = min(max(total // _RANGES, _LEAST_RANGE_BYTES), _MOST_RANGE_BYTES)
     drawn = index.where(unit_hash(F.col("page_id")) < weight * _DRAWS_PER_RANGE / size).dropna()
-    ids = sorted(place for (place,) in drawn.selectExpr("double(page_id)").distinct().collect())
+    places = drawn.select(F.col("page_id").cast("double")).distinct()
+    ids = sorted(place for (place,) in places.collect())
     return ids[_DRAWS_PER_RANGE::_DRAWS_PER_RANGE] or [float(2**64)]
 
 
@@ -187,21 +201,21 @@ class _Writer:
                 url = re.sub(r"[\x00-\x20\x7f]", lambda m: quote(m[0]), row["url"] or "about:blank")
                 fields = {
                     "WARC-Type": "response" if original is None else "revisit",
-                    "WARC-Record-ID": warc.record_id(f"{page_id}/{digest}/{next(copies)}"),
+                    "WARC-Record-ID": record_id(f"{page_id}/{digest}/{next(copies)}"),
                     "WARC-Date": self.date,
                     "WARC-Target-URI": url,
                     "WARC-Page-ID": page_id,
-                    "WARC-Payload-Digest": warc.labelled_digest(digest),
+                    "WARC-Payload-Digest": labelled_digest(digest),
                     "Content-Type": "application/http; msgtype=response",
                 }
-                block = warc.http_head(len(row["payload"]))
+                block = http_head(len(row["payload"]))
                 if original is None:
                     block += row["payload"]
                 else:
-                    fields["WARC-Profile"] = warc.REVISIT_PROFILE
-                    fields["WARC-Refers-To"] = warc.record_id(f"{original}/{digest}/0")
+                    fields["WARC-Profile"] = REVISIT_PROFILE
+                    fields["WARC-Refers-To"] = record_id(f"{original}/{digest}/0")
                     fields["WARC-Refers-To-Page-ID"] = original
-                yield page_id, warc.compressed_record(fields, block, self.compression)
+                yield page_id, compressed_record(fields, block, self.compression)
 
     def _write_file(self, name: str, record: tuple, later: Iterator[tuple]) -> tuple:
         """Fills one file. Returns its line of the manifest and the first record left over."""
@@ -223,13 +237,13 @@ class _Writer:
     def _warcinfo(self, name: str) -> bytes:
         fields = {
             "WARC-Type": "warcinfo",
-            "WARC-Record-ID": warc.record_id(f"{self.date}/{name}"),
+            "WARC-Record-ID": record_id(f"{self.date}/{name}"),
             "WARC-Date": self.date,
             "WARC-Filename": name,
             "Content-Type": "application/warc-fields",
         }
         block = b"software: wardbook\r\nformat: WARC File Format 1.1\r\n"
-        return warc.compressed_record(fields, block, self.compression)
+        return compressed_record(fields, block, self.compression)
 
 
 def _read(batches: Batches, uri: str, payloads: bool) -> Iterator[Sequence]:
@@ -238,19 +252,19 @@ def _read(batches: Batches, uri: str, payloads: bool) -> Iterator[Sequence]:
         name, seen = entry["file"], 0
         raw = system.open_input_stream(f"{folder}/{name}", compression=None, buffer_size=2**20)
         with raw, gzip.open(raw) as file:
-            pages = (r for r in warc.read_records(file) if r.fields["warc-type"] != "warcinfo")
+            pages = (r for r in read_records(file) if r.fields["warc-type"] != "warcinfo")
             for rows in batched((_row(record, name, payloads) for record in pages), _ROWS_AT_ONCE):
                 seen += len(rows)
                 yield list(zip(*rows))
         if seen != entry["records"]:
-            raise warc.DamagedArchiveError(f"{name} has {seen} of {entry['records']} records")
+            raise DamagedArchiveError(f"{name} has {seen} of {entry['records']} records")
 
 
-def _row(record: warc.Record, file: str, with_payload: bool) -> tuple:
-    fields, (headers, payload) = record.fields, warc.split_http(record.block)
-    kind, digest = fields["warc-type"], warc.bare_digest(fields["warc-payload-digest"])
+def _row(record: Record, file: str, with_payload: bool) -> tuple:
+    fields, (headers, payload) = record.fields, split_http(record.block)
+    kind, digest = fields["warc-type"], bare_digest(fields["warc-payload-digest"])
     if kind == "response" and hashlib.sha1(payload).hexdigest() != digest:
-        raise warc.DamagedArchiveError(f"{file}: {fields['warc-record-id']} has the wrong payload")
+        raise DamagedArchiveError(f"{file}: {fields['warc-record-id']} has the wrong payload")
     page_id, refers_to = (fields.get(name) for name in ("warc-page-id", "warc-refers-to-page-id"))
     return (
         page_id and int(page_id),
@@ -264,3 +278,71 @@ def _row(record: warc.Record, file: str, with_payload: bool) -> tuple:
         fields.get("warc-refers-to"),
         file,
     )
+
+
+class DamagedArchiveError(ValueError):
+    """An archive is cut short, or disagrees with its digests or its manifest."""
+
+
+class Record(NamedTuple):
+    """A record's header fields, by lower-cased name, and its block."""
+
+    fields: dict[str, str]
+    block: bytes
+
+
+def record_id(name: str) -> str:
+    """An identifier that depends on the name alone."""
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>"
+
+
+def labelled_digest(sha1_hex: str) -> str:
+    """A SHA-1 as a header field spells it."""
+    return "sha1:" + base64.b32encode(bytes.fromhex(sha1_hex)).decode()
+
+
+def bare_digest(labelled: str | None) -> str | None:
+    """The lower-case hex of a header's SHA-1, which may be in base 32 or 16; else None."""
+    algorithm, _, value = (labelled or "").partition(":")
+    if algorithm.lower() != "sha1":
+        return None
+    return base64.b32decode(value, casefold=True).hex() if len(value) == 32 else value.lower()
+
+
+def http_head(payload_bytes: int) -> bytes:
+    """The status line and headers of a response with so much HTML."""
+    kind = "Content-Type: text/html; charset=utf-8"
+    return f"HTTP/1.1 200 OK\r\n{kind}\r\nContent-Length: {payload_bytes}".encode() + _BLANK_LINE
+
+
+def split_http(block: bytes) -> tuple[dict[str, str], bytes]:
+    """The headers and the payload of an HTTP message."""
+    head, _, payload = block.partition(_BLANK_LINE)
+    return _named(head.split(b"\r\n")[1:]), payload
+
+
+def compressed_record(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
+    """The record with its length and block digest added. Fields that are None are left out."""
+    digest = labelled_digest(hashlib.sha1(block).hexdigest())
+    fields = {**fields, "WARC-Block-Digest": digest, "Content-Length": len(block)}
+    lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
+    head = "\r\n".join(["WARC/1.1", *lines]).encode()
+    return gzip.compress(head + _BLANK_LINE + block + _BLANK_LINE, level, mtime=0)
+
+
+def read_records(stream: BinaryIO) -> Iterator[Record]:
+    """The records of an uncompressed stream, one at a time, checked against their block digests."""
+    while version := stream.readline():
+        if not version.startswith(b"WARC/"):
+            raise DamagedArchiveError(f"expected a record, found {version[:40]!r}")
+        fields = _named(iter(lambda: stream.readline().rstrip(b"\r\n"), b""))
+        block = stream.read(int(fields.get("content-length", 0)))
+        digest = bare_digest(fields.get("warc-block-digest"))
+        if stream.read(4) != _BLANK_LINE or digest not in (None, hashlib.sha1(block).hexdigest()):
+            raise DamagedArchiveError(f"record {fields.get('warc-record-id')} is damaged")
+        yield Record(fields, block)
+
+
+def _named(lines: Iterator[bytes] | list[bytes]) -> dict[str, str]:
+    pairs = (line.decode(errors="replace").partition(":") for line in lines)
+    return {name.lower(): value.strip(" \t") for name, _, value in pairs}

@@ -11,6 +11,7 @@ import pytest
 from tests.compare import assert_matches_sql
 from tests.llm.conftest import ODD_TEXTS, by_id, prose
 from wardbook.llm import queries, queries_sql
+from wardbook.llm.cluster import FREE_SHUFFLE_FILES
 from wardbook.llm.decontamination import decontaminate
 
 ITEMS = "item_id bigint, text string"
@@ -74,3 +75,11 @@ def test_an_empty_benchmark_removes_nothing(documents, frame):
 def test_the_query_equals_its_sql(spark, small):
     overlap = queries.benchmark_overlap(spark, small)
     assert_matches_sql(overlap, queries_sql.BENCHMARK_OVERLAP, small)
+
+
+def test_no_item_is_lost_where_the_session_frees_shuffle_files_early(frame, documents, configure):
+    configure(FREE_SHUFFLE_FILES)
+    items = frame("item_id bigint, text string", [(1, "two words"), (2, "three more words")])
+    docs = documents(["just two words", "and three more words here"])
+    found = by_id(decontaminate(docs, items.repartition(2)))
+    assert [found[i]["item_ids"] for i in (0, 1)] == [["1"], ["2"]]

@@ -84,15 +84,18 @@ def decontaminate(
 def _shards(items: DataFrame, limit: int) -> Iterator[list[Row]]:
     """The items in lists of bounded size; at least one list. Only one is held at a time."""
     items = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
-    items = items.where(F.octet_length("text") > 0)
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    items = items.where(F.octet_length("text") > 0).distinct()
+    parts = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // limit + 1
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
     shard, size = [], 0
-    for item in items.repartition(total // limit + 1).toLocalIterator():
-        if shard and size + len(item.text) > limit:
-            yield shard
-            shard, size = [], 0
-        shard.append(item)
-        size += len(item.text)
+    # `toLocalIterator` reads its shuffle after the query has ended, when the files may be freed.
+    for number in range(parts):
+        for item in items.where(part == number).collect():
+            if shard and size + len(item.text) > limit:
+                yield shard
+                shard, size = [], 0
+            shard.append(item)
+            size += len(item.text)
     yield shard
 
 

@@ -12,7 +12,7 @@ from tests.compare import assert_rows, assert_uniform, records
 from tests.plain_rules import free_name, trim
 from wardbook.model import METHODS, STATUSES
 from wardbook.operators import generate
-from wardbook.plans import repairs, samples, synthetic
+from wardbook.plans import repairs, samples
 from wardbook.sources.csv import scan_csv
 from wardbook.sources.tables import Folder
 
@@ -69,7 +69,7 @@ def test_arriving_equipment_names_match_a_plain_walk(spark, messy):
 
 
 def test_generated_payments_keep_every_rule(spark, messy, tmp_path):
-    rows = sorted(synthetic.generate_test_payments(spark, messy, str(tmp_path / "made")).collect())
+    rows = sorted(samples.generate_test_payments(spark, messy, str(tmp_path / "made")).collect())
     assert [row.payment_id for row in rows] == list(range(1, 401))
     assert {row.patient_id for row in rows} <= ids(messy, "patients", "patient_id")
     assert_uniform(

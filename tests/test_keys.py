@@ -8,6 +8,7 @@ from itertools import product
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, assert_uniform
 from tests.plain_rules import free_name
@@ -48,7 +49,7 @@ def test_unique_check_sees_stored_keys_and_ignores_nulls(frame):
         "row_seq long, k string", [(1, "a"), (2, "A"), (3, "b"), (4, None), (5, None), (6, "c")]
     )
     repeats = constraints.check_unique(
-        rows, ["lower(k)"], existing=frame("k string", [("B",), (None,)])
+        rows, [F.lower("k")], existing=frame("k string", [("B",), (None,)])
     )
     assert_rows(repeats, [(2, 1, False), (3, 3, True)])
 
@@ -93,7 +94,7 @@ def test_ordered_operators_agree_with_a_plain_walk(frame):
     for row in rows:
         expected.append((*row, totals[row[1]]))
         totals[row[1]] += row[2]
-    assert_rows(ordering.total_before(df, ["g"], "place", "w", "before"), expected)
+    assert_rows(ordering.totals_before(df, ["g"], "place", {"before": F.col("w")}), expected)
 
     last, expected = {}, []
     for place, group, _, _ in sorted(rows, key=lambda row: (row[3], row[0])):

@@ -7,9 +7,10 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
-from wardbook.operators import skew
+from wardbook.operators import joins
 from wardbook.operators.components import connected_components
 from wardbook.operators.constraints import check_unique
 from wardbook.operators.dedup import dedup_keep_first
@@ -101,8 +102,8 @@ def test_hot_and_null_keys_of_a_lookup_scatter_without_adaptive_execution(spark,
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS k"
     facts = spark.range(30_000).selectExpr("id AS row_seq", key)
     dim = spark.range(30_000).selectExpr("nullif(id, 8) AS k", "id AS v")
-    hot = skew.hot_keys(facts, ["k"])["k"]
-    assert list(hot) == [7] and hot[7] == pytest.approx(skew.piece_count(spark) / 3, rel=0.1)
+    hot = joins.hot_keys(facts, ["k"])["k"]
+    assert list(hot) == [7] and hot[7] == pytest.approx(joins.piece_count(spark) / 3, rel=0.1)
 
     joined = lookup_join(facts, dim, "k", hot=hot).selectExpr("*", "spark_partition_id() AS task")
     rows = joined.collect()
@@ -121,14 +122,14 @@ def test_hot_and_null_keys_of_a_lookup_scatter_without_adaptive_execution(spark,
     ids=["lookups", "orphans", "phones", "load"],
 )
 def test_salting_nearly_every_key_changes_no_result(spark, messy, monkeypatch, job, statement):
-    monkeypatch.setattr(skew, "piece_count", lambda spark: 1000)
+    monkeypatch.setattr(joins, "piece_count", lambda spark: 1000)
     assert_matches_sql(job(spark, messy), statement, messy)
 
 
 @pytest.mark.parametrize(
     "operator",
     [
-        lambda rows: check_unique(rows, ["n", "lower(name)"]),
+        lambda rows: check_unique(rows, ["n", F.lower("name")]),
         lambda rows: new_rows_only(rows, rows.where("n > 29000"), ["n", "name"]),
     ],
     ids=["check_unique", "new_rows_only"],

@@ -15,6 +15,7 @@ from urllib.parse import urlparse
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import messy_data
 from tests.compare import assert_rows, records
@@ -216,7 +217,7 @@ def test_merge_table_folds_changes_once_and_keeps_history_across_compaction(spar
         5: [("b", 1)],
     }
     for version in (1, 2, 2, 3, 1, 4, 5):
-        table = MergeTable(spark, str(tmp_path), "k string, n bigint", ["k"], {"n": "sum(n)"}, 2)
+        table = MergeTable(spark, str(tmp_path), "k string, n bigint", ["k"], {"n": F.sum("n")}, 2)
         table.merge(version, frame("k string, n long", changes[version]))
     assert_rows(table.read(), [("a", 7), ("b", 6), ("c", 1)])
     assert_rows(table.history(), [("a", 3, 1), ("b", 5, 1), ("a", 7, 2), ("c", 1, 3), ("b", 6, 5)])

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_matches_sql, assert_rows, records
-from wardbook.operators import statistics, timeseries
+from wardbook.operators import statistics
 from wardbook.plans import dashboard, dashboard_sql, finance, wide_table
 
 
@@ -52,7 +52,7 @@ def test_plane_matches_least_squares_and_is_null_where_undetermined(frame):
 
 def test_series_fills_gaps_and_shares_of_nothing_are_null(frame):
     rows = frame("day date, x int", [(date(2024, 1, 31), 0), (date(2024, 3, 1), None), (None, 9)])
-    series = timeseries.resample_monthly_sum(rows, "day", "x")
+    series = statistics.resample_monthly_sum(rows, "day", "x")
     ends = [date(2024, 1, 31), date(2024, 2, 29), date(2024, 3, 31)]
     assert_rows(statistics.with_share(series, "x"), [(end, 0, None) for end in ends])
 

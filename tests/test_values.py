@@ -8,16 +8,17 @@ from decimal import Decimal
 import pytest
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests import messy_data
 from tests import plain_rules as plain
 from tests.compare import assert_rows
 from wardbook.errors import MissingColumnsError
-from wardbook.functions import text, values
-from wardbook.functions.syntax import literal
+from wardbook.functions import values
 from wardbook.model import DEPARTMENTS, MONEY, PAYMENTS, TIME, Field
 from wardbook.operators import clean
-from wardbook.operators.shape import conform_columns
+from wardbook.operators.clean import conform_columns
+from wardbook.sources.catalog import literal
 
 NUMBERS = st.one_of(
     st.from_regex(r"\A ?[+-]?[0159]{0,12}\.?[0459]{0,22}([eE][+-]?[0-3]{1,2})?\n?\Z"),
@@ -36,7 +37,7 @@ few_examples = settings(
 
 
 def read_all(frame, texts, *expressions):
-    rows = frame("t string", [(item,) for item in texts]).selectExpr("t", *expressions).collect()
+    rows = frame("t string", [(item,) for item in texts]).select("t", *expressions).collect()
     return [tuple(row) for row in rows]
 
 
@@ -46,8 +47,8 @@ def read_all(frame, texts, *expressions):
 def test_numbers_read_as_in_plain_python(frame, texts):
     expressions = []
     for kind in ("int", "bigint", MONEY):
-        value = values.read_number("t", kind)
-        expressions += [value, values.is_oversize("t", value, Field("t", kind))]
+        value = values.read_number(F.col("t"), kind)
+        expressions += [value, values.is_oversize(F.col("t"), value, Field("t", kind))]
     for item, *found in read_all(frame, texts, *expressions):
         actual = [plain.OVERSIZE if large else v for v, large in zip(found[::2], found[1::2])]
         assert actual == [plain.whole(item), plain.whole(item, 64), plain.decimal(item)], item
@@ -57,7 +58,7 @@ def test_numbers_read_as_in_plain_python(frame, texts):
 @given(st.lists(TIMES, min_size=60, max_size=60))
 @example([*messy_data.ODD_TIMES, "0001-01-01", "9999-12-31 23:59:59", "1582-10-10", "2023-01-05T"])
 def test_times_read_as_in_plain_python(frame, texts):
-    readers = (f"string({values.read_temporal('t', kind)})" for kind in (TIME, "date"))
+    readers = (values.read_temporal(F.col("t"), kind).cast("string") for kind in (TIME, "date"))
     for item, time, day in read_all(frame, texts, *readers):
         assert (str(time), str(day)) == (str(plain.time(item)), str(plain.day(item))), item
 
@@ -66,13 +67,14 @@ def test_times_read_as_in_plain_python(frame, texts):
 def test_absurd_exponents_neither_raise_nor_hang(frame, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
     texts = ["1e-999999999", "1e999999999", "1e-99999999999", "9" * 20_000]
-    found = read_all(frame, texts, values.read_number("t", MONEY), values.read_number("t", "int"))
+    readers = (values.read_number(F.col("t"), kind) for kind in (MONEY, "int"))
+    found = read_all(frame, texts, *readers)
     assert [row[1:] for row in found] == [(0, None), (None, None), (0, None), (None, None)]
 
 
 def test_hours_go_half_to_even_and_stay_negative(frame):
     texts = ["2.5", "3.5", "2.51", "-0", "-0.2", "1e15", "-1e15"]
-    found = read_all(frame, texts, values.read_rounded("t", "int"))
+    found = read_all(frame, texts, values.read_rounded(F.col("t"), "int"))
     assert [hours for _, hours in found] == [2, 4, 3, 0, -1, None, None]
 
 
@@ -81,7 +83,7 @@ def test_trimming_knows_unicode_white_space_and_nothing_else(frame):
         f"{c}a b{c}" for c in map(chr, [*range(1, 256), *range(0x1FFF, 0x2061), 0x3000, 0xFEFF])
     ]
     assert all(
-        plain.trim(item) == found for item, found in read_all(frame, texts, text.trimmed("t"))
+        plain.trim(item) == found for item, found in read_all(frame, texts, values.trimmed("t"))
     )
 
 

@@ -32,7 +32,6 @@ from wardbook.plans import (
     samples,
     sketches,
     stays,
-    synthetic,
     wide_table,
 )
 from wardbook.plans.loads import database, single
@@ -44,7 +43,7 @@ from wardbook.sources.tables import Source
 from wardbook.streaming import payments, service, wards
 
 _MODULES = (
-    *(database, single, incremental, quality, repairs, samples, synthetic, exchange),
+    *(database, single, incremental, quality, repairs, samples, exchange),
     *(finance, doctors, patients, operations, capacity, stays, wide_table, dashboard),
     *(sketches, forecasts, predictions, payments, wards, service),
 )

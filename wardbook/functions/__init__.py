@@ -1,5 +1 @@
-"""Row-level expressions, all made of Spark's built-in functions.
-
-Every helper here takes and returns Spark SQL text. Text composes into one expression that reaches
-the JVM in a single call, and it fits `selectExpr`, `where`, `F.expr` and `spark.sql` alike.
-"""
+"""Row-level Column expressions, all made of Spark's built-in functions."""

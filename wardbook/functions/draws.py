@@ -9,30 +9,31 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from wardbook.functions.syntax import literal, literals
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
 
 
-def noise(seed: int, tag: str, row: str) -> str:
-    """64 random bits for the row."""
-    return f"xxhash64({int(seed)}L, {literal(tag)}, {row}, {literal(tag)})"
+def noise(seed: int, tag: str, *row: Column | str) -> Column:
+    """64 random bits for the row that these columns identify."""
+    return F.xxhash64(F.lit(seed).cast("bigint"), F.lit(tag), *row, F.lit(tag))
 
 
-def draw_below(size: int | str, seed: int, tag: str, row: str) -> str:
+def draw_below(size: int | Column, seed: int, tag: str, *row: Column | str) -> Column:
     """A uniform bigint from 0 to `size - 1`."""
-    return f"pmod({noise(seed, tag, row)}, {size})"
+    return F.pmod(noise(seed, tag, *row), F.lit(size))
 
 
 def draw_number(
     low: int | Decimal, high: int | Decimal, scale: int, seed: int, tag: str, row: str
-) -> str:
+) -> Column:
     """A uniform number from `low` to `high`, both included, with `scale` decimal places."""
     first, last = (int(Decimal(bound).scaleb(scale)) for bound in (low, high))
-    steps = f"({first} + {draw_below(last - first + 1, seed, tag, row)})"
-    return f"({steps} * {Decimal(1).scaleb(-scale):f})" if scale else steps
+    steps = first + draw_below(last - first + 1, seed, tag, row)
+    return steps * F.lit(Decimal(1).scaleb(-scale)) if scale else steps
 
 
-def draw_choice(choices: Sequence[str], seed: int, tag: str, row: str) -> str:
+def draw_choice(choices: Sequence[str], seed: int, tag: str, row: str) -> Column:
     """One of the choices, each as likely as any other."""
-    return f"elt(int({draw_below(len(choices), seed, tag, row)}) + 1, {literals(choices)})"
+    return F.elt(draw_below(len(choices), seed, tag, row).cast("int") + 1, *map(F.lit, choices))

@@ -1,16 +1,21 @@
-"""Reading numbers, dates and booleans from text.
+"""Cleaning text, reading numbers, dates and booleans from it, and placing dates in periods.
 
 Whatever is unreadable becomes null and never raises, with or without ANSI mode. Spark's casts are
 too forgiving on their own (they take `NaN`, `1d`, `2023-1` and digits of other scripts), so a
 pattern vets each value first. Tidy values match a short pattern and skip the general one.
+
+Dates and times have no zone, so the session's time zone never matters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import cache, reduce
+from operator import and_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from wardbook.functions.syntax import literal, literals
-from wardbook.functions.text import normalized, trimmed
 from wardbook.model import TIME, Field
 
 _PAD = r"\p{IsWhite_Space}*+"
@@ -24,99 +29,158 @@ _TIME = rf"\A{_PAD}(?!0000)\d\d\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d++)?)?{
 TRUE_WORDS = ("yes", "true", "1")
 FALSE_WORDS = ("no", "false", "0")
 
+# Every character with Unicode's White_Space property. Spark's own `trim` knows only the space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+PHONE_DIGITS = 11
+
+GRAINS = ("day", "week", "month", "quarter", "year")
+
+SECONDS_PER_DAY = 24 * 60 * 60
+
+
+def quoted(name: str) -> str:
+    """A column or table name, safe whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def number_array(numbers: Iterable[float], sql_type: str) -> Column:
+    """A constant array, passed as one string so that thousands of entries stay cheap to plan."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{sql_type}>")
+
+
+def all_present(values: Iterable[Column | str]) -> Column:
+    """True if none of the values is null."""
+    return reduce(and_, map(F.isnotnull, values))
+
+
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Whole-number division. Unlike `/`, which goes through doubles, it is exact for any bigint."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
+def trimmed(text: Column | str) -> Column:
+    """The text without white space at either end."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
 
-def is_number(text: str) -> str:
+def normalized(
+    text: Column, strip: bool = True, lower: bool = True, synonyms: Mapping[str, str] | None = None
+) -> Column:
+    """The text trimmed, lower-cased and then with synonyms replaced. Other values pass."""
+    if strip:
+        text = trimmed(text)
+    if lower:
+        text = F.lower(text)
+    value = text
+    for spelling, meaning in (synonyms or {}).items():
+        value = F.when(text == spelling, meaning).otherwise(value)
+    return value
+
+
+def is_phone(text: Column) -> Column:
+    """True for exactly eleven ASCII digits."""
+    return text.rlike(rf"\A[0-9]{{{PHONE_DIGITS}}}\z")
+
+
+def phone_digits(text: Column | str) -> Column:
+    """The last eleven ASCII digits, whatever stands between them; null if there are fewer."""
+    digits = F.regexp_replace(text, "[^0-9]+", "")
+    last_digits = F.substring(digits, -PHONE_DIGITS, PHONE_DIGITS)
+    return F.when(F.length(digits) >= PHONE_DIGITS, last_digits)
+
+
+def is_number(text: Column) -> Column:
     """True for ASCII digits with an optional sign, point and exponent, padded or not."""
-    return f"({text} RLIKE r'{_NUMBER}')"
+    return text.rlike(_NUMBER)
 
 
-def _is_whole(text: str) -> str:
+def _is_whole(text: Column) -> Column:
     """For a number, true if its last non-zero digit stands before the point.
 
     This is judged on the digits, since any cast would round a tiny fraction away.
     """
-    mantissa = f"regexp_extract({text}, '[0-9.]+', 0)"
-    exponent = f"double(concat(regexp_extract({text}, '[eE]([+-]?[0-9]+)', 1), '.0'))"
-    last_digit = f"length(trim(TRAILING '0' FROM replace({mantissa}, '.')))"
-    point = f"length(substring_index({mantissa}, '.', 1)) + {exponent}"
-    return f"({last_digit} <= greatest({point}, 0))"
+    mantissa = F.regexp_extract(text, "[0-9.]+", 0)
+    exponent = F.concat(F.regexp_extract(text, "[eE]([+-]?[0-9]+)", 1), F.lit(".0")).cast("double")
+    last_digit = F.length(F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0")))
+    point = F.length(F.substring_index(mantissa, ".", 1)) + exponent
+    return last_digit <= F.greatest(point, F.lit(0))
 
 
-def _castable(text: str) -> str:
+def _castable(text: Column) -> Column:
     """A number trimmed, and `0` if it vanishes: `1e-999999999` would overflow a decimal cast."""
-    return f"IF(double({trimmed(text)}) = 0, '0', {trimmed(text)})"
+    bare = trimmed(text)
+    return F.when(bare.cast("double") == 0, "0").otherwise(bare)
 
 
-def read_double(text: str) -> str:
+def read_double(text: Column) -> Column:
     """The number as a double, however large."""
-    return f"IF({is_number(text)}, double({trimmed(text)}), NULL)"
+    return F.when(is_number(text), trimmed(text).cast("double"))
 
 
-def read_decimal(text: str, sql_type: str) -> str:
+def read_decimal(text: Column, sql_type: str) -> Column:
     """The number rounded to the type's scale, halves away from zero; null if too large."""
-    return (
-        f"try_cast(CASE WHEN {text} RLIKE r'{_TIDY_NUMBER}' THEN {text}"
-        f" WHEN {is_number(text)} THEN {_castable(text)} END AS {sql_type})"
-    )
+    vetted = F.when(text.rlike(_TIDY_NUMBER), text).when(is_number(text), _castable(text))
+    return vetted.try_cast(sql_type)
 
 
-def read_whole(text: str, sql_type: str) -> str:
+def read_whole(text: Column, sql_type: str) -> Column:
     """A whole number, also when written `12.0` or `1e3`; null if fractional or too large."""
-    return (
-        f"CASE WHEN {text} RLIKE r'{_TIDY_WHOLE}' THEN try_cast({text} AS {sql_type})"
-        f" WHEN {is_number(text)} AND {_is_whole(text)}"
-        f" THEN try_cast(try_cast({_castable(text)} AS decimal(20,0)) AS {sql_type}) END"
-    )
+    tidy = F.when(text.rlike(_TIDY_WHOLE), text.try_cast(sql_type))
+    by_decimal = _castable(text).try_cast("decimal(20,0)").try_cast(sql_type)
+    return tidy.when(is_number(text) & _is_whole(text), by_decimal)
 
 
-def read_rounded(text: str, sql_type: str) -> str:
+def read_rounded(text: Column, sql_type: str) -> Column:
     """The number rounded half to even. A negative one stays negative, so `-0.2` is no zero."""
-    nearest = f"bround({read_decimal(text, 'decimal(38,27)')})"
-    ceiling = f"IF(floor({read_double(text)}) = -1, -1, NULL)"
-    return f"try_cast(least({nearest}, {ceiling}) AS {sql_type})"
+    nearest = F.bround(read_decimal(text, "decimal(38,27)"))
+    ceiling = F.when(F.floor(read_double(text)) == -1, -1)
+    return F.least(nearest, ceiling).try_cast(sql_type)
 
 
-def read_number(text: str, sql_type: str) -> str:
+def read_number(text: Column, sql_type: str) -> Column:
     """The number as a value of any decimal, floating or whole type."""
     if sql_type.startswith("decimal"):
         return read_decimal(text, sql_type)
     if sql_type in ("double", "float"):
-        return f"CAST({read_double(text)} AS {sql_type})"
+        return read_double(text).cast(sql_type)
     return read_whole(text, sql_type)
 
 
-def read_temporal(text: str, sql_type: str, formats: Sequence[str] = ()) -> str:
+def read_temporal(text: Column, sql_type: str, formats: Sequence[str] = ()) -> Column:
     """A real `yyyy-MM-dd` with an optional clock, as a date or a time in whole seconds.
 
     `formats` are further datetime patterns, tried in turn on the trimmed text.
     """
     time = (
-        f"try_cast(CASE WHEN {text} RLIKE r'{_TIDY_TIME}' THEN {text}"
-        f" WHEN {text} RLIKE r'{_TIME}' THEN substring({trimmed(text)}, 1, 19) END AS {TIME})"
+        F.when(text.rlike(_TIDY_TIME), text)
+        .when(text.rlike(_TIME), F.substring(trimmed(text), 1, 19))
+        .try_cast(TIME)
     )
     if formats:
-        others = (_read_formatted(text, pattern) for pattern in formats)
-        time = f"coalesce({time}, {', '.join(others)})"
-    return time if sql_type == TIME else f"CAST({time} AS {sql_type})"
+        time = F.coalesce(time, *(_read_formatted(text, pattern) for pattern in formats))
+    return time if sql_type == TIME else time.cast(sql_type)
 
 
-def _read_formatted(text: str, pattern: str) -> str:
+def _read_formatted(text: Column, pattern: str) -> Column:
     """Parses as UTC, so that no hour falls into a daylight-saving gap of the session's zone."""
-    instant = f"try_to_timestamp(concat({trimmed(text)}, ' Z'), {literal(pattern + ' X')})"
-    return f"timestampadd(SECOND, unix_seconds({instant}), TIMESTAMP_NTZ'1970-01-01 00:00:00')"
+    instant = F.try_to_timestamp(F.concat(trimmed(text), F.lit(" Z")), F.lit(pattern + " X"))
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit("1970-01-01").cast(TIME))
 
 
-def read_boolean(text: str) -> str:
+def read_boolean(text: Column) -> Column:
     """True or false for one of the known words, in any case."""
     word = normalized(text)
-    return (
-        f"CASE WHEN {word} IN ({literals(TRUE_WORDS)}) THEN true"
-        f" WHEN {word} IN ({literals(FALSE_WORDS)}) THEN false END"
-    )
+    return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
 
 
-def read_field(text: str, field: Field) -> str:
+@cache
+def read_field(field: Field) -> Column:
     """The cleaned, typed value of a column of the data model. Its rules are not tested."""
+    text = F.col(field.name).cast("string")
     if field.rounded:
         return read_rounded(text, field.type)
     if field.is_number:
@@ -127,13 +191,31 @@ def read_field(text: str, field: Field) -> str:
         return read_boolean(text)
     value = normalized(text, field.trim, bool(field.listed), dict(field.synonyms))
     if field.listed:
-        return f"IF({text} IN ({literals(field.listed)}), {text}, {value})"
-    return f"nullif({value}, '')" if field.blank_is_null else value
+        return F.when(text.isin(*field.listed), text).otherwise(value)
+    return F.nullif(value, F.lit("")) if field.blank_is_null else value
 
 
-def is_oversize(text: str, value: str, field: Field) -> str:
+def is_oversize(text: Column, value: Column, field: Field) -> Column:
     """True if the text is a proper number and `value`, read from it, is null only for its size."""
-    proper = is_number(text)
+    is_proper = is_number(text)
     if not (field.rounded or field.type.startswith("decimal")):
-        proper += f" AND {_is_whole(text)}"
-    return f"coalesce({value} IS NULL AND {proper}, false)"
+        is_proper &= _is_whole(text)
+    return F.coalesce(value.isNull() & is_proper, F.lit(False))
+
+
+def period_start(time: Column, grain: str) -> Column:
+    """The first day of the period that holds the date or time. Weeks start on Monday."""
+    if grain not in GRAINS:
+        raise ValueError(f"grain must be one of {', '.join(GRAINS)}, not {grain!r}")
+    day = time.cast("date")
+    return day if grain == "day" else F.trunc(day, grain)
+
+
+def epoch_seconds(time: Column | str) -> Column:
+    """The seconds from the start of 1970 to the time."""
+    return F.timestamp_diff("SECOND", F.lit("1970-01-01").cast(TIME), time)
+
+
+def month_key(time: Column) -> Column:
+    """The month of a date or time as `yyyy-MM`."""
+    return F.substring(time.cast("date").cast("string"), 1, 7)

@@ -1,38 +1,107 @@
-"""Typing, cleaning and filtering of rows. Nothing here shuffles, but for `domain_violations`."""
+"""Laying out, typing, cleaning and filtering rows. Only `domain_violations` shuffles."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions import values
-from wardbook.functions.periods import month_key
-from wardbook.functions.syntax import all_present, quoted
-from wardbook.functions.text import is_phone, normalized, phone_digits, trimmed
-from wardbook.model import ID, ROW, TIME, Table
-from wardbook.operators.shape import apply_defaults, conform_columns, with_sql, with_sql_once
+from wardbook.errors import MissingColumnsError
+from wardbook.functions.values import (
+    all_present,
+    is_phone,
+    month_key,
+    normalized,
+    phone_digits,
+    quoted,
+    read_boolean,
+    read_field,
+    read_number,
+    read_temporal,
+    trimmed,
+)
+from wardbook.model import ID, ROW, TIME, Default, Table
 
 ALL = "All"
 
+# A generator becomes one Java method, and the JVM never compiles a method of over 8,000 bytes.
+_VALUES_PER_GENERATOR = 4
 
-def _texts(df: DataFrame, types: Mapping[str, str]) -> dict[str, str]:
+
+def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like `withColumns`, for costly expressions that a filter is about to test.
+
+    Spark would copy each expression into every condition that mentions it. Emitting the values
+    from a one-row generator has them computed once; filters on other columns still reach the scan.
+    """
+    if not columns:
+        return df
+    names = {name: f"_once{i}" for i, name in enumerate(columns)}
+    computed = [value.alias(names[name]) for name, value in columns.items()]
+    rows = df
+    for start in range(0, len(computed), _VALUES_PER_GENERATOR):
+        some = computed[start : start + _VALUES_PER_GENERATOR]
+        rows = rows.select("*", F.inline(F.array(F.struct(*some))))
+    layout = {name: quoted(name) for name in df.columns}
+    layout |= {name: F.col(emitted).alias(name) for name, emitted in names.items()}
+    return rows.select(*layout.values())
+
+
+def require_columns(df: DataFrame, required: Iterable[str]) -> DataFrame:
+    """Returns the frame, or raises `MissingColumnsError` naming every column that it lacks."""
+    present = set(df.columns)
+    if missing := [name for name in required if name not in present]:
+        raise MissingColumnsError(missing)
+    return df
+
+
+def conform_columns(
+    df: DataFrame,
+    required: Sequence[str],
+    optional: Sequence[str] = (),
+    rename: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Renames, checks and orders columns. An absent optional column is added as null text."""
+    df = require_columns(df.withColumnsRenamed(dict(rename)) if rename else df, required)
+    present = set(df.columns)
+    return df.select(
+        *(
+            quoted(name) if name in present else F.lit(None).cast("string").alias(name)
+            for name in (*required, *optional)
+        )
+    )
+
+
+def apply_defaults(df: DataFrame, table: Table, now: datetime) -> DataFrame:
+    """Adds the omitted columns that have a default. A null in a present column stays null."""
+    load_time = F.lit(now.isoformat(" ", "seconds")).cast(TIME)
+    present = set(df.columns)
+    return df.withColumns(
+        {
+            f.name: (load_time if f.default is Default.LOAD_TIME else F.lit(f.default)).cast(f.type)
+            for f in table.fields
+            if f.default is not None and f.name not in present
+        }
+    )
+
+
+def _texts(df: DataFrame, types: Mapping[str, str]) -> dict[str, Column]:
     """As text, each column that the frame has and that is not of its wanted type yet."""
     return {
-        name: quoted(name) if actual == "string" else f"string({quoted(name)})"
+        name: F.col(quoted(name)).cast("string")
         for name, actual in df.dtypes
-        if name in types and (actual == "string" or actual != types[name])
+        if name in types and actual != types[name]
     }
 
 
 def coerce_numeric(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Reads columns as numbers of the given types, null if unreadable. Absent ones are ignored."""
     texts = _texts(df, types)
-    numbers = {name: values.read_number(text, types[name]) for name, text in texts.items()}
-    return with_sql(df, numbers) if numbers else df
+    numbers = {name: read_number(text, types[name]) for name, text in texts.items()}
+    return df.withColumns(numbers) if numbers else df
 
 
 def coerce_temporal(
@@ -40,13 +109,13 @@ def coerce_temporal(
 ) -> DataFrame:
     """Reads columns as `date` or `timestamp_ntz`: ISO text, or else one of `formats`."""
     texts = _texts(df, types)
-    return with_sql(df, {c: values.read_temporal(texts[c], types[c], formats) for c in texts})
+    return df.withColumns({c: read_temporal(texts[c], types[c], formats) for c in texts})
 
 
 def coerce_boolean(df: DataFrame, column: str) -> DataFrame:
     """Reads a yes-or-no column as a boolean, null if unreadable."""
     texts = _texts(df, {column: "boolean"})
-    return with_sql(df, {name: values.read_boolean(text) for name, text in texts.items()})
+    return df.withColumns({name: read_boolean(text) for name, text in texts.items()})
 
 
 def normalize_text(
@@ -57,20 +126,24 @@ def normalize_text(
     synonyms: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Trims, lower-cases and replaces synonyms. Null stays null and other values pass."""
-    return with_sql(df, {c: normalized(quoted(c), strip, lower, synonyms) for c in columns})
+    return df.withColumns(
+        {name: normalized(F.col(quoted(name)), strip, lower, synonyms) for name in columns}
+    )
 
 
 def read_typed(df: DataFrame, table: Table, tested: Collection[str] = ()) -> DataFrame:
     """Cleans and types those of the table's columns that the frame has.
 
-    `tested` names the columns that a filter will look at next; see `with_sql_once`.
+    `tested` names the columns that a filter will look at next; see `with_columns_once`.
     """
-    texts = _texts(df, {field.name: field.type for field in table.fields})
-    typed = {name: values.read_field(text, table[name]) for name, text in texts.items()}
-    typed = {name: value for name, value in typed.items() if value != quoted(name)}
+    actual, typed = dict(df.dtypes), {}
+    for field in table.fields:
+        is_cleaned = field.trim or field.listed or field.synonyms or field.blank_is_null
+        if field.name in actual and (actual[field.name] != field.type or is_cleaned):
+            typed[field.name] = read_field(field)
     later = {name: typed.pop(name) for name in list(typed) if name not in tested}
-    df = with_sql_once(df, typed)
-    return with_sql(df, later) if later else df
+    df = with_columns_once(df, typed)
+    return df.withColumns(later) if later else df
 
 
 def conform_to_table(
@@ -126,17 +199,18 @@ def domain_violations(
 
 def filter_valid_phones(df: DataFrame, column: str) -> DataFrame:
     """The strict phone policy: trims, then keeps only rows with exactly eleven digits."""
-    return with_sql_once(df, {column: trimmed(quoted(column))}).where(is_phone(quoted(column)))
+    phone = F.col(quoted(column))
+    return with_columns_once(df, {column: trimmed(phone)}).where(is_phone(phone))
 
 
 def clean_phones(df: DataFrame, column: str) -> DataFrame:
     """The lenient phone policy: keeps the last eleven digits, or null if there are fewer."""
-    return with_sql(df, {column: phone_digits(quoted(column))})
+    return df.withColumn(column, phone_digits(quoted(column)))
 
 
 def with_month_key(df: DataFrame, column: str, name: str = "month_year") -> DataFrame:
     """Adds the month of a date or time column as `yyyy-MM`."""
-    return df.withColumn(name, F.expr(month_key(quoted(column))))
+    return df.withColumn(name, month_key(F.col(quoted(column))))
 
 
 def is_selected(selection: Mapping[str, str | None]) -> Column:

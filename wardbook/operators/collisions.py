@@ -4,16 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.draws import DEFAULT_SEED
-from wardbook.functions.syntax import all_present, quoted
-from wardbook.functions.text import PHONE_DIGITS, is_phone
+from wardbook.functions.values import PHONE_DIGITS, all_present, is_phone, quotient
 from wardbook.model import ROW
-from wardbook.operators.joins import attach, new_rows_only
+from wardbook.operators.joins import new_rows_only
 from wardbook.operators.keys import KeyPool
-from wardbook.operators.shape import with_sql
 from wardbook.operators.slots import draw_free_slots
 from wardbook.sources.scratch import materialize_measuring
 
@@ -22,22 +20,26 @@ PHONE_PREFIX = "01"
 
 
 def _contest(
-    df: DataFrame, existing: DataFrame, pair: Sequence[str], order: str, needs: str, yields: str
+    df: DataFrame,
+    existing: DataFrame,
+    pair: Sequence[str],
+    order: str,
+    needs: Column,
+    yields: Column | bool = False,
 ) -> tuple[DataFrame, DataFrame, int]:
     """Lets one row keep each unstored pair: the earliest, preferring rows that don't yield.
 
     Returns all rows with `_loses` set on those that need a new pair, the pairs now taken, and the
     number of losers.
     """
-    row = quoted(order)
-    keeper = f"coalesce(min(IF({yields}, NULL, {row})), min({row})) AS {row}"
-    claimed = df.where(all_present(map(quoted, pair))).groupBy(*pair).agg(F.expr(keeper))
+    firm_claim = F.when(F.lit(yields), None).otherwise(F.col(order))
+    keeper = F.coalesce(F.min(firm_claim), F.min(order)).alias(order)
+    claimed = df.where(all_present(pair)).groupBy(*pair).agg(keeper)
     keepers = new_rows_only(claimed, existing, pair, may_repeat=False)
-    keepers = keepers.selectExpr(row, "true AS _keeps")
-    loses = f"{needs} AND _keeps IS NULL AS _loses"
-    marked = attach(df, keepers, order=order).selectExpr("*", loses)
-    rows, found = materialize_measuring(marked, "pairs", losers="count_if(_loses)")
-    taken = rows.where("_keeps").select(*pair).unionByName(existing.select(*pair))
+    keepers = keepers.select(order, F.lit(True).alias("_keeps"))
+    marked = df.join(keepers, order, "left").withColumn("_loses", needs & F.col("_keeps").isNull())
+    rows, found = materialize_measuring(marked, "pairs", losers=F.count_if("_loses"))
+    taken = rows.where(F.col("_keeps")).select(*pair).unionByName(existing.select(*pair))
     return rows, taken, found["losers"]
 
 
@@ -49,7 +51,7 @@ def redraw_pair_collisions(
     pools: Mapping[str, KeyPool],
     order: str = ROW,
     seed: int = DEFAULT_SEED,
-    yields: str = "false",
+    yields: Column | bool = False,
 ) -> DataFrame:
     """Makes the pairs of a link table distinct from each other and from the stored ones.
 
@@ -59,46 +61,44 @@ def redraw_pair_collisions(
     Args:
         existing: The stored pairs, each once.
         pools: The valid keys of each of the two columns.
-        yields: SQL condition for rows that give up a contested pair even to a later row.
+        yields: The condition for rows that give up a contested pair even to a later row.
     """
-    pair = [left, right]
-    rows, taken, losers = _contest(
-        df, existing, pair, order, all_present(map(quoted, pair)), yields
-    )
+    pair, slot, loses = [left, right], F.col("slot"), F.col("_loses")
+    rows, taken, losers = _contest(df, existing, pair, order, all_present(pair), yields)
     if not losers:
         return rows.select(*df.columns)
 
     rights = pools[right]
-    taken = rights.with_slot(taken, right, "slot").where("slot IS NOT NULL").drop(right)
+    taken = rights.with_slot(taken, right, "slot").where(slot.isNotNull()).drop(right)
     drawn, unserved = draw_free_slots(
-        rows.where("_loses"), taken, [left], order, rights.size, seed, right
+        rows.where(loses), taken, [left], order, rights.size, seed, right
     )
-    moved = drawn.where("slot IS NOT NULL")
+    moved = drawn.where(slot.isNotNull())
     if unserved:
         taken = taken.unionByName(moved.drop(order))
-        crowded_out = drawn.where("slot IS NULL")
+        crowded_out = drawn.where(slot.isNull())
         elsewhere = _move_anywhere(crowded_out, taken, left, pools[left], rights.size, order, seed)
         moved = moved.unionByName(elsewhere)
 
-    moved = rights.with_key(moved, "slot", "_right").withColumnRenamed(left, "_left")
+    moved = rights.with_key(moved, slot, "_right").withColumnRenamed(left, "_left")
     replaced = {
-        left: f"IF(_loses, _left, {quoted(left)})",
-        right: f"IF(_loses, _right, {quoted(right)})",
+        left: F.when(loses, F.col("_left")).otherwise(F.col(left)),
+        right: F.when(loses, F.col("_right")).otherwise(F.col(right)),
     }
-    rows = attach(rows, moved.drop("slot"), order=order)
-    return with_sql(rows, replaced).select(*df.columns)
+    return rows.join(moved.drop("slot"), order, "left").withColumns(replaced).select(*df.columns)
 
 
 def _move_anywhere(
     rows: DataFrame, taken: DataFrame, left: str, lefts: KeyPool, width: int, order: str, seed: int
 ) -> DataFrame:
     """Draws a new `left` key and `slot` together, by taking all pairs as the slots of one group."""
-    lines = lefts.with_slot(taken, left, "_line").where("_line IS NOT NULL")
-    cells = lines.selectExpr("0 AS _grid", f"_line * {width} + slot AS slot")
-    requests = rows.selectExpr("0 AS _grid", quoted(order))
+    grid, slot = F.lit(0).alias("_grid"), F.col("slot")
+    lines = lefts.with_slot(taken, left, "_line").where(F.col("_line").isNotNull())
+    cells = lines.select(grid, (F.col("_line") * width + slot).alias("slot"))
+    requests = rows.select(grid, order)
     drawn, _ = draw_free_slots(requests, cells, ["_grid"], order, lefts.size * width, seed, left)
-    placed = lefts.with_key(drawn.drop("_grid"), f"slot DIV {width}", left)
-    return with_sql(placed, {"slot": f"slot % {width}"})
+    placed = lefts.with_key(drawn.drop("_grid"), quotient(slot, width), left)
+    return placed.withColumn("slot", slot % width)
 
 
 def fill_unique_phones(
@@ -114,19 +114,19 @@ def fill_unique_phones(
     The new number is unique for that owner; different owners may share a number. Rows without an
     owner stay as they are.
     """
-    phone = quoted(column)
-    needs = f"{quoted(owner)} IS NOT NULL"
-    rows, taken, losers = _contest(df, existing, [owner, column], order, needs, "false")
+    phone, loses = F.col(column), F.col("_loses")
+    rows, taken, losers = _contest(df, existing, [owner, column], order, F.col(owner).isNotNull())
     if not losers:
         return rows.select(*df.columns)
 
     digits = PHONE_DIGITS - len(PHONE_PREFIX)
-    taken = taken.where(f"startswith({phone}, '{PHONE_PREFIX}') AND {is_phone(phone)}").selectExpr(
-        quoted(owner), f"try_cast(substring({phone}, -{digits}) AS bigint) AS slot"
+    taken = taken.where(phone.startswith(PHONE_PREFIX) & is_phone(phone)).select(
+        owner, F.substring(phone, -digits, digits).try_cast("bigint").alias("slot")
     )
-    drawn, _ = draw_free_slots(
-        rows.where("_loses"), taken, [owner], order, 10**digits, seed, column
+    drawn, _ = draw_free_slots(rows.where(loses), taken, [owner], order, 10**digits, seed, column)
+    made_up = F.concat(F.lit(PHONE_PREFIX), F.lpad("slot", digits, "0"))
+    return (
+        rows.join(drawn.select(order, made_up.alias("_phone")), order, "left")
+        .withColumn(column, F.when(loses, F.col("_phone")).otherwise(phone))
+        .select(*df.columns)
     )
-    made_up = f"concat('{PHONE_PREFIX}', lpad(slot, {digits}, '0')) AS _phone"
-    rows = attach(rows, drawn.selectExpr(quoted(order), made_up), order=order)
-    return with_sql(rows, {column: f"IF(_loses, _phone, {phone})"}).select(*df.columns)

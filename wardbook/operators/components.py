@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators.joins import lookup_join
-from wardbook.operators.skew import HotKeys, hot_keys
+from wardbook.operators.joins import HotKeys, hot_keys, lookup_join
 from wardbook.sources.scratch import materialize_measuring
 
 
@@ -29,37 +28,39 @@ def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame
     """For each `node` with an edge to another: its `component`'s smallest node, and its `size`."""
     graph, remaining = _store_edges(edges.select(first, second).toDF("a", "b"))
     # Ranking by id first collapses, in one pass, every star that is drawn from its smallest node.
-    levels = [_store_labels(_leaders(graph, "other"))]
+    levels = [_store_labels(_leaders(graph, F.col("other")))]
     while remaining:
         for end, hot in hot_keys(graph, ["a", "b"], remaining).items():
             graph = _relabel(graph, end, levels[-1].labels, hot)
         graph, remaining = _store_edges(graph)
         if remaining:
-            levels.append(_store_labels(_leaders(graph, f"xxhash64({len(levels)}, other)")))
+            levels.append(_store_labels(_leaders(graph, F.xxhash64(F.lit(len(levels)), "other"))))
 
     top = levels.pop()
     for level in reversed(levels):
         top = _store_labels(_relabel(level.labels, "leader", top.labels, level.giants))
-    totals = F.expr("min(node) AS component"), F.expr("count(*) AS size")
+    totals = F.min("node").alias("component"), F.count("*").alias("size")
     groups = top.labels.groupBy("leader").agg(*totals)
     return lookup_join(top.labels, groups, "leader", hot=top.giants).drop("leader")
 
 
 def _store_labels(labels: DataFrame) -> _Level:
-    stored, found = materialize_measuring(labels, "labels", nodes="count(*)")
+    stored, found = materialize_measuring(labels, "labels", nodes=F.count("*"))
     return _Level(stored, hot_keys(stored, ["leader"], found["nodes"])["leader"])
 
 
 def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    stored, found = materialize_measuring(ordered.distinct(), "edges", edges="count(*)")
+    ordered = edges.where(F.col("a") != F.col("b")).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    )
+    stored, found = materialize_measuring(ordered.distinct(), "edges", edges=F.count("*"))
     return stored, found["edges"]
 
 
-def _leaders(graph: DataFrame, rank: str) -> DataFrame:
+def _leaders(graph: DataFrame, rank: Column) -> DataFrame:
     """Each `node` with its `leader`: whichever of itself and its neighbours ranks lowest."""
-    choices = graph.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)")
-    return choices.groupBy("node").agg(F.expr(f"min_by(other, {rank}) AS leader"))
+    pairs = F.stack(F.lit(4), "a", "b", "b", "a", "a", "a", "b", "b").alias("node", "other")
+    return graph.select(pairs).groupBy("node").agg(F.min_by("other", rank).alias("leader"))
 
 
 def _relabel(df: DataFrame, column: str, leaders: DataFrame, hot: HotKeys) -> DataFrame:

@@ -16,67 +16,66 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.syntax import all_present, literals, quoted
-from wardbook.functions.text import is_phone, normalized
-from wardbook.functions.values import is_oversize
+from wardbook.functions.values import all_present, is_oversize, is_phone, normalized
 from wardbook.model import ID, ROW, Field, Table
-from wardbook.operators.clean import read_typed
-from wardbook.operators.dedup import IS_STORED, admit_in_turn, stored_rivals
-from wardbook.operators.joins import attach, salted_join, spread_join
-from wardbook.operators.shape import union_all, with_sql, with_sql_once
-from wardbook.operators.skew import hot_keys
+from wardbook.operators.clean import read_typed, with_columns_once
+from wardbook.operators.dedup import IS_STORED, Key, admit_in_turn, key_columns, stored_rivals
+from wardbook.operators.joins import hot_keys, salted_join, spread_join
 from wardbook.sources.scratch import materialize
 
 DELIVERED = "delivered"
 FAULTS = "faults"
 
-_NO_RULE = "string(NULL)"
-
 
 def with_delivered(df: DataFrame, table: Table) -> DataFrame:
     """Types the table's columns, and keeps them as they came in the struct `delivered`."""
-    kept = df.selectExpr("*", f"struct({', '.join(table.columns)}) AS {DELIVERED}")
+    kept = df.withColumn(DELIVERED, F.struct(*table.columns))
     return read_typed(kept, table, tested=table.columns)
 
 
-def in_range(field: Field) -> str:
-    """SQL that is true if the typed column is within the field's bounds."""
-    bounds = {">=": field.minimum, "<=": field.maximum}
-    tests = [f"{field.name} {sign} {bound}" for sign, bound in bounds.items() if bound is not None]
-    return f"({' AND '.join(tests) or 'true'})"
+def in_range(field: Field) -> Column:
+    """True if the typed column is within the field's bounds."""
+    value, is_within = F.col(field.name), F.lit(True)
+    if field.minimum is not None:
+        is_within &= value >= F.lit(field.minimum)
+    if field.maximum is not None:
+        is_within &= value <= F.lit(field.maximum)
+    return is_within
+
 
+@cache
+def broken_rule(field: Field) -> Column | None:
+    """Over the result of `with_delivered`, the rule that a cell breaks, else null.
 
-def broken_rule(field: Field) -> str:
-    """SQL, over the result of `with_delivered`, for the rule that a cell breaks; else null."""
-    value = field.name
-    tests = []
+    A field that has no rule to break gives `None`.
+    """
+    value, tests = F.col(field.name), {}
     if field.is_number and field.type != ID:
-        tests.append(("oversize", is_oversize(f"{DELIVERED}.{value}", value, field)))
+        tests["oversize"] = is_oversize(F.col(DELIVERED)[field.name], value, field)
     if field.required:
-        tests.append(("required", f"{value} IS NULL"))
+        tests["required"] = value.isNull()
     if field.max_length is not None:
-        tests.append(("length", f"length({value}) > {field.max_length}"))
+        tests["length"] = F.length(value) > field.max_length
     if field.minimum is not None or field.maximum is not None:
-        tests.append(("range", f"NOT {in_range(field)}"))
+        tests["range"] = ~in_range(field)
     if field.listed:
-        tests.append(("listed", f"{value} NOT IN ({literals(field.listed)})"))
+        tests["listed"] = ~value.isin(*field.listed)
     if field.phone:
-        tests.append(("phone", f"NOT {is_phone(value)}"))
-    cases = " ".join(f"WHEN {test} THEN '{rule}'" for rule, test in tests)
-    return f"CASE {cases} END" if tests else _NO_RULE
+        tests["phone"] = ~is_phone(value)
+    return F.coalesce(*(F.when(test, rule) for rule, test in tests.items())) if tests else None
 
 
 def with_faults(df: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Adds `faults`: `column:rule` for every bad cell, joined by commas; empty for a sound row."""
-    fields = [field for field in fields if broken_rule(field) != _NO_RULE]
+    fields = [field for field in fields if broken_rule(field) is not None]
     rules = {f"_{field.name}_rule": broken_rule(field) for field in fields}
-    faults = ", ".join(f"'{field.name}:' || {rule}" for field, rule in zip(fields, rules))
-    judged = with_sql_once(df, rules).selectExpr("*", f"concat_ws(',', {faults}) AS {FAULTS}")
-    return judged.drop(*rules)
+    faults = (F.concat(F.lit(f"{field.name}:"), rule) for field, rule in zip(fields, rules))
+    return with_columns_once(df, rules).withColumn(FAULTS, F.concat_ws(",", *faults)).drop(*rules)
 
 
 def check_cells(
@@ -89,14 +88,13 @@ def check_cells(
     as_given = [
         replace(f, trim=bool(f.listed or f.phone), blank_is_null=False) for f in table.fields
     ]
-    table = replace(table, fields=tuple(as_given))
-    broken = ", ".join(map(broken_rule, as_given))
-    names = literals(field.given_name for field in as_given)
+    checked = [field for field in as_given if broken_rule(field) is not None]
+    column_name = F.lit([field.given_name for field in checked])[F.col("i")]
     return (
-        with_delivered(df, table)
-        .selectExpr(quoted(order), f"posexplode(array({broken})) AS (i, rule)")
-        .where("rule IS NOT NULL" if rules is None else f"rule IN ({literals(rules)})")
-        .selectExpr(quoted(order), f"elt(i + 1, {names}) AS column_name", "rule")
+        with_delivered(df, replace(table, fields=tuple(as_given)))
+        .select(order, F.posexplode(F.array(*map(broken_rule, checked))).alias("i", "rule"))
+        .where(F.col("rule").isNotNull() if rules is None else F.col("rule").isin(*rules))
+        .select(order, column_name.alias("column_name"), "rule")
     )
 
 
@@ -115,44 +113,48 @@ def check_type_bounds(df: DataFrame, table: Table, order: str = ROW) -> DataFram
     return check_cells(df, table, order, ["length", "oversize"])
 
 
-def unique_keys(table: Table) -> list[list[str]]:
-    """The primary key and then each unique column, as the SQL expressions that are compared."""
+def unique_keys(table: Table) -> list[list[Column]]:
+    """The primary key and then each unique column, in the form in which they are compared."""
+
+    def compared(name: str) -> Column:
+        return normalized(F.col(name)) if table[name].type == "string" else F.col(name)
+
     keys = [table.key, *([name] for name in table.unique)]
-    return [[normalized(c) if table[c].type == "string" else c for c in key] for key in keys]
+    return [[compared(name) for name in key] for key in keys]
 
 
 def check_unique(
     df: DataFrame,
-    keys: Sequence[str],
+    keys: Key,
     order: str = ROW,
     existing: DataFrame | None = None,
     carry: Sequence[str] = (),
     may_be_hot: bool = True,
 ) -> DataFrame:
-    """The rows whose key, given as SQL expressions, is in `existing` or in an earlier row.
+    """The rows whose key is in `existing` or in an earlier row.
 
     Returns `order` and the `carry` columns, the same of the key's first row in `df` under the
     prefix `first_`, and `is_stored`. A key with a null part repeats nothing. Turn `may_be_hot` off
     if no key has more than a few rows, which spares the search for hot ones.
     """
-    names = [f"_key{i}" for i in range(len(keys))]
-    keyed = [f"{key} AS {name}" for key, name in zip(keys, names)]
+    names, keyed = key_columns(keys)
     kept = [order, *carry]
-    rows = df.selectExpr(*map(quoted, kept), *keyed).where(all_present(names))
-    holders = rows if existing is None else union_all([rows, existing.selectExpr(*keyed)])
+    rows = holders = df.select(*kept, *keyed).where(all_present(names))
+    if existing is not None:
+        holders = rows.unionByName(existing.select(*keyed), allowMissingColumns=True)
     contested = (
         holders.groupBy(*names)
         .agg(
             *(F.min_by(name, order).alias(f"first_{name}") for name in kept),
-            F.expr("count(*) AS _holders"),
-            F.expr(f"bool_or({quoted(order)} IS NULL) AS {IS_STORED}"),
+            F.count("*").alias("_holders"),
+            F.bool_or(F.col(order).isNull()).alias(IS_STORED),
         )
-        .where("_holders > 1")
+        .where(F.col("_holders") > 1)
     )
     join = salted_join if may_be_hot else spread_join
     return (
         join(rows, contested, names, "inner")
-        .where(f"{IS_STORED} OR {quoted(order)} != {quoted('first_' + order)}")
+        .where(F.col(IS_STORED) | (F.col(order) != F.col(f"first_{order}")))
         .drop(*names, "_holders")
     )
 
@@ -167,13 +169,13 @@ def check_foreign_keys(
     hot = hot_keys(df, [field.name for field in table.foreign_keys])
 
     def orphans(field: Field) -> DataFrame:
-        children = df.selectExpr(quoted(order), f"{field.name} AS key").where("key IS NOT NULL")
+        children = df.select(order, F.col(field.name).alias("key")).where(F.col("key").isNotNull())
         lost = spread_join(children, parents[field.parent], ["key"], "left_anti", hot[field.name])
-        return lost.selectExpr(
-            quoted(order), f"'{field.given_name}' AS column_name", "key AS value"
+        return lost.select(
+            order, F.lit(field.given_name).alias("column_name"), F.col("key").alias("value")
         )
 
-    return union_all(map(orphans, table.foreign_keys))
+    return reduce(DataFrame.unionByName, map(orphans, table.foreign_keys))
 
 
 def quarantine(
@@ -186,24 +188,31 @@ def quarantine(
     """Types every row and gives it all of its `faults`; the rows without any can be stored.
 
     Keys are tested last and only among otherwise sound rows, so a bad row never blocks a good one.
-    Text in a key is compared trimmed and lower-cased. Only the refusals are joined back, from stored
-    tables of known size, so the wide rows are not shuffled as long as those are few.
+    Text in a key is compared trimmed and lower-cased. Only the refusals are joined back, from
+    stored tables of known size, so the wide rows are not shuffled as long as those are few.
     """
-    findings, faults = [], [f"nullif({FAULTS}, '')"]
-    sound = with_faults(with_delivered(df, table), table.fields).where(f"{FAULTS} = ''")
-    sound = sound.select(order, *table.key, *table.unique)
+    rows, faults = df, [F.nullif(FAULTS, F.lit(""))]
+    sound = (
+        with_faults(with_delivered(df, table), table.fields)
+        .where(F.col(FAULTS) == "")
+        .select(order, *table.key, *table.unique)
+    )
     if table.foreign_keys:
-        orphans = check_foreign_keys(df, table, parents, order).groupBy(order)
-        listed = F.expr("sort_array(collect_list(column_name || ':orphan')) AS _orphans")
-        findings.append(materialize(orphans.agg(listed), "orphans"))
-        sound = sound.join(findings[0], order, "left_anti")
-        faults.append("_orphans")
+        fault = F.concat("column_name", F.lit(":orphan"))
+        orphans = (
+            check_foreign_keys(df, table, parents, order)
+            .groupBy(order)
+            .agg(F.sort_array(F.collect_list(fault)).alias("_orphans"))
+        )
+        orphans = materialize(orphans, "orphans")
+        sound, rows = sound.join(orphans, order, "left_anti"), rows.join(orphans, order, "left")
+        faults.append(F.col("_orphans"))
     sound, keys = materialize(sound, "sound"), unique_keys(table)
-    rivals = union_all(stored_rivals(existing, sound, key) for key in keys)
+    rivals = reduce(DataFrame.unionByName, (stored_rivals(existing, sound, key) for key in keys))
     refused = sound.join(admit_in_turn(sound, rivals, keys, order), order, "left_anti")
-    findings.append(materialize(refused.selectExpr(quoted(order), "true AS _refused"), "refused"))
+    refused = materialize(refused.select(order, F.lit(True).alias("_refused")), "refused")
 
-    rows = with_faults(with_delivered(attach(df, *findings, order=order), table), table.fields)
-    found = f"nullif(concat_ws(',', {', '.join(faults)}), '')"
-    verdict = f"coalesce({found}, IF(_refused, 'key:duplicate', ''))"
-    return with_sql(rows, {FAULTS: verdict}).drop("_orphans", "_refused")
+    rows = with_faults(with_delivered(rows.join(refused, order, "left"), table), table.fields)
+    found = F.nullif(F.concat_ws(",", *faults), F.lit(""))
+    verdict = F.coalesce(found, F.when(F.col("_refused"), "key:duplicate").otherwise(""))
+    return rows.withColumn(FAULTS, verdict).drop("_orphans", "_refused")

@@ -8,86 +8,103 @@ shuffle, and a key that is repeated a billion times costs its reducer one row pe
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.syntax import all_present, literal, quoted, stacked
+from wardbook.functions.values import all_present, quoted
 from wardbook.model import ROW
 from wardbook.operators.joins import new_rows_only
-from wardbook.operators.shape import union_all
 from wardbook.sources.scratch import materialize, materialize_measuring
 
 IS_STORED = "is_stored"
 
+# The parts of a key: column names, or expressions such as the lower-cased name.
+Key = Sequence[Column | str]
 
-def _keep(end: str, df: DataFrame, keys: Sequence[str], order: str, *extra: str) -> DataFrame:
-    """Takes every column from the row with the `min` or `max` order. Unused ones get pruned."""
-    rank = quoted(order)
-    others = [quoted(name) for name in df.columns if name not in (*keys, order)]
-    picks = [f"{end}({rank}) AS {rank}", *(f"{end}_by({c}, {rank}) AS {c}" for c in others)]
-    return df.groupBy(*keys).agg(*map(F.expr, [*picks, *extra]))
+
+def key_columns(key: Key, prefix: str = "_key") -> tuple[list[str], list[Column]]:
+    """Working names for the parts of a key, and the parts under those names."""
+    names = [f"{prefix}{i}" for i in range(len(key))]
+    parts = (F.col(part) if isinstance(part, str) else part for part in key)
+    return names, [part.alias(name) for part, name in zip(parts, names)]
+
+
+def _first_values(df: DataFrame, keys: Sequence[str], order: str) -> list[Column]:
+    """Aggregates that take every other column from the earliest row. Unused ones get pruned."""
+    others = [name for name in df.columns if name not in (*keys, order)]
+    return [F.min(order).alias(order), *(F.min_by(quoted(c), order).alias(c) for c in others)]
 
 
 def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: str = ROW) -> DataFrame:
     """Keeps the earliest row of each key. Null is a key like any other."""
-    return _keep("min", df, keys, order).selectExpr(*map(quoted, df.columns))
+    firsts = df.groupBy(*keys).agg(*_first_values(df, keys, order))
+    return firsts.select(*map(quoted, df.columns))
 
 
 def dedup_keep_last(df: DataFrame, keys: Sequence[str], order: str = ROW) -> DataFrame:
     """Keeps the latest row of each key."""
-    return _keep("max", df, keys, order).selectExpr(*map(quoted, df.columns))
+    others = [name for name in df.columns if name not in (*keys, order)]
+    return (
+        df.groupBy(*keys)
+        .agg(F.max(order).alias(order), *(F.max_by(quoted(c), order).alias(c) for c in others))
+        .select(*map(quoted, df.columns))
+    )
 
 
 def dedup_known_keys(df: DataFrame, keys: Sequence[str], order: str = ROW) -> DataFrame:
     """Keeps the earliest row of each complete key, and every row whose key has a null."""
-    alone = f"IF({all_present(map(quoted, keys))}, NULL, {quoted(order)}) AS _alone"
-    return dedup_keep_first(df.selectExpr("*", alone), [*keys, "_alone"], order).drop("_alone")
+    rows = df.withColumn("_alone", F.when(~all_present(keys), F.col(order)))
+    return dedup_keep_first(rows, [*keys, "_alone"], order).drop("_alone")
 
 
-def stored_rivals(existing: DataFrame, df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of `existing` that share a key, given as SQL expressions, with a row of `df`.
+def stored_rivals(existing: DataFrame, df: DataFrame, keys: Key) -> DataFrame:
+    """The rows of `existing` that share a key with a row of `df`.
 
     `df` should be a stored table, whose size Spark knows. It then broadcasts the keys of a small
     delivery, and `existing`, which has each key once, is only scanned however large it has grown.
     """
-    names = [f"_key{i}" for i in range(len(keys))]
-    keyed = [f"{key} AS {name}" for key, name in zip(keys, names)]
-    claimed = df.selectExpr(*keyed).where(all_present(names)).distinct()
-    held = existing.selectExpr("*", *keyed).where(all_present(names))
+    names, keyed = key_columns(keys)
+    is_complete = all_present(names)
+    claimed = df.select(*keyed).where(is_complete).distinct()
+    held = existing.select("*", *keyed).where(is_complete)
     return held.join(claimed, names, "left_semi").drop(*names)
 
 
 def first_arrivals(
-    df: DataFrame, existing: DataFrame, keys: Sequence[str], order: str = ROW, among: str = "true"
+    df: DataFrame, existing: DataFrame, keys: Key, order: str = ROW, among: Column | bool = True
 ) -> DataFrame:
     """Keeps the earliest row of each key, and tells in `is_stored` whether `existing` has the key.
 
-    `keys` are SQL expressions that apply to both frames, such as `lower(name)`. A row that fails
-    the condition `among`, or whose key has a null, takes no part: it is kept, is not stored and
-    displaces nobody. Both questions are answered in one shuffle.
+    `keys` apply to both frames. A row that fails the condition `among`, or whose key has a null,
+    takes no part: it is kept, is not stored and displaces nobody. Both questions are answered in
+    one shuffle.
     """
-    names = [f"_key{i}" for i in range(len(keys))]
-    keyed = [f"{key} AS {name}" for key, name in zip(keys, names)]
-    alone = f"IF(({among}) AND {all_present(keys)}, NULL, {quoted(order)}) AS _alone"
-    arrivals = df.selectExpr("*", *keyed, alone).drop(IS_STORED)
-    stored = existing.selectExpr(*keyed).where(all_present(names))
-    both = arrivals.unionByName(stored, allowMissingColumns=True)
-    is_stored = f"bool_or({quoted(order)} IS NULL) AS {IS_STORED}"
-    firsts = _keep("min", both, [*names, "_alone"], order, is_stored)
-    return firsts.where(f"{quoted(order)} IS NOT NULL").drop(*names, "_alone")
+    names, keyed = key_columns(keys)
+    alone = F.when(all_present(keys) & among, None).otherwise(F.col(order))
+    arrivals = df.select("*", *keyed, alone.alias("_alone")).drop(IS_STORED)
+    stored = existing.select(*keyed).where(all_present(names))
+    both, group = arrivals.unionByName(stored, allowMissingColumns=True), [*names, "_alone"]
+    return (
+        both.groupBy(*group)
+        .agg(*_first_values(both, group, order), F.bool_or(F.isnull(order)).alias(IS_STORED))
+        .where(F.col(order).isNotNull())
+        .drop(*group)
+    )
 
 
 def new_arrivals(
-    df: DataFrame, existing: DataFrame, keys: Sequence[str], order: str = ROW, among: str = "true"
+    df: DataFrame, existing: DataFrame, keys: Key, order: str = ROW, among: Column | bool = True
 ) -> DataFrame:
     """The rows of `first_arrivals` whose key is not stored: those that a unique key lets in."""
     firsts = first_arrivals(df, existing, keys, order, among)
-    return firsts.where(f"NOT {IS_STORED}").drop(IS_STORED)
+    return firsts.where(~F.col(IS_STORED)).drop(IS_STORED)
 
 
 def admit_in_turn(
-    df: DataFrame, existing: DataFrame, keys: Sequence[Sequence[str]], order: str = ROW
+    df: DataFrame, existing: DataFrame, keys: Sequence[Key], order: str = ROW
 ) -> DataFrame:
     """The `order` of the rows that several unique keys let in when rows are inserted one by one.
 
@@ -97,10 +114,10 @@ def admit_in_turn(
     """
     if len(keys) == 1:
         return new_arrivals(df, existing, keys[0], order).select(order)
-    names = [[f"_unique{i}_{j}" for j in range(len(key))] for i, key in enumerate(keys)]
-    keyed = [f"{part} AS {name}" for pair in zip(keys, names) for part, name in zip(*pair)]
-    waiting = materialize(df.selectExpr(quoted(order), *keyed), "waiting")
-    taken, admitted = existing.selectExpr(*keyed), []
+    names, parts = zip(*(key_columns(key, f"_unique{i}_") for i, key in enumerate(keys)))
+    keyed = list(chain.from_iterable(parts))
+    waiting = materialize(df.select(order, *keyed), "waiting")
+    taken, admitted = existing.select(*keyed), []
     while True:
         leaders = waiting
         for key in names:
@@ -110,9 +127,9 @@ def admit_in_turn(
         left = waiting.join(admitted[-1], order, "left_anti")
         for key in names:
             left = left.join(new_rows_only(waiting, rivals.dropna(subset=key), key), order, "semi")
-        waiting, found = materialize_measuring(left, "waiting", rows="count(*)")
+        waiting, found = materialize_measuring(left, "waiting", rows=F.count("*"))
         if not found["rows"]:
-            return union_all(admitted).select(order)
+            return reduce(DataFrame.unionByName, admitted).select(order)
 
 
 def dedup_alternate_keys(
@@ -125,11 +142,15 @@ def dedup_alternate_keys(
     """
     rows = dedup_keep_first(dedup_keep_first(df, [id_column], order), [name_column], order)
     rows = new_rows_only(rows, existing, [id_column], may_repeat=False)
-    rows = new_arrivals(rows, existing, [f"lower({quoted(name_column)})"], order)
+    rows = new_arrivals(rows, existing, [F.lower(name_column)], order)
     return rows.select(*df.columns)
 
 
 def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each `column_name` with each of its non-null values as text, from one scan."""
-    pairs = [f"{literal(name)}, string({quoted(name)})" for name in columns]
-    return df.selectExpr(stacked(pairs, "column_name, value")).where("value IS NOT NULL").distinct()
+    return (
+        df.select(*(F.col(quoted(name)).cast("string").alias(name) for name in columns))
+        .unpivot([], None, "column_name", "value")
+        .where(F.col("value").isNotNull())
+        .distinct()
+    )

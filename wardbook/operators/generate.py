@@ -14,10 +14,12 @@ from decimal import Decimal
 from math import gcd, prod
 from string import ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardbook.functions.draws import DEFAULT_SEED, draw_below, draw_choice, draw_number
-from wardbook.functions.syntax import literal, quoted
+from wardbook.functions.values import quoted, quotient
+from wardbook.model import TIME
 from wardbook.operators.keys import KeyPool
 
 _INDEX = "_index"
@@ -31,17 +33,17 @@ class Draw:
     tag: str
     rows: int
 
-    def below(self, size: int | str) -> str:
+    def below(self, size: int | Column) -> Column:
         return draw_below(size, self.seed, self.tag, _INDEX)
 
 
-# A column is described by a function that returns its SQL, or by the pool that it is drawn from.
-Values = Callable[[Draw], str]
+# A column is described by a function that returns its values, or by the pool that it is drawn from.
+Values = Callable[[Draw], Column]
 
 
 def serial() -> Values:
     """1, 2, 3 and so on."""
-    return lambda draw: f"{_INDEX} + 1"
+    return lambda draw: F.col(_INDEX) + 1
 
 
 def one_of(choices: Sequence[str]) -> Values:
@@ -49,37 +51,37 @@ def one_of(choices: Sequence[str]) -> Values:
     return lambda draw: draw_choice(choices, draw.seed, draw.tag, _INDEX)
 
 
-def whole(low: int | str, high: int | str, sql_type: str = "int") -> Values:
-    """A whole number within inclusive bounds, which may be SQL over earlier columns."""
-    return lambda draw: f"CAST(({low}) + {draw.below(f'({high}) - ({low}) + 1')} AS {sql_type})"
+def whole(low: int | Column, high: int | Column, sql_type: str = "int") -> Values:
+    """A whole number within inclusive bounds, which may be expressions over earlier columns."""
+    return lambda draw: (low + draw.below(high - low + 1)).cast(sql_type)
 
 
 def decimal(low: int | Decimal, high: int | Decimal, precision: int, scale: int = 2) -> Values:
     """A decimal within inclusive bounds."""
     sql_type = f"decimal({precision},{scale})"
-    return lambda d: f"CAST({draw_number(low, high, scale, d.seed, d.tag, _INDEX)} AS {sql_type})"
+    return lambda draw: draw_number(low, high, scale, draw.seed, draw.tag, _INDEX).cast(sql_type)
 
 
 def day_between(first: date, last: date) -> Values:
     """A date within inclusive bounds."""
-    return lambda draw: f"date_add(DATE'{first}', int({draw.below((last - first).days + 1)}))"
+    return lambda draw: F.date_add(F.lit(first), draw.below((last - first).days + 1).cast("int"))
 
 
 def time_between(first: datetime, last: datetime) -> Values:
     """A time in whole seconds within inclusive bounds."""
     seconds = int((last - first).total_seconds()) + 1
-    return lambda draw: f"TIMESTAMP_NTZ'{first}' + INTERVAL 1 SECOND * {draw.below(seconds)}"
+    return lambda draw: F.timestamp_add("SECOND", draw.below(seconds), F.lit(str(first)).cast(TIME))
 
 
 def joined(*parts: str | Values) -> Values:
     """Fixed texts and independently drawn values, one after the other."""
 
-    def text(draw: Draw) -> str:
+    def text(draw: Draw) -> Column:
         pieces = (
-            literal(p) if isinstance(p, str) else p(Draw(draw.seed, f"{draw.tag} {i}", draw.rows))
+            F.lit(p) if isinstance(p, str) else p(Draw(draw.seed, f"{draw.tag} {i}", draw.rows))
             for i, p in enumerate(parts)
         )
-        return f"concat({', '.join(f'string({piece})' for piece in pieces)})"
+        return F.concat(*(piece.cast("string") for piece in pieces))
 
     return text
 
@@ -91,15 +93,15 @@ def pattern(template: str, unique: bool = False) -> Values:
     if capacity >= 2**63:
         raise ValueError(f"{template!r} has too many places to fill from one draw")
 
-    def text(draw: Draw) -> str:
+    def text(draw: Draw) -> Column:
         if unique and draw.rows > capacity:
             raise ValueError(f"{template!r} has only {capacity} values for {draw.rows} rows")
         number = _shuffled_index(draw, capacity) if unique else draw.below(capacity)
         pieces, weight = [], capacity
         for part in parts:
             weight //= _variants(part)
-            pieces.append(_filled(part, f"{number} DIV {weight} % {_variants(part)}"))
-        return f"concat({', '.join(pieces)})"
+            pieces.append(_filled(part, quotient(number, weight) % _variants(part)))
+        return F.concat(*pieces)
 
     return text
 
@@ -108,19 +110,19 @@ def _variants(part: str) -> int:
     return 10 ** part.count("#") * len(ascii_uppercase) ** part.count("?")
 
 
-def _filled(part: str, variant: str) -> str:
+def _filled(part: str, variant: Column) -> Column:
     if part == "?":
-        return f"substring('{ascii_uppercase}', int({variant}) + 1, 1)"
-    return f"lpad({variant}, {len(part)}, '0')" if "#" in part else literal(part)
+        return F.substring(F.lit(ascii_uppercase), variant.cast("int") + 1, 1)
+    return F.lpad(variant, len(part), "0") if "#" in part else F.lit(part)
 
 
-def _shuffled_index(draw: Draw, capacity: int) -> str:
+def _shuffled_index(draw: Draw, capacity: int) -> Column:
     """Visits each number below `capacity` once, by a stride that shares no factor with it."""
     stride = next(
         s for s in range(capacity * 5 // 13 + 1, 2 * capacity + 1) if gcd(s, capacity) == 1
     )
-    start = draw_below(capacity, draw.seed, draw.tag, "0")
-    return f"bigint((CAST({_INDEX} AS decimal(19,0)) * {stride} + {start}) % {capacity})"
+    start = draw_below(capacity, draw.seed, draw.tag, F.lit(0))
+    return ((F.col(_INDEX).cast("decimal(19,0)") * stride + start) % capacity).cast("bigint")
 
 
 def generate_table(
@@ -133,11 +135,9 @@ def generate_table(
     """Generates `rows` rows with the described columns."""
     tasks = max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_task))
     table = spark.range(rows, numPartitions=tasks).toDF(_INDEX)
-    values = []
     for name, column in columns.items():
         if isinstance(column, KeyPool):
             table = column.draw(table, name, seed, _INDEX)
-            values.append(quoted(name))
         else:
-            values.append(f"{column(Draw(seed, name, rows))} AS {quoted(name)}")
-    return table.selectExpr(*values)
+            table = table.withColumn(name, column(Draw(seed, name, rows)))
+    return table.select(*map(quoted, columns))

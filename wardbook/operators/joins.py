@@ -1,19 +1,60 @@
 """Joins between facts and the tables that they refer to.
 
 No join carries a broadcast hint. Spark broadcasts a side when its size is under the session's
-threshold and shuffles it otherwise, so nothing here assumes that a table stays small.
+threshold and shuffles it otherwise, so nothing here assumes that a table stays small. Hot keys are
+found in a bounded sample, which decides how the work is shared and never a result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.syntax import all_present, number_array, quoted
+from wardbook.functions.values import all_present, number_array, quoted
 from wardbook.model import ROW
-from wardbook.operators.skew import HotKeys, hot_keys
+from wardbook.session import shuffle_partitions
+
+HotKeys = Mapping[int, int]
+
+MAX_PIECES = 16384
+
+_LEAST_SAMPLE = 5000
+_SAMPLES_PER_PIECE = 20
+
+
+def piece_count(spark: SparkSession) -> int:
+    """A few pieces of work per shuffle partition, so that hashing them fills partitions evenly."""
+    return min(4 * shuffle_partitions(spark), MAX_PIECES)
+
+
+def bounded_sample(df: DataFrame, size: int, rows: int | None = None) -> list[Row]:
+    """About `size` random rows, or all if there are fewer. `rows` spares counting them."""
+    return df.sample(size / max(df.count() if rows is None else rows, size), seed=0).collect()
+
+
+def hot_keys(
+    scan: DataFrame, columns: Sequence[str], rows: int | None = None
+) -> dict[str, HotKeys]:
+    """For each whole-number column, the values that a join should salt, and into how many pieces.
+
+    A key is hot if it holds more than one of the `piece_count` equal shares of the rows, so the bar
+    falls as the cluster grows. It gets a piece per share, and the hottest come first. `scan` should
+    be cheap to read: the raw table rather than what has been derived from it.
+    """
+    pieces = piece_count(scan.sparkSession)
+    size = max(_SAMPLES_PER_PIECE * pieces, _LEAST_SAMPLE)
+    sample = bounded_sample(scan.select(*columns), size, rows)
+    share = max(len(sample) / pieces, 1)
+
+    def hot(column: str) -> HotKeys:
+        counts = Counter(row[column] for row in sample if row[column] is not None)
+        return {key: ceil(n / share) for key, n in counts.most_common() if n > share}
+
+    return {column: hot(column) for column in columns}
 
 
 def spread_join(
@@ -30,28 +71,29 @@ def spread_join(
       from an aggregation on the same key; the salt gives both sides an exchange of their own.
     """
     is_complete = all_present(map(quoted, keys))
-    noise = f"xxhash64({ROW if ROW in fact.columns else '*'})"
-    left = fact.selectExpr("*", f"IF({is_complete}, 0L, {noise}) AS _salt")
-    right = other.selectExpr("*", f"IF({is_complete}, 0L, 1L) AS _salt")
+    noise = F.xxhash64(ROW if ROW in fact.columns else "*")
+    own_salt = F.when(is_complete, 0).otherwise(noise)
+    partner_salt = F.when(is_complete, 0).otherwise(1).cast("bigint")
     if hot:
-        key, listed = quoted(keys[0]), ", ".join(f"{value}L" for value in hot)
-        table = f"map_from_arrays(array({listed}), {number_array(hot.values(), 'int')})"
+        key = F.col(quoted(keys[0]))
+        table = F.map_from_arrays(number_array(hot, "bigint"), number_array(hot.values(), "int"))
         # A map is searched entry by entry, so other keys are turned away by a hash set first.
-        pieces = F.expr(f"IF({key} IN ({listed}), {table}[{key}], NULL)")
-        one = F.coalesce(F.pmod(F.expr(noise), pieces), "_salt")
-        every = F.coalesce(F.sequence(F.lit(0), pieces - 1), F.array("_salt"))
-        left, right = left.withColumn("_salt", one), right.withColumn("_salt", F.explode(every))
+        pieces = F.when(key.isin(*hot), table[key])
+        own_salt = F.coalesce(F.pmod(noise, pieces), own_salt)
+        every_salt = F.coalesce(F.sequence(F.lit(0), pieces - 1), F.array(partner_salt))
+        partner_salt = F.explode(every_salt)
+    left, right = fact.withColumn("_salt", own_salt), other.withColumn("_salt", partner_salt)
     joined = left.join(right, [*keys, "_salt"], how)
     columns = dict.fromkeys([*fact.columns, *joined.columns])
-    return joined.selectExpr(*(quoted(name) for name in columns if name != "_salt"))
+    return joined.select(*(quoted(name) for name in columns if name != "_salt"))
 
 
 def salted_join(
     fact: DataFrame, other: DataFrame, keys: Sequence[str], how: str, rows: int | None = None
 ) -> DataFrame:
     """A `spread_join` that first samples `fact`, of about `rows` rows, for hot keys of any type."""
-    digest = f"xxhash64({', '.join(f'string({quoted(key)})' for key in keys)}) AS _digest"
-    fact, other = fact.selectExpr("*", digest), other.selectExpr("*", digest)
+    digest = F.xxhash64(*(F.col(quoted(key)).cast("string") for key in keys))
+    fact, other = fact.withColumn("_digest", digest), other.withColumn("_digest", digest)
     hot = hot_keys(fact, ["_digest"], rows)["_digest"]
     return spread_join(fact, other, ["_digest", *keys], how, hot).drop("_digest")
 
@@ -90,14 +132,3 @@ def count_children(
     """
     counted = parent.join(child.groupBy(on).agg(F.count("*").alias(name)), on)
     return counted if group is None else counted.groupBy(*group).agg(F.sum(name).alias(name))
-
-
-def attach(df: DataFrame, *findings: DataFrame, order: str = ROW) -> DataFrame:
-    """Adds what narrow side computations found out about some of the rows.
-
-    All joins are on the unique `order` column: none can be skewed, and the wide rows are shuffled
-    once however many findings there are.
-    """
-    for finding in findings:
-        df = df.join(finding, order, "left")
-    return df

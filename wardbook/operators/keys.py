@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.draws import DEFAULT_SEED, draw_below
-from wardbook.functions.syntax import quoted, stacked
+from wardbook.functions.values import quoted
 from wardbook.model import ROW
-from wardbook.operators.joins import lookup_join, salted_join
+from wardbook.operators.joins import hot_keys, lookup_join, piece_count, salted_join
 from wardbook.operators.ordering import rows_before
-from wardbook.operators.shape import union_all, with_sql
-from wardbook.operators.skew import hot_keys, piece_count
 from wardbook.sources.scratch import materialize_measuring
 
 
 def distinct_keys(parent: DataFrame, column: str) -> DataFrame:
     """The distinct non-null values of a column, as `key`."""
-    return parent.selectExpr(f"{quoted(column)} AS key").where("key IS NOT NULL").distinct()
+    keys = parent.select(F.col(quoted(column)).alias("key"))
+    return keys.where(F.col("key").isNotNull()).distinct()
 
 
 @dataclass(frozen=True)
@@ -41,42 +41,43 @@ class KeyPool:
         a key's slot is the same whatever the number of parts.
         """
         bits = piece_count(parent.sparkSession).bit_length()
-        part = f"int(shiftright(xxhash64(key), {64 - bits}) + {1 << bits - 1})"
-        window = "OVER (PARTITION BY part ORDER BY xxhash64(key), key)"
+        part = F.shiftright(F.xxhash64("key"), 64 - bits) + (1 << bits - 1)
+        in_part = Window.partitionBy("part").orderBy(F.xxhash64("key"), "key")
         placed = (
             distinct_keys(parent, column)
-            .selectExpr("key", f"{part} AS part")
-            .selectExpr(
-                "*", f"row_number() {window} AS place", f"lead(key) {window} IS NULL AS last"
+            .withColumn("part", part.cast("int"))
+            .select(
+                "*",
+                F.row_number().over(in_part).alias("place"),
+                F.lead("key").over(in_part).isNull().alias("last"),
             )
         )
-        stored, found = materialize_measuring(
-            placed, "keys", sizes="collect_list(IF(last, array(part, place), NULL))"
-        )
+        last_places = F.collect_list(F.when(F.col("last"), F.array("part", "place")))
+        stored, found = materialize_measuring(placed, "keys", sizes=last_places)
         sizes = dict(found["sizes"])
-        slot = f"{rows_before(sizes, 'part')} + place - 1"
-        return cls(stored.selectExpr("key", f"{slot} AS slot"), sum(sizes.values()))
+        slot = rows_before(sizes, "part") + F.col("place") - 1
+        return cls(stored.select("key", slot.alias("slot")), sum(sizes.values()))
 
     @property
     def keys(self) -> DataFrame:
         return self.slots.select("key")
 
-    def with_key(self, df: DataFrame, slot: str, name: str) -> DataFrame:
-        """Adds the key whose slot the SQL expression gives; null for a null slot."""
-        pool = self.slots.selectExpr("slot AS _slot", f"key AS {quoted(name)}")
-        return lookup_join(df.selectExpr("*", f"{slot} AS _slot"), pool, "_slot").drop("_slot")
+    def with_key(self, df: DataFrame, slot: Column, name: str) -> DataFrame:
+        """Adds the key that has this slot; null for a null slot."""
+        pool = self.slots.select(F.col("slot").alias("_slot"), F.col("key").alias(name))
+        return lookup_join(df.withColumn("_slot", slot), pool, "_slot").drop("_slot")
 
     def with_slot(self, df: DataFrame, column: str, name: str) -> DataFrame:
         """Adds the slot of the key in `column`; null for an unknown key."""
-        pool = self.slots.selectExpr(f"key AS {quoted(column)}", f"slot AS {quoted(name)}")
+        pool = self.slots.select(F.col("key").alias(column), F.col("slot").alias(name))
         return lookup_join(df, pool, column)
 
     def draw(
-        self, df: DataFrame, name: str, seed: int, order: str = ROW, where: str = "true"
+        self, df: DataFrame, name: str, seed: int, order: str = ROW, where: Column | bool = True
     ) -> DataFrame:
         """Adds a uniformly drawn key to the rows that meet `where`; null if the pool is empty."""
-        slot = draw_below(max(self.size, 1), seed, name, quoted(order))
-        return self.with_key(df, f"IF({where}, {slot}, NULL)", name)
+        slot = draw_below(max(self.size, 1), seed, name, order)
+        return self.with_key(df, F.when(F.lit(where), slot), name)
 
 
 def flag_orphans(df: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
@@ -84,10 +85,12 @@ def flag_orphans(df: DataFrame, column: str, keys: DataFrame, flag: str) -> Data
 
     The column is sampled for hot keys first, so `df` should be cheap to read.
     """
-    known = keys.selectExpr(f"key AS {quoted(column)}", "true AS _known")
-    is_orphan = f"{quoted(column)} IS NOT NULL AND _known IS NULL AS {quoted(flag)}"
-    hot = hot_keys(df, [column])[column]
-    return lookup_join(df, known, column, hot=hot).selectExpr("* EXCEPT (_known)", is_orphan)
+    known = keys.select(F.col("key").alias(column), F.lit(True).alias("_known"))
+    return (
+        lookup_join(df, known, column, hot=hot_keys(df, [column])[column])
+        .withColumn(flag, F.col(column).isNotNull() & F.col("_known").isNull())
+        .drop("_known")
+    )
 
 
 def find_orphans(
@@ -102,12 +105,22 @@ def find_orphans(
     `parents` has the distinct keys for each reference. Returns the columns `by`, which identify a
     row, and under each reference's name whether it is an orphan. Null is one only in `nulls_too`.
     """
-    links = [f"{i}, {quoted(name)}, {name in nulls_too}" for i, name in enumerate(parents)]
-    children = df.selectExpr(*map(quoted, by), stacked(links, "_link, key, _is_needed"))
-    children = children.where("key IS NOT NULL OR _is_needed")
-    known = union_all(k.selectExpr(f"{i} AS _link", "key") for i, k in enumerate(parents.values()))
+    links = [
+        F.struct(
+            F.lit(i).alias("_link"),
+            F.col(name).alias("key"),
+            F.lit(name in nulls_too).alias("_is_needed"),
+        )
+        for i, name in enumerate(parents)
+    ]
+    children = df.select(*by, F.inline(F.array(*links)))
+    children = children.where(F.col("key").isNotNull() | F.col("_is_needed"))
+    known = reduce(
+        DataFrame.unionByName,
+        (keys.select(F.lit(i).alias("_link"), "key") for i, keys in enumerate(parents.values())),
+    )
     lost = salted_join(children, known, ["_link", "key"], "left_anti", rows and rows * len(links))
-    flags = (F.expr(f"bool_or(_link = {i}) AS {quoted(name)}") for i, name in enumerate(parents))
+    flags = (F.bool_or(F.col("_link") == i).alias(name) for i, name in enumerate(parents))
     return lost.groupBy(*by).agg(*flags)
 
 
@@ -116,7 +129,7 @@ def nullify_orphans(
 ) -> DataFrame:
     """Sets an optional reference to null where it has no parent, and marks those rows in `flag`."""
     flagged = flag_orphans(df, column, keys, flag)
-    return with_sql(flagged, {column: f"IF({quoted(flag)}, NULL, {quoted(column)})"})
+    return flagged.withColumn(column, F.when(~F.col(flag), F.col(column)))
 
 
 def remap_orphans(
@@ -134,11 +147,13 @@ def remap_orphans(
     """
     rows = flag_orphans(df, column, pool.keys, flag)
     if nulls_too:
-        rows = with_sql(rows, {flag: f"{quoted(flag)} OR {quoted(column)} IS NULL"})
+        rows = rows.withColumn(flag, F.col(flag) | F.col(column).isNull())
     drawn = f"_drawn_{column}"
-    rows = pool.draw(rows, drawn, seed, order, where=quoted(flag))
-    value = f"IF({quoted(flag)}, {quoted(drawn)}, {quoted(column)})"
-    return with_sql(rows, {column: value}).drop(drawn)
+    return (
+        pool.draw(rows, drawn, seed, order, where=F.col(flag))
+        .withColumn(column, F.when(F.col(flag), F.col(drawn)).otherwise(F.col(column)))
+        .drop(drawn)
+    )
 
 
 def reassign_fk(
@@ -154,5 +169,5 @@ def reassign_fk(
     An empty pool changes nothing.
     """
     drawn = f"_assigned_{column}"
-    rows = pool.draw(df, drawn, seed, order, f"{quoted(column)} IS NULL" if only_null else "true")
-    return with_sql(rows, {column: f"coalesce({quoted(drawn)}, {quoted(column)})"}).drop(drawn)
+    rows = pool.draw(df, drawn, seed, order, F.col(column).isNull() if only_null else True)
+    return rows.withColumn(column, F.coalesce(drawn, column)).drop(drawn)

@@ -7,64 +7,63 @@ row per range is carried across ranges.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardbook.functions.syntax import number_array, quoted
-from wardbook.operators.skew import bounded_sample, piece_count
+from wardbook.functions.values import number_array
+from wardbook.operators.joins import bounded_sample, piece_count
 
 _SAMPLES_PER_RANGE = 20
 
 
-def order_ranges(df: DataFrame, column: str, rows: int | None = None) -> str:
-    """SQL for the number of the range that a value of the numeric column falls in.
+def order_ranges(df: DataFrame, column: str, rows: int | None = None) -> Column:
+    """The number of the range that a value of the numeric column falls in.
 
     Like Spark's own range partitioner, this takes its cuts from a sample of bounded size. They
     decide only how the work is shared, never a result, and they serve any subset of `df` as well.
     `rows` spares counting them.
     """
-    values = df.selectExpr(f"double({quoted(column)}) AS x").where("x IS NOT NULL")
+    value = F.col(column).cast("double")
+    values = df.where(value.isNotNull()).select(value)
     drawn = bounded_sample(values, piece_count(df.sparkSession) * _SAMPLES_PER_RANGE, rows)
     cuts = sorted({x for (x,) in sorted(drawn)[::_SAMPLES_PER_RANGE]}) or [0.0]
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
-    cut = f"get({number_array(cuts, 'double')}, _passed + _step - 1)"
-    halve = f"IF(double({quoted(column)}) > {cut}, _passed + _step, _passed)"
-    return f"aggregate(array({steps}), 0, (_passed, _step) -> {halve})"
 
+    def halve(passed: Column, step: Column) -> Column:
+        """One step of a binary search for the number of cuts below the value."""
+        cut = F.get(number_array(cuts, "double"), passed + step - 1)
+        return F.when(value > cut, passed + step).otherwise(passed)
 
-def rows_before(sizes: Mapping[int, int], part: str) -> str:
-    """SQL for the number of rows in all parts below `part`, given each part's size."""
+    steps = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), halve)
+
+
+def rows_before(sizes: Mapping[int, int], part: str) -> Column:
+    """The number of rows in all parts below `part`, given each part's size."""
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
-    return f"get({number_array(starts, 'bigint')}, {part})"
+    return F.get(number_array(starts, "bigint"), F.col(part))
 
 
 def number_rows(df: DataFrame, order: str, name: str) -> DataFrame:
     """Numbers all rows from 1 without gaps, by a unique numeric column."""
-    ranged = df.selectExpr("*", f"{order_ranges(df, order)} AS _range")
+    ranged = df.withColumn("_range", order_ranges(df, order))
     sizes = dict(ranged.groupBy("_range").count().collect())
-    place = f"row_number() OVER (PARTITION BY _range ORDER BY {quoted(order)})"
-    number = F.expr(f"{rows_before(sizes, '_range')} + {place}")
-    return ranged.withColumn(name, number).drop("_range")
-
-
-def total_before(
-    df: DataFrame, by: Sequence[str], order: str, weight: str, name: str, ranges: str | None = None
-) -> DataFrame:
-    """Adds the sum of the SQL expression `weight` over the earlier rows of each row's group."""
-    return totals_before(df, by, order, {name: weight}, ranges)
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(order))
+    return ranged.withColumn(name, rows_before(sizes, "_range") + place).drop("_range")
 
 
 def totals_before(
     df: DataFrame,
     by: Sequence[str],
     order: str,
-    weights: Mapping[str, str],
-    ranges: str | None = None,
+    weights: Mapping[str, Column],
+    ranges: Column | None = None,
     wholes: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Like `total_before`, for several named weights at once.
+    """Adds, under each weight's name, its sum over the earlier rows of each row's group.
 
     `order` is numeric; rows of a group that tie in it come in any order. Each range of a group is
     led by one extra row that carries the totals of the ranges before it, so the rows themselves are
@@ -72,28 +71,29 @@ def totals_before(
     such further columns to the names of their weights.
     """
     wholes = wholes or {}
-    ranges, names = ranges or order_ranges(df, order), list(map(quoted, weights))
-    own = (f"bigint({weight}) AS {name}" for name, weight in zip(names, weights.values()))
-    rows = df.selectExpr("*", f"{ranges} AS _range", *own)
-    totals = rows.groupBy(*by, "_range").agg(*(F.expr(f"sum({n}) AS {n}") for n in names))
-    group = ", ".join(map(quoted, by))
-
-    def earlier(window: str) -> dict[str, Column]:
-        sums = (F.expr(f"sum({n}) OVER ({window} ROWS UNBOUNDED PRECEDING) - {n}") for n in names)
-        return dict(zip(weights, sums))
-
-    leaders = totals.withColumns(
-        earlier(f"PARTITION BY {group} ORDER BY _range")
-        | {n: F.expr(f"sum({quoted(w)}) OVER (PARTITION BY {group})") for n, w in wholes.items()}
+    ranges = order_ranges(df, order) if ranges is None else ranges
+    own = (weight.cast("bigint").alias(name) for name, weight in weights.items())
+    rows = df.select("*", ranges.alias("_range"), *own)
+
+    def earlier(so_far: WindowSpec) -> dict[str, Column]:
+        return {name: F.sum(name).over(so_far) - F.col(name) for name in weights}
+
+    group = Window.partitionBy(*by)
+    across = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    leaders = (
+        rows.groupBy(*by, "_range")
+        .agg(*(F.sum(name).alias(name) for name in weights))
+        .withColumns(earlier(across) | {n: F.sum(w).over(group) for n, w in wholes.items()})
     )
     if not wholes:
-        leaders = leaders.where(" OR ".join(f"{name} != 0" for name in names))
-    within = f"PARTITION BY {group}, _range ORDER BY {quoted(order)} NULLS FIRST"
-    led = {n: F.expr(f"max({quoted(n)}) OVER ({within} ROWS UNBOUNDED PRECEDING)") for n in wholes}
+        leaders = leaders.where(reduce(or_, (F.col(name) != 0 for name in weights)))
+    # A leader has no `order`, and nulls sort first.
+    within = Window.partitionBy(*by, "_range").orderBy(order)
+    within = within.rowsBetween(Window.unboundedPreceding, 0)
     return (
         rows.unionByName(leaders, allowMissingColumns=True)
-        .withColumns(earlier(within) | led)
-        .where(f"{quoted(order)} IS NOT NULL")
+        .withColumns(earlier(within) | {name: F.max(name).over(within) for name in wholes})
+        .where(F.col(order).isNotNull())
         .drop("_range")
     )
 
@@ -104,7 +104,7 @@ def with_previous(
     day: str,
     order: str,
     columns: Sequence[str],
-    ranges: str | None = None,
+    ranges: Column | None = None,
 ) -> DataFrame:
     """Adds `previous`, a struct of the columns of the row before; null for a group's first row.
 
@@ -115,7 +115,7 @@ def with_previous(
     values = F.struct(*columns)
     run = Window.partitionBy(*by, day, "_range").orderBy(order)
     is_inner = F.lag(order).over(run).isNotNull() & F.lead(order).over(run).isNotNull()
-    runs = df.selectExpr("*", f"{ranges or order_ranges(df, order)} AS _range").select(
+    runs = df.withColumn("_range", order_ranges(df, order) if ranges is None else ranges).select(
         "*", F.lag(values).over(run).alias("previous"), F.when(is_inner, F.col(order)).alias("_own")
     )
     ends = Window.partitionBy(*by, "_own").orderBy(day, order)

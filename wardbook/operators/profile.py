@@ -3,50 +3,47 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.measures import percent
-from wardbook.functions.syntax import literal, quoted, stacked
-from wardbook.functions.values import is_oversize, read_field
+from wardbook.functions.values import is_oversize, quoted, read_field
 from wardbook.model import Field
-from wardbook.operators.shape import union_all, with_sql_once
+from wardbook.operators.clean import with_columns_once
 
 
-def _percent_or_zero(part: str, whole: str) -> str:
-    return f"coalesce({percent(part, whole)}, 0)"
+def _percent_or_zero(part: str, whole: Column) -> Column:
+    return F.coalesce(F.try_divide(100 * F.col(part).cast("double"), whole), F.lit(0.0))
 
 
 def labelled(frames: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
     """The frames' rows together, each led by the name of its frame."""
-    return union_all(
-        df.selectExpr(f"{literal(name)} AS {label}", "*") for name, df in frames.items()
-    )
+    named = (df.select(F.lit(name).alias(label), "*") for name, df in frames.items())
+    return reduce(DataFrame.unionByName, named)
 
 
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, its `row_count` and `column_count`."""
-    return labelled(
-        {
-            name: df.selectExpr("count(*) AS row_count", f"{len(df.columns)} AS column_count")
-            for name, df in tables.items()
-        }
-    )
+
+    def shape(df: DataFrame) -> DataFrame:
+        return df.agg(F.count("*").alias("row_count"), F.lit(len(df.columns)).alias("column_count"))
+
+    return labelled({name: shape(df) for name, df in tables.items()})
 
 
-def null_cells(df: DataFrame) -> str:
-    """SQL aggregate that counts the null cells of all of the frame's columns."""
-    return "(" + " + ".join(f"count(*) - count({quoted(name)})" for name in df.columns) + ")"
+def null_cells(df: DataFrame) -> Column:
+    """An aggregate that counts the null cells of all of the frame's columns."""
+    return F.count("*") * len(df.columns) - sum(F.count(quoted(name)) for name in df.columns)
 
 
 def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, its rows, its null cells, and their percentage of all cells."""
 
     def profile(df: DataFrame) -> DataFrame:
-        share = _percent_or_zero("null_count", f"row_count * {len(df.columns)}")
-        counts = df.selectExpr("count(*) AS row_count", f"{null_cells(df)} AS null_count")
-        return counts.selectExpr("*", f"{share} AS null_pct")
+        counts = df.agg(F.count("*").alias("row_count"), null_cells(df).alias("null_count"))
+        cells = F.col("row_count") * len(df.columns)
+        return counts.withColumn("null_pct", _percent_or_zero("null_count", cells))
 
     return labelled({name: profile(df) for name, df in tables.items()})
 
@@ -55,45 +52,49 @@ def column_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column, the table's rows, the column's nulls and their percentage."""
 
     def profile(df: DataFrame) -> DataFrame:
-        counts = (f"count({quoted(name)}) AS c{i}" for i, name in enumerate(df.columns))
-        nulls = [f"{literal(name)}, row_count - c{i}" for i, name in enumerate(df.columns)]
-        totals = df.selectExpr("count(*) AS row_count", *counts)
-        return totals.selectExpr("row_count", stacked(nulls, "column_name, null_count"))
+        rows = F.count("*")
+        nulls = ((rows - F.count(quoted(name))).alias(f"c{i}") for i, name in enumerate(df.columns))
+        totals = df.agg(rows.alias("row_count"), *nulls)
+        by_name = F.map_from_arrays(F.lit(df.columns), F.array(*totals.columns[1:]))
+        return totals.select("row_count", F.explode(by_name).alias("column_name", "null_count"))
 
-    return labelled({name: profile(df) for name, df in tables.items()}).selectExpr(
+    return labelled({name: profile(df) for name, df in tables.items()}).select(
         "table_name",
         "column_name",
         "row_count",
         "null_count",
-        f"{_percent_or_zero('null_count', 'row_count')} AS null_pct",
+        _percent_or_zero("null_count", F.col("row_count")).alias("null_pct"),
     )
 
 
 def duplicate_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, its rows and those that repeat an equal row. Null equals null."""
-
-    def profile(df: DataFrame) -> DataFrame:
-        copies = df.groupBy(*map(quoted, df.columns)).agg(F.expr("count(*) AS _copies"))
-        rows = "coalesce(sum(_copies), 0)"
-        return copies.selectExpr(f"{rows} AS row_count", f"{rows} - count(*) AS duplicated")
-
-    return labelled({name: profile(df) for name, df in tables.items()}).selectExpr(
-        "*", f"{_percent_or_zero('duplicated', 'row_count')} AS duplicate_pct"
-    )
+    rows = F.coalesce(F.sum("_copies"), F.lit(0))
+    profiles = {
+        name: df.groupBy(*map(quoted, df.columns))
+        .agg(F.count("*").alias("_copies"))
+        .agg(rows.alias("row_count"), (rows - F.count("*")).alias("duplicated"))
+        for name, df in tables.items()
+    }
+    share = _percent_or_zero("duplicated", F.col("row_count"))
+    return labelled(profiles).withColumn("duplicate_pct", share)
 
 
 def coercion_profile(df: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Per text column, how many values are null, readable, oversize or unreadable as its type."""
-    values, counts, lines = {}, [], []
+    values, lines = {}, []
     for i, field in enumerate(fields):
-        text, value = quoted(field.name), f"_value{i}"
-        given, read, large = f"given{i}", f"read{i}", f"large{i}"
-        too_large = is_oversize(text, value, field) if field.is_number else "false"
-        values[value] = read_field(text, field)
-        counts += [f"count({text}) AS {given}", f"count({value}) AS {read}"]
-        counts += [f"count_if({too_large}) AS {large}"]
-        lines += [
-            f"{literal(field.name)}, n - {given}, {read}, {large}, {given} - {read} - {large}"
-        ]
-    totals = with_sql_once(df, values).selectExpr("count(*) AS n", *counts)
-    return totals.selectExpr(stacked(lines, "column_name, `nulls`, readable, oversize, unreadable"))
+        text, value = F.col(field.name), F.col(f"_value{i}")
+        values[f"_value{i}"] = read_field(field)
+        oversize = F.count_if(is_oversize(text, value, field) if field.is_number else F.lit(False))
+        lines.append(
+            F.struct(
+                F.lit(field.name).alias("column_name"),
+                (F.count("*") - F.count(text)).alias("nulls"),
+                F.count(value).alias("readable"),
+                oversize.alias("oversize"),
+                (F.count(text) - F.count(value) - oversize).alias("unreadable"),
+            )
+        )
+    totals = with_columns_once(df, values).agg(F.array(*lines).alias("lines"))
+    return totals.select(F.inline("lines"))

@@ -5,16 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.draws import DEFAULT_SEED, draw_choice, draw_number
-from wardbook.functions.syntax import literals, quoted
 from wardbook.model import ROW
 from wardbook.operators.dedup import stored_rivals
 from wardbook.operators.joins import lookup_join
 from wardbook.operators.ordering import number_rows
-from wardbook.operators.shape import with_sql
 from wardbook.sources.scratch import materialize, materialize_measuring
 
 
@@ -24,8 +22,8 @@ def _highest(df: DataFrame, column: str) -> int | None:
 
 def _number_above(df: DataFrame, base: int, id_column: str, order: str) -> DataFrame:
     """An id that would pass the largest bigint becomes null."""
-    numbered = number_rows(df, order, "_rank")
-    return with_sql(numbered, {id_column: f"try_add({base}L, _rank)"}).drop("_rank")
+    new_id = F.try_add(F.lit(base).cast("bigint"), "_rank")
+    return number_rows(df, order, "_rank").withColumn(id_column, new_id).drop("_rank")
 
 
 def assign_sequential_ids(
@@ -42,7 +40,7 @@ def assign_sequential_ids(
     rows = _number_above(df, _highest(existing, id_column) or 0, id_column, order)
     if code_column is None:
         return rows
-    return with_sql(rows, {code_column: f"concat({quoted(code_column)}, '_', {quoted(id_column)})"})
+    return rows.withColumn(code_column, F.concat(code_column, F.lit("_"), id_column))
 
 
 def rekey_collisions(
@@ -56,25 +54,25 @@ def rekey_collisions(
     if highest_stored is None:
         return df.withColumn(flag, F.lit(False))
     df = materialize(df, "arrivals")
-    stored = stored_rivals(existing.select(id_column), df, [quoted(id_column)])
+    stored = stored_rivals(existing.select(id_column), df, [id_column])
     stored = stored.distinct().withColumn(flag, F.lit(True))
     rows, found = materialize_measuring(
         lookup_join(df, stored, id_column).fillna({flag: False}),
         "collisions",
-        highest=f"max({quoted(id_column)})",
-        collisions=f"count_if({quoted(flag)})",
+        highest=F.max(id_column),
+        collisions=F.count_if(flag),
     )
     if not found["collisions"]:
         return rows
     base = max(highest_stored, found["highest"])
-    rekeyed = _number_above(rows.where(quoted(flag)), base, id_column, order)
-    return rows.where(f"NOT {quoted(flag)}").unionByName(rekeyed)
+    rekeyed = _number_above(rows.where(F.col(flag)), base, id_column, order)
+    return rows.where(~F.col(flag)).unionByName(rekeyed)
 
 
-def _impute(df: DataFrame, column: str, is_usable: str, drawn: str, flag: str) -> DataFrame:
-    is_bad = f"NOT coalesce({is_usable}, false)"
-    value = f"IF({is_bad}, CAST({drawn} AS {dict(df.dtypes)[column]}), {quoted(column)})"
-    return with_sql(df, {column: value, flag: is_bad})
+def _impute(df: DataFrame, column: str, is_usable: Column, drawn: Column, flag: str) -> DataFrame:
+    is_bad = ~F.coalesce(is_usable, F.lit(False))
+    value = F.when(is_bad, drawn.cast(df.schema[column].dataType)).otherwise(F.col(column))
+    return df.withColumns({column: value, flag: is_bad})
 
 
 def impute_numeric(
@@ -86,14 +84,14 @@ def impute_numeric(
     order: str = ROW,
     seed: int = DEFAULT_SEED,
     flag: str = "imputed",
-    unless: str = "false",
+    unless: Column | bool = False,
 ) -> DataFrame:
     """Replaces null and negative numbers by uniform draws, and marks them in `flag`.
 
-    Rows that meet the SQL condition `unless` are left as they are.
+    Rows that meet the condition `unless` are left as they are.
     """
-    drawn = draw_number(low, high, scale, seed, column, quoted(order))
-    return _impute(df, column, f"{quoted(column)} >= 0 OR ({unless})", drawn, flag)
+    drawn = draw_number(low, high, scale, seed, column, order)
+    return _impute(df, column, (F.col(column) >= 0) | unless, drawn, flag)
 
 
 def impute_category(
@@ -105,5 +103,5 @@ def impute_category(
     flag: str = "imputed",
 ) -> DataFrame:
     """Replaces null and unlisted categories by uniform draws, and marks them in `flag`."""
-    drawn = draw_choice(allowed, seed, column, quoted(order))
-    return _impute(df, column, f"{quoted(column)} IN ({literals(allowed)})", drawn, flag)
+    drawn = draw_choice(allowed, seed, column, order)
+    return _impute(df, column, F.col(column).isin(*allowed), drawn, flag)

@@ -4,29 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.draws import DEFAULT_SEED, draw_choice, noise
-from wardbook.functions.syntax import quoted
+from wardbook.functions.values import quoted
 from wardbook.model import ROW
 from wardbook.operators.keys import KeyPool
 
 
 def first_rows(
-    df: DataFrame, n: int, sort_keys: Sequence[str], name: str = "position"
+    df: DataFrame, n: int, sort_keys: Sequence[Column], name: str = "position"
 ) -> DataFrame:
-    """The `n` rows that come first by ascending SQL expressions, numbered from 1.
+    """The `n` rows that come first by ascending `sort_keys`, numbered from 1.
 
     Each partition keeps its own first `n`, so the table is never sorted.
     """
-    keys = ", ".join(f"{key} AS _key{i}" for i, key in enumerate(sort_keys))
+    keys = (key.alias(f"_key{i}") for i, key in enumerate(sort_keys))
+    entry = F.struct(*keys, F.struct(*map(quoted, df.columns)).alias("row"))
     return (
-        df.orderBy(*map(F.expr, sort_keys))
+        df.orderBy(*sort_keys)
         .limit(n)
-        .selectExpr(f"sort_array(collect_list(struct({keys}, struct(*) AS row))) AS rows")
-        .selectExpr("posexplode(rows.row) AS (i, row)")
-        .selectExpr(f"i + 1 AS {quoted(name)}", "row.*")
+        .agg(F.sort_array(F.collect_list(entry)).alias("rows"))
+        .select(F.posexplode("rows.row").alias("i", "row"))
+        .select((F.col("i") + 1).alias(name), "row.*")
     )
 
 
@@ -38,15 +39,12 @@ def preview_rows(
     With `by`, that many from each group. Spark trims every partition to `n` rows a group before
     the shuffle.
     """
-    keys = [quoted(order)] if seed is None else [
-        noise(seed, "sample", quoted(order)),
-        quoted(order),
-    ]
+    keys = [F.col(order)] if seed is None else [noise(seed, "sample", order), F.col(order)]
     if not by:
         return first_rows(df, n, keys)
-    position = F.row_number().over(Window.partitionBy(*by).orderBy(*map(F.expr, keys)))
+    position = F.row_number().over(Window.partitionBy(*by).orderBy(*keys))
     others = [name for name in df.columns if name not in by]
-    return df.select(*by, position.alias("position"), *others).where(f"position <= {int(n)}")
+    return df.select(*by, position.alias("position"), *others).where(F.col("position") <= n)
 
 
 def sample_link_table(
@@ -58,5 +56,5 @@ def sample_link_table(
     """
     size = n if pool.size and labels else 0
     draws = pool.slots.sparkSession.range(1, size + 1).toDF("draw_no")
-    choice = draw_choice(labels, seed, label, "draw_no") if labels else "string(NULL)"
-    return pool.draw(draws, key, seed, "draw_no").selectExpr("*", f"{choice} AS {quoted(label)}")
+    choice = draw_choice(labels, seed, label, "draw_no") if labels else F.lit(None).cast("string")
+    return pool.draw(draws, key, seed, "draw_no").withColumn(label, choice)

@@ -8,14 +8,14 @@ the held slots as the group's columns and `slot`, each once.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.draws import draw_below
-from wardbook.functions.syntax import quoted
-from wardbook.operators.ordering import total_before
-from wardbook.operators.shape import union_all, with_sql
+from wardbook.functions.values import quotient
+from wardbook.operators.ordering import totals_before
 from wardbook.session import shuffle_partitions
 from wardbook.sources.scratch import materialize_measuring
 
@@ -32,37 +32,38 @@ def nth_free_slot(requests: DataFrame, taken: DataFrame, by: Sequence[str]) -> D
     tells how many free slots precede each block. The free slots are then spelled out block by
     block, on all cores, and only as far as the requests reach.
     """
-    group = [quoted(name) for name in by]
-    held = taken.selectExpr(*group, f"slot DIV {BLOCK} * {BLOCK} AS start", "slot")
-    counts = (
-        held.unionByName(requests.selectExpr(*group, "0L AS start", "bigint(NULL) AS slot"))
-        .groupBy(*by, "start")
-        .agg(F.expr("count(slot) AS n"), F.expr("count(*) AS needed"))
-    )
-    in_order = f"OVER (PARTITION BY {', '.join(group)} ORDER BY start)"
+    start, stop = F.col("start"), F.col("stop")
+    held = taken.select(*by, (quotient(F.col("slot"), BLOCK) * BLOCK).alias("start"), "slot")
+    wanted = requests.select(*by, F.lit(0).cast("bigint").alias("start"))
+    in_order = Window.partitionBy(*by).orderBy("start")
     # A span runs from a block with taken slots up to the next one, and may be long.
-    spans = counts.selectExpr(
-        "*",
-        f"sum(n) {in_order} AS held_so_far",
-        f"least(sum(needed) {in_order}, lead(start) {in_order}) AS stop",
-    )
-    blocks = spans.where("stop > start + n").selectExpr(
-        *group, "held_so_far", "stop", f"explode(sequence(start, stop - 1, {BLOCK}L)) AS start"
+    spans = (
+        held.unionByName(wanted, allowMissingColumns=True)
+        .groupBy(*by, "start")
+        .agg(F.count("slot").alias("n"), F.count("*").alias("needed"))
+        .select(
+            "*",
+            F.sum("n").over(in_order).alias("held_so_far"),
+            F.least(F.sum("needed").over(in_order), F.lead("start").over(in_order)).alias("stop"),
+        )
     )
-    unheld = f"array_except(sequence(start, least(start + {BLOCK}, stop) - 1), held)"
+    block_start = F.explode(F.sequence(start, stop - 1, F.lit(BLOCK))).alias("start")
+    blocks = spans.where(stop > start + F.col("n")).select(*by, "held_so_far", "stop", block_start)
+    unheld = F.array_except(F.sequence(start, F.least(start + BLOCK, stop) - 1), "held")
+    free_before = start - F.col("held_so_far") + F.size("held")
     free = (
-        union_all([blocks, held])
+        blocks.unionByName(held, allowMissingColumns=True)
         .repartition(shuffle_partitions(requests.sparkSession), *by, "start")
         .groupBy(*by, "start")
         .agg(
-            F.expr("collect_list(slot) AS held"),
-            F.expr("max(held_so_far) AS held_so_far"),
-            F.expr("max(stop) AS stop"),
+            F.collect_list("slot").alias("held"),
+            F.max("held_so_far").alias("held_so_far"),
+            F.max("stop").alias("stop"),
         )
-        .where("stop IS NOT NULL")
-        .selectExpr(*group, "start - held_so_far + size(held) AS before", f"{unheld} AS unheld")
-        .selectExpr(*group, "before", "posexplode(unheld) AS (i, slot)")
-        .selectExpr(*group, "before + i AS nth", "slot")
+        .where(stop.isNotNull())
+        .select(*by, free_before.alias("before"), unheld.alias("unheld"))
+        .select(*by, "before", F.posexplode("unheld").alias("i", "slot"))
+        .select(*by, (F.col("before") + F.col("i")).alias("nth"), "slot")
     )
     # The size of an exploded frame is estimated far too low, so it must not be broadcast on trust.
     return requests.join(free.hint("merge"), [*by, "nth"])
@@ -92,22 +93,22 @@ def draw_free_slots(
         drawn, counts = materialize_measuring(
             _draw_once(waiting, taken, by, order, capacity, seed, f"{tag} {len(served)}"),
             "draws",
-            served="count(slot)",
-            waiting="count_if(slot IS NULL)",
+            served=F.count("slot"),
+            waiting=F.count_if(F.col("slot").isNull()),
         )
-        served.append(drawn.where("slot IS NOT NULL"))
+        served.append(drawn.where(F.col("slot").isNotNull()))
         if not counts["waiting"]:
-            return union_all(served), 0
-        waiting = drawn.where("slot IS NULL").select(*columns)
+            return reduce(DataFrame.unionByName, served), 0
+        waiting = drawn.where(F.col("slot").isNull()).select(*columns)
         taken = taken.unionByName(served[-1].drop(order))
         if counts["waiting"] > counts["served"]:
             break
     rest, counts = materialize_measuring(
         _count_out(waiting, taken, by, order, capacity, seed, tag),
         "leftovers",
-        unserved="count_if(slot IS NULL)",
+        unserved=F.count_if(F.col("slot").isNull()),
     )
-    return union_all([*served, rest]), counts["unserved"]
+    return reduce(DataFrame.unionByName, [*served, rest]), counts["unserved"]
 
 
 def _draw_once(
@@ -120,16 +121,15 @@ def _draw_once(
     tag: str,
 ) -> DataFrame:
     """A free slot goes to its earliest draw, and a request keeps the first draw that it won."""
-    row = quoted(order)
-    draws = ", ".join(draw_below(capacity, seed, f"{tag} {i}", row) for i in range(DRAWS_PER_PASS))
+    draws = (draw_below(capacity, seed, f"{tag} {i}", order) for i in range(DRAWS_PER_PASS))
     won = (
-        waiting.selectExpr("*", f"posexplode(array({draws})) AS (draw, slot)")
+        waiting.select("*", F.posexplode(F.array(*draws)).alias("draw", "slot"))
         .groupBy(*by, "slot")
-        .agg(F.expr(f"min(struct(draw, {row})) AS winner"))
+        .agg(F.min(F.struct("draw", order)).alias("winner"))
         .join(taken, [*by, "slot"], "left_anti")
         .select("winner.*", "slot")
         .groupBy(order)
-        .agg(F.expr("min_by(slot, draw) AS slot"))
+        .agg(F.min_by("slot", "draw").alias("slot"))
     )
     return waiting.join(won, order, "left")
 
@@ -144,8 +144,11 @@ def _count_out(
     tag: str,
 ) -> DataFrame:
     """Hands out a group's free slots in source order, going on from a random place."""
-    start = draw_below(capacity, seed, tag, ", ".join(map(quoted, by)))
-    queue = total_before(waiting, by, order, "1", "nth")
-    rotated = with_sql(taken, {"slot": f"pmod(slot - {start}, {capacity})"})
-    slot = f"IF(slot < {capacity}, pmod(slot + {start}, {capacity}), NULL)"
-    return with_sql(nth_free_slot(queue, rotated, by), {"slot": slot}).drop("nth")
+    slot, size, start = F.col("slot"), F.lit(capacity), draw_below(capacity, seed, tag, *by)
+    queue = totals_before(waiting, by, order, {"nth": F.lit(1)})
+    rotated = taken.withColumn("slot", F.pmod(slot - start, size))
+    return (
+        nth_free_slot(queue, rotated, by)
+        .withColumn("slot", F.when(slot < size, F.pmod(slot + start, size)))
+        .drop("nth")
+    )

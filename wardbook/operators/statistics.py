@@ -1,4 +1,4 @@
-"""Exact distributions and fits. No group's values are ever gathered in one place."""
+"""Exact distributions, fits and gap-free series. No group's values are gathered in one place."""
 
 from __future__ import annotations
 
@@ -7,18 +7,16 @@ from decimal import Decimal
 from itertools import count
 from math import floor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.functions.measures import percent
-from wardbook.functions.syntax import quoted
+from wardbook.functions.values import period_start
 from wardbook.operators.clean import drop_missing
 from wardbook.operators.joins import lookup_join
 from wardbook.operators.ordering import order_ranges, totals_before
-from wardbook.operators.shape import with_sql
 from wardbook.sources.scratch import materialize_measuring
 
-_QUARTILES = {"q1": "0.25", "median": "0.5", "q3": "0.75"}
+_QUARTILES = {"q1": Decimal("0.25"), "median": Decimal("0.5"), "q3": Decimal("0.75")}
 
 # Two predictors count as one if 1 - r^2 between them is below this, which is rounding noise.
 _COLLINEAR = 1e-14
@@ -29,8 +27,9 @@ def with_share(totals: DataFrame, value: str, name: str = "pct") -> DataFrame:
 
     The totals are computed once and stored. A subquery for their sum could run their plan again.
     """
-    rows, found = materialize_measuring(totals, "totals", whole=f"double(sum({quoted(value)}))")
-    return with_sql(rows, {name: percent(quoted(value), f"{found['whole'] or 0.0!r}D")})
+    rows, found = materialize_measuring(totals, "totals", whole=F.sum(value).cast("double"))
+    whole = F.lit(found["whole"] or 0.0)
+    return rows.withColumn(name, F.try_divide(100 * F.col(value).cast("double"), whole))
 
 
 def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
@@ -39,29 +38,31 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     Rows with a null group or value are left out. Spark's exact `percentile` holds a group's values
     in one task; here each distinct value learns its rank from a distributed running total.
     """
-    rows = drop_missing(df, [group, value]).selectExpr(quoted(group), f"{quoted(value)} AS x")
-    counts = rows.groupBy(group, "x").agg(F.expr("count(*) AS n"))
-    counts, found = materialize_measuring(counts, "values", rows="count(*)")
+    x, n, below = F.col("x"), F.col("n"), F.col("below")
+    rows = drop_missing(df, [group, value]).select(group, F.col(value).alias("x"))
+    counts = rows.groupBy(group, "x").agg(F.count("*").alias("n"))
+    counts, found = materialize_measuring(counts, "values", rows=F.count("*"))
     ranges = order_ranges(counts, "x", found["rows"])
 
-    def quantile(name: str, share: str):
+    def quantile(name: str, share: Decimal) -> Column:
         # A value's weight falls from 1 to 0 as the wanted position moves one place off its ranks.
-        position = f"(size - 1) * {share}"
-        distance = f"greatest(below - {position}, {position} - (below + n - 1), 0)"
-        return F.expr(f"sum(x * CAST(greatest(1 - {distance}, 0) AS decimal(3,2))) AS {name}")
+        position = (F.col("size") - 1) * F.lit(share)
+        distance = F.greatest(below - position, position - (below + n - 1), F.lit(0))
+        return F.sum(x * F.greatest(1 - distance, F.lit(0)).cast("decimal(3,2)")).alias(name)
 
-    ranked = totals_before(counts, [group], "x", {"below": "n"}, ranges, wholes={"size": "below"})
+    ranked = totals_before(counts, [group], "x", {"below": n}, ranges, wholes={"size": "below"})
     quartiles = ranked.groupBy(group).agg(*(quantile(*item) for item in _QUARTILES.items()))
-    inside = "x BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)"
+    reach = F.lit(Decimal("1.5")) * (F.col("q3") - F.col("q1"))
+    is_inside = x.between(F.col("q1") - reach, F.col("q3") + reach)
     return (
         lookup_join(counts, quartiles, group)
         .groupBy(group)
         .agg(
-            F.expr("sum(n) AS count"),
-            *(F.expr(f"double(max({name})) AS {name}") for name in _QUARTILES),
-            F.expr(f"min(IF({inside}, x, NULL)) AS whisker_low"),
-            F.expr(f"max(IF({inside}, x, NULL)) AS whisker_high"),
-            F.expr(f"sum(IF({inside}, 0, n)) AS outliers"),
+            F.sum(n).alias("count"),
+            *(F.max(name).cast("double").alias(name) for name in _QUARTILES),
+            F.min(F.when(is_inside, x)).alias("whisker_low"),
+            F.max(F.when(is_inside, x)).alias("whisker_high"),
+            F.sum(F.when(is_inside, 0).otherwise(n)).alias("outliers"),
         )
     )
 
@@ -85,16 +86,17 @@ def grouped_histogram(
 
     All groups share the bins. Their width is chosen by `bin_width` unless it is given.
     """
-    x = quoted(value)
-    counts = drop_missing(df, [value]).selectExpr(*map(quoted, groups), x, "1L AS _n")
+    x = F.col(value)
+    counts = drop_missing(df, [value]).select(*groups, x, F.lit(1).alias("_n"))
     if width is None:
-        distinct = counts.groupBy(*groups, value).agg(F.expr("sum(_n) AS _n"))
-        counts, span = materialize_measuring(distinct, "values", low=f"min({x})", high=f"max({x})")
+        distinct = counts.groupBy(*groups, x).agg(F.sum("_n").alias("_n"))
+        counts, span = materialize_measuring(distinct, "values", low=F.min(x), high=F.max(x))
         width = bin_width(span["low"] or 0, span["high"] or 0, max_bins)
+    step = F.lit(width)
     return (
-        counts.groupBy(*groups, F.expr(f"floor({x} / {width}) * {width} AS bin_start"))
-        .agg(F.expr("sum(_n) AS count"))
-        .selectExpr(*map(quoted, groups), "bin_start", f"bin_start + {width} AS bin_end", "count")
+        counts.groupBy(*groups, (F.floor(x / step) * step).alias("bin_start"))
+        .agg(F.sum("_n").alias("count"))
+        .select(*groups, "bin_start", (F.col("bin_start") + step).alias("bin_end"), "count")
     )
 
 
@@ -103,11 +105,11 @@ def correlation(df: DataFrame, first: str, second: str) -> DataFrame:
 
     It is null if either column is constant, where Spark's `corr` would raise or return noise.
     """
-    x, y = quoted(first), quoted(second)
-    varies = f"min({x}) < max({x}) AND min({y}) < max({y})"
-    pearson = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
-    return drop_missing(df, [first, second]).selectExpr(
-        "count(*) AS count", f"IF({varies}, greatest(-1, least(1, {pearson})), NULL) AS correlation"
+    varies = (F.min(first) < F.max(first)) & (F.min(second) < F.max(second))
+    pearson = F.try_divide(F.covar_pop(first, second), F.stddev_pop(first) * F.stddev_pop(second))
+    return drop_missing(df, [first, second]).agg(
+        F.count("*").alias("count"),
+        F.when(varies, F.greatest(F.lit(-1), F.least(F.lit(1), pearson))).alias("correlation"),
     )
 
 
@@ -120,38 +122,38 @@ def fit_plane(df: DataFrame, group: str, target: str, first: str, second: str) -
     """
     named = {"x": first, "z": second, "y": target}
     pairs = ("xx", "zz", "yy", "xz", "xy", "zy")
-    hundredths = (f"CAST({quoted(c)} * 100.0 AS decimal(14,0)) AS {v}" for v, c in named.items())
+    n, x, z, y, xx, zz, yy, xz, xy, zy = map(F.col, ("n", *named, *pairs))
+    hundredths = (
+        (F.col(column) * F.lit(Decimal(100))).cast("decimal(14,0)").alias(letter)
+        for letter, column in named.items()
+    )
     sums = (
         drop_missing(df, list(named.values()))
-        .selectExpr(quoted(group), *hundredths)
+        .select(group, *hundredths)
         .groupBy(group)
         .agg(
-            F.expr("count(*) AS n"),
-            *(F.expr(f"sum({v}) AS {v}") for v in named),
-            *(F.expr(f"sum({a} * {b}) AS {a}{b}") for a, b in pairs),
+            F.count("*").alias("n"),
+            *(F.sum(letter).alias(letter) for letter in named),
+            *(F.sum(F.col(a) * F.col(b)).alias(a + b) for a, b in pairs),
         )
     )
 
-    def centred(a: str, b: str) -> str:
-        exact = f"try_subtract(try_multiply({a}{b}, n), try_multiply({a}, {b}))"
-        beyond_38_digits = f"double({a}{b}) * n - double({a}) * double({b})"
-        return f"coalesce(double({exact}), {beyond_38_digits}) AS {a}{b}"
-
-    solvable = f"n >= 4 AND xx * zz - xz * xz > {_COLLINEAR} * xx * zz"
-    return (
-        sums.selectExpr(quoted(group), "n", *named, *(centred(a, b) for a, b in pairs))
-        .selectExpr("*", f"IF({solvable}, xx * zz - xz * xz, NULL) AS det")
-        .selectExpr(
-            "*", "(xy * zz - zy * xz) / det AS slope1", "(zy * xx - xy * xz) / det AS slope2"
-        )
-        .selectExpr(
-            quoted(group),
-            "n AS count",
-            "(y - slope1 * x - slope2 * z) / n / 100 AS intercept",
-            "slope1",
-            "slope2",
-            "try_divide(slope1 * xy + slope2 * zy, yy) AS r2",
-        )
+    def centred(a: str, b: str) -> Column:
+        exact = F.try_subtract(F.try_multiply(a + b, n), F.try_multiply(a, b))
+        products, left, right = (F.col(name).cast("double") for name in (a + b, a, b))
+        beyond_38_digits = products * n - left * right
+        return F.coalesce(exact.cast("double"), beyond_38_digits).alias(a + b)
+
+    determinant = xx * zz - xz * xz
+    determinant = F.when((n >= 4) & (determinant > _COLLINEAR * xx * zz), determinant)
+    slope1, slope2 = (xy * zz - zy * xz) / determinant, (zy * xx - xy * xz) / determinant
+    return sums.select(group, n, *named, *(centred(a, b) for a, b in pairs)).select(
+        group,
+        n.alias("count"),
+        ((y - slope1 * x - slope2 * z) / n / 100).alias("intercept"),
+        slope1.alias("slope1"),
+        slope2.alias("slope2"),
+        F.try_divide(slope1 * xy + slope2 * zy, yy).alias("r2"),
     )
 
 
@@ -161,8 +163,38 @@ def rank_by_count(df: DataFrame, group: str, tally: str, name: str) -> DataFrame
     Only a group's distinct tallies are ranked. If they count N things between them, there are at
     most about the square root of 2N, so a huge group still makes a small window.
     """
-    keyed = df.selectExpr("*", f"struct({quoted(group)} AS g, {quoted(tally)} AS t) AS _level")
-    above = "sum(n) OVER (PARTITION BY _level.g ORDER BY _level.t DESC) - n"
-    levels = keyed.groupBy("_level").agg(F.expr("count(*) AS n"))
-    ranks = levels.selectExpr("_level", f"int({above} + 1) AS {quoted(name)}")
+    keyed = df.withColumn("_level", F.struct(F.col(group).alias("g"), F.col(tally).alias("t")))
+    downwards = Window.partitionBy("_level.g").orderBy(F.desc("_level.t"))
+    above = F.sum("count").over(downwards) - F.col("count")
+    ranks = keyed.groupBy("_level").count().select("_level", (above + 1).cast("int").alias(name))
     return lookup_join(keyed, ranks, "_level").drop("_level")
+
+
+def _resample(df: DataFrame, time: str, grain: str, measure: Column) -> DataFrame:
+    """`period` and `value` for every period from the first to the last, with 0 in the gaps.
+
+    The rows are aggregated first, so everything after that is bounded by the calendar.
+    """
+    period = period_start(F.col(time), grain).alias("period")
+    series = df.where(F.col(time).isNotNull()).groupBy(period).agg(measure.alias("value"))
+    # Taking the ends from whole rows lets both uses of the series share one computation.
+    point = F.struct("period", "value")
+    ends = series.agg(F.min(point).alias("first"), F.max(point).alias("last"))
+    step = F.make_ym_interval(months=F.lit(1)) if grain == "month" else F.make_dt_interval(F.lit(1))
+    calendar = ends.select(
+        F.explode(F.sequence("first.period", "last.period", step)).alias("period"),
+        F.lit(0).alias("value"),
+    )
+    return series.unionByName(calendar).groupBy("period").agg(F.sum("value").alias("value"))
+
+
+def resample_monthly_sum(df: DataFrame, time: str, value: str) -> DataFrame:
+    """The sum of `value` per `month_end`. Rows without a time are left out."""
+    series = _resample(df, time, "month", F.sum(value))
+    return series.select(F.last_day("period").alias("month_end"), F.col("value").alias(value))
+
+
+def resample_daily_count(df: DataFrame, time: str) -> DataFrame:
+    """The `count` of rows per day, which keeps the name of the time column."""
+    series = _resample(df, time, "day", F.count("*"))
+    return series.select(F.col("period").alias(time), F.col("value").alias("count"))

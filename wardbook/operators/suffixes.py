@@ -11,15 +11,14 @@ Once the standing claims are known, the n-th row of a family takes the n-th uncl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.functions.syntax import quoted
+from wardbook.functions.values import all_present, quotient
 from wardbook.model import ROW
 from wardbook.operators import slots
 from wardbook.operators.joins import spread_join
-from wardbook.operators.ordering import order_ranges, total_before
-from wardbook.operators.shape import union_all
+from wardbook.operators.ordering import order_ranges, totals_before
 from wardbook.sources.scratch import materialize_measuring
 
 _FAMILY = ["_parent", "_family"]
@@ -32,7 +31,7 @@ def suffix_duplicates(
     parent_column: str,
     name_column: str,
     order: str = ROW,
-    ranges: str | None = None,
+    ranges: Column | None = None,
 ) -> DataFrame:
     """Appends `_1`, `_2`, ... to each name that its parent has stored or gave to an earlier row.
 
@@ -40,45 +39,49 @@ def suffix_duplicates(
     `X, X_1, X_1_1`. Names compare exactly. A row without a parent or a name gets a null name.
     `ranges` may bring `order_ranges` of a frame that is cheaper to scan than `df`.
     """
+    slot, family = F.col("slot"), F.col("_family")
     entries = _entries(df, parent_column, name_column)
-    ranges = ranges or order_ranges(df, order)
-    is_contested = "slot > 0 AND nth > 0"
-    has_forerunner = f"slot >= {slots.BLOCK} OR _family RLIKE r'{_SUFFIX}'"
+    ranges = order_ranges(df, order) if ranges is None else ranges
+    is_contested = (slot > 0) & (F.col("nth") > 0)
+    has_forerunner = (slot >= slots.BLOCK) | family.rlike(_SUFFIX)
     queued, found = materialize_measuring(
-        total_before(entries, _FAMILY, order, "IF(slot = 0, 1, 0)", "nth", ranges),
+        totals_before(entries, _FAMILY, order, {"nth": slot == 0}, ranges),
         "names",
-        contested=f"count_if({is_contested})",
-        chained=f"count_if({is_contested} AND ({has_forerunner}))",
+        contested=F.count_if(is_contested),
+        chained=F.count_if(is_contested & has_forerunner),
     )
     stored = _entries(existing.select(parent_column, name_column), parent_column, name_column)
-    rows = queued.where("slot = 0").drop("slot")
+    rows = queued.where(slot == 0).drop("slot")
     # Only the stored names of arriving families matter, and they are often few.
     stored = spread_join(stored, rows.select(_FAMILY).distinct(), _FAMILY, "left_semi")
     claims = (
-        queued.where("slot > 0")
+        queued.where(slot > 0)
         .select(*_FAMILY, "slot", "nth")
-        .unionByName(stored.selectExpr(*_FAMILY, "slot", "0L AS nth"))
+        .unionByName(stored.select(*_FAMILY, "slot", F.lit(0).alias("nth")))
         .groupBy(*_FAMILY, "slot")
         .agg(F.min("nth").alias("ahead"))
     )
     standing = _standing(claims, found["chained"] > 0) if found["contested"] else claims
 
-    is_named = "_parent IS NOT NULL AND _family IS NOT NULL"
-    placed = slots.nth_free_slot(rows.where(is_named), standing, _FAMILY)
-    name = F.expr("IF(slot = 0, _family, concat(_family, '_', slot))")
-    everything = union_all([placed, rows.where(f"NOT ({is_named})")])
-    return everything.withColumn(name_column, name).select(*df.columns)
+    is_named = all_present(_FAMILY)
+    name = F.when(slot == 0, family).otherwise(F.concat(family, F.lit("_"), slot))
+    return (
+        slots.nth_free_slot(rows.where(is_named), standing, _FAMILY)
+        .unionByName(rows.where(~is_named), allowMissingColumns=True)
+        .withColumn(name_column, name)
+        .select(*df.columns)
+    )
 
 
 def _entries(df: DataFrame, parent_column: str, name_column: str) -> DataFrame:
     """Each row as slot 0 of its own family and, if named `X_k`, also as slot k of family `X`."""
-    name = quoted(name_column)
-    digits = f"substring_index({name}, '_', -1)"
-    own = f"struct({name} AS _family, 0L AS slot)"
-    stem = f"left({name}, length({name}) - length({digits}) - 1)"
-    claim = f"struct({stem} AS _family, bigint({digits}) AS slot)"
-    both = f"IF({name} RLIKE r'{_SUFFIX}', array({own}, {claim}), array({own}))"
-    return df.selectExpr("*", f"{quoted(parent_column)} AS _parent", f"inline({both})")
+    name = F.col(name_column)
+    digits = F.substring_index(name, "_", -1)
+    stem = F.left(name, F.length(name) - F.length(digits) - 1)
+    own = F.struct(name.alias("_family"), F.lit(0).cast("bigint").alias("slot"))
+    claim = F.struct(stem.alias("_family"), digits.cast("bigint").alias("slot"))
+    both = F.when(name.rlike(_SUFFIX), F.array(own, claim)).otherwise(F.array(own))
+    return df.select("*", F.col(parent_column).alias("_parent"), F.inline(both))
 
 
 def _standing(claims: DataFrame, is_chained: bool) -> DataFrame:
@@ -89,47 +92,65 @@ def _standing(claims: DataFrame, is_chained: bool) -> DataFrame:
     the last. The dependencies have no cycle, so the passes end at the one consistent answer.
     """
     blocks = _settle_blocks(claims, claims.limit(0).drop("ahead"), is_chained)
+    has_changed = F.bool_or(F.col("overtaken") != F.col("assumed"))
     while is_chained:
-        blocks, found = materialize_measuring(blocks, "claims", changed="any(overtaken != assumed)")
+        blocks, found = materialize_measuring(blocks, "claims", changed=has_changed)
         if not found["changed"]:
             break
-        overtaken = blocks.selectExpr(*_FAMILY, "explode(overtaken) AS slot")
+        overtaken = blocks.select(*_FAMILY, F.explode("overtaken").alias("slot"))
         blocks = _settle_blocks(claims, overtaken, is_chained)
-    fell = "array_contains(overtaken, claimed)"
-    return blocks.selectExpr(*_FAMILY, "overtaken", "explode(given) AS claimed").selectExpr(
+    family, claimed = F.col("_family"), F.col("claimed")
+    fell = F.array_contains("overtaken", claimed)
+    return blocks.select(*_FAMILY, "overtaken", F.explode("given").alias("claimed")).select(
         "_parent",
-        f"IF({fell}, concat(_family, '_', claimed), _family) AS _family",
-        f"IF({fell}, 0, claimed) AS slot",
+        F.when(fell, F.concat(family, F.lit("_"), claimed)).otherwise(family).alias("_family"),
+        F.when(fell, 0).otherwise(claimed).alias("slot"),
     )
 
 
 def _settle_blocks(claims: DataFrame, assumed: DataFrame, is_chained: bool) -> DataFrame:
     """Per block, the `given` claims and those `overtaken` if the `assumed` ones are elsewhere."""
+    slot, ahead = F.col("slot"), F.col("ahead")
     # An overtaken name is as good as stored for the family that it names.
-    lost_names = assumed.selectExpr(
-        "_parent", "concat(_family, '_', slot) AS _family", "0L AS slot", "-1L AS ahead"
+    lost_names = assumed.select(
+        "_parent",
+        F.concat("_family", F.lit("_"), slot).alias("_family"),
+        F.lit(0).alias("slot"),
+        F.lit(-1).alias("ahead"),
     )
     # `ahead` tells the three kinds of mark apart: 0 or more, -1 and null.
-    marks = union_all([claims, lost_names, assumed])
-    marks = marks.selectExpr("*", f"slot DIV {slots.BLOCK} AS block")
-    held_before = "sum(held) OVER (PARTITION BY _parent, _family ORDER BY block) - held"
+    marks = (
+        claims.unionByName(lost_names)
+        .unionByName(assumed, allowMissingColumns=True)
+        .withColumn("block", quotient(slot, slots.BLOCK))
+    )
+    held_before = F.sum("held").over(Window.partitionBy(*_FAMILY).orderBy("block")) - F.col("held")
     carried = (
         marks.groupBy(*_FAMILY, "block")
-        .agg(F.expr("sum(IF(ahead IS NULL, -1, 1)) AS held"))
-        .selectExpr(*_FAMILY, "block", f"{held_before} AS before")
+        .agg(F.sum(F.when(ahead.isNull(), -1).otherwise(1)).alias("held"))
+        .select(*_FAMILY, "block", held_before.alias("before"))
     )
+    claim = F.when(ahead.isNotNull(), F.struct(slot, ahead))
     blocks = (
-        union_all([marks, carried if is_chained else carried.limit(0)])
+        marks.unionByName(carried if is_chained else carried.limit(0), allowMissingColumns=True)
         .groupBy(*_FAMILY, "block")
         .agg(
-            F.expr("sort_array(collect_list(IF(ahead IS NULL, NULL, (slot, ahead)))) AS claims"),
-            F.expr("sort_array(collect_list(IF(ahead IS NULL, slot, NULL))) AS assumed"),
-            F.expr("collect_list(IF(ahead >= 0, slot, NULL)) AS given"),
-            F.expr("coalesce(max(before), 0) AS before"),
+            F.sort_array(F.collect_list(claim)).alias("claims"),
+            F.sort_array(F.collect_list(F.when(ahead.isNull(), slot))).alias("assumed"),
+            F.collect_list(F.when(ahead >= 0, slot)).alias("given"),
+            F.coalesce(F.max("before"), F.lit(0)).alias("before"),
         )
     )
-    # A claim falls if more rows are ahead of it than there are unclaimed slots below it.
-    surplus = "transform(claims, (c, i) -> (c.slot AS slot, c.ahead - c.slot + before + i AS n))"
-    step = "(fallen, c) -> IF(c.n > size(fallen), array_append(fallen, c.slot), fallen)"
-    overtaken = f"aggregate({surplus}, CAST(array() AS array<bigint>), {step})"
-    return blocks.selectExpr(*_FAMILY, "given", "assumed", f"{overtaken} AS overtaken")
+
+    def with_surplus(claim: Column, index: Column) -> Column:
+        surplus = claim["ahead"] - claim["slot"] + F.col("before") + index
+        return F.struct(claim["slot"].alias("slot"), surplus.alias("surplus"))
+
+    def settle(fallen: Column, claim: Column) -> Column:
+        """A claim falls if more rows are ahead of it than there are unclaimed slots below it."""
+        falls = claim["surplus"] > F.size(fallen)
+        return F.when(falls, F.array_append(fallen, claim["slot"])).otherwise(fallen)
+
+    nothing = F.array().cast("array<bigint>")
+    overtaken = F.aggregate(F.transform("claims", with_surplus), nothing, settle)
+    return blocks.select(*_FAMILY, "given", "assumed", overtaken.alias("overtaken"))

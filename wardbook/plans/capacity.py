@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardbook.functions.periods import epoch_seconds
-from wardbook.functions.syntax import stacked
-from wardbook.functions.text import trimmed
-from wardbook.model import BOOKINGS, DOCTOR_DEPARTMENTS
+from wardbook.functions.values import epoch_seconds, quotient, trimmed
+from wardbook.model import BOOKINGS, DOCTOR_DEPARTMENTS, TIME
 from wardbook.operators.joins import spread_join
 from wardbook.operators.ordering import totals_before
 from wardbook.plans.hospital import Hospital, valid_events
@@ -29,20 +27,20 @@ _HOURS = rf"\A{_CLOCK} ?- ?{_CLOCK}\z"
 def _opening_slots(departments: DataFrame, slot_minutes: int) -> DataFrame:
     """Adds `opens`, the first slot of a working day, and `slots`, how many follow from there."""
 
-    def minute(first_group: int) -> str:
-        hour, minutes, half = (
-            f"regexp_extract(hours, r'{_HOURS}', {first_group + i})" for i in range(3)
-        )
-        return f"(int({hour}) % 12 + IF({half} = 'P', 12, 0)) * 60 + int('0' || {minutes})"
+    def minute(first_group: int) -> Column:
+        hour, minutes, half = (F.regexp_extract("hours", _HOURS, first_group + i) for i in range(3))
+        hours = hour.cast("int") % 12 + F.when(half == "P", 12).otherwise(0)
+        return hours * 60 + F.concat(F.lit("0"), minutes).cast("int")
 
-    given = f"upper({trimmed('working_hours')})"
-    length = f"pmod(closing - opening - 1, {MINUTES_PER_DAY}) + 1"
+    given, opening = F.upper(trimmed("working_hours")), F.col("opening")
+    length = F.pmod(F.col("closing") - opening - 1, F.lit(MINUTES_PER_DAY)) + 1
+    slots = quotient(opening + length, slot_minutes) - F.col("opens")
     return (
-        departments.selectExpr("*", f"({given} RLIKE r'{_HOURS}') IS NOT TRUE AS hours_assumed")
-        .selectExpr("*", f"IF(hours_assumed, '{USUAL_HOURS}', {given}) AS hours")
-        .selectExpr("*", f"{minute(1)} AS opening", f"{minute(4)} AS closing")
-        .selectExpr("*", f"ceil(opening / {slot_minutes}) AS opens")
-        .selectExpr("*", f"greatest((opening + {length}) DIV {slot_minutes} - opens, 1) AS slots")
+        departments.withColumn("hours_assumed", ~given.rlike(_HOURS).eqNullSafe(True))
+        .withColumn("hours", F.when(F.col("hours_assumed"), USUAL_HOURS).otherwise(given))
+        .withColumns({"opening": minute(1), "closing": minute(4)})
+        .withColumn("opens", F.ceil(opening / slot_minutes))
+        .withColumn("slots", F.greatest(slots, F.lit(1)))
         .select("department_id", "department_name", "hours_assumed", "opens", "slots")
     )
 
@@ -63,18 +61,17 @@ def earliest_free_appointments(
     as_of = as_of or _start_of_diary(hospital)
     if as_of is None:
         return earliest_free_appointments(spark, source, datetime(2000, 1, 1)).limit(0)
-    slots = first_free_slots(hospital, as_of, slot_minutes)
-    scopes = [
-        "'assignment', doctor_id, department_id",
-        "'doctor', doctor_id, NULL",
-        "'department', NULL, department_id",
-    ]
-    rank = "(earliest_free, doctor_id, department_id) AS rank"
+    slots, scope = first_free_slots(hospital, as_of, slot_minutes), F.col("scope")
+    rank = F.struct("earliest_free", "doctor_id", "department_id")
     return (
-        slots.selectExpr("struct(*) AS slot", rank, stacked(scopes, "scope, doctor, department"))
-        .groupBy("scope", "doctor", "department")
-        .agg(F.expr("min_by(slot, rank) AS slot"))
-        .selectExpr("scope", "slot.*", f"TIMESTAMP_NTZ'{as_of}' AS as_of")
+        slots.withColumn("scope", F.explode(F.lit(["assignment", "doctor", "department"])))
+        .groupBy(
+            scope,
+            F.when(scope != "department", F.col("doctor_id")).alias("doctor"),
+            F.when(scope != "doctor", F.col("department_id")).alias("department"),
+        )
+        .agg(F.min_by(F.struct(*slots.columns), rank).alias("slot"))
+        .select(scope, "slot.*", F.lit(str(as_of)).cast(TIME).alias("as_of"))
     )
 
 
@@ -88,27 +85,28 @@ def first_free_slots(hospital: Hospital, as_of: datetime, slot_minutes: int) ->
         raise ValueError("slot_minutes must divide a day evenly")
     per_day, seconds = MINUTES_PER_DAY // slot_minutes, slot_minutes * 60
     # Slots are numbered from midnight of the day before, where a night shift may have begun.
-    origin = datetime.combine(as_of.date() - timedelta(days=1), time())
-    first_slot = -((origin - as_of) // timedelta(seconds=seconds))
+    midnight = datetime.combine(as_of.date() - timedelta(days=1), time())
+    origin = F.lit(str(midnight)).cast(TIME)
+    first_slot = F.lit(-((midnight - as_of) // timedelta(seconds=seconds)))
+    opens, slots = F.col("opens"), F.col("slots")
 
-    def open_before(slot: int | str) -> str:
-        since = f"({slot} - opens)"
-        return f"({since} DIV {per_day} * slots + least({since} % {per_day}, slots))"
+    def open_before(slot: Column) -> Column:
+        return quotient(slot - opens, per_day) * slots + F.least((slot - opens) % per_day, slots)
 
-    def slot_at(moment: str) -> str:
-        return f"timestampdiff(SECOND, TIMESTAMP_NTZ'{origin}', {moment}) / {seconds}"
+    def slot_at(moment: str) -> Column:
+        return F.timestamp_diff("SECOND", origin, moment) / seconds
 
     # With one row per doctor and first slot, even the busiest doctor's rows are few.
     booked = (
         hospital.bookings()
-        .selectExpr(
+        .select(
             "doctor_id",
-            f"greatest(floor({slot_at('starts_at')}), {first_slot}) AS first",
-            f"ceil({slot_at('ends_at')}) AS after",
+            F.greatest(F.floor(slot_at("starts_at")), first_slot).alias("first"),
+            F.ceil(slot_at("ends_at")).alias("after"),
         )
-        .where("after > first")
+        .where(F.col("after") > F.col("first"))
         .groupBy("doctor_id", "first")
-        .agg(F.expr("max(after) AS after"))
+        .agg(F.max("after").alias("after"))
     )
     departments = hospital.departments("department_name", "working_hours")
     hours = _opening_slots(departments, slot_minutes)
@@ -117,26 +115,26 @@ def first_free_slots(hospital: Hospital, as_of: datetime, slot_minutes: int) ->
     # Departments with the same hours share an answer. Counting only their open slots, it is where
     # the bookings so far reach when the next one first leaves a gap, or else where all of them do.
     rota, start = ["doctor_id", "opens", "slots"], open_before(first_slot)
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    reach = f"max(ends) OVER (PARTITION BY {', '.join(rota)} ORDER BY first {earlier})"
+    earlier = Window.partitionBy(*rota).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    first_gap = F.min(F.when(F.col("begins") > F.col("reach"), F.col("reach")))
     runs = (
         spread_join(booked, posts.select(*rota).distinct(), ["doctor_id"], "inner")
-        .selectExpr("*", f"{open_before('first')} - {start} AS begins")
-        .selectExpr("*", f"{open_before('after')} - {start} AS ends")
-        .selectExpr("*", f"coalesce({reach}, 0) AS reach")
+        .withColumn("begins", open_before(F.col("first")) - start)
+        .withColumn("ends", open_before(F.col("after")) - start)
+        .withColumn("reach", F.coalesce(F.max("ends").over(earlier), F.lit(0)))
         .groupBy(*rota)
-        .agg(F.expr("coalesce(min(IF(begins > reach, reach, NULL)), max(ends)) AS booked_ahead"))
+        .agg(F.coalesce(first_gap, F.max("ends")).alias("booked_ahead"))
     )
-    wait = f"INTERVAL {slot_minutes} MINUTE * (nth DIV slots * {per_day} + opens + nth % slots)"
+    nth = start + F.col("booked_ahead")
+    free_slot = quotient(nth, slots) * per_day + opens + nth % slots
     return (
         spread_join(posts, runs, rota, "left")
         .fillna({"booked_ahead": 0})
-        .selectExpr("*", f"{open_before(first_slot)} + booked_ahead AS nth")
-        .selectExpr(
+        .select(
             "doctor_id",
             "department_id",
             "department_name",
-            f"TIMESTAMP_NTZ'{origin}' + {wait} AS earliest_free",
+            F.timestamp_add("MINUTE", free_slot * slot_minutes, origin).alias("earliest_free"),
             "booked_ahead",
             "hours_assumed",
         )
@@ -145,7 +143,7 @@ def first_free_slots(hospital: Hospital, as_of: datetime, slot_minutes: int) ->
 
 def _start_of_diary(hospital: Hospital) -> datetime | None:
     bookings = valid_events(hospital.tables[BOOKINGS.name], BOOKINGS)
-    per_day = dict(bookings.groupBy(F.expr("date(starts_at)")).count().collect())
+    per_day = dict(bookings.groupBy(F.col("starts_at").cast("date")).count().collect())
     fullest = max(per_day.values(), default=0)
     busy = (datetime.combine(day, time()) for day, count in per_day.items() if 2 * count > fullest)
     return min(busy, default=None)
@@ -160,15 +158,19 @@ def double_bookings(spark: SparkSession, source: Source) -> DataFrame:
     """
     columns = "booking_id", "doctor_id", "department_id", "starts_at", "ends_at"
     bookings = Hospital(spark, source).bookings("department_id").select(*columns)
+    is_start = F.col("is_start")
+    second = epoch_seconds(F.when(is_start, F.col("starts_at")).otherwise(F.col("ends_at")))
     # Within a second, ends come before starts. The fraction only lets a crowded moment be split.
-    second = epoch_seconds("IF(is_start, starts_at, ends_at)")
-    moment = f"2 * {second} + int(is_start) + pmod(hash(booking_id), 4096) / 4096 AS moment"
-    events = materialize(bookings, "bookings")
-    events = events.selectExpr("*", "explode(array(true, false)) AS is_start")
-    weights = {"begun": "int(is_start)", "ended": "int(NOT is_start)"}
+    fraction = F.pmod(F.hash("booking_id"), F.lit(4096)) / 4096
+    events = (
+        materialize(bookings, "bookings")
+        .withColumn("is_start", F.explode(F.lit([True, False])))
+        .withColumn("moment", 2 * second + is_start.cast("int") + fraction)
+    )
+    clashes = F.sum(F.when(is_start, -F.col("ended")).otherwise(F.col("begun"))) - 1
     return (
-        totals_before(events.selectExpr("*", moment), ["doctor_id"], "moment", weights)
+        totals_before(events, ["doctor_id"], "moment", {"begun": is_start, "ended": ~is_start})
         .groupBy(*columns)
-        .agg(F.expr("sum(IF(is_start, -ended, begun)) - 1 AS clashes"))
-        .where("clashes > 0")
+        .agg(clashes.alias("clashes"))
+        .where(F.col("clashes") > 0)
     )

@@ -6,40 +6,184 @@ chart can also be called on its own, as in `top_diseases(wide, {"severity_level"
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from wardbook.functions.periods import month_key
-from wardbook.functions.syntax import stacked
+from wardbook.functions.values import month_key
 from wardbook.model import MONEY_TOTAL
-from wardbook.operators.clean import ALL
+from wardbook.operators.clean import ALL, is_selected, slice_by
 from wardbook.operators.dedup import distinct_values
-from wardbook.operators.panels import (
-    Chart,
-    Figures,
-    chart_data,
-    distinct_count,
-    mean_of,
-    most_common,
-    percent_with,
-    total_of,
-)
 from wardbook.operators.profile import table_shapes
-from wardbook.operators.shape import union_all
 from wardbook.plans.wide_table import dashboard_typed_table, read_wide_table, type_export
 from wardbook.session import concurrently
 from wardbook.sources.frames import report_frame
-from wardbook.sources.scratch import save_parquet
 from wardbook.sources.tables import Source
 
+Selection = Mapping[str, str | None]
+
+
+@dataclass(frozen=True)
+class Figure:
+    """A key figure of one column, described so that it can be rolled up from partial aggregates.
+
+    Its `kind` is one of:
+
+        distinct    the number of distinct non-null values
+        mode        the non-null value on most lines; a tie goes to the smallest
+        total       the sum as money: 0 if every value is null, and null if there are no lines
+        mean        the mean of the non-null values
+        percent     the percentage of all lines, nulls included, that have exactly `value`
+    """
+
+    kind: str
+    column: str
+    value: str | None = None
+
+    def parts(self) -> dict[str, Column]:
+        """The aggregates over lines that the figure needs, each of which may be summed."""
+        name = self.column
+        if self.kind in ("total", "mean"):
+            return {f"{name}_sum": F.sum(name), f"{name}_count": F.count(name)}
+        if self.kind == "percent":
+            hits = F.count_if(F.col(name) == self.value)
+            return {f"{name}_hits": hits, "all_lines": F.count("*")}
+        return {}
+
+    def rolled_up(self) -> Column:
+        """The figure over partial rows, which have `lines`, the parts and one row per value."""
+        name, value = self.column, F.col(f"{self.column}_value")
+        if self.kind == "distinct":
+            return F.count(value)
+        if self.kind == "mode":
+            ranked = F.struct((-F.col("lines")).alias("rank"), value.alias("value"))
+            return F.min(F.when(value.isNotNull(), ranked))["value"]
+        if self.kind == "total":
+            return F.sum(F.coalesce(f"{name}_sum", F.lit(0))).cast(MONEY_TOTAL)
+        if self.kind == "mean":
+            return F.try_divide(F.sum(f"{name}_sum").cast("double"), F.sum(f"{name}_count"))
+        return F.try_divide(100 * F.sum(f"{name}_hits"), F.sum("all_lines"))
+
+
+@dataclass(frozen=True)
+class Figures:
+    """Named key figures, at least one of which is a distinct count or a most common value."""
+
+    figures: Mapping[str, Figure]
+
+    def __call__(self, lines: DataFrame, selection: Selection | None = None) -> DataFrame:
+        """One row of figures for one selection, even if it matches nothing."""
+        return self.for_every_selection(slice_by(lines, selection or {}), filters=())
+
+    def for_every_selection(self, lines: DataFrame, filters: Sequence[str]) -> DataFrame:
+        """One row for each way of setting the filters, to a value or to `All`, that has lines.
+
+        Lines are aggregated before they are copied to the selections that they match. Distinct
+        counts and modes are rows of that aggregate, so no task holds a selection's set of values.
+        """
+        figures = self.figures.values()
+        counted = (figure.column for figure in figures if figure.kind in ("distinct", "mode"))
+        values = {f"{name}_value": F.col(name) for name in counted}
+        parts = {name: part for figure in figures for name, part in figure.parts().items()}
+        # Every grouping set covers all lines, so only the first carries the parts.
+        is_first_set = F.grouping(next(iter(values))) == 0
+        partial = (
+            lines.withColumns(values)
+            .groupingSets([[*filters, value] for value in values], *filters, *values)
+            .agg(
+                F.count("*").alias("lines"),
+                *(F.when(is_first_set, part).alias(name) for name, part in parts.items()),
+            )
+        )
+        for name in filters:
+            matches = F.when(F.col(name) != ALL, F.array(F.lit(ALL), name)).otherwise(F.lit([ALL]))
+            partial = partial.withColumn(name, F.explode(matches))
+        return (
+            partial.groupBy(*filters, *values)
+            .agg(*(F.sum(name).alias(name) for name in ("lines", *parts)))
+            .groupBy(*filters)
+            .agg(*(figure.rolled_up().alias(name) for name, figure in self.figures.items()))
+        )
+
+
+@dataclass(frozen=True)
+class Chart:
+    """One value per non-null entry of the column `label`, or per month of it if `monthly`.
+
+    The value is the number of lines, or else the `mean` or the `total` of a column. `shares` adds
+    each label's percentage, and `top` keeps only that many of the highest.
+    """
+
+    name: str
+    label: str
+    mean: str | None = None
+    total: str | None = None
+    shares: bool = False
+    top: int | None = None
+    monthly: bool = False
+
+    def __call__(self, lines: DataFrame, selection: Selection | None = None) -> DataFrame:
+        """This chart alone: counts come highest first, and other values in label order."""
+        points = chart_data(lines, [self], {"": selection or {}}).select("label", "value", "pct")
+        by_count = [] if self.mean or self.total else [F.desc("value")]
+        return points.orderBy(*by_count, "label")
+
+
+def chart_data(
+    lines: DataFrame, charts: Sequence[Chart], selections: Mapping[str, Selection]
+) -> DataFrame:
+    """`selection`, `chart`, `label`, `value` and `pct` of all charts under all named selections."""
+
+    def point(chart: Chart) -> Column:
+        label, measure = F.col(chart.label), chart.mean or chart.total
+        return F.struct(
+            F.lit(chart.name).alias("chart"),
+            (month_key(label) if chart.monthly else label).alias("label"),
+            (F.col(measure) if measure else F.lit(None)).alias("x"),
+        )
+
+    def value(chart: Chart) -> Column:
+        if chart.mean:
+            return F.try_divide(F.sum("x").cast("double"), F.count("x"))
+        return (F.coalesce(F.sum("x"), F.lit(0)) if chart.total else F.count("*")).cast("double")
+
+    name = F.col("chart")
+    matched = F.array(*(F.when(is_selected(chosen), key) for key, chosen in selections.items()))
+    values = (
+        lines.withColumn("selection", F.explode(matched))
+        .where(F.col("selection").isNotNull())
+        .select("selection", F.inline(F.array(*map(point, charts))))
+        .where(F.col("label").isNotNull())
+        .groupBy("selection", "chart", "label")
+        .agg(F.coalesce(*(F.when(name == c.name, value(c)) for c in charts)).alias("value"))
+    )
+
+    def together(some: Collection[str]) -> WindowSpec:
+        """The labels of each of these charts meet, and those of all others stay apart."""
+        return Window.partitionBy("selection", name, F.when(~name.isin(*some), F.col("label")))
+
+    if tops := {chart.name: chart.top for chart in charts if chart.top}:
+        own_top = F.coalesce(*(F.when(name == chart, top) for chart, top in tops.items()), F.lit(1))
+        rank = F.row_number().over(together(tops).orderBy(F.desc("value"), "label"))
+        # The constant bound lets Spark trim every partition to it before the shuffle.
+        is_shown = (F.col("rank") <= max(tops.values())) & (F.col("rank") <= own_top)
+        values = values.withColumn("rank", rank).where(is_shown).drop("rank")
+    share = F.lit(None).cast("double")
+    if pies := [chart.name for chart in charts if chart.shares]:
+        whole = F.sum("value").over(together(pies))
+        share = F.when(name.isin(*pies), F.try_divide(100 * F.col("value"), whole))
+    return values.withColumn("pct", share)
+
+
 overview_kpis = Figures(
     {
-        "employees": distinct_count("doctor_id"),
-        "avg_salary": mean_of("salary"),
-        "departments": distinct_count("department_name"),
-        "female_pct": percent_with("gender", "female"),
+        "employees": Figure("distinct", "doctor_id"),
+        "avg_salary": Figure("mean", "salary"),
+        "departments": Figure("distinct", "department_name"),
+        "female_pct": Figure("percent", "gender", "female"),
     }
 )
 rows_by_department = Chart("rows_by_department", "department_name")
@@ -48,10 +192,10 @@ avg_salary_by_department = Chart("avg_salary_by_department", "department_name",
 
 treatment_kpis = Figures(
     {
-        "patients": distinct_count("patient_id"),
-        "top_disease": most_common("disease_name"),
-        "avg_cost": mean_of("prescription_cost"),
-        "devices": distinct_count("equipment_name"),
+        "patients": Figure("distinct", "patient_id"),
+        "top_disease": Figure("mode", "disease_name"),
+        "avg_cost": Figure("mean", "prescription_cost"),
+        "devices": Figure("distinct", "equipment_name"),
     }
 )
 top_diseases = Chart("top_diseases", "disease_name", top=10)
@@ -60,15 +204,15 @@ avg_cost_by_disease = Chart("avg_cost_by_disease", "disease_name", mean="prescri
 
 finance_kpis = Figures(
     {
-        "total_revenue": total_of("amount", MONEY_TOTAL),
-        "avg_transaction": mean_of("amount"),
-        "completed_pct": percent_with("payment_status", "completed"),
-        "top_method": most_common("method"),
+        "total_revenue": Figure("total", "amount"),
+        "avg_transaction": Figure("mean", "amount"),
+        "completed_pct": Figure("percent", "payment_status", "completed"),
+        "top_method": Figure("mode", "method"),
     }
 )
 payment_status_distribution = Chart("status_distribution", "payment_status", shares=True)
 payment_method_distribution = Chart("method_distribution", "method", shares=True)
-revenue_by_month = Chart("revenue_by_month", month_key("payment_date"), total="amount")
+revenue_by_month = Chart("revenue_by_month", "payment_date", total="amount", monthly=True)
 
 
 @dataclass(frozen=True)
@@ -121,7 +265,7 @@ def dashboard_filter_options(spark: SparkSession, source: Source) -> DataFrame:
     found = distinct_values(read_wide_table(spark, source, *filters), filters)
     always = [{"filter_name": name, "choice": ALL} for name in filters]
     return report_frame(spark, always, "filter_name string, choice string").union(
-        found.where(f"value != '{ALL}'")
+        found.where(F.col("value") != ALL)
     )
 
 
@@ -211,21 +355,28 @@ def run_dashboard(
     sizes = [{"panel": "file", "label": label, "value": count} for label, count in counts.items()]
     panels = [report_frame(spark, sizes, _PANELS)]
     for name in TABS if counts["kept"] else ():
-        panels.append(results[f"{name}_charts"].selectExpr("chart AS panel", "label", "value"))
+        points = results[f"{name}_charts"].select(F.col("chart").alias("panel"), "label", "value")
+        panels.append(points.withColumn("text_value", F.lit(None).cast("string")))
         panels.append(_figure_panel(results[f"{name}_kpis"]))
-    return union_all(panels)
+    return reduce(DataFrame.unionByName, panels)
 
 
 def _figure_panel(figures: DataFrame) -> DataFrame:
-    cells = [
-        f"'{name}', NULL, {name}" if kind == "string" else f"'{name}', double({name}), NULL"
+    cells = (
+        F.struct(
+            F.lit(name).alias("label"),
+            (F.lit(None) if kind == "string" else F.col(name)).cast("double").alias("value"),
+            (F.col(name) if kind == "string" else F.lit(None)).cast("string").alias("text_value"),
+        )
         for name, kind in figures.dtypes
-    ]
-    return figures.selectExpr("'kpi' AS panel", stacked(cells, "label, value, text_value"))
+    )
+    return figures.select(F.lit("kpi").alias("panel"), F.inline(F.array(*cells)))
 
 
 def _saved(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict:
     def save(name: str) -> DataFrame:
-        return save_parquet(tables[name], f"{folder}/{name}.parquet")
+        path = f"{folder}/{name}.parquet"
+        tables[name].write.parquet(path)
+        return spark.read.schema(tables[name].schema).parquet(path)
 
     return dict(zip(tables, concurrently(spark, save, tables)))

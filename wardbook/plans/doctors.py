@@ -7,14 +7,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.measures import money
-from wardbook.functions.text import full_name
-from wardbook.model import DOCTOR_DEPARTMENTS
+from wardbook.model import DOCTOR_DEPARTMENTS, MONEY_TOTAL
 from wardbook.operators import statistics
 from wardbook.operators.clean import drop_missing
 from wardbook.operators.joins import count_children
 from wardbook.operators.sampling import first_rows
-from wardbook.operators.shape import union_all
 from wardbook.plans.hospital import Hospital
 from wardbook.sources.scratch import materialize
 from wardbook.sources.tables import Source
@@ -22,7 +19,7 @@ from wardbook.sources.tables import Source
 
 def _rated_doctors(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
     doctors = Hospital(spark, source).doctors("rating_avg", *columns)
-    return doctors.where("rating_avg BETWEEN 1 AND 5")
+    return doctors.where(F.col("rating_avg").between(1, 5))
 
 
 def top_doctors_by_visits(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
@@ -31,9 +28,9 @@ def top_doctors_by_visits(spark: SparkSession, source: Source, k: int = 10) -> D
     doctors = hospital.doctors("first_name", "last_name", "specialization", "rating_avg", "salary")
     return (
         count_children(doctors, hospital.appointments(), "doctor_id", "total_visits")
-        .selectExpr(
+        .select(
             "doctor_id",
-            f"{full_name()} AS doctor_name",
+            F.concat("first_name", F.lit(" "), "last_name").alias("doctor_name"),
             "specialization",
             "total_visits",
             "rating_avg",
@@ -46,19 +43,22 @@ def top_doctors_by_visits(spark: SparkSession, source: Source, k: int = 10) -> D
 
 def top_rated_doctors(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
     """The `k` best-rated doctors with their position; ties go to the lower id."""
-    doctors = _rated_doctors(spark, source, "first_name", "last_name", "specialization").selectExpr(
-        "doctor_id", f"{full_name()} AS doctor_name", "specialization", "rating_avg"
+    doctors = _rated_doctors(spark, source, "first_name", "last_name", "specialization").select(
+        "doctor_id",
+        F.concat("first_name", F.lit(" "), "last_name").alias("doctor_name"),
+        "specialization",
+        "rating_avg",
     )
-    return first_rows(doctors, k, ["-rating_avg", "doctor_id"])
+    return first_rows(doctors, k, [-F.col("rating_avg"), F.col("doctor_id")])
 
 
 def rating_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """The number of doctors in each half-point rating band."""
     doctors = _rated_doctors(spark, source)
-    return statistics.grouped_histogram(doctors, "rating_avg", width=Decimal("0.5")).selectExpr(
-        "CAST(bin_start AS decimal(2,1)) AS band_start",
-        "CAST(bin_end AS decimal(2,1)) AS band_end",
-        "count AS doctors",
+    return statistics.grouped_histogram(doctors, "rating_avg", width=Decimal("0.5")).select(
+        F.col("bin_start").cast("decimal(2,1)").alias("band_start"),
+        F.col("bin_end").cast("decimal(2,1)").alias("band_end"),
+        F.col("count").alias("doctors"),
     )
 
 
@@ -90,16 +90,16 @@ def workload_by_specialization(spark: SparkSession, source: Source) -> DataFrame
     hospital = Hospital(spark, source)
     return (
         hospital.entities(DOCTOR_DEPARTMENTS, "workload_hours_week")
-        .where("workload_hours_week >= 0")
+        .where(F.col("workload_hours_week") >= 0)
         .groupBy("doctor_id")
-        .agg(F.expr("count(*) AS assignments"), F.expr("sum(workload_hours_week) AS hours"))
+        .agg(F.count("*").alias("assignments"), F.sum("workload_hours_week").alias("hours"))
         .join(hospital.doctors("specialization"), "doctor_id")
         .groupBy("specialization")
         .agg(
-            F.expr("count(*) AS doctors"),
-            F.expr("sum(assignments) AS assignments"),
-            F.expr("sum(hours) AS total_hours"),
-            F.expr("sum(hours) / count(*) AS avg_hours_per_doctor"),
+            F.count("*").alias("doctors"),
+            F.sum("assignments").alias("assignments"),
+            F.sum("hours").alias("total_hours"),
+            (F.sum("hours") / F.count("*")).alias("avg_hours_per_doctor"),
         )
     )
 
@@ -107,36 +107,34 @@ def workload_by_specialization(spark: SparkSession, source: Source) -> DataFrame
 def doctor_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Every doctor's appointments, treatments and patients, ranked within the specialization."""
     hospital = Hospital(spark, source)
-    appointments = hospital.appointments().selectExpr(
-        "doctor_id", "patient_id", "1 AS appointments"
+    appointments = hospital.appointments().select(
+        "doctor_id", "patient_id", F.lit(1).alias("appointments")
     )
-    records = hospital.records("severity_level", "prescription_cost").selectExpr(
+    records = hospital.records("severity_level", "prescription_cost").select(
         "doctor_id",
         "patient_id",
-        "1 AS records",
-        "int(severity_level = 'critical') AS critical_records",
-        "greatest(prescription_cost, 0) AS cost",
+        F.lit(1).alias("records"),
+        (F.col("severity_level") == "critical").cast("int").alias("critical_records"),
+        F.greatest("prescription_cost", F.lit(0)).alias("cost"),
     )
-    sums = [
-        F.expr(f"sum({c}) AS {c}") for c in ("appointments", "records", "critical_records", "cost")
-    ]
+    sums = [F.sum(c).alias(c) for c in ("appointments", "records", "critical_records", "cost")]
     activity = (
-        union_all([appointments, records])
+        appointments.unionByName(records, allowMissingColumns=True)
         .groupBy("doctor_id", "patient_id")
         .agg(*sums)
         .groupBy("doctor_id")
-        .agg(*sums, F.expr("count(*) AS patients"))
+        .agg(*sums, F.count("*").alias("patients"))
     )
     counts = ("appointments", "records", "patients", "critical_records")
     cards = (
         hospital.doctors("specialization", "rating_avg")
         .join(activity, "doctor_id", "left")
-        .selectExpr(
+        .select(
             "doctor_id",
             "specialization",
             "rating_avg",
-            *(f"coalesce({name}, 0) AS {name}" for name in counts),
-            f"{money('cost')} AS prescription_cost",
+            *(F.coalesce(name, F.lit(0)).alias(name) for name in counts),
+            F.coalesce("cost", F.lit(0)).cast(MONEY_TOTAL).alias("prescription_cost"),
         )
     )
     cards = materialize(cards, "scorecards")

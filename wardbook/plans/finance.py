@@ -1,14 +1,15 @@
-"""Revenue reports over clean payments. Every status counts as revenue, failed and refunded too."""
+"""Revenue reports over clean payments. Every status counts as revenue, failed and refunded too.
+
+A mean is an exact decimal sum divided as a double, since `avg` rounds a decimal to six places.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.measures import mean, money, total
 from wardbook.model import APPOINTMENTS, MEDICAL_RECORDS, MONEY_TOTAL
-from wardbook.operators.statistics import with_share
-from wardbook.operators.timeseries import resample_monthly_sum
+from wardbook.operators.statistics import resample_monthly_sum, with_share
 from wardbook.plans.hospital import Hospital
 from wardbook.sources.tables import Source
 
@@ -16,23 +17,25 @@ from wardbook.sources.tables import Source
 def payment_summary(spark: SparkSession, source: Source) -> DataFrame:
     """One row: the number, total and mean of all payments, and the period that they cover."""
     payments = Hospital(spark, source).payments()
-    return payments.selectExpr(
-        "count(*) AS total_payments",
-        f"CAST(sum(amount) AS {MONEY_TOTAL}) AS total_revenue",
-        f"{mean('amount')} AS avg_payment",
-        "min(payment_date) AS first_payment",
-        "max(payment_date) AS last_payment",
+    return payments.agg(
+        F.count("*").alias("total_payments"),
+        F.sum("amount").cast(MONEY_TOTAL).alias("total_revenue"),
+        F.try_divide(F.sum("amount").cast("double"), F.count("*")).alias("avg_payment"),
+        F.min("payment_date").alias("first_payment"),
+        F.max("payment_date").alias("last_payment"),
     )
 
 
 def monthly_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue and payment count for each month that has payments, in date order."""
-    payments = Hospital(spark, source).payments()
     return (
-        payments.groupBy(
-            F.expr("year(payment_date) AS year"), F.expr("month(payment_date) AS month")
+        Hospital(spark, source)
+        .payments()
+        .groupBy(F.year("payment_date").alias("year"), F.month("payment_date").alias("month"))
+        .agg(
+            F.sum("amount").cast(MONEY_TOTAL).alias("monthly_revenue"),
+            F.count("*").alias("payment_count"),
         )
-        .agg(F.expr(f"{total('amount')} AS monthly_revenue"), F.expr("count(*) AS payment_count"))
         .orderBy("year", "month")
     )
 
@@ -41,9 +44,9 @@ def _summary_by(payments: DataFrame, category: str) -> DataFrame:
     return (
         payments.groupBy(category)
         .agg(
-            F.expr("count(*) AS count"),
-            F.expr(f"{total('amount')} AS total_amount"),
-            F.expr(f"{mean('amount')} AS avg_amount"),
+            F.count("*").alias("count"),
+            F.sum("amount").cast(MONEY_TOTAL).alias("total_amount"),
+            (F.sum("amount").cast("double") / F.count("*")).alias("avg_amount"),
         )
         .orderBy(F.desc("count"), category)
     )
@@ -62,7 +65,7 @@ def payment_status_summary(spark: SparkSession, source: Source) -> DataFrame:
 def revenue_series(hospital: Hospital) -> DataFrame:
     """`month_end` and `amount` for every month from the first payment to the last."""
     series = resample_monthly_sum(hospital.payments(), "payment_date", "amount")
-    return series.selectExpr("month_end", f"{money('amount')} AS amount")
+    return series.withColumn("amount", F.col("amount").cast(MONEY_TOTAL))
 
 
 def monthly_revenue_filled(spark: SparkSession, source: Source) -> DataFrame:
@@ -74,8 +77,11 @@ def revenue_seasonality(spark: SparkSession, source: Source) -> DataFrame:
     """Each calendar month's mean revenue across years. An empty month counts as 0."""
     return (
         revenue_series(Hospital(spark, source))
-        .groupBy(F.expr("month(month_end) AS month"))
-        .agg(F.expr("count(*) AS years"), F.expr(f"{mean('amount')} AS avg_revenue"))
+        .groupBy(F.month("month_end").alias("month"))
+        .agg(
+            F.count("*").alias("years"),
+            (F.sum("amount").cast("double") / F.count("*")).alias("avg_revenue"),
+        )
     )
 
 
@@ -83,10 +89,10 @@ def _revenue_shares(payments: DataFrame, labels: DataFrame, key: str, label: str
     """Sums per key before the join, so a key with most of the payments is still one row."""
     totals = (
         payments.groupBy(key)
-        .agg(F.expr("sum(amount) AS amount"))
-        .join(labels.where(f"{label} IS NOT NULL"), key)
+        .agg(F.sum("amount").alias("amount"))
+        .join(labels.where(F.col(label).isNotNull()), key)
         .groupBy(label)
-        .agg(F.expr(f"{total('amount')} AS amount"))
+        .agg(F.sum("amount").cast(MONEY_TOTAL).alias("amount"))
     )
     return with_share(totals, "amount")
 
@@ -108,6 +114,6 @@ def revenue_by_specialization(spark: SparkSession, source: Source) -> DataFrame:
     records = hospital.entities(MEDICAL_RECORDS, "doctor_id").toDF("record_id", "treated_by")
     appointments = hospital.entities(APPOINTMENTS, "doctor_id")
     payments = hospital.payments_with({"record_id": records, "appointment_id": appointments})
-    payments = payments.selectExpr("coalesce(treated_by, doctor_id) AS doctor_id", "amount")
+    payments = payments.select(F.coalesce("treated_by", "doctor_id").alias("doctor_id"), "amount")
     doctors = hospital.doctors("specialization")
     return _revenue_shares(payments, doctors, "doctor_id", "specialization")

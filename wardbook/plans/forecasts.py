@@ -7,13 +7,12 @@ everything. A row's `age` is the number of periods by which it precedes the last
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardbook.functions.periods import month_key
+from wardbook.functions.values import month_key
 from wardbook.model import MONEY_TOTAL
-from wardbook.operators.shape import union_all
-from wardbook.operators.timeseries import resample_daily_count
+from wardbook.operators.statistics import resample_daily_count
 from wardbook.plans.finance import revenue_series
 from wardbook.plans.hospital import Hospital
 from wardbook.sources.frames import empty_frame
@@ -30,14 +29,16 @@ _YEAR = 364
 _DAMPING_VISITS = 200
 
 
-def _stored(series: DataFrame, period: str) -> tuple[DataFrame, int, str]:
-    """The series computed once, its length, and SQL for its last period."""
-    rows, found = materialize_measuring(series, "series", size="count(*)", last=f"max({period})")
-    return rows, found["size"], f"DATE'{found['last']}'"
+def _stored(series: DataFrame, period: str) -> tuple[DataFrame, int, Column]:
+    """The series computed once, its length, and its last period."""
+    rows, found = materialize_measuring(series, "series", size=F.count("*"), last=F.max(period))
+    return rows, found["size"], F.lit(found["last"])
 
 
-def _phases(horizon: int) -> str:
-    return f"stack(2, 'backtest', {horizon}, 'future', 0) AS (phase, hidden)"
+def _phases(horizon: int) -> Column:
+    """A row for each `phase`, with the number of last periods that are `hidden` from it."""
+    hidden = F.create_map(F.lit("backtest"), F.lit(horizon), F.lit("future"), F.lit(0))
+    return F.explode(hidden).alias("phase", "hidden")
 
 
 def forecast_daily_visits(spark: SparkSession, source: Source) -> DataFrame:
@@ -50,35 +51,37 @@ def forecast_daily_visits(spark: SparkSession, source: Source) -> DataFrame:
     series, days, last = _stored(visits, "visit_date")
     if days < 2 * HORIZON_DAYS:
         return empty_frame(spark, "visit_date date, phase string, actual bigint, forecast double")
+    age, count, hidden = F.col("age"), F.col("count"), F.col("hidden")
 
-    def visits_aged(youngest: int) -> str:
-        return f"sum(IF(age BETWEEN {youngest} AND {youngest + HORIZON_DAYS - 1}, count, 0))"
+    def visits_aged(youngest: int) -> Column:
+        return F.sum(F.when(age.between(youngest, youngest + HORIZON_DAYS - 1), count).otherwise(0))
 
     weekdays = (
-        series.selectExpr("*", _phases(HORIZON_DAYS))
-        .selectExpr("*", f"datediff({last}, visit_date) - hidden AS age")
-        .where(f"age BETWEEN 0 AND {_YEAR + HORIZON_DAYS - 1}")
-        .groupBy("phase", "hidden", F.expr("7 - age % 7 AS first_ahead"))
+        series.select("*", _phases(HORIZON_DAYS))
+        .withColumn("age", F.datediff(last, "visit_date") - hidden)
+        .where(age.between(0, _YEAR + HORIZON_DAYS - 1))
+        .groupBy("phase", "hidden", (7 - age % 7).alias("first_ahead"))
         .agg(
-            F.expr(f"avg(IF(age < {_YEAR}, count, NULL)) AS typical"),
-            F.expr(f"{visits_aged(0)} AS recent"),
-            F.expr(f"{visits_aged(_YEAR)} AS recent_last_year"),
-            F.expr(f"{visits_aged(_YEAR - HORIZON_DAYS)} AS coming_last_year"),
-            F.expr("max(IF(count > 0, age, 0)) AS oldest"),
+            F.avg(F.when(age < _YEAR, count)).alias("typical"),
+            visits_aged(0).alias("recent"),
+            visits_aged(_YEAR).alias("recent_last_year"),
+            visits_aged(_YEAR - HORIZON_DAYS).alias("coming_last_year"),
+            F.max(F.when(count > 0, age).otherwise(0)).alias("oldest"),
         )
     )
-    week = "OVER (PARTITION BY phase)"
-    level = f"sum(recent) {week} / {HORIZON_DAYS}"
-    weight = f"coalesce(try_divide(typical, avg(typical) {week}), 0)"
-    after = f"sum(coming_last_year) {week} + {_DAMPING_VISITS}"
-    before = f"sum(recent_last_year) {week} + {_DAMPING_VISITS}"
-    season = f"IF(max(oldest) {week} >= {_YEAR + HORIZON_DAYS - 7}, ({after}) / ({before}), 1)"
+    week = Window.partitionBy("phase")
+    level = F.sum("recent").over(week) / HORIZON_DAYS
+    weight = F.coalesce(F.try_divide("typical", F.avg("typical").over(week)), F.lit(0))
+    after = F.sum("coming_last_year").over(week) + _DAMPING_VISITS
+    before = F.sum("recent_last_year").over(week) + _DAMPING_VISITS
+    has_last_year = F.max("oldest").over(week) >= _YEAR + HORIZON_DAYS - 7
+    season = F.when(has_last_year, after / before).otherwise(1)
     return (
-        weekdays.selectExpr("*", f"{level} * {weight} * {season} AS forecast")
-        .selectExpr("*", f"explode(sequence(first_ahead, {HORIZON_DAYS}, 7)) AS ahead")
-        .selectExpr(f"date_add({last}, ahead - hidden) AS visit_date", "phase", "forecast")
+        weekdays.withColumn("forecast", F.round(level * weight * season, 6))
+        .withColumn("ahead", F.explode(F.sequence("first_ahead", F.lit(HORIZON_DAYS), F.lit(7))))
+        .withColumn("visit_date", F.date_add(last, F.col("ahead") - hidden))
         .join(series, "visit_date", "left")
-        .selectExpr("visit_date", "phase", "count AS actual", "round(forecast, 6) AS forecast")
+        .select("visit_date", "phase", count.alias("actual"), "forecast")
     )
 
 
@@ -93,28 +96,31 @@ def forecast_monthly_revenue(spark: SparkSession, source: Source) -> DataFrame:
     if months < 2 * HORIZON_MONTHS:
         schema = f"month string, phase string, actual {MONEY_TOTAL}, forecast double"
         return empty_frame(spark, schema)
+    age, ahead, hidden = F.col("age"), F.col("ahead"), F.col("hidden")
+    amount = F.col("amount").cast("double")
     # The backtest needs a row for each month of its last year, even before the series begins.
-    calendar = spark.range(12 + HORIZON_MONTHS, numPartitions=1)
+    calendar = spark.range(12 + HORIZON_MONTHS, numPartitions=1).select(
+        F.last_day(F.add_months(last, -F.col("id"))).alias("month_end")
+    )
     history = (
-        union_all([series, calendar.selectExpr(f"last_day(add_months({last}, -id)) AS month_end")])
-        .selectExpr("*", _phases(HORIZON_MONTHS))
-        .selectExpr("*", f"int(months_between({last}, month_end)) - hidden AS age")
-        .where(f"age BETWEEN 0 AND {12 + HORIZON_MONTHS - 1}")
-        .groupBy("phase", "hidden", F.expr("12 - age % 12 AS ahead"))
+        series.unionByName(calendar, allowMissingColumns=True)
+        .select("*", _phases(HORIZON_MONTHS))
+        .withColumn("age", F.months_between(last, "month_end").cast("int") - hidden)
+        .where(age.between(0, 12 + HORIZON_MONTHS - 1))
+        .groupBy("phase", "hidden", (12 - age % 12).alias("ahead"))
         .agg(
-            F.expr("max(IF(age < 12, double(amount), NULL)) AS latest"),
-            F.expr("max(IF(age < 12, NULL, double(amount))) AS year_before"),
+            F.max(F.when(age < 12, amount)).alias("latest"),
+            F.max(F.when(age >= 12, amount)).alias("year_before"),
         )
     )
-    year = "OVER (PARTITION BY phase)"
-    growth = f"coalesce(median(try_divide(nullif(latest, 0), year_before)) {year}, 1)"
-    level = f"median(IF(ahead > 9, latest, NULL)) {year}"
+    year, last_year = Window.partitionBy("phase"), F.nullif("latest", F.lit(0))
+    growth = F.coalesce(F.median(F.try_divide(last_year, "year_before")).over(year), F.lit(1))
+    level = F.median(F.when(ahead > 9, F.col("latest"))).over(year)
     return (
-        history.selectExpr("*", f"coalesce(nullif(latest, 0) * {growth}, {level}) AS forecast")
-        .where(f"ahead <= {HORIZON_MONTHS}")
-        .selectExpr(
-            f"last_day(add_months({last}, ahead - hidden)) AS month_end", "phase", "forecast"
-        )
+        history.withColumn("forecast", F.coalesce(last_year * growth, level))
+        .where(ahead <= HORIZON_MONTHS)
+        .withColumn("month_end", F.last_day(F.add_months(last, ahead - hidden)))
         .join(series, "month_end", "left")
-        .selectExpr(f"{month_key('month_end')} AS month", "phase", "amount AS actual", "forecast")
+        .withColumn("month", month_key(F.col("month_end")))
+        .select("month", "phase", F.col("amount").alias("actual"), "forecast")
     )

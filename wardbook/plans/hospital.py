@@ -12,15 +12,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardbook import model
-from wardbook.functions.syntax import literals
 from wardbook.model import BATCH, ROW, Table
-from wardbook.operators.clean import drop_missing, filter_valid, read_typed
+from wardbook.operators.clean import drop_missing, filter_valid, read_typed, require_columns
 from wardbook.operators.dedup import dedup_keep_first
-from wardbook.operators.joins import lookup_join
-from wardbook.operators.shape import require_columns, with_sql
-from wardbook.operators.skew import hot_keys
+from wardbook.operators.joins import hot_keys, lookup_join
 from wardbook.sources.tables import Source, open_source
 
 # The columns without which an event is not valid.
@@ -37,7 +35,7 @@ NEEDED = {
 def _narrowed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The named columns, and the two bookkeeping ones if the source has them."""
     bookkeeping = [name for name in (ROW, BATCH) if name in rows.columns]
-    return require_columns(rows, columns).selectExpr(*dict.fromkeys([*bookkeeping, *columns]))
+    return require_columns(rows, columns).select(*dict.fromkeys([*bookkeeping, *columns]))
 
 
 def valid_events(rows: DataFrame, table: Table, *columns: str) -> DataFrame:
@@ -57,21 +55,23 @@ def pack_categories(rows: DataFrame, table: Table) -> DataFrame:
 
     Spark de-duplicates rows of fixed width in a hash table, but has to sort rows that hold text.
     """
-    listed = _vouched_categories(rows, table)
-    return with_sql(
-        rows, {c: f"tinyint(array_position(array({v}), {c}))" for c, v in listed.items()}
+    return rows.withColumns(
+        {
+            name: F.array_position(F.lit(list(listed)), F.col(name)).cast("tinyint")
+            for name, listed in _vouched_categories(rows, table).items()
+        }
     )
 
 
 def unpack_categories(rows: DataFrame, table: Table) -> DataFrame:
     """Undoes `pack_categories`."""
-    listed = _vouched_categories(rows, table)
-    return with_sql(rows, {name: f"elt({name}, {values})" for name, values in listed.items()})
+    categories = _vouched_categories(rows, table).items()
+    return rows.withColumns({name: F.elt(name, *map(F.lit, listed)) for name, listed in categories})
 
 
-def _vouched_categories(rows: DataFrame, table: Table) -> dict[str, str]:
+def _vouched_categories(rows: DataFrame, table: Table) -> dict[str, Sequence[str]]:
     fields = (table[name] for name in NEEDED[table.name] if name in rows.columns)
-    return {field.name: literals(field.listed) for field in fields if field.listed}
+    return {field.name: field.listed for field in fields if field.listed}
 
 
 class Hospital:
@@ -132,8 +132,8 @@ class Hospital:
 
     def bookings(self, *columns: str) -> DataFrame:
         """Clean bookings, with the time at which each ends."""
-        ends = "timestampadd(MINUTE, duration_minutes, starts_at) AS ends_at"
-        return self.events(model.BOOKINGS, *columns).selectExpr("*", ends)
+        ends_at = F.timestamp_add("MINUTE", "duration_minutes", "starts_at")
+        return self.events(model.BOOKINGS, *columns).withColumn("ends_at", ends_at)
 
     def records(self, *columns: str) -> DataFrame:
         return self.events(model.MEDICAL_RECORDS, *columns)

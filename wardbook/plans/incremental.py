@@ -9,11 +9,10 @@ was replaced by another file, and begins a new *era*: its rows come after all th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardbook.functions.measures import money, total
-from wardbook.functions.periods import month_key
+from wardbook.functions.values import month_key
 from wardbook.model import BATCH, MONEY_TOTAL, PAYMENTS, ROW
 from wardbook.operators.dedup import dedup_keep_first
 from wardbook.plans.hospital import NEEDED, valid_events
@@ -24,12 +23,11 @@ from wardbook.sources.tables import Source, delivered_batches, open_source, read
 _VALUES = NEEDED[PAYMENTS.name]
 _VALUE_SCHEMA = ", ".join(f"{name} {PAYMENTS[name].type}" for name in _VALUES)
 
-# A row's place among all rows ever entered, and the type of that place.
-_PLACE = f"struct(era, {ROW})"
+# The columns that give a row's place among all rows ever entered, and the type of that place.
+_PLACE = ("era", ROW)
 _PLACE_TYPE = f"struct<era: int, {ROW}: bigint>"
 
 _MONTHS = f"month string, payment_count bigint, monthly_revenue {MONEY_TOTAL}"
-_MONTH_TOTALS = {"payment_count": "sum(payment_count)", "monthly_revenue": total("monthly_revenue")}
 
 
 def _updated_ledger(spark: SparkSession, source: Source, folder: str) -> AppendTable:
@@ -67,50 +65,57 @@ def refresh_monthly_revenue(
         if not totals.holds(version):
             totals.merge(version, additions.append(version, _additions(ledger, version)))
 
-    so_far = f"OVER (PARTITION BY month ORDER BY {BATCH})"
+    so_far = Window.partitionBy("month").orderBy(BATCH)
     return (
         _per_batch_and_month(additions.read())
         .toDF(BATCH, "month", "added_count", "added_revenue")
-        .where("added_count > 0")
-        .selectExpr(
-            "*",
-            f"sum(added_count) {so_far} AS payment_count",
-            f"{money(f'sum(added_revenue) {so_far}')} AS monthly_revenue",
-        )
+        .where(F.col("added_count") > 0)
+        .withColumn("payment_count", F.sum("added_count").over(so_far))
+        .withColumn("monthly_revenue", F.sum("added_revenue").over(so_far).cast(MONEY_TOTAL))
     )
 
 
 def monthly_totals(spark: SparkSession, target: str) -> MergeTable:
     """The table that `refresh_monthly_revenue` keeps current under `target`."""
-    return MergeTable(spark, f"{target}/months", _MONTHS, ["month"], _MONTH_TOTALS)
+    combine = {
+        "payment_count": F.sum("payment_count"),
+        "monthly_revenue": F.sum("monthly_revenue").cast(MONEY_TOTAL),
+    }
+    return MergeTable(spark, f"{target}/months", _MONTHS, ["month"], combine)
 
 
 def _additions(ledger: AppendTable, version: int) -> DataFrame:
     """What a version adds. An earlier copy of a counted payment takes that one's place."""
 
     def first_copies(rows: DataFrame, name: str) -> DataFrame:
-        firsts = dedup_keep_first(rows.selectExpr("*", f"{_PLACE} AS place"), PAYMENTS.key, "place")
-        return firsts.selectExpr("payment_id", f"struct(*) AS {name}")
-
-    def change(copy: str, sign: int) -> str:
-        month = month_key(f"{copy}.payment_date")
-        return f"{copy}.{BATCH}, {month}, {sign}L, {sign} * {copy}.amount"
+        placed = rows.withColumn("place", F.struct(*_PLACE))
+        firsts = dedup_keep_first(placed, PAYMENTS.key, "place")
+        return firsts.select("payment_id", F.struct("*").alias(name))
+
+    def change(copy: Column, sign: int) -> Column:
+        return F.struct(
+            copy[BATCH].alias(BATCH),
+            month_key(copy["payment_date"]).alias("month"),
+            F.lit(sign).alias("payment_count"),
+            (sign * copy["amount"]).alias("monthly_revenue"),
+        )
 
-    arrived = ledger.read([version])
+    arrived, new, old = ledger.read([version]), F.col("new"), F.col("old")
     rivals = ledger.read(range(version)).join(arrived, "payment_id", "left_semi")
-    names = f"{BATCH}, month, payment_count, monthly_revenue"
     return _per_batch_and_month(
         first_copies(arrived, "new")
         .join(first_copies(rivals, "old"), "payment_id", "left")
-        .where("old IS NULL OR new.place < old.place")
-        .selectExpr(f"stack(2, {change('new', 1)}, {change('old', -1)}) AS ({names})")
-        .where("month IS NOT NULL")
+        .where(old.isNull() | (new["place"] < old["place"]))
+        .select(F.inline(F.array(change(new, 1), change(old, -1))))
+        .where(F.col("month").isNotNull())
     )
 
 
 def _per_batch_and_month(changes: DataFrame) -> DataFrame:
-    sums = (F.expr(f"{value} AS {name}") for name, value in _MONTH_TOTALS.items())
-    return changes.groupBy(BATCH, "month").agg(*sums)
+    return changes.groupBy(BATCH, "month").agg(
+        F.sum("payment_count").alias("payment_count"),
+        F.sum("monthly_revenue").cast(MONEY_TOTAL).alias("monthly_revenue"),
+    )
 
 
 def upsert_payment_corrections(
@@ -130,16 +135,21 @@ def upsert_payment_corrections(
         f" first_place {_PLACE_TYPE}, place {_PLACE_TYPE}",
         keys=PAYMENTS.key,
         combine={
-            **{name: f"max_by({name}, place)" for name in latest},
-            "versions": "sum(versions)",
-            "first_status": "min_by(first_status, first_place)",
-            "first_place": "min(first_place)",
-            "place": "max(place)",
+            **{name: F.max_by(name, "place") for name in latest},
+            "versions": F.sum("versions"),
+            "first_status": F.min_by("first_status", "first_place"),
+            "first_place": F.min("first_place"),
+            "place": F.max("place"),
         },
     )
-    history = "1L AS versions", "payment_status AS first_status", f"{_PLACE} AS first_place"
     for version in ledger.notes():
         if not payments.holds(version):
-            arrived = ledger.read([version]).selectExpr(*_VALUES, *history, f"{_PLACE} AS place")
+            arrived = ledger.read([version]).select(
+                *_VALUES,
+                F.lit(1).alias("versions"),
+                F.col("payment_status").alias("first_status"),
+                F.struct(*_PLACE).alias("first_place"),
+                F.struct(*_PLACE).alias("place"),
+            )
             payments.merge(version, arrived)
     return payments.read().select("payment_id", f"place.{ROW}", *latest, "versions", "first_status")

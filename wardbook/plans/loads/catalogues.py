@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardbook import model
-from wardbook.functions.text import folded
 from wardbook.model import ROW
 from wardbook.operators.dedup import dedup_alternate_keys, dedup_keep_first, new_arrivals
 from wardbook.operators.joins import new_rows_only
 from wardbook.operators.repair import assign_sequential_ids
 from wardbook.plans.loads.policy import (
-    BREAKS_A_RULE,
     Batch,
     Note,
     Policy,
+    breaks_a_rule,
     dropped_if,
     duplicate_if,
     mark,
@@ -30,16 +30,17 @@ def decide_diseases(batch: Batch) -> DataFrame:
     complete = batch.complete(key, name)
     distinct = dedup_keep_first(dedup_keep_first(complete, [key]), [name])
     fresh = dedup_alternate_keys(complete, batch.stored, key, name)
-    fits = f"length({name}) <= {batch.table[name].max_length}"
-    admitted = new_arrivals(fresh, batch.stored, [folded(name)], among=fits)
+    fits = F.length(name) <= batch.table[name].max_length
+    # Case and trailing spaces don't count when names are compared.
+    admitted = new_arrivals(fresh, batch.stored, [F.lower(F.rtrim(name))], among=fits)
     return batch.decide(
         batch.annotated(
             mark(distinct, "is_first"), mark(fresh, "is_new"), mark(admitted, "is_free")
         ),
-        dropped_if("is_first IS NULL"),
-        skipped_if("is_new IS NULL"),
-        BREAKS_A_RULE,
-        duplicate_if("is_free IS NULL", name),
+        dropped_if(F.col("is_first").isNull()),
+        skipped_if(F.col("is_new").isNull()),
+        breaks_a_rule(),
+        duplicate_if(F.col("is_free").isNull(), name),
     )
 
 
@@ -50,10 +51,10 @@ def decide_departments(batch: Batch) -> DataFrame:
     )
     numbered = assign_sequential_ids(fresh, batch.stored, "department_id", ROW, "department_code")
     return batch.decide(
-        batch.annotated(numbered.selectExpr("*", "true AS is_new"), batch.relinks),
-        skipped_if("is_new IS NULL"),
+        batch.annotated(numbered.withColumn("is_new", F.lit(True)), batch.relinks),
+        skipped_if(F.col("is_new").isNull()),
         unreplaceable("head_doctor_id"),
-        BREAKS_A_RULE,
+        breaks_a_rule(),
     )
 
 

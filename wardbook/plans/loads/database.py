@@ -8,19 +8,18 @@ from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, reduce
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.draws import DEFAULT_SEED
-from wardbook.functions.syntax import quoted, stacked
+from wardbook.functions.values import quoted
 from wardbook.model import BATCH, ROW, TABLES
 from wardbook.operators.constraints import unique_keys
 from wardbook.operators.keys import KeyPool
 from wardbook.operators.profile import labelled
-from wardbook.operators.shape import union_all
 from wardbook.plans.loads import catalogues, events, links, strict
 from wardbook.plans.loads.loaded_table import LoadedTable
 from wardbook.plans.loads.policy import ABORTED, DROPPED, INSERTED, Delivery
@@ -127,47 +126,57 @@ class Database:
 
     def report(self) -> DataFrame:
         """The load report of every table and batch."""
-        return union_all(loaded.report() for loaded in self.loaded.values())
+        return reduce(DataFrame.unionByName, (loaded.report() for loaded in self.loaded.values()))
 
     def audit(self) -> DataFrame:
         """Per table, the rows read, dropped and stored, and the faults found in what is stored."""
         tables = self.tables()
-        reported = self.report().selectExpr(
-            "table_name", "rows_read", f"{DROPPED} + {ABORTED} AS rows_dropped"
+        reported = self.report().select(
+            "table_name", "rows_read", (F.col(DROPPED) + F.col(ABORTED)).alias("rows_dropped")
         )
         counts = ("rows_read", "rows_dropped", "rows_stored", "broken_references", "repeated_keys")
         every_table = self.spark.range(1).select(F.explode(F.lit(list(TABLES))).alias("table_name"))
-        parts = [every_table, reported, _count_keys(tables), _count_broken_references(tables)]
-        totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts)
-        return union_all(parts).groupBy("table_name").agg(*totals)
+        return (
+            every_table.unionByName(reported, allowMissingColumns=True)
+            .unionByName(_count_keys(tables), allowMissingColumns=True)
+            .unionByName(_count_broken_references(tables), allowMissingColumns=True)
+            .groupBy("table_name")
+            .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+        )
 
 
 def _count_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Stored rows and repeated keys. No key has over two parts, so all tables share a shuffle."""
 
     def keys(name: str) -> DataFrame:
-        first, second, *_ = *unique_keys(TABLES[name])[0], "NULL"
-        return tables[name].selectExpr(f"{first} AS id", f"string({second}) AS rest")
+        first, second, *_ = *unique_keys(TABLES[name])[0], F.lit(None)
+        return tables[name].select(first.alias("id"), second.cast("string").alias("rest"))
 
-    every_key = labelled({name: keys(name) for name in TABLES})
-    copies = every_key.groupBy("table_name", "id", "rest").count()
-    return copies.selectExpr("table_name", "count AS rows_stored", "count - 1 AS repeated_keys")
+    return (
+        labelled({name: keys(name) for name in TABLES})
+        .groupBy("table_name", "id", "rest")
+        .agg(F.count("*").alias("rows_stored"), (F.count("*") - 1).alias("repeated_keys"))
+        .drop("id", "rest")
+    )
 
 
 def _count_broken_references(tables: dict[str, DataFrame]) -> DataFrame:
     """References are counted per value first, so the join sees a popular parent only once."""
 
     def references(name: str) -> DataFrame:
-        pairs = [f"'{field.parent}', {field.name}" for field in TABLES[name].foreign_keys]
-        return tables[name].selectExpr(stacked(pairs, "parent, id"))
+        pairs = (
+            F.struct(F.lit(field.parent).alias("parent"), F.col(field.name).alias("id"))
+            for field in TABLES[name].foreign_keys
+        )
+        return tables[name].select(F.inline(F.array(*pairs)))
 
     children = labelled({name: references(name) for name, t in TABLES.items() if t.foreign_keys})
     parents = sorted({name for table in TABLES.values() for name in table.parents})
-    ids = {name: tables[name].selectExpr(f"{TABLES[name].key[0]} AS id") for name in parents}
+    ids = {name: tables[name].select(F.col(TABLES[name].key[0]).alias("id")) for name in parents}
     return (
-        children.where("id IS NOT NULL")
+        children.where(F.col("id").isNotNull())
         .groupBy("table_name", "parent", "id")
-        .agg(F.expr("count(*) AS broken_references"))
+        .agg(F.count("*").alias("broken_references"))
         .join(labelled(ids, "parent"), ["parent", "id"], "left_anti")
         .select("table_name", "broken_references")
     )
@@ -219,17 +228,17 @@ def load_csv_delivery(
         key = TABLES[name].key
         records = files.records(holder_of(files, TABLES[name]), batches)
         outcomes = hospital.loaded[name].outcomes()
-        return outcomes.join(records.select(ROW, BATCH, POSITION, SURPLUS), ROW).selectExpr(
-            f"'{name}' AS table_name",
+        return outcomes.join(records.select(ROW, BATCH, POSITION, SURPLUS), ROW).select(
+            F.lit(name).alias("table_name"),
             BATCH,
             POSITION,
-            f"{SURPLUS} < 0 AS padded",
+            (F.col(SURPLUS) < 0).alias("padded"),
             "outcome",
-            f"bigint({key[0] if len(key) == 1 else 'NULL'}) AS stored_id",
+            (F.col(key[0]) if len(key) == 1 else F.lit(None)).cast("bigint").alias("stored_id"),
         )
 
     found = (fates(name, batches) for name, batches in delivered.items() if batches)
-    return union_all([empty_frame(spark, RECORD_OUTCOMES), *found])
+    return reduce(DataFrame.unionByName, [empty_frame(spark, RECORD_OUTCOMES), *found])
 
 
 def load_without_repairs(
@@ -246,9 +255,10 @@ def load_without_repairs(
     """
     with _catalogued(spark, target, database, repair=False) as hospital:
         hospital.load(source, names=tables)
-    verdicts = ROW, f"outcome = '{INSERTED}' AS accepted", f"{strict.FAULT_KINDS} AS reasons"
+    is_accepted = F.col("outcome") == INSERTED
+    verdicts = ROW, is_accepted.alias("accepted"), strict.fault_kinds("reason").alias("reasons")
     outcomes = {name: hospital.loaded[name].outcomes("reason") for name in tables}
-    return labelled({name: rows.selectExpr(*verdicts) for name, rows in outcomes.items()})
+    return labelled({name: rows.select(*verdicts) for name, rows in outcomes.items()})
 
 
 @contextmanager

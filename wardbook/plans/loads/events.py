@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardbook import model
 from wardbook.functions.values import read_double
@@ -17,14 +20,13 @@ from wardbook.operators.dedup import (
     stored_rivals,
 )
 from wardbook.operators.repair import impute_category, impute_numeric, rekey_collisions
-from wardbook.operators.shape import union_all
 from wardbook.plans.hospital import NEEDED
 from wardbook.plans.loads.policy import (
     BATCHES_PER_PASS,
-    BREAKS_A_RULE,
     Batch,
     Note,
     Policy,
+    breaks_a_rule,
     dropped_if,
     duplicate_if,
     mark,
@@ -33,13 +35,10 @@ from wardbook.plans.loads.policy import (
     unreplaceable,
 )
 from wardbook.sources.scratch import materialize
-from wardbook.sources.tables import in_batches
 
 # The bounds of the cost that is drawn for an unreadable or negative one.
 DRAWN_COST = (10, 500)
 
-_CLAIM = "lower(transaction_id) AS claim"
-
 
 def decide_visits(batch: Batch) -> DataFrame:
     """Keeps the first complete row of each new visit, and redraws unknown patients."""
@@ -48,8 +47,8 @@ def decide_visits(batch: Batch) -> DataFrame:
     firsts = first_arrivals(complete, stored_rivals(batch.stored, complete, key), key)
     return batch.decide(
         batch.annotated(firsts.select(ROW, IS_STORED), batch.relinks),
-        dropped_if(f"{IS_STORED} IS NULL"),
-        skipped_if(IS_STORED),
+        dropped_if(F.col(IS_STORED).isNull()),
+        skipped_if(F.col(IS_STORED)),
         unreplaceable("patient_id"),
     )
 
@@ -60,16 +59,19 @@ def decide_records(batch: Batch) -> DataFrame:
     firsts = dedup_keep_first(complete, ["record_id"])
     keyed = rekey_collisions(firsts, batch.stored, "record_id", flag=repaired("record_id"))
     references = [field.name for field in batch.table.foreign_keys]
-    rows = batch.annotated(keyed.selectExpr("*", "true AS is_first"), batch.relinks)
+    rows = batch.annotated(keyed.withColumn("is_first", F.lit(True)), batch.relinks)
 
     severity, cost = "severity_level", "prescription_cost"
-    is_oversize = f"{read_double(f'{DELIVERED}.{cost}')} > 0"
+    is_oversize = read_double(F.col(DELIVERED)[cost]) > 0
     rows = impute_category(rows, severity, SEVERITIES, seed=batch.seed, flag=repaired(severity))
     rows = impute_numeric(
         rows, cost, *DRAWN_COST, scale=2, seed=batch.seed, flag=repaired(cost), unless=is_oversize
     )
     return batch.decide(
-        rows, dropped_if("is_first IS NULL"), *map(unreplaceable, references), BREAKS_A_RULE
+        rows,
+        dropped_if(F.col("is_first").isNull()),
+        *map(unreplaceable, references),
+        breaks_a_rule(),
     )
 
 
@@ -81,20 +83,26 @@ def decide_payments(batch: Batch) -> DataFrame:
     """
     valid = drop_missing(batch.annotated(), ["payment_id", "patient_id", "payment_date"])
     valid = filter_valid(valid, {"method": METHODS, "payment_status": STATUSES})
-    valid = valid.where(f"coalesce(amount, {read_double(f'{DELIVERED}.amount')}) >= 0")
+    valid = valid.where(F.coalesce("amount", read_double(F.col(DELIVERED)["amount"])) >= 0)
     # A row that will be rejected anyway lays no claim to its id or its transaction id.
-    fits = f"coalesce(length(transaction_id), 0) <= {batch.table['transaction_id'].max_length}"
+    longest = batch.table["transaction_id"].max_length
+    fits = F.coalesce(F.length("transaction_id"), F.lit(0)) <= longest
     has_patients = batch.parents.pools["patients"].size > 0
-    is_sound = f"amount IS NOT NULL AND {fits} AND {has_patients} AS is_sound"
-    claims = valid.selectExpr(ROW, BATCH, "payment_id", _CLAIM, is_sound)
+    claims = valid.select(
+        ROW,
+        BATCH,
+        "payment_id",
+        F.lower("transaction_id").alias("claim"),
+        (F.col("amount").isNotNull() & fits & has_patients).alias("is_sound"),
+    )
     firsts = materialize(dedup_keep_first(claims, [BATCH, "payment_id"]), "firsts")
     return batch.decide(
         batch.annotated(mark(firsts, "is_first"), _settle_claims(firsts, batch), batch.relinks),
-        dropped_if("is_first IS NULL"),
-        skipped_if(IS_STORED),
+        dropped_if(F.col("is_first").isNull()),
+        skipped_if(F.col(IS_STORED)),
         unreplaceable("patient_id"),
-        BREAKS_A_RULE,
-        duplicate_if(f"{IS_STORED} IS NULL", "transaction_id"),
+        breaks_a_rule(),
+        duplicate_if(F.col(IS_STORED).isNull(), "transaction_id"),
     )
 
 
@@ -104,20 +112,24 @@ def _settle_claims(firsts: DataFrame, batch: Batch) -> DataFrame:
     Each batch depends on those before it, but only these narrow rows go through them in turn. Spark
     knows their size: it broadcasts those of a small delivery, and then only scans the stored table.
     """
-    stored = batch.stored.selectExpr("payment_id", _CLAIM)
-    verdicts = []
+    stored = batch.stored.select("payment_id", F.lower("transaction_id").alias("claim"))
+    is_known, inserted, verdicts = F.col("_is_known"), stored.limit(0), []
     for number in batch.numbers:
-        rows = firsts.where(in_batches([number]))
-        inserted = [earlier.where(f"NOT {IS_STORED}") for earlier in verdicts]
-        same_id = stored.join(rows, "payment_id", "left_semi")
-        same_claim = stored_rivals(stored, rows, ["claim"])
-        ids = union_all([same_id, *inserted]).selectExpr("payment_id", "true AS _is_known")
-        rows = rows.join(ids, "payment_id", "left").where("is_sound OR _is_known")
-        claims = union_all([same_claim, *inserted])
-        kept = new_arrivals(rows, claims, ["claim"], among="_is_known IS NULL")
-        kept = kept.selectExpr(ROW, "payment_id", "claim", f"_is_known IS NOT NULL AS {IS_STORED}")
-        verdicts.append(kept if number == batch.numbers[-1] else materialize(kept, "claims"))
-    return union_all(verdicts).select(ROW, IS_STORED)
+        rows = firsts.where(F.col(BATCH) == number)
+        ids = (
+            stored.join(rows, "payment_id", "left_semi")
+            .unionByName(inserted)
+            .select("payment_id", F.lit(True).alias("_is_known"))
+        )
+        claims = stored_rivals(stored, rows, ["claim"]).unionByName(inserted)
+        rows = rows.join(ids, "payment_id", "left").where(F.col("is_sound") | is_known)
+        kept = new_arrivals(rows, claims, ["claim"], among=is_known.isNull())
+        kept = kept.select(ROW, "payment_id", "claim", is_known.isNotNull().alias(IS_STORED))
+        if number != batch.numbers[-1]:
+            kept = materialize(kept, "claims")
+            inserted = inserted.union(kept.where(~F.col(IS_STORED)).select("payment_id", "claim"))
+        verdicts.append(kept)
+    return reduce(DataFrame.unionByName, verdicts).select(ROW, IS_STORED)
 
 
 _PATIENT_REDRAWN = Note("patient_redrawn", "boolean", repaired("patient_id"), after="patient_id")

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardbook import model
-from wardbook.functions.syntax import all_present
-from wardbook.functions.text import phone_digits, trimmed
-from wardbook.functions.values import read_double
+from wardbook.functions.values import all_present, phone_digits, read_double, trimmed
 from wardbook.model import BATCH, ROW
 from wardbook.operators.clean import clean_phones, drop_missing, filter_valid_phones, read_typed
 from wardbook.operators.collisions import fill_unique_phones, redraw_pair_collisions
@@ -16,16 +15,15 @@ from wardbook.operators.dedup import IS_STORED, dedup_keep_first, dedup_known_ke
 from wardbook.operators.joins import new_rows_only
 from wardbook.operators.ordering import order_ranges
 from wardbook.operators.repair import impute_numeric
-from wardbook.operators.shape import with_sql
 from wardbook.operators.suffixes import suffix_duplicates
 from wardbook.plans.loads.policy import (
     BATCHES_PER_PASS,
-    BREAKS_A_RULE,
     REJECTED,
     Batch,
     Case,
     Note,
     Policy,
+    breaks_a_rule,
     dropped_if,
     duplicate_if,
     mark,
@@ -44,30 +42,38 @@ _HOURS = "workload_hours_week"
 def decide_assignments(batch: Batch) -> DataFrame:
     """Imputes hours, redraws unknown ids, and moves colliding rows to pairs that are free."""
     pair = doctor, department = batch.table.key
-    is_positive = f"{read_double(_HOURS)} > 0 AS is_positive"
-    rows = drop_missing(batch.rows, pair).selectExpr(ROW, *pair, _HOURS, is_positive)
-    rows = dedup_keep_first(read_typed(rows, batch.table), pair)
+    hours = F.col(_HOURS)
+    is_positive = (read_double(hours) > 0).alias("is_positive")
+    rows = drop_missing(batch.rows, pair).select(ROW, *pair, hours, is_positive)
     rows = impute_numeric(
-        rows, _HOURS, *DRAWN_HOURS, seed=batch.seed, flag=repaired(_HOURS), unless="is_positive"
+        dedup_keep_first(read_typed(rows, batch.table), pair),
+        _HOURS,
+        *DRAWN_HOURS,
+        seed=batch.seed,
+        flag=repaired(_HOURS),
+        unless=F.col("is_positive"),
     )
-    rows = batch.relinked(rows)
     # Hours that are still null are oversize, and a row that will be rejected takes no pair.
-    claims = {name: f"IF({_HOURS} IS NULL, NULL, {name})" for name in pair}
-    unknown = {"doctor_unknown": repaired(doctor), "department_unknown": repaired(department)}
+    claims = (
+        batch.relinked(rows)
+        .withColumns({name: F.when(hours.isNotNull(), F.col(name)) for name in pair})
+        .withColumn("doctor_unknown", F.col(repaired(doctor)))
+        .withColumn("department_unknown", F.col(repaired(department)))
+    )
     rows = redraw_pair_collisions(
-        with_sql(rows, claims | unknown),
+        claims,
         batch.stored,
         *pair,
         pools={name: batch.parents.pools[batch.table[name].parent] for name in pair},
         seed=batch.seed,
-        yields=" OR ".join(unknown),
+        yields=F.col("doctor_unknown") | F.col("department_unknown"),
     )
-    moved = {repaired(name): f"{name} != {DELIVERED}.{name}" for name in pair}
+    moved = {repaired(name): F.col(name) != F.col(DELIVERED)[name] for name in pair}
     return batch.decide(
-        with_sql(batch.annotated(rows.selectExpr("*", "true AS is_first")), moved),
-        dropped_if("is_first IS NULL"),
-        Case(REJECTED, f"{_HOURS} IS NULL", f"'{_HOURS}:oversize'"),
-        Case(REJECTED, f"NOT {all_present(pair)}", "'key:exhausted'"),
+        batch.annotated(rows.withColumn("is_first", F.lit(True))).withColumns(moved),
+        dropped_if(F.col("is_first").isNull()),
+        Case(REJECTED, hours.isNull(), f"{_HOURS}:oversize"),
+        Case(REJECTED, ~all_present(pair), "key:exhausted"),
     )
 
 
@@ -77,12 +83,14 @@ def decide_doctor_phones(batch: Batch) -> DataFrame:
     rows = clean_phones(drop_missing(batch.rows, [owner]), phone)
     rows = batch.relinked(dedup_known_keys(rows, [BATCH, *pair]).drop(BATCH))
     rows = fill_unique_phones(rows, batch.stored, owner, phone, seed=batch.seed)
-    rows = batch.annotated(rows.selectExpr("*", "true AS is_first")).selectExpr(
-        "*",
-        f"{phone_digits(f'{DELIVERED}.{phone}')} AS cleaned_phone",
-        f"{phone} IS DISTINCT FROM cleaned_phone AS {repaired(phone)}",
+    rows = (
+        batch.annotated(rows.withColumn("is_first", F.lit(True)))
+        .withColumn("cleaned_phone", phone_digits(F.col(DELIVERED)[phone]))
+        .withColumn(repaired(phone), ~F.col(phone).eqNullSafe(F.col("cleaned_phone")))
+    )
+    return batch.decide(
+        rows, dropped_if(F.col("is_first").isNull()), unreplaceable(owner), breaks_a_rule()
     )
-    return batch.decide(rows, dropped_if("is_first IS NULL"), unreplaceable(owner), BREAKS_A_RULE)
 
 
 def decide_patient_phones(batch: Batch) -> DataFrame:
@@ -93,39 +101,43 @@ def decide_patient_phones(batch: Batch) -> DataFrame:
     repeats = check_unique(
         batch.relinked(firsts), pair, existing=batch.stored, carry=[BATCH], may_be_hot=False
     )
-    repeats = repeats.selectExpr(ROW, f"{IS_STORED} OR first_{BATCH} < {BATCH} AS came_before")
+    came_before = F.col(IS_STORED) | (F.col(f"first_{BATCH}") < F.col(BATCH))
+    repeats = repeats.select(ROW, came_before.alias("came_before"))
     return batch.decide(
         batch.annotated(mark(firsts, "is_first"), repeats, batch.relinks),
-        dropped_if("is_first IS NULL"),
-        skipped_if(f"came_before AND NOT {repaired(owner)}"),
+        dropped_if(F.col("is_first").isNull()),
+        skipped_if(F.col("came_before") & ~F.col(repaired(owner))),
         unreplaceable(owner),
-        duplicate_if("came_before IS NOT NULL"),
+        duplicate_if(F.col("came_before").isNotNull()),
     )
 
 
 def _decide_names(batch: Batch, rows: DataFrame, *earlier_cases: Case) -> DataFrame:
     """Redraws unknown owners and suffixes taken names; `is_named` is null outside `rows`."""
     owner, name = batch.table.key
-    rows = batch.relinked(rows).selectExpr("*", f"{name} AS _base", "true AS is_named")
+    rows = batch.relinked(rows).withColumns({"_base": F.col(name), "is_named": F.lit(True)})
     rows = suffix_duplicates(rows, batch.stored, owner, name, ranges=order_ranges(batch.rows, ROW))
-    rows = materialize(rows.selectExpr("*", f"{name} != _base AS {repaired(name)}"), "named")
-    fits = f"length({name}) <= {batch.table[name].max_length}"
-    free = new_arrivals(rows, batch.stored, [owner, f"lower({name})"], among=fits)
+    rows = materialize(rows.withColumn(repaired(name), F.col(name) != F.col("_base")), "named")
+    fits = F.length(name) <= batch.table[name].max_length
+    free = new_arrivals(rows, batch.stored, [owner, F.lower(name)], among=fits)
     decided = batch.decide(
         batch.annotated(rows, mark(free, "is_free")),
         *earlier_cases,
         unreplaceable(owner),
-        BREAKS_A_RULE,
-        duplicate_if("is_free IS NULL"),
+        breaks_a_rule(),
+        duplicate_if(F.col("is_free").isNull()),
+    )
+    return decided.withColumns(
+        {name: F.when(F.col("is_named"), F.col(name)), "base_name": trimmed(F.col(DELIVERED)[name])}
     )
-    return with_sql(decided, {name: f"IF(is_named, {name}, NULL)"})
 
 
 def decide_workplaces(batch: Batch) -> DataFrame:
     """Drops exact repeats. A name that differs only in padding, or is stored, gets a suffix."""
     pair = batch.table.key
     firsts = dedup_keep_first(drop_missing(batch.rows.drop(BATCH), pair), pair)
-    return _decide_names(batch, read_typed(firsts, batch.table), dropped_if("is_named IS NULL"))
+    typed = read_typed(firsts, batch.table)
+    return _decide_names(batch, typed, dropped_if(F.col("is_named").isNull()))
 
 
 def decide_equipment(batch: Batch) -> DataFrame:
@@ -134,8 +146,8 @@ def decide_equipment(batch: Batch) -> DataFrame:
     return _decide_names(
         batch,
         new_rows_only(batch.complete(*pair), batch.stored, pair),
-        dropped_if(f"NOT {all_present(f'{DELIVERED}.{name}' for name in pair)}"),
-        skipped_if("is_named IS NULL"),
+        dropped_if(~all_present(F.col(DELIVERED)[name] for name in pair)),
+        skipped_if(F.col("is_named").isNull()),
     )
 
 
@@ -143,10 +155,6 @@ def _unknown(owner: str) -> Note:
     return Note(f"{owner}_unknown", "boolean", repaired(f"{owner}_id"), after=f"{owner}_id")
 
 
-def _base_name(column: str, after: str) -> Note:
-    return Note("base_name", "string", trimmed(f"{DELIVERED}.{column}"), after)
-
-
 DOCTOR_DEPARTMENTS = Policy(
     model.DOCTOR_DEPARTMENTS,
     decide_assignments,
@@ -179,7 +187,7 @@ DOCTOR_WORKPLACES = Policy(
     model.DOCTOR_WORKPLACES,
     decide_workplaces,
     redraws=("doctor_id",),
-    notes=(_unknown("doctor"), _base_name("workplace", after="doctor_id")),
+    notes=(_unknown("doctor"), Note("base_name", "string", "base_name", after="doctor_id")),
     reports_refused=True,
 )
 
@@ -187,6 +195,6 @@ DEPARTMENT_EQUIPMENT = Policy(
     model.DEPARTMENT_EQUIPMENT,
     decide_equipment,
     redraws=("department_id",),
-    notes=(_unknown("department"), _base_name("equipment_name", after="department_id")),
+    notes=(_unknown("department"), Note("base_name", "string", "base_name", after="department_id")),
     reports_refused=True,
 )

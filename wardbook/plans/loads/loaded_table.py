@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.model import BATCH, ROW
@@ -29,17 +30,13 @@ from wardbook.sources.catalog import LOAD
 from wardbook.sources.commits import CommitLog
 from wardbook.sources.csv import write_csv
 from wardbook.sources.frames import report_frame
-from wardbook.sources.scratch import observed, scratch_scope
+from wardbook.sources.scratch import scratch_scope
 from wardbook.sources.tables import Fingerprint
 
 log = logging.getLogger(__name__)
 
-# What the report counts for each batch, with the condition for a row to be counted.
-_COUNTS = {
-    "rows_read": "true",
-    **{outcome: f"outcome = '{outcome}'" for outcome in OUTCOMES},
-    "repaired": "repairs != ''",
-}
+# What the report counts for each batch.
+_COUNTS = ("rows_read", *OUTCOMES, "repaired")
 REPORT_SCHEMA = ", ".join(
     ["table_name string", f"{LOAD} int", f"{BATCH} int", *(f"{name} bigint" for name in _COUNTS)]
 )
@@ -73,14 +70,17 @@ class LoadedTable:
 
     def prepare(self, delivery: Delivery, batches: Sequence[int]) -> dict:
         """Decides and writes the rows of one pass, which stay invisible until `commit`."""
-        measures = {
-            f"{name} {number}": f"count_if({BATCH} = {number} AND {condition})"
+        is_counted = {outcome: F.col("outcome") == outcome for outcome in OUTCOMES}
+        is_counted |= {"rows_read": F.lit(True), "repaired": F.col("repairs") != ""}
+        observation = Observation()
+        measures = [
+            F.count_if((F.col(BATCH) == number) & condition).alias(f"{name} {number}")
             for number in batches
-            for name, condition in _COUNTS.items()
-        }
+            for name, condition in is_counted.items()
+        ]
         with scratch_scope(self.spark):
             decided = self.policy.decide(delivery.batch(batches, self.rows()))
-            entries, observation = observed(self._entries(decided), **measures)
+            entries = self._entries(decided).observe(observation, *measures)
             staged = self._log.stage(entries, partition_by=["stored"])
         counts = observation.get
         report = [
@@ -121,10 +121,12 @@ class LoadedTable:
         folders = [*self.folders().values(), *self.folders(stored=False).values()]
         reported = (note.name for note in self.policy.reported)
         latest = {line[BATCH]: c["number"] for c in self._log.commits() for line in c["report"]}
-        loads = ", ".join(f"{batch}, {load}" for batch, load in (latest or {0: 0}).items())
-        entries = self._log.scan(folders, self._entry_schema())
-        entries = entries.where(f"{LOAD} = map({loads})[{BATCH}]")
-        return entries.selectExpr(ROW, "outcome", *reported, *extra)
+        loads = F.create_map(*map(F.lit, chain.from_iterable((latest or {0: 0}).items())))
+        return (
+            self._log.scan(folders, self._entry_schema())
+            .where(F.col(LOAD) == loads[F.col(BATCH)])
+            .select(ROW, "outcome", *reported, *extra)
+        )
 
     def report(self) -> DataFrame:
         """Per offered batch, the rows read, their outcomes and the inserted rows with a repair."""
@@ -155,23 +157,20 @@ class LoadedTable:
         return report_frame(self.spark, lines, REPORT_SCHEMA)
 
     def _entries(self, decided: DataFrame) -> DataFrame:
-        is_stored = f"outcome = '{INSERTED}'"
-        is_shown = f"outcome != '{DROPPED}'" if self.policy.reports_refused else is_stored
+        is_stored = F.col("outcome") == INSERTED
+        is_shown = F.col("outcome") != DROPPED if self.policy.reports_refused else is_stored
         flagged = [name for name in self.table.columns if repaired(name) in decided.columns]
-        repairs = "".join(f", IF({repaired(name)}, '{name}', NULL)" for name in flagged)
-        return decided.selectExpr(
-            f"{self._log.next_number} AS {LOAD}",
+        repairs = F.concat_ws(",", *(F.when(F.col(repaired(name)), name) for name in flagged))
+        return decided.select(
+            F.lit(self._log.next_number).alias(LOAD),
             ROW,
             BATCH,
             "outcome",
             "reason",
-            f"IF({is_stored}, concat_ws(','{repairs}), NULL) AS repairs",
-            *(
-                f"IF({is_shown}, {note.value}, NULL) AS {note.name}"
-                for note in self.policy.reported
-            ),
-            f"IF({is_stored}, NULL, {DELIVERED}) AS {DELIVERED}",
-            f"{is_stored} AS stored",
+            F.when(is_stored, repairs).alias("repairs"),
+            *(F.when(is_shown, F.col(n.value)).alias(n.name) for n in self.policy.reported),
+            F.when(~is_stored, F.col(DELIVERED)).alias(DELIVERED),
+            is_stored.alias("stored"),
         )
 
     def _entry_schema(self) -> str:
@@ -183,5 +182,5 @@ class LoadedTable:
 
 
 def _bad_genders(refused: DataFrame) -> DataFrame:
-    causes = refused.where(f"outcome = '{ABORTED}' AND reason != '{BYSTANDER}'")
-    return causes.groupBy(BATCH, "gender").agg(F.expr("count(*) AS row_count"))
+    causes = refused.where((F.col("outcome") == ABORTED) & (F.col("reason") != BYSTANDER))
+    return causes.groupBy(BATCH, "gender").agg(F.count("*").alias("row_count"))

@@ -18,15 +18,15 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wardbook.model import BATCH, ROW, Table
 from wardbook.operators.clean import drop_missing, read_typed
 from wardbook.operators.constraints import FAULTS, with_delivered, with_faults
-from wardbook.operators.joins import attach
 from wardbook.operators.keys import KeyPool, find_orphans
 from wardbook.sources.scratch import materialize
-from wardbook.sources.tables import Fingerprint, in_batches
+from wardbook.sources.tables import Fingerprint
 
 INSERTED = "inserted"
 DROPPED = "dropped"
@@ -46,44 +46,47 @@ def repaired(column: str) -> str:
 
 def mark(rows: DataFrame, name: str) -> DataFrame:
     """A finding that is true for these rows, and null for all others."""
-    return rows.selectExpr(ROW, f"true AS {name}")
+    return rows.select(ROW, F.lit(True).alias(name))
 
 
 class Case(NamedTuple):
-    """An outcome, with SQL for when it applies and for the reason to record."""
+    """An outcome, with the condition under which it applies and the reason to record."""
 
     outcome: str
-    condition: str
-    reason: str
+    condition: Column
+    reason: Column | str
 
 
-def dropped_if(condition: str) -> Case:
-    return Case(DROPPED, condition, f"IF({FAULTS} = '', 'key:repeated', {FAULTS})")
+def dropped_if(condition: Column) -> Case:
+    faults = F.col(FAULTS)
+    return Case(DROPPED, condition, F.when(faults == "", "key:repeated").otherwise(faults))
 
 
-def skipped_if(condition: str) -> Case:
-    return Case(SKIPPED, condition, "'key:stored'")
+def skipped_if(condition: Column) -> Case:
+    return Case(SKIPPED, condition, "key:stored")
 
 
-def duplicate_if(condition: str, key: str = "key") -> Case:
-    return Case(REJECTED, condition, f"'{key}:duplicate'")
+def duplicate_if(condition: Column, key: str = "key") -> Case:
+    return Case(REJECTED, condition, f"{key}:duplicate")
 
 
 def unreplaceable(column: str) -> Case:
     """A reference is left null when there was no parent to draw."""
-    return Case(REJECTED, f"{repaired(column)} AND {column} IS NULL", f"'{column}:orphan'")
+    return Case(REJECTED, F.col(repaired(column)) & F.col(column).isNull(), f"{column}:orphan")
 
 
-BREAKS_A_RULE = Case(REJECTED, f"{FAULTS} != ''", FAULTS)
+def breaks_a_rule() -> Case:
+    return Case(REJECTED, F.col(FAULTS) != "", F.col(FAULTS))
 
 
 def verdict(rows: DataFrame, *cases: Case) -> DataFrame:
     """Adds `outcome` and `reason` from the first case that applies; other rows are inserted."""
-    outcomes = " ".join(f"WHEN {case.condition} THEN '{case.outcome}'" for case in cases)
-    reasons = " ".join(f"WHEN {case.condition} THEN {case.reason}" for case in cases)
-    return rows.selectExpr(
-        "*", f"CASE {outcomes} ELSE '{INSERTED}' END AS outcome", f"CASE {reasons} END AS reason"
-    )
+    first, *others = cases
+    outcome, reason = F.when(first.condition, first.outcome), F.when(first.condition, first.reason)
+    for case in others:
+        outcome = outcome.when(case.condition, case.outcome)
+        reason = reason.when(case.condition, case.reason)
+    return rows.withColumns({"outcome": outcome.otherwise(INSERTED), "reason": reason})
 
 
 @dataclass(frozen=True)
@@ -98,26 +101,31 @@ def _as_replacements(finding: DataFrame, table: Table) -> DataFrame:
     """Wraps the table's own columns, so that a replacement by null differs from no replacement."""
     if set(finding.columns).isdisjoint(table.columns):
         return finding
-    return finding.selectExpr(
-        *(f"struct({c}) AS _new_{c}" if c in table.columns else c for c in finding.columns)
+    return finding.select(
+        *(F.struct(c).alias(f"_new_{c}") if c in table.columns else c for c in finding.columns)
     )
 
 
 def _with_replacement(rows: DataFrame, column: str, pool: KeyPool | None, seed: int) -> DataFrame:
     """Adds the wrapped new value of a flagged reference: a draw from the pool, or else null."""
-    flag, drawn = repaired(column), f"_drawn_{column}"
+    is_flagged, drawn = F.col(repaired(column)), f"_drawn_{column}"
     if pool:
-        rows = pool.draw(rows, drawn, seed, ROW, flag)
-    value = f"struct({drawn if pool else 'bigint(NULL)'} AS {column})"
-    return rows.selectExpr("*", f"IF({flag}, {value}, NULL) AS _new_{column}").drop(drawn)
+        rows = pool.draw(rows, drawn, seed, ROW, is_flagged)
+    value = F.col(drawn) if pool else F.lit(None).cast("bigint")
+    wrapped = F.when(is_flagged, F.struct(value.alias(column)))
+    return rows.withColumn(f"_new_{column}", wrapped).drop(drawn)
 
 
 def _replaced(rows: DataFrame, table: Table) -> DataFrame:
     """Puts attached replacements in place, and sets the repair flags of other rows to false."""
-    new = {f"_new_{name}": name for name in table.columns if f"_new_{name}" in rows.columns}
-    values = {name: f"IF({box} IS NULL, {name}, {box}.{name})" for box, name in new.items()}
-    values |= {flag: f"coalesce({flag}, false)" for flag in map(repaired, table.columns)}
-    return rows.selectExpr(*(f"{values.get(c, c)} AS {c}" for c in rows.columns if c not in new))
+    present, values = set(rows.columns), {}
+    for name in table.columns:
+        if f"_new_{name}" in present:
+            wrapped = F.col(f"_new_{name}")
+            values[name] = F.when(wrapped.isNull(), F.col(name)).otherwise(wrapped[name])
+        if repaired(name) in present:
+            values[repaired(name)] = F.coalesce(repaired(name), F.lit(False))
+    return rows.withColumns(values).drop(*(f"_new_{name}" for name in table.columns))
 
 
 @dataclass(frozen=True)
@@ -145,14 +153,17 @@ class Batch:
 
     def relinked(self, rows: DataFrame) -> DataFrame:
         """Some of the batch's rows, with their unknown references replaced."""
-        return _replaced(attach(rows, self.relinks), self.table)
+        return _replaced(rows.join(self.relinks, ROW, "left"), self.table)
 
     def annotated(self, *findings: DataFrame) -> DataFrame:
         """Every delivered row, typed, with the findings about it.
 
-        Where a finding has one of the table's own columns, it replaces that value in its rows.
+        Where a finding has one of the table's own columns, it replaces that value in its rows. All
+        joins are on the unique `row_seq`: none can be skewed, and the wide rows are shuffled once.
         """
-        rows = attach(self.rows, *(_as_replacements(f, self.table) for f in findings))
+        rows = self.rows
+        for finding in findings:
+            rows = rows.join(_as_replacements(finding, self.table), ROW, "left")
         return _replaced(with_delivered(rows, self.table), self.table)
 
     def decide(self, rows: DataFrame, *cases: Case) -> DataFrame:
@@ -161,7 +172,7 @@ class Batch:
 
 
 class Note(NamedTuple):
-    """A column that a load reports beside the stored ones, right after the column `after`."""
+    """The working column `value`, which a load reports as `name` right after the column `after`."""
 
     name: str
     type: str
@@ -248,7 +259,7 @@ class Delivery:
 
     def batch(self, numbers: Sequence[int], stored: DataFrame) -> Batch:
         """The rows of these batches, to be decided against the stored table."""
-        chosen = in_batches(numbers)
+        chosen = F.col(BATCH).isin(*numbers)
         relinks = None if self.relinks is None else self.relinks.where(chosen).drop(BATCH)
         rows = self.rows.where(chosen)
         return Batch(self.policy.table, numbers, rows, stored, self.parents, relinks, self.seed)

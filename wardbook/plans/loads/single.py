@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from wardbook import model
 from wardbook.functions.draws import DEFAULT_SEED
-from wardbook.functions.measures import total
-from wardbook.functions.periods import month_key
-from wardbook.model import ROW, TABLES
+from wardbook.functions.values import month_key
+from wardbook.model import MONEY_TOTAL, ROW, TABLES
+from wardbook.operators.clean import require_columns
 from wardbook.operators.constraints import DELIVERED
 from wardbook.operators.keys import KeyPool, distinct_keys
-from wardbook.operators.shape import require_columns
 from wardbook.plans.loads import catalogues, events, links, strict
 from wardbook.plans.loads.loaded_table import LoadedTable
 from wardbook.plans.loads.policy import INSERTED, Delivery, Parents, Policy
@@ -134,9 +133,11 @@ def load_appointments(spark: SparkSession, source: Source, target: str | None =
 
     A refused row's outcome is its gravest fault: `missing`, `too_long`, `orphan` or `duplicate`.
     """
-    cases = " ".join(f"WHEN contains(reason, ':{a}') THEN '{b}'" for a, b in _REFUSALS.items())
     rows = load_table(spark, source, strict.APPOINTMENTS, target).outcomes("reason")
-    return rows.withColumn("outcome", F.expr(f"CASE {cases} ELSE outcome END")).drop("reason")
+    refusals = (
+        F.when(F.col("reason").contains(f":{fault}"), name) for fault, name in _REFUSALS.items()
+    )
+    return rows.withColumn("outcome", F.coalesce(*refusals, "outcome")).drop("reason")
 
 
 def load_visits(
@@ -203,11 +204,11 @@ def quarantine_medical_records(
     `reasons` lists every kind of fault that a row has, alphabetically, and is empty if accepted.
     """
     loaded = load_table(spark, source, strict.without_repairs(model.MEDICAL_RECORDS), target)
-    return loaded.outcomes("reason", DELIVERED).selectExpr(
+    return loaded.outcomes("reason", DELIVERED).select(
         ROW,
-        f"coalesce(record_id, {DELIVERED}.record_id) AS record_id",
-        f"outcome = '{INSERTED}' AS accepted",
-        f"{strict.FAULT_KINDS} AS reasons",
+        F.coalesce("record_id", F.col(DELIVERED)["record_id"]).alias("record_id"),
+        (F.col("outcome") == INSERTED).alias("accepted"),
+        strict.fault_kinds("reason").alias("reasons"),
     )
 
 
@@ -228,17 +229,17 @@ def resume_payment_load(spark: SparkSession, source: Source, seed: int = DEFAULT
             restarted = LoadedTable(spark, policy, target)
             restarted.load(delivery, list(restarted.pending(delivered)))
             replay = restarted.load(delivery, batches)
-        if not replay.where(f"{INSERTED} > 0").isEmpty():
+        if not replay.where(F.col(INSERTED) > 0).isEmpty():
             raise RuntimeError("replaying finished payment batches inserted rows")
 
     return (
         LoadedTable(spark, policy, target)
         .rows()
-        .groupBy(F.expr(f"{month_key('payment_date')} AS month"), "payment_status")
+        .groupBy(month_key(F.col("payment_date")).alias("month"), "payment_status")
         .agg(
-            F.expr("count(*) AS payments"),
-            F.expr("count(DISTINCT payment_id) AS distinct_ids"),
-            F.expr(f"{total('amount')} AS amount"),
-            F.expr("count(department_id) AS with_department"),
+            F.count("*").alias("payments"),
+            F.count_distinct("payment_id").alias("distinct_ids"),
+            F.sum("amount").cast(MONEY_TOTAL).alias("amount"),
+            F.count("department_id").alias("with_department"),
         )
     )

@@ -4,34 +4,34 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wardbook import model
 from wardbook.model import BATCH, ROW, Table
 from wardbook.operators.clean import domain_violations, read_typed
 from wardbook.operators.constraints import DELIVERED, broken_rule, quarantine
-from wardbook.operators.shape import union_all
 from wardbook.plans.loads.policy import (
     ABORTED,
     BATCHES_PER_PASS,
-    BREAKS_A_RULE,
     Batch,
-    Case,
     Policy,
+    breaks_a_rule,
     verdict,
 )
-from wardbook.sources.tables import in_batches
 
 # The reason given to the rows of an aborted batch that are not themselves the cause.
 BYSTANDER = "batch:aborted"
 
-# SQL for the kinds of fault in a row's `reason`, alphabetically and joined by commas.
-_RULES = "regexp_extract_all(coalesce(reason, ''), ':([a-z]+)')"
-FAULT_KINDS = f"array_join(sort_array(array_distinct({_RULES})), ',')"
+
+def fault_kinds(reason: str) -> Column:
+    """The kinds of fault that a row's reason names, alphabetically and joined by commas."""
+    rules = F.regexp_extract_all(F.coalesce(reason, F.lit("")), F.lit(":([a-z]+)"))
+    return F.array_join(F.sort_array(F.array_distinct(rules)), ",")
 
 
 def _check(batch: Batch, rows: DataFrame) -> DataFrame:
-    return verdict(quarantine(rows, batch.table, batch.stored, batch.parents.keys), BREAKS_A_RULE)
+    return verdict(quarantine(rows, batch.table, batch.stored, batch.parents.keys), breaks_a_rule())
 
 
 def refuse_faulty_rows(batch: Batch) -> DataFrame:
@@ -45,17 +45,18 @@ def refuse_batches_with_bad_gender(batch: Batch) -> DataFrame:
     A stray value in so small a domain suggests that the file's columns are shifted.
     """
     table, gender = batch.table, batch.table["gender"]
-    whole_row = f"struct({', '.join(table.columns)}) AS {DELIVERED}"
-    genders = read_typed(batch.rows.selectExpr(ROW, BATCH, gender.name, whole_row), table)
+    whole_row = F.struct(*table.columns).alias(DELIVERED)
+    genders = read_typed(batch.rows.select(ROW, BATCH, gender.name, whole_row), table)
     violations = domain_violations(genders, gender.name, gender.listed, by=[BATCH])
     spoiled = [number for (number,) in violations.select(BATCH).distinct().collect()]
     if not spoiled:
         return _check(batch, batch.rows)
 
-    is_aborted = in_batches(spoiled)
-    reason = f"coalesce('{gender.name}:' || {broken_rule(gender)}, '{BYSTANDER}')"
-    aborted = verdict(genders.where(is_aborted), Case(ABORTED, "true", reason))
-    return union_all([_check(batch, batch.rows.where(f"NOT {is_aborted}")), aborted])
+    is_aborted = F.col(BATCH).isin(spoiled)
+    reason = F.coalesce(F.concat(F.lit(f"{gender.name}:"), broken_rule(gender)), F.lit(BYSTANDER))
+    aborted = genders.where(is_aborted).withColumns({"outcome": F.lit(ABORTED), "reason": reason})
+    checked = _check(batch, batch.rows.where(~is_aborted))
+    return checked.unionByName(aborted, allowMissingColumns=True)
 
 
 def without_repairs(table: Table) -> Policy:

@@ -4,18 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardbook.functions.measures import mean, percent
-from wardbook.functions.periods import period_start
-from wardbook.functions.syntax import stacked
+from wardbook.functions.values import period_start
 from wardbook.model import DOCTOR_DEPARTMENTS, MEDICAL_RECORDS
 from wardbook.operators.clean import drop_missing, filter_valid
-from wardbook.operators.joins import count_children, spread_join
+from wardbook.operators.joins import count_children, hot_keys, spread_join
 from wardbook.operators.ordering import order_ranges, with_previous
-from wardbook.operators.skew import hot_keys
-from wardbook.operators.timeseries import resample_daily_count
+from wardbook.operators.statistics import resample_daily_count
 from wardbook.plans.hospital import Hospital
 from wardbook.sources.tables import Source
 
@@ -40,11 +37,11 @@ def department_utilization(spark: SparkSession, source: Source) -> DataFrame:
         filter_valid(departments, minimums={"current_occupancy": 0, "max_capacity": 1})
         .groupBy("department_name", "emergency_support")
         .agg(
-            F.expr("count(*) AS departments"),
-            F.expr("sum(current_occupancy) AS occupancy"),
-            F.expr("sum(max_capacity) AS capacity"),
+            F.count("*").alias("departments"),
+            F.sum("current_occupancy").alias("occupancy"),
+            F.sum("max_capacity").alias("capacity"),
         )
-        .selectExpr("*", "occupancy / capacity AS utilization")
+        .withColumn("utilization", F.col("occupancy") / F.col("capacity"))
     )
 
 
@@ -54,7 +51,7 @@ def department_usage(spark: SparkSession, source: Source) -> DataFrame:
     return (
         hospital.records()
         .groupBy("department_id")
-        .agg(F.expr("count(*) AS records"), F.expr("count(DISTINCT patient_id) AS patients"))
+        .agg(F.count("*").alias("records"), F.count_distinct("patient_id").alias("patients"))
         .join(hospital.departments("department_name"), "department_id")
         .select("department_id", "department_name", "records", "patients")
         .orderBy(F.desc("records"), "department_id")
@@ -78,17 +75,17 @@ def patient_flow(spark: SparkSession, source: Source) -> DataFrame:
         columns=["department_name", "record_date"],
         ranges=order_ranges(raw, "record_id"),
     )
-    share = percent("moves", "sum(moves) OVER (PARTITION BY from_department)")
+    moves_out = F.sum("moves").over(Window.partitionBy("from_department"))
     return (
-        steps.where("previous IS NOT NULL")
-        .selectExpr(
-            "previous.department_name AS from_department",
-            "department_name AS to_department",
-            "datediff(record_date, previous.record_date) AS days",
+        steps.where(F.col("previous").isNotNull())
+        .select(
+            F.col("previous.department_name").alias("from_department"),
+            F.col("department_name").alias("to_department"),
+            F.datediff("record_date", "previous.record_date").alias("days"),
         )
         .groupBy("from_department", "to_department")
-        .agg(F.expr("count(*) AS moves"), F.expr(f"{mean('days')} AS avg_days"))
-        .selectExpr("*", f"{share} AS pct")
+        .agg(F.count("*").alias("moves"), F.avg("days").alias("avg_days"))
+        .withColumn("pct", 100 * F.col("moves") / moves_out)
     )
 
 
@@ -102,10 +99,15 @@ def appointment_trends(
     spark: SparkSession, source: Source, grains: Sequence[str] = ("day", "quarter")
 ) -> DataFrame:
     """The number of appointments and the earliest one, for each period of each grain."""
-    periods = [f"'{grain}', {period_start('appointment_date', grain)}" for grain in grains]
-    appointments = Hospital(spark, source).appointments()
+    time = F.col("appointment_date")
+    periods = (
+        F.struct(F.lit(grain).alias("grain"), period_start(time, grain).alias("period_start"))
+        for grain in grains
+    )
     return (
-        appointments.selectExpr("*", stacked(periods, "grain, period_start"))
+        Hospital(spark, source)
+        .appointments()
+        .select(time, F.inline(F.array(*periods)))
         .groupBy("grain", "period_start")
-        .agg(F.expr("count(*) AS appointments"), F.expr("min(appointment_date) AS earliest"))
+        .agg(F.count("*").alias("appointments"), F.min(time).alias("earliest"))
     )

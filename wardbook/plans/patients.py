@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardbook.functions.measures import mean, money
-from wardbook.functions.text import full_name
-from wardbook.model import GENDERS, PATIENT_PHONES, PATIENTS
+from wardbook.model import GENDERS, MONEY_TOTAL, PATIENT_PHONES, PATIENTS
 from wardbook.operators.clean import drop_missing, filter_valid, filter_valid_phones
 from wardbook.operators.components import connected_components
 from wardbook.operators.constraints import in_range
-from wardbook.operators.joins import count_children, spread_join
-from wardbook.operators.skew import hot_keys
+from wardbook.operators.joins import count_children, hot_keys, spread_join
 from wardbook.operators.statistics import grouped_histogram
 from wardbook.plans.hospital import Hospital
 from wardbook.sources.scratch import materialize
@@ -22,7 +19,7 @@ from wardbook.sources.tables import Source, feed_rows
 def disease_patient_counts(spark: SparkSession, source: Source) -> DataFrame:
     """How often each chronic disease is recorded for a patient, the most frequent first."""
     links = Hospital(spark, source).disease_links()
-    counts = links.groupBy("disease_name").agg(F.expr("count(*) AS patient_count"))
+    counts = links.groupBy("disease_name").agg(F.count("*").alias("patient_count"))
     return counts.orderBy(F.desc("patient_count"), "disease_name")
 
 
@@ -31,8 +28,8 @@ def multi_disease_patients(spark: SparkSession, source: Source) -> DataFrame:
     links = Hospital(spark, source).disease_links()
     return (
         links.groupBy("patient_id")
-        .agg(F.expr("count(*) AS chronic_diseases_count"))
-        .where("chronic_diseases_count > 1")
+        .agg(F.count("*").alias("chronic_diseases_count"))
+        .where(F.col("chronic_diseases_count") > 1)
         .orderBy(F.desc("chronic_diseases_count"), "patient_id")
     )
 
@@ -43,8 +40,9 @@ def top_repeat_patients(spark: SparkSession, source: Source, k: int = 10) -> Dat
     patients = hospital.patients("first_name", "last_name", "age", "gender")
     return (
         count_children(patients, hospital.visits(), "patient_id", "total_visits")
-        .where("total_visits > 1")
-        .selectExpr("patient_id", f"{full_name()} AS patient_name", "age", "gender", "total_visits")
+        .where(F.col("total_visits") > 1)
+        .withColumn("patient_name", F.concat("first_name", F.lit(" "), "last_name"))
+        .select("patient_id", "patient_name", "age", "gender", "total_visits")
         .orderBy(F.desc("total_visits"), "patient_id")
         .limit(k)
     )
@@ -53,12 +51,12 @@ def top_repeat_patients(spark: SparkSession, source: Source, k: int = 10) -> Dat
 def new_patients_per_month(spark: SparkSession, source: Source) -> DataFrame:
     """Patients by the month of their first visit. Those who never came have a null month."""
     hospital = Hospital(spark, source)
-    admissions = hospital.visits().groupBy("patient_id").agg(F.expr("min(visit_date) AS admitted"))
+    admissions = hospital.visits().groupBy("patient_id").agg(F.min("visit_date").alias("admitted"))
     return (
         hospital.patients()
         .join(admissions, "patient_id", "left")
-        .groupBy(F.expr("year(admitted) AS year"), F.expr("month(admitted) AS month"))
-        .agg(F.expr("count(*) AS new_patients"))
+        .groupBy(F.year("admitted").alias("year"), F.month("admitted").alias("month"))
+        .agg(F.count("*").alias("new_patients"))
         .orderBy("year", "month")
     )
 
@@ -67,8 +65,8 @@ def age_histogram_by_gender(spark: SparkSession, source: Source, max_bins: int =
     """Patients per gender and age band, on bands that both genders share."""
     patients = Hospital(spark, source).patients("gender", "age")
     patients = filter_valid(patients, {"gender": GENDERS}).where(in_range(PATIENTS["age"]))
-    return grouped_histogram(patients, "age", ["gender"], max_bins).selectExpr(
-        "gender", "int(bin_start) AS bin_start", "int(bin_end) AS bin_end", "count"
+    return grouped_histogram(patients, "age", ["gender"], max_bins).select(
+        "gender", F.col("bin_start").cast("int"), F.col("bin_end").cast("int"), "count"
     )
 
 
@@ -81,15 +79,17 @@ def patient_demographics(spark: SparkSession, source: Source) -> DataFrame:
         "visits_count": "avg_visits",
     }
     patients = Hospital(spark, source).patients("gender", "city", *means)
+    plausible = {name: F.when(in_range(PATIENTS[name]), F.col(name)) for name in means}
     return (
-        patients.selectExpr(
-            "stack(2, 'gender', gender, 'city', city) AS (dimension, group_value)",
-            *(f"IF({in_range(PATIENTS[name])}, {name}, NULL) AS {name}" for name in means),
-        )
+        patients.withColumns(plausible)
+        .unpivot(list(means), ["gender", "city"], "dimension", "group_value")
         .groupBy("dimension", "group_value")
         .agg(
-            F.expr("count(*) AS patients"),
-            *(F.expr(f"{mean(name)} AS {label}") for name, label in means.items()),
+            F.count("*").alias("patients"),
+            *(
+                F.try_divide(F.sum(name).cast("double"), F.count(name)).alias(label)
+                for name, label in means.items()
+            ),
         )
     )
 
@@ -99,26 +99,35 @@ def patient_summary(spark: SparkSession, source: Source) -> DataFrame:
 
     Each source is reduced to one row per patient first, so none multiplies another.
     """
-    hospital = Hospital(spark, source)
-    visits = hospital.visits().groupBy("patient_id")
-    visits = visits.agg(F.expr("count(*) AS visits"), F.expr("max(visit_date) AS last_visit"))
+    hospital, status = Hospital(spark, source), F.col("payment_status")
+    visits = (
+        hospital.visits()
+        .groupBy("patient_id")
+        .agg(F.count("*").alias("visits"), F.max("visit_date").alias("last_visit"))
+    )
     diseases = hospital.disease_links().distinct().groupBy("patient_id").count()
-    payments = hospital.payments().groupBy("patient_id")
-    payments = payments.agg(
-        F.expr("sum(IF(payment_status = 'completed', amount, NULL)) AS paid"),
-        F.expr("sum(IF(payment_status = 'pending', amount, NULL)) AS pending"),
+    payments = (
+        hospital.payments()
+        .groupBy("patient_id")
+        .agg(
+            F.sum(F.when(status == "completed", F.col("amount"))).alias("paid"),
+            F.sum(F.when(status == "pending", F.col("amount"))).alias("pending"),
+        )
     )
-    summary = hospital.patients("visits_count")
-    for totals in (visits, diseases, payments):
-        summary = summary.join(totals, "patient_id", "left")
-    return summary.selectExpr(
-        "patient_id",
-        "visits_count AS declared_visits",
-        "coalesce(visits, 0) AS visits",
-        "last_visit",
-        "coalesce(count, 0) AS diseases",
-        f"{money('paid')} AS paid",
-        f"{money('pending')} AS pending",
+    return (
+        hospital.patients("visits_count")
+        .join(visits, "patient_id", "left")
+        .join(diseases, "patient_id", "left")
+        .join(payments, "patient_id", "left")
+        .select(
+            "patient_id",
+            F.col("visits_count").alias("declared_visits"),
+            F.coalesce("visits", F.lit(0)).alias("visits"),
+            "last_visit",
+            F.coalesce("count", F.lit(0)).alias("diseases"),
+            F.coalesce("paid", F.lit(0)).cast(MONEY_TOTAL).alias("paid"),
+            F.coalesce("pending", F.lit(0)).cast(MONEY_TOTAL).alias("pending"),
+        )
     )
 
 
@@ -128,16 +137,16 @@ def visit_frequency(spark: SparkSession, source: Source) -> DataFrame:
     Visits are counted per day first, so even a shared walk-in account has one row a day.
     """
     days = Hospital(spark, source).visits().groupBy("patient_id", "visit_date").count()
-    previous = "lag(visit_date) OVER (PARTITION BY patient_id ORDER BY visit_date)"
+    previous = F.lag("visit_date").over(Window.partitionBy("patient_id").orderBy("visit_date"))
     return (
-        days.selectExpr("patient_id", "count", f"datediff(visit_date, {previous}) AS gap")
+        days.withColumn("gap", F.datediff("visit_date", previous))
         .groupBy("patient_id")
         .agg(
-            F.expr("sum(count) AS visits"),
-            F.expr("count(*) AS visit_days"),
-            F.expr(f"{mean('gap')} AS avg_gap_days"),
-            F.expr("max(gap) AS max_gap_days"),
-            F.expr("count_if(gap <= 30) AS returns_within_30_days"),
+            F.sum("count").alias("visits"),
+            F.count("*").alias("visit_days"),
+            F.avg("gap").alias("avg_gap_days"),
+            F.max("gap").alias("max_gap_days"),
+            F.count_if(F.col("gap") <= 30).alias("returns_within_30_days"),
         )
     )
 
@@ -150,12 +159,11 @@ def shared_phone_groups(spark: SparkSession, source: Source, max_sharers: int =
     """
     phones = feed_rows(Hospital(spark, source).tables, PATIENT_PHONES).select("patient_id", "phone")
     phones = filter_valid_phones(drop_missing(phones, ["patient_id"]), "phone")
-    pairs = materialize(
-        phones.selectExpr("patient_id", "bigint(phone) AS phone").distinct(), "phones"
-    )
+    pairs = phones.withColumn("phone", F.col("phone").cast("bigint")).distinct()
+    pairs = materialize(pairs, "phones")
     shared = (
         pairs.groupBy("phone")
-        .agg(F.expr("min(patient_id) AS first_holder"), F.expr("count(*) AS holders"))
+        .agg(F.min("patient_id").alias("first_holder"), F.count("*").alias("holders"))
         .where(F.col("holders").between(2, max_sharers))
     )
     links = spread_join(pairs, shared, ["phone"], "inner", hot_keys(pairs, ["phone"])["phone"])
@@ -164,9 +172,9 @@ def shared_phone_groups(spark: SparkSession, source: Source, max_sharers: int =
         pairs.select("patient_id")
         .distinct()
         .join(groups.withColumnRenamed("node", "patient_id"), "patient_id", "left")
-        .selectExpr(
+        .select(
             "patient_id",
-            "coalesce(component, patient_id) AS group_id",
-            "coalesce(size, 1) AS group_size",
+            F.coalesce("component", "patient_id").alias("group_id"),
+            F.coalesce("size", F.lit(1)).alias("group_size"),
         )
     )

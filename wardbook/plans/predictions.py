@@ -6,10 +6,9 @@ import json
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.syntax import literal, literals
 from wardbook.model import BATCH, MEDICAL_RECORDS, METHODS, PAYMENTS, SEVERITIES, Table
 from wardbook.operators.joins import spread_join
 from wardbook.plans.hospital import Hospital
@@ -17,8 +16,6 @@ from wardbook.sources.files import Location
 from wardbook.sources.scratch import materialize_measuring, scratch_path
 from wardbook.sources.tables import Source
 
-_FAILED = "payment_status = 'failed'"
-
 # Keeps a probability strictly between 0 and 1 in double precision.
 _MAX_LOG_ODDS = 30
 
@@ -42,9 +39,10 @@ class FailureModel:
         Counts per method and tenth of log amount are all that the likelihood depends on. There are
         under a thousand such cells whatever the size of the table, so iterating over them is free.
         """
+        has_failed = F.col("payment_status") == "failed"
         cells = sorted(
-            payments.groupBy("method", F.expr("round(log1p(amount), 1) AS size"))
-            .agg(F.expr("count(*) AS trials"), F.expr(f"count_if({_FAILED}) AS failures"))
+            payments.groupBy("method", F.round(F.log1p("amount"), 1).alias("size"))
+            .agg(F.count("*").alias("trials"), F.count_if(has_failed).alias("failures"))
             .collect()
         )
         features = [[*(cell.method == method for method in METHODS), cell.size] for cell in cells]
@@ -64,10 +62,10 @@ class FailureModel:
 
     def score(self, payments: DataFrame) -> DataFrame:
         """Adds the `probability` of failure to clean payments."""
-        bases = " ".join(f"WHEN {literal(m)} THEN {float(b)!r}D" for m, b in self.base.items())
-        log_odds = f"CASE method {bases} END + {float(self.slope)!r}D * log1p(amount)"
-        bounded = f"greatest(-{_MAX_LOG_ODDS}, least({_MAX_LOG_ODDS}, {log_odds}))"
-        return payments.selectExpr("*", f"1 / (1 + exp(-{bounded})) AS probability")
+        bases = (F.when(F.col("method") == name, float(base)) for name, base in self.base.items())
+        log_odds = F.coalesce(*bases) + float(self.slope) * F.log1p("amount")
+        bounded = F.greatest(F.lit(-_MAX_LOG_ODDS), F.least(F.lit(_MAX_LOG_ODDS), log_odds))
+        return payments.withColumn("probability", 1 / (1 + F.exp(-bounded)))
 
 
 def _logistic_weights(features: np.ndarray, trials: np.ndarray, hits: np.ndarray) -> np.ndarray:
@@ -92,23 +90,25 @@ def predict_payment_failure(
     hospital, path = Hospital(spark, source), model_path or scratch_path(spark, "model")
     if not Location(spark, path).exists():
         FailureModel.train(_first_batch(hospital, PAYMENTS).payments()).save(spark, path)
-    scored = FailureModel.load(spark, path).score(hospital.payments().where(f"{BATCH} > 1"))
-    return scored.selectExpr("payment_id", f"{_FAILED} AS failed", "probability")
+    scored = FailureModel.load(spark, path).score(hospital.payments().where(F.col(BATCH) > 1))
+    has_failed = F.col("payment_status") == "failed"
+    return scored.select("payment_id", has_failed.alias("failed"), "probability")
 
 
 def _first_batch(hospital: Hospital, table: Table) -> Hospital:
     """No later row can displace one of batch 1, so training need not read the other batches."""
     rows = hospital.tables[table.name]
-    return Hospital(rows.sparkSession, {table.name: rows.where(f"{BATCH} = 1")})
+    return Hospital(rows.sparkSession, {table.name: rows.where(F.col(BATCH) == 1)})
 
 
 def _priced_records(hospital: Hospital) -> DataFrame:
-    return hospital.records("diagnosis", "severity_level", "prescription_cost").selectExpr(
+    severity, cost = F.col("severity_level"), F.col("prescription_cost")
+    return hospital.records("diagnosis", "severity_level", "prescription_cost").select(
         BATCH,
         "record_id",
-        f"IF(severity_level IN ({literals(SEVERITIES)}), severity_level, '{_ANY}') AS severity",
-        "xxhash64(lower(diagnosis)) AS diagnosis",
-        "IF(prescription_cost >= 0, prescription_cost, NULL) AS known_cost",
+        F.when(severity.isin(*SEVERITIES), severity).otherwise(_ANY).alias("severity"),
+        F.xxhash64(F.lower("diagnosis")).alias("diagnosis"),
+        F.when(cost >= 0, cost).alias("known_cost"),
     )
 
 
@@ -119,25 +119,27 @@ def estimate_prescription_costs(spark: SparkSession, source: Source) -> DataFram
     diagnosis, drawn towards that of the severity alone when they are few. Costs are skewed, and the
     geometric mean lies near their median. An unknown severity stands for any severity.
     """
-    hospital = Hospital(spark, source)
+    hospital, severity = Hospital(spark, source), F.col("severity")
+    log_cost = F.log1p("known_cost").cast("decimal(8,6)")
     cells = (
         _priced_records(_first_batch(hospital, MEDICAL_RECORDS))
-        .where("known_cost IS NOT NULL")
-        .withColumn("severity", F.expr(f"explode(array_distinct(array(severity, '{_ANY}')))"))
+        .where(F.col("known_cost").isNotNull())
+        .withColumn("severity", F.explode(F.array_distinct(F.array(severity, F.lit(_ANY)))))
         .groupBy("severity", "diagnosis")
-        .agg(
-            F.expr("count(*) AS n"), F.expr("sum(CAST(log1p(known_cost) AS decimal(8,6))) AS logs")
-        )
+        .agg(F.count("*").alias("n"), F.sum(log_cost).alias("logs"))
     )
-    mean_log = "double(sum(IF(severity = '{0}', logs, NULL))) / sum(IF(severity = '{0}', n, NULL))"
+
+    def mean_log(level: str) -> Column:
+        logs, records = (F.sum(F.when(severity == level, F.col(name))) for name in ("logs", "n"))
+        return logs.cast("double") / records
+
     cells, means = materialize_measuring(
-        cells, "costs", **{level: mean_log.format(level) for level in (*SEVERITIES, _ANY)}
+        cells, "costs", **{level: mean_log(level) for level in (*SEVERITIES, _ANY)}
     )
-    known = {level: value for level, value in means.items() if value is not None} or {_ANY: 0.0}
-    cases = " ".join(f"WHEN '{level}' THEN {value!r}D" for level, value in known.items())
-    prior = f"CASE severity {cases} ELSE {known[_ANY]!r}D END"
-    weight = f"coalesce(n, 0) + {_PRIOR_RECORDS}"
-    blended = f"(coalesce(logs, 0) + {_PRIOR_RECORDS} * {prior}) / ({weight})"
-    later = _priced_records(hospital).where(f"{BATCH} > 1")
+    per_level = (F.when(severity == level, means[level]) for level in SEVERITIES)
+    prior = F.coalesce(*per_level, F.lit(means[_ANY] or 0.0))
+    weight = F.coalesce("n", F.lit(0)) + _PRIOR_RECORDS
+    blended = (F.coalesce("logs", F.lit(0)) + _PRIOR_RECORDS * prior) / weight
+    later = _priced_records(hospital).where(F.col(BATCH) > 1)
     later = spread_join(later, cells, ["severity", "diagnosis"], "left")
-    return later.selectExpr("record_id", "known_cost", f"expm1({blended}) AS estimated_cost")
+    return later.select("record_id", "known_cost", F.expm1(blended).alias("estimated_cost"))

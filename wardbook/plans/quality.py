@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook import model
-from wardbook.functions.syntax import literals, stacked
-from wardbook.functions.text import is_phone, normalized, trimmed
+from wardbook.functions.values import is_phone, normalized, trimmed
 from wardbook.model import BATCH, FEEDS, ID, ROW, TABLES, Table
 from wardbook.operators import clean, constraints, profile
 from wardbook.operators.keys import distinct_keys
 from wardbook.operators.profile import labelled
-from wardbook.operators.shape import union_all
 from wardbook.plans.hospital import Hospital
 from wardbook.session import concurrently
-from wardbook.sources.scratch import save_parquet, scratch_path
+from wardbook.sources.scratch import scratch_path
 from wardbook.sources.tables import Source, open_source, read_feed, table_names
 
 MAIN_TABLES = (
@@ -76,11 +77,12 @@ def domain_violations(spark: SparkSession, source: Source) -> DataFrame:
     def strays(table: Table, field: model.Field) -> DataFrame:
         rows = read_feed(tables, table).select(ROW, BATCH, field.name)
         rows = clean.normalize_text(rows, [field.name], field.trim, synonyms=dict(field.synonyms))
-        return clean.domain_violations(rows, field.name, field.listed, by=[BATCH]).selectExpr(
-            f"'{table.name}' AS table_name", f"'{field.name}' AS column_name", "*"
+        return clean.domain_violations(rows, field.name, field.listed, by=[BATCH]).select(
+            F.lit(table.name).alias("table_name"), F.lit(field.name).alias("column_name"), "*"
         )
 
-    return union_all(strays(t, field) for t in MAIN_TABLES for field in t.fields if field.listed)
+    found = (strays(t, field) for t in MAIN_TABLES for field in t.fields if field.listed)
+    return reduce(DataFrame.unionByName, found)
 
 
 def phone_policy_comparison(spark: SparkSession, source: Source) -> DataFrame:
@@ -91,12 +93,12 @@ def phone_policy_comparison(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_source(spark, source)
 
     def fates(table: Table) -> DataFrame:
-        phones = read_feed(tables, table).selectExpr("phone", f"{is_phone(trimmed('phone'))} AS ok")
-        return clean.clean_phones(phones, "phone").selectExpr(
-            "count(*) AS row_count",
-            "count_if(ok) AS valid",
-            "count(phone) - count_if(ok) AS recoverable",
-            "count(*) - count(phone) AS unusable",
+        phones = read_feed(tables, table).withColumn("is_valid", is_phone(trimmed("phone")))
+        return clean.clean_phones(phones, "phone").agg(
+            F.count("*").alias("row_count"),
+            F.count_if("is_valid").alias("valid"),
+            (F.count("phone") - F.count_if("is_valid")).alias("recoverable"),
+            (F.count("*") - F.count("phone")).alias("unusable"),
         )
 
     return labelled(
@@ -107,10 +109,11 @@ def phone_policy_comparison(spark: SparkSession, source: Source) -> DataFrame:
 def check_column_rules(spark: SparkSession, source: Source) -> DataFrame:
     """Every cell that the database would refuse, with the first rule that it breaks."""
     tables = open_source(spark, source)
-    return union_all(
+    found = (
         labelled({table.source: constraints.check_cells(read_feed(tables, table), table)})
         for table in (*MAIN_TABLES, *CONTACT_TABLES)
     )
+    return reduce(DataFrame.unionByName, found)
 
 
 def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -121,24 +124,26 @@ def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_source(spark, source)
     checked = (*MAIN_TABLES, model.DOCTOR_DEPARTMENTS)
     labels = [(table.name, key) for table in checked for key in ("primary", *table.unique)]
+    no_id, no_text = F.lit(0).cast(ID), F.lit("")
 
     # Every key takes one shape, its number, two ids and a text, so that all share one shuffle.
     def keys(table: Table) -> DataFrame:
-        first, second, *_ = *table.key, "0L"
-        shapes = {"primary": f"{first}, {second}, ''"}
-        shapes |= {name: f"0L, 0L, nullif({normalized(name)}, '')" for name in table.unique}
-        entries = [f"{labels.index((table.name, key))}, {shape}" for key, shape in shapes.items()]
-        return read_feed(tables, table).selectExpr(ROW, BATCH, stacked(entries, "n, a, b, text"))
-
-    repeats = constraints.check_unique(
-        union_all(map(keys, checked)), ["n", "a", "b", "text"], carry=[BATCH, "n"]
-    )
-    return repeats.selectExpr(
-        f"elt(n + 1, {literals(table for table, _ in labels)}) AS table_name",
-        f"elt(n + 1, {literals(key for _, key in labels)}) AS key_name",
+        first, second, *_ = *table.key, no_id
+        shapes = {"primary": (first, second, no_text)}
+        for name in table.unique:
+            shapes[name] = no_id, no_id, F.nullif(normalized(F.col(name)), no_text)
+        entries = [(F.lit(labels.index((table.name, key))), *shapes[key]) for key in shapes]
+        stacked = F.stack(F.lit(len(entries)), *chain.from_iterable(entries))
+        return read_feed(tables, table).select(ROW, BATCH, stacked.alias("n", "a", "b", "text"))
+
+    every_key = reduce(DataFrame.unionByName, map(keys, checked))
+    repeats = constraints.check_unique(every_key, ["n", "a", "b", "text"], carry=[BATCH, "n"])
+    return repeats.select(
+        F.lit([table for table, _ in labels])[F.col("n")].alias("table_name"),
+        F.lit([key for _, key in labels])[F.col("n")].alias("key_name"),
         ROW,
         f"first_{ROW}",
-        f"first_{BATCH} < {BATCH} AS earlier_batch",
+        (F.col(f"first_{BATCH}") < F.col(BATCH)).alias("earlier_batch"),
     )
 
 
@@ -160,18 +165,23 @@ def check_foreign_keys(spark: SparkSession, source: Source, output: str | None =
     tables = open_source(spark, source)
 
     def totals(table: Table) -> DataFrame:
-        fields = table.foreign_keys
-        lines = [f"'{f.given_name}', '{f.parent}', n, n - {f.name}" for f in fields]
-        return (
-            read_feed(tables, table)
-            .selectExpr("count(*) AS n", *(f"count({f.name}) AS {f.name}" for f in fields))
-            .selectExpr(stacked(lines, "column_name, parent, row_count, null_count"))
+        lines = (
+            F.struct(
+                F.lit(field.given_name).alias("column_name"),
+                F.lit(field.parent).alias("parent"),
+                F.count("*").alias("row_count"),
+                (F.count("*") - F.count(field.name)).alias("null_count"),
+            )
+            for field in table.foreign_keys
         )
+        counted = read_feed(tables, table).agg(F.array(*lines).alias("lines"))
+        return counted.select(F.inline("lines"))
 
-    orphans = orphan_rows(spark, tables).hint("rebalance")
-    orphans = save_parquet(orphans, output or scratch_path(spark, "orphans"))
+    orphans, output = orphan_rows(spark, tables), output or scratch_path(spark, "orphans")
+    orphans.hint("rebalance").write.parquet(output)
+    orphans = spark.read.schema(orphans.schema).parquet(output)
     counts = orphans.groupBy("child", "column_name").agg(
-        F.expr("count(*) AS orphan_rows"), F.expr("count(DISTINCT value) AS orphan_keys")
+        F.count("*").alias("orphan_rows"), F.count_distinct("value").alias("orphan_keys")
     )
     children = {name: totals(table) for name, table in _CHILDREN.items()}
     return labelled(children, "child").join(counts, ["child", "column_name"], "left").fillna(0)
@@ -189,13 +199,14 @@ def payment_link_consistency(spark: SparkSession, source: Source) -> DataFrame:
         "appointment_id": appointments.toDF("appointment_id", "appointment_patient"),
         "record_id": records.toDF("record_id", "record_patient", "record_department"),
     }
-    pairs = [
-        "'appointment_patient', patient_id, appointment_patient",
-        "'record_patient', patient_id, record_patient",
-        "'record_department', department_id, record_department",
-    ]
+    linked = ["appointment_patient", "record_patient", "record_department"]
+    own = ["payment_id", "patient_id", "department_id", "amount"]
+    is_department = F.col("mismatch") == "record_department"
+    own_value = F.when(is_department, F.col("department_id")).otherwise(F.col("patient_id"))
     return (
         hospital.payments_with(lookups, "department_id")
-        .selectExpr("payment_id", stacked(pairs, "mismatch, payment_value, linked_value"), "amount")
-        .where("payment_value != linked_value")
+        .unpivot(own, linked, "mismatch", "linked_value")
+        .withColumn("payment_value", own_value)
+        .where(F.col("payment_value") != F.col("linked_value"))
+        .select("payment_id", "mismatch", "payment_value", "linked_value", "amount")
     )

@@ -6,6 +6,7 @@ Where a repair needs a stored table, batch 1 stands for it and the later batches
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardbook import model
 from wardbook.functions.draws import DEFAULT_SEED
@@ -19,13 +20,13 @@ from wardbook.sources.tables import Source
 
 
 def _stored_and_arriving(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return rows.where(f"{BATCH} = 1"), rows.where(f"{BATCH} > 1")
+    return rows.where(F.col(BATCH) == 1), rows.where(F.col(BATCH) > 1)
 
 
 def assign_sequential_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Gives every arriving visit a new id above the stored ones, in source order, without gaps."""
     stored, arriving = _stored_and_arriving(Hospital(spark, source).rows(model.VISITS, "visit_id"))
-    arriving = arriving.selectExpr(ROW, "visit_id AS old_visit_id")
+    arriving = arriving.select(ROW, F.col("visit_id").alias("old_visit_id"))
     return repair.assign_sequential_ids(arriving, stored, "visit_id")
 
 
@@ -34,8 +35,8 @@ def suffix_duplicate_names(spark: SparkSession, source: Source) -> DataFrame:
     pair = model.DEPARTMENT_EQUIPMENT.key
     devices = drop_missing(Hospital(spark, source).rows(model.DEPARTMENT_EQUIPMENT, *pair), pair)
     stored, arriving = _stored_and_arriving(devices)
-    arriving = arriving.selectExpr(
-        ROW, "department_id", "equipment_name AS base_name", "equipment_name"
+    arriving = arriving.select(
+        ROW, "department_id", F.col("equipment_name").alias("base_name"), "equipment_name"
     )
     return suffix_duplicates(arriving, stored, *pair)
 
@@ -45,8 +46,8 @@ def reassign_payment_departments(
 ) -> DataFrame:
     """Overwrites each payment's department with a uniformly drawn existing one."""
     tables = Hospital(spark, source).tables
-    payments = tables["payments"].selectExpr(
-        ROW, "payment_id", "department_id AS old_department_id", "department_id"
+    payments = tables["payments"].select(
+        ROW, "payment_id", F.col("department_id").alias("old_department_id"), "department_id"
     )
     departments = KeyPool.of(tables["departments"], "department_id")
     return reassign_fk(payments, "department_id", departments, seed=seed, only_null=only_null)

@@ -1,13 +1,15 @@
-"""Rows to look at, and sampled link tables."""
+"""Rows to look at, sampled link tables, and made-up payments for trying jobs out at full size."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.draws import DEFAULT_SEED
-from wardbook.model import BATCH
-from wardbook.operators import sampling
+from wardbook.model import BATCH, METHODS, STATUSES
+from wardbook.operators import generate, sampling
 from wardbook.operators.keys import KeyPool
 from wardbook.sources.csv import write_csv
 from wardbook.sources.scratch import scratch_path
@@ -43,7 +45,7 @@ def sample_patient_diseases(
 ) -> DataFrame:
     """Draws `n` links between any patient and one of the commonest diseases, and writes them."""
     tables = open_source(spark, source)
-    findings = tables["chronic_diseases"].where("disease_name IS NOT NULL")
+    findings = tables["chronic_diseases"].where(F.col("disease_name").isNotNull())
     counts = findings.groupBy("disease_name").count()
     common = counts.orderBy(F.desc("count"), "disease_name").limit(labels).collect()
     patients = KeyPool.of(tables["patients"], "patient_id")
@@ -51,3 +53,27 @@ def sample_patient_diseases(
     links = sampling.sample_link_table(patients, "patient_id", names, "disease_name", n, seed)
     write_csv(links, output or scratch_path(spark, "links"))
     return links
+
+
+def generate_test_payments(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    year: int = 2023,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Makes up as many payments as the source has, for its patients, and writes them as CSV."""
+    tables = open_source(spark, source)
+    first, last = datetime(year, 1, 1), datetime(year, 12, 31, 23, 59, 59)
+    columns = {
+        "payment_id": generate.serial(),
+        "patient_id": KeyPool.of(tables["patients"], "patient_id"),
+        "method": generate.one_of(METHODS),
+        "amount": generate.decimal(10, 5000, precision=10),
+        "payment_date": generate.time_between(first, last),
+        "payment_status": generate.one_of(STATUSES),
+        "transaction_id": generate.pattern("#" * 16, unique=True),
+    }
+    payments = generate.generate_table(spark, columns, tables["payments"].count(), seed)
+    write_csv(payments, output or scratch_path(spark, "test-payments"))
+    return payments

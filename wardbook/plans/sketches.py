@@ -7,11 +7,11 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.periods import month_key, period_start
+from wardbook.functions.values import month_key
 from wardbook.model import PAYMENTS, VISITS
 from wardbook.operators.clean import drop_missing, read_typed
 from wardbook.plans.hospital import Hospital
-from wardbook.sources.scratch import save_parquet, scratch_path
+from wardbook.sources.scratch import scratch_path
 from wardbook.sources.tables import Source
 
 # 2^15 registers give a standard error of about 0.6%, so an error of 5% is over eight of them.
@@ -21,7 +21,7 @@ HLL_BITS = 15
 QUANTILE_ACCURACY = 4_000
 
 # Every scan task makes a sketch. They are merged in groups first, or one task would get them all.
-_MERGE_GROUP = "spark_partition_id() % 256 AS merge_group"
+_MERGE_GROUPS = 256
 
 _QUANTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75, "p99": 0.99}
 
@@ -31,23 +31,24 @@ def monthly_patient_sketches(visits: DataFrame) -> DataFrame:
     columns = ["patient_id", "visit_date"]
     rows = drop_missing(read_typed(visits.select(*columns), VISITS, tested=columns), columns)
     return (
-        rows.selectExpr("*", f"{period_start('visit_date', 'month')} AS month", _MERGE_GROUP)
-        .groupBy("month", "merge_group")
-        .agg(F.expr("count(*) AS n"), F.expr(f"hll_sketch_agg(patient_id, {HLL_BITS}) AS part"))
+        rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy(F.trunc("visit_date", "month").alias("month"), "merge_group")
+        .agg(F.count("*").alias("n"), F.hll_sketch_agg("patient_id", HLL_BITS).alias("part"))
         .groupBy("month")
-        .agg(F.expr("sum(n) AS row_count"), F.expr("hll_union_agg(part) AS sketch"))
+        .agg(F.sum("n").alias("row_count"), F.hll_union_agg("part").alias("sketch"))
     )
 
 
 def patients_per_period(sketches: DataFrame) -> DataFrame:
     """Combines monthly sketches into estimates for each month, each year and `all`."""
-    month = month_key("month")
+    month = month_key(F.col("month"))
+    periods = F.array(month, F.substring(month, 1, 4), F.lit("all"))
     return (
-        sketches.selectExpr("*", f"explode(array({month}, left({month}, 4), 'all')) AS period")
+        sketches.withColumn("period", F.explode(periods))
         .groupBy("period")
         .agg(
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS patients"),
+            F.sum("row_count").alias("row_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("patients"),
         )
     )
 
@@ -57,27 +58,29 @@ def approx_distinct_patients(
 ) -> DataFrame:
     """Estimates distinct visiting patients per period, from monthly sketches kept in `output`."""
     sketches = monthly_patient_sketches(Hospital(spark, source).tables[VISITS.name])
-    return patients_per_period(save_parquet(sketches, output or scratch_path(spark, "sketches")))
+    output = output or scratch_path(spark, "sketches")
+    sketches.write.parquet(output)
+    return patients_per_period(spark.read.schema(sketches.schema).parquet(output))
 
 
 def approx_payment_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Per method, the exact extremes and the estimated quartiles and 99th percentile of amounts."""
-    shares = ", ".join(map(str, _QUANTILES.values()))
+    shares = list(_QUANTILES.values())
     return (
         Hospital(spark, source)
         .payments()
         .groupBy("method")
         .agg(
-            F.expr("count(*) AS payments"),
-            F.expr("min(amount) AS min_amount"),
-            F.expr(f"percentile_approx(amount, array({shares}), {QUANTILE_ACCURACY}) AS cuts"),
-            F.expr("max(amount) AS max_amount"),
+            F.count("*").alias("payments"),
+            F.min("amount").alias("min_amount"),
+            F.percentile_approx("amount", shares, QUANTILE_ACCURACY).alias("cuts"),
+            F.max("amount").alias("max_amount"),
         )
-        .selectExpr(
+        .select(
             "method",
             "payments",
             "min_amount",
-            *(f"cuts[{i}] AS {name}" for i, name in enumerate(_QUANTILES)),
+            *(F.col("cuts")[i].alias(name) for i, name in enumerate(_QUANTILES)),
             "max_amount",
         )
     )
@@ -95,12 +98,13 @@ def approx_frequent_patients(
     """
     rows = drop_missing(Hospital(spark, source).rows(PAYMENTS, "patient_id"), ["patient_id"])
     top, counters = ceil(10 / share), ceil(40 / share)
+    entries = F.call_function("approx_top_k", F.col("patient_id"), F.lit(top), F.lit(counters))
     return (
-        rows.selectExpr("patient_id", _MERGE_GROUP)
+        rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k(patient_id, {top}, {counters}) AS entries"))
-        .selectExpr("inline(entries) AS (patient_id, n)")
+        .agg(entries.alias("entries"))
+        .select(F.inline("entries").alias("patient_id", "n"))
         .groupBy("patient_id")
-        .agg(F.expr("sum(n) AS row_count"))
+        .agg(F.sum("n").alias("row_count"))
         .where(F.col("row_count") >= 0.75 * share * rows.count())
     )

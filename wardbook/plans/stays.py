@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardbook.functions.measures import mean, percent
-from wardbook.functions.periods import SECONDS_PER_DAY, epoch_seconds
+from wardbook.functions.values import SECONDS_PER_DAY, epoch_seconds
 from wardbook.model import ADMISSIONS, ROW
 from wardbook.operators.dedup import dedup_keep_last
-from wardbook.operators.joins import spread_join
-from wardbook.operators.ordering import order_ranges, total_before, with_previous
-from wardbook.operators.skew import hot_keys
+from wardbook.operators.joins import hot_keys, spread_join
+from wardbook.operators.ordering import totals_before, with_previous
 from wardbook.plans.hospital import Hospital, valid_events
 from wardbook.sources.scratch import materialize
 from wardbook.sources.tables import Source
@@ -29,30 +29,29 @@ def hospital_stays(hospital: Hospital, shared_account: int) -> DataFrame:
     discharge or at `next_began`, whichever is first, and else is open. Stays of the shared account
     do not end one another.
     """
-    raw = hospital.tables[ADMISSIONS.name]
-    stays = valid_events(raw, ADMISSIONS, "discharged_at")
-    stays = stays.where("(discharged_at < admitted_at) IS NOT TRUE")
+    raw, began = hospital.tables[ADMISSIONS.name], F.col("began")
+    stays = valid_events(raw, ADMISSIONS, "discharged_at").where(
+        F.col("discharged_at").isNull() | (F.col("discharged_at") >= F.col("admitted_at"))
+    )
     if ROW in stays.columns:
         stays = dedup_keep_last(stays, ADMISSIONS.key)
     busiest = hot_keys(raw, ["department_id"])["department_id"]
-    stays = spread_join(stays, hospital.departments(), ["department_id"], "left_semi", busiest)
-    stays = stays.selectExpr(
-        "patient_id",
-        "department_id",
-        f"{epoch_seconds('admitted_at')} AS began",
-        f"{epoch_seconds('discharged_at')} AS discharged",
-        f"CAST(began AS decimal(12,0)) * {2**64}BD + admission_id AS place",
+    place = began.cast("decimal(12,0)") * F.lit(Decimal(2**64)) + F.col("admission_id")
+    stays = (
+        spread_join(stays, hospital.departments(), ["department_id"], "left_semi", busiest)
+        .withColumn("began", epoch_seconds("admitted_at"))
+        .withColumn("discharged", epoch_seconds("discharged_at"))
+        .select("patient_id", "department_id", "began", "discharged", place.alias("place"))
     )
-    backwards = materialize(stays, "stays").selectExpr(
-        "*", "-place AS back", f"-floor(began / {SECONDS_PER_DAY}) AS day"
+    backwards = materialize(stays, "stays").withColumns(
+        {"back": -F.col("place"), "day": -F.floor(began / SECONDS_PER_DAY)}
     )
-    return with_previous(backwards, ["patient_id"], "day", "back", ["began"]).selectExpr(
-        "patient_id",
-        "department_id",
-        "place",
-        "began",
-        f"IF(patient_id = {int(shared_account)}, NULL, previous.began) AS next_began",
-        "least(discharged, next_began) AS ended",
+    is_one_person = F.col("patient_id") != shared_account
+    return (
+        with_previous(backwards, ["patient_id"], "day", "back", ["began"])
+        .withColumn("next_began", F.when(is_one_person, F.col("previous.began")))
+        .withColumn("ended", F.least("discharged", "next_began"))
+        .select("patient_id", "department_id", "place", "began", "next_began", "ended")
     )
 
 
@@ -66,37 +65,46 @@ def daily_patient_turnover(
     of the occupied beds belong to stays that never end, where a discharge may have been forgotten.
     """
 
-    def day(seconds: str) -> str:
-        return f"date_from_unix_date(int(floor({seconds} / {SECONDS_PER_DAY})))"
+    def move(seconds: str, came: int, went: int, opened: Column) -> Column:
+        day = F.date_from_unix_date(F.floor(F.col(seconds) / SECONDS_PER_DAY).cast("int"))
+        return F.struct(
+            day.alias("moved"),
+            F.lit(came).alias("came"),
+            F.lit(went).alias("went"),
+            opened.cast("int").alias("opened"),
+        )
 
     hospital = Hospital(spark, source)
-    events = f"{day('began')}, 1, 0, int(ended IS NULL), {day('ended')}, 0, 1, 0"
+    admission = move("began", came=1, went=0, opened=F.col("ended").isNull())
+    discharge = move("ended", came=0, went=1, opened=F.lit(False))
     moves = (
         hospital_stays(hospital, shared_account)
-        .selectExpr("department_id", f"stack(2, {events}) AS (moved, came, went, opened)")
-        .where("moved IS NOT NULL")
+        .select("department_id", F.inline(F.array(admission, discharge)))
+        .where(F.col("moved").isNotNull())
         .groupBy("department_id", "moved")
         .agg(*(F.sum(name).alias(name) for name in ("came", "went", "opened")))
     )
-    by_day = "OVER (PARTITION BY department_id ORDER BY moved)"
+    by_day = Window.partitionBy("department_id").orderBy("moved")
+    unchanged_until = F.coalesce(F.date_sub(F.lead("moved").over(by_day), 1), "moved")
+    has_moves, beds = F.col("day") == F.col("moved"), F.col("max_capacity")
     return (
-        moves.selectExpr(
+        moves.select(
             "*",
-            f"sum(came - went) {by_day} AS occupied_beds",
-            f"sum(opened) {by_day} AS open_stays",
-            f"coalesce(lead(moved) {by_day} - 1, moved) AS unchanged_until",
+            F.sum(F.col("came") - F.col("went")).over(by_day).alias("occupied_beds"),
+            F.sum("opened").over(by_day).alias("open_stays"),
+            unchanged_until.alias("unchanged_until"),
         )
         .join(hospital.departments("department_name", "max_capacity"), "department_id")
-        .selectExpr("*", "explode(sequence(moved, unchanged_until)) AS day")
-        .selectExpr(
+        .withColumn("day", F.explode(F.sequence("moved", "unchanged_until")))
+        .select(
             "department_id",
             "department_name",
             "day",
-            "IF(day = moved, came, 0) AS admissions",
-            "IF(day = moved, went, 0) AS discharges",
+            F.when(has_moves, F.col("came")).otherwise(0).alias("admissions"),
+            F.when(has_moves, F.col("went")).otherwise(0).alias("discharges"),
             "occupied_beds",
             "open_stays",
-            "IF(max_capacity > 0, occupied_beds / max_capacity, NULL) AS occupancy_rate",
+            F.when(beds > 0, F.col("occupied_beds") / beds).alias("occupancy_rate"),
         )
     )
 
@@ -111,31 +119,30 @@ def stay_length_and_readmissions(
     if it spans departments, and `readmitted` if the patient's next spell begins within
     `within_days` times 24 hours. The shared account is left out.
     """
+    began, ended, next_began = F.col("began"), F.col("ended"), F.col("next_began")
     stays = hospital_stays(Hospital(spark, source), shared_account)
     stays = materialize(stays.where(F.col("patient_id") != shared_account), "ends")
-    is_last = "(next_began = ended) IS NOT TRUE"
-    ranges = order_ranges(stays, "place")
+    is_last = ~(next_began == ended).eqNullSafe(True)
     spells = (
-        total_before(stays, ["patient_id"], "place", f"int({is_last})", "spell", ranges)
+        totals_before(stays, ["patient_id"], "place", {"spell": is_last})
         .groupBy("patient_id", "spell")
         .agg(
-            F.expr("min(began) AS began"),
-            F.expr("min(department_id) != max(department_id) AS is_transferred"),
-            *(
-                F.expr(f"max(IF({is_last}, {name}, NULL)) AS {name}")
-                for name in ("department_id", "ended", "next_began")
-            ),
+            F.min(began).alias("began"),
+            (F.min("department_id") != F.max("department_id")).alias("is_transferred"),
+            F.max(F.when(is_last, F.col("department_id"))).alias("department_id"),
+            F.max(F.when(is_last, ended)).alias("ended"),
+            F.max(F.when(is_last, next_began)).alias("next_began"),
         )
     )
-    readmitted = f"count_if(next_began - ended <= {within_days * SECONDS_PER_DAY})"
+    readmitted = F.count_if(next_began - ended <= within_days * SECONDS_PER_DAY)
     return (
-        spells.where("ended IS NOT NULL")
+        spells.where(ended.isNotNull())
         .groupBy("department_id")
         .agg(
-            F.expr("count(*) AS spells"),
-            F.expr("count_if(is_transferred) AS transferred"),
-            F.expr(f"{mean('ended - began')} / {SECONDS_PER_DAY} AS avg_days"),
-            F.expr(f"{readmitted} AS readmitted"),
-            F.expr(f"{percent(readmitted, 'count(*)')} AS readmitted_pct"),
+            F.count("*").alias("spells"),
+            F.count_if("is_transferred").alias("transferred"),
+            (F.sum(ended - began) / F.count("*") / SECONDS_PER_DAY).alias("avg_days"),
+            readmitted.alias("readmitted"),
+            (100 * readmitted / F.count("*")).alias("readmitted_pct"),
         )
     )

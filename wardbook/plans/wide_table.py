@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook import model
 from wardbook.model import ID, MONEY, TIME, Field, Table
-from wardbook.operators.clean import read_typed, with_month_key
-from wardbook.operators.joins import lookup_join
-from wardbook.operators.shape import conform_columns, with_sql
-from wardbook.operators.skew import hot_keys
+from wardbook.operators.clean import conform_columns, read_typed, with_month_key
+from wardbook.operators.joins import hot_keys, lookup_join
 from wardbook.plans.hospital import Hospital
 from wardbook.sources.csv import SURPLUS, read_csv_lenient, split_lines, write_csv
-from wardbook.sources.scratch import materialize, observed, save_parquet, scratch_path
+from wardbook.sources.scratch import materialize, scratch_path
 from wardbook.sources.tables import Source, open_source
 
 # The wide table's columns in file order. Gender and age are the doctor's, country the patient's.
@@ -57,12 +55,21 @@ def build_wide_table(spark: SparkSession, source: Source, output: str | None = N
     the first disease and device by name), so revenue is never counted twice.
     """
     hospital = Hospital(spark, source)
-
-    def per(rows: DataFrame, key: str, column: str, pick: str) -> DataFrame:
-        return rows.groupBy(key).agg(F.expr(f"{pick}({column}) AS {column}"))
-
-    visits = hospital.rows(model.VISITS, "patient_id", "visit_date")
-    devices = hospital.tables[model.DEPARTMENT_EQUIPMENT.name]
+    visits = (
+        hospital.rows(model.VISITS, "patient_id", "visit_date")
+        .groupBy("patient_id")
+        .agg(F.max("visit_date").alias("visit_date"))
+    )
+    diseases = (
+        hospital.disease_links()
+        .groupBy("patient_id")
+        .agg(F.min("disease_name").alias("disease_name"))
+    )
+    devices = (
+        hospital.tables[model.DEPARTMENT_EQUIPMENT.name]
+        .groupBy("department_id")
+        .agg(F.min("equipment_name").alias("equipment_name"))
+    )
     records = hospital.entities(
         model.MEDICAL_RECORDS,
         *("doctor_id", "department_id", "severity_level", "prescription_cost", "record_date"),
@@ -71,23 +78,19 @@ def build_wide_table(spark: SparkSession, source: Source, output: str | None = N
     patients = (
         hospital.patients("age", "country", "visits_count")
         .withColumnRenamed("age", "age_patient")
-        .join(per(visits, "patient_id", "visit_date", "max"), "patient_id", "full")
-        .join(
-            per(hospital.disease_links(), "patient_id", "disease_name", "min"), "patient_id", "full"
-        )
+        .join(visits, "patient_id", "full")
+        .join(diseases, "patient_id", "full")
     )
     departments = hospital.departments("department_name", "num_staff").join(
-        per(devices, "department_id", "equipment_name", "min"), "department_id", "full"
+        devices, "department_id", "full"
     )
     doctors = hospital.as_given(model.DOCTORS, "gender", "age", "years_of_experience", "salary")
 
     lookups = {"record_id": records, "appointment_id": appointments, "patient_id": patients}
-    wide = with_sql(
-        hospital.payments_with(lookups, "department_id"),
-        {
-            "doctor_id": "coalesce(treated_by, doctor_id)",
-            "department_id": "coalesce(department_id, treated_in)",
-        },
+    wide = (
+        hospital.payments_with(lookups, "department_id")
+        .withColumn("doctor_id", F.coalesce("treated_by", "doctor_id"))
+        .withColumn("department_id", F.coalesce("department_id", "treated_in"))
     )
     # A doctor or department may be hot through payments, records or appointments alike.
     wide = materialize(wide, "linked")
@@ -129,17 +132,20 @@ def dashboard_typed_table(
 def type_export(spark: SparkSession, file: str, target: str) -> tuple[DataFrame, dict[str, int]]:
     """Like `dashboard_typed_table` for a CSV file, and also counts how its records fared."""
     needed = [name for name in WIDE.columns if name != "notes"]
+    counts, surplus = Observation(), F.col(SURPLUS)
     records = read_csv_lenient(spark, file, with_surplus=True)
-    records, counts = observed(
-        conform_columns(records, [*needed, SURPLUS], ["notes"]),
-        kept=f"count_if({SURPLUS} <= 0)",
-        over_long=f"count_if({SURPLUS} > 0)",
-        short=f"count_if({SURPLUS} < 0)",
-        multiline_notes=rf"count_if({SURPLUS} <= 0 AND contains(notes, '\n'))",
+    records = conform_columns(records, [*needed, SURPLUS], ["notes"]).observe(
+        counts,
+        F.count_if(surplus <= 0).alias("kept"),
+        F.count_if(surplus > 0).alias("over_long"),
+        F.count_if(surplus < 0).alias("short"),
+        F.count_if((surplus <= 0) & F.col("notes").contains("\n")).alias("multiline_notes"),
     )
-    typed = _keep(read_typed(records.where(f"{SURPLUS} <= 0").select(WIDE.columns), WIDE), target)
+    typed = _keep(read_typed(records.where(surplus <= 0).select(WIDE.columns), WIDE), target)
     return typed, counts.get
 
 
 def _keep(typed: DataFrame, target: str) -> DataFrame:
-    return save_parquet(with_month_key(typed, "payment_date"), f"{target}/{WIDE.name}.parquet")
+    lines, path = with_month_key(typed, "payment_date"), f"{target}/{WIDE.name}.parquet"
+    lines.write.parquet(path)
+    return typed.sparkSession.read.schema(lines.schema).parquet(path)

@@ -21,6 +21,8 @@ SETTINGS = {
     # Every batch of a load runs the same plans, so their generated code is kept and shared.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every Column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

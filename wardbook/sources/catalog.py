@@ -7,11 +7,11 @@ from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardbook.errors import TABLE_ERRORS, first_line
-from wardbook.functions.syntax import literal, quoted
+from wardbook.functions.values import quoted
 from wardbook.model import Table
-from wardbook.operators.shape import with_sql
 from wardbook.session import concurrently
 from wardbook.sources.files import Location
 from wardbook.sources.frames import report_frame
@@ -23,6 +23,12 @@ LOAD = "load_no"
 _HOME = "wardbook.home"
 
 
+def literal(text: str) -> str:
+    """A string constant for a DDL statement. Whatever SQL could misread is written as an escape."""
+    plain = (c if c.isprintable() and c not in "\\'$" else f"\\U{ord(c):08X}" for c in text)
+    return "'" + "".join(plain) + "'"
+
+
 def create_tables(
     spark: SparkSession, database: str, tables: Iterable[Table], location: str
 ) -> None:
@@ -58,7 +64,7 @@ def add_loads(spark: SparkSession, database: str, table: str, folders: Mapping[i
 def append_rows(df: DataFrame, table: str) -> None:
     """Appends to a plain catalog table by column name, creating it if absent. NaN becomes null."""
     floats = [name for name, kind in df.dtypes if kind in ("float", "double")]
-    rows = with_sql(df, {name: f"nanvl({quoted(name)}, NULL)" for name in floats})
+    rows = df.withColumns({name: F.nanvl(quoted(name), F.lit(None)) for name in floats})
     rows.write.saveAsTable(table, mode="append")
 
 
@@ -103,8 +109,8 @@ def take_snapshot(
         try:
             rows = read(name)
             # A bare count is answered from the files' footers, and would miss damaged values.
-            values = (f"max(octet_length(string({quoted(column)})))" for column in rows.columns)
-            count = rows.selectExpr("count(*)", *values).first()[0]
+            texts = (F.col(quoted(column)).cast("string") for column in rows.columns)
+            count = rows.agg(F.count("*"), *(F.max(F.octet_length(t)) for t in texts)).first()[0]
             size = {"row_count": count, "column_count": len(rows.columns)}
         except TABLE_ERRORS as error:
             errors[name] = first_line(error)

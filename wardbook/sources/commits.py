@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.operators.dedup import dedup_keep_last
-from wardbook.operators.shape import union_all
 from wardbook.sources.files import Location
 from wardbook.sources.frames import empty_frame
 
@@ -114,7 +113,7 @@ class MergeTable(_VersionedTable):
 
     Args:
         keys: The key columns, which must not hold nulls.
-        combine: For each other column, the SQL aggregate that folds a key's rows into one. It
+        combine: For each other column, the aggregate that folds a key's rows into one. It
             must give the same result on rows that it has already folded.
     """
 
@@ -124,15 +123,15 @@ class MergeTable(_VersionedTable):
         path: str,
         schema: str,
         keys: Sequence[str],
-        combine: Mapping[str, str],
+        combine: Mapping[str, Column],
         compact_every: int = 16,
     ):
         super().__init__(spark, path, f"{schema}, {VERSION} bigint, _commit int")
         self._keys = list(keys)
-        self._folds = [f"{fold} AS {name}" for name, fold in combine.items()]
+        self._folds = [fold.alias(name) for name, fold in combine.items()]
         self._compact_every = compact_every
 
-    def merge(self, version: int, changes: DataFrame, within: Column | str = "true") -> None:
+    def merge(self, version: int, changes: DataFrame, within: Column | bool = True) -> None:
         """Updates or inserts the keys of `changes`, unless this version is merged already.
 
         `within` may be a condition that all changed keys meet. Files are sorted by key, so it lets
@@ -142,12 +141,12 @@ class MergeTable(_VersionedTable):
             return
         live, number = self._live_commits(), len(self._log.commits()) + 1
         changed = changes.select(self._keys).distinct()
-        touched = self._scan(live).where(within).join(changed, self._keys, "left_semi")
+        touched = self._scan(live).where(F.lit(within)).join(changed, self._keys, "left_semi")
         rows = (
-            union_all([changes, self._newest(touched, live)])
+            changes.unionByName(self._newest(touched, live), allowMissingColumns=True)
             .groupBy(self._keys)
-            .agg(*map(F.expr, self._folds))
-            .selectExpr("*", f"{version}L AS {VERSION}", f"{number} AS _commit")
+            .agg(*self._folds)
+            .withColumns({VERSION: F.lit(version).cast("bigint"), "_commit": F.lit(number)})
         )
         compacts = len(live) >= self._compact_every
         if compacts:
@@ -162,7 +161,7 @@ class MergeTable(_VersionedTable):
 
     def touched_by(self, version: int) -> DataFrame:
         """The keys that a version changed, as they stood after it."""
-        return self._scan_version(version).where(f"{VERSION} = {version}").drop(VERSION, "_commit")
+        return self._scan_version(version).where(F.col(VERSION) == version).drop(VERSION, "_commit")
 
     def history(self) -> DataFrame:
         """Each key as it stood after every `version` that touched it."""

@@ -6,16 +6,17 @@ import logging
 import re
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wardbook.errors import TABLE_ERRORS, MalformedFileError, MissingColumnsError, first_line
-from wardbook.functions.syntax import literals, quoted
+from wardbook.functions.values import quoted
 from wardbook.model import BATCH, ROW
 from wardbook.operators.clean import coerce_numeric
 from wardbook.session import concurrently
 from wardbook.sources.files import Location
 from wardbook.sources.records import POSITION, QUOTED_TEXT, RECORD, read_records
-from wardbook.sources.scratch import observed, save_parquet, scratch_path, scratch_scope
+from wardbook.sources.scratch import scratch_path, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -96,8 +97,10 @@ def read_csv(
         }
         rows = _split(records, RECORD, width, places, marks=[""])
         rows = coerce_numeric(rows, {c: kind for c, kind in schema.items() if kind != "string"})
-        rows, seen = observed(rows, bad=f"min(IF({SURPLUS} > 0, ({BATCH}, {POSITION}), NULL))")
-        rows = save_parquet(rows, scratch_path(spark, "csv"))
+        seen, parsed = Observation(), scratch_path(spark, "csv")
+        over_long = F.when(F.col(SURPLUS) > 0, F.struct(BATCH, POSITION))
+        rows.observe(seen, F.min(over_long).alias("bad")).write.parquet(parsed)
+        rows = spark.read.schema(rows.schema).parquet(parsed)
     if bad := seen.get.get("bad"):
         raise MalformedFileError(f"record {bad[1]} of {folders[bad[0]]} has too many fields")
     return rows if with_surplus else rows.drop(SURPLUS)
@@ -126,42 +129,42 @@ def split_lines(
     Null, empty and over-long lines are skipped, short ones are padded with nulls, and the missing
     marks become null.
     """
-    places = {name: str(header.index(name)) for name in columns or header}
-    rows = _split(lines.where(f"{quoted(line)} != ''"), line, len(header), places, MISSING_MARKS)
-    return rows if with_surplus else rows.where(f"{SURPLUS} <= 0").drop(SURPLUS)
+    places = {name: F.lit(header.index(name)) for name in columns or header}
+    lines = lines.where(F.col(quoted(line)) != "")
+    rows = _split(lines, line, F.lit(len(header)), places, MISSING_MARKS)
+    return rows if with_surplus else rows.where(F.col(SURPLUS) <= 0).drop(SURPLUS)
 
 
-def _per_batch(numbers: Mapping[int, int]) -> str:
-    """SQL for the number that a row's batch has; null for any other batch."""
-    cases = "".join(f" WHEN {batch} THEN {number}" for batch, number in numbers.items())
-    return f"CASE {BATCH}{cases} END" if numbers else "int(NULL)"
+def _per_batch(numbers: Mapping[int, int]) -> Column:
+    """The number that a row's batch has; null for any other batch."""
+    cases = (F.when(F.col(BATCH) == batch, number) for batch, number in numbers.items())
+    return F.coalesce(*cases, F.lit(None).cast("int"))
 
 
 def _split(
-    lines: DataFrame, line: str, width: int | str, places: Mapping[str, str], marks: Sequence[str]
+    lines: DataFrame, line: str, width: Column, places: Mapping[str, Column], marks: Sequence[str]
 ) -> DataFrame:
     """Replaces lines by their fields at `places`, null where they are `marks`, and by `SURPLUS`.
 
     Spark's CSV modes cannot tell a short line from one whose surplus fields are empty, so the
     fields are split and counted here.
     """
-    text, others = quoted(line), [quoted(name) for name in lines.columns if name != line]
-    fields = (
-        f"""IF(contains({text}, '"'),"""
-        f" regexp_extract_all(concat({text}, ','), r'{_FIELD_AND_COMMA}'), split({text}, ','))"
-    )
-    wanted = ", ".join(f"get(_fields, {place})" for place in places.values())
-    missing = literals([*marks, *(f'"{mark}"' for mark in marks)])
-    value = (
-        f"CASE WHEN f IN ({missing}) THEN NULL"
-        """ WHEN f LIKE '"%"' THEN replace(substring(f, 2, length(f) - 2), '""', '"') ELSE f END"""
-    )
-    values = f"transform(CAST(array({wanted}) AS array<string>), f -> {value}) AS _values"
-    named = (f"_values[{i}] AS {quoted(name)}" for i, name in enumerate(places))
+    text, others = F.col(quoted(line)), [quoted(name) for name in lines.columns if name != line]
+    by_pattern = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    fields = F.when(text.contains('"'), by_pattern).otherwise(F.split(text, ","))
+
+    def value(field: Column) -> Column:
+        is_missing = field.isin(*marks, *(f'"{mark}"' for mark in marks))
+        unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(is_missing, None).when(field.like('"%"'), unquoted).otherwise(field)
+
+    wanted = F.array(*(F.get("_fields", place) for place in places.values())).cast("array<string>")
+    surplus = F.size("_fields") - width
+    named = (F.col("_values")[i].alias(name) for i, name in enumerate(places))
     return (
-        lines.selectExpr(*others, f"explode(array({fields})) AS _fields")
-        .selectExpr(*others, values, f"size(_fields) - {width} AS {SURPLUS}")
-        .selectExpr(*others, *named, SURPLUS)
+        lines.select(*others, F.explode(F.array(fields)).alias("_fields"))
+        .select(*others, F.transform(wanted, value).alias("_values"), surplus.alias(SURPLUS))
+        .select(*others, *named, SURPLUS)
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 def report_frame(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A job's few report lines as a frame. Values are matched to the DDL `schema` by name."""
     parsed = F.from_json(F.lit(json.dumps({"lines": rows})), f"lines array<struct<{schema}>>")
-    return spark.sql("SELECT 1").select(F.inline(parsed["lines"]))
+    return spark.range(1, numPartitions=1).select(F.inline(parsed["lines"]))
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:

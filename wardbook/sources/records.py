@@ -10,15 +10,14 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.errors import MalformedFileError
-from wardbook.functions.text import natural_order
 from wardbook.model import BATCH
 from wardbook.operators.joins import spread_join
-from wardbook.operators.shape import union_all
 from wardbook.sources.files import Location
 from wardbook.sources.scratch import materialize_measuring
 
@@ -29,7 +28,7 @@ RECORD = "record"
 QUOTED_TEXT = '(?:[^"]++|"")*+'
 
 _ENDS_INSIDE = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
-_IS_BLANK = r"line IN ('', '\r')"
+_BLANK_LINES = ["", "\r"]
 _BLOCK = (BATCH, "file", "block")
 
 
@@ -38,14 +37,14 @@ def scan_lines(spark: SparkSession, folders: Mapping[int, str]) -> DataFrame:
 
     def lines(number: int, path: str) -> DataFrame:
         Location(spark, path).require()
-        return spark.read.text(path, lineSep="\n").selectExpr(
-            f"{number} AS {BATCH}",
-            "_metadata.file_name AS file",
-            "_metadata.file_block_start AS block",
-            "value AS line",
+        return spark.read.text(path, lineSep="\n").select(
+            F.lit(number).alias(BATCH),
+            F.col("_metadata.file_name").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").alias("line"),
         )
 
-    return union_all(lines(number, path) for number, path in folders.items())
+    return reduce(DataFrame.unionByName, (lines(number, path) for number, path in folders.items()))
 
 
 def read_records(
@@ -56,76 +55,89 @@ def read_records(
     Positions count from 1 through a batch's files in name order, without headers and blank lines.
     The files of a batch must share one header, and none may end inside quotes.
     """
-    has_quote = """contains(line, '"')"""
-    lines = scan_lines(spark, folders).selectExpr(
+    line = F.col("line")
+    has_quote, is_blank = line.contains('"'), line.isin(_BLANK_LINES)
+    lines = scan_lines(spark, folders).select(
         "*",
-        "monotonically_increasing_id() AS place",
-        f"{has_quote} AND line RLIKE r'{_ENDS_INSIDE}' AS after0",
-        f"""NOT {has_quote} OR concat('"', line) RLIKE r'{_ENDS_INSIDE}' AS after1""",
+        F.monotonically_increasing_id().alias("place"),
+        (has_quote & line.rlike(_ENDS_INSIDE)).alias("after0"),
+        (~has_quote | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE)).alias("after1"),
     )
-    so_far = _window(_BLOCK, "place")
-    lines = _with_states(lines, _BLOCK, "place").selectExpr(
-        "*", *(f"count_if(NOT (before{i} OR {_IS_BLANK})) {so_far} AS begun{i}" for i in (0, 1))
+    so_far = Window.partitionBy(*_BLOCK).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    begins = [~(F.col(f"before{i}") | is_blank) for i in (0, 1)]
+    lines = _with_states(lines, _BLOCK, "place").withColumns(
+        {f"begun{i}": F.count_if(begins[i]).over(so_far) for i in (0, 1)}
     )
-    is_header = f"block = 0 AND begun0 = 1 AND NOT (before0 OR {_IS_BLANK})"
+    is_header = (F.col("block") == 0) & (F.col("begun0") == 1) & begins[0]
     lines, found = materialize_measuring(
-        lines, "lines", headers=f"collect_set(IF({is_header}, ({BATCH}, line), NULL))"
+        lines, "lines", headers=F.collect_set(F.when(is_header, F.struct(BATCH, "line")))
     )
 
-    begun = "IF(entered, begun1, begun0)"
+    entered, goes_on = F.col("entered"), F.col("goes_on")
+    begun = F.when(entered, F.col("begun1")).otherwise(F.col("begun0"))
     placed = (
         spread_join(lines, _block_starts(lines), _BLOCK, "inner")
-        .selectExpr("*", "IF(entered, before1, before0) AS goes_on")
-        .selectExpr("*", f"shift + {begun} AS {POSITION}")
-        .where(f"in_file + {begun} > 1 AND (goes_on OR NOT {_IS_BLANK})")
+        .withColumn("goes_on", F.when(entered, F.col("before1")).otherwise(F.col("before0")))
+        .withColumn(POSITION, F.col("shift") + begun)
+        .where((F.col("in_file") + begun > 1) & (goes_on | ~is_blank))
     )
-    whole = placed.where("NOT (goes_on OR after0)").select(BATCH, POSITION, "line")
-    pieces = placed.where("goes_on OR after0").groupBy(BATCH, POSITION)
-    joined = pieces.agg(F.expr(r"array_join(sort_array(collect_list((place, line))).line, '\n')"))
-    text = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"
-    records = whole.union(joined).selectExpr(BATCH, POSITION, f"{text} AS {RECORD}")
+    is_piece = goes_on | F.col("after0")
+    whole = placed.where(~is_piece).select(BATCH, POSITION, "line")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
+    joined = placed.where(is_piece).groupBy(BATCH, POSITION).agg(F.array_join(in_order, "\n"))
+    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    records = whole.union(joined).select(BATCH, POSITION, text.alias(RECORD))
     return records, _headers(found.get("headers", ()), folders)
 
 
-def _window(group: Sequence[str], order: str, last: str = "CURRENT ROW") -> str:
-    rows = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {last}"
-    return f"OVER (PARTITION BY {', '.join(group)} ORDER BY {order} {rows})"
-
-
 def _with_states(steps: DataFrame, group: Sequence[str], order: str) -> DataFrame:
     """Adds whether each step starts inside quotes, if its group does not (`before0`) or does.
 
     A step keeps the state, flips it, or settles it whatever it was. So the state is what the last
     settling step left, flipped as often as has happened since.
     """
-    earlier = _window(group, order, "1 PRECEDING")
-    settled = f"last(IF(after0 = after1, after0 != flipped, NULL), true) {earlier} AS settled"
-    states = (f"coalesce(settled, {bool(i)}) != flipped AS before{i}" for i in (0, 1))
+    after0, after1, flipped = F.col("after0"), F.col("after1"), F.col("flipped")
+    earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    left_behind = F.when(after0 == after1, after0 != flipped)
+    states = {f"before{i}": F.coalesce("settled", F.lit(bool(i))) != flipped for i in (0, 1)}
     return (
-        steps.selectExpr("*", f"count_if(after0 AND NOT after1) {earlier} % 2 = 1 AS flipped")
-        .selectExpr("*", settled)
-        .selectExpr("* EXCEPT (flipped, settled)", *states)
+        steps.withColumn("flipped", F.count_if(after0 & ~after1).over(earlier) % 2 == 1)
+        .withColumn("settled", F.last(left_behind, ignorenulls=True).over(earlier))
+        .withColumns(states)
+        .drop("flipped", "settled")
     )
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
     """Per block: if it is `entered` inside quotes, and the records before it in file and batch."""
+
+    def ends_inside(starts_inside: str) -> Column:
+        return F.when(F.col(starts_inside), F.col("after1")).otherwise(F.col("after0"))
+
     blocks = lines.groupBy(*_BLOCK).agg(
-        *(F.expr(f"max_by(IF(before{i}, after1, after0), place) AS after{i}") for i in (0, 1)),
-        *(F.expr(f"max(begun{i}) AS begun{i}") for i in (0, 1)),
+        *(F.max_by(ends_inside(f"before{i}"), "place").alias(f"after{i}") for i in (0, 1)),
+        *(F.max(f"begun{i}").alias(f"begun{i}") for i in (0, 1)),
+    )
+    # Numbers in file names are brought to one width, so that `part-9` comes before `part-10`.
+    padded = F.regexp_replace("file", "([0-9]+)", "0" * 12 + "$1")
+    natural_name = F.regexp_replace(padded, "0*([0-9]{12,})", "$1")
+    file = Window.partitionBy(BATCH, "file").orderBy("block")
+    batch = Window.partitionBy(BATCH).orderBy(natural_name, "file", "block")
+
+    is_unclosed = F.lead("block").over(file).isNull() & ends_inside("before0")
+    records = (
+        F.when(is_unclosed, F.raise_error(F.concat("file", F.lit(" ends inside a quoted field"))))
+        .when(F.col("before0"), F.col("begun1"))
+        .otherwise(F.col("begun0"))
     )
-    file = (BATCH, "file")
-    in_file = _window(file, "block")
-    in_batch = _window([BATCH], f"{natural_order('file')}, file, block")
-    is_last = f"lead(block) OVER (PARTITION BY {', '.join(file)} ORDER BY block) IS NULL"
-    unclosed = "raise_error(concat(file, ' ends inside a quoted field'))"
-    size = f"IF({is_last} AND IF(before0, after1, after0), {unclosed}, IF(before0, begun1, begun0))"
-    shift = f"sum(size - int(in_file = 0 AND size > 0)) {in_batch} - size"
+    size = F.col("size")
+    headers = ((F.col("in_file") == 0) & (size > 0)).cast("int")
     return (
-        _with_states(blocks, file, "block")
-        .selectExpr(*_BLOCK, "before0 AS entered", f"{size} AS size")
-        .selectExpr("*", f"sum(size) {in_file} - size AS in_file")
-        .selectExpr(*_BLOCK, "entered", "in_file", f"{shift} AS shift")
+        _with_states(blocks, [BATCH, "file"], "block")
+        .select(*_BLOCK, F.col("before0").alias("entered"), records.alias("size"))
+        .withColumn("in_file", F.sum(size).over(file) - size)
+        .withColumn("shift", F.sum(size - headers).over(batch) - size)
+        .drop("size")
     )
 
 

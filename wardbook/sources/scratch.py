@@ -12,8 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wardbook.sources.files import Location
 
@@ -69,27 +68,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.system.delete(folder.path, True)
 
 
-def save_parquet(df: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
-    """Writes the rows to a new folder and returns a scan of it, in their session or in `reader`."""
-    df.write.parquet(path)
-    return (reader or df.sparkSession).read.schema(df.schema).parquet(path)
-
-
 def materialize(df: DataFrame, name: str, reader: SparkSession | None = None) -> DataFrame:
-    """Computes the rows once, into a table that lasts as long as the scope or the application."""
+    """Computes the rows once, into a table that lasts as long as the scope or the application.
+
+    The table is read in the rows' own session, or in `reader`.
+    """
     scope = _scope.get()
     path = _fresh(scope, name) if scope else scratch_path(df.sparkSession, name)
-    return save_parquet(df, path, reader)
-
-
-def observed(df: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
-    """Attaches aggregates that the next action on the rows computes along the way."""
-    observation = Observation()
-    columns = (F.expr(measure).alias(name) for name, measure in measures.items())
-    return df.observe(observation, *columns), observation
+    df.write.parquet(path)
+    return (reader or df.sparkSession).read.schema(df.schema).parquet(path)
 
 
-def materialize_measuring(df: DataFrame, name: str, **measures: str) -> tuple[DataFrame, dict]:
+def materialize_measuring(df: DataFrame, name: str, **measures: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, and also returns the named aggregates at no further pass."""
-    rows, observation = observed(df, **measures)
+    observation = Observation()
+    rows = df.observe(observation, *(value.alias(label) for label, value in measures.items()))
     return materialize(rows, name), observation.get

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 from threading import Lock
 from typing import NamedTuple
@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardbook.functions.syntax import quoted
+from wardbook.functions.values import quoted
 from wardbook.model import BATCH, FEEDS, ID, LAYOUTS, ROW, Table
-from wardbook.operators.clean import coerce_numeric
-from wardbook.operators.shape import conform_columns, require_columns
+from wardbook.operators.clean import coerce_numeric, conform_columns, require_columns
 from wardbook.sources.csv import SURPLUS, batch_folders, read_csv
 from wardbook.sources.files import Location
 from wardbook.sources.records import POSITION, scan_lines
@@ -90,9 +89,10 @@ class Folder(Mapping[str, DataFrame]):
 
     def _csv(self, name: str, path: str, batches: Sequence[int]) -> DataFrame:
         rows = read_csv(self.spark, path, batches=batches, with_surplus=True, **csv_layout(name))
-        too_many = f"raise_error('a batch may hold at most {ROWS_PER_BATCH} records')"
-        place = f"IF({POSITION} > {ROWS_PER_BATCH}, {too_many}, {POSITION})"
-        return rows.selectExpr(f"({BATCH} - 1) * {ROWS_PER_BATCH}L + {place} AS {ROW}", "*")
+        too_many = F.raise_error(f"a batch may hold at most {ROWS_PER_BATCH} records")
+        place = F.when(F.col(POSITION) > ROWS_PER_BATCH, too_many).otherwise(F.col(POSITION))
+        earlier = (F.col(BATCH) - 1).cast("bigint") * ROWS_PER_BATCH
+        return rows.select((earlier + place).alias(ROW), "*")
 
 
 def csv_layout(name: str) -> dict:
@@ -133,7 +133,7 @@ def holder_of(tables: Mapping[str, DataFrame], table: Table) -> str:
 def feed_rows(tables: Mapping[str, DataFrame], table: Table) -> DataFrame:
     """One table's source rows under its own column names, wherever they were delivered."""
     if holder_of(tables, table) != table.name:
-        rows = require_columns(tables[table.source], ["kind"]).where(f"kind = '{table.kind}'")
+        rows = require_columns(tables[table.source], ["kind"]).where(F.col("kind") == table.kind)
     else:
         rows = tables[table.name]
     return rows.withColumnsRenamed(table.renames) if table.renames else rows
@@ -148,7 +148,7 @@ def read_feed(tables: Mapping[str, DataFrame], table: Table) -> DataFrame:
     rows = conform_columns(feed_rows(tables, table), required, table.omittable)
     rows = coerce_numeric(rows, {field.name: ID for field in table.fields if field.type == ID})
     types = {ROW: "bigint", BATCH: "int"} | {field.name: field.given_type for field in table.fields}
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()))
+    return rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in types.items()))
 
 
 def delivered_batches(tables: Mapping[str, DataFrame], table: Table) -> dict[int, Fingerprint]:
@@ -161,8 +161,8 @@ def delivered_batches(tables: Mapping[str, DataFrame], table: Table) -> dict[int
     else:
         rows = read_feed(tables, table)
     # A hash skips nulls, so it would not notice a value that moves to an empty neighbouring cell.
-    cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, rows.columns))
-    digest = F.expr(f"string(sum(CAST(xxhash64({cells}) AS decimal(28,0))))")
+    cells = (part for name in map(quoted, rows.columns) for part in (name, F.isnull(name)))
+    digest = F.sum(F.xxhash64(*cells).cast("decimal(28,0)")).cast("string")
     found = rows.groupBy(BATCH).agg(F.count("*"), digest).collect()
     return {number: Fingerprint(*figures) for number, *figures in sorted(found)}
 
@@ -174,7 +174,7 @@ def read_batches(
     if _csv_path(tables, table):
         name = holder_of(tables, table)
         tables = {name: tables.records(name, numbers)}
-    return read_feed(tables, table).where(in_batches(numbers))
+    return read_feed(tables, table).where(F.col(BATCH).isin(*numbers))
 
 
 def _csv_path(tables: Mapping[str, DataFrame], table: Table) -> str | None:
@@ -184,9 +184,3 @@ def _csv_path(tables: Mapping[str, DataFrame], table: Table) -> str | None:
 def batch_sizes(rows: DataFrame) -> dict[int, int]:
     """The number of rows in each delivered file, by ascending batch number."""
     return dict(sorted(rows.groupBy(BATCH).count().collect()))
-
-
-def in_batches(numbers: Iterable[int]) -> str:
-    """SQL that is true for the rows of these batches."""
-    listed = ", ".join(str(int(number)) for number in numbers)
-    return f"{BATCH} IN ({listed})" if listed else "false"

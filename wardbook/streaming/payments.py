@@ -7,13 +7,12 @@ replays a stored source through that stream, which backfills a new `target`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardbook.functions.measures import percent, total
-from wardbook.functions.periods import month_key
+from wardbook.functions.values import month_key
 from wardbook.model import APPOINTMENTS, BATCH, MONEY_TOTAL, PAYMENTS, ROW, TIME
 from wardbook.operators.constraints import DELIVERED, FAULTS, with_delivered, with_faults
 from wardbook.operators.keys import distinct_keys, nullify_orphans
-from wardbook.operators.shape import union_all
 from wardbook.plans.hospital import NEEDED, pack_categories, unpack_categories, valid_events
 from wardbook.sources.commits import AppendTable, MergeTable
 from wardbook.sources.scratch import scratch_path
@@ -49,7 +48,7 @@ def payment_ingest(spark: SparkSession, inbox: str, target: str, departments: Da
     needed = [PAYMENTS[name] for name in NEEDED[PAYMENTS.name]]
     invalid = (
         with_faults(with_delivered(delivered, PAYMENTS), needed)
-        .where(f"{FAULTS} != ''")
+        .where(F.col(FAULTS) != "")
         .select(ROW, BATCH, FAULTS, f"{DELIVERED}.*")
     )
     writers = [
@@ -69,27 +68,28 @@ def finance_kpis(spark: SparkSession, inbox: str, target: str) -> Stream:
         f"month string, method string, payments bigint, revenue {MONEY_TOTAL}, completed bigint",
         keys=["month", "method"],
         combine={
-            "payments": "sum(payments)",
-            "revenue": total("revenue"),
-            "completed": "sum(completed)",
+            "payments": F.sum("payments"),
+            "revenue": F.sum("revenue").cast(MONEY_TOTAL),
+            "completed": F.sum("completed"),
         },
     )
 
     def result() -> DataFrame:
-        return totals.read().selectExpr(
-            "* EXCEPT (completed)",
-            "double(revenue) / payments AS avg_transaction",
-            f"{percent('completed', 'payments')} AS completed_pct",
+        return (
+            totals.read()
+            .withColumn("avg_transaction", F.col("revenue").cast("double") / F.col("payments"))
+            .withColumn("completed_pct", 100 * F.col("completed") / F.col("payments"))
+            .drop("completed")
         )
 
     valid = valid_events(arrivals(spark, inbox, PAYMENTS), PAYMENTS)
     clean = first_copies(pack_categories(valid, PAYMENTS), PAYMENTS.key)
-    changes = unpack_categories(clean, PAYMENTS).selectExpr(
-        f"{month_key('payment_date')} AS month",
+    changes = unpack_categories(clean, PAYMENTS).select(
+        month_key(F.col("payment_date")).alias("month"),
         "method",
-        "1 AS payments",
-        "amount AS revenue",
-        "int(payment_status = 'completed') AS completed",
+        F.lit(1).alias("payments"),
+        F.col("amount").alias("revenue"),
+        (F.col("payment_status") == "completed").cast("int").alias("completed"),
     )
     writer = on_each_increment(changes, f"{target}/progress", totals.merge)
     return Stream(spark, inbox, [PAYMENTS], [writer], result)
@@ -108,42 +108,43 @@ def appointment_settlement(spark: SparkSession, inbox: str, target: str) -> Stre
         f" first_paid_at {TIME}",
         keys=APPOINTMENTS.key,
         combine={
-            "appointment_date": "min(appointment_date)",
-            "payments": "sum(payments)",
-            "paid": total("paid"),
-            "first_paid_at": "min(first_paid_at)",
+            "appointment_date": F.min("appointment_date"),
+            "payments": F.sum("payments"),
+            "paid": F.coalesce(F.sum("paid"), F.lit(0)).cast(MONEY_TOTAL),
+            "first_paid_at": F.min("first_paid_at"),
         },
     )
-    appointments = valid_events(arrivals(spark, inbox, APPOINTMENTS), APPOINTMENTS).selectExpr(
+    appointments = valid_events(arrivals(spark, inbox, APPOINTMENTS), APPOINTMENTS).select(
         ROW,
-        "false AS is_payment",
-        "appointment_id AS id",
+        F.lit(False).alias("is_payment"),
+        F.col("appointment_id").alias("id"),
         "appointment_id",
-        "appointment_date AS at",
+        F.col("appointment_date").alias("at"),
     )
-    payments = valid_events(arrivals(spark, inbox, PAYMENTS), PAYMENTS, "appointment_id")
-    payments = payments.selectExpr(
+    is_completed, is_payment = F.col("payment_status") == "completed", F.col("is_payment")
+    payments = valid_events(arrivals(spark, inbox, PAYMENTS), PAYMENTS, "appointment_id").select(
         ROW,
-        "true AS is_payment",
-        "payment_id AS id",
-        "IF(payment_status = 'completed', appointment_id, NULL) AS appointment_id",
-        "payment_date AS at",
+        F.lit(True).alias("is_payment"),
+        F.col("payment_id").alias("id"),
+        F.when(is_completed, F.col("appointment_id")).alias("appointment_id"),
+        F.col("payment_date").alias("at"),
         "amount",
     )
+    events = appointments.unionByName(payments, allowMissingColumns=True)
     changes = (
-        first_copies(union_all([appointments, payments]), ["is_payment", "id"])
-        .where("appointment_id IS NOT NULL")
-        .selectExpr(
+        first_copies(events, ["is_payment", "id"])
+        .where(F.col("appointment_id").isNotNull())
+        .select(
             "appointment_id",
-            "IF(is_payment, NULL, at) AS appointment_date",
-            "int(is_payment) AS payments",
-            "amount AS paid",
-            "IF(is_payment, at, NULL) AS first_paid_at",
+            F.when(~is_payment, F.col("at")).alias("appointment_date"),
+            is_payment.cast("int").alias("payments"),
+            F.col("amount").alias("paid"),
+            F.when(is_payment, F.col("at")).alias("first_paid_at"),
         )
     )
 
     def result() -> DataFrame:
-        return ledger.read().where("appointment_date IS NOT NULL")
+        return ledger.read().where(F.col("appointment_date").isNotNull())
 
     writer = on_each_increment(changes, f"{target}/progress", ledger.merge)
     return Stream(spark, inbox, [APPOINTMENTS, PAYMENTS], [writer], result)

@@ -62,10 +62,10 @@ def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
         stream.withColumn("_trigger", F.current_timestamp())
         .groupBy(*keys)
         .agg(
-            *(F.expr(f"min_by({name}, {ROW}) AS {name}") for name in values),
-            F.expr("min(_trigger) = max(_trigger) AS _is_new"),
+            *(F.min_by(name, ROW).alias(name) for name in values),
+            (F.min("_trigger") == F.max("_trigger")).alias("_is_new"),
         )
-        .where("_is_new")
+        .where(F.col("_is_new"))
         .drop("_is_new")
     )
 
@@ -140,9 +140,9 @@ class Stream:
 def _split_by_order(rows: DataFrame, increments: int, folder: str) -> None:
     """Writes the rows to a new folder, in subfolders with about equal runs of `row_seq`."""
     cuts = rows.approxQuantile(ROW, [i / increments for i in range(1, increments)], 0.01)
-    number = " + ".join(["0", *(f"int({ROW} > {cut!r}D)" for cut in cuts)])
+    number = sum(((F.col(ROW) > cut).cast("int") for cut in cuts), F.lit(0))
     draft = f"{folder}-{uuid.uuid4().hex}"
-    numbered = rows.selectExpr("*", f"lpad({number}, 6, '0') AS increment")
+    numbered = rows.withColumn("increment", F.lpad(number, 6, "0"))
     numbered.write.partitionBy("increment").parquet(draft)
     Location(rows.sparkSession, draft).move_to(folder)
 

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardbook.functions.periods import period_start
 from wardbook.model import MEDICAL_RECORDS, ROW, VISITS
-from wardbook.operators.shape import union_all
 from wardbook.plans.hospital import Hospital, valid_events
 from wardbook.sources.commits import MergeTable
 from wardbook.sources.scratch import scratch_path
@@ -26,26 +25,27 @@ def daily_visits(spark: SparkSession, inbox: str, target: str) -> Stream:
         f"{target}/attendance",
         "visit_date date, patient_id bigint, first_seen bigint",
         keys=pair,
-        combine={"first_seen": "min(first_seen)"},
+        combine={"first_seen": F.min("first_seen")},
     )
     days = MergeTable(
         spark,
         f"{target}/days",
         "visit_date date, visits bigint, patients bigint",
         keys=["visit_date"],
-        combine={"visits": "sum(visits)", "patients": "sum(patients)"},
+        combine={"visits": F.sum("visits"), "patients": F.sum("patients")},
     )
 
     def update(increment: int, visits: DataFrame) -> None:
-        dates = [f"DATE'{day}'" for (day,) in visits.select("visit_date").distinct().collect()]
-        seen = visits.selectExpr("*", f"{increment}L AS first_seen")
-        attendance.merge(increment, seen, within=f"visit_date IN ({', '.join(dates) or 'NULL'})")
-        newcomers = attendance.touched_by(increment).where(f"first_seen = {increment}")
-        changes = [
-            visits.selectExpr("*", "1 AS visits"),
-            newcomers.selectExpr("*", "1 AS patients"),
-        ]
-        days.merge(increment, union_all(changes))
+        dates = [day for (day,) in visits.select("visit_date").distinct().collect()]
+        seen = visits.withColumn("first_seen", F.lit(increment).cast("bigint"))
+        attendance.merge(increment, seen, within=F.col("visit_date").isin(dates))
+        newcomers = (
+            attendance.touched_by(increment)
+            .where(F.col("first_seen") == increment)
+            .withColumn("patients", F.lit(1))
+        )
+        counted = visits.withColumn("visits", F.lit(1))
+        days.merge(increment, counted.unionByName(newcomers, allowMissingColumns=True))
 
     clean = first_copies(valid_events(arrivals(spark, inbox, VISITS), VISITS), VISITS.key)
     writer = on_each_increment(clean.select(*pair), f"{target}/progress", update)
@@ -62,32 +62,31 @@ def emergency_load(spark: SparkSession, inbox: str, target: str, departments: Da
         f"{target}/weeks",
         "department_id bigint, week_start date, records bigint, critical_records bigint",
         keys=["department_id", "week_start"],
-        combine={"records": "sum(records)", "critical_records": "sum(critical_records)"},
+        combine={"records": F.sum("records"), "critical_records": F.sum("critical_records")},
     )
     beds = Hospital(spark, {"departments": departments}).departments(
         "emergency_support", "max_capacity"
     )
 
     def result() -> DataFrame:
+        capacity = F.col("max_capacity")
         return (
             weeks.read()
-            .join(beds.where("emergency_support"), "department_id")
-            .selectExpr(
-                "* EXCEPT (emergency_support, max_capacity)",
-                "IF(max_capacity > 0, records / max_capacity, NULL) AS records_per_bed",
-            )
+            .join(beds.where(F.col("emergency_support")), "department_id")
+            .withColumn("records_per_bed", F.when(capacity > 0, F.col("records") / capacity))
+            .drop("emergency_support", "max_capacity")
         )
 
     valid = valid_events(arrivals(spark, inbox, MEDICAL_RECORDS), MEDICAL_RECORDS, "severity_level")
-    treatments = valid.selectExpr(
+    treatments = valid.select(
         ROW,
         "record_id",
         "department_id",
-        f"{period_start('record_date', 'week')} AS week_start",
-        "int(severity_level <=> 'critical') AS critical_records",
+        F.trunc("record_date", "week").alias("week_start"),
+        F.col("severity_level").eqNullSafe("critical").cast("int").alias("critical_records"),
     )
-    changes = first_copies(treatments, MEDICAL_RECORDS.key).selectExpr(
-        "department_id", "week_start", "1 AS records", "critical_records"
+    changes = first_copies(treatments, MEDICAL_RECORDS.key).select(
+        "department_id", "week_start", F.lit(1).alias("records"), "critical_records"
     )
     writer = on_each_increment(changes, f"{target}/progress", weeks.merge)
     return Stream(spark, inbox, [MEDICAL_RECORDS], [writer], result)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import io
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import closing
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, closing, contextmanager
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,10 @@ FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 _LAST_ID = 2**63 - 1
 _shipped_to: set[str] = set()
 
+_writers: Counter[SparkSession] = Counter()
+_restorers: dict[SparkSession, ExitStack] = {}
+_switching = Lock()
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, whatever characters it holds."""
@@ -43,6 +49,23 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def make_room(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Frees these names for new columns, and loses none of the caller's.
+
+    A column that has one of them, in any case, gets the suffix `_in`, as often as it takes to make
+    its name unique. A caller's `score` thus comes back as `score_in`, beside the new `score`.
+    """
+    wanted = {name.lower() for name in names}
+    taken, layout = wanted | {name.lower() for name in df.columns}, []
+    for name in df.columns:
+        if name.lower() in wanted:
+            while name.lower() in taken:
+                name += "_in"
+            taken.add(name.lower())
+        layout.append(name)
+    return df if layout == df.columns else df.toDF(*layout)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Lets the executors import Wardbook without having it installed."""
     context, root = spark.sparkContext, Path(__file__).parents[1]
@@ -76,7 +99,7 @@ def add_columns(
     schema: str,
     portion_size: int = 2**21,
 ) -> DataFrame:
-    """Adds the columns of the DDL `schema`, replacing any of the same names, without a shuffle.
+    """Adds the columns of the DDL `schema` without a shuffle. See `make_room` for clashing names.
 
     `kernel` gets one Arrow array per input and returns the new columns' values. It sees about
     `portion_size` bytes or elements of the first input at a time, which bounds its memory. All
@@ -95,7 +118,8 @@ def add_columns(
     function, result = F.arrow_udf(run, fields).asNondeterministic(), unused_name()
     arguments = F.struct(*(value.alias(f"input{i}") for i, value in enumerate(inputs)))
     added = {name: F.col(result)[name] for name in fields.names}
-    return df.withColumn(result, function(arguments)).withColumns(added).drop(result)
+    computed = make_room(df.withColumn(result, function(arguments)), added)
+    return computed.withColumns(added).drop(result)
 
 
 def map_batches(
@@ -113,7 +137,7 @@ def store(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     Within a `scratch_scope`, the table goes with the scope unless it is `lasting`.
     """
     spark = df.sparkSession
-    with temporary_settings(spark, FREE_SHUFFLE_FILES):
+    with _freeing_shuffle_files(spark):
         if not lasting:
             return materialize(df, name)
         path = scratch_path(spark, name)
@@ -121,6 +145,24 @@ def store(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """The setting is the session's, so the first thread turns it on and the last restores it."""
+    with _switching:
+        if not _writers[spark]:
+            _restorers[spark] = ExitStack()
+            _restorers[spark].enter_context(temporary_settings(spark, FREE_SHUFFLE_FILES))
+        _writers[spark] += 1
+    try:
+        yield
+    finally:
+        with _switching:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                del _writers[spark]
+                _restorers.pop(spark).close()
+
+
 def unit_hash(*values: Column) -> Column:
     """A number in [0, 1) that looks random, but is the same in every run and every retry."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)

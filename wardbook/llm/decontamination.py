@@ -2,14 +2,14 @@
 
 Texts are normalised alike: A to Z are lower-cased, and a word is a run of ASCII letters, digits and
 any characters beyond ASCII. The automaton of the items' words is broadcast, and each task streams
-its documents through it, so the corpus is read once and never shuffled.
+its documents through it, so the corpus is not shuffled to find them.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 from math import ceil
 
@@ -33,7 +33,7 @@ from wardbook.llm.buffers import (
     span_lists,
     without,
 )
-from wardbook.llm.cluster import add_columns, column, store
+from wardbook.llm.cluster import add_columns, column, join_groups, store, unused_name
 
 # Each byte as it is compared, or 0 if it separates words.
 _NORMALISED = np.array(
@@ -43,6 +43,9 @@ _UNKNOWN = -1
 
 _ROOT = 0
 
+_FINDINGS = f"struct<removed: {SPANS}, item_ids: array<string>>"
+_RESULTS = f"n_words bigint, n_hit bigint, item_ids array<string>, removed {SPANS}, kept binary"
+
 
 def decontaminate(
     docs: DataFrame,
@@ -63,32 +66,52 @@ def decontaminate(
 
     A null or empty document has no words and keeps an empty text. Items without words match
     nothing. An item with a null id is removed like any other, but not listed. Every row is
-    returned, repeated ones too, with all of its other columns.
+    returned, repeated ones too, and an empty table gives an empty one. Texts are scanned whole, in
+    about twenty times their size of memory. Clashing columns are kept as `make_room` says.
 
     One automaton holds at most `shard_bytes` of items, or a single longer one. A larger benchmark
-    takes one pass per shard, with the same result.
+    takes one scan per shard, with the same result. Only the findings of those scans are stored.
     """
     if max_words < 1 or not 0 < max_coverage <= 1:
         raise ValueError("max_words must be at least 1 and max_coverage within (0, 1]")
-    layout = f"n_words bigint, n_hit bigint, item_ids array<string>, removed {SPANS}, kept binary"
-    findings = [F.array().cast(SPANS), F.array().cast("array<string>")]
-    for number, shard in enumerate(_shards(items, shard_bytes)):
-        if number:
-            docs = store(docs.drop("kept"), "scanned")
+    text, key, earlier = column(text_column), unused_name(), unused_name()
+    digest = F.unhex(F.sha2(text.cast("binary"), 256))
+    nothing = F.struct(F.array(), F.array()).cast(_FINDINGS)
+
+    def scanned(rows: DataFrame, matcher: Broadcast, before: Column) -> DataFrame:
+        inputs = [text, before["removed"], before["item_ids"]]
+        return add_columns(rows, partial(_scan, matcher), inputs, _RESULTS)
+
+    matcher, findings = None, []
+    for shard in _shards(items, shard_bytes):
+        if matcher:
+            hits = scanned(docs.select(text, digest.alias(key)), matcher, nothing)
+            hits = hits.where(F.col("n_hit") > 0).groupBy(key, "removed", "item_ids").count()
+            findings.append(store(hits, "findings"))
+            matcher.unpersist()
         matcher = docs.sparkSession.sparkContext.broadcast(_Matcher(shard, max_words, max_coverage))
-        docs = add_columns(docs, partial(_scan, matcher), [column(text_column), *findings], layout)
-        findings = [F.col("removed"), F.col("item_ids")]
-    return docs.withColumn("kept", F.col("kept").cast("string"))
+    before = nothing
+    if findings:
+        merged = (F.flatten(F.collect_list(name)) for name in ("removed", "item_ids"))
+        found = reduce(DataFrame.union, findings).groupBy(key)
+        found = found.agg(F.max("count").alias("size"), F.struct(*merged).alias(earlier))
+        packed = docs.select(digest.alias(key), F.struct("*").alias("row"))
+        packed = packed.withColumn("spread", F.xxhash64(F.col("row").cast("string")))
+        joined = join_groups(packed, store(found, "findings"), key, ["spread"], "left")
+        docs = joined.select("row.*", earlier)
+        before = F.coalesce(F.col(earlier).cast(_FINDINGS), nothing)
+    cut = scanned(docs, matcher, before).drop(earlier)
+    return cut.withColumn("kept", F.col("kept").cast("string"))
 
 
 def _shards(items: DataFrame, limit: int) -> Iterator[list[Row]]:
     """The items in lists of bounded size; at least one list. Only one is held at a time."""
     items = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
-    items = items.where(F.octet_length("text") > 0).distinct()
-    parts = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // limit + 1
+    items = store(items.where(F.octet_length("text") > 0).distinct(), "items")
+    missing, total = items.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    parts = (total or 0) // limit + 1
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
     shard, size = [], 0
-    # `toLocalIterator` reads its shuffle after the query has ended, when the files may be freed.
     for number in range(parts):
         for item in items.where(part == number).collect():
             if shard and size + len(item.text) > limit:
@@ -96,6 +119,9 @@ def _shards(items: DataFrame, limit: int) -> Iterator[list[Row]]:
                 shard, size = [], 0
             shard.append(item)
             size += len(item.text)
+            missing -= 1
+    if missing:
+        raise RuntimeError(f"{missing} benchmark items were lost while they were read")
     yield shard
 
 
@@ -152,8 +178,8 @@ def _scan(
     is_hit, new_ids = matcher.value.match(words)
     is_hit |= read_spans(removed, offsets)[words.starts]
     ids = item_ids.to_pylist()
-    for text, found in new_ids.items():
-        ids[text] = sorted(found.union(ids[text]) - {None})
+    for text in {*new_ids, *np.flatnonzero(item_ids.value_lengths()).tolist()}:
+        ids[text] = sorted(new_ids[text].union(ids[text]) - {None})
     first, after = runs(is_hit, words.offsets)
     goes = covered(words.starts[first], words.ends[after - 1], len(data))
     counts = np.diff(words.offsets), np.diff(offsets_of(is_hit)[words.offsets])

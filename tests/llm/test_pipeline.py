@@ -20,7 +20,7 @@ LAYOUTS = {
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
     "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
 # Every table also gets these columns, which the operators use for their own results and workings.
@@ -37,9 +37,12 @@ QUERIES = {
     queries.piece_ids: "documents",
     queries.near_duplicate_groups: "documents",
     queries.document_licenses: "documents",
+    queries.personal_data_spans: "documents",
+    queries.token_alignments: "documents",
     queries.url_verdicts: "pages",
     queries.archived_pages: "pages",
     queries.nearest_embeddings: None,
+    queries.training_triples: None,
     corpus_pipeline.run: None,
 }
 
@@ -49,7 +52,10 @@ ODD = {
     "benchmark": [(None, "one"), (1, None), (1, "far"), (1, "far")],
     "pages": [(i, text, text) for i, text in zip(IDS, ODD_TEXTS)] * 2,
     "labels": [(i, None, 1) for i in IDS] + [(3, None, None)],
-    "embeddings": [(0, [1.0]), (0, [1.0]), (None, [2.0]), (1, None), (2, [1.0, 1.0])],
+    "embeddings": [
+        *[(0, [1.0], 0), (0, [1.0], 0), (None, [2.0], 1), (1, None, 1)],
+        *[(2, [1.0, 1.0], 1), (3, [0.5], 2), (4, [0.5], None)],
+    ],
 }
 
 

@@ -7,13 +7,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.llm.alignment import align_tokens, describe_links
 from wardbook.llm.decontamination import decontaminate
+from wardbook.llm.hard_negatives import mine_hard_negatives
 from wardbook.llm.language_id import identify_languages, train_language_model
 from wardbook.llm.licenses import scan_licenses
 from wardbook.llm.neighbours import VectorIndex
+from wardbook.llm.personal_data import DETECTORS, TERM, sanitise
 from wardbook.llm.repeats import remove_repeats
 from wardbook.llm.sentence_pieces import encode_pieces
 from wardbook.llm.simhash import simhash_groups
@@ -23,12 +26,14 @@ from wardbook.llm.warc import read_warc, write_warc
 from wardbook.sources.scratch import scratch_path
 
 TOKENIZER = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 4096
 REPEAT_BYTES = 200
 BENCHMARK_WINDOW_WORDS = 10
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 QUERY_ID_STEP, NEIGHBOURS = 20, 20
 REVISIT_BYTES = 1000
+ANCHOR_ID_STEP, RELABEL_ID_STEP, LABELS = 100, 7, 10
 
 URL_RULES = (
     StatedRule(ALLOW, "com", "/"),
@@ -39,9 +44,9 @@ URL_RULES = (
 )
 
 
-def default_tokenizer() -> str:
-    """The production model, in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def default_tokenizer(name: str = TOKENIZER) -> str:
+    """A production model, in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
@@ -140,3 +145,45 @@ def archived_pages(spark: SparkSession, folder: str, output: str | None = None)
     write_warc(pages, output, revisit_bytes=REVISIT_BYTES)
     records = read_warc(spark, output, payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data by kind, and its `spans` with those of revealing words."""
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
+
+    return sanitise(spark.read.parquet(f"{folder}/documents.parquet")).select(
+        "doc_id",
+        *(count(detector.kind).alias(f"n_{detector.kind}") for detector in DETECTORS),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != TERM)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def training_triples(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives among all embeddings, for each one whose id is a multiple of a hundred.
+
+    Every seventh id counts under the next label, so that some negatives lie among the positives.
+    """
+    number, label = F.col("vec_id"), F.col("label").cast("bigint")
+    label = F.when(number % RELABEL_ID_STEP == 0, (label + 1) % LABELS).otherwise(label)
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").withColumn("label", label)
+    return mine_hard_negatives(vectors, is_anchor=number % ANCHOR_ID_STEP == 0)
+
+
+def token_alignments(
+    spark: SparkSession, folder: str, a: str | None = None, b: str | None = None
+) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece ones."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    tokenizers = a or default_tokenizer(BYTE_TOKENIZER), b or default_tokenizer()
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return describe_links(align_tokens(docs, *tokenizers, keep_text=False)).select(
+        *("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"),
+        digest.alias("groups_sha256"),
+    )

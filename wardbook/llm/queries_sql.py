@@ -46,3 +46,26 @@ SELECT page_id, payload_bytes, payload_digest,
        if(record_type = 'revisit', last_id, NULL) AS refers_to
 FROM payloads
 """
+
+TRAINING_TRIPLES = """
+WITH usable AS (
+    SELECT vec_id, if(vec_id % 7 = 0, (label + 1) % 10, label) AS label,
+           list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS v
+    FROM embeddings
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scores AS (
+    SELECT a.vec_id AS anchor_id, c.vec_id, a.label = c.label AS is_same,
+           list_dot_product(a.v, c.v)::BIGINT AS score
+    FROM usable a JOIN usable c ON a.vec_id <> c.vec_id WHERE a.vec_id % 100 = 0
+), positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score FROM scores WHERE is_same
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, positive_id,
+       row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id)::INTEGER
+           AS rank,
+       vec_id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scores USING (anchor_id)
+WHERE NOT is_same AND 100 * score BETWEEN 30 * positive_score AND 90 * positive_score
+QUALIFY rank <= 10
+"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -21,12 +21,11 @@ DEPARTMENTS = (
     "department_id long, department_name string, working_hours string, max_capacity string"
 )
 
-# The working hours in the messy tables, as the minutes of the day at which they start and end.
+# The well-formed hours in the messy tables, as the minutes of the day at which they start and end.
 HOURS = {
     "8 AM - 9 AM": (480, 540),
     "9 AM - 5 PM": (540, 1020),
     "10 PM - 9 AM": (1320, 540),
-    "8:30 am - 12 pm": (510, 720),
 }
 
 
@@ -34,34 +33,36 @@ def view(subquery: str, folder: str) -> list[dict]:
     return run_sql(f"SELECT * FROM {subquery}", folder).to_pylist()
 
 
-@pytest.mark.parametrize("as_of", [None, datetime(2023, 1, 3, 8, 20)])
-def test_earliest_free_slot_matches_a_slot_by_slot_search(spark, messy, as_of):
-    step, booked = timedelta(minutes=15), defaultdict(list)
+@pytest.mark.parametrize(
+    ("as_of", "minutes"), [(datetime(2023, 1, 1), 15), (datetime(2023, 1, 3, 8, 20, 7), 70)]
+)
+def test_earliest_free_slot_matches_a_search_of_all_moments(spark, messy, as_of, minutes):
+    slot, day, booked = timedelta(minutes=minutes), timedelta(days=1), defaultdict(list)
     for booking in view(capacity_sql.BOOKINGS, messy):
         booked[booking["doctor_id"]].append((booking["starts_at"], booking["ends_at"]))
-    found = capacity.earliest_free_appointments(spark, messy, as_of)
-    start = as_of or found.first().as_of
     assignments = hospital_sql.first_per("doctor_id, department_id", "doctor_departments")
     posts = f"(SELECT * FROM {assignments} JOIN {hospital_sql.DEPARTMENTS} USING (department_id))"
 
-    expected = []
+    def first_free(taken: list[tuple], opens: int = 0, closes: int = 0) -> datetime | None:
+        opening = datetime(2022, 12, 1) + timedelta(minutes=opens)
+        length = timedelta(minutes=(closes - opens) % 1440)
+        while slot <= length:
+            for moment in sorted({opening, as_of, *(end for _, end in taken)}):
+                if max(opening, as_of) <= moment <= opening + length - slot:
+                    if not any(start - slot < moment < end for start, end in taken):
+                        return moment
+            opening += day
+        return None
+
+    expected, best = [], {}
     for post in view(posts, messy):
-        opens, closes = HOURS.get(post["working_hours"], HOURS[capacity.USUAL_HOURS])
-        slot, passed = datetime.combine(start, time()) - step, 0
-        while True:
-            slot += step
-            is_open = (slot.hour * 60 + slot.minute - opens) % 1440 < (closes - opens) % 1440
-            if slot >= start and is_open:
-                if not any(a - step < slot < b for a, b in booked[post["doctor_id"]]):
-                    break
-                passed += 1
-        names = post["doctor_id"], post["department_id"], post["department_name"]
-        expected.append((*names, slot, passed, post["working_hours"] not in HOURS))
-    best = {}
-    for row in sorted(expected, key=lambda row: (row[3], row[:2])):
-        for scope in (("assignment", *row[:2]), ("doctor", row[0]), ("department", row[1])):
-            best.setdefault(scope, (scope[0], *row, start))
-    assert_rows(found, list(best.values()))
+        free_at = first_free(booked[post["doctor_id"]], *HOURS.get(post["working_hours"], ()))
+        expected.append((post["doctor_id"], post["department_id"], as_of, free_at))
+    for row in sorted(expected, key=lambda row: (row[3] or datetime.max, row[:2])):
+        for level in (("assignment", *row[:2]), ("doctor", row[0]), ("department", row[1])):
+            best.setdefault(level, (level[0], *row))
+    assert len({row[3] for row in expected}) > 2
+    assert_rows(capacity.earliest_free_appointments(spark, messy, as_of, minutes), [*best.values()])
 
 
 @pytest.fixture
@@ -74,19 +75,19 @@ def diary(frame):
     }
 
 
-@pytest.mark.parametrize("stray", ["2023-05-09", "2042-05-01", "2003-05-01"])
-def test_full_day_moves_the_slot_on_and_a_mistyped_year_moves_nothing(spark, diary, stray):
+def test_a_slot_may_touch_bookings_but_neither_overlap_them_nor_closing_time(spark, diary):
     source = diary(
         (1, "2023-05-01 08:00:00", "20"),
-        (1, "2023-05-01 08:40:00", "10"),
-        (1, "2023-05-01 12:00:00", "1215"),
-        (1, "2023-05-02 08:30:00", "15"),
-        (2, f"{stray} 08:00:00", "15"),
+        (1, "2023-05-01 08:34:59", "11"),
+        (1, "2023-05-01 12:00:07", "1215"),
+        (1, "2023-05-02 08:30:07", "15"),
+        (2, "2003-05-01 08:00:00", "15"),
+        (2, "2023-04-01 08:45:00", str(400 * 24 * 60)),
+        (2, "2042-05-01 08:00:00", "15"),
     )
-    found = capacity.earliest_free_appointments(spark, source).where("scope = 'assignment'")
-    expected = [(1, datetime(2023, 5, 2, 8, 15), 5), (2, datetime(2023, 5, 1, 8), 0)]
-    assert_rows(found.select("doctor_id", "earliest_free", "booked_ahead"), expected)
-    assert found.first().as_of == datetime(2023, 5, 1)
+    found = capacity.earliest_free_appointments(spark, source, datetime(2023, 5, 1))
+    expected = [(1, datetime(2023, 5, 2, 8, 15, 7)), (2, datetime(2024, 5, 5, 8, 45))]
+    assert_rows(found.where("level = 'assignment'").select("doctor_id", "free_at"), expected)
 
 
 def test_only_direct_overlaps_of_one_doctor_clash(spark, diary):
@@ -127,12 +128,14 @@ def wards(frame):
 
 def test_a_transfer_frees_one_bed_and_takes_another(spark, wards):
     expected = [
-        (1, "A", date(2023, 1, 1), 2, 0, 2, 0, 0.5),
-        (1, "A", date(2023, 1, 2), 1, 0, 3, 0, 0.75),
-        (1, "A", date(2023, 1, 3), 0, 3, 0, 0, 0.0),
-        (2, "B", date(2023, 1, 3), 1, 0, 1, 0, None),
-        (2, "B", date(2023, 1, 4), 1, 2, 0, 0, None),
-        (3, "C", date(2023, 2, 3), 1, 0, 1, 1, 0.5),
+        (1, date(2023, 1, 1), 2, 0, 2),
+        (1, date(2023, 1, 2), 1, 0, 3),
+        (1, date(2023, 1, 3), 0, 3, 0),
+        *((1, date(2023, 1, 4) + timedelta(days), 0, 0, 0) for days in range(31)),
+        (2, date(2023, 1, 3), 1, 0, 1),
+        (2, date(2023, 1, 4), 1, 2, 0),
+        *((2, date(2023, 1, 5) + timedelta(days), 0, 0, 0) for days in range(30)),
+        (3, date(2023, 2, 3), 1, 0, 1),
     ]
     assert_rows(stays.daily_patient_turnover(spark, wards), expected)
 

@@ -2,151 +2,110 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardbook.functions.values import epoch_seconds, quotient, trimmed
-from wardbook.model import BOOKINGS, DOCTOR_DEPARTMENTS, TIME
-from wardbook.operators.joins import spread_join
+from wardbook.functions.values import SECONDS_PER_DAY, epoch_seconds, trimmed
+from wardbook.model import DOCTOR_DEPARTMENTS, TIME
+from wardbook.operators.clean import drop_missing
+from wardbook.operators.joins import hot_keys, spread_join
 from wardbook.operators.ordering import totals_before
-from wardbook.plans.hospital import Hospital, valid_events
+from wardbook.plans.hospital import Hospital
 from wardbook.sources.scratch import materialize
 from wardbook.sources.tables import Source
 
-MINUTES_PER_DAY = 24 * 60
+START_OF_DIARY = datetime(2025, 1, 1)
 
-# Assumed for a department whose working hours are missing or unreadable.
-USUAL_HOURS = "9 AM - 5 PM"
-
-_CLOCK = "(1[0-2]|0?[1-9])(?::([0-5][0-9]))? ?([AP])M"
-_HOURS = rf"\A{_CLOCK} ?- ?{_CLOCK}\z"
-
-
-def _opening_slots(departments: DataFrame, slot_minutes: int) -> DataFrame:
-    """Adds `opens`, the first slot of a working day, and `slots`, how many follow from there."""
-
-    def minute(first_group: int) -> Column:
-        hour, minutes, half = (F.regexp_extract("hours", _HOURS, first_group + i) for i in range(3))
-        hours = hour.cast("int") % 12 + F.when(half == "P", 12).otherwise(0)
-        return hours * 60 + F.concat(F.lit("0"), minutes).cast("int")
-
-    given, opening = F.upper(trimmed("working_hours")), F.col("opening")
-    length = F.pmod(F.col("closing") - opening - 1, F.lit(MINUTES_PER_DAY)) + 1
-    slots = quotient(opening + length, slot_minutes) - F.col("opens")
-    return (
-        departments.withColumn("hours_assumed", ~given.rlike(_HOURS).eqNullSafe(True))
-        .withColumn("hours", F.when(F.col("hours_assumed"), USUAL_HOURS).otherwise(given))
-        .withColumns({"opening": minute(1), "closing": minute(4)})
-        .withColumn("opens", F.ceil(opening / slot_minutes))
-        .withColumn("slots", F.greatest(slots, F.lit(1)))
-        .select("department_id", "department_name", "hours_assumed", "opens", "slots")
-    )
+_CLOCK = "(1[0-2]|[1-9]) ([AP])M"
+_HOURS = rf"\A{_CLOCK} - {_CLOCK}\z"
 
 
 def earliest_free_appointments(
-    spark: SparkSession, source: Source, as_of: datetime | None = None, slot_minutes: int = 15
+    spark: SparkSession, source: Source, as_of: datetime = START_OF_DIARY, slot_minutes: int = 15
 ) -> DataFrame:
-    """The first slot that can be booked at or after `as_of`, with each doctor and department.
+    """The first moment from `as_of` on at which a slot can be booked, as `free_at`.
 
-    `scope` tells what a row answers: the slot with this doctor in this department (`assignment`),
-    with this doctor anywhere (`doctor`), or in this department with anyone (`department`).
+    The slot must lie within one day's working hours of the department, and overlap none of the
+    doctor's bookings in any department. A department whose hours are not written like `8 AM - 5 PM`
+    never opens, and has null. Hours that end no later than they begin run on past midnight.
 
-    `as_of`, which is returned too, defaults to the start of the diary: the first day with over half
-    as many bookings as the fullest, which no mistyped year can be. An empty diary has no such day,
-    and then gives no rows.
+    `level` tells what a row answers: the slot with this doctor in this department (`assignment`),
+    with this doctor anywhere (`doctor`), or in this department with anyone (`department`). Ties go
+    to the smaller ids.
     """
-    hospital = Hospital(spark, source)
-    as_of = as_of or _start_of_diary(hospital)
-    if as_of is None:
-        return earliest_free_appointments(spark, source, datetime(2000, 1, 1)).limit(0)
-    slots, scope = first_free_slots(hospital, as_of, slot_minutes), F.col("scope")
-    rank = F.struct("earliest_free", "doctor_id", "department_id")
+    if slot_minutes < 1:
+        raise ValueError("slot_minutes must be at least 1")
+    hospital, pair, level = Hospital(spark, source), DOCTOR_DEPARTMENTS.key, F.col("level")
+    start, slot = F.lit(str(as_of)).cast(TIME), 60 * slot_minutes
+    posts = drop_missing(hospital.rows(DOCTOR_DEPARTMENTS, *pair), pair).select(*pair)
+    hot, hours = hot_keys(posts, pair), _opening_hours(hospital.departments("working_hours"))
+    posts = spread_join(posts.distinct(), hours, ["department_id"], "inner", hot["department_id"])
+
+    # Departments with the same hours share an answer, and a doctor has at most 576 such rotas.
+    rota = ["doctor_id", "opens", "length"]
+    rotas = posts.where(F.col("length") >= slot).select(*rota).distinct()
+    first_second = epoch_seconds(start) + int(as_of.microsecond > 0)
+    gaps = _gaps(hospital.bookings(), rotas.select("doctor_id"), first_second, slot)
+    since_opening = F.pmod(F.col("free_from") - F.col("opens"), F.lit(SECONDS_PER_DAY))
+    wait = F.when(since_opening + slot > F.col("length"), SECONDS_PER_DAY - since_opening)
+    moment = F.col("free_from") + wait.otherwise(0)
+    earliest = (
+        spread_join(gaps, rotas, ["doctor_id"], "inner")
+        .where(F.col("free_to").isNull() | (moment + slot <= F.col("free_to")))
+        .groupBy(*rota)
+        .agg(F.min(moment).alias("second"))
+    )
+    free_at = F.timestamp_add("SECOND", "best.second", F.lit("1970-01-01").cast(TIME))
     return (
-        slots.withColumn("scope", F.explode(F.lit(["assignment", "doctor", "department"])))
+        spread_join(posts, earliest, rota, "left", hot["doctor_id"])
+        .withColumn("level", F.explode(F.lit(["assignment", "doctor", "department"])))
         .groupBy(
-            scope,
-            F.when(scope != "department", F.col("doctor_id")).alias("doctor"),
-            F.when(scope != "doctor", F.col("department_id")).alias("department"),
+            level,
+            F.when(level != "department", F.col("doctor_id")),
+            F.when(level != "doctor", F.col("department_id")),
         )
-        .agg(F.min_by(F.struct(*slots.columns), rank).alias("slot"))
-        .select(scope, "slot.*", F.lit(str(as_of)).cast(TIME).alias("as_of"))
+        .agg(F.min(F.struct(F.isnull("second"), "second", *pair)).alias("best"))
+        .select(level, *(f"best.{c}" for c in pair), start.alias("as_of"), free_at.alias("free_at"))
     )
 
 
-def first_free_slots(hospital: Hospital, as_of: datetime, slot_minutes: int) -> DataFrame:
-    """Per assignment, the `earliest_free` slot and the number of slots `booked_ahead` of it.
+def _opening_hours(departments: DataFrame) -> DataFrame:
+    """The second of the day at which each department `opens`, and the `length` of its day."""
+    hours = trimmed("working_hours")
+
+    def second(group: int) -> Column:
+        hour, half = (F.regexp_extract(hours, _HOURS, group + i) for i in range(2))
+        return 3600 * (hour.try_cast("int") % 12 + F.when(half == "P", 12).otherwise(0))
 
-    A slot is free if the department is open and none of the doctor's bookings, in any department,
-    overlaps it. Departments open every day, and hours may run past midnight.
+    length = F.pmod(second(3) - second(1) - 1, F.lit(SECONDS_PER_DAY)) + 1
+    return departments.select("department_id", second(1).alias("opens"), length.alias("length"))
+
+
+def _gaps(bookings: DataFrame, doctors: DataFrame, start: Column, slot: int) -> DataFrame:
+    """Each doctor's free times of at least `slot` seconds from `start` on. The last has no end.
+
+    No slot fits between bookings that begin within one slot's length of each other, so those are
+    merged before the shuffle. Even the busiest doctor then has only one row per slot of the diary.
     """
-    if slot_minutes < 1 or MINUTES_PER_DAY % slot_minutes:
-        raise ValueError("slot_minutes must divide a day evenly")
-    per_day, seconds = MINUTES_PER_DAY // slot_minutes, slot_minutes * 60
-    # Slots are numbered from midnight of the day before, where a night shift may have begun.
-    midnight = datetime.combine(as_of.date() - timedelta(days=1), time())
-    origin = F.lit(str(midnight)).cast(TIME)
-    first_slot = F.lit(-((midnight - as_of) // timedelta(seconds=seconds)))
-    opens, slots = F.col("opens"), F.col("slots")
-
-    def open_before(slot: Column) -> Column:
-        return quotient(slot - opens, per_day) * slots + F.least((slot - opens) % per_day, slots)
-
-    def slot_at(moment: str) -> Column:
-        return F.timestamp_diff("SECOND", origin, moment) / seconds
-
-    # With one row per doctor and first slot, even the busiest doctor's rows are few.
-    booked = (
-        hospital.bookings()
-        .select(
-            "doctor_id",
-            F.greatest(F.floor(slot_at("starts_at")), first_slot).alias("first"),
-            F.ceil(slot_at("ends_at")).alias("after"),
-        )
-        .where(F.col("after") > F.col("first"))
-        .groupBy("doctor_id", "first")
-        .agg(F.max("after").alias("after"))
-    )
-    departments = hospital.departments("department_name", "working_hours")
-    hours = _opening_slots(departments, slot_minutes)
-    posts = spread_join(hospital.entities(DOCTOR_DEPARTMENTS), hours, ["department_id"], "inner")
-
-    # Departments with the same hours share an answer. Counting only their open slots, it is where
-    # the bookings so far reach when the next one first leaves a gap, or else where all of them do.
-    rota, start = ["doctor_id", "opens", "slots"], open_before(first_slot)
-    earlier = Window.partitionBy(*rota).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    first_gap = F.min(F.when(F.col("begins") > F.col("reach"), F.col("reach")))
-    runs = (
-        spread_join(booked, posts.select(*rota).distinct(), ["doctor_id"], "inner")
-        .withColumn("begins", open_before(F.col("first")) - start)
-        .withColumn("ends", open_before(F.col("after")) - start)
-        .withColumn("reach", F.coalesce(F.max("ends").over(earlier), F.lit(0)))
-        .groupBy(*rota)
-        .agg(F.coalesce(first_gap, F.max("ends")).alias("booked_ahead"))
+    begins, ends = F.col("begins"), F.col("ends")
+    busy = (
+        bookings.select("doctor_id", epoch_seconds("starts_at"), epoch_seconds("ends_at"))
+        .toDF("doctor_id", "begins", "ends")
+        .where(ends > start)
+        .withColumn("begins", F.greatest(begins, start))
+        .union(doctors.select("doctor_id", start, start))
+        .groupBy("doctor_id", F.floor(begins / slot))
+        .agg(F.min(begins).alias("begins"), F.max(ends).alias("ends"))
     )
-    nth = start + F.col("booked_ahead")
-    free_slot = quotient(nth, slots) * per_day + opens + nth % slots
-    return (
-        spread_join(posts, runs, rota, "left")
-        .fillna({"booked_ahead": 0})
-        .select(
-            "doctor_id",
-            "department_id",
-            "department_name",
-            F.timestamp_add("MINUTE", free_slot * slot_minutes, origin).alias("earliest_free"),
-            "booked_ahead",
-            "hours_assumed",
-        )
+    in_turn = Window.partitionBy("doctor_id").orderBy(begins)
+    gaps = busy.select(
+        "doctor_id",
+        F.max(ends).over(in_turn).alias("free_from"),
+        F.lead(begins).over(in_turn).alias("free_to"),
     )
-
-
-def _start_of_diary(hospital: Hospital) -> datetime | None:
-    bookings = valid_events(hospital.tables[BOOKINGS.name], BOOKINGS)
-    per_day = dict(bookings.groupBy(F.col("starts_at").cast("date")).count().collect())
-    fullest = max(per_day.values(), default=0)
-    busy = (datetime.combine(day, time()) for day, count in per_day.items() if 2 * count > fullest)
-    return min(busy, default=None)
+    return gaps.where(F.col("free_to").isNull() | (F.col("free_from") + slot <= F.col("free_to")))
 
 
 def double_bookings(spark: SparkSession, source: Source) -> DataFrame:

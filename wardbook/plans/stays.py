@@ -13,7 +13,7 @@ from wardbook.operators.dedup import dedup_keep_last
 from wardbook.operators.joins import hot_keys, spread_join
 from wardbook.operators.ordering import totals_before, with_previous
 from wardbook.plans.hospital import Hospital, valid_events
-from wardbook.sources.scratch import materialize
+from wardbook.sources.scratch import materialize, materialize_measuring
 from wardbook.sources.tables import Source
 
 # The patient id under which the front desk books walk-ins, who are all different people.
@@ -61,50 +61,35 @@ def daily_patient_turnover(
     """Admissions, discharges and beds occupied overnight, per department and day.
 
     Stays are those of `hospital_stays`, so a transfer is one discharge and one admission. Each
-    department has a row for every day from its first move to its last. `open_stays` tells how many
-    of the occupied beds belong to stays that never end, where a discharge may have been forgotten.
+    department has a row for every day from its first admission to the last move in any department.
     """
 
-    def move(seconds: str, came: int, went: int, opened: Column) -> Column:
-        day = F.date_from_unix_date(F.floor(F.col(seconds) / SECONDS_PER_DAY).cast("int"))
-        return F.struct(
-            day.alias("moved"),
-            F.lit(came).alias("came"),
-            F.lit(went).alias("went"),
-            opened.cast("int").alias("opened"),
-        )
+    def move(seconds: str, came: int, went: int) -> Column:
+        day = F.floor(F.col(seconds) / SECONDS_PER_DAY).cast("int")
+        return F.struct(day.alias("moved"), F.lit(came).alias("came"), F.lit(went).alias("went"))
 
-    hospital = Hospital(spark, source)
-    admission = move("began", came=1, went=0, opened=F.col("ended").isNull())
-    discharge = move("ended", came=0, went=1, opened=F.lit(False))
-    moves = (
-        hospital_stays(hospital, shared_account)
-        .select("department_id", F.inline(F.array(admission, discharge)))
+    moves, found = materialize_measuring(
+        hospital_stays(Hospital(spark, source), shared_account)
+        .select("department_id", F.inline(F.array(move("began", 1, 0), move("ended", 0, 1))))
         .where(F.col("moved").isNotNull())
         .groupBy("department_id", "moved")
-        .agg(*(F.sum(name).alias(name) for name in ("came", "went", "opened")))
+        .agg(F.sum("came").alias("came"), F.sum("went").alias("went")),
+        "moves",
+        last_day=F.max("moved"),
     )
     by_day = Window.partitionBy("department_id").orderBy("moved")
-    unchanged_until = F.coalesce(F.date_sub(F.lead("moved").over(by_day), 1), "moved")
-    has_moves, beds = F.col("day") == F.col("moved"), F.col("max_capacity")
+    unchanged_until = F.coalesce(F.lead("moved").over(by_day) - 1, F.lit(found.get("last_day")))
+    has_moves = F.col("day") == F.col("moved")
     return (
-        moves.select(
-            "*",
-            F.sum(F.col("came") - F.col("went")).over(by_day).alias("occupied_beds"),
-            F.sum("opened").over(by_day).alias("open_stays"),
-            unchanged_until.alias("unchanged_until"),
-        )
-        .join(hospital.departments("department_name", "max_capacity"), "department_id")
+        moves.withColumn("occupied_beds", F.sum(F.col("came") - F.col("went")).over(by_day))
+        .withColumn("unchanged_until", unchanged_until)
         .withColumn("day", F.explode(F.sequence("moved", "unchanged_until")))
         .select(
             "department_id",
-            "department_name",
-            "day",
+            F.date_from_unix_date("day").alias("day"),
             F.when(has_moves, F.col("came")).otherwise(0).alias("admissions"),
             F.when(has_moves, F.col("went")).otherwise(0).alias("discharges"),
             "occupied_beds",
-            "open_stays",
-            F.when(beds > 0, F.col("occupied_beds") / beds).alias("occupancy_rate"),
         )
     )
 

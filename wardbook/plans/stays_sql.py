@@ -1,7 +1,6 @@
 """Turnover and readmissions in DuckDB's SQL."""
 
 from wardbook.functions import values_sql as read
-from wardbook.plans.hospital_sql import DEPARTMENTS
 
 _STAYS = f"""
 WITH latest AS (
@@ -20,16 +19,15 @@ stays AS (
 DAILY_TURNOVER = f"""{_STAYS},
 days AS (
     SELECT department_id, unnest(generate_series(
-        min(began)::DATE, max(coalesce(ended, began))::DATE, INTERVAL 1 DAY))::DATE AS day
+        min(began)::DATE, (SELECT max(coalesce(ended, began))::DATE FROM stays), INTERVAL 1 DAY
+    ))::DATE AS day
     FROM stays GROUP BY department_id)
-SELECT department_id, department_name, day, count(*) FILTER (began::DATE = day) AS admissions,
+SELECT department_id, day, count(*) FILTER (began::DATE = day) AS admissions,
        count(*) FILTER (ended::DATE = day) AS discharges,
-       count(*) FILTER (ended IS NULL OR ended::DATE > day) AS occupied_beds,
-       count(*) FILTER (ended IS NULL) AS open_stays,
-       if(max_capacity > 0, occupied_beds / max_capacity, NULL) AS occupancy_rate
-FROM days JOIN stays USING (department_id) JOIN {DEPARTMENTS} USING (department_id)
+       count(*) FILTER (ended IS NULL OR ended::DATE > day) AS occupied_beds
+FROM days JOIN stays USING (department_id)
 WHERE began::DATE <= day
-GROUP BY department_id, department_name, max_capacity, day
+GROUP BY department_id, day
 """
 
 STAY_LENGTHS = f"""{_STAYS},

@@ -16,6 +16,7 @@ from wardbook.model import PATIENTS
 from wardbook.operators import constraints, dedup, ordering, repair, slots
 from wardbook.operators.collisions import fill_unique_phones, redraw_pair_collisions
 from wardbook.operators.components import connected_components
+from wardbook.operators.conflicts import refused_in_turn
 from wardbook.operators.keys import KeyPool, nullify_orphans, reassign_fk, remap_orphans
 from wardbook.operators.suffixes import suffix_duplicates
 
@@ -141,9 +142,9 @@ def test_drawn_keys_are_uniform_and_independent_of_partitioning(spark, frame, co
 def test_orphan_repairs_touch_only_orphans(frame):
     rows = frame("row_seq long, k long", [(1, 5), (2, 6), (3, None)])
     pool, nobody = KeyPool.of(frame("k long", [(5,), (5,)]), "k"), KeyPool.of(frame("k long"), "k")
-    assert_rows(remap_orphans(rows, "k", pool), [(1, 5, False), (2, 5, True), (3, None, False)])
+    assert_rows(remap_orphans(rows, {"k": pool}), [(1, 5, False), (2, 5, True), (3, None, False)])
     assert_rows(
-        remap_orphans(rows, "k", nobody), [(1, None, True), (2, None, True), (3, None, False)]
+        remap_orphans(rows, {"k": nobody}), [(1, None, True), (2, None, True), (3, None, False)]
     )
     assert_rows(
         nullify_orphans(rows, "k", pool.keys), [(1, 5, False), (2, None, True), (3, None, False)]
@@ -245,5 +246,5 @@ def test_a_refused_row_frees_its_other_key_along_a_chain(frame):
     rows = [(i, (i + 1) // 2, f"name {i // 2}") for i in range(7)] + [(7, 8, None), (8, 9, None)]
     stored = frame("id long, name string", [(0, None)])
     arriving = frame("row_seq long, id long, name string", rows)
-    admitted = dedup.admit_in_turn(arriving, stored, [["id"], ["name"]])
-    assert_rows(admitted, [(1,), (3,), (5,), (7,), (8,)])
+    refused = refused_in_turn(arriving, stored, [["id"], ["name"]])
+    assert_rows(refused, [(0, 0), (2, 0), (4, 0), (6, 0)])

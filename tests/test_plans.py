@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
+from tests.meters import shuffled_bytes
 from wardbook.operators import joins
 from wardbook.operators.components import connected_components
 from wardbook.operators.constraints import check_unique
@@ -161,12 +162,6 @@ def test_top_diseases_are_trimmed_before_their_shuffle(spark, small):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
 
 
-def shuffled_bytes(spark) -> int:
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    return context.statusStore().executorList(True).head().totalShuffleWrite()
-
-
 # Sound rows of the tables that grow every day, as SQL over a running `id`.
 DAILY_ROWS = {
     "payments": (

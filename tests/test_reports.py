@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import csv
+import os
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -182,17 +184,19 @@ def test_report_gives_the_rows_worked_out_by_hand(spark, hospital, job, side_by_
 
 def panels_of(result) -> dict:
     found = {}
-    for panel, label, value, text in result.collect():
+    for panel, label, value, text in result.drop("reused").collect():
         found.setdefault(panel, {})[label] = text or value
     return found
 
 
 def test_dashboard_gives_the_panels_worked_out_by_hand(spark, export, tmp_path):
     assert panels_of(dashboard.run_dashboard(spark, export, f"{tmp_path}/out")) == PANELS
-    charts = spark.read.parquet(f"{tmp_path}/out/*_charts.parquet").where("pct IS NOT NULL")
+    written = dashboard.open_dashboard(spark, f"{tmp_path}/out")
+    charts = (written[f"{tab}_charts"].where("pct IS NOT NULL") for tab in dashboard.TABS)
     shares = {"female": 200 / 3, "male": 100 / 3, "low": 75.0, "high": 25.0, "cash": 50.0}
     shares |= {"online": 50.0, "failed": 200 / 3, "completed": 100 / 3}
-    assert_same_rows([(row.label, row.pct) for row in charts.collect()], list(shares.items()))
+    found = [(row.label, row.pct) for rows in charts for row in rows.collect()]
+    assert_same_rows(found, list(shares.items()))
 
 
 def test_a_filter_narrows_only_its_own_tab(spark, export, tmp_path):
@@ -208,3 +212,26 @@ def test_dashboard_without_records_or_without_a_file(spark, tmp_path):
     file.write_text(",".join(WIDE.columns))
     found = panels_of(dashboard.run_dashboard(spark, str(file), f"{tmp_path}/out"))
     assert found == {"file": dict.fromkeys(PANELS["file"], 0)}
+
+
+def test_a_second_run_reuses_the_typed_table_until_the_file_changes(spark, export, tmp_path):
+    def run(**filters) -> tuple[dict, bool, list]:
+        shown = dashboard.run_dashboard(spark, str(file), f"{tmp_path}/out", **filters)
+        typed = dashboard.open_dashboard(spark, f"{tmp_path}/out")[WIDE.name]
+        return panels_of(shown), shown.first().reused, typed.inputFiles()
+
+    file = tmp_path / "copy.csv"
+    file.write_bytes(Path(export).read_bytes())
+    nothing, reused, typed = run(method="cheque", gender="other")
+    assert not reused and "revenue_by_month" not in nothing
+    assert (nothing["kpi"]["employees"], nothing["kpi"]["total_revenue"]) == (0, None)
+    assert run() == (PANELS, True, typed)
+
+    # The file keeps its size and its time, so only its content can tell.
+    before = file.stat()
+    file.write_bytes(file.read_bytes().replace(b"cash", b"gold"))
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    changed, reused, _ = run()
+    assert not reused and changed["method_distribution"].keys() == {"gold", "online"}
+    options = dashboard.open_dashboard(spark, f"{tmp_path}/out")["filter_options"]
+    assert options.where("choice IN ('cash', 'gold')").first().choice == "gold"

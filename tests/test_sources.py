@@ -25,7 +25,7 @@ from wardbook.sources import catalog, scratch
 from wardbook.sources import csv as csv_files
 from wardbook.sources.commits import AppendTable, MergeTable
 from wardbook.sources.jdbc import SqlDatabase
-from wardbook.sources.records import scan_lines
+from wardbook.sources.lines import CsvLines
 from wardbook.sources.tables import Folder
 
 
@@ -78,7 +78,7 @@ def test_one_file_is_read_in_parts_wherever_its_line_breaks_fall(
         file.write(f'Screen 27",plain{line_end}{line_end}short')
     expected = [*rows, ('Screen 27"', "plain"), ("short", None)]
 
-    assert scan_lines(spark, {1: str(path)}).rdd.getNumPartitions() > 20
+    assert CsvLines(spark, str(path)).lines.rdd.getNumPartitions() > 20
     found = csv_files.read_csv(spark, str(path))
     assert_rows(found, [(1, position, *row) for position, row in enumerate(expected, start=1)])
 

@@ -1,8 +1,13 @@
-"""Making two-column keys unique by drawing new values for the rows that collide."""
+"""Making two-column keys unique by drawing new values for the rows that collide.
+
+The stored pairs are sieved by the arriving ones, and then by each round of drawn candidates. So few
+arriving rows, whose number `rows` bounds, shuffle few of them, even those of a very busy owner.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +17,8 @@ from wardbook.functions.values import PHONE_DIGITS, all_present, is_phone, quoti
 from wardbook.model import ROW
 from wardbook.operators.joins import new_rows_only
 from wardbook.operators.keys import KeyPool
-from wardbook.operators.slots import draw_free_slots
+from wardbook.operators.sieve import sieved
+from wardbook.operators.slots import DRAWS_PER_PASS, draw_free_slots
 from wardbook.sources.scratch import materialize_measuring
 
 # A made-up phone number is this prefix followed by random digits.
@@ -25,6 +31,7 @@ def _contest(
     pair: Sequence[str],
     order: str,
     needs: Column,
+    rows: int | None,
     yields: Column | bool = False,
 ) -> tuple[DataFrame, DataFrame, int]:
     """Lets one row keep each unstored pair: the earliest, preferring rows that don't yield.
@@ -35,12 +42,12 @@ def _contest(
     firm_claim = F.when(F.lit(yields), None).otherwise(F.col(order))
     keeper = F.coalesce(F.min(firm_claim), F.min(order)).alias(order)
     claimed = df.where(all_present(pair)).groupBy(*pair).agg(keeper)
-    keepers = new_rows_only(claimed, existing, pair, may_repeat=False)
+    keepers = new_rows_only(claimed, sieved(existing, df, pair, rows), pair, may_repeat=False)
     keepers = keepers.select(order, F.lit(True).alias("_keeps"))
     marked = df.join(keepers, order, "left").withColumn("_loses", needs & F.col("_keeps").isNull())
-    rows, found = materialize_measuring(marked, "pairs", losers=F.count_if("_loses"))
-    taken = rows.where(F.col("_keeps")).select(*pair).unionByName(existing.select(*pair))
-    return rows, taken, found["losers"]
+    marked, found = materialize_measuring(marked, "pairs", losers=F.count_if("_loses"))
+    taken = marked.where(F.col("_keeps")).select(*pair).unionByName(existing.select(*pair))
+    return marked, taken, found["losers"]
 
 
 def redraw_pair_collisions(
@@ -52,6 +59,7 @@ def redraw_pair_collisions(
     order: str = ROW,
     seed: int = DEFAULT_SEED,
     yields: Column | bool = False,
+    rows: int | None = None,
 ) -> DataFrame:
     """Makes the pairs of a link table distinct from each other and from the stored ones.
 
@@ -64,41 +72,79 @@ def redraw_pair_collisions(
         yields: The condition for rows that give up a contested pair even to a later row.
     """
     pair, slot, loses = [left, right], F.col("slot"), F.col("_loses")
-    rows, taken, losers = _contest(df, existing, pair, order, all_present(pair), yields)
+    marked, taken, losers = _contest(df, existing, pair, order, all_present(pair), rows, yields)
     if not losers:
-        return rows.select(*df.columns)
+        return marked.select(*df.columns)
 
-    rights = pools[right]
-    taken = rights.with_slot(taken, right, "slot").where(slot.isNotNull()).drop(right)
-    drawn, unserved = draw_free_slots(
-        rows.where(loses), taken, [left], order, rights.size, seed, right
-    )
+    grid = _Grid(taken, left, right, pools[left], pools[right], losers * DRAWS_PER_PASS)
+    drawn, unserved = grid.draw_in_line(marked.where(loses), order, seed)
     moved = drawn.where(slot.isNotNull())
     if unserved:
-        taken = taken.unionByName(moved.drop(order))
-        crowded_out = drawn.where(slot.isNull())
-        elsewhere = _move_anywhere(crowded_out, taken, left, pools[left], rights.size, order, seed)
+        elsewhere = grid.draw_anywhere(drawn.where(slot.isNull()), moved.drop(order), order, seed)
         moved = moved.unionByName(elsewhere)
 
-    moved = rights.with_key(moved, slot, "_right").withColumnRenamed(left, "_left")
+    moved = pools[right].near(moved, slot, losers).with_key(moved, slot, "_right")
     replaced = {
         left: F.when(loses, F.col("_left")).otherwise(F.col(left)),
         right: F.when(loses, F.col("_right")).otherwise(F.col(right)),
     }
-    return rows.join(moved.drop("slot"), order, "left").withColumns(replaced).select(*df.columns)
-
-
-def _move_anywhere(
-    rows: DataFrame, taken: DataFrame, left: str, lefts: KeyPool, width: int, order: str, seed: int
-) -> DataFrame:
-    """Draws a new `left` key and `slot` together, by taking all pairs as the slots of one group."""
-    grid, slot = F.lit(0).alias("_grid"), F.col("slot")
-    lines = lefts.with_slot(taken, left, "_line").where(F.col("_line").isNotNull())
-    cells = lines.select(grid, (F.col("_line") * width + slot).alias("slot"))
-    requests = rows.select(grid, order)
-    drawn, _ = draw_free_slots(requests, cells, ["_grid"], order, lefts.size * width, seed, left)
-    placed = lefts.with_key(drawn.drop("_grid"), quotient(slot, width), left)
-    return placed.withColumn("slot", slot % width)
+    joined = marked.join(moved.withColumnRenamed(left, "_left").drop("slot"), order, "left")
+    return joined.withColumns(replaced).select(*df.columns)
+
+
+@dataclass(frozen=True)
+class _Grid:
+    """All possible pairs: a line for each left key, with a `slot` for each right key."""
+
+    taken: DataFrame
+    left: str
+    right: str
+    lefts: KeyPool
+    rights: KeyPool
+    most_candidates: int
+
+    def draw_in_line(self, requests: DataFrame, order: str, seed: int) -> tuple[DataFrame, int]:
+        """Draws a free `slot` for each request's own left key."""
+        taken, width = self._slots(self.taken, self.rights), self.rights.size
+        return draw_free_slots(
+            requests, taken, [self.left], order, width, seed, self.right, self._slots_among
+        )
+
+    def draw_anywhere(
+        self, requests: DataFrame, moved: DataFrame, order: str, seed: int
+    ) -> DataFrame:
+        """Draws a left key and `slot` together, by taking all pairs as the slots of one group."""
+        whole, slot, width = F.lit(0).alias("_grid"), F.col("slot"), self.rights.size
+        line = quotient(slot, width)
+
+        def as_cells(slots: DataFrame, lefts: KeyPool) -> DataFrame:
+            lines = lefts.with_slot(slots.unionByName(moved), self.left, "_line")
+            return lines.select(whole, (F.col("_line") * width + slot).alias("slot")).dropna()
+
+        def as_slots(cells: DataFrame) -> tuple[DataFrame, KeyPool]:
+            lefts = self.lefts.near(cells, line, self.most_candidates)
+            placed = lefts.with_key(cells.drop("_grid"), line, self.left)
+            return placed.withColumn("slot", slot % width), lefts
+
+        def cells_among(candidates: DataFrame) -> DataFrame:
+            slots, lefts = as_slots(candidates)
+            return as_cells(self._slots_among(slots), lefts)
+
+        taken = as_cells(self._slots(self.taken, self.rights), self.lefts)
+        requests, cells = requests.select(whole, order), self.lefts.size * width
+        drawn, _ = draw_free_slots(
+            requests, taken, ["_grid"], order, cells, seed, self.left, cells_among
+        )
+        return as_slots(drawn)[0]
+
+    def _slots(self, pairs: DataFrame, rights: KeyPool) -> DataFrame:
+        return rights.with_slot(pairs, self.right, "slot").drop(self.right).dropna()
+
+    def _slots_among(self, candidates: DataFrame) -> DataFrame:
+        rights = self.rights.near(candidates, F.col("slot"), self.most_candidates)
+        wanted = rights.with_key(candidates, F.col("slot"), self.right)
+        pairs = sieved(self.taken, wanted, [self.left, self.right], self.most_candidates)
+        return self._slots(pairs, rights)
 
 
 def fill_unique_phones(
@@ -108,25 +154,31 @@ def fill_unique_phones(
     column: str,
     order: str = ROW,
     seed: int = DEFAULT_SEED,
+    rows: int | None = None,
 ) -> DataFrame:
     """Replaces a phone that is null, or that its owner already has, by a made-up one.
 
     The new number is unique for that owner; different owners may share a number. Rows without an
     owner stay as they are.
     """
-    phone, loses = F.col(column), F.col("_loses")
-    rows, taken, losers = _contest(df, existing, [owner, column], order, F.col(owner).isNotNull())
+    phone, loses, has_owner = F.col(column), F.col("_loses"), F.col(owner).isNotNull()
+    marked, taken, losers = _contest(df, existing, [owner, column], order, has_owner, rows)
     if not losers:
-        return rows.select(*df.columns)
+        return marked.select(*df.columns)
 
     digits = PHONE_DIGITS - len(PHONE_PREFIX)
     taken = taken.where(phone.startswith(PHONE_PREFIX) & is_phone(phone)).select(
         owner, F.substring(phone, -digits, digits).try_cast("bigint").alias("slot")
     )
-    drawn, _ = draw_free_slots(rows.where(loses), taken, [owner], order, 10**digits, seed, column)
+
+    def among(candidates: DataFrame) -> DataFrame:
+        return sieved(taken, candidates, [owner, "slot"], losers * DRAWS_PER_PASS)
+
+    requests = marked.where(loses)
+    drawn, _ = draw_free_slots(requests, taken, [owner], order, 10**digits, seed, column, among)
     made_up = F.concat(F.lit(PHONE_PREFIX), F.lpad("slot", digits, "0"))
     return (
-        rows.join(drawn.select(order, made_up.alias("_phone")), order, "left")
+        marked.join(drawn.select(order, made_up.alias("_phone")), order, "left")
         .withColumn(column, F.when(loses, F.col("_phone")).otherwise(phone))
         .select(*df.columns)
     )

@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from wardbook.functions.values import all_present, is_oversize, is_phone, normalized
 from wardbook.model import ID, ROW, Field, Table
 from wardbook.operators.clean import read_typed, with_columns_once
-from wardbook.operators.dedup import IS_STORED, Key, admit_in_turn, key_columns, stored_rivals
+from wardbook.operators.conflicts import TAKEN_KEY, refused_in_turn
+from wardbook.operators.dedup import IS_STORED, Key, key_columns
 from wardbook.operators.joins import hot_keys, salted_join, spread_join
+from wardbook.operators.keys import find_orphans, repaired
 from wardbook.sources.scratch import materialize
 
 DELIVERED = "delivered"
@@ -184,35 +186,34 @@ def quarantine(
     existing: DataFrame,
     parents: Mapping[str, DataFrame],
     order: str = ROW,
+    rows: int | None = None,
 ) -> DataFrame:
     """Types every row and gives it all of its `faults`; the rows without any can be stored.
 
-    Keys are tested last and only among otherwise sound rows, so a bad row never blocks a good one.
-    Text in a key is compared trimmed and lower-cased. Only the refusals are joined back, from
-    stored tables of known size, so the wide rows are not shuffled as long as those are few.
+    `parents` holds the `key` of every table that `table` refers to, and `rows` may bound the rows
+    of `df`. Keys are tested last and only among otherwise sound rows, so a bad row never blocks a
+    good one. Text in a key is compared trimmed and lower-cased. Only the refusals are joined back,
+    from stored tables of known size, so the wide rows are not shuffled as long as those are few.
     """
-    rows, faults = df, [F.nullif(FAULTS, F.lit(""))]
+    rows = df.count() if rows is None else rows
+    judged, faults = df, [F.nullif(FAULTS, F.lit(""))]
     sound = (
         with_faults(with_delivered(df, table), table.fields)
         .where(F.col(FAULTS) == "")
         .select(order, *table.key, *table.unique)
     )
-    if table.foreign_keys:
-        fault = F.concat("column_name", F.lit(":orphan"))
-        orphans = (
-            check_foreign_keys(df, table, parents, order)
-            .groupBy(order)
-            .agg(F.sort_array(F.collect_list(fault)).alias("_orphans"))
-        )
+    if references := {field.name: parents[field.parent] for field in table.foreign_keys}:
+        fields = sorted(table.foreign_keys, key=lambda field: field.given_name)
+        lost = (F.when(F.col(repaired(f.name)), f"{f.given_name}:orphan") for f in fields)
+        orphans, _ = find_orphans(df.select(order, *references), references, rows=rows)
+        orphans = orphans.select(order, F.concat_ws(",", *lost).alias("_orphans"))
         orphans = materialize(orphans, "orphans")
-        sound, rows = sound.join(orphans, order, "left_anti"), rows.join(orphans, order, "left")
+        sound, judged = sound.join(orphans, order, "left_anti"), df.join(orphans, order, "left")
         faults.append(F.col("_orphans"))
-    sound, keys = materialize(sound, "sound"), unique_keys(table)
-    rivals = reduce(DataFrame.unionByName, (stored_rivals(existing, sound, key) for key in keys))
-    refused = sound.join(admit_in_turn(sound, rivals, keys, order), order, "left_anti")
-    refused = materialize(refused.select(order, F.lit(True).alias("_refused")), "refused")
+    sound = materialize(sound, "sound")
+    refused = refused_in_turn(sound, existing, unique_keys(table), order, rows)
 
-    rows = with_faults(with_delivered(rows.join(refused, order, "left"), table), table.fields)
+    judged = with_faults(with_delivered(judged.join(refused, order, "left"), table), table.fields)
     found = F.nullif(F.concat_ws(",", *faults), F.lit(""))
-    verdict = F.coalesce(found, F.when(F.col("_refused"), "key:duplicate").otherwise(""))
-    return rows.withColumn(FAULTS, verdict).drop("_orphans", "_refused")
+    verdict = F.coalesce(found, F.when(F.col(TAKEN_KEY).isNull(), "").otherwise("key:duplicate"))
+    return judged.withColumn(FAULTS, verdict).drop("_orphans", TAKEN_KEY)

@@ -8,8 +8,6 @@ shuffle, and a key that is repeated a billion times costs its reducer one row pe
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +15,6 @@ from pyspark.sql import functions as F
 from wardbook.functions.values import all_present, quoted
 from wardbook.model import ROW
 from wardbook.operators.joins import new_rows_only
-from wardbook.sources.scratch import materialize, materialize_measuring
 
 IS_STORED = "is_stored"
 
@@ -103,35 +100,6 @@ def new_arrivals(
     return firsts.where(~F.col(IS_STORED)).drop(IS_STORED)
 
 
-def admit_in_turn(
-    df: DataFrame, existing: DataFrame, keys: Sequence[Key], order: str = ROW
-) -> DataFrame:
-    """The `order` of the rows that several unique keys let in when rows are inserted one by one.
-
-    A row is refused if `existing` or an admitted earlier row has any of its keys, and then claims
-    none of the others. Each pass admits the rows that come first in all of their keys and drops
-    their rivals, so there are as many passes as refusals depend on one another in a chain.
-    """
-    if len(keys) == 1:
-        return new_arrivals(df, existing, keys[0], order).select(order)
-    names, parts = zip(*(key_columns(key, f"_unique{i}_") for i, key in enumerate(keys)))
-    keyed = list(chain.from_iterable(parts))
-    waiting = materialize(df.select(order, *keyed), "waiting")
-    taken, admitted = existing.select(*keyed), []
-    while True:
-        leaders = waiting
-        for key in names:
-            leaders = leaders.join(new_arrivals(waiting, taken, key, order), order, "left_semi")
-        admitted.append(materialize(leaders, "admitted"))
-        rivals, taken = taken.unionByName(admitted[-1].drop(order)), taken.limit(0)
-        left = waiting.join(admitted[-1], order, "left_anti")
-        for key in names:
-            left = left.join(new_rows_only(waiting, rivals.dropna(subset=key), key), order, "semi")
-        waiting, found = materialize_measuring(left, "waiting", rows=F.count("*"))
-        if not found["rows"]:
-            return reduce(DataFrame.unionByName, admitted).select(order)
-
-
 def dedup_alternate_keys(
     df: DataFrame, existing: DataFrame, id_column: str, name_column: str, order: str = ROW
 ) -> DataFrame:

@@ -11,12 +11,13 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.values import all_present, number_array, quoted
 from wardbook.model import ROW
 from wardbook.session import shuffle_partitions
+from wardbook.sources.scratch import materialize_measuring
 
 HotKeys = Mapping[int, int]
 
@@ -88,16 +89,45 @@ def spread_join(
     return joined.select(*(quoted(name) for name in columns if name != "_salt"))
 
 
+def _digest(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(quoted(key)).cast("string") for key in keys))
+
+
 def salted_join(
     fact: DataFrame, other: DataFrame, keys: Sequence[str], how: str, rows: int | None = None
 ) -> DataFrame:
     """A `spread_join` that first samples `fact`, of about `rows` rows, for hot keys of any type."""
-    digest = F.xxhash64(*(F.col(quoted(key)).cast("string") for key in keys))
-    fact, other = fact.withColumn("_digest", digest), other.withColumn("_digest", digest)
+    fact, other = (side.withColumn("_digest", _digest(keys)) for side in (fact, other))
     hot = hot_keys(fact, ["_digest"], rows)["_digest"]
     return spread_join(fact, other, ["_digest", *keys], how, hot).drop("_digest")
 
 
+class CountedKeys:
+    """A stored table of some keys of a frame, each with its number of `rows` there.
+
+    The counts tell which keys are hot, so joining them back to that frame, of at most `total` rows,
+    takes no sample. The attribute `rows` is their sum.
+    """
+
+    def __init__(self, counted: DataFrame, keys: Sequence[str], total: int):
+        share, rows = total // piece_count(counted.sparkSession) + 1, F.col("rows")
+        hot = F.when(rows > share, F.array("_digest", F.ceil(rows / share)))
+        table, found = materialize_measuring(
+            counted.withColumn("_digest", _digest(keys)),
+            "counted",
+            rows=F.sum(rows),
+            hot=F.collect_list(hot),
+        )
+        self.rows = found.get("rows") or 0
+        self._keys, self._hot = list(keys), dict(found.get("hot", ()))
+        self._table = table.drop("rows") if self.rows else table.drop("rows").limit(0)
+
+    def join(self, fact: DataFrame, how: str) -> DataFrame:
+        """A `spread_join` of the frame with these keys."""
+        fact, keys = fact.withColumn("_digest", _digest(self._keys)), ["_digest", *self._keys]
+        return spread_join(fact, self._table, keys, how, self._hot).drop("_digest")
+
+
 def lookup_join(
     fact: DataFrame,
     dim: DataFrame,

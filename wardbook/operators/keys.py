@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+import contextvars
+from collections.abc import Callable, Collection, Mapping
+from contextlib import suppress
+from functools import cache, partial, reduce
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,55 +14,88 @@ from pyspark.sql import functions as F
 from wardbook.functions.draws import DEFAULT_SEED, draw_below
 from wardbook.functions.values import quoted
 from wardbook.model import ROW
-from wardbook.operators.joins import hot_keys, lookup_join, piece_count, salted_join
+from wardbook.operators.joins import CountedKeys, hot_keys, lookup_join, piece_count
 from wardbook.operators.ordering import rows_before
-from wardbook.sources.scratch import materialize_measuring
+from wardbook.operators.sieve import sieved
+from wardbook.sources.commits import CommitLog
+from wardbook.sources.scratch import materialize, materialize_measuring
+
+# A table of `key` and `slot`, and its number of rows.
+Slots = tuple[DataFrame, int]
+
+
+def repaired(column: str) -> str:
+    """Name of the flag that marks the rows in which the column's value is replaced."""
+    return f"{column}_repaired"
+
+
+def _keys_in(parent: DataFrame, column: str, *others: Column) -> DataFrame:
+    keys = parent.select(F.col(quoted(column)).alias("key"), *others)
+    return keys.where(F.col("key").isNotNull())
 
 
 def distinct_keys(parent: DataFrame, column: str) -> DataFrame:
     """The distinct non-null values of a column, as `key`."""
-    keys = parent.select(F.col(quoted(column)).alias("key"))
-    return keys.where(F.col("key").isNotNull()).distinct()
+    return _keys_in(parent, column).distinct()
 
 
-@dataclass(frozen=True)
 class KeyPool:
     """A table's distinct keys, each with a `slot` from 0 to `size - 1`.
 
-    Drawing a key uniformly is then a hash and an equi-join, however many keys there are.
+    Drawing a key uniformly is then a hash and an equi-join, however many keys there are. They are
+    numbered only when that is first needed. `source` is the plain scan of the keys, with repeats.
     """
 
-    slots: DataFrame
-    size: int
+    def __init__(self, source: DataFrame, number: Callable[[], Slots]):
+        self.source, self._numbering = source, Lock()
+        # Whoever asks first, the slots must lie in the scratch scope that the pool belongs to.
+        self._number = cache(partial(contextvars.copy_context().run, number))
 
     @classmethod
     def of(cls, parent: DataFrame, column: str) -> KeyPool:
-        """Numbers the keys in the order of their hashes, and stores them in a scratch table.
+        """A pool in scratch space."""
+        keys = _keys_in(parent, column)
+        return cls(keys, lambda: _numbered(keys.distinct()))
+
+    @classmethod
+    def kept_at(
+        cls,
+        path: str,
+        parent: DataFrame,
+        column: str,
+        part: Column,
+        versions: Mapping[int, str] | None = None,
+    ) -> KeyPool:
+        """A stored pool that grows with its table, which arrives in parts such as batches.
 
-        The leading bits of a hash cut that order into even parts without a look at the data, and
-        a key's slot is the same whatever the number of parts.
+        Only the keys of new parts are numbered, and they get the next slots. If a part has changed
+        or gone, the pool starts afresh. `versions` may tell those cases apart without a scan.
         """
-        bits = piece_count(parent.sparkSession).bit_length()
-        part = F.shiftright(F.xxhash64("key"), 64 - bits) + (1 << bits - 1)
-        in_part = Window.partitionBy("part").orderBy(F.xxhash64("key"), "key")
-        placed = (
-            distinct_keys(parent, column)
-            .withColumn("part", part.cast("int"))
-            .select(
-                "*",
-                F.row_number().over(in_part).alias("place"),
-                F.lead("key").over(in_part).isNull().alias("last"),
-            )
-        )
-        last_places = F.collect_list(F.when(F.col("last"), F.array("part", "place")))
-        stored, found = materialize_measuring(placed, "keys", sizes=last_places)
-        sizes = dict(found["sizes"])
-        slot = rows_before(sizes, "part") + F.col("place") - 1
-        return cls(stored.select("key", slot.alias("slot")), sum(sizes.values()))
+        keys = _keys_in(parent, column, F.coalesce(part, F.lit(0)).alias("part"))
+        log = CommitLog(parent.sparkSession, path)
+        return cls(keys.select("key"), lambda: _brought_up_to_date(log, keys, versions))
+
+    @property
+    def slots(self) -> DataFrame:
+        with self._numbering:
+            return self._number()[0]
+
+    @property
+    def size(self) -> int:
+        with self._numbering:
+            return self._number()[1]
 
     @property
     def keys(self) -> DataFrame:
-        return self.slots.select("key")
+        return self.source.distinct()
+
+    def is_empty(self) -> bool:
+        return self.size == 0 if self._number.cache_info().currsize else self.source.isEmpty()
+
+    def near(self, df: DataFrame, slot: Column, rows: int | None) -> KeyPool:
+        """A view that serves the slots of these `rows` rows, without a shuffle of the others."""
+        wanted = df.select(slot.alias("slot"))
+        return KeyPool(self.source, lambda: (sieved(self.slots, wanted, ["slot"], rows), self.size))
 
     def with_key(self, df: DataFrame, slot: Column, name: str) -> DataFrame:
         """Adds the key that has this slot; null for a null slot."""
@@ -72,87 +107,160 @@ class KeyPool:
         pool = self.slots.select(F.col("key").alias(column), F.col("slot").alias(name))
         return lookup_join(df, pool, column)
 
+    def drawn_slot(self, name: str, seed: int, order: str, where: Column | bool = True) -> Column:
+        """The slot that `draw` takes."""
+        return F.when(F.lit(where), draw_below(max(self.size, 1), seed, name, order))
+
     def draw(
         self, df: DataFrame, name: str, seed: int, order: str = ROW, where: Column | bool = True
     ) -> DataFrame:
         """Adds a uniformly drawn key to the rows that meet `where`; null if the pool is empty."""
-        slot = draw_below(max(self.size, 1), seed, name, order)
-        return self.with_key(df, F.when(F.lit(where), slot), name)
+        return self.with_key(df, self.drawn_slot(name, seed, order, where), name)
 
 
-def flag_orphans(df: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
-    """Adds `flag`: true if the column is not null and not among the distinct parent `keys`.
+def _numbered(keys: DataFrame) -> Slots:
+    """Numbers distinct keys in the order of their hashes, and stores them in a scratch table.
 
-    The column is sampled for hot keys first, so `df` should be cheap to read.
+    The leading bits of a hash cut that order into even parts without a look at the data, and a
+    key's slot is the same whatever the number of parts.
     """
-    known = keys.select(F.col("key").alias(column), F.lit(True).alias("_known"))
-    return (
-        lookup_join(df, known, column, hot=hot_keys(df, [column])[column])
-        .withColumn(flag, F.col(column).isNotNull() & F.col("_known").isNull())
-        .drop("_known")
+    bits = piece_count(keys.sparkSession).bit_length()
+    part = F.shiftright(F.xxhash64("key"), 64 - bits) + (1 << bits - 1)
+    in_part = Window.partitionBy("part").orderBy(F.xxhash64("key"), "key")
+    placed = keys.withColumn("part", part.cast("int")).select(
+        "*",
+        F.row_number().over(in_part).alias("place"),
+        F.lead("key").over(in_part).isNull().alias("last"),
     )
+    last_places = F.collect_list(F.when(F.col("last"), F.array("part", "place")))
+    stored, found = materialize_measuring(placed, "keys", sizes=last_places)
+    sizes = dict(found.get("sizes", ()))
+    slot = rows_before(sizes, "part") + F.col("place") - 1
+    return stored.select("key", slot.alias("slot")), sum(sizes.values())
+
+
+def _brought_up_to_date(
+    log: CommitLog, keys: DataFrame, versions: Mapping[int, str] | None
+) -> Slots:
+    """Each commit names all folders of the pool, its size, and the versions of the parts in it."""
+    if versions is None:
+        digest = F.sum(F.xxhash64("key").cast("decimal(28,0)")).cast("string")
+        versions = dict(keys.groupBy("part").agg(digest).collect())
+    schema = f"key {dict(keys.dtypes)['key']}, slot bigint"
+    empty = {"folders": [], "size": 0, "parts": []}
+    while True:
+        pool = [empty, *log.commits()][-1]
+        if not dict(pool["parts"]).items() <= versions.items():
+            pool = empty
+        slots = log.scan([f"{log.path}/{folder}" for folder in pool["folders"]], schema)
+        if not (parts := sorted(versions.keys() - dict(pool["parts"]))):
+            return slots, pool["size"]
+
+        fresh = keys.where(F.col("part").isin(parts)).select("key").distinct()
+        if pool["size"]:
+            fresh, found = materialize_measuring(fresh, "fresh", rows=F.count("*"))
+            fresh = fresh.join(sieved(slots, fresh, ["key"], found["rows"]), "key", "left_anti")
+        added, count = _numbered(fresh)
+        staged = log.stage(added.withColumn("slot", F.col("slot") + pool["size"]))
+        grown = {"folders": [*pool["folders"], staged["folder"]], "size": pool["size"] + count}
+        # Loads of different child tables may get here at once, and then the first one counts.
+        with suppress(FileExistsError):
+            log.publish(staged | grown | {"parts": list(versions.items())})
 
 
 def find_orphans(
     df: DataFrame,
     parents: Mapping[str, DataFrame],
-    by: Sequence[str],
     nulls_too: Collection[str] = (),
     rows: int | None = None,
-) -> DataFrame:
-    """The rows with an orphan in any of several references, from one sample, scan and join.
+) -> tuple[DataFrame, int]:
+    """The rows with an orphan in any of several references, and the number of such references.
 
-    `parents` has the distinct keys for each reference. Returns the columns `by`, which identify a
-    row, and under each reference's name whether it is an orphan. Null is one only in `nulls_too`.
+    `df` is narrow and has no row twice, and `parents` has a scan of the `key` for each reference.
+    Each reference gets its `repaired` flag. Null is an orphan only in `nulls_too`.
+
+    References are counted per value before they meet their parents, so a popular parent is one row.
+    If `df` is small, as the upper bound `rows` tells, the parents are scanned but not shuffled.
     """
-    links = [
-        F.struct(
-            F.lit(i).alias("_link"),
-            F.col(name).alias("key"),
-            F.lit(name in nulls_too).alias("_is_needed"),
-        )
-        for i, name in enumerate(parents)
-    ]
-    children = df.select(*by, F.inline(F.array(*links)))
-    children = children.where(F.col("key").isNotNull() | F.col("_is_needed"))
-    known = reduce(
-        DataFrame.unionByName,
-        (keys.select(F.lit(i).alias("_link"), "key") for i, keys in enumerate(parents.values())),
+    total, link = (df.count() if rows is None else rows) * len(parents), ["_link", "_key"]
+    needed = [i for i, name in enumerate(parents) if name in nulls_too]
+    children = df.select("*", F.posexplode(F.array(*map(quoted, parents))).alias(*link))
+    children = children.where(F.col("_key").isNotNull() | F.col("_link").isin(needed))
+    known = (keys.select(F.lit(i), "key").toDF(*link) for i, keys in enumerate(parents.values()))
+    known = sieved(reduce(DataFrame.union, known), children, link, total)
+    counted = (
+        children.select(*link, F.lit(True).alias("is_child"))
+        .union(known.withColumn("is_child", F.lit(False)))
+        .groupBy(*link)
+        .agg(F.count("*").alias("rows"), F.bool_and("is_child").alias("is_unknown"))
     )
-    lost = salted_join(children, known, ["_link", "key"], "left_anti", rows and rows * len(links))
-    flags = (F.bool_or(F.col("_link") == i).alias(name) for i, name in enumerate(parents))
-    return lost.groupBy(*by).agg(*flags)
-
-
-def nullify_orphans(
-    df: DataFrame, column: str, keys: DataFrame, flag: str = "nullified"
-) -> DataFrame:
-    """Sets an optional reference to null where it has no parent, and marks those rows in `flag`."""
-    flagged = flag_orphans(df, column, keys, flag)
-    return flagged.withColumn(column, F.when(~F.col(flag), F.col(column)))
+    unknown = CountedKeys(counted.where(F.col("is_unknown")), link, total)
+    flags = (F.bool_or(F.col("_link") == i).alias(repaired(c)) for i, c in enumerate(parents))
+    lost = unknown.join(children, "left_semi")
+    return lost.groupBy(*map(quoted, df.columns)).agg(*flags), unknown.rows
 
 
 def remap_orphans(
     df: DataFrame,
-    column: str,
-    pool: KeyPool,
+    pools: Mapping[str, KeyPool],
     order: str = ROW,
     seed: int = DEFAULT_SEED,
-    flag: str = "redrawn",
-    nulls_too: bool = False,
+    clears: Collection[str] = (),
+    nulls_too: Collection[str] = (),
+    rows: int | None = None,
+    only_changed: bool = False,
 ) -> DataFrame:
-    """Replaces a reference that has no parent by a uniformly drawn one, and marks it in `flag`.
+    """Replaces each reference that has no parent by one drawn uniformly from its pool.
+
+    This invents a link, which is why each reference gets its `repaired` flag. With an empty pool
+    the reference becomes null. A small `df` shuffles neither parents nor pools, and one without
+    orphans has no pool numbered.
 
-    This invents a link, which is why it is marked. With an empty pool the reference becomes null.
+    Args:
+        pools: The parent's keys for each reference.
+        clears: The references that become null instead of being drawn.
+        nulls_too: The references that are also replaced where they are null.
+        rows: An upper bound of the rows in `df`, which spares counting them.
+        only_changed: Returns just the changed rows, from a stored table. `df` should be narrow.
     """
-    rows = flag_orphans(df, column, pool.keys, flag)
-    if nulls_too:
-        rows = rows.withColumn(flag, F.col(flag) | F.col(column).isNull())
-    drawn = f"_drawn_{column}"
+    parents = {column: pool.source for column, pool in pools.items()}
+    narrow = df if only_changed else df.select(order, *pools)
+    orphans, count = find_orphans(narrow, parents, nulls_too, rows)
+    changes = orphans
+    for column, pool in pools.items() if count else ():
+        is_orphan, drawn = F.col(repaired(column)), f"_drawn_{column}"
+        if column in clears:
+            changes = changes.withColumn(drawn, F.lit(None))
+        else:
+            slot = pool.drawn_slot(drawn, seed, order, is_orphan)
+            changes = pool.near(orphans, slot, count).with_key(changes, slot, drawn)
+        value = F.when(is_orphan, F.col(drawn)).otherwise(F.col(column))
+        changes = changes.withColumn(column, value).drop(drawn)
+    changes = materialize(changes, "relinks") if count else changes
+    if only_changed:
+        return changes
+
+    new = F.col("_changed")
+    values = {c: F.when(new.isNull(), F.col(c)).otherwise(new[c]) for c in pools}
+    flags = {repaired(c): F.coalesce(new[repaired(c)], F.lit(False)) for c in pools}
+    joined = df.join(changes.select(order, F.struct("*").alias("_changed")), order, "left")
+    return joined.withColumns(values | flags).select(*map(quoted, df.columns), *flags)
+
+
+def nullify_orphans(
+    df: DataFrame, column: str, keys: DataFrame, flag: str = "nullified"
+) -> DataFrame:
+    """Sets a reference to null where it is not among the distinct `keys`, and marks it in `flag`.
+
+    Unlike `remap_orphans`, this stores nothing. The column is sampled for hot keys first, so `df`
+    should be cheap to read.
+    """
+    known = keys.select(F.col("key").alias(column), F.lit(True).alias("_known"))
     return (
-        pool.draw(rows, drawn, seed, order, where=F.col(flag))
-        .withColumn(column, F.when(F.col(flag), F.col(drawn)).otherwise(F.col(column)))
-        .drop(drawn)
+        lookup_join(df, known, column, hot=hot_keys(df, [column])[column])
+        .withColumn(flag, F.col(column).isNotNull() & F.col("_known").isNull())
+        .withColumn(column, F.when(~F.col(flag), F.col(column)))
+        .drop("_known")
     )
 
 

@@ -7,7 +7,7 @@ the held slots as the group's columns and `slot`, each once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.draws import draw_below
 from wardbook.functions.values import quotient
 from wardbook.operators.ordering import totals_before
+from wardbook.operators.sieve import sieved
 from wardbook.session import shuffle_partitions
 from wardbook.sources.scratch import materialize_measuring
 
@@ -77,6 +78,7 @@ def draw_free_slots(
     capacity: int,
     seed: int,
     tag: str,
+    among: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, int]:
     """Gives each request a random free slot below `capacity`, no two in a group the same.
 
@@ -84,14 +86,22 @@ def draw_free_slots(
     those waiting. What is left then belongs to crowded groups, whose free slots are counted out
     exactly, so a request goes without only if its group is full.
 
+    `among` may cut `taken` down to a part that holds all of it that is among some candidates.
     Returns the requests' `by` and `order` columns with `slot`, and the number of null slots.
     """
     columns = [*by, order]
-    waiting, taken = requests.select(*columns), taken.select(*by, "slot")
-    served = []
+    waiting, served = requests.select(*columns), []
+
+    def with_served(held: DataFrame) -> DataFrame:
+        return reduce(DataFrame.union, (part.select(*by, "slot") for part in (held, *served)))
+
     while True:
+        tags = (f"{tag} {len(served)} {i}" for i in range(DRAWS_PER_PASS))
+        draws = F.array(*(draw_below(capacity, seed, own, order) for own in tags))
+        candidates = waiting.select("*", F.posexplode(draws).alias("draw", "slot"))
+        held = with_served(among(candidates.select(*by, "slot")) if among else taken)
         drawn, counts = materialize_measuring(
-            _draw_once(waiting, taken, by, order, capacity, seed, f"{tag} {len(served)}"),
+            waiting.join(_won(candidates, held, by, order), order, "left"),
             "draws",
             served=F.count("slot"),
             waiting=F.count_if(F.col("slot").isNull()),
@@ -100,38 +110,27 @@ def draw_free_slots(
         if not counts["waiting"]:
             return reduce(DataFrame.unionByName, served), 0
         waiting = drawn.where(F.col("slot").isNull()).select(*columns)
-        taken = taken.unionByName(served[-1].drop(order))
         if counts["waiting"] > counts["served"]:
             break
+    held = with_served(sieved(taken, waiting, by, counts["waiting"]))
     rest, counts = materialize_measuring(
-        _count_out(waiting, taken, by, order, capacity, seed, tag),
+        _count_out(waiting, held, by, order, capacity, seed, tag),
         "leftovers",
         unserved=F.count_if(F.col("slot").isNull()),
     )
     return reduce(DataFrame.unionByName, [*served, rest]), counts["unserved"]
 
 
-def _draw_once(
-    waiting: DataFrame,
-    taken: DataFrame,
-    by: Sequence[str],
-    order: str,
-    capacity: int,
-    seed: int,
-    tag: str,
-) -> DataFrame:
+def _won(candidates: DataFrame, taken: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """A free slot goes to its earliest draw, and a request keeps the first draw that it won."""
-    draws = (draw_below(capacity, seed, f"{tag} {i}", order) for i in range(DRAWS_PER_PASS))
-    won = (
-        waiting.select("*", F.posexplode(F.array(*draws)).alias("draw", "slot"))
-        .groupBy(*by, "slot")
+    return (
+        candidates.groupBy(*by, "slot")
         .agg(F.min(F.struct("draw", order)).alias("winner"))
         .join(taken, [*by, "slot"], "left_anti")
         .select("winner.*", "slot")
         .groupBy(order)
         .agg(F.min_by("slot", "draw").alias("slot"))
     )
-    return waiting.join(won, order, "left")
 
 
 def _count_out(

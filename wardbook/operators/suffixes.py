@@ -19,6 +19,7 @@ from wardbook.model import ROW
 from wardbook.operators import slots
 from wardbook.operators.joins import spread_join
 from wardbook.operators.ordering import order_ranges, totals_before
+from wardbook.operators.sieve import sieved
 from wardbook.sources.scratch import materialize_measuring
 
 _FAMILY = ["_parent", "_family"]
@@ -47,12 +48,14 @@ def suffix_duplicates(
     queued, found = materialize_measuring(
         totals_before(entries, _FAMILY, order, {"nth": slot == 0}, ranges),
         "names",
+        rows=F.count("*"),
         contested=F.count_if(is_contested),
         chained=F.count_if(is_contested & has_forerunner),
     )
     stored = _entries(existing.select(parent_column, name_column), parent_column, name_column)
     rows = queued.where(slot == 0).drop("slot")
     # Only the stored names of arriving families matter, and they are often few.
+    stored = sieved(stored, rows, _FAMILY, found["rows"])
     stored = spread_join(stored, rows.select(_FAMILY).distinct(), _FAMILY, "left_semi")
     claims = (
         queued.where(slot > 0)

@@ -12,15 +12,18 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardbook.functions.values import month_key
 from wardbook.model import MONEY_TOTAL
 from wardbook.operators.clean import ALL, is_selected, slice_by
 from wardbook.operators.dedup import distinct_values
 from wardbook.operators.profile import table_shapes
-from wardbook.plans.wide_table import dashboard_typed_table, read_wide_table, type_export
+from wardbook.plans.wide_table import WIDE, dashboard_typed_table, read_wide_table, type_export
 from wardbook.session import concurrently
+from wardbook.sources.commits import CommitLog
 from wardbook.sources.frames import report_frame
+from wardbook.sources.lines import CsvLines
 from wardbook.sources.tables import Source
 
 Selection = Mapping[str, str | None]
@@ -338,27 +341,73 @@ def run_dashboard(
     """Reads the wide CSV file and computes all that the three tabs show under these filters.
 
     The typed table, the filters' choices and each tab's figures and charts go to the folder
-    `output`. Returns one row per `panel` and `label`: a panel for each chart, `kpi` for the key
-    figures, and `file` for the numbers of records kept, over-long, short or with notes of several
-    lines. If no record is kept, `file` is the only panel.
+    `output`, where one commit puts them in the place of the last run's. While the file's
+    fingerprint stays the same, it is not parsed again and only the tabs are computed anew. Returns
+    the `dashboard_panels` of the folder.
     """
-    lines, counts = type_export(spark, file, output)
+    export, runs = CsvLines(spark, file), CommitLog(spark, output)
+    last, fingerprint = [{}, *runs.commits()][-1], list(export.fingerprint())
+    run = runs.draft() | {"fingerprint": fingerprint}
+    run["reused"] = last.get("fingerprint") == fingerprint
+    if run["reused"]:
+        lines, run["counts"] = _tables_of(runs, last, [WIDE.name])[WIDE.name], last["counts"]
+        written, results = {}, {}
+    else:
+        lines, run["counts"] = type_export(export, runs.folder(run))
+        written = {WIDE.name: lines}
+        results = {"filter_options": dashboard_filter_options(spark, written)}
+
     filters = (name for tab in TABS.values() for name in tab.filters)
     choices = dict(zip(filters, (department, gender, country, disease, severity, status, method)))
-    results = {"filter_options": dashboard_filter_options(spark, output)}
     for name, tab in TABS.items():
         selection = {column: choices[column] for column in tab.filters}
         results[f"{name}_kpis"] = tab.figures(lines, selection)
         results[f"{name}_charts"] = chart_data(lines, tab.charts, {"": selection}).drop("selection")
-    results = _saved(spark, results, output)
+    written |= _saved(spark, results, runs.folder(run))
+    homes = {name: [run["folder"], rows.schema.jsonValue()] for name, rows in written.items()}
+    runs.publish(run | {"filters": choices, "tables": last.get("tables", {}) | homes})
+    return dashboard_panels(spark, output)
+
+
+def open_dashboard(spark: SparkSession, output: str) -> dict[str, DataFrame]:
+    """The tables that the last `run_dashboard` left in a folder, fit to be any tab's source."""
+    runs = CommitLog(spark, output)
+    run = _last_run(runs)
+    return _tables_of(runs, run, run["tables"])
 
-    sizes = [{"panel": "file", "label": label, "value": count} for label, count in counts.items()]
+
+def dashboard_panels(spark: SparkSession, output: str) -> DataFrame:
+    """What the last `run_dashboard` left in a folder, as one row per `panel` and `label`.
+
+    There is a panel for each chart, `kpi` for the key figures, and `file` for the numbers of
+    records kept, over-long, short or with notes of several lines. If no record is kept, `file` is
+    the only panel. `reused` tells if that run took its typed table from an earlier one.
+    """
+    runs = CommitLog(spark, output)
+    run = _last_run(runs)
+    sizes = [{"panel": "file", "label": label, "value": n} for label, n in run["counts"].items()]
     panels = [report_frame(spark, sizes, _PANELS)]
-    for name in TABS if counts["kept"] else ():
-        points = results[f"{name}_charts"].select(F.col("chart").alias("panel"), "label", "value")
+    for name in TABS if run["counts"]["kept"] else ():
+        charts, figures = _tables_of(runs, run, [f"{name}_charts", f"{name}_kpis"]).values()
+        points = charts.select(F.col("chart").alias("panel"), "label", "value")
         panels.append(points.withColumn("text_value", F.lit(None).cast("string")))
-        panels.append(_figure_panel(results[f"{name}_kpis"]))
-    return reduce(DataFrame.unionByName, panels)
+        panels.append(_figure_panel(figures))
+    return reduce(DataFrame.unionByName, panels).withColumn("reused", F.lit(run["reused"]))
+
+
+def _last_run(runs: CommitLog) -> dict:
+    if not (commits := runs.commits()):
+        raise FileNotFoundError(f"input not found: no dashboard has been run into {runs.path}")
+    return commits[-1]
+
+
+def _tables_of(runs: CommitLog, run: dict, names: Collection[str]) -> dict[str, DataFrame]:
+    def table(name: str) -> DataFrame:
+        folder, schema = run["tables"][name]
+        reader = runs.spark.read.schema(StructType.fromJson(schema))
+        return reader.parquet(f"{runs.path}/{folder}/{name}.parquet")
+
+    return {name: table(name) for name in names}
 
 
 def _figure_panel(figures: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 Both jobs first enter each new or changed batch in a ledger of valid payments, and then merge the
 ledger's entries that they have not merged yet. A rerun or a stop therefore counts nothing twice.
 
-A batch that has grown adds its new rows, in their places in source order. One that has lost rows
-was replaced by another file, and begins a new *era*: its rows come after all that are stored.
+A batch that has grown since its latest delivery adds its new rows, in their places in source order.
+One that has lost, changed or moved a row was replaced by another file, and begins a new *era*: all
+of its rows come after all that are stored, even if an older delivery had the very same.
 """
 
 from __future__ import annotations
@@ -42,12 +43,16 @@ def _updated_ledger(spark: SparkSession, source: Source, folder: str) -> AppendT
             continue
         rows = valid_events(read_batches(tables, PAYMENTS, [number]), PAYMENTS)
         rows = rows.select(BATCH, ROW, *_VALUES)
+        version = first = len(notes) + 1
         if earlier:
-            entered = ledger.read(earlier).drop("era")
-            era += not entered.subtract(rows).isEmpty()
-            rows = rows.subtract(entered)
-        note = {BATCH: number, "fingerprint": fingerprint, "era": era}
-        ledger.append(len(notes) + 1, rows.withColumn("era", F.lit(era)), note)
+            began = notes[earlier[-1]]["first_version"]
+            latest = ledger.read([v for v in earlier if v >= began]).drop("era")
+            if latest.subtract(rows).isEmpty():
+                rows, first = rows.subtract(latest), began
+            else:
+                era += 1
+        note = {BATCH: number, "fingerprint": fingerprint, "era": era, "first_version": first}
+        ledger.append(version, rows.withColumn("era", F.lit(era)), note)
     return ledger
 
 

@@ -9,6 +9,7 @@ from wardbook import model
 from wardbook.model import ROW
 from wardbook.operators.dedup import dedup_alternate_keys, dedup_keep_first, new_arrivals
 from wardbook.operators.joins import new_rows_only
+from wardbook.operators.keys import repaired
 from wardbook.operators.repair import assign_sequential_ids
 from wardbook.plans.loads.policy import (
     Batch,
@@ -18,7 +19,6 @@ from wardbook.plans.loads.policy import (
     dropped_if,
     duplicate_if,
     mark,
-    repaired,
     skipped_if,
     unreplaceable,
 )
@@ -29,10 +29,13 @@ def decide_diseases(batch: Batch) -> DataFrame:
     key, name = batch.table.columns
     complete = batch.complete(key, name)
     distinct = dedup_keep_first(dedup_keep_first(complete, [key]), [name])
-    fresh = dedup_alternate_keys(complete, batch.stored, key, name)
-    fits = F.length(name) <= batch.table[name].max_length
     # Case and trailing spaces don't count when names are compared.
-    admitted = new_arrivals(fresh, batch.stored, [F.lower(F.rtrim(name))], among=fits)
+    compared = [F.lower(F.rtrim(name))]
+    namesakes = batch.rivals(complete, compared)
+    rivals = namesakes.union(batch.rivals(complete, [key]))
+    fresh = dedup_alternate_keys(complete, rivals, key, name)
+    fits = F.length(name) <= batch.table[name].max_length
+    admitted = new_arrivals(fresh, namesakes, compared, among=fits)
     return batch.decide(
         batch.annotated(
             mark(distinct, "is_first"), mark(fresh, "is_new"), mark(admitted, "is_free")
@@ -46,9 +49,8 @@ def decide_diseases(batch: Batch) -> DataFrame:
 
 def decide_departments(batch: Batch) -> DataFrame:
     """Skips stored ids, renumbers the other rows, and draws a head where none is known."""
-    fresh = new_rows_only(
-        batch.rows.select(ROW, "department_id", "department_code"), batch.stored, ["department_id"]
-    )
+    rows, key = batch.rows.select(ROW, "department_id", "department_code"), batch.table.key
+    fresh = new_rows_only(rows, batch.rivals(rows, key), key)
     numbered = assign_sequential_ids(fresh, batch.stored, "department_id", ROW, "department_code")
     return batch.decide(
         batch.annotated(numbered.withColumn("is_new", F.lit(True)), batch.relinks),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,19 +21,21 @@ from wardbook.operators.keys import KeyPool
 from wardbook.operators.profile import labelled
 from wardbook.plans.loads import catalogues, events, links, strict
 from wardbook.plans.loads.loaded_table import LoadedTable
-from wardbook.plans.loads.policy import ABORTED, DROPPED, INSERTED, Delivery
-from wardbook.plans.loads.single import find_parents, key_pool, load_table
+from wardbook.plans.loads.policy import ABORTED, DROPPED, INSERTED, SKIPPED, Delivery
+from wardbook.plans.loads.single import find_parents, load_table
 from wardbook.session import submit
 from wardbook.sources.catalog import LOAD, add_loads, create_tables
 from wardbook.sources.csv import SURPLUS
 from wardbook.sources.files import Location
 from wardbook.sources.frames import empty_frame
-from wardbook.sources.records import POSITION
+from wardbook.sources.records import FILE_POSITION, PATH, POSITION
 from wardbook.sources.scratch import scratch_path, scratch_scope
 from wardbook.sources.tables import (
+    CsvTree,
     Folder,
     Source,
     delivered_batches,
+    feed_rows,
     holder_of,
     open_source,
     read_batches,
@@ -80,34 +81,37 @@ class Database:
         self.loaded = {n: LoadedTable(spark, policies[n], f"{self.path}/{n}") for n in TABLES}
 
     def load(
-        self, source: Source, seed: int = DEFAULT_SEED, names: Collection[str] = TABLES
+        self,
+        source: Source,
+        seed: int = DEFAULT_SEED,
+        names: Collection[str] = TABLES,
+        parents: Source | None = None,
     ) -> dict[str, list[int]]:
         """Loads the named tables' new and changed batches, and returns their numbers.
 
-        A reference is known only if its parent was stored. Each table starts as soon as its parents
-        are done, so independent ones load side by side. A failure stops that table and its
-        descendants, and is raised once the others have ended.
+        A reference is known only if its parent was stored or, with `parents`, if that source has
+        it. Each table starts as soon as its parents are done, so independent ones load side by
+        side. A failure stops that table and its descendants, and is raised once the others end.
         """
-        if unknown := set(names) - TABLES.keys():
-            raise ValueError(f"no such tables: {', '.join(sorted(unknown))}")
-        tables, finished, locks = open_source(self.spark, source), {}, defaultdict(Lock)
-        built = cache(lambda name: key_pool({name: self.loaded[name].rows()}, name))
-
-        def pool(name: str) -> KeyPool:
-            with locks[name]:
-                return built(name)
+        _require_tables(names)
+        tables, finished, sharing = open_source(self.spark, source), {}, Lock()
+        shared_pool = cache(lambda name: self.loaded[name].key_pool())
+
+        def pools(loaded: LoadedTable) -> dict[str, KeyPool]:
+            if parents is not None:
+                home = f"{self.path}/{loaded.table.name}"
+                return find_parents(self.spark, parents, loaded.policy, home)
+            for name in set(names).intersection(loaded.table.parents):
+                finished[name].result()
+            with sharing:
+                return {name: shared_pool(name) for name in loaded.table.parents}
 
         def load_one(loaded: LoadedTable) -> list[int]:
-            table, policy = loaded.table, loaded.policy
-            batches = loaded.pending(delivered_batches(tables, table))
+            batches = loaded.pending(delivered_batches(tables, loaded.table))
             if batches:
-                rows = read_batches(tables, table, list(batches))
-                for name in set(names).intersection(table.parents):
-                    finished[name].result()
-                stored = {name: self.loaded[name].rows() for name in table.parents}
-                pools = {name: pool(name) for name in policy.draws_from}
-                parents = find_parents(self.spark, stored, policy, pools)
-                loaded.load(Delivery.of(policy, rows, batches, parents, seed), list(batches))
+                rows = read_batches(tables, loaded.table, list(batches))
+                delivery = Delivery.of(loaded.policy, rows, batches, pools(loaded), seed)
+                loaded.load(delivery, list(batches))
             return list(batches)
 
         with scratch_scope(self.spark), ThreadPoolExecutor(len(self.loaded)) as threads:
@@ -145,6 +149,11 @@ class Database:
         )
 
 
+def _require_tables(names: Collection[str]) -> None:
+    if unknown := set(names) - TABLES.keys():
+        raise ValueError(f"no such tables: {', '.join(sorted(unknown))}")
+
+
 def _count_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Stored rows and repeated keys. No key has over two parts, so all tables share a shuffle."""
 
@@ -209,26 +218,29 @@ def load_csv_delivery(
     target: str,
     database: str | None = None,
     seed: int = DEFAULT_SEED,
+    tables: Sequence[str] = (),
 ) -> DataFrame:
     """Loads the CSV files that were dropped into a folder since the last run, parents first.
 
     Each table's file is `<table>.csv`, and the next delivery may replace it. A table whose file is
     missing or unchanged stays as it is. Returns one row per newly read record: its place, whether
     it was short and so `padded`, its outcome and, for a table with a single id, its `stored_id`.
+
+    `tables` may name those that this delivery brings. Only they are then loaded, a missing file is
+    an error, and the records of one that was sent again unchanged are returned as `skipped`.
     """
+    _require_tables(tables)
     Location(spark, folder).require()
     files = Folder(spark, folder)
-    names = [name for name, table in TABLES.items() if files.csv_path(holder_of(files, table))]
-    if missing := [name for name in TABLES if name not in names]:
+    names = tables or [n for n, table in TABLES.items() if files.csv_path(holder_of(files, table))]
+    if not tables and (missing := [name for name in TABLES if name not in names]):
         log.warning("%s has no file for %s", folder, ", ".join(missing))
     with _catalogued(spark, target, database) as hospital:
         delivered = hospital.load(files, seed, names)
 
-    def fates(name: str, batches: Sequence[int]) -> DataFrame:
+    def fates(name: str) -> DataFrame:
         key = TABLES[name].key
-        records = files.records(holder_of(files, TABLES[name]), batches)
-        outcomes = hospital.loaded[name].outcomes()
-        return outcomes.join(records.select(ROW, BATCH, POSITION, SURPLUS), ROW).select(
+        return _with_outcomes(files, hospital.loaded[name], delivered[name]).select(
             F.lit(name).alias("table_name"),
             BATCH,
             POSITION,
@@ -237,10 +249,50 @@ def load_csv_delivery(
             (F.col(key[0]) if len(key) == 1 else F.lit(None)).cast("bigint").alias("stored_id"),
         )
 
-    found = (fates(name, batches) for name, batches in delivered.items() if batches)
+    found = (fates(name) for name in names if tables or delivered[name])
     return reduce(DataFrame.unionByName, [empty_frame(spark, RECORD_OUTCOMES), *found])
 
 
+def load_csv_tree(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    target: str,
+    database: str | None = None,
+    source: Source | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Loads a CSV file, or all files anywhere below a folder, into one table as one delivery.
+
+    Files may share a name, and differ in column order and line endings. They follow one another by
+    the code points of their paths. References are looked up in the database, or in `source`.
+
+    Returns one row per record: its file's `path` below the folder, its `position` in that file, its
+    outcome and its stored values. If the tree is the one last loaded, every record is `skipped`.
+    """
+    _require_tables([table])
+    tree = CsvTree(spark, path, table)
+    with _catalogued(spark, target, database) as hospital:
+        delivered = hospital.load(tree, seed, [table], parents=source)
+    loaded = hospital.loaded[table]
+    return _with_outcomes(tree, loaded, delivered[table]).select(
+        F.col(PATH).alias("path"),
+        F.col(FILE_POSITION).alias(POSITION),
+        "outcome",
+        *(note.name for note in loaded.policy.reported),
+    )
+
+
+def _with_outcomes(files: Folder, loaded: LoadedTable, batches: Sequence[int]) -> DataFrame:
+    """The places and outcomes of the records of these batches; without any, all are skipped."""
+    table = loaded.table
+    holder = holder_of(files, table)
+    records = feed_rows({holder: files.records(holder, batches)}, table)
+    places = records.select(ROW, BATCH, POSITION, PATH, FILE_POSITION, SURPLUS)
+    outcomes = loaded.outcomes() if batches else loaded.outcomes().limit(0)
+    return places.join(outcomes, ROW, "left").fillna({"outcome": SKIPPED})
+
+
 def load_without_repairs(
     spark: SparkSession,
     source: Source,

@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook import model
-from wardbook.functions.values import read_double
+from wardbook.functions.values import all_present, read_double
 from wardbook.model import BATCH, METHODS, ROW, SEVERITIES, STATUSES
-from wardbook.operators.clean import drop_missing, filter_valid
-from wardbook.operators.constraints import DELIVERED
-from wardbook.operators.dedup import (
-    IS_STORED,
-    dedup_keep_first,
-    first_arrivals,
-    new_arrivals,
-    stored_rivals,
-)
+from wardbook.operators.conflicts import TAKEN_KEY, refused_in_turn
+from wardbook.operators.constraints import DELIVERED, FAULTS, with_faults
+from wardbook.operators.dedup import IS_STORED, dedup_keep_first, first_arrivals
+from wardbook.operators.keys import repaired
 from wardbook.operators.repair import impute_category, impute_numeric, rekey_collisions
 from wardbook.plans.hospital import NEEDED
 from wardbook.plans.loads.policy import (
@@ -29,10 +22,9 @@ from wardbook.plans.loads.policy import (
     breaks_a_rule,
     dropped_if,
     duplicate_if,
-    mark,
-    repaired,
     skipped_if,
     unreplaceable,
+    verdict,
 )
 from wardbook.sources.scratch import materialize
 
@@ -44,7 +36,7 @@ def decide_visits(batch: Batch) -> DataFrame:
     """Keeps the first complete row of each new visit, and redraws unknown patients."""
     key = batch.table.key
     complete = materialize(batch.complete(*batch.table.columns).select(ROW, *key), "complete")
-    firsts = first_arrivals(complete, stored_rivals(batch.stored, complete, key), key)
+    firsts = first_arrivals(complete, batch.rivals(complete, key), key)
     return batch.decide(
         batch.annotated(firsts.select(ROW, IS_STORED), batch.relinks),
         dropped_if(F.col(IS_STORED).isNull()),
@@ -80,58 +72,37 @@ def decide_payments(batch: Batch) -> DataFrame:
 
     An oversize amount is valid at first, so it displaces later copies before it is rejected. An
     unknown patient is redrawn, and the optional references are cleared if unknown.
+
+    The rows are typed once, into a table that feeds both the test of their keys and the write. All
+    batches are tested together: an id that an earlier row has taken came in an earlier batch.
     """
-    valid = drop_missing(batch.annotated(), ["payment_id", "patient_id", "payment_date"])
-    valid = filter_valid(valid, {"method": METHODS, "payment_status": STATUSES})
-    valid = valid.where(F.coalesce("amount", read_double(F.col(DELIVERED)["amount"])) >= 0)
-    # A row that will be rejected anyway lays no claim to its id or its transaction id.
-    longest = batch.table["transaction_id"].max_length
-    fits = F.coalesce(F.length("transaction_id"), F.lit(0)) <= longest
-    has_patients = batch.parents.pools["patients"].size > 0
-    claims = valid.select(
-        ROW,
-        BATCH,
-        "payment_id",
-        F.lower("transaction_id").alias("claim"),
-        (F.col("amount").isNotNull() & fits & has_patients).alias("is_sound"),
+    is_valid = (
+        all_present(["payment_id", "patient_id", "payment_date"])
+        & F.col("method").isin(*METHODS)
+        & F.col("payment_status").isin(*STATUSES)
+        & (F.coalesce("amount", read_double(F.col(DELIVERED)["amount"])) >= 0)
     )
-    firsts = materialize(dedup_keep_first(claims, [BATCH, "payment_id"]), "firsts")
-    return batch.decide(
-        batch.annotated(mark(firsts, "is_first"), _settle_claims(firsts, batch), batch.relinks),
-        dropped_if(F.col("is_first").isNull()),
-        skipped_if(F.col(IS_STORED)),
+    typed = with_faults(batch.annotated(), batch.table.fields)
+    typed = materialize(typed.withColumn("is_valid", is_valid.eqNullSafe(True)), "typed")
+    copy, payment, transaction = range(3)
+    refused = refused_in_turn(
+        typed.where(F.col("is_valid")),
+        batch.stored.withColumn(BATCH, F.lit(None).cast("int")),
+        [[BATCH, "payment_id"], ["payment_id"], [F.lower("transaction_id")]],
+        rows=batch.size,
+        takes=(F.col(FAULTS) == "") & (not batch.parents["patients"].is_empty()),
+        outright=[copy],
+    )
+    return verdict(
+        batch.attached(typed, refused, batch.relinks),
+        dropped_if(~F.col("is_valid") | (F.col(TAKEN_KEY) == copy)),
+        skipped_if(F.col(TAKEN_KEY) == payment),
         unreplaceable("patient_id"),
         breaks_a_rule(),
-        duplicate_if(F.col(IS_STORED).isNull(), "transaction_id"),
+        duplicate_if(F.col(TAKEN_KEY) == transaction, "transaction_id"),
     )
 
 
-def _settle_claims(firsts: DataFrame, batch: Batch) -> DataFrame:
-    """The first copies whose id `is_stored`, and those of the others that can be inserted.
-
-    Each batch depends on those before it, but only these narrow rows go through them in turn. Spark
-    knows their size: it broadcasts those of a small delivery, and then only scans the stored table.
-    """
-    stored = batch.stored.select("payment_id", F.lower("transaction_id").alias("claim"))
-    is_known, inserted, verdicts = F.col("_is_known"), stored.limit(0), []
-    for number in batch.numbers:
-        rows = firsts.where(F.col(BATCH) == number)
-        ids = (
-            stored.join(rows, "payment_id", "left_semi")
-            .unionByName(inserted)
-            .select("payment_id", F.lit(True).alias("_is_known"))
-        )
-        claims = stored_rivals(stored, rows, ["claim"]).unionByName(inserted)
-        rows = rows.join(ids, "payment_id", "left").where(F.col("is_sound") | is_known)
-        kept = new_arrivals(rows, claims, ["claim"], among=is_known.isNull())
-        kept = kept.select(ROW, "payment_id", "claim", is_known.isNotNull().alias(IS_STORED))
-        if number != batch.numbers[-1]:
-            kept = materialize(kept, "claims")
-            inserted = inserted.union(kept.where(~F.col(IS_STORED)).select("payment_id", "claim"))
-        verdicts.append(kept)
-    return reduce(DataFrame.unionByName, verdicts).select(ROW, IS_STORED)
-
-
 _PATIENT_REDRAWN = Note("patient_redrawn", "boolean", repaired("patient_id"), after="patient_id")
 
 VISITS = Policy(model.VISITS, decide_visits, redraws=("patient_id",), notes=(_PATIENT_REDRAWN,))

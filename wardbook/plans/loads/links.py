@@ -13,6 +13,7 @@ from wardbook.operators.collisions import fill_unique_phones, redraw_pair_collis
 from wardbook.operators.constraints import DELIVERED, check_unique
 from wardbook.operators.dedup import IS_STORED, dedup_keep_first, dedup_known_keys, new_arrivals
 from wardbook.operators.joins import new_rows_only
+from wardbook.operators.keys import repaired
 from wardbook.operators.ordering import order_ranges
 from wardbook.operators.repair import impute_numeric
 from wardbook.operators.suffixes import suffix_duplicates
@@ -27,7 +28,6 @@ from wardbook.plans.loads.policy import (
     dropped_if,
     duplicate_if,
     mark,
-    repaired,
     skipped_if,
     unreplaceable,
 )
@@ -64,9 +64,10 @@ def decide_assignments(batch: Batch) -> DataFrame:
         claims,
         batch.stored,
         *pair,
-        pools={name: batch.parents.pools[batch.table[name].parent] for name in pair},
+        pools={name: batch.parents[batch.table[name].parent] for name in pair},
         seed=batch.seed,
         yields=F.col("doctor_unknown") | F.col("department_unknown"),
+        rows=batch.size,
     )
     moved = {repaired(name): F.col(name) != F.col(DELIVERED)[name] for name in pair}
     return batch.decide(
@@ -82,7 +83,7 @@ def decide_doctor_phones(batch: Batch) -> DataFrame:
     pair = owner, phone = batch.table.key
     rows = clean_phones(drop_missing(batch.rows, [owner]), phone)
     rows = batch.relinked(dedup_known_keys(rows, [BATCH, *pair]).drop(BATCH))
-    rows = fill_unique_phones(rows, batch.stored, owner, phone, seed=batch.seed)
+    rows = fill_unique_phones(rows, batch.stored, owner, phone, seed=batch.seed, rows=batch.size)
     rows = (
         batch.annotated(rows.withColumn("is_first", F.lit(True)))
         .withColumn("cleaned_phone", phone_digits(F.col(DELIVERED)[phone]))
@@ -98,8 +99,9 @@ def decide_patient_phones(batch: Batch) -> DataFrame:
     pair = owner, phone = batch.table.key
     valid = filter_valid_phones(drop_missing(batch.rows, [owner]), phone)
     firsts = dedup_keep_first(valid, [BATCH, *pair])
+    stored = batch.rivals(batch.relinked(valid), pair)
     repeats = check_unique(
-        batch.relinked(firsts), pair, existing=batch.stored, carry=[BATCH], may_be_hot=False
+        batch.relinked(firsts), pair, existing=stored, carry=[BATCH], may_be_hot=False
     )
     came_before = F.col(IS_STORED) | (F.col(f"first_{BATCH}") < F.col(BATCH))
     repeats = repeats.select(ROW, came_before.alias("came_before"))
@@ -116,10 +118,11 @@ def _decide_names(batch: Batch, rows: DataFrame, *earlier_cases: Case) -> DataFr
     """Redraws unknown owners and suffixes taken names; `is_named` is null outside `rows`."""
     owner, name = batch.table.key
     rows = batch.relinked(rows).withColumns({"_base": F.col(name), "is_named": F.lit(True)})
-    rows = suffix_duplicates(rows, batch.stored, owner, name, ranges=order_ranges(batch.rows, ROW))
+    ranges = order_ranges(batch.rows, ROW, batch.size)
+    rows = suffix_duplicates(rows, batch.stored, owner, name, ranges=ranges)
     rows = materialize(rows.withColumn(repaired(name), F.col(name) != F.col("_base")), "named")
-    fits = F.length(name) <= batch.table[name].max_length
-    free = new_arrivals(rows, batch.stored, [owner, F.lower(name)], among=fits)
+    fits, compared = F.length(name) <= batch.table[name].max_length, [owner, F.lower(name)]
+    free = new_arrivals(rows, batch.rivals(rows, compared), compared, among=fits)
     decided = batch.decide(
         batch.annotated(rows, mark(free, "is_free")),
         *earlier_cases,
@@ -143,9 +146,10 @@ def decide_workplaces(batch: Batch) -> DataFrame:
 def decide_equipment(batch: Batch) -> DataFrame:
     """Skips stored pairs. Each row is one device, so a repeat within a batch gets a suffix."""
     pair = batch.table.key
+    complete = batch.complete(*pair)
     return _decide_names(
         batch,
-        new_rows_only(batch.complete(*pair), batch.stored, pair),
+        new_rows_only(complete, batch.rivals(complete, pair), pair),
         dropped_if(~all_present(F.col(DELIVERED)[name] for name in pair)),
         skipped_if(F.col("is_named").isNull()),
     )

@@ -16,22 +16,15 @@ from pyspark.sql import functions as F
 
 from wardbook.model import BATCH, ROW
 from wardbook.operators.constraints import DELIVERED
-from wardbook.plans.loads.policy import (
-    ABORTED,
-    DROPPED,
-    INSERTED,
-    OUTCOMES,
-    Delivery,
-    Policy,
-    repaired,
-)
+from wardbook.operators.keys import KeyPool, repaired
+from wardbook.plans.loads.policy import ABORTED, DROPPED, INSERTED, OUTCOMES, Delivery, Policy
 from wardbook.plans.loads.strict import BYSTANDER
 from wardbook.sources.catalog import LOAD
 from wardbook.sources.commits import CommitLog
 from wardbook.sources.csv import write_csv
 from wardbook.sources.frames import report_frame
+from wardbook.sources.lines import Fingerprint
 from wardbook.sources.scratch import scratch_scope
-from wardbook.sources.tables import Fingerprint
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +55,7 @@ class LoadedTable:
     def pending(self, batches: Mapping[int, Fingerprint]) -> dict[int, Fingerprint]:
         """The batches that differ from what was last loaded under their number.
 
-        A file that was replaced, has grown or was corrected is thus a new delivery, as a whole.
+        A file that was replaced, grown, reordered or corrected is thus a new delivery, as a whole.
         """
         lines = (line for commit in self._log.commits() for line in commit["report"])
         done = {line[BATCH]: Fingerprint(*line["fingerprint"]) for line in lines}
@@ -105,6 +98,13 @@ class LoadedTable:
         """The typed table."""
         return self._log.scan(list(self.folders().values()), self.table.schema)
 
+    def key_pool(self) -> KeyPool:
+        """The table's ids. Their pool lies beside it, and takes in each load once."""
+        folders, (key,) = self.folders(), self.table.key
+        ids = self._log.scan(list(folders.values()), f"{LOAD} int, {key} bigint")
+        versions = {n: folder.removeprefix(self._log.path) for n, folder in folders.items()}
+        return KeyPool.kept_at(f"{self._log.path}/pool", ids, key, F.col(LOAD), versions)
+
     def refused(self) -> DataFrame:
         """The rows that were not stored, as they were delivered, with `outcome` and `reason`."""
         return self._refused(list(self.folders(stored=False).values()))
@@ -122,10 +122,12 @@ class LoadedTable:
         reported = (note.name for note in self.policy.reported)
         latest = {line[BATCH]: c["number"] for c in self._log.commits() for line in c["report"]}
         loads = F.create_map(*map(F.lit, chain.from_iterable((latest or {0: 0}).items())))
+        reason = F.col("reason")
+        named = (F.when(reason.contains(f":{fault}"), name) for fault, name in self.policy.refusals)
         return (
             self._log.scan(folders, self._entry_schema())
             .where(F.col(LOAD) == loads[F.col(BATCH)])
-            .select(ROW, "outcome", *reported, *extra)
+            .select(ROW, F.coalesce(*named, "outcome").alias("outcome"), *reported, *extra)
         )
 
     def report(self) -> DataFrame:

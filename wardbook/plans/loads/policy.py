@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from wardbook.model import BATCH, ROW, Table
 from wardbook.operators.clean import drop_missing, read_typed
 from wardbook.operators.constraints import FAULTS, with_delivered, with_faults
-from wardbook.operators.keys import KeyPool, find_orphans
-from wardbook.sources.scratch import materialize
-from wardbook.sources.tables import Fingerprint
+from wardbook.operators.dedup import Key
+from wardbook.operators.keys import KeyPool, remap_orphans, repaired
+from wardbook.operators.sieve import sieved
+from wardbook.sources.lines import Fingerprint
 
 INSERTED = "inserted"
 DROPPED = "dropped"
@@ -39,11 +40,6 @@ OUTCOMES = (INSERTED, DROPPED, SKIPPED, REJECTED, ABORTED)
 BATCHES_PER_PASS = 16
 
 
-def repaired(column: str) -> str:
-    """Name of the flag that marks the rows in which a load replaced the column's value."""
-    return f"{column}_repaired"
-
-
 def mark(rows: DataFrame, name: str) -> DataFrame:
     """A finding that is true for these rows, and null for all others."""
     return rows.select(ROW, F.lit(True).alias(name))
@@ -89,14 +85,6 @@ def verdict(rows: DataFrame, *cases: Case) -> DataFrame:
     return rows.withColumns({"outcome": outcome.otherwise(INSERTED), "reason": reason})
 
 
-@dataclass(frozen=True)
-class Parents:
-    """The known keys of each parent table, and pools for those that repairs draw from."""
-
-    keys: Mapping[str, DataFrame]
-    pools: Mapping[str, KeyPool]
-
-
 def _as_replacements(finding: DataFrame, table: Table) -> DataFrame:
     """Wraps the table's own columns, so that a replacement by null differs from no replacement."""
     if set(finding.columns).isdisjoint(table.columns):
@@ -106,16 +94,6 @@ def _as_replacements(finding: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _with_replacement(rows: DataFrame, column: str, pool: KeyPool | None, seed: int) -> DataFrame:
-    """Adds the wrapped new value of a flagged reference: a draw from the pool, or else null."""
-    is_flagged, drawn = F.col(repaired(column)), f"_drawn_{column}"
-    if pool:
-        rows = pool.draw(rows, drawn, seed, ROW, is_flagged)
-    value = F.col(drawn) if pool else F.lit(None).cast("bigint")
-    wrapped = F.when(is_flagged, F.struct(value.alias(column)))
-    return rows.withColumn(f"_new_{column}", wrapped).drop(drawn)
-
-
 def _replaced(rows: DataFrame, table: Table) -> DataFrame:
     """Puts attached replacements in place, and sets the repair flags of other rows to false."""
     present, values = set(rows.columns), {}
@@ -134,15 +112,18 @@ class Batch:
 
     Attributes:
         numbers: The batches that the rows belong to, ascending.
+        size: An upper bound of the number of rows.
         stored: The table as it was before these rows.
+        parents: The known keys of each parent table.
         relinks: The finding that replaces the rows' unknown references, if the policy does so.
     """
 
     table: Table
     numbers: Sequence[int]
     rows: DataFrame
+    size: int
     stored: DataFrame
-    parents: Parents
+    parents: Mapping[str, KeyPool]
     relinks: DataFrame | None
     seed: int
 
@@ -153,7 +134,11 @@ class Batch:
 
     def relinked(self, rows: DataFrame) -> DataFrame:
         """Some of the batch's rows, with their unknown references replaced."""
-        return _replaced(rows.join(self.relinks, ROW, "left"), self.table)
+        return self.attached(rows, self.relinks)
+
+    def rivals(self, rows: DataFrame, key: Key) -> DataFrame:
+        """The stored rows, without most of those that share this key with none of these rows."""
+        return sieved(self.stored, rows, key, self.size)
 
     def annotated(self, *findings: DataFrame) -> DataFrame:
         """Every delivered row, typed, with the findings about it.
@@ -161,10 +146,16 @@ class Batch:
         Where a finding has one of the table's own columns, it replaces that value in its rows. All
         joins are on the unique `row_seq`: none can be skewed, and the wide rows are shuffled once.
         """
-        rows = self.rows
+        return _replaced(with_delivered(self._joined(self.rows, findings), self.table), self.table)
+
+    def attached(self, rows: DataFrame, *findings: DataFrame) -> DataFrame:
+        """Like `annotated`, for rows of the batch that need no more typing."""
+        return _replaced(self._joined(rows, findings), self.table)
+
+    def _joined(self, rows: DataFrame, findings: Sequence[DataFrame]) -> DataFrame:
         for finding in findings:
             rows = rows.join(_as_replacements(finding, self.table), ROW, "left")
-        return _replaced(with_delivered(rows, self.table), self.table)
+        return rows
 
     def decide(self, rows: DataFrame, *cases: Case) -> DataFrame:
         """Tests the annotated rows against the table's rules, and gives each its outcome."""
@@ -189,6 +180,7 @@ class Policy:
         redraws: References that get a drawn parent if unknown, or if optional and null.
         clears: References that become null if unknown.
         reports_refused: Skipped and rejected rows keep their cleaned values in the outcome list.
+        refusals: What the outcome list calls a rejection for each kind of fault, gravest first.
         batches_per_pass: More than 1 if `decide` gives several batches at once the outcomes that
             they would get one after the other.
     """
@@ -199,13 +191,9 @@ class Policy:
     clears: tuple[str, ...] = ()
     notes: tuple[Note, ...] = ()
     reports_refused: bool = False
+    refusals: tuple[tuple[str, str], ...] = ()
     batches_per_pass: int = 1
 
-    @property
-    def draws_from(self) -> list[str]:
-        """The parent tables that need a key pool."""
-        return [self.table[column].parent for column in self.redraws]
-
     @property
     def reported(self) -> list[Note]:
         """The stored columns with the notes between them."""
@@ -223,7 +211,7 @@ class Delivery:
     policy: Policy
     rows: DataFrame
     batches: Mapping[int, Fingerprint]
-    parents: Parents
+    parents: Mapping[str, KeyPool]
     relinks: DataFrame | None
     seed: int
 
@@ -233,33 +221,30 @@ class Delivery:
         policy: Policy,
         rows: DataFrame,
         batches: Mapping[int, Fingerprint],
-        parents: Parents,
+        parents: Mapping[str, KeyPool],
         seed: int,
     ) -> Delivery:
         """Settles the unknown references of all batches at once, into a scratch table.
 
-        Parent tables are thus shuffled once a run, and each batch joins only its few exceptions.
+        Parent tables are thus read once a run, and each batch joins only its few exceptions.
         """
-        columns = (*policy.redraws, *policy.clears)
-        if not columns:
+        fields = [policy.table[column] for column in (*policy.redraws, *policy.clears)]
+        if not fields:
             return cls(policy, rows, batches, parents, None, seed)
-        fields = [policy.table[column] for column in columns]
-        orphans = find_orphans(
-            rows,
-            {field.name: parents.keys[field.parent] for field in fields},
-            by=[ROW, BATCH],
-            nulls_too=[f.name for f in fields if f.name in policy.redraws and not f.required],
+        relinks = remap_orphans(
+            rows.select(ROW, BATCH, *(field.name for field in fields)),
+            {field.name: parents[field.parent] for field in fields},
+            seed=seed,
+            clears=policy.clears,
+            nulls_too=[name for name in policy.redraws if not policy.table[name].required],
             rows=sum(batch.size for batch in batches.values()),
+            only_changed=True,
         )
-        relinks = orphans.withColumnsRenamed({column: repaired(column) for column in columns})
-        for field in fields:
-            pool = parents.pools[field.parent] if field.name in policy.redraws else None
-            relinks = _with_replacement(relinks, field.name, pool, seed)
-        return cls(policy, rows, batches, parents, materialize(relinks, "relinks"), seed)
+        return cls(policy, rows, batches, parents, relinks, seed)
 
     def batch(self, numbers: Sequence[int], stored: DataFrame) -> Batch:
         """The rows of these batches, to be decided against the stored table."""
-        chosen = F.col(BATCH).isin(*numbers)
+        table, chosen = self.policy.table, F.col(BATCH).isin(*numbers)
         relinks = None if self.relinks is None else self.relinks.where(chosen).drop(BATCH)
-        rows = self.rows.where(chosen)
-        return Batch(self.policy.table, numbers, rows, stored, self.parents, relinks, self.seed)
+        rows, size = self.rows.where(chosen), sum(self.batches[n].size for n in numbers)
+        return Batch(table, numbers, rows, size, stored, self.parents, relinks, self.seed)

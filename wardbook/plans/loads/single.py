@@ -17,55 +17,33 @@ from pyspark.sql import functions as F
 from wardbook import model
 from wardbook.functions.draws import DEFAULT_SEED
 from wardbook.functions.values import month_key
-from wardbook.model import MONEY_TOTAL, ROW, TABLES
+from wardbook.model import BATCH, MONEY_TOTAL, ROW, TABLES
 from wardbook.operators.clean import require_columns
 from wardbook.operators.constraints import DELIVERED
-from wardbook.operators.keys import KeyPool, distinct_keys
+from wardbook.operators.keys import KeyPool
 from wardbook.plans.loads import catalogues, events, links, strict
 from wardbook.plans.loads.loaded_table import LoadedTable
-from wardbook.plans.loads.policy import INSERTED, Delivery, Parents, Policy
-from wardbook.session import concurrently
+from wardbook.plans.loads.policy import INSERTED, Delivery, Policy
+from wardbook.sources.catalog import LOAD
+from wardbook.sources.lines import Fingerprint
 from wardbook.sources.scratch import scratch_path, scratch_scope
-from wardbook.sources.tables import (
-    Fingerprint,
-    Source,
-    delivered_batches,
-    open_source,
-    read_batches,
-)
-
-# What a refused appointment's outcome is called for each kind of fault, the gravest first.
-_REFUSALS = {
-    "required": "missing",
-    "length": "too_long",
-    "orphan": "orphan",
-    "duplicate": "duplicate",
-}
-
-
-def key_pool(tables: Mapping[str, DataFrame], name: str) -> KeyPool:
-    """The pool of the ids in one of the tables."""
-    key = TABLES[name].key
-    return KeyPool.of(require_columns(tables[name], key), *key)
+from wardbook.sources.tables import Source, delivered_batches, open_source, read_batches
 
 
 def find_parents(
-    spark: SparkSession,
-    tables: Mapping[str, DataFrame],
-    policy: Policy,
-    pools: Mapping[str, KeyPool] | None = None,
-) -> Parents:
-    """What the policy needs of its parent tables. `pools` are built unless they are given."""
-    if pools is None:
-        built = concurrently(spark, lambda name: key_pool(tables, name), policy.draws_from)
-        pools = dict(zip(policy.draws_from, built))
+    spark: SparkSession, source: Source, policy: Policy, target: str | None = None
+) -> dict[str, KeyPool]:
+    """The ids in the source's parent tables. Their pools are kept under `target`, if given."""
+    tables = open_source(spark, source)
 
-    def keys(name: str) -> DataFrame:
-        key = TABLES[name].key
-        return distinct_keys(require_columns(tables[name], key), *key)
+    def pool(name: str) -> KeyPool:
+        rows = require_columns(tables[name], TABLES[name].key)
+        if target is None:
+            return KeyPool.of(rows, *TABLES[name].key)
+        part = next((F.col(c) for c in (BATCH, LOAD) if c in rows.columns), F.lit(0))
+        return KeyPool.kept_at(f"{target}/pools/{name}", rows, *TABLES[name].key, part)
 
-    names = policy.table.parents
-    return Parents({n: pools[n].keys if n in pools else keys(n) for n in names}, pools)
+    return {name: pool(name) for name in policy.table.parents}
 
 
 @contextmanager
@@ -75,12 +53,13 @@ def delivery_of(
     policy: Policy,
     batches: Mapping[int, Fingerprint],
     seed: int,
+    target: str | None = None,
 ) -> Iterator[Delivery]:
     """These batches of the source, ready to be loaded for the length of a block."""
     tables = open_source(spark, source)
     rows = read_batches(tables, policy.table, list(batches))
     with scratch_scope(spark):
-        yield Delivery.of(policy, rows, batches, find_parents(spark, tables, policy), seed)
+        yield Delivery.of(policy, rows, batches, find_parents(spark, tables, policy, target), seed)
 
 
 def load_table(
@@ -99,7 +78,7 @@ def load_table(
     loaded = LoadedTable(spark, policy, target or scratch_path(spark, policy.table.name))
     delivered = delivered_batches(tables, policy.table)
     if batches := delivered if again else loaded.pending(delivered):
-        with delivery_of(spark, tables, policy, batches, seed) as delivery:
+        with delivery_of(spark, tables, policy, batches, seed, target) as delivery:
             loaded.load(delivery, list(batches))
     return loaded
 
@@ -133,11 +112,7 @@ def load_appointments(spark: SparkSession, source: Source, target: str | None =
 
     A refused row's outcome is its gravest fault: `missing`, `too_long`, `orphan` or `duplicate`.
     """
-    rows = load_table(spark, source, strict.APPOINTMENTS, target).outcomes("reason")
-    refusals = (
-        F.when(F.col("reason").contains(f":{fault}"), name) for fault, name in _REFUSALS.items()
-    )
-    return rows.withColumn("outcome", F.coalesce(*refusals, "outcome")).drop("reason")
+    return load_table(spark, source, strict.APPOINTMENTS, target).outcomes()
 
 
 def load_visits(

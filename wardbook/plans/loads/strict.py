@@ -31,7 +31,9 @@ def fault_kinds(reason: str) -> Column:
 
 
 def _check(batch: Batch, rows: DataFrame) -> DataFrame:
-    return verdict(quarantine(rows, batch.table, batch.stored, batch.parents.keys), breaks_a_rule())
+    parents = {name: pool.source for name, pool in batch.parents.items()}
+    judged = quarantine(rows, batch.table, batch.stored, parents, rows=batch.size)
+    return verdict(judged, breaks_a_rule())
 
 
 def refuse_faulty_rows(batch: Batch) -> DataFrame:
@@ -68,4 +70,12 @@ def without_repairs(table: Table) -> Policy:
 
 DOCTORS = Policy(model.DOCTORS, refuse_batches_with_bad_gender, batches_per_pass=BATCHES_PER_PASS)
 PATIENTS = Policy(model.PATIENTS, refuse_batches_with_bad_gender, batches_per_pass=BATCHES_PER_PASS)
-APPOINTMENTS = without_repairs(model.APPOINTMENTS)
+APPOINTMENTS = replace(
+    without_repairs(model.APPOINTMENTS),
+    refusals=(
+        ("required", "missing"),
+        ("length", "too_long"),
+        ("orphan", "orphan"),
+        ("duplicate", "duplicate"),
+    ),
+)

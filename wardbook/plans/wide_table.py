@@ -11,6 +11,7 @@ from wardbook.operators.clean import conform_columns, read_typed, with_month_key
 from wardbook.operators.joins import hot_keys, lookup_join
 from wardbook.plans.hospital import Hospital
 from wardbook.sources.csv import SURPLUS, read_csv_lenient, split_lines, write_csv
+from wardbook.sources.lines import CsvLines
 from wardbook.sources.scratch import materialize, scratch_path
 from wardbook.sources.tables import Source, open_source
 
@@ -129,20 +130,22 @@ def dashboard_typed_table(
     return _keep(read_wide_table(spark, source), target or scratch_path(spark, WIDE.name))
 
 
-def type_export(spark: SparkSession, file: str, target: str) -> tuple[DataFrame, dict[str, int]]:
+def type_export(export: CsvLines, target: str) -> tuple[DataFrame, dict[str, int]]:
     """Like `dashboard_typed_table` for a CSV file, and also counts how its records fared."""
     needed = [name for name in WIDE.columns if name != "notes"]
-    counts, surplus = Observation(), F.col(SURPLUS)
-    records = read_csv_lenient(spark, file, with_surplus=True)
+    seen, surplus = Observation(), F.col(SURPLUS)
+    kinds = {
+        "kept": surplus <= 0,
+        "over_long": surplus > 0,
+        "short": surplus < 0,
+        "multiline_notes": (surplus <= 0) & F.col("notes").contains("\n"),
+    }
+    records = read_csv_lenient(export.spark, export, with_surplus=True)
     records = conform_columns(records, [*needed, SURPLUS], ["notes"]).observe(
-        counts,
-        F.count_if(surplus <= 0).alias("kept"),
-        F.count_if(surplus > 0).alias("over_long"),
-        F.count_if(surplus < 0).alias("short"),
-        F.count_if((surplus <= 0) & F.col("notes").contains("\n")).alias("multiline_notes"),
+        seen, *(F.count_if(condition).alias(name) for name, condition in kinds.items())
     )
     typed = _keep(read_typed(records.where(surplus <= 0).select(WIDE.columns), WIDE), target)
-    return typed, counts.get
+    return typed, {name: seen.get.get(name, 0) for name in kinds}
 
 
 def _keep(typed: DataFrame, target: str) -> DataFrame:

@@ -43,12 +43,16 @@ class CommitLog:
     def next_number(self) -> int:
         return len(self._known) + 1
 
+    def draft(self) -> dict:
+        """The next commit, with a folder that nothing has used."""
+        return {"number": self.next_number, "folder": f"data/{uuid.uuid4().hex}"}
+
     def stage(self, df: DataFrame, partition_by: Sequence[str] = ()) -> dict:
         """Writes rows where no reader looks, and returns the commit that would publish them.
 
         It follows the commits that were last read, since those are what the rows were based on.
         """
-        commit = {"number": self.next_number, "folder": f"data/{uuid.uuid4().hex}"}
+        commit = self.draft()
         df.write.partitionBy(*partition_by).parquet(self.folder(commit))
         return commit
 

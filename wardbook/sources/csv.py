@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from wardbook.model import BATCH, ROW
 from wardbook.operators.clean import coerce_numeric
 from wardbook.session import concurrently
 from wardbook.sources.files import Location
-from wardbook.sources.records import POSITION, QUOTED_TEXT, RECORD, read_records
-from wardbook.sources.scratch import scratch_path, scratch_scope
+from wardbook.sources.lines import QUOTED_TEXT, CsvLines
+from wardbook.sources.records import FILE_POSITION, LAYOUT, PATH, POSITION, RECORD, read_records
+from wardbook.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -52,10 +54,11 @@ def scan_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = Non
     return reader.csv(path, mode="FAILFAST")
 
 
-def batch_folders(spark: SparkSession, path: str) -> dict[int, str]:
-    """Where each batch lies: in a folder `batch_no=N` under `path`, which else is batch 1."""
+def csv_batches(spark: SparkSession, path: str) -> dict[int, CsvLines]:
+    """Each batch's files: those in a folder `batch_no=N` under `path`, which else is batch 1."""
     matches = filter(None, map(_BATCH_FOLDER.fullmatch, Location(spark, path).names()))
-    return {int(match[1]): f"{path}/{match[0]}" for match in matches} or {1: path}
+    folders = {int(match[1]): f"{path}/{match[0]}" for match in matches} or {1: path}
+    return {number: CsvLines(spark, folders[number]) for number in sorted(folders)}
 
 
 def read_csv(
@@ -64,57 +67,81 @@ def read_csv(
     schema: Mapping[str, str] | None = None,
     optional: Sequence[str] = (),
     rename: Mapping[str, str] | None = None,
-    batches: Collection[int] | None = None,
-    with_surplus: bool = False,
 ) -> DataFrame:
     """Reads CSV batches, adding `batch_no` and each record's `position` in its batch.
 
-    Files of any size are read in parallel and parsed once, into a scratch table. Empty text is null
-    and a short record is filled with nulls. An over-long one means that its values cannot be told
-    apart, and raises `MalformedFileError`.
+    A batch is a file or a tree of files, which follow one another as `CsvLines` says. Files of any
+    size are read in parallel and parsed once, into a scratch table. Empty text is null and a short
+    record is filled with nulls. An over-long one means that its values cannot be told apart, and
+    raises `MalformedFileError`.
 
     Args:
         schema: The columns to read, each `string` or a number type; no type is ever inferred. They
-            are matched by name in every batch, and `MissingColumnsError` names all that one lacks.
-        optional: Columns of the schema that are null in a batch without them.
+            are matched by name in every file, and `MissingColumnsError` names all that one lacks.
+            Without a schema, the files of a batch must share one header.
+        optional: Columns of the schema that are null in a file without them.
         rename: Other names that a header may use for the schema's columns.
-        batches: The numbers of the only batches to read.
-        with_surplus: Adds the column `SURPLUS`.
     """
-    folders = batch_folders(spark, path)
-    with scratch_scope(spark):
-        records, headers = read_records(spark, {n: folders[n] for n in batches or folders})
-        headers = {n: [(rename or {}).get(c, c) for c in header] for n, header in headers.items()}
-        for header in headers.values():
-            if missing := [name for name in schema or () if name not in (*header, *optional)]:
-                raise MissingColumnsError(missing)
-        schema = schema or {name: "string" for header in headers.values() for name in header}
-
-        width = _per_batch({n: len(header) for n, header in headers.items()})
-        places = {
-            name: _per_batch({n: h.index(name) for n, h in headers.items() if name in h})
-            for name in schema
-        }
-        rows = _split(records, RECORD, width, places, marks=[""])
-        rows = coerce_numeric(rows, {c: kind for c, kind in schema.items() if kind != "string"})
-        seen, parsed = Observation(), scratch_path(spark, "csv")
-        over_long = F.when(F.col(SURPLUS) > 0, F.struct(BATCH, POSITION))
-        rows.observe(seen, F.min(over_long).alias("bad")).write.parquet(parsed)
-        rows = spark.read.schema(rows.schema).parquet(parsed)
-    if bad := seen.get.get("bad"):
-        raise MalformedFileError(f"record {bad[1]} of {folders[bad[0]]} has too many fields")
-    return rows if with_surplus else rows.drop(SURPLUS)
-
-
-def read_csv_lenient(spark: SparkSession, path: str, with_surplus: bool = False) -> DataFrame:
+    rows = parse_batches(csv_batches(spark, path), schema, optional, rename)
+    return rows.drop(PATH, FILE_POSITION, SURPLUS)
+
+
+def parse_batches(
+    batches: Mapping[int, CsvLines],
+    schema: Mapping[str, str] | None = None,
+    optional: Sequence[str] = (),
+    rename: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Like `read_csv`, with each record's `PATH`, `FILE_POSITION` and `SURPLUS` too."""
+    layouts: dict[tuple[str, ...], int] = {}
+    for batch in batches.values():
+        for header in _headers(batch, only_one=not schema):
+            layouts.setdefault(header, len(layouts))
+    headers = [[(rename or {}).get(name, name) for name in header] for header in layouts]
+    for header in headers:
+        if missing := [name for name in schema or () if name not in (*header, *optional)]:
+            raise MissingColumnsError(missing)
+    schema = schema or {name: "string" for header in headers for name in header}
+
+    def per_layout(numbers: Sequence[int | None]) -> Column:
+        return F.get(F.lit(numbers).cast("array<int>"), LAYOUT)
+
+    records = (
+        read_records(batch, layouts).select(F.lit(number).alias(BATCH), "*")
+        for number, batch in batches.items()
+    )
+    width = per_layout([len(header) for header in headers])
+    places = {c: per_layout([h.index(c) if c in h else None for h in headers]) for c in schema}
+    rows = _split(reduce(DataFrame.union, records), RECORD, width, places, marks=[""]).drop(LAYOUT)
+    rows = coerce_numeric(rows, {c: kind for c, kind in schema.items() if kind != "string"})
+
+    seen, parsed = Observation(), scratch_path(rows.sparkSession, "csv")
+    over_long = F.when(F.col(SURPLUS) > 0, F.struct(BATCH, POSITION, FILE_POSITION, PATH))
+    rows.observe(seen, F.min(over_long).alias("bad")).write.parquet(parsed)
+    if layouts and (bad := seen.get.get("bad")):
+        raise MalformedFileError(f"record {bad[2]} of {bad[3]} has too many fields")
+    return rows.sparkSession.read.schema(rows.schema).parquet(parsed)
+
+
+def read_csv_lenient(
+    spark: SparkSession, files: str | CsvLines, with_surplus: bool = False
+) -> DataFrame:
     """Reads ragged CSV by the rules of `split_lines`. A quoted line break ends no record.
 
     `with_surplus` adds the column `SURPLUS`, and leaves over-long records for the caller to skip.
     """
-    records, headers = read_records(spark, {1: path})
-    if not headers:
-        raise MalformedFileError(f"{path} has no header")
-    return split_lines(records.select(RECORD), RECORD, headers[1], with_surplus=with_surplus)
+    files = files if isinstance(files, CsvLines) else CsvLines(spark, files)
+    if not (headers := _headers(files, only_one=True)):
+        raise MalformedFileError(f"{files.path} has no header")
+    records = read_records(files, {}).select(RECORD)
+    return split_lines(records, RECORD, headers[0], with_surplus=with_surplus)
+
+
+def _headers(batch: CsvLines, only_one: bool) -> list[tuple[str, ...]]:
+    headers = list(dict.fromkeys(file.header for file in batch.files.values() if file.header))
+    if only_one and len(headers) > 1:
+        raise MalformedFileError(f"the files of {batch.path} have different headers")
+    return headers
 
 
 def split_lines(
@@ -135,12 +162,6 @@ def split_lines(
     return rows if with_surplus else rows.where(F.col(SURPLUS) <= 0).drop(SURPLUS)
 
 
-def _per_batch(numbers: Mapping[int, int]) -> Column:
-    """The number that a row's batch has; null for any other batch."""
-    cases = (F.when(F.col(BATCH) == batch, number) for batch, number in numbers.items())
-    return F.coalesce(*cases, F.lit(None).cast("int"))
-
-
 def _split(
     lines: DataFrame, line: str, width: Column, places: Mapping[str, Column], marks: Sequence[str]
 ) -> DataFrame:
@@ -168,6 +189,17 @@ def _split(
     )
 
 
+def csv_line(columns: Sequence[str]) -> Column:
+    """The columns as one line, with quotes around the fields that need them. Null is empty."""
+
+    def field(name: str) -> Column:
+        text = F.coalesce(F.col(quoted(name)).cast("string"), F.lit(""))
+        in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike('[",\r\n]'), in_quotes).otherwise(text)
+
+    return F.concat_ws(",", *map(field, columns))
+
+
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Writes a new folder of files that `read_csv` reads back unchanged, but for empty text."""
     if len(df.columns) == 1:

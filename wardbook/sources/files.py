@@ -54,6 +54,14 @@ class Location:
         with closing(self.system.open(self.path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def read_head(self, size: int) -> bytes:
+        """The first bytes of this file, decompressed if its name says that it is compressed."""
+        codecs = getattr(self._spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self.system.getConf()).getCodec(self.path)
+        raw = self.system.open(self.path)
+        with closing(codec.createInputStream(raw) if codec else raw) as stream:
+            return bytes(stream.readNBytes(size))
+
     def publish_text(self, text: str) -> None:
         """Creates this file so that it appears with all of its text or not at all."""
         draft = Location(self._spark, f"{self.path.getParent().toString()}/_{uuid.uuid4().hex}")

@@ -1,150 +1,150 @@
-"""Cutting CSV files into records on all cores, even where quoted fields hold line breaks.
+"""Cutting CSV lines into numbered records on all cores, even where quoted fields hold line breaks.
 
-Spark's own reader either splits a file at every line break or gives it whole to one task. Here the
-files are read as lines, in blocks of any size. Each line says whether it ends inside quotes, once
-for starting outside them (`after0`) and once for starting inside (`after1`). Those answers are
-chained through each block for both cases, and then from block to block to pick the true one.
+Spark's own reader either splits a file at every line break or gives it whole to one task. Here each
+split is told how many records precede it and whether it starts inside quotes, and numbers its lines
+where they lie. Only the pieces of records with a line break are shuffled.
+
+If every line is a record, the survey of the lines already tells all that. Otherwise each line says
+whether it ends inside quotes, once for starting outside them (`after0`) and once for starting
+inside (`after1`). Those answers are chained through each split for both cases, and then from split
+to split to pick the true one.
 """
 
 from __future__ import annotations
 
-import csv
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterator, Mapping
+from itertools import groupby, pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.errors import MalformedFileError
-from wardbook.model import BATCH
-from wardbook.operators.joins import spread_join
-from wardbook.sources.files import Location
-from wardbook.sources.scratch import materialize_measuring
+from wardbook.sources.lines import CsvLines, ends_inside_quotes, is_blank
 
-POSITION = "position"
 RECORD = "record"
 
-# What stands between a field's quotes. A quote anywhere else in a field is plain text.
-QUOTED_TEXT = '(?:[^"]++|"")*+'
-
-_ENDS_INSIDE = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
-_BLANK_LINES = ["", "\r"]
-_BLOCK = (BATCH, "file", "block")
-
-
-def scan_lines(spark: SparkSession, folders: Mapping[int, str]) -> DataFrame:
-    """Every `line` of each batch's file or folder, with the `file` and `block` that it lies in."""
+# A record's place among those of its batch, its file, and its place among those of that file.
+POSITION = "position"
+PATH = "_path"
+FILE_POSITION = "_file_position"
 
-    def lines(number: int, path: str) -> DataFrame:
-        Location(spark, path).require()
-        return spark.read.text(path, lineSep="\n").select(
-            F.lit(number).alias(BATCH),
-            F.col("_metadata.file_name").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("line"),
-        )
+# The number that the caller has given to the header of a record's file.
+LAYOUT = "_layout"
 
-    return reduce(DataFrame.unionByName, (lines(number, path) for number, path in folders.items()))
+_STARTS = pa.schema(
+    [
+        *((name, pa.int64()) for name in ("split", "order", "first", "size")),
+        *((name, pa.int64()) for name in ("in_file", "before_file")),
+        ("entered", pa.bool_()),
+        (LAYOUT, pa.int32()),
+        (PATH, pa.string()),
+    ]
+)
 
 
-def read_records(
-    spark: SparkSession, folders: Mapping[int, str]
-) -> tuple[DataFrame, dict[int, list[str]]]:
-    """The text of each `record` with its batch and `position`, and each batch's header.
+def read_records(source: CsvLines, layouts: Mapping[tuple[str, ...], int]) -> DataFrame:
+    """The text of each `record` with its positions, its `PATH` and the `LAYOUT` of its header.
 
-    Positions count from 1 through a batch's files in name order, without headers and blank lines.
-    The files of a batch must share one header, and none may end inside quotes.
+    Positions count from 1, without headers and blank lines. A file that ends inside quotes raises
+    `MalformedFileError`. The only broadcast has one row per split.
     """
-    line = F.col("line")
-    has_quote, is_blank = line.contains('"'), line.isin(_BLANK_LINES)
-    lines = scan_lines(spark, folders).select(
-        "*",
-        F.monotonically_increasing_id().alias("place"),
-        (has_quote & line.rlike(_ENDS_INSIDE)).alias("after0"),
-        (~has_quote | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE)).alias("after1"),
-    )
-    so_far = Window.partitionBy(*_BLOCK).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    begins = [~(F.col(f"before{i}") | is_blank) for i in (0, 1)]
-    lines = _with_states(lines, _BLOCK, "place").withColumns(
-        {f"begun{i}": F.count_if(begins[i]).over(so_far) for i in (0, 1)}
-    )
-    is_header = (F.col("block") == 0) & (F.col("begun0") == 1) & begins[0]
-    lines, found = materialize_measuring(
-        lines, "lines", headers=F.collect_set(F.when(is_header, F.struct(BATCH, "line")))
-    )
-
-    entered, goes_on = F.col("entered"), F.col("goes_on")
-    begun = F.when(entered, F.col("begun1")).otherwise(F.col("begun0"))
+    lines, line, index = source.lines, F.col("line"), F.col("place") - F.col("first")
+    has_breaks = any(split.has_open_quote for split in source.splits)
+    if has_breaks or any(split.has_blank for split in source.splits):
+        outcomes = _outcomes(_with_states(lines, "place"))
+        lines = _with_states(lines, "place", "line", "line_end")
+        begun, goes_on = _true_case("begun"), _true_case("before")
+    else:
+        outcomes = {split.split: [(split.size, False)] for split in source.splits}
+        begun, goes_on = index + 1, F.lit(False)
+
+    starts = source.spark.createDataFrame(_starts(source, outcomes, layouts))
+    changed = F.raise_error(f"{source.path} changed while it was being read")
+    begun = F.when(index.between(0, F.col("size") - 1), begun).otherwise(changed)
     placed = (
-        spread_join(lines, _block_starts(lines), _BLOCK, "inner")
-        .withColumn("goes_on", F.when(entered, F.col("before1")).otherwise(F.col("before0")))
-        .withColumn(POSITION, F.col("shift") + begun)
-        .where((F.col("in_file") + begun > 1) & (goes_on | ~is_blank))
+        lines.join(F.broadcast(starts), "split", "left")
+        .withColumn(FILE_POSITION, F.col("in_file") + begun - 1)
+        .withColumn(POSITION, F.col("before_file") + F.col(FILE_POSITION))
+        .where((F.col(FILE_POSITION) > 0) & (goes_on | ~is_blank(line)))
     )
-    is_piece = goes_on | F.col("after0")
-    whole = placed.where(~is_piece).select(BATCH, POSITION, "line")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
-    joined = placed.where(is_piece).groupBy(BATCH, POSITION).agg(F.array_join(in_order, "\n"))
+    place = POSITION, PATH, FILE_POSITION, LAYOUT
+    records = placed.select(*place, "line")
+    if has_breaks:
+        is_piece = goes_on | F.col("after0")
+        piece = F.when(goes_on, F.concat("line_end", line)).otherwise(line).alias("text")
+        in_order = F.sort_array(F.collect_list(F.struct("order", "place", piece)))["text"]
+        joined = placed.where(is_piece).groupBy(*place).agg(F.array_join(in_order, ""))
+        records = placed.where(~is_piece).select(*place, "line").union(joined)
     text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    records = whole.union(joined).select(BATCH, POSITION, text.alias(RECORD))
-    return records, _headers(found.get("headers", ()), folders)
+    return records.select(*place, text.alias(RECORD))
 
 
-def _with_states(steps: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-    """Adds whether each step starts inside quotes, if its group does not (`before0`) or does.
+def _true_case(name: str) -> Column:
+    return F.when(F.col("entered"), F.col(f"{name}1")).otherwise(F.col(f"{name}0"))
 
-    A step keeps the state, flips it, or settles it whatever it was. So the state is what the last
-    settling step left, flipped as often as has happened since.
-    """
-    after0, after1, flipped = F.col("after0"), F.col("after1"), F.col("flipped")
-    earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    left_behind = F.when(after0 == after1, after0 != flipped)
-    states = {f"before{i}": F.coalesce("settled", F.lit(bool(i))) != flipped for i in (0, 1)}
-    return (
-        steps.withColumn("flipped", F.count_if(after0 & ~after1).over(earlier) % 2 == 1)
-        .withColumn("settled", F.last(left_behind, ignorenulls=True).over(earlier))
-        .withColumns(states)
-        .drop("flipped", "settled")
-    )
 
+def _with_states(lines: DataFrame, *kept: str) -> DataFrame:
+    """Adds if a line starts inside quotes (`before`), and the records `begun` in its split so far.
 
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """Per block: if it is `entered` inside quotes, and the records before it in file and batch."""
+    A window would have to shuffle the lines first, so each task runs through its own.
+    """
 
-    def ends_inside(starts_inside: str) -> Column:
-        return F.when(F.col(starts_inside), F.col("after1")).otherwise(F.col("after0"))
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
+        for batch in filter(len, batches):
+            splits = batch["split"].to_numpy()
+            for start, stop in pairwise([0, *np.flatnonzero(np.diff(splits)) + 1, len(splits)]):
+                if splits[start] != current:
+                    current, inside, counted = splits[start], np.array([[False], [True]]), 0
+                part = batch[start:stop]
+                after0, after1, blank = (np.array(part[c]) for c in ("after0", "after1", "blank"))
+                # A line keeps the state, flips it, or settles it whatever it was. So the state is
+                # what the last settling line left, flipped as often as has happened since.
+                flipped = np.logical_xor.accumulate(after0 & ~after1)
+                last = np.maximum.accumulate(np.where(after0 == after1, np.arange(len(part)), -1))
+                after = np.where(last < 0, inside, (after0 ^ flipped)[last]) ^ flipped
+                before = np.hstack([inside, after[:, :-1]])
+                begun = counted + np.cumsum(~before & ~blank, axis=1)
+                inside, counted = after[:, -1:], begun[:, -1:]
+                yield pa.record_batch([*part.columns, *before, *begun], names)
 
-    blocks = lines.groupBy(*_BLOCK).agg(
-        *(F.max_by(ends_inside(f"before{i}"), "place").alias(f"after{i}") for i in (0, 1)),
-        *(F.max(f"begun{i}").alias(f"begun{i}") for i in (0, 1)),
-    )
-    # Numbers in file names are brought to one width, so that `part-9` comes before `part-10`.
-    padded = F.regexp_replace("file", "([0-9]+)", "0" * 12 + "$1")
-    natural_name = F.regexp_replace(padded, "0*([0-9]{12,})", "$1")
-    file = Window.partitionBy(BATCH, "file").orderBy("block")
-    batch = Window.partitionBy(BATCH).orderBy(natural_name, "file", "block")
-
-    is_unclosed = F.lead("block").over(file).isNull() & ends_inside("before0")
-    records = (
-        F.when(is_unclosed, F.raise_error(F.concat("file", F.lit(" ends inside a quoted field"))))
-        .when(F.col("before0"), F.col("begun1"))
-        .otherwise(F.col("begun0"))
-    )
-    size = F.col("size")
-    headers = ((F.col("in_file") == 0) & (size > 0)).cast("int")
-    return (
-        _with_states(blocks, [BATCH, "file"], "block")
-        .select(*_BLOCK, F.col("before0").alias("entered"), records.alias("size"))
-        .withColumn("in_file", F.sum(size).over(file) - size)
-        .withColumn("shift", F.sum(size - headers).over(batch) - size)
-        .drop("size")
+    line = F.col("line")
+    steps = lines.select(
+        "split",
+        *kept,
+        ends_inside_quotes(line).alias("after0"),
+        (~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line))).alias("after1"),
+        is_blank(line).alias("blank"),
     )
-
-
-def _headers(first_lines: Sequence[tuple], folders: Mapping[int, str]) -> dict[int, list[str]]:
-    headers = {}
-    for number, line in first_lines:
-        names = next(csv.reader([line]))
-        if headers.setdefault(number, names) != names:
-            raise MalformedFileError(f"the files of {folders[number]} have different headers")
-    return dict(sorted(headers.items()))
+    added = {"before0": "boolean", "before1": "boolean", "begun0": "bigint", "begun1": "bigint"}
+    types = dict(steps.dtypes) | added
+    names = list(types)
+    return steps.mapInArrow(follow, ", ".join(map(" ".join, types.items())))
+
+
+def _outcomes(states: DataFrame) -> dict[int, list[tuple[int, bool]]]:
+    """For each split and both ways to enter it: the records begun, and if it ends inside quotes."""
+
+    def outcome(case: int) -> Column:
+        after = F.when(F.col(f"before{case}"), F.col("after1")).otherwise(F.col("after0"))
+        return F.struct(F.max(f"begun{case}").alias("n"), F.max_by(after, "place").alias("ends"))
+
+    return dict(states.groupBy("split").agg(F.array(outcome(0), outcome(1))).collect())
+
+
+def _starts(source: CsvLines, outcomes: Mapping, layouts: Mapping) -> pa.Table:
+    """Per split: if it is `entered` inside quotes, and the records before it in and of files."""
+    starts, before_file = [], 0
+    for uri, splits in groupby(source.splits, lambda split: split.uri):
+        file, in_file, inside = source.files[uri], 0, False
+        for split in splits:
+            numbers = split.split, len(starts), split.first, split.size, in_file, before_file
+            starts.append((*numbers, inside, layouts.get(file.header), file.path))
+            begun, inside = outcomes[split.split][inside]
+            in_file += begun
+        if inside:
+            raise MalformedFileError(f"{uri} ends inside a quoted field")
+        before_file += max(in_file - 1, 0)
+    return pa.Table.from_pylist([dict(zip(_STARTS.names, start)) for start in starts], _STARTS)

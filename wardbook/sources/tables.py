@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import lru_cache
 from threading import Lock
-from typing import NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +14,11 @@ from pyspark.sql.types import StructType
 from wardbook.functions.values import quoted
 from wardbook.model import BATCH, FEEDS, ID, LAYOUTS, ROW, Table
 from wardbook.operators.clean import coerce_numeric, conform_columns, require_columns
-from wardbook.sources.csv import SURPLUS, batch_folders, read_csv
+from wardbook.session import concurrently
+from wardbook.sources.csv import SURPLUS, csv_batches, parse_batches
 from wardbook.sources.files import Location
-from wardbook.sources.records import POSITION, scan_lines
+from wardbook.sources.lines import CsvLines, Fingerprint
+from wardbook.sources.records import FILE_POSITION, PATH, POSITION
 
 Source = str | Mapping[str, DataFrame]
 
@@ -26,13 +28,6 @@ ROWS_PER_BATCH = 10**12
 _SUFFIXES = (".parquet", ".csv", "")
 
 
-class Fingerprint(NamedTuple):
-    """A batch's number of rows or lines, and the sum of their hashes. Any edit changes it."""
-
-    size: int
-    digest: str
-
-
 class Folder(Mapping[str, DataFrame]):
     """The tables in a folder, opened when first asked for.
 
@@ -44,12 +39,12 @@ class Folder(Mapping[str, DataFrame]):
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._opened: dict[tuple, DataFrame] = {}
+        self._opened: dict[tuple, Any] = {}
         self._opening: dict[tuple, Lock] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.records(name)
-        return rows.drop(POSITION, SURPLUS) if SURPLUS in rows.columns else rows
+        return rows.drop(POSITION, PATH, FILE_POSITION, SURPLUS) if PATH in rows.columns else rows
 
     def __contains__(self, name: object) -> bool:
         return (name,) in self._opened or self._find(str(name)) is not None
@@ -62,18 +57,24 @@ class Folder(Mapping[str, DataFrame]):
         return sum(1 for _ in self)
 
     def records(self, name: str, batches: Sequence[int] = ()) -> DataFrame:
-        """The table. If it is CSV: with each record's position and surplus, and only `batches`."""
-        key = name, *batches
-        with self._opening.setdefault(key, Lock()):
-            if key not in self._opened:
-                self._opened[key] = self._open(name, batches)
-            return self._opened[key]
+        """The table. If it is CSV: with each record's place and surplus, and only `batches`."""
+        return self._once((name, *batches), lambda: self._open(name, batches))
+
+    def csv_batches(self, name: str) -> dict[int, CsvLines]:
+        """The files of each batch of a CSV table."""
+        return self._once((name, "files"), lambda: csv_batches(self.spark, self.csv_path(name)))
 
     def csv_path(self, name: str) -> str | None:
         """Where the table lies, if it is CSV."""
         location = self._find(name)
         return location.text if location and not location.text.endswith(".parquet") else None
 
+    def _once(self, key: tuple, make: Callable[[], Any]) -> Any:
+        with self._opening.setdefault(key, Lock()):
+            if key not in self._opened:
+                self._opened[key] = make()
+            return self._opened[key]
+
     def _find(self, name: str) -> Location | None:
         places = (Location(self.spark, f"{self.path}/{name}{suffix}") for suffix in _SUFFIXES)
         return next((place for place in places if place.exists()), None)
@@ -83,18 +84,38 @@ class Folder(Mapping[str, DataFrame]):
         if location is None:
             raise FileNotFoundError(f"input not found: no table {name} in {self.path}")
         if not location.text.endswith(".parquet"):
-            return self._csv(name, location.text, batches)
+            return self._csv(name, batches)
         schema = _parquet_schema(self.spark, location.text, location.modified())
         return self.spark.read.schema(schema).parquet(location.text)
 
-    def _csv(self, name: str, path: str, batches: Sequence[int]) -> DataFrame:
-        rows = read_csv(self.spark, path, batches=batches, with_surplus=True, **csv_layout(name))
+    def _csv(self, name: str, batches: Sequence[int]) -> DataFrame:
+        files = self.csv_batches(name)
+        rows = parse_batches({n: files[n] for n in batches or files}, **csv_layout(name))
         too_many = F.raise_error(f"a batch may hold at most {ROWS_PER_BATCH} records")
         place = F.when(F.col(POSITION) > ROWS_PER_BATCH, too_many).otherwise(F.col(POSITION))
         earlier = (F.col(BATCH) - 1).cast("bigint") * ROWS_PER_BATCH
         return rows.select((earlier + place).alias(ROW), "*")
 
 
+class CsvTree(Folder):
+    """One table in one batch: a CSV file, or a tree of them in code-point order of paths."""
+
+    def __init__(self, spark: SparkSession, path: str, name: str):
+        super().__init__(spark, path)
+        self._name, self._files = name, CsvLines(spark, self.path, natural_order=False)
+        if not self._files.files:
+            raise FileNotFoundError(f"input not found: no file in {self.path}")
+
+    def __iter__(self) -> Iterator[str]:
+        return iter([self._name])
+
+    def csv_batches(self, name: str) -> dict[int, CsvLines]:
+        return {1: self._files}
+
+    def _find(self, name: str) -> Location | None:
+        return Location(self.spark, self.path) if name == self._name else None
+
+
 def csv_layout(name: str) -> dict:
     """What `read_csv` is told about a table's files. Any other table is read as plain text."""
     if name not in FEEDS:
@@ -154,12 +175,13 @@ def read_feed(tables: Mapping[str, DataFrame], table: Table) -> DataFrame:
 def delivered_batches(tables: Mapping[str, DataFrame], table: Table) -> dict[int, Fingerprint]:
     """The fingerprint of each of a table's batches, by ascending number.
 
-    CSV files are only hashed line by line, so a batch that needs no loading is never parsed.
+    CSV files are only hashed line by line, in order, so a batch that needs no loading is never
+    parsed. Other rows carry their place in `row_seq`, so the sum of their hashes tells their order.
     """
-    if path := _csv_path(tables, table):
-        rows = scan_lines(tables.spark, batch_folders(tables.spark, path)).select(BATCH, "line")
-    else:
-        rows = read_feed(tables, table)
+    if _csv_path(tables, table):
+        files = tables.csv_batches(holder_of(tables, table))
+        return dict(zip(files, concurrently(tables.spark, CsvLines.fingerprint, files.values())))
+    rows = read_feed(tables, table)
     # A hash skips nulls, so it would not notice a value that moves to an empty neighbouring cell.
     cells = (part for name in map(quoted, rows.columns) for part in (name, F.isnull(name)))
     digest = F.sum(F.xxhash64(*cells).cast("decimal(28,0)")).cast("string")

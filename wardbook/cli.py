@@ -23,6 +23,7 @@ from wardbook.plans import (
     exchange,
     finance,
     forecasts,
+    generator,
     incremental,
     operations,
     patients,
@@ -43,7 +44,7 @@ from wardbook.sources.tables import Source
 from wardbook.streaming import payments, service, wards
 
 _MODULES = (
-    *(database, single, incremental, quality, repairs, samples, exchange),
+    *(database, single, incremental, quality, repairs, samples, generator, exchange),
     *(finance, doctors, patients, operations, capacity, stays, wide_table, dashboard),
     *(sketches, forecasts, predictions, payments, wards, service),
 )

@@ -46,6 +46,24 @@ def serial() -> Values:
     return lambda draw: F.col(_INDEX) + 1
 
 
+def serial_code() -> Values:
+    """Like `serial`, as a short text of digits and capitals."""
+    return lambda draw: F.conv(F.col(_INDEX) + 1, 10, 36)
+
+
+def partner_of(column: str) -> Values:
+    """A number from 1 to the number of rows, which no two rows with the same `column` share.
+
+    It is the row's own number, moved on by a distance that is drawn for the value of that column.
+    """
+
+    def partner(draw: Draw) -> Column:
+        size = max(draw.rows, 1)
+        return (F.col(_INDEX) + draw_below(size, draw.seed, draw.tag, column)) % size + 1
+
+    return partner
+
+
 def one_of(choices: Sequence[str]) -> Values:
     """A uniform choice."""
     return lambda draw: draw_choice(choices, draw.seed, draw.tag, _INDEX)
@@ -131,13 +149,14 @@ def generate_table(
     rows: int,
     seed: int = DEFAULT_SEED,
     rows_per_task: int = 2_000_000,
+    name: str = "",
 ) -> DataFrame:
-    """Generates `rows` rows with the described columns."""
+    """Generates `rows` rows with the described columns. Tables draw apart if named apart."""
     tasks = max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_task))
     table = spark.range(rows, numPartitions=tasks).toDF(_INDEX)
-    for name, column in columns.items():
-        if isinstance(column, KeyPool):
-            table = column.draw(table, name, seed, _INDEX)
+    for column, values in columns.items():
+        if isinstance(values, KeyPool):
+            table = values.with_key(table, values.drawn_slot(name + column, seed, _INDEX), column)
         else:
-            table = table.withColumn(name, column(Draw(seed, name, rows)))
+            table = table.withColumn(column, values(Draw(seed, name + column, rows)))
     return table.select(*map(quoted, columns))

@@ -29,6 +29,12 @@ def test_layout_copyright_lines_and_spelling_do_not_matter(documents):
         ("MIT", MIT.replace(" and ", " & ")),
         ("BSD-3-Clause", f"Copyright <year> <owner>\nAll rights reserved.\n{owner}"),
         ("BSD-3-Clause", re.sub(r"(?m)^\d\.", "  -", bsd)),
+        ("MIT", " ".join(f"Copyright (c) 2020 Jo Nobody {MIT}".split())),
+        ("MIT", f"Copyright 2019, 2021-present Nobody, Inc. <jo@example.org>\n{MIT}"),
+        ("MIT", "Copyright 2020 Nobody. Licensed under the MIT License."),
+        (None, f"Copyright (c) 2020 Nobody. Commercial use is forbidden.\n{MIT}"),
+        (None, f"Copyright (c) 2020 Nobody, noncommercial only\n{MIT}"),
+        (None, f"\x01Not for sale\x02{MIT}"),
         (None, MIT.replace("free of charge", "for a fee")),
         (None, MIT + "It may not be used on Sundays."),
     ]
@@ -36,6 +42,21 @@ def test_layout_copyright_lines_and_spelling_do_not_matter(documents):
     assert [found[i]["license"] for i in range(len(cases))] == [name for name, _ in cases]
 
 
+def test_long_licences_match_however_they_wrap_and_not_once_changed(documents):
+    long = [(name, text) for name, text in known_wordings() if len(text) > 5000]
+    assert {"Apache-2.0", "CC0-1.0", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0"} <= set(dict(long))
+    cases = [
+        (name, textwrap.fill(" ".join(text.split()), width, break_long_words=False))
+        for name, text in long
+        for width in (23, 10**6)
+    ]
+    cases += [(None, text.replace(" not ", " ", 1)) for _, text in long]
+    blank, filled = "[yyyy] [name of copyright owner]", "2021 The Nobody Authors"
+    cases += [(name, text.replace(blank, filled)) for name, text in cases if blank in text]
+    found = by_id(scan_licenses(documents([text for _, text in cases])))
+    assert [found[i]["license"] for i in range(len(cases))] == [name for name, _ in cases]
+
+
 def test_a_spelling_is_not_pieced_together_from_two_words(documents):
     found = by_id(scan_licenses(documents(["the author is liable", "the author\nis liable"])))
     assert found[0]["digest"] == found[1]["digest"]
@@ -67,10 +88,17 @@ def test_a_catalogue_from_files_and_repeated_rows(spark, frame, tmp_path):
     assert_rows(found, [(None, "Own-1.0"), (None, "Own-1.0"), (None, None)])
 
 
-def test_the_query_finds_the_notices_without_python(spark, small):
+def test_the_query_equals_plain_python_and_runs_without_it(spark, small):
+    def canonical(text: str) -> str:
+        return "".join(filter(str.isalnum, text.lower()))
+
+    known = {canonical(text): name for name, text in sorted(known_wordings(), reverse=True)}
     scanned = queries.document_licenses(spark, small)
     plan = scanned._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|Arrow|RDD", plan)
     found = by_id(scanned)
     for doc_id, row in by_id(spark.read.parquet(f"{small}/documents.parquet")).items():
+        parts = {row["text"], *row["text"].split("\n"), *row["text"].split("\n\n")}
+        names = {known.get(canonical(part)) for part in parts}
+        assert found[doc_id]["licenses"] == sorted(names - {None})
         assert bool(found[doc_id]["licenses"]) == bool(re.search(" under |rights res", row["text"]))

@@ -1,8 +1,12 @@
-"""The wording of common licences and of their standard notices, by SPDX identifier."""
+"""The wording of common licences and of their standard notices, by SPDX identifier.
+
+The long ones lie verbatim in `full_licenses`, as texts to look for and not as this library's terms.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 MIT = """
@@ -127,6 +131,13 @@ def known_wordings() -> Iterator[tuple[str, str]]:
     for name, text in FULL_TEXTS.items():
         for title in ("", f"{name} License", f"The {name} License", f"The {name} License ({name})"):
             yield name, f"{title}\n{text}"
+    for file in files(__package__).joinpath("full_licenses").iterdir():
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        yield name, text
+        # What follows the terms only says how to apply them, and is often left out.
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        if end:
+            yield from ((name, terms), (name, terms + end))
     for name, header in _headers():
         yield name, header
         yield name, header.split("\n\n")[0]

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.llm.arrays import let
 from wardbook.llm.cluster import column, store
 from wardbook.llm.license_texts import known_wordings
 from wardbook.sources.frames import report_frame
@@ -42,13 +43,17 @@ EQUIVALENT_SPELLINGS = {
 # A row of the catalogue takes about 150 bytes in a hash table, so this is some 30 MB.
 MOST_BROADCAST_DIGESTS = 200_000
 
-# A copyright line names a year or carries the sign, unlike a wrapped "copyright notice, this ...".
-_MARGIN = r"(?:^|\n)[^\p{L}\p{N}\n(©]*+"
-_YEAR = r"[ \t:]*+[\[<{]?(?:\d{4}|year|yyyy)"
-_COPYRIGHT = rf"(?:copyright[ \t]*+(?:\(c\)|©)|(?:copyright|\(c\)){_YEAR}|©)[^\n]*+"
-_RESERVATION = r"(?:\n[^\p{L}\p{N}]*+all rights reserved[^\p{L}\p{N}\n]*+(?![^\n]))?"
-_LIST_MARK = r"\(?(?:\d{1,2}|[a-z])[.)](?=[ \t])"
-_IGNORED = rf"{_MARGIN}(?:{_COPYRIGHT}{_RESERVATION}|{_LIST_MARK})"
+# The words with which a licence goes on after a copyright statement, perhaps on the same line.
+OPENINGS = ("all", "distributed", "everyone", "licen[cs]ed", "permission", "redistribution", "this")
+
+# A statement names a year or carries the sign, unlike "the above copyright notice". Its holder is a
+# few words that end at any punctuation but an initial's, so whatever else the line says stays.
+_YEAR = r"(?:[\s,:-]*+[\[<{]?(?:\d{4}|year|yyyy|present)[\]>}]?)"
+_SIGN = rf"(?:copyright\s*+(?:\(c\)|©)|(?:copyright|\(c\)){_YEAR}|©){_YEAR}*+"
+_NAME = rf"(?!(?:{'|'.join(OPENINGS)})\b)(?:\p{{L}}\.(?= )|[^\s.,;:!]++(?:[.:][^\s.,;:!]++)*+)"
+_HOLDER = rf",?(?:[ \t]++{_NAME}){{0,6}}+(?:, (?:inc|llc|ltd)\b)?\.?(?: <[^>\s]++>)?"
+_COPYRIGHT = rf"{_SIGN}{_HOLDER}(?:[^\p{{L}}\p{{N}}]*+all\s++rights\s++reserved)?"
+_LIST_MARK = r"((?:\A|\n)[^\p{L}\p{N}\n(\x01-\x04]*+)(\(?(?:\d{1,2}|[a-z])[.)](?=[ \t]))"
 _OWNER = r"(copyright[^\p{L}\p{N}]+)owner"
 
 
@@ -65,10 +70,12 @@ def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(name.alias("license"), F.col("value").alias("text"))
 
 
-def canonical_lines(text: Column) -> Column:
+def canonical_forms(text: Column) -> Column:
     """The text in lower case and one spelling, as lines of nothing but letters and digits.
 
-    Copyright lines go, with an "All rights reserved" that follows them, and so do list marks.
+    The first form lacks list marks and copyright statements, with any "All rights reserved" that
+    follows one. What looks like those depends on where lines wrap, so further forms keep the marks,
+    and then the statements too, if the text has any.
     """
 
     def replaced(value: Column, change: tuple[str, str]) -> Column:
@@ -79,11 +86,21 @@ def canonical_lines(text: Column) -> Column:
         changed = reduce(replaced, EQUIVALENT_SPELLINGS.items(), value)
         return F.when(value.rlike("|".join(EQUIVALENT_SPELLINGS)), changed).otherwise(value)
 
+    def forms(marked: Column) -> Column:
+        statement, mark, bracket = r"\x01[^\x02]*+", r"\x03[^\x04]*+", r"[\x01-\x04]"
+        patterns = f"{statement}|{mark}|{bracket}", f"{statement}|{bracket}", bracket
+        each = F.array_distinct(F.array(*(F.regexp_replace(marked, p, "") for p in patterns)))
+        has_any = marked.contains("\x01") | marked.contains("\x03")
+        return F.when(has_any, each).otherwise(F.array(marked))
+
+    # Control characters bracket what may be left out, so that the text is cleaned only once.
     lines = F.lower(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
-    lines = F.regexp_replace(F.regexp_replace(lines, _IGNORED, "\n"), _OWNER, "$1holder")
-    # A lambda over one element computes its argument once, however often it is used.
-    lines = F.transform(F.array(lines), respelled)[0]
-    return F.regexp_replace(F.replace(lines, F.lit(" ")), r"[^\p{L}\p{N}\n]+", "")
+    lines = reduce(replaced, ((chr(code), " ") for code in range(1, 5)), lines)
+    lines = F.regexp_replace(lines, _COPYRIGHT, "\x01$0\x02")
+    lines = F.regexp_replace(lines, _LIST_MARK, "$1\x03$2\x04")
+    lines = let(F.regexp_replace(lines, _OWNER, "$1holder"), respelled)
+    lines = F.regexp_replace(F.replace(lines, F.lit(" ")), r"[^\p{L}\p{N}\n\x01-\x04]+", "")
+    return let(lines, forms)
 
 
 def scan_licenses(
@@ -101,30 +118,34 @@ def scan_licenses(
     A null text is empty, and an empty one matches nothing. Null and repeated ids are kept as they
     are. The catalogue has `license` and `text`; of licences with the same wording, the first by
     name counts. It is broadcast up to `MOST_BROADCAST_DIGESTS` wordings, and shuffled beyond. Texts
-    are never shuffled.
+    are never shuffled, and are read whole, in about ten times their size of memory. Other columns
+    are ignored, whatever their names, and an empty table gives an empty one.
     """
     catalogue = known_licenses(docs.sparkSession) if catalogue is None else catalogue
-    known = catalogue.select("license", _digest(canonical_lines(F.col("text"))).alias("part"))
+    known = catalogue.select("license", F.explode(canonical_forms(F.col("text"))).alias("form"))
+    known = known.select("license", _digest(F.col("form")).alias("part"))
     known = known.dropna().where(F.col("part") != _digest(F.lit(""))).groupBy("part")
     known = store(known.agg(F.min("license").alias("license")), "licenses")
     if known.count() <= MOST_BROADCAST_DIGESTS:
         known = F.broadcast(known)
 
-    text = canonical_lines(column(text_column))
-    texts = docs.select(column(id_column).alias("doc_id"), text.alias("text"))
-    smaller = F.concat(F.split("text", "\n\n+"), F.split("text", "\n"))
-    pieces = F.concat(F.array("text"), F.array_remove(smaller, F.col("text")))
-    parts = texts.withColumn("digest", _digest(F.col("text")))
-    parts = parts.select("doc_id", "digest", F.posexplode(pieces).alias("place", "piece"))
-    is_whole = F.col("place") == 0
-    part = F.when(is_whole, F.col("digest")).otherwise(_digest(F.col("piece")))
+    forms, text = canonical_forms(column(text_column)).alias("forms"), F.col("forms")[0]
+    smaller = F.concat(F.split(text, "\n\n+"), F.split(text, "\n"))
+    pieces = F.posexplode(F.concat("forms", F.array_remove(smaller, text))).alias("place", "piece")
+    parts = (
+        docs.select(column(id_column).alias("doc_id"), forms)
+        .withColumns({"digest": _digest(text), "wholes": F.size("forms")})
+        .select("doc_id", "digest", "wholes", pieces)
+    )
+    is_first = F.col("place") == 0
+    part = F.when(is_first, F.col("digest")).otherwise(_digest(F.col("piece")))
     found = parts.withColumn("part", part).drop("piece").join(known, "part", "left")
 
-    per_text = found.where(is_whole | F.col("license").isNotNull()).groupBy("doc_id", "digest")
+    per_text = found.where(is_first | F.col("license").isNotNull()).groupBy("doc_id", "digest")
     scanned = per_text.agg(
-        F.min(F.when(is_whole, F.col("license"))).alias("license"),
+        F.min(F.when(F.col("place") < F.col("wholes"), F.col("license"))).alias("license"),
         F.array_sort(F.collect_set("license")).alias("licenses"),
-        F.count_if(is_whole).alias("rows"),
+        F.count_if(is_first).alias("rows"),
     )
     return scanned.withColumn("rows", F.explode(F.sequence(F.lit(1), "rows"))).drop("rows")
 

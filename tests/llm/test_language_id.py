@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from base64 import b64encode
 from itertools import pairwise, product
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.conftest import by_id, prose
 from wardbook.llm import queries
 from wardbook.llm.language_id import (
+    Words,
     chain_lengths,
+    chain_marginals,
     forward_backward,
     identify_languages,
     train_language_model,
@@ -94,3 +98,34 @@ def test_the_model_does_not_depend_on_partitioning(labelled):
 def test_models_of_no_language_or_one(documents, frame, rows, expected):
     model = train_language_model(frame(LABELLED, rows))
     assert by_id(identify_languages(documents(["word"]), model))[0]["lang_pred"] == expected
+
+
+def test_long_texts_get_the_marginals_of_one_uncut_chain(labelled):
+    model = train_language_model(labelled)
+    mixed = " ".join(prose(i, 25, [["ka", "ne"], *SYLLABLES.values()][i % 4]) for i in range(200))
+    words = Words(pa.array([mixed, "", "ka", mixed[:3000]]))
+    whole, _ = forward_backward(model.scores(words), model.transitions, np.diff(words.offsets))
+    assert np.allclose(model.marginals(words), whole, atol=1e-4)
+
+    # Only the first word says anything, and that must reach the end of the last block.
+    scores, sticky = np.zeros((2, 3000)), np.eye(2) * 12
+    scores[0, 0] = 5
+    whole, _ = forward_backward(scores, sticky, np.array([3000]))
+    assert whole[0, -1] > 0.9
+    assert np.allclose(chain_marginals(scores, sticky, np.array([0, 3000])), whole, atol=1e-4)
+
+
+def test_unknown_scripts_and_noise_are_unfamiliar(spark, small, documents):
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    model = train_language_model(docs.where("doc_id % 2 = 0"))
+    junk = ["Это совсем другой язык", "هذه لغة أخرى تماما", "asdf jkl qwer uiop zxcv bnm hjkl"]
+    junk.append(b64encode(np.random.default_rng(0).bytes(300)).decode())
+    judged = identify_languages(documents(junk), model).collect()
+    assert max(row.familiarity for row in judged) < 0.3
+    held_out = identify_languages(docs.where("doc_id % 2 = 1"), model).collect()
+    assert np.mean([row.familiarity > 0.7 for row in held_out]) > 0.95
+
+
+def test_stray_labels_beyond_the_most_languages_are_not_learned(labelled, frame):
+    dirty = labelled.union(frame(LABELLED, [("ka", f"typo {i}") for i in range(300)]))
+    assert train_language_model(dirty, most_languages=3).languages == list(SYLLABLES)

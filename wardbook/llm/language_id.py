@@ -11,7 +11,7 @@ from __future__ import annotations
 import sys
 import unicodedata
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -34,13 +34,16 @@ from wardbook.llm.cluster import add_columns, column, unit_hash
 
 UNDETERMINED = "und"
 
-# The model takes 1 MiB per language, so this bounds what is broadcast.
-MOST_LANGUAGES = 256
+_RESULTS = (
+    "lang_pred string, score double, n_words bigint,"
+    " segments array<struct<start: bigint, end: bigint, lang: string>>, familiarity double"
+)
 
-_SEGMENTS = "array<struct<start: bigint, end: bigint, lang: string>>"
+_BLOCK_WORDS = 256
+_SETTLED = 1e-5
 
-# A text is labelled as chains of at most this many words, as it might be sentence by sentence.
-CHAIN_WORDS = 256
+# The bytes of text that are labelled at once, times the number of languages.
+_PORTION_CELLS = 2**22
 
 _HASH_BITS = 18
 _LONGEST_AFFIX = 4
@@ -65,6 +68,7 @@ def train_language_model(
     texts_per_language: int = 500,
     excerpt_characters: int = 1000,
     seed: int = 0,
+    most_languages: int = 256,
 ) -> LanguageModel:
     """Fits a conditional random field on a bounded sample of the labelled texts.
 
@@ -72,13 +76,14 @@ def train_language_model(
     hash, and of each an excerpt of at most `excerpt_characters` from a place that the hash picks.
     So the model depends neither on the order nor on the partitioning of the rows. Rows with a null
     label or a null or empty text teach nothing; without any others the model has no languages.
+
+    The model takes 1.25 MiB per language, so only the `most_languages` labels with the most rows
+    are learned; ties go to the label that sorts first.
     """
     text = F.make_valid_utf8(column(text_column)).alias("text")
     rows = labelled.select(column(label_column).cast("string").alias("label"), text)
     rows = rows.where(F.col("label").isNotNull())
-    counts = rows.groupBy("label").count().take(MOST_LANGUAGES + 1)
-    if len(counts) > MOST_LANGUAGES:
-        raise ValueError(f"{label_column} holds more than {MOST_LANGUAGES} languages")
+    counts = rows.groupBy("label").count().orderBy(F.desc("count"), "label").take(most_languages)
     if not counts:
         return LanguageModel(pa.array([], pa.string()), [])
 
@@ -104,23 +109,27 @@ def identify_languages(
 
     - `lang_pred`, the language with the largest expected share of the words, and `score`, that
       share; ties go to the language that sorts first;
-    - `n_words`, and `segments`: the character spans of the runs of words in one language.
+    - `n_words`, and `segments`: the character spans of the runs of words in one language;
+    - `familiarity`, from 0 to 1: how many of its letter trigrams the model has seen in their word's
+      language, against what a new text of that language would have. Any text gets some language,
+      but unknown scripts and noise are unfamiliar.
 
     A text that is null or has no letter is `und` with score 0 and no segments, and so is every
-    text if the model has no languages. Every row is returned, repeated ones too, with all of its
-    other columns. Nothing is shuffled.
+    text if the model has no languages. Every row is returned, repeated ones too, and an empty table
+    gives an empty one. A text is one chain however long, and needs about ten bytes of memory per
+    byte and language. Clashing columns are kept as `make_room` says. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    layout = f"lang_pred string, score double, n_words bigint, segments {_SEGMENTS}"
     text = F.make_valid_utf8(column(text_column))
-    return add_columns(docs, lambda texts: _identify(shared.value, texts), [text], layout)
+    size = _PORTION_CELLS // max(len(model.languages), 4)
+    return add_columns(docs, lambda texts: _identify(shared.value, texts), [text], _RESULTS, size)
 
 
 def _identify(model: LanguageModel, texts: pa.Array) -> Sequence:
     words, size = Words(texts), len(texts)
     counts, text = np.diff(words.offsets), owners(words.offsets)
     if not model.languages or not len(text):
-        return [UNDETERMINED] * size, np.zeros(size), counts, [[]] * size
+        return [UNDETERMINED] * size, np.zeros(size), counts, [[]] * size, np.zeros(size)
 
     marginals, names = model.marginals(words), pa.array([*model.languages, UNDETERMINED])
     shares = np.array([np.bincount(text, row, size) for row in marginals]) / np.maximum(counts, 1)
@@ -132,7 +141,8 @@ def _identify(model: LanguageModel, texts: pa.Array) -> Sequence:
     fields = [words.starts[first], words.ends[last], names.take(labels[first])]
     segments = pa.StructArray.from_arrays(fields, ["start", "end", "lang"])
     per_text = pa.ListArray.from_arrays(np.searchsorted(first, words.offsets), segments)
-    return names.take(best), shares.max(axis=0).clip(0, 1), counts, per_text
+    familiarity = model.familiarity(words, labels)
+    return names.take(best), shares.max(axis=0).clip(0, 1), counts, per_text, familiarity
 
 
 @cache
@@ -169,8 +179,12 @@ class Words:
         base = np.repeat(borders[:-1], np.diff(self.offsets))
         self.starts, self.ends = starts - base, ends - base
 
+    @cached_property
+    def distinct(self) -> pa.DictionaryArray:
+        return self.values.dictionary_encode()
+
 
-def chain_lengths(word_counts: np.ndarray, longest: int = CHAIN_WORDS) -> np.ndarray:
+def chain_lengths(word_counts: np.ndarray, longest: int) -> np.ndarray:
     """Cuts each text's words evenly into as few chains as hold them all."""
     chains = -(-word_counts // longest)
     words, parts = np.repeat(word_counts, chains), np.repeat(chains, chains)
@@ -209,6 +223,32 @@ def forward_backward(
     return (forward * backward).take(place, axis=1), pairs * moves
 
 
+def chain_marginals(scores: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """What `forward_backward` gives for whole texts, without one step per word of the longest.
+
+    Texts are cut into blocks that advance together. Across each cut a forward and a backward
+    message is passed, and a block is run again until the messages that it gets no longer change.
+    """
+    lengths = chain_lengths(np.diff(offsets), _BLOCK_WORDS)
+    starts = offsets_of(lengths)[:-1]
+    later = np.flatnonzero(~np.isin(starts, offsets))
+    first, moves = starts[later], np.exp(transitions - transitions.max()).astype(float)
+    messages, marginals = np.ones((2, len(scores), len(later))), np.empty_like(scores)
+    stale = np.arange(len(lengths))
+    while len(stale):
+        informed, words = scores.copy(), ranges(starts[stale], lengths[stale])
+        informed[:, first] += np.log(messages[0])
+        informed[:, first - 1] += np.log(messages[1])
+        marginals[:, words] = forward_backward(informed[:, words], transitions, lengths[stale])[0]
+        onward = moves.T @ (marginals[:, first - 1] / messages[1])
+        sent = np.stack([onward, moves @ (marginals[:, first] / messages[0])])
+        sent /= sent.max(axis=1, keepdims=True)
+        is_new = np.abs(sent / messages - 1).max(axis=1) > _SETTLED
+        messages = np.where(is_new[:, None], sent, messages)
+        stale = np.union1d(later[is_new[0]], later[is_new[1]] - 1)
+    return marginals
+
+
 class LanguageModel:
     """The lexicons, feature weights and transitions learned from labelled texts.
 
@@ -227,14 +267,32 @@ class LanguageModel:
         self._lexicons = [_commonest(words.values.filter(truth == i)) for i in range(size)]
         self._weights = np.zeros((size, (1 << _HASH_BITS) + size), np.float32)
         self.transitions = np.zeros((size, size), np.float32)
+        self._is_seen, self._coverage = np.zeros((size, 1 << _HASH_BITS), bool), np.zeros(size)
+        for i in range(size):
+            _, slots = _trigrams(words.values.filter(truth == i))
+            seen, times = np.unique(slots, return_counts=True)
+            self._is_seen[i, seen] = True
+            # By Good and Turing, new trigrams are about as likely as those seen only once.
+            self._coverage[i] = 1 - (times == 1).sum() / times.sum()
         if size > 1:
             self._fit(words.values, truth, np.random.default_rng(seed))
 
     def marginals(self, words: Words) -> np.ndarray:
-        """The probability of each language (rows) for each word (columns), given its chain."""
-        distinct = words.values.dictionary_encode()
-        scores = self._scores(distinct, *self._features(distinct.dictionary))
-        return forward_backward(scores, self.transitions, chain_lengths(np.diff(words.offsets)))[0]
+        """The probability of each language (rows) for each word (columns), given its text."""
+        return chain_marginals(self.scores(words), self.transitions, words.offsets)
+
+    def scores(self, words: Words) -> np.ndarray:
+        """What each word alone says for each language."""
+        return self._scores(words.distinct, *self._features(words.distinct.dictionary))
+
+    def familiarity(self, words: Words, labels: np.ndarray) -> np.ndarray:
+        """For each text, its trigrams seen in their words' languages over the number expected."""
+        dictionary, index = words.distinct.dictionary, words.distinct.indices.to_numpy()
+        (word, slot), text, size = _trigrams(dictionary), owners(words.offsets), len(words.offsets)
+        known = np.array([np.bincount(word, row[slot]) for row in self._is_seen])
+        found = np.bincount(text, known[labels, index], size - 1)
+        expected = np.bincount(text, np.bincount(word)[index] * self._coverage[labels], size - 1)
+        return np.where(np.diff(words.offsets) > 0, np.minimum((found + 1) / (expected + 1), 1), 0)
 
     def _features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a word's index and a column of the weights, one for each of its features."""
@@ -288,6 +346,17 @@ class LanguageModel:
             self.transitions += _TRANSITION_RATE * slope / np.sqrt(move_squares)
 
 
+def _trigrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a word's index and the hash of one of its trigrams, or of all of a shorter word."""
+    data, offsets = flat_bytes(words)
+    characters, offsets = data.view(np.uint32), offsets // 4
+    counts = np.maximum(np.diff(offsets) - 2, 1)
+    word, places, grams = owners(offsets_of(counts)), ranges(offsets[:-1], counts), np.uint64(0)
+    for step in range(3):
+        grams = (grams + characters[np.minimum(places + step, offsets[word + 1] - 1)]) * MULTIPLIER
+    return word, (grams >> 64 - _HASH_BITS).view(np.int64)
+
+
 def _commonest(words: pa.Array) -> pa.Array:
     values, counts = pc.value_counts(words).flatten()
     best = np.argsort(-counts.to_numpy(), kind="stable")[:_LEXICON_WORDS]

@@ -7,11 +7,11 @@ import re
 from collections import Counter
 from functools import partial
 from itertools import combinations
+from urllib.parse import urlsplit
 
 import pytest
 
 from tests.compare import assert_rows
-from tests.llm.conftest import by_id
 from wardbook.llm import queries
 from wardbook.llm.url_filter import MinedRule, filter_urls, mine_rules
 
@@ -30,8 +30,7 @@ def addresses(seed: int, count: int) -> list[tuple[str, bool]]:
 
 
 def tokens_of(url: str) -> list[str]:
-    host, path = url.split("/", 3)[2:]
-    parts = (("host", host), ("path", path))
+    parts = zip(("host", "path", "query"), urlsplit(url)[1:4])
     return sorted({f"{kind}:{word}" for kind, text in parts for word in re.findall("[a-z]+", text)})
 
 
@@ -124,8 +123,27 @@ def test_blocked_urls_that_share_no_token_give_no_rule(frame):
     assert mine_rules(frame(LABELLED, [(f"http://h{i}/", True) for i in range(20)])) == []
 
 
-def test_the_query_judges_every_page(spark, small):
-    found = by_id(queries.url_verdicts(spark, small), "page_id")
-    for page_id, page in by_id(spark.read.parquet(f"{small}/pages.parquet"), "page_id").items():
-        assert f"://{found[page_id]['host']}{found[page_id]['path']}" in page["url"]
-    assert {row["verdict"] for row in found.values()} == {"allow", "block"}
+def test_a_rule_can_name_an_ip_address(frame):
+    rows = [("http://10.0.0.1:80/1", True), ("http://10.0.0.2/1", False)] * 10
+    assert [rule.tokens for rule in mine_rules(frame(LABELLED, rows))] == [("host:10.0.0.1",)]
+
+
+def test_the_query_equals_brute_force_and_mined_rules_decide_pages(spark, large):
+    def stated(url: str) -> tuple:
+        _, host, path, *_ = urlsplit(url)
+        fitting = [
+            (rule.host + rule.path, rule.verdict)
+            for rule in queries.URL_RULES
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        return host, path, *max(fitting, key=lambda pair: len(pair[0]), default=(None, None))
+
+    urls = dict(spark.read.parquet(f"{large}/pages.parquet").select("page_id", "url").collect())
+    labelled = [(url, stated(url)[3] == "block") for url in urls.values() if stated(url)[3]]
+    rules, expected = brute_force_rules(labelled), []
+    for page_id, url in urls.items():
+        *parts, verdict = stated(url)
+        is_mined = any(set(rule.tokens) <= set(tokens_of(url)) for rule in rules)
+        expected.append((page_id, *parts, verdict or ("block" if is_mined else "allow")))
+    assert {row[4] for row in expected if row[3] is None} == {"allow", "block"}
+    assert_rows(queries.url_verdicts(spark, large).drop("mined_rule"), expected)

@@ -1,6 +1,6 @@
 """Each operator applied, with production settings, to a whole table of a corpus folder.
 
-The folder holds `documents`, `benchmark`, `pages`, `labels` and `embeddings` as `<table>.parquet`.
+The folder holds `documents`, `benchmark`, `pages` and `embeddings` as `<table>.parquet`.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from wardbook.llm.repeats import remove_repeats
 from wardbook.llm.sentence_pieces import encode_pieces
 from wardbook.llm.simhash import simhash_groups
 from wardbook.llm.token_counts import count_tokens
-from wardbook.llm.url_filter import ALLOW, BLOCK, StatedRule, filter_urls, mine_rules
+from wardbook.llm.url_filter import ALLOW, BLOCK, StatedRule, filter_urls, mine_rules, stated_rule
 from wardbook.llm.warc import read_warc, write_warc
 from wardbook.sources.scratch import scratch_path
 
@@ -99,16 +99,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allows or blocks each page, by `URL_RULES` or else by rules mined from the labelled pages.
+    """Allows or blocks each page, by `URL_RULES` or else by rules mined from their verdicts.
 
-    A page takes the label with its id, and counts as blocked if that says toxic or low quality.
+    The pages that a stated rule decides are the labelled ones, so the mined rules carry the stated
+    policy over to the pages that it does not name.
     """
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select(
-        F.col("doc_id").alias("page_id"),
-        ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("blocked"),
-    )
-    judged = filter_urls(pages, URL_RULES, mine_rules(pages.join(labels, "page_id")))
+    is_blocked = stated_rule(F.col("url"), URL_RULES)["verdict"] == BLOCK
+    judged = filter_urls(pages, URL_RULES, mine_rules(pages.withColumn("blocked", is_blocked)))
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")
 
 

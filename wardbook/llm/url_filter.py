@@ -18,12 +18,22 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.llm.cluster import Batches, add_columns, column, map_batches, store, unused_name
+from wardbook.llm.arrays import let
+from wardbook.llm.cluster import (
+    Batches,
+    add_columns,
+    column,
+    make_room,
+    map_batches,
+    store,
+    unused_name,
+)
 from wardbook.session import shuffle_partitions
 
 ALLOW, BLOCK = "allow", "block"
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+_TOKEN = r"\A[0-9]++(?:\.[0-9]++){3}|\p{L}[\p{L}\p{N}]*"
 _SETS_AT_ONCE = 2**16
 
 Tokens = tuple[str, ...]
@@ -64,15 +74,32 @@ def url_path(url: Column) -> Column:
 
 
 def url_tokens(url: Column) -> Column:
-    """The distinct lower-cased words of a URL, tagged by where they stand, as in `path:news`."""
+    """The distinct lower-cased words of a URL, tagged by where they stand, as in `path:news`.
+
+    Bare numbers are no words, but an IP address is one.
+    """
 
     def words(place: str, group: int) -> Column:
-        found = F.regexp_extract_all(F.lower(_part(url, group)), F.lit(r"\p{L}[\p{L}\p{N}]*"), 0)
+        found = F.regexp_extract_all(F.lower(_part(url, group)), F.lit(_TOKEN), 0)
         return F.transform(found, lambda word: F.concat(F.lit(f"{place}:"), word))
 
     return F.array_distinct(F.concat(words("host", 1), words("path", 2), words("query", 3)))
 
 
+def stated_rule(url: Column, stated: Sequence[StatedRule]) -> Column:
+    """The longest `rule` that fits, with its `verdict`; of equally long ones, a blocking one."""
+
+    def longest(parts: Column) -> Column:
+        fitting = [F.lit(None).cast("struct<rule: string, verdict: string>")]
+        for rule in sorted(stated, key=lambda r: (-len(r.host + r.path), r.verdict != BLOCK)):
+            fits = parts[0].endswith(f".{rule.host.lower()}") & parts[1].startswith(rule.path)
+            name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
+            fitting.append(F.when(fits, F.struct(name.alias("rule"), verdict.alias("verdict"))))
+        return F.coalesce(*fitting)
+
+    return let(F.array(F.concat(F.lit("."), url_host(url)), url_path(url)), longest)
+
+
 def mine_rules(
     labelled: DataFrame,
     url_column: str = "url",
@@ -135,21 +162,23 @@ def filter_urls(
     `rule` is the longest stated rule that fits, written as host and path; of equally long ones, a
     blocking one wins. `mined_rule` lists the tokens of the first mined rule that fits. The verdict
     is the stated rule's; without one it is `block` if a mined rule fits and else `allow`. A null
-    URL, or one without `://`, has an empty host and path, fits no rule and is allowed.
+    URL, or one without `://`, has an empty host and path, fits no rule and is allowed. URLs of any
+    length are read whole, an empty table gives an empty one, and clashing columns are kept as
+    `make_room` says.
     """
-    url, matches, best = column(url_column), unused_name(), unused_name()
-    token_sets = [rule.tokens for rule in mined]
-    judged = _with_matches(pages, url_tokens(url), token_sets, matches, first_as="mined_rule")
-    judged = judged.withColumns({"host": url_host(url), "path": url_path(url)})
-
-    fitting = [F.lit(None).cast("struct<rule: string, verdict: string>")]
-    for verdict, host, path in sorted(stated, key=lambda r: (-len(r.host + r.path), r[0] != BLOCK)):
-        fits = (F.col("host") == host.lower()) | F.col("host").endswith(f".{host.lower()}")
-        outcome = F.struct(F.lit(host + path).alias("rule"), F.lit(verdict).alias("verdict"))
-        fitting.append(F.when(fits & F.col("path").startswith(path), outcome))
-    learned = F.when(F.col("mined_rule").isNull(), ALLOW).otherwise(BLOCK)
-    outcome = {"rule": F.col(best)["rule"], "verdict": F.coalesce(F.col(best)["verdict"], learned)}
-    return judged.withColumn(best, F.coalesce(*fitting)).withColumns(outcome).drop(matches, best)
+    url, (matches, first, found) = column(url_column), (unused_name() for _ in range(3))
+    judged = _with_matches(pages, url_tokens(url), [rule.tokens for rule in mined], matches, first)
+    parts = url_host(url).alias("host"), url_path(url).alias("path")
+    judged = judged.withColumn(found, F.struct(*parts, stated_rule(url, stated).alias("stated")))
+    learned = F.when(F.col(first).isNull(), ALLOW).otherwise(BLOCK)
+    added = {
+        "host": F.col(f"{found}.host"),
+        "path": F.col(f"{found}.path"),
+        "rule": F.col(f"{found}.stated.rule"),
+        "mined_rule": F.col(first),
+        "verdict": F.coalesce(f"{found}.stated.verdict", learned),
+    }
+    return make_room(judged, added).withColumns(added).drop(matches, first, found)
 
 
 def _part(url: Column, group: int) -> Column:

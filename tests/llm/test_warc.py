@@ -13,7 +13,7 @@ from pyspark.errors import PythonException
 from tests.compare import assert_matches_sql, assert_rows, records
 from tests.llm.conftest import ODD_TEXTS, by_id, prose
 from wardbook.llm import queries, queries_sql
-from wardbook.llm.warc import read_warc, restore_pages, write_warc
+from wardbook.llm.warc import read_warc, restore_pages, task_uri, write_warc
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -91,3 +91,16 @@ def test_a_changed_payload_fails_the_read(spark, frame, tmp_path):
 
 def test_the_query_equals_its_sql(spark, small):
     assert_matches_sql(queries.archived_pages(spark, small), queries_sql.ARCHIVED_PAGES, small)
+
+
+def test_the_tasks_follow_the_input_and_the_range_size(frame, tmp_path):
+    pages = frame(PAGES, [(i, "u", f"{i:500}") for i in range(4000)])
+    manifest = records(write_warc(pages, str(tmp_path), range_bytes=50_000))
+    assert 65 < len(manifest) < 100
+
+
+def test_hadoop_addresses_are_put_as_tasks_need_them():
+    assert task_uri("s3a://bucket/a b") == "s3://bucket/a%20b"
+    assert task_uri("hdfs://node:8020/a") == "hdfs://node:8020/a"
+    with pytest.raises(ValueError, match="ftp://host/a"):
+        task_uri("ftp://host/a")

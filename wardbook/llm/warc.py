@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, count, groupby
+from math import isqrt
 from operator import itemgetter
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
@@ -44,9 +45,18 @@ RECORDS = (
     "file string"
 )
 
-# A range holds a sixty-fourth of the payloads, within these bounds.
-_RANGES = 64
-_LEAST_RANGE_BYTES, _MOST_RANGE_BYTES = 2**18, 2**33
+# The file systems that tasks can reach: Hadoop's name for each, and Arrow's.
+SCHEMES = {
+    "file": "file",
+    "gs": "gs",
+    "hdfs": "hdfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "s3n": "s3",
+    "viewfs": "viewfs",
+}
+
+_LEAST_RANGE_BYTES = 2**18
 _DRAWS_PER_RANGE = 16
 _HEADER_BYTES = 500
 
@@ -67,19 +77,24 @@ def write_warc(
     id_column: str = "page_id",
     url_column: str = "url",
     payload_column: str = "html",
+    range_bytes: int | None = None,
 ) -> DataFrame:
     """Writes one record per row, in id order, and returns the manifest, one row per file.
 
     Of the records with equal payloads of at least `revisit_bytes` bytes, that with the largest id
     is a `response` and the others `revisit` it. All smaller ones are responses. A file holds at
-    most `file_bytes` bytes, or else a single record. `date` is every record's WARC-Date.
+    most `file_bytes` bytes, or else a single record. `date` is every record's WARC-Date. A task
+    writes about `range_bytes` of payloads; by default the tasks and their sizes both grow with the
+    square root of the input, to some 20,000 tasks of 5 GB for 100 TB.
 
     A null payload is empty. A null URL becomes `about:blank`, and spaces and control characters
     in a URL are percent-encoded. A null id is the smallest. Rows that tie for the largest id are
     all responses. No rows give an empty manifest. A folder that has a manifest is refused, and one
-    that a failed run left behind can be written again.
+    that a failed run left behind can be written again. Payloads of any length are written whole,
+    and other columns are ignored, whatever their names.
     """
     spark = pages.sparkSession
+    writer = _Writer(task_uri(Location(spark, folder).uri()), file_bytes, date, compression)
     if Location(spark, f"{folder}/manifest").exists():
         raise FileExistsError(f"{folder} already holds an archive")
     rows = pages.select(
@@ -91,7 +106,7 @@ def write_warc(
 
     # A note sorts just before the page that it is about, so the payloads are shuffled only once.
     noted = rows.unionByName(_revisit_notes(index, revisit_bytes), allowMissingColumns=True)
-    splits = [float("-inf"), *_range_cuts(index), float("inf")]
+    splits = [float("-inf"), *_range_cuts(index, range_bytes), float("inf")]
     place = F.coalesce(F.col("page_id").cast("double"), F.lit(splits[0]))
     ranger = Bucketizer(splits=splits, inputCol="place", outputCol="range")
     ranged = ranger.transform(noted.withColumn("place", place)).drop("place")
@@ -100,7 +115,6 @@ def write_warc(
         .repartitionById(len(splits) - 1, "range")
         .sortWithinPartitions("range", "page_id", "digest", F.col("refers_to").isNull(), "url")
     )
-    writer = _Writer(_task_uri(spark, folder), file_bytes, date, compression)
     draft = f"{folder}/_manifest-{uuid.uuid4().hex}"
     map_batches(ordered, writer.write, MANIFEST).write.json(draft)
     Location(spark, draft).move_to(f"{folder}/manifest")
@@ -122,7 +136,7 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
     """
     files = read_manifest(spark, folder)
     files = files.repartition(min(max(files.count(), 1), 4 * shuffle_partitions(spark)))
-    read = partial(_read, uri=_task_uri(spark, folder), payloads=payloads)
+    read = partial(_read, uri=task_uri(Location(spark, folder).uri()), payloads=payloads)
     return map_batches(files, read, RECORDS)
 
 
@@ -153,7 +167,7 @@ def _revisit_notes(index: DataFrame, least_bytes: int) -> DataFrame:
     )
 
 
-def _range_cuts(index: DataFrame) -> list[float]:
+def _range_cuts(index: DataFrame, range_bytes: int | None) -> list[float]:
     """Ids that cut the pages into ranges of about equal size.
 
     Spark's own range partitioning samples by partition, so its cuts vary from run to run. Here a
@@ -161,15 +175,19 @@ def _range_cuts(index: DataFrame) -> list[float]:
     """
     weight = F.col("bytes").cast("bigint") + _HEADER_BYTES
     total = index.agg(F.sum(weight)).first()[0] or 0
-    size = min(max(total // _RANGES, _LEAST_RANGE_BYTES), _MOST_RANGE_BYTES)
+    size = range_bytes or max(isqrt(total * _LEAST_RANGE_BYTES), _LEAST_RANGE_BYTES)
     drawn = index.where(unit_hash(F.col("page_id")) < weight * _DRAWS_PER_RANGE / size).dropna()
     places = drawn.select(F.col("page_id").cast("double")).distinct()
     ids = sorted(place for (place,) in places.collect())
     return ids[_DRAWS_PER_RANGE::_DRAWS_PER_RANGE] or [float(2**64)]
 
 
-def _task_uri(spark: SparkSession, folder: str) -> str:
-    return quote(Location(spark, folder).uri(), safe="/:@")
+def task_uri(uri: str) -> str:
+    """A Hadoop URI as Arrow writes it. Raises `ValueError` if it is not among the `SCHEMES`."""
+    scheme, _, rest = uri.partition(":")
+    if scheme not in SCHEMES:
+        raise ValueError(f"tasks cannot reach {uri}: its scheme is none of {', '.join(SCHEMES)}")
+    return f"{SCHEMES[scheme]}:{quote(rest, safe='/:@')}"
 
 
 @dataclass(frozen=True)

@@ -7,9 +7,6 @@ import random
 
 import pytest
 
-from wardbook.llm.cluster import FREE_SHUFFLE_FILES
-from wardbook.session import temporary_settings
-
 DOCUMENTS = "doc_id bigint, text string"
 
 _SYLLABLES = ["ka", "Lo", "mi", "ne", "sü", "t", "ré", "文", "an", "ER"]
@@ -44,13 +41,6 @@ def by_id(df, key: str = "doc_id") -> dict:
     return found
 
 
-@pytest.fixture(scope="package", autouse=True)
-def own_settings(spark):
-    """Cases that run side by side restore this setting in any order, so it is reset at the end."""
-    with temporary_settings(spark, dict.fromkeys(FREE_SHUFFLE_FILES, "false")):
-        yield
-
-
 @pytest.fixture(scope="session")
 def tokenizers() -> str:
     return os.environ["TOKENIZER_DIR"]

@@ -48,7 +48,8 @@ class VectorIndex:
 
     A row takes no part, here or as a query, if its integer id is null or its vector is null, zero
     or holds a null or non-finite component. Shorter vectors count as padded with zeros. Rows that
-    share an id count as one, with the best score of any of them.
+    share an id count as one, with the best score of any of them. Other columns are ignored,
+    whatever their names, and an empty table answers no query.
 
     The trees are fitted on at most `sample_rows` vectors, and are as deep as it takes for leaves
     of `leaf_rows` rows, however many rows there are. A larger leaf is searched whole, in tiles of

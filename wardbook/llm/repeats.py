@@ -85,8 +85,9 @@ def remove_repeats(
 
     A null text is empty. Null ids come last, and rows that share an id are ordered by a hash of
     their texts. Rows that repeat both id and text are copies of which none is earlier. Every row is
-    returned, with all of its other columns. `group_pieces` is the size from which a group is split;
-    it bounds memory and never changes the result.
+    returned, an empty table gives an empty one, and clashing columns are kept as `make_room` says.
+    Texts of any length are searched whole, and each must fit one task. `group_pieces` is the size
+    from which a group is split; it bounds memory and never changes the result.
     """
     if min_length < 1 or group_pieces < 2:
         raise ValueError("min_length must be at least 1 and group_pieces at least 2")

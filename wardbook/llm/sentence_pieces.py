@@ -43,8 +43,9 @@ def encode_pieces(docs: DataFrame, model_path: str, text_column: str = "text") -
 
     The ids are those of the `sentencepiece` library, without begin or end tokens. A null or empty
     text has none. A round trip fails only where the model loses something: it reads a literal `▁`
-    as a space, and may normalise or lack characters. Every row is returned, repeated ones too, with
-    all of its other columns. Only the submitting machine needs the model file.
+    as a space, and may normalise or lack characters. Every row is returned, repeated ones too, and
+    an empty table gives an empty one. A text of any length is encoded whole, in one task. Clashing
+    columns are kept as `make_room` says. Only the submitting machine needs the model file.
     """
     codec = docs.sparkSession.sparkContext.broadcast(_Codec(model_path))
 
@@ -61,7 +62,8 @@ def decode_pieces(encoded: DataFrame, model_path: str, ids_column: str = "token_
     """Adds `decoded`, the text of each array of ids; null for a null array.
 
     Begin and end tokens give nothing. A null id, or one that the model lacks, reads as its unknown
-    piece. Each byte piece that is no part of a valid character gives U+FFFD.
+    piece. Each byte piece that is no part of a valid character gives U+FFFD. Rows, empty tables
+    and clashing columns fare as in `encode_pieces`.
     """
     codec = encoded.sparkSession.sparkContext.broadcast(_Codec(model_path))
 

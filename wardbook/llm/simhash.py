@@ -83,6 +83,8 @@ def simhash_groups(
     shingle, and a null or wordless one has fingerprint 0. Fingerprints link if they differ in at
     most `max_distance` bits, and `component_id` is the smallest id that links reach. It is null
     only if all those ids are. Copies are collapsed before the search, however many there are.
+    A text of any length is read whole, in one task. Other columns are ignored, whatever their
+    names, and an empty table gives an empty one.
     """
     prints = _fingerprints(docs, shingle_words, id_column, text_column)
     groups = _groups(prints, max_distance, tile_rows)

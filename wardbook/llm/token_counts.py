@@ -50,7 +50,8 @@ def count_tokens(
 
     The tokenizer is a SentencePiece `.model` or a Hugging Face `.json`, which only the submitting
     machine needs. No begin or end token is added and nothing is truncated. A null or empty text
-    has 0 tokens. Every row is kept, repeated ones too, with all of its other columns.
+    has 0 tokens. Every row is kept, repeated ones too, and an empty table gives an empty one. A
+    text of any length is counted whole, in one task. Clashing columns are kept as `make_room` says.
 
     The table holds the `table_entries` most frequent pre-tokens of about `sample_documents` texts
     of up to 16 KiB. That choice only affects speed: both tiers give the exact length.

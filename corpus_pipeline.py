@@ -1,7 +1,8 @@
 """From raw documents to token ids: five stages, each working on all that the one before kept.
 
 A stage takes the session, the documents and the corpus folder. All but the last return the columns
-that they were given. Rows with nulls, repeated rows and empty tables pass as the operators define.
+that they were given, whatever their names. Every stage reads whole texts of any length, and turns
+an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -20,36 +21,53 @@ from wardbook.llm.simhash import drop_near_duplicates
 # The least share of its words that a document must have in its main language.
 MIN_LANGUAGE_SHARE = 0.5
 
+# The least familiarity of a document that is in a known language at all.
+MIN_FAMILIARITY = 0.5
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents without a letter, and those that are not mainly in one language.
+    """Drops the documents without a letter, and those that are not mainly in one known language.
 
-    Languages are learned from the documents' own `lang`. Without any, only the first kind go.
+    Languages are learned from the documents' own `lang`. Without any, only the first kind go, null
+    and empty texts among them. Repeated rows stay or go together.
     """
     model = train_language_model(docs)
-    least = MIN_LANGUAGE_SHARE if model.languages else 0
+    is_known = (F.col("score") >= MIN_LANGUAGE_SHARE) & (F.col("familiarity") >= MIN_FAMILIARITY)
     judged = identify_languages(_packed(docs), model)
-    return _unpacked(judged.where((F.col("n_words") > 0) & (F.col("score") >= least)), docs)
+    return _unpacked(judged.where(is_known if model.languages else F.col("n_words") > 0), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of exact and near copies."""
+    """Keeps the document with the smallest id of each group of exact and near copies.
+
+    Null and empty texts are copies of one another, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts out all but the first copy of each long passage. A document left without words goes."""
+    """Cuts out all but the first copy of each long passage. A document left without words goes.
+
+    Null and empty texts have nothing to cut, and stay.
+    """
     return _rewritten(remove_repeats(_packed(docs), queries.REPEAT_BYTES), docs)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts out what documents share with the folder's benchmark. One left without words goes."""
+    """Cuts out what documents share with the folder's benchmark. One left without words goes.
+
+    Null and empty texts have nothing to cut, and stay. Repeated rows are cut alike.
+    """
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return _rewritten(decontaminate(_packed(docs), items, queries.BENCHMARK_WINDOW_WORDS), docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Adds `token_ids`, `n_tokens` and `round_trip`, which says if the ids decode to the text."""
+    """Adds `token_ids`, `n_tokens` and `round_trip`, which says if the ids decode to the text.
+
+    Every row stays, and a null or empty text has no tokens. A column that already has one of these
+    names is kept with the suffix `_in`.
+    """
     return encode_pieces(docs, queries.default_tokenizer())
 
 

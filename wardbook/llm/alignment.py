@@ -46,7 +46,7 @@ PACKED = "alignment"
 _CODE = np.dtype("<i4")
 _FRAGMENT = "prefix binary, closed binary, suffix binary"
 _CHUNK_BYTES_PER_TASK = 2**25
-_PORTION_BYTES = 2**22
+_PORTION_BYTES = 2**20
 _LONGEST_CACHED = 64
 
 # Awkward white space, on which a tokenizer must agree with the tokens of its single words.
@@ -86,7 +86,8 @@ def align_tokens(
         found = aligner.value.fragments(texts, [0] * len(sizes), sizes)
         return [[fragment.prefix + fragment.closed if fragment else b"" for fragment in found]]
 
-    aligned = add_columns(docs.where(size <= chunk_bytes), whole, [spaced], f"{PACKED} binary")
+    short = docs.where(size <= chunk_bytes)
+    aligned = add_columns(short, whole, [spaced], f"{PACKED} binary", _PORTION_BYTES)
     with scratch_scope(spark):
         long = docs.where(size > chunk_bytes).withColumn(key, F.monotonically_increasing_id())
         long, sizes = materialize_measuring(long, "long", total=F.sum(size), most=F.max(size))
@@ -141,7 +142,7 @@ def describe_links(aligned: DataFrame) -> DataFrame:
 
     figures = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
     schema = ", ".join([*(f"{name} bigint" for name in figures), "groups string"])
-    return add_columns(aligned, describe, [F.col(PACKED)], schema)
+    return add_columns(aligned, describe, [F.col(PACKED)], schema, _PORTION_BYTES)
 
 
 def unpack_groups(aligned: DataFrame) -> DataFrame:
@@ -212,7 +213,8 @@ def _fragments(chunks: DataFrame, aligner: Broadcast) -> DataFrame:
         return _columns(aligner.value.fragments(contexts, starts.to_pylist(), ends.to_pylist()))
 
     inputs = ["context", "start", "end"]
-    return add_columns(chunks, tokenize, [F.col(name) for name in inputs], _FRAGMENT).drop(*inputs)
+    fragments = add_columns(chunks, tokenize, list(map(F.col, inputs)), _FRAGMENT, _PORTION_BYTES)
+    return fragments.drop(*inputs)
 
 
 def _reduced(fragments: DataFrame, most_parts: int, fan_in: int) -> DataFrame:
@@ -332,7 +334,7 @@ class _Vocabulary:
 class _Aligner:
     """Aligns word by word. A worker keeps its broadcast copy, and so the cache, across tasks."""
 
-    def __init__(self, a: _Vocabulary, b: _Vocabulary, cache_entries: int = 2**19):
+    def __init__(self, a: _Vocabulary, b: _Vocabulary, cache_entries: int = 2**18):
         self._a, self._b, self._capacity = a, b, cache_entries
         # A negative index counts from the end, which is where the complement of an id points.
         self._sizes = np.concatenate([a.sizes, b.sizes[::-1]])

@@ -55,7 +55,7 @@ def test_many_small_blocks_agree_with_brute_force_on_odd_rows(frame, monkeypatch
         frame(VECTORS, rows).withColumns(clashing).repartition(3),
         F.col("vec_id") % 10 == 0,
         block_rows=8,
-        stripe_blocks=4,
+        stripe_values=160,
         lane_anchors=30,
     )
     assert_rows(found, plain_triples(rows, 10))

@@ -12,6 +12,7 @@ against the blocks that it has chosen from a stripe, so its size is bounded by p
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -95,7 +96,7 @@ def mine_hard_negatives(
         named = windows.select("anchor", F.col("id").alias("anchor_id"), "positives")
         positive = F.col("positives")[F.col("window")]
         triples = (
-            index.search(windows, negatives, same_label=False)
+            index.search(windows.drop("positives"), negatives, same_label=False)
             .join(named, "anchor")
             .select(
                 "anchor_id",
@@ -147,7 +148,7 @@ class BlockIndex:
 
     Args:
         block_rows: The most rows that share a zone map.
-        stripe_blocks: The most blocks that share a folder, and that a task holds at once.
+        stripe_values: About how many components share a folder, which a task holds at once.
         lane_anchors: About how many anchors a task holds at once.
     """
 
@@ -155,7 +156,7 @@ class BlockIndex:
         self,
         rows: DataFrame,
         block_rows: int = 1024,
-        stripe_blocks: int = 64,
+        stripe_values: int = 2**23,
         lane_anchors: int = 2**14,
     ):
         spark = rows.sparkSession
@@ -166,6 +167,7 @@ class BlockIndex:
         self._grid = grid = _Grid(width or 1, min(low or 0, 0), max(high or 0, 0))
         if grid.width * grid.reach**2 >= _BEYOND:
             raise ValueError(f"scores of components up to {grid.reach} may overflow")
+        stripe_blocks = max(stripe_values // (block_rows * grid.width), 1)
         self._lanes = anchors // lane_anchors + 1
         self._shelves = count // (block_rows * ZONES_PER_TASK) + 1
 
@@ -218,50 +220,56 @@ class BlockIndex:
         dealt = store(windows.drop("floor"), "anchors").repartitionByRange(self._lanes, "anchor")
         return store(dealt.withColumn("lane", F.spark_partition_id()), "lanes")
 
-    def choose(self, windows: DataFrame, same_label: bool) -> DataFrame:
-        """The `stripe` and `block` of all that each `lane` must read, from the zone maps alone."""
+    def choose(self, lane: DataFrame, same_label: bool) -> DataFrame:
+        """Each `stripe` and `block` that a lane's windows must read, from the zone maps alone."""
         grid = self._grid
 
-        def overlapping(zones: pa.Table, lane: pa.Table) -> pa.Table:
+        def overlapping(zones: pa.Table, windows: pa.Table) -> pa.Table:
             is_chosen, maps = np.zeros(len(zones), bool), _Zones.of(zones, grid)
-            for some in _Windows.of(lane, grid):
+            for some in _Windows.of(windows, grid):
                 is_chosen |= (some.best_possible(maps, same_label) >= some.floors[:, None]).any(0)
-            return zones.select(["lane", "stripe", "block"]).filter(is_chosen)
-
-        def each_of(count: int) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+            return zones.select(["stripe", "block"]).filter(is_chosen)
 
         shelf = F.pmod(F.hash("stripe", "block"), F.lit(self._shelves))
+        every_shelf = F.explode(F.sequence(F.lit(0), F.lit(self._shelves - 1)))
         return (
             self.blocks.select(shelf.alias("shelf"), "stripe", "block", *_ZONE)
-            .withColumn("lane", each_of(self._lanes))
-            .groupBy("shelf", "lane")
-            .cogroup(windows.withColumn("shelf", each_of(self._shelves)).groupBy("shelf", "lane"))
-            .applyInArrow(overlapping, "lane int, stripe bigint, block int")
+            .groupBy("shelf")
+            .cogroup(lane.withColumn("shelf", every_shelf).groupBy("shelf"))
+            .applyInArrow(overlapping, "stripe bigint, block int")
         )
 
     def search(self, windows: DataFrame, k: int, same_label: bool) -> DataFrame:
         """For each `anchor` and `window`, the `rank`, `id` and `score` of its `k` best rows.
 
-        `windows` is a stored table like that of `anchors`, with any `floors` and `ceilings`.
+        `windows` is a stored table like that of `anchors`, with any `floors` and `ceilings`. Lanes
+        go one after another, so the shuffle files of only one are on disk at a time.
         """
+        lanes = (windows.where(F.col("lane") == number) for number in range(self._lanes))
+        found = (store(self._search_lane(lane, k, same_label), "found") for lane in lanes)
+        return reduce(DataFrame.union, found)
+
+    def _search_lane(self, lane: DataFrame, k: int, same_label: bool) -> DataFrame:
         grid = self._grid
 
-        def best_of(stripe: pa.Table, lane: pa.Table) -> pa.Table:
+        def best_of(stripe: pa.Table, windows: pa.Table) -> pa.Table:
             blocks, maps = list(_blocks(stripe, grid)), _Zones.of(stripe, grid)
-            found = (some.best(blocks, maps, k, same_label) for some in _Windows.of(lane, grid))
+            found = (some.best(blocks, maps, k, same_label) for some in _Windows.of(windows, grid))
             return pa.concat_tables(found)
 
         chosen, seen = materialize_measuring(
-            self.choose(windows, same_label), "chosen", stripes=F.collect_set("stripe")
+            self.choose(lane, same_label), "chosen", stripes=F.collect_set("stripe")
         )
-        read = self.blocks.where(F.col("stripe").isin(seen.get("stripes", [])))
-        visits = windows.join(chosen.select("lane", "stripe").distinct(), "lane")
+        stripes = seen.get("stripes", [])
+        read = self.blocks.where(F.col("stripe").isin(stripes))
+        visits = lane.withColumn("stripe", F.explode(F.lit(stripes).cast("array<bigint>")))
+        tasks = max(len(stripes), 1)
         in_order = Window.partitionBy("anchor", "window").orderBy(F.desc("score"), "id")
         return (
-            read.join(chosen, ["stripe", "block"])
-            .groupBy("stripe", "lane")
-            .cogroup(visits.groupBy("stripe", "lane"))
+            read.join(chosen, ["stripe", "block"], "left_semi")
+            .repartition(tasks, "stripe")
+            .groupBy("stripe")
+            .cogroup(visits.repartition(tasks, "stripe").groupBy("stripe"))
             .applyInArrow(best_of, "anchor bigint, window int, id bigint, score bigint")
             .withColumn("rank", F.row_number().over(in_order))
             .where(F.col("rank") <= k)

@@ -149,6 +149,10 @@ def test_orphan_repairs_touch_only_orphans(frame):
     assert_rows(
         nullify_orphans(rows, "k", pool.keys), [(1, 5, False), (2, None, True), (3, None, False)]
     )
+    filled = remap_orphans(rows, {"k": pool}, nulls_too=["k"], only_changed=True)
+    assert_rows(filled, [(2, 5, True), (3, 5, True)])
+    cleared = remap_orphans(rows, {"k": pool}, clears=["k"], only_changed=True)
+    assert_rows(cleared, [(2, None, True)])
     assert_rows(reassign_fk(rows, "k", pool, only_null=True), [(1, 5), (2, 6), (3, 5)])
     assert_rows(reassign_fk(rows, "k", nobody), [(1, 5), (2, 6), (3, None)])
 

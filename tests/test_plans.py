@@ -174,6 +174,10 @@ DAILY_ROWS = {
         *("shiftrightunsigned(xxhash64(id), 12) AS record_id", "'flu' AS diagnosis"),
         *("'low' AS severity_level", "'1' AS prescription_cost", "'2023-01-01' AS record_date"),
     ),
+    "doctor_phones": ("lpad(id * 7919, 11, '0') AS entry",),
+    "patient_phones": ("lpad(id * 7919, 11, '0') AS entry",),
+    "doctor_workplaces": ("md5(string(id)) AS entry",),
+    "department_equipment": ("concat('Pump_', id) AS equipment_name",),
 }
 
 

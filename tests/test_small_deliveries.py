@@ -10,10 +10,11 @@ from tests.compare import records
 from tests.meters import jobs_of, shuffled_by
 from wardbook.model import TABLES
 from wardbook.operators import clean, keys, sieve
+from wardbook.operators.collisions import redraw_pair_collisions
 from wardbook.operators.keys import KeyPool
 from wardbook.operators.sieve import sieved
 from wardbook.plans.loads import single
-from wardbook.plans.loads.database import POLICIES
+from wardbook.plans.loads.database import Database
 
 HISTORY = 200_000
 
@@ -52,7 +53,7 @@ INSERTED = {"payments": 6, "appointments": 4, "patient_phones": 6, "department_e
 def test_ten_rows_with_repeats_and_orphans_shuffle_little(spark, tmp_path, configure, table):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
-    def load(size: int):
+    def load(size: int) -> None:
         order = "id AS row_seq", f"IF(id < {HISTORY}, 1, 2) AS batch_no"
         numbers = spark.range(size).selectExpr(*order, "id AS n")
         resent = F.col("n").between(HISTORY, HISTORY + 3).cast("int")
@@ -61,16 +62,46 @@ def test_ten_rows_with_repeats_and_orphans_shuffle_little(spark, tmp_path, confi
         for name in TABLES[table].parents:
             source[name] = numbers.selectExpr("*", f"{OWN} AS {TABLES[name].key[0]}")
         outcomes.append(getattr(single, f"load_{table}")(spark, source, str(tmp_path)))
-        return source
 
     outcomes = []
-    history = load(HISTORY)
-    for pool in single.find_parents(spark, history, POLICIES[table], str(tmp_path)).values():
-        assert pool.size == HISTORY
+    load(HISTORY)
     assert shuffled_by(spark, lambda: load(HISTORY + 10)) < HISTORY / 2
     assert outcomes[-1].where("outcome = 'inserted'").count() == HISTORY + INSERTED.get(table, 10)
 
 
+def test_a_database_numbers_its_patients_as_they_are_loaded(spark, tmp_path):
+    def rows(start: int, stop: int, *columns: str):
+        return spark.range(start, stop).selectExpr("id AS row_seq", "1 AS batch_no", *columns)
+
+    ones = (f"'1' AS {name}" for name in TABLES["patients"].columns[1:] if name != "gender")
+    patient = f"{SCATTERED.format('id')} AS patient_id", "'f' AS gender", *ones
+    visit = "id AS visit_id", f"{UNKNOWN} AS patient_id", "'2023-01-01' AS visit_date"
+    history = {"patients": rows(0, HISTORY, *patient)}
+    Database(spark, str(tmp_path)).load(history, names=history)
+
+    hospital = Database(spark, str(tmp_path))
+    day = {"patients": rows(HISTORY, HISTORY + 10, *patient), "visits": rows(0, 10, *visit)}
+    assert shuffled_by(spark, lambda: hospital.load(day, names=day)) < HISTORY / 4
+    tables = hospital.tables()
+    assert tables["visits"].join(tables["patients"], "patient_id").count() == 10
+    assert hospital.loaded["patients"].key_pool().size == HISTORY + 10
+
+
+def test_a_doctor_without_a_free_department_moves_without_a_shuffle_of_all_pairs(spark, frame):
+    doctors = spark.range(HISTORY).selectExpr("id AS n").selectExpr("n", f"{OWN} AS a")
+    stored = doctors.selectExpr("a", "explode(IF(n = 0, sequence(0L, 19L), array(0L))) AS b")
+    pools = {"a": KeyPool.of(doctors, "a"), "b": KeyPool.of(spark.range(20), "id")}
+    assert (pools["a"].size, pools["b"].size) == (HISTORY, 20)
+    full, moved = doctors.first().a, []
+    arriving = frame("row_seq long, a long, b long", [(i, full, 0) for i in range(3)])
+
+    def redraw() -> None:
+        moved.extend(redraw_pair_collisions(arriving, stored, "a", "b", pools, rows=3).collect())
+
+    assert shuffled_by(spark, redraw) < HISTORY / 4
+    assert len(moved) == 3 and all(row.a not in (None, full) and row.b > 0 for row in moved)
+
+
 @pytest.mark.parametrize("name", plain_loads.LOADS)
 def test_sieving_every_table_changes_no_outcome(spark, messy, name, monkeypatch, side_by_side):
     monkeypatch.setattr(sieve, "_LEAST_BYTES_PER_KEY", 0)

@@ -57,19 +57,6 @@ def dedup_known_keys(df: DataFrame, keys: Sequence[str], order: str = ROW) -> Da
     return dedup_keep_first(rows, [*keys, "_alone"], order).drop("_alone")
 
 
-def stored_rivals(existing: DataFrame, df: DataFrame, keys: Key) -> DataFrame:
-    """The rows of `existing` that share a key with a row of `df`.
-
-    `df` should be a stored table, whose size Spark knows. It then broadcasts the keys of a small
-    delivery, and `existing`, which has each key once, is only scanned however large it has grown.
-    """
-    names, keyed = key_columns(keys)
-    is_complete = all_present(names)
-    claimed = df.select(*keyed).where(is_complete).distinct()
-    held = existing.select("*", *keyed).where(is_complete)
-    return held.join(claimed, names, "left_semi").drop(*names)
-
-
 def first_arrivals(
     df: DataFrame, existing: DataFrame, keys: Key, order: str = ROW, among: Column | bool = True
 ) -> DataFrame:

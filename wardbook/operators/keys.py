@@ -75,15 +75,18 @@ class KeyPool:
         log = CommitLog(parent.sparkSession, path)
         return cls(keys.select("key"), lambda: _brought_up_to_date(log, keys, versions))
 
+    def number(self) -> Slots:
+        """Numbers the keys, unless that is done already."""
+        with self._numbering:
+            return self._number()
+
     @property
     def slots(self) -> DataFrame:
-        with self._numbering:
-            return self._number()[0]
+        return self.number()[0]
 
     @property
     def size(self) -> int:
-        with self._numbering:
-            return self._number()[1]
+        return self.number()[1]
 
     @property
     def keys(self) -> DataFrame:
@@ -197,6 +200,8 @@ def find_orphans(
     unknown = CountedKeys(counted.where(F.col("is_unknown")), link, total)
     flags = (F.bool_or(F.col("_link") == i).alias(repaired(c)) for i, c in enumerate(parents))
     lost = unknown.join(children, "left_semi")
+    if needed:
+        lost = lost.union(children.where(F.col("_key").isNull()))
     return lost.groupBy(*map(quoted, df.columns)).agg(*flags), unknown.rows
 
 

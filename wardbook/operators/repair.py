@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.draws import DEFAULT_SEED, draw_choice, draw_number
 from wardbook.model import ROW
-from wardbook.operators.dedup import stored_rivals
 from wardbook.operators.joins import lookup_join
 from wardbook.operators.ordering import number_rows
-from wardbook.sources.scratch import materialize, materialize_measuring
+from wardbook.operators.sieve import sieved
+from wardbook.sources.scratch import materialize_measuring
 
 
 def _highest(df: DataFrame, column: str) -> int | None:
@@ -53,8 +53,8 @@ def rekey_collisions(
     highest_stored = _highest(existing, id_column)
     if highest_stored is None:
         return df.withColumn(flag, F.lit(False))
-    df = materialize(df, "arrivals")
-    stored = stored_rivals(existing.select(id_column), df, [id_column])
+    df, arrived = materialize_measuring(df, "arrivals", rows=F.count("*"))
+    stored = sieved(existing.select(id_column), df, [id_column], arrived["rows"])
     stored = stored.distinct().withColumn(flag, F.lit(True))
     rows, found = materialize_measuring(
         lookup_join(df, stored, id_column).fillna({flag: False}),

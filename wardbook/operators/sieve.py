@@ -27,6 +27,11 @@ _LEAST_BYTES_PER_KEY = 64
 _BIT_PLACES = (32, 38, 44, 50)
 
 
+def are_few(count: int, held: DataFrame) -> bool:
+    """True if it pays to sieve a table of keys by so many arriving ones."""
+    return count <= MOST_KEYS and _LEAST_BYTES_PER_KEY * count < estimated_bytes(held)
+
+
 def sieved(
     stored: DataFrame, arrivals: DataFrame, keys: Sequence[Column | str], count: int | None
 ) -> DataFrame:
@@ -35,10 +40,8 @@ def sieved(
     `keys` apply to both frames, and `count` is an upper bound of the number of arrivals. Where it
     is unknown or too large for a filter to pay, `stored` comes back whole.
     """
-    if count is None or count > MOST_KEYS:
-        return stored
     held = stored.select(*keys)
-    if estimated_bytes(held) <= _LEAST_BYTES_PER_KEY * count:
+    if count is None or not are_few(count, held):
         return stored
     parts = (F.col(key) if isinstance(key, str) else key for key in keys)
     digest = F.xxhash64(*(part.try_cast(kind) for part, (_, kind) in zip(parts, held.dtypes)))

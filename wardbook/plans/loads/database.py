@@ -95,7 +95,12 @@ class Database:
         """
         _require_tables(names)
         tables, finished, sharing = open_source(self.spark, source), {}, Lock()
-        shared_pool = cache(lambda name: self.loaded[name].key_pool())
+        drawn_from = {name for loaded in self.loaded.values() for name in loaded.policy.draws_from}
+        open_pool = cache(lambda name: self.loaded[name].key_pool())
+
+        def shared_pool(name: str) -> KeyPool:
+            with sharing:
+                return open_pool(name)
 
         def pools(loaded: LoadedTable) -> dict[str, KeyPool]:
             if parents is not None:
@@ -103,8 +108,7 @@ class Database:
                 return find_parents(self.spark, parents, loaded.policy, home)
             for name in set(names).intersection(loaded.table.parents):
                 finished[name].result()
-            with sharing:
-                return {name: shared_pool(name) for name in loaded.table.parents}
+            return {name: shared_pool(name) for name in loaded.table.parents}
 
         def load_one(loaded: LoadedTable) -> list[int]:
             batches = loaded.pending(delivered_batches(tables, loaded.table))
@@ -112,6 +116,8 @@ class Database:
                 rows = read_batches(tables, loaded.table, list(batches))
                 delivery = Delivery.of(loaded.policy, rows, batches, pools(loaded), seed)
                 loaded.load(delivery, list(batches))
+                if loaded.table.name in drawn_from:
+                    shared_pool(loaded.table.name).number()
             return list(batches)
 
         with scratch_scope(self.spark), ThreadPoolExecutor(len(self.loaded)) as threads:

@@ -111,7 +111,6 @@ class Batch:
     """Delivered rows, with all that a policy may consult about them.
 
     Attributes:
-        numbers: The batches that the rows belong to, ascending.
         size: An upper bound of the number of rows.
         stored: The table as it was before these rows.
         parents: The known keys of each parent table.
@@ -119,7 +118,6 @@ class Batch:
     """
 
     table: Table
-    numbers: Sequence[int]
     rows: DataFrame
     size: int
     stored: DataFrame
@@ -194,6 +192,11 @@ class Policy:
     refusals: tuple[tuple[str, str], ...] = ()
     batches_per_pass: int = 1
 
+    @property
+    def draws_from(self) -> list[str]:
+        """The parent tables whose keys may have to be numbered."""
+        return [self.table[column].parent for column in self.redraws]
+
     @property
     def reported(self) -> list[Note]:
         """The stored columns with the notes between them."""
@@ -247,4 +250,4 @@ class Delivery:
         table, chosen = self.policy.table, F.col(BATCH).isin(*numbers)
         relinks = None if self.relinks is None else self.relinks.where(chosen).drop(BATCH)
         rows, size = self.rows.where(chosen), sum(self.batches[n].size for n in numbers)
-        return Batch(table, numbers, rows, size, stored, self.parents, relinks, self.seed)
+        return Batch(table, rows, size, stored, self.parents, relinks, self.seed)

@@ -21,6 +21,7 @@ from wardbook.model import BATCH, MONEY_TOTAL, ROW, TABLES
 from wardbook.operators.clean import require_columns
 from wardbook.operators.constraints import DELIVERED
 from wardbook.operators.keys import KeyPool
+from wardbook.operators.sieve import are_few
 from wardbook.plans.loads import catalogues, events, links, strict
 from wardbook.plans.loads.loaded_table import LoadedTable
 from wardbook.plans.loads.policy import INSERTED, Delivery, Policy
@@ -80,9 +81,19 @@ def load_table(
     if batches := delivered if again else loaded.pending(delivered):
         with delivery_of(spark, tables, policy, batches, seed, target) as delivery:
             loaded.load(delivery, list(batches))
+            if target:
+                _keep_pools_current(delivery)
     return loaded
 
 
+def _keep_pools_current(delivery: Delivery) -> None:
+    """A large delivery numbers its parents even if it drew nothing, so that no small one must."""
+    rows = sum(batch.size for batch in delivery.batches.values())
+    for pool in map(delivery.parents.get, delivery.policy.draws_from):
+        if not are_few(rows, pool.source):
+            pool.number()
+
+
 def load_doctors(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Loads doctor files, refusing any whole file that holds a bad gender."""
     return load_table(spark, source, strict.DOCTORS, target).outcomes()

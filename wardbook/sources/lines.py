@@ -73,9 +73,9 @@ class CsvLines:
         root = Location(spark, path)
         root.require()
         self.spark, self.path = spark, path
-        uris = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+        uris, top = spark.read.text(path, recursiveFileLookup=True).inputFiles(), root.uri()
         with ThreadPoolExecutor(_FILES_AT_ONCE) as threads:
-            files = list(threads.map(lambda uri: _open(spark, uri, root.uri()), uris))
+            files = list(threads.map(lambda uri: _open(spark, uri, top), uris))
         files.sort(key=lambda file: (_natural(file.path) if natural_order else (), file.path))
         self.files = {file.uri: file for file in files}
 
@@ -107,8 +107,10 @@ class CsvLines:
             F.bool_or(is_blank(line)).alias("has_blank"),
             F.array(*(F.sum(_weighted_hash(prime)) for prime in _PRIMES)).alias("sums"),
         )
-        rank = {uri: number for number, uri in enumerate(self.files)}
-        return sorted(surveyed.collect(), key=lambda split: (rank[split.uri], split.start))
+        splits, rank = surveyed.collect(), {uri: number for number, uri in enumerate(self.files)}
+        if any(split.uri not in rank for split in splits):
+            raise MalformedFileError(f"{self.path} changed while it was being read")
+        return sorted(splits, key=lambda split: (rank[split.uri], split.start))
 
     def fingerprint(self) -> Fingerprint:
         """A polynomial hash of all lines in order, which is the same however they are split.

@@ -62,5 +62,5 @@ def test_chains_beyond_one_task_are_settled_by_component_and_in_turns(frame, mon
     monkeypatch.setattr(conflicts, "_walk", lambda rows: walks.append(rows) or walk(rows))
     rows = [row for start in range(1000, 41_000, 1000) for row in chain(50, start)] + chain(100)
     check(frame, rows, [(0, None, None)])
-    largest = [rows.groupBy("component").count().agg({"count": "max"}).first()[0] for rows in walks]
-    assert len(walks) == 2 and max(largest) == 60
+    sizes = (rows.select("component", "turn").distinct().groupBy("component") for rows in walks)
+    assert len(walks) == 2 and max(n for some in sizes for _, n in some.count().collect()) == 60

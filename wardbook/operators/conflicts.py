@@ -14,8 +14,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.values import all_present
@@ -30,7 +29,7 @@ from wardbook.sources.scratch import materialize, materialize_measuring
 TAKEN_KEY = "taken_key"
 
 # The most rows that one task walks. A larger component is walked in several turns.
-WALK_ROWS = 2**18
+WALK_ROWS = 2**16
 
 
 def refused_in_turn(
@@ -82,7 +81,7 @@ def refused_in_turn(
     if len(outright) == len(keys) or not contested.rows:
         refused = _first_gone(claims.where(F.col("claim.is_gone")), len(keys))
     elif contested.rows <= WALK_ROWS:
-        refused = _walk(_per_row(claims.repartition(1)).withColumn("component", F.lit(0)))
+        refused = _walk(claims.withColumn("component", F.lit(0)))
     else:
         refused = _settle(materialize(claims, "claims"), len(keys))
     refused = refused.where(F.col(TAKEN_KEY).isNotNull()).select(turn.alias(order), TAKEN_KEY)
@@ -94,9 +93,9 @@ def _value(key: Key) -> Column:
     return F.when(all_present(key), F.array(*(part.cast("string") for part in parts)))
 
 
-def _per_row(claims: DataFrame) -> DataFrame:
+def _per_row(claims: DataFrame, *within: str) -> DataFrame:
     by_key = F.sort_array(F.collect_list("claim"))
-    return claims.groupBy("turn", "takes").agg(by_key.alias("claims"))
+    return claims.groupBy(*within, "turn", "takes").agg(by_key.alias("claims"))
 
 
 def _first_gone(lost: DataFrame, keys: int) -> DataFrame:
@@ -113,7 +112,8 @@ def _settle(claims: DataFrame, keys: int) -> DataFrame:
     while size:
         if "component" in waiting.columns:
             ranked = totals_before(waiting, ["component"], "turn", {"nth": F.lit(1)})
-            winners = _walk(ranked.where(F.col("nth") < WALK_ROWS).withColumn("takes", F.lit(True)))
+            earliest = ranked.where(F.col("nth") < WALK_ROWS).withColumn("takes", F.lit(True))
+            winners = _walk(earliest.withColumn("claim", F.explode("claims")))
             winners = winners.where(F.col(TAKEN_KEY).isNull())
         else:
             winners = _leaders(waiting)
@@ -161,21 +161,34 @@ def _with_components(waiting: DataFrame) -> DataFrame:
     return materialize(labelled.withColumn("component", F.coalesce("component", "turn")), "chains")
 
 
-def _walk(rows: DataFrame) -> DataFrame:
-    """Each row's `taken_key`, or null if it is admitted, by going through each component."""
-    result = TAKEN_KEY
-
-    def walk(component: pa.Table) -> pa.Table:
-        component, taken, found = component.sort_by("turn"), set(), []
-        for batch in component.to_batches(4096):
-            for takes, claims in zip(batch["takes"].to_pylist(), batch["claims"].to_pylist()):
-                values = {(claim["key"], claim["first"]): claim["is_gone"] for claim in claims}
-                gone = (value[0] for value, is_gone in values.items() if is_gone or value in taken)
-                found.append(min(gone, default=None))
-                if takes and found[-1] is None:
-                    taken.update(values)
-        return pa.table({"turn": component["turn"], result: pa.array(found, pa.int32())})
-
-    schema = f"turn {dict(rows.dtypes)['turn']}, {result} int"
-    columns = rows.select("component", "turn", "takes", "claims")
-    return columns.groupBy("component").applyInArrow(walk, schema)
+def _walk(claims: DataFrame) -> DataFrame:
+    """Each row's `taken_key`, or null if it is admitted, by a fold over each `component`.
+
+    The fold's state has one byte for each contested value, and the verdicts so far as text.
+    """
+
+    def step(state: Column, row: Column) -> Column:
+        def is_gone(claim: Column) -> Column:
+            return claim["is_gone"] | (F.substring(state["taken"], claim["place"], 1) == b"1")
+
+        def take(taken: Column, claim: Column) -> Column:
+            return F.overlay(taken, F.lit(b"1"), claim["place"])
+
+        gone = F.get(F.filter(row["claims"], is_gone), 0)["key"]
+        with_own = F.aggregate(row["claims"], state["taken"], take)
+        taken = F.when(row["takes"] & gone.isNull(), with_own).otherwise(state["taken"])
+        verdicts = F.concat_ws("", state["verdicts"], gone, F.lit(","))
+        return F.struct(taken.alias("taken"), verdicts.alias("verdicts"))
+
+    by_value = Window.partitionBy("component").orderBy("claim.key", "claim.first")
+    placed = claims.withColumn("place", F.dense_rank().over(by_value))
+    placed = placed.withColumn("claim", F.col("claim").withField("place", F.col("place")))
+    free = F.repeat(F.lit("0"), F.max(F.array_max("claims.place"))).cast("binary")
+    rows = _per_row(placed, "component")
+    components = rows.groupBy("component").agg(
+        F.sort_array(F.collect_list(F.struct("turn", "takes", "claims"))).alias("rows"),
+        F.struct(free.alias("taken"), F.lit("").alias("verdicts")).alias("start"),
+    )
+    verdicts = F.split(F.aggregate("rows", "start", step)["verdicts"], ",")
+    judged = components.select(F.inline(F.arrays_zip("rows.turn", verdicts.try_cast("array<int>"))))
+    return judged.toDF("turn", TAKEN_KEY).dropna(subset="turn")

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import contextvars
 from collections.abc import Callable, Collection, Mapping
 from contextlib import suppress
-from functools import cache, partial, reduce
-from threading import Lock
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +16,7 @@ from wardbook.operators.joins import CountedKeys, hot_keys, lookup_join, piece_c
 from wardbook.operators.ordering import rows_before
 from wardbook.operators.sieve import sieved
 from wardbook.sources.commits import CommitLog
-from wardbook.sources.scratch import materialize, materialize_measuring
+from wardbook.sources.scratch import Deferred, materialize, materialize_measuring
 
 # A table of `key` and `slot`, and its number of rows.
 Slots = tuple[DataFrame, int]
@@ -43,13 +41,11 @@ class KeyPool:
     """A table's distinct keys, each with a `slot` from 0 to `size - 1`.
 
     Drawing a key uniformly is then a hash and an equi-join, however many keys there are. They are
-    numbered only when that is first needed. `source` is the plain scan of the keys, with repeats.
+    numbered by `number`, when that is first needed. `source` is their plain scan, with repeats.
     """
 
     def __init__(self, source: DataFrame, number: Callable[[], Slots]):
-        self.source, self._numbering = source, Lock()
-        # Whoever asks first, the slots must lie in the scratch scope that the pool belongs to.
-        self._number = cache(partial(contextvars.copy_context().run, number))
+        self.source, self.number = source, Deferred(number)
 
     @classmethod
     def of(cls, parent: DataFrame, column: str) -> KeyPool:
@@ -75,11 +71,6 @@ class KeyPool:
         log = CommitLog(parent.sparkSession, path)
         return cls(keys.select("key"), lambda: _brought_up_to_date(log, keys, versions))
 
-    def number(self) -> Slots:
-        """Numbers the keys, unless that is done already."""
-        with self._numbering:
-            return self._number()
-
     @property
     def slots(self) -> DataFrame:
         return self.number()[0]
@@ -93,7 +84,7 @@ class KeyPool:
         return self.source.distinct()
 
     def is_empty(self) -> bool:
-        return self.size == 0 if self._number.cache_info().currsize else self.source.isEmpty()
+        return self.size == 0 if self.number.is_done else self.source.isEmpty()
 
     def near(self, df: DataFrame, slot: Column, rows: int | None) -> KeyPool:
         """A view that serves the slots of these `rows` rows, without a shuffle of the others."""

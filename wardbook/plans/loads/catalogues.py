@@ -53,7 +53,7 @@ def decide_departments(batch: Batch) -> DataFrame:
     fresh = new_rows_only(rows, batch.rivals(rows, key), key)
     numbered = assign_sequential_ids(fresh, batch.stored, "department_id", ROW, "department_code")
     return batch.decide(
-        batch.annotated(numbered.withColumn("is_new", F.lit(True)), batch.relinks),
+        batch.annotated(numbered.withColumn("is_new", F.lit(True)), batch.relinks()),
         skipped_if(F.col("is_new").isNull()),
         unreplaceable("head_doctor_id"),
         breaks_a_rule(),

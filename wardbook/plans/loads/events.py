@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,7 @@ from wardbook.plans.loads.policy import (
     unreplaceable,
     verdict,
 )
+from wardbook.session import concurrently
 from wardbook.sources.scratch import materialize
 
 # The bounds of the cost that is drawn for an unreadable or negative one.
@@ -38,7 +42,7 @@ def decide_visits(batch: Batch) -> DataFrame:
     complete = materialize(batch.complete(*batch.table.columns).select(ROW, *key), "complete")
     firsts = first_arrivals(complete, batch.rivals(complete, key), key)
     return batch.decide(
-        batch.annotated(firsts.select(ROW, IS_STORED), batch.relinks),
+        batch.annotated(firsts.select(ROW, IS_STORED), batch.relinks()),
         dropped_if(F.col(IS_STORED).isNull()),
         skipped_if(F.col(IS_STORED)),
         unreplaceable("patient_id"),
@@ -51,7 +55,7 @@ def decide_records(batch: Batch) -> DataFrame:
     firsts = dedup_keep_first(complete, ["record_id"])
     keyed = rekey_collisions(firsts, batch.stored, "record_id", flag=repaired("record_id"))
     references = [field.name for field in batch.table.foreign_keys]
-    rows = batch.annotated(keyed.withColumn("is_first", F.lit(True)), batch.relinks)
+    rows = batch.annotated(keyed.withColumn("is_first", F.lit(True)), batch.relinks())
 
     severity, cost = "severity_level", "prescription_cost"
     is_oversize = read_double(F.col(DELIVERED)[cost]) > 0
@@ -83,7 +87,9 @@ def decide_payments(batch: Batch) -> DataFrame:
         & (F.coalesce("amount", read_double(F.col(DELIVERED)["amount"])) >= 0)
     )
     typed = with_faults(batch.annotated(), batch.table.fields)
-    typed = materialize(typed.withColumn("is_valid", is_valid.eqNullSafe(True)), "typed")
+    typed = typed.withColumn("is_valid", is_valid.eqNullSafe(True))
+    steps = partial(materialize, typed, "typed"), batch.relinks
+    typed, relinks = concurrently(typed.sparkSession, call, steps)
     copy, payment, transaction = range(3)
     refused = refused_in_turn(
         typed.where(F.col("is_valid")),
@@ -94,7 +100,7 @@ def decide_payments(batch: Batch) -> DataFrame:
         outright=[copy],
     )
     return verdict(
-        batch.attached(typed, refused, batch.relinks),
+        batch.attached(typed, refused, relinks),
         dropped_if(~F.col("is_valid") | (F.col(TAKEN_KEY) == copy)),
         skipped_if(F.col(TAKEN_KEY) == payment),
         unreplaceable("patient_id"),

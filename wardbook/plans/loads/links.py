@@ -106,7 +106,7 @@ def decide_patient_phones(batch: Batch) -> DataFrame:
     came_before = F.col(IS_STORED) | (F.col(f"first_{BATCH}") < F.col(BATCH))
     repeats = repeats.select(ROW, came_before.alias("came_before"))
     return batch.decide(
-        batch.annotated(mark(firsts, "is_first"), repeats, batch.relinks),
+        batch.annotated(mark(firsts, "is_first"), repeats, batch.relinks()),
         dropped_if(F.col("is_first").isNull()),
         skipped_if(F.col("came_before") & ~F.col(repaired(owner))),
         unreplaceable(owner),

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,7 @@ from wardbook.operators.dedup import Key
 from wardbook.operators.keys import KeyPool, remap_orphans, repaired
 from wardbook.operators.sieve import sieved
 from wardbook.sources.lines import Fingerprint
+from wardbook.sources.scratch import Deferred
 
 INSERTED = "inserted"
 DROPPED = "dropped"
@@ -114,7 +116,7 @@ class Batch:
         size: An upper bound of the number of rows.
         stored: The table as it was before these rows.
         parents: The known keys of each parent table.
-        relinks: The finding that replaces the rows' unknown references, if the policy does so.
+        relinks: Gives the finding that replaces the rows' unknown references.
     """
 
     table: Table
@@ -122,7 +124,7 @@ class Batch:
     size: int
     stored: DataFrame
     parents: Mapping[str, KeyPool]
-    relinks: DataFrame | None
+    relinks: Callable[[], DataFrame]
     seed: int
 
     def complete(self, *columns: str) -> DataFrame:
@@ -132,7 +134,7 @@ class Batch:
 
     def relinked(self, rows: DataFrame) -> DataFrame:
         """Some of the batch's rows, with their unknown references replaced."""
-        return self.attached(rows, self.relinks)
+        return self.attached(rows, self.relinks())
 
     def rivals(self, rows: DataFrame, key: Key) -> DataFrame:
         """The stored rows, without most of those that share this key with none of these rows."""
@@ -215,7 +217,7 @@ class Delivery:
     rows: DataFrame
     batches: Mapping[int, Fingerprint]
     parents: Mapping[str, KeyPool]
-    relinks: DataFrame | None
+    relinks: Callable[[], DataFrame]
     seed: int
 
     @classmethod
@@ -227,14 +229,13 @@ class Delivery:
         parents: Mapping[str, KeyPool],
         seed: int,
     ) -> Delivery:
-        """Settles the unknown references of all batches at once, into a scratch table.
+        """Plans to settle the unknown references of all batches at once, into a scratch table.
 
         Parent tables are thus read once a run, and each batch joins only its few exceptions.
         """
         fields = [policy.table[column] for column in (*policy.redraws, *policy.clears)]
-        if not fields:
-            return cls(policy, rows, batches, parents, None, seed)
-        relinks = remap_orphans(
+        relinks = partial(
+            remap_orphans,
             rows.select(ROW, BATCH, *(field.name for field in fields)),
             {field.name: parents[field.parent] for field in fields},
             seed=seed,
@@ -243,11 +244,14 @@ class Delivery:
             rows=sum(batch.size for batch in batches.values()),
             only_changed=True,
         )
-        return cls(policy, rows, batches, parents, relinks, seed)
+        return cls(policy, rows, batches, parents, Deferred(relinks), seed)
 
     def batch(self, numbers: Sequence[int], stored: DataFrame) -> Batch:
         """The rows of these batches, to be decided against the stored table."""
         table, chosen = self.policy.table, F.col(BATCH).isin(*numbers)
-        relinks = None if self.relinks is None else self.relinks.where(chosen).drop(BATCH)
+
+        def relinks() -> DataFrame:
+            return self.relinks().where(chosen).drop(BATCH)
+
         rows, size = self.rows.where(chosen), sum(self.batches[n].size for n in numbers)
         return Batch(table, rows, size, stored, self.parents, relinks, self.seed)

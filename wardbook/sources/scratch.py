@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -68,6 +69,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.system.delete(folder.path, True)
 
 
+class Deferred[Result]:
+    """Work that is done once, when it is first called for, in the scope where it was planned."""
+
+    def __init__(self, work: Callable[[], Result]):
+        self._work, self._context, self._working = work, copy_context(), Lock()
+        self.is_done = False
+
+    def __call__(self) -> Result:
+        with self._working:
+            if not self.is_done:
+                self._result, self.is_done = self._context.run(self._work), True
+            return self._result
+
+
 def materialize(df: DataFrame, name: str, reader: SparkSession | None = None) -> DataFrame:
     """Computes the rows once, into a table that lasts as long as the scope or the application.
 

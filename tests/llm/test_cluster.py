@@ -50,7 +50,7 @@ def test_room_is_made_whatever_the_case_and_whatever_is_taken(frame):
 
 def test_the_last_of_overlapping_writers_restores_the_setting(spark):
     (setting,) = cluster.FREE_SHUFFLE_FILES
-    first, second = (cluster._freeing_shuffle_files(spark) for _ in range(2))
+    first, second = (cluster._step_settings(spark) for _ in range(2))
     first.__enter__()
     second.__enter__()
     first.__exit__(None, None, None)

@@ -125,7 +125,8 @@ def describe_links(aligned: DataFrame) -> DataFrame:
     commonest of its B token, ties included. `groups` spells the ids as `a1,a2|b1;a3|b2,b3`. A row
     without tokens has zeros and an empty text.
     """
-    a, b, counts = (c.to_numpy().astype(np.int64) for c in link_counts(aligned).toArrow().columns)
+    links = store(link_counts(aligned), "links").toArrow()
+    a, b, counts = (values.to_numpy().astype(np.int64) for values in links.columns)
     highest = np.zeros(b.max(initial=0) + 1, np.int64)
     np.maximum.at(highest, b, counts)
     table = aligned.sparkSession.sparkContext.broadcast(

@@ -30,6 +30,7 @@ Batches = Iterator[pa.RecordBatch]
 ROW_KEY = ("row_id", "variant")
 
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 _LAST_ID = 2**63 - 1
 _shipped_to: set[str] = set()
@@ -134,10 +135,11 @@ def map_batches(
 def store(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """Writes a step's result to the shared folder and frees the shuffle files that led to it.
 
-    Within a `scratch_scope`, the table goes with the scope unless it is `lasting`.
+    Its kernels are fed in small batches. Within a `scratch_scope`, the table goes with the scope
+    unless it is `lasting`.
     """
     spark = df.sparkSession
-    with _freeing_shuffle_files(spark):
+    with _step_settings(spark):
         if not lasting:
             return materialize(df, name)
         path = scratch_path(spark, name)
@@ -146,12 +148,12 @@ def store(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
 
 
 @contextmanager
-def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """The setting is the session's, so the first thread turns it on and the last restores it."""
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings are the session's, so the first thread makes them and the last restores them."""
     with _switching:
         if not _writers[spark]:
-            _restorers[spark] = ExitStack()
-            _restorers[spark].enter_context(temporary_settings(spark, FREE_SHUFFLE_FILES))
+            _restorers[spark], settings = ExitStack(), FREE_SHUFFLE_FILES | SMALL_BATCHES
+            _restorers[spark].enter_context(temporary_settings(spark, settings))
         _writers[spark] += 1
     try:
         yield

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.llm.alignment import align_tokens, describe_links
+from wardbook.llm.cluster import store
 from wardbook.llm.decontamination import decontaminate
 from wardbook.llm.hard_negatives import mine_hard_negatives
 from wardbook.llm.language_id import identify_languages, train_language_model
@@ -181,7 +182,8 @@ def token_alignments(
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     tokenizers = a or default_tokenizer(BYTE_TOKENIZER), b or default_tokenizer()
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    return describe_links(align_tokens(docs, *tokenizers, keep_text=False)).select(
+    figures = describe_links(align_tokens(docs, *tokenizers, keep_text=False)).select(
         *("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"),
         digest.alias("groups_sha256"),
     )
+    return store(figures, "alignments")

@@ -36,7 +36,7 @@ def test_same_named_files_keep_their_own_headers_endings_and_breaks(spark, tmp_p
         content = io.StringIO(newline="")
         writer = csv.writer(content, lineterminator=line_end, quoting=csv.QUOTE_ALL)
         writer.writerows(row[::-1] if day == "10" else row for row in rows)
-        write(tmp_path / f"day={day}/part-0.csv", "﻿" + content.getvalue().removesuffix("\r"))
+        write(tmp_path / f"day={day}/part-0.csv", "\ufeff" + content.getvalue().removesuffix("\r"))
     found = read_csv(spark, str(tmp_path), {"a": "string", "b": "string"})
     assert_rows(found, [(1, position, *row) for position, row in enumerate(expected, start=1)])
 

@@ -1,8 +1,8 @@
 """The CSV files of one delivery as lines: their order, their headers and their fingerprint.
 
-Spark cuts the files into *splits* and numbers the lines of each. One scan, the survey, sums every
-split up in one row. Whatever depends on the order of all lines is worked out from those rows, of
-which there are as many as the scan has pieces of files.
+Spark cuts the files into *splits* and numbers the lines of each. A first scan sums every split up
+in one row, and whatever depends on the order of all lines is worked out from those rows. They are
+as many as the pieces of files that Spark lists to plan any scan.
 """
 
 from __future__ import annotations
@@ -100,14 +100,14 @@ class CsvLines:
     def splits(self) -> list[Row]:
         """In order, each split's `first` place, its `size` in lines, and what kinds it has."""
         line = F.col("line")
-        surveyed = self.lines.groupBy("split", "uri", "start").agg(
+        summed = self.lines.groupBy("split", "uri", "start").agg(
             F.min("place").alias("first"),
             F.count("*").alias("size"),
             F.bool_or(ends_inside_quotes(line)).alias("has_open_quote"),
             F.bool_or(is_blank(line)).alias("has_blank"),
             F.array(*(F.sum(_weighted_hash(prime)) for prime in _PRIMES)).alias("sums"),
         )
-        splits, rank = surveyed.collect(), {uri: number for number, uri in enumerate(self.files)}
+        splits, rank = summed.collect(), {uri: number for number, uri in enumerate(self.files)}
         if any(split.uri not in rank for split in splits):
             raise MalformedFileError(f"{self.path} changed while it was being read")
         return sorted(splits, key=lambda split: (rank[split.uri], split.start))

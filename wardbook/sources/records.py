@@ -4,7 +4,7 @@ Spark's own reader either splits a file at every line break or gives it whole to
 split is told how many records precede it and whether it starts inside quotes, and numbers its lines
 where they lie. Only the pieces of records with a line break are shuffled.
 
-If every line is a record, the survey of the lines already tells all that. Otherwise each line says
+If every line is a record, the sizes of the splits already tell all that. Otherwise each line says
 whether it ends inside quotes, once for starting outside them (`after0`) and once for starting
 inside (`after1`). Those answers are chained through each split for both cases, and then from split
 to split to pick the true one.

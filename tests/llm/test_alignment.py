@@ -101,7 +101,7 @@ def test_a_deep_tree_over_tiny_chunks_gives_the_same_groups(documents, chunk_byt
 
 @cache
 def aligner() -> alignment._Aligner:
-    return alignment._Aligner(*map(alignment._Vocabulary, paths()), cache_entries=20)
+    return alignment._Aligner(*map(alignment._Vocabulary, paths()), cache_bytes=1000)
 
 
 @settings(deadline=None, max_examples=200)

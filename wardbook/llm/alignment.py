@@ -46,8 +46,8 @@ PACKED = "alignment"
 _CODE = np.dtype("<i4")
 _FRAGMENT = "prefix binary, closed binary, suffix binary"
 _CHUNK_BYTES_PER_TASK = 2**25
-_PORTION_BYTES = 2**20
-_LONGEST_CACHED = 64
+_PORTION_BYTES = 2**21
+_WORDS_PER_CALL = 64
 
 # Awkward white space, on which a tokenizer must agree with the tokens of its single words.
 _PROBE = " It's one of the  best,\n isn't it \t 12 345   é in the end. "
@@ -296,13 +296,26 @@ class _Vocabulary:
         self.sizes = np.array([len(spelling) for spelling in spellings], np.int32)
 
         data, offsets = flat_bytes(pa.array([_PROBE]))
-        whole = self.encode(binary_array(data, offsets))
-        by_words = self.encode(binary_array(data, pre_token_offsets(data, offsets)))
+        whole = self._encode_each(binary_array(data, offsets))
+        by_words = self._encode_each(binary_array(data, pre_token_offsets(data, offsets)))
         if whole.null_count or whole.flatten() != by_words.flatten():
             raise ValueError(f"{path} changes the text, or has tokens that span words")
 
     def encode(self, words: pa.Array) -> pa.Array:
-        """The ids of each word, or null where they do not spell it."""
+        """The ids of each word, or null where they do not spell it.
+
+        The library gets runs of words, which end wherever a token might reach into the next word.
+        """
+        data, offsets = flat_bytes(words)
+        ends_run = ~np.isin(offsets, pre_token_offsets(data, offsets[:1]))
+        ends_run[::_WORDS_PER_CALL] = True
+        runs = self._encode_each(binary_array(data, offsets[ends_run]))
+        if runs.null_count:
+            return self._encode_each(words)
+        ids = runs.flatten().to_numpy()
+        return pa.LargeListArray.from_arrays(offsets_of(self.sizes[ids]).searchsorted(offsets), ids)
+
+    def _encode_each(self, words: pa.Array) -> pa.Array:
         if isinstance(self._library, SentencePieceProcessor):
             # The library puts a space before a text, so each word follows one that takes it.
             texts = [b"a" + word for word in (b"", *words.to_pylist())]
@@ -335,11 +348,11 @@ class _Vocabulary:
 class _Aligner:
     """Aligns word by word. A worker keeps its broadcast copy, and so the cache, across tasks."""
 
-    def __init__(self, a: _Vocabulary, b: _Vocabulary, cache_entries: int = 2**18):
-        self._a, self._b, self._capacity = a, b, cache_entries
+    def __init__(self, a: _Vocabulary, b: _Vocabulary, cache_bytes: int = 2**25):
+        self._a, self._b, self._capacity = a, b, cache_bytes
         # A negative index counts from the end, which is where the complement of an id points.
         self._sizes = np.concatenate([a.sizes, b.sizes[::-1]])
-        self._cache: dict[bytes, bytes | None] = {}
+        self._words = self._groups = pa.array([], pa.large_binary())
 
     def fragments(
         self, contexts: pa.Array, starts: Sequence[int], ends: Sequence[int]
@@ -347,11 +360,9 @@ class _Aligner:
         """The fragment of one range in each context, or `None` if a word cannot be spelled."""
         data, offsets = flat_bytes(contexts)
         cuts = pre_token_offsets(data, offsets)
-        words = binary_array(data, cuts).dictionary_encode()
-        packed = self._cached(words.dictionary).take(words.indices)
+        tokens, places = flat_bytes(self._cached(binary_array(data, cuts)))
         borders = np.searchsorted(cuts, offsets)
-        failures = np.diff(offsets_of(packed.is_null().to_numpy(zero_copy_only=False))[borders])
-        tokens, places = flat_bytes(packed)
+        failures = np.diff(np.flatnonzero(places[1:] == places[:-1]).searchsorted(borders))
         return [
             None if failed else self._fragment(tokens[a:b].view(_CODE), start, end)
             for (a, b), start, end, failed in zip(pairwise(places[borders]), starts, ends, failures)
@@ -367,19 +378,19 @@ class _Aligner:
         parts = np.split(codes, (cuts[0], cuts[-1]) if len(cuts) else (0, 0))
         return Fragment(*(part.tobytes() for part in parts))
 
-    def _cached(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_pylist()
-        found = list(map(self._cache.get, words))
-        unseen = [i for i, packed in enumerate(found) if packed is None]
-        if len(self._cache) + len(unseen) > self._capacity:
-            self._cache = {word: packed for word, packed in zip(words, found) if packed}
-        for i, packed in zip(unseen, self._packed(distinct.take(pa.array(unseen, pa.int64())))):
-            found[i] = packed
-            if len(words[i]) <= _LONGEST_CACHED:
-                self._cache[words[i]] = packed
-        return pa.array(found, pa.large_binary())
-
-    def _packed(self, words: pa.Array) -> list[bytes | None]:
+    def _cached(self, words: pa.Array) -> pa.Array:
+        """The cached words keep their numbers when they lead, so the unseen ones come last."""
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        groups = pa.concat_arrays([self._groups, self._packed(numbered.dictionary[known:])])
+        numbers, self._words, self._groups = numbered.indices[known:], numbered.dictionary, groups
+        if self._words.nbytes + groups.nbytes > self._capacity:
+            recent = numbers.unique()
+            self._words, self._groups = self._words.take(recent), groups.take(recent)
+        return groups.take(numbers)
+
+    def _packed(self, words: pa.Array) -> pa.Array:
+        """Each word's groups, or none if either tokenizer fails to spell it."""
         a, b = self._a.encode(words), self._b.encode(words)
         is_sound = pc.and_(a.is_valid(), b.is_valid())
         a_ids, b_ids = (side.filter(is_sound).flatten().to_numpy() for side in (a, b))
@@ -388,4 +399,4 @@ class _Aligner:
         group = np.searchsorted(shared, np.concatenate([a_ends, b_ends]))
         codes = np.concatenate([a_ids, ~b_ids])[np.argsort(group, kind="stable")]
         counts = pc.add(a.value_lengths(), b.value_lengths()).fill_null(0).to_numpy()
-        return [packed or None for packed in binary_array(codes, offsets_of(counts)).to_pylist()]
+        return binary_array(codes, offsets_of(counts))

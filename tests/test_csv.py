@@ -52,8 +52,8 @@ def test_compressed_and_empty_files_and_a_header_of_two_lines(spark, tmp_path):
         read_csv(spark, write(tmp_path / "open.csv", '"a,b\n1,2\n'))
 
 
-@pytest.mark.parametrize("every", [None, 1000])
-def test_only_records_with_line_breaks_are_shuffled(spark, tmp_path, configure, every):
+@pytest.mark.parametrize("every", [None, 1000, 1])
+def test_only_records_that_cross_splits_are_shuffled(spark, tmp_path, configure, every):
     configure(split_size(500_000))
     draw, size = Random(4), 100_000
     notes = [draw.randbytes(16).hex() for _ in range(size)]
@@ -74,6 +74,21 @@ def test_only_records_with_line_breaks_are_shuffled(spark, tmp_path, configure,
     assert ("MapInArrow" in plan) == bool(every)
 
 
+@pytest.mark.parametrize(("split_bytes", "batch_lines"), [(61, 2), (700, 3), (10**6, 1)])
+def test_records_are_whole_wherever_they_are_cut(
+    spark, tmp_path, configure, split_bytes, batch_lines
+):
+    configure(split_size(split_bytes))
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_lines)})
+    draw = Random(split_bytes)
+    sizes = draw.choices([1, 5, 20, 200], [8, 8, 4, 1], k=80)
+    notes = ["".join(draw.choices('\n\n",a', k=size)) for size in sizes]
+    escaped = (note.replace('"', '""') for note in notes)
+    lines = (f'5" pin,"{note}"' + "\n" * draw.randint(1, 3) for note in escaped)
+    found = read_csv(spark, write(tmp_path / "a.csv", "item,note\n" + "".join(lines)))
+    assert_rows(found, [(1, n, '5" pin', note) for n, note in enumerate(notes, start=1)])
+
+
 def test_both_passes_see_the_same_splits_or_else_the_read_fails(spark, tmp_path, configure):
     configure(split_size(300))
     path = write(tmp_path / "a.csv", "n\n" + "".join(f"{n}\n" for n in range(1, 500)))
@@ -100,6 +115,15 @@ def test_a_fingerprint_follows_the_order_of_lines_and_not_their_splits(spark, tm
     assert fingerprint("abba") != fingerprint("baab")
 
 
+def test_a_fingerprint_tells_equal_lines_apart_that_make_other_records(spark, tmp_path):
+    trees = [['n\n"a\nb"\nn\nc'], ['n\n"a\nb"', "n\nc"], ['n\r"a\rb"\rn\rc']]
+    for tree, files in enumerate(trees):
+        for number, content in enumerate(files):
+            write(tmp_path / f"{tree}/{number}.csv", content)
+    found = {CsvLines(spark, f"{tmp_path}/{tree}").fingerprint() for tree in range(len(trees))}
+    assert [fingerprint.size for fingerprint in found] == [5, 5, 5]
+
+
 def deliver_payments(folder, *payments: tuple) -> str:
     lines = [f"{number},1,cash,{amount},2023-01-01,pending" for number, amount in payments]
     write(folder / "payments.csv", "\n".join([PAYMENT_HEADER, *lines]))

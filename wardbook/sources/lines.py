@@ -116,12 +116,17 @@ class CsvLines:
         """A polynomial hash of all lines in order, which is the same however they are split.
 
         A line's hash is weighted by the base to the power of its place. Multiplying a split's sum
-        by one more power therefore moves all of its lines to their true places.
+        by one more power therefore moves all of its lines to their true places. Equal lines make
+        other records if a new file begins among them or if they end otherwise, so a file's first
+        line carries a mark for both.
         """
         size, totals = 0, dict.fromkeys(_PRIMES, 0)
         for split in self.splits:
+            ends_with_return = self.files[split.uri].line_end == "\r"
+            mark = (size > 0) + 2 * ends_with_return if split.start == 0 else 0
             for prime, part in zip(_PRIMES, split.sums):
                 totals[prime] += part * pow(_BASE, size - split.first, prime)
+                totals[prime] += mark * pow(_BASE, size, prime)
             size += split.size
         return Fingerprint(size, "".join(f"{total % p:08x}" for p, total in totals.items()))
 

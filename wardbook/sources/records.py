@@ -1,8 +1,8 @@
 """Cutting CSV lines into numbered records on all cores, even where quoted fields hold line breaks.
 
 Spark's own reader either splits a file at every line break or gives it whole to one task. Here each
-split is told how many records precede it and whether it starts inside quotes, and numbers its lines
-where they lie. Only the pieces of records with a line break are shuffled.
+split is told how many records precede it and which of its lines make whole ones, and joins and
+numbers those where they lie. Only a record that crosses into the next split is shuffled.
 
 If every line is a record, the sizes of the splits already tell all that. Otherwise each line says
 whether it ends inside quotes, once for starting outside them (`after0`) and once for starting
@@ -12,11 +12,12 @@ to split to pick the true one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,11 +34,12 @@ FILE_POSITION = "_file_position"
 # The number that the caller has given to the header of a record's file.
 LAYOUT = "_layout"
 
+_PLACE = (POSITION, PATH, FILE_POSITION, LAYOUT)
+
 _STARTS = pa.schema(
     [
-        *((name, pa.int64()) for name in ("split", "order", "first", "size")),
-        *((name, pa.int64()) for name in ("in_file", "before_file")),
-        ("entered", pa.bool_()),
+        *((name, pa.int64()) for name in ("split", "order", "first", "size", "lead", "tail")),
+        *((name, pa.int64()) for name in ("records", "in_file", "before_file")),
         (LAYOUT, pa.int32()),
         (PATH, pa.string()),
     ]
@@ -50,48 +52,53 @@ def read_records(source: CsvLines, layouts: Mapping[tuple[str, ...], int]) -> Da
     Positions count from 1, without headers and blank lines. A file that ends inside quotes raises
     `MalformedFileError`. The only broadcast has one row per split.
     """
-    lines, line, index = source.lines, F.col("line"), F.col("place") - F.col("first")
-    has_breaks = any(split.has_open_quote for split in source.splits)
-    if has_breaks or any(split.has_blank for split in source.splits):
-        outcomes = _outcomes(_with_states(lines, "place"))
-        lines = _with_states(lines, "place", "line", "line_end")
-        begun, goes_on = _true_case("begun"), _true_case("before")
+    line, place = F.col("line"), F.col("place")
+    if is_plain := not any(split.has_open_quote or split.has_blank for split in source.splits):
+        outcomes = {s.split: [(s.size, False, s.first, None)] for s in source.splits}
     else:
-        outcomes = {split.split: [(split.size, False)] for split in source.splits}
-        begun, goes_on = index + 1, F.lit(False)
-
-    starts = source.spark.createDataFrame(_starts(source, outcomes, layouts))
-    changed = F.raise_error(f"{source.path} changed while it was being read")
-    begun = F.when(index.between(0, F.col("size") - 1), begun).otherwise(changed)
-    placed = (
-        lines.join(F.broadcast(starts), "split", "left")
-        .withColumn(FILE_POSITION, F.col("in_file") + begun - 1)
-        .withColumn(POSITION, F.col("before_file") + F.col(FILE_POSITION))
-        .where((F.col(FILE_POSITION) > 0) & (goes_on | ~is_blank(line)))
-    )
-    place = POSITION, PATH, FILE_POSITION, LAYOUT
-    records = placed.select(*place, "line")
-    if has_breaks:
-        is_piece = goes_on | F.col("after0")
-        piece = F.when(goes_on, F.concat("line_end", line)).otherwise(line).alias("text")
-        in_order = F.sort_array(F.collect_list(F.struct("order", "place", piece)))["text"]
-        joined = placed.where(is_piece).groupBy(*place).agg(F.array_join(in_order, ""))
-        records = placed.where(~is_piece).select(*place, "line").union(joined)
+        outcomes = _outcomes(source.lines)
+    table = _starts(source, outcomes, layouts)
+    starts = F.broadcast(source.spark.createDataFrame(table))
+    lines, number = source.lines.join(starts, "split", "left"), place - F.col("first") + 1
+
+    def if_unchanged(value: Column) -> Column:
+        changed = F.raise_error(f"{source.path} changed while it was being read")
+        return F.when(number.between(1, F.col("size")), value).otherwise(changed)
+
+    is_whole = (place >= F.col("lead")) & (place < F.col("tail"))
+    if is_plain:
+        records = _placed(lines, if_unchanged(number))
+    else:
+        joined = _whole_records(lines.where(if_unchanged(is_whole)))
+        records = _placed(joined.join(starts, "split"), F.col("begun"))
+    records = records.select(*_PLACE, "line")
+    if table["lead"] != table["first"]:
+        begun = F.when(place < F.col("lead"), 0).otherwise(F.col("records"))
+        pieces = _placed(lines.where(if_unchanged(~is_whole)), begun)
+        piece = F.when(place == F.col("tail"), line).otherwise(F.concat("line_end", line))
+        in_order = F.sort_array(F.collect_list(F.struct("order", "place", piece.alias("text"))))
+        records = records.union(pieces.groupBy(*_PLACE).agg(F.array_join(in_order["text"], "")))
     text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return records.select(*place, text.alias(RECORD))
+    return records.select(*_PLACE, text.alias(RECORD))
 
 
-def _true_case(name: str) -> Column:
-    return F.when(F.col("entered"), F.col(f"{name}1")).otherwise(F.col(f"{name}0"))
+def _placed(rows: DataFrame, begun: Column) -> DataFrame:
+    """Adds the positions of a split's record number `begun`, and leaves out headers."""
+    return (
+        rows.withColumn(FILE_POSITION, F.col("in_file") + begun - 1)
+        .withColumn(POSITION, F.col("before_file") + F.col(FILE_POSITION))
+        .where(F.col(FILE_POSITION) > 0)
+    )
 
 
-def _with_states(lines: DataFrame, *kept: str) -> DataFrame:
-    """Adds if a line starts inside quotes (`before`), and the records `begun` in its split so far.
+def _follow_quotes(lines: DataFrame, kernel: Callable, schema: str, *kept: str) -> DataFrame:
+    """Streams consecutive lines of one split at a time to `kernel`, with their states.
 
-    A window would have to shuffle the lines first, so each task runs through its own.
+    These say, for both ways to enter the split, if a line starts inside quotes, if it ends inside
+    them, and how many records have begun. A window would have to shuffle the lines first.
     """
 
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         current = None
         for batch in filter(len, batches):
             splits = batch["split"].to_numpy()
@@ -108,7 +115,7 @@ def _with_states(lines: DataFrame, *kept: str) -> DataFrame:
                 before = np.hstack([inside, after[:, :-1]])
                 begun = counted + np.cumsum(~before & ~blank, axis=1)
                 inside, counted = after[:, -1:], begun[:, -1:]
-                yield pa.record_batch([*part.columns, *before, *begun], names)
+                yield part, before, after, begun
 
     line = F.col("line")
     steps = lines.select(
@@ -118,31 +125,66 @@ def _with_states(lines: DataFrame, *kept: str) -> DataFrame:
         (~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line))).alias("after1"),
         is_blank(line).alias("blank"),
     )
-    added = {"before0": "boolean", "before1": "boolean", "begun0": "bigint", "begun1": "bigint"}
-    types = dict(steps.dtypes) | added
-    names = list(types)
-    return steps.mapInArrow(follow, ", ".join(map(" ".join, types.items())))
+    return steps.mapInArrow(lambda batches: kernel(follow(batches)), schema)
+
 
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Joins lines that enter and leave each split outside quotes into one `line` per record."""
 
-def _outcomes(states: DataFrame) -> dict[int, list[tuple[int, bool]]]:
-    """For each split and both ways to enter it: the records begun, and if it ends inside quotes."""
+    def join(parts: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for part, _, after, begun in parts:
+            waiting.append(part["line"])
+            if len(last := np.flatnonzero(~after[0])):
+                pieces, closing = pa.concat_arrays(waiting), part.take(last)
+                borders = np.append(0, last + 1 + len(pieces) - len(part))
+                grouped = pa.ListArray.from_arrays(borders, pieces)
+                texts = pc.binary_join(grouped, closing["line_end"])
+                records = {"split": closing["split"], "begun": begun[0, last], "line": texts}
+                yield pa.record_batch(records).filter(pc.invert(closing["blank"]))
+                waiting = [pieces[borders[-1] :]]
 
-    def outcome(case: int) -> Column:
-        after = F.when(F.col(f"before{case}"), F.col("after1")).otherwise(F.col("after0"))
-        return F.struct(F.max(f"begun{case}").alias("n"), F.max_by(after, "place").alias("ends"))
+    return _follow_quotes(lines, join, "split long, begun long, line string", "line", "line_end")
 
-    return dict(states.groupBy("split").agg(F.array(outcome(0), outcome(1))).collect())
+
+def _outcomes(lines: DataFrame) -> dict[int, list[tuple]]:
+    """For each split and both ways to enter it: the records begun, and if it ends inside quotes.
+
+    The places of the first and the last line that start outside quotes follow, if there are any.
+    """
+
+    def summarise(parts: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        for split, own in groupby(parts, lambda states: states[0]["split"][0].as_py()):
+            outside = [[], []]
+            for part, before, after, begun in own:
+                for places, is_inside in zip(outside, before):
+                    found = part["place"].to_numpy()[~is_inside]
+                    places += [*found[:1], *found[-1:]]
+            row = {"split": [split] * 2, "begun": begun[:, -1], "is_open": after[:, -1]}
+            for name, pick in (("first", min), ("last", max)):
+                row[name] = pa.array([pick(places, default=None) for places in outside], pa.int64())
+            yield pa.record_batch(row)
+
+    schema, outcomes = "split long, begun long, is_open boolean, first long, last long", {}
+    for split, *outcome in _follow_quotes(lines, summarise, schema, "place").collect():
+        outcomes.setdefault(split, []).append(outcome)
+    return outcomes
 
 
 def _starts(source: CsvLines, outcomes: Mapping, layouts: Mapping) -> pa.Table:
-    """Per split: if it is `entered` inside quotes, and the records before it in and of files."""
+    """Per split: the `records` that begin in it, and those before it in and of files.
+
+    Its lines from the place `lead` up to `tail` make whole records.
+    """
     starts, before_file = [], 0
     for uri, splits in groupby(source.splits, lambda split: split.uri):
         file, in_file, inside = source.files[uri], 0, False
         for split in splits:
-            numbers = split.split, len(starts), split.first, split.size, in_file, before_file
-            starts.append((*numbers, inside, layouts.get(file.header), file.path))
-            begun, inside = outcomes[split.split][inside]
+            begun, inside, lead, last = outcomes[split.split][inside]
+            end = split.first + split.size
+            whole = (end, end) if lead is None else (lead, last if inside else end)
+            own = split.split, len(starts), split.first, split.size, *whole, begun
+            starts.append((*own, in_file, before_file, layouts.get(file.header), file.path))
             in_file += begun
         if inside:
             raise MalformedFileError(f"{uri} ends inside a quoted field")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_rows
+from tests.meters import shuffled_by
 from wardbook.llm import hard_negatives, queries, queries_sql
 from wardbook.llm.hard_negatives import BlockIndex, hilbert_keys, mine_hard_negatives
 
@@ -80,6 +81,18 @@ def test_zone_maps_spare_most_blocks_of_clustered_vectors(frame):
     assert 0 < chosen.count() < index.blocks.count() / 4
 
 
+def test_lanes_keep_their_bound_and_a_search_shuffles_no_blocks(frame, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "LANE_VALUES", 8 * 64)
+    points, found = np.random.default_rng(3).integers(-100, 100, (20_000, 64)), []
+    rows = [(i, i % 2, point, i < 20) for i, point in enumerate(points.tolist())]
+    table = frame("id long, label long, values array<long>, is_anchor boolean", rows)
+    index = BlockIndex(table)
+    anchors = index.anchors(5)
+    assert_rows(anchors.groupBy("lane").count(), [(0, 8), (1, 8), (2, 4)])
+    shuffled = shuffled_by(table.sparkSession, lambda: found.append(index.search(anchors, 5, True)))
+    assert shuffled < points.size / 5 and found[0].count() == 20 * 5
+
+
 @pytest.mark.parametrize(("width", "bits"), [(1, 3), (2, 4), (3, 3), (9, 1), (5, 2)])
 def test_the_curve_visits_every_cell_in_single_steps(width, bits):
     cells = np.array(list(product(range(2**bits), repeat=width)))

@@ -5,8 +5,9 @@ each with the least and greatest value of every dimension. Interval arithmetic o
 bounds an anchor's score with any row of the block. A *window* is a range of scores from which an
 anchor wants the best rows, and it reads only the blocks whose bounds overlap it.
 
-Neighbouring blocks form a *stripe* and neighbouring anchors a *lane*. One piece of work is a lane
-against the blocks that it has chosen from a stripe, so its size is bounded by parameters alone.
+Neighbouring blocks form a *stripe*, which is a folder, and a bounded number of neighbouring anchors
+form a *lane*. A lane is broadcast to the scan of the stripes that it has chosen, so blocks are
+never shuffled. Its windows keep their best rows from block to block, and narrow as they fill.
 """
 
 from __future__ import annotations
@@ -24,10 +25,12 @@ from pyspark.sql import functions as F
 from wardbook.functions.values import quotient
 from wardbook.llm.buffers import binary_array, flat_bytes, ranges
 from wardbook.llm.cluster import Batches, add_columns, column, map_batches, store
-from wardbook.sources.scratch import materialize_measuring, scratch_path, scratch_scope
+from wardbook.operators.ordering import rows_before
+from wardbook.sources.scratch import scratch_path, scratch_scope
 
 ROWS_PER_TASK = 2**20
 ZONES_PER_TASK = 2**12
+LANE_VALUES = 2**23
 
 _ANCHORS_AT_ONCE = 256
 _HOME_BLOCKS = 16
@@ -149,7 +152,8 @@ class BlockIndex:
     Args:
         block_rows: The most rows that share a zone map.
         stripe_values: About how many components share a folder, which a task holds at once.
-        lane_anchors: About how many anchors a task holds at once.
+        lane_anchors: The most anchors that are broadcast at once. Long vectors make a lane smaller,
+            so that it has no more than `LANE_VALUES` components.
     """
 
     def __init__(
@@ -167,8 +171,9 @@ class BlockIndex:
         self._grid = grid = _Grid(width or 1, min(low or 0, 0), max(high or 0, 0))
         if grid.width * grid.reach**2 >= _BEYOND:
             raise ValueError(f"scores of components up to {grid.reach} may overflow")
-        stripe_blocks = max(stripe_values // (block_rows * grid.width), 1)
-        self._lanes = anchors // lane_anchors + 1
+        self._stripe_blocks = stripe_blocks = max(stripe_values // (block_rows * grid.width), 1)
+        self._lane_anchors = max(min(lane_anchors, LANE_VALUES // grid.width), 1)
+        self._lanes = max(anchors - 1, 0) // self._lane_anchors + 1
         self._shelves = count // (block_rows * ZONES_PER_TASK) + 1
 
         def pack(batches: Batches) -> Iterator[Sequence]:
@@ -214,11 +219,15 @@ class BlockIndex:
         windows = (
             map_batches(self.blocks.drop(*_ZONE), open_windows, schema)
             .withColumn("anchor", F.monotonically_increasing_id())
+            .withColumn("task", F.spark_partition_id())
             .withColumns({"floors": F.array("floor"), "ceilings": F.array(F.lit(_BEYOND))})
         )
+        windows = store(windows.drop("floor"), "anchors")
         # Anchors are numbered stripe by stripe, so a range of their numbers holds neighbours.
-        dealt = store(windows.drop("floor"), "anchors").repartitionByRange(self._lanes, "anchor")
-        return store(dealt.withColumn("lane", F.spark_partition_id()), "lanes")
+        sizes = dict(windows.groupBy("task").count().collect())
+        number = rows_before(sizes, "task") + F.col("anchor") % 2**33
+        lanes = windows.withColumn("lane", quotient(number, self._lane_anchors))
+        return store(lanes.drop("task"), "lanes")
 
     def choose(self, lane: DataFrame, same_label: bool) -> DataFrame:
         """Each `stripe` and `block` that a lane's windows must read, from the zone maps alone."""
@@ -243,37 +252,32 @@ class BlockIndex:
         """For each `anchor` and `window`, the `rank`, `id` and `score` of its `k` best rows.
 
         `windows` is a stored table like that of `anchors`, with any `floors` and `ceilings`. Lanes
-        go one after another, so the shuffle files of only one are on disk at a time.
+        go one after another, so only one is in memory at a time.
         """
         lanes = (windows.where(F.col("lane") == number) for number in range(self._lanes))
-        found = (store(self._search_lane(lane, k, same_label), "found") for lane in lanes)
-        return reduce(DataFrame.union, found)
+        return reduce(DataFrame.union, (self._search_lane(lane, k, same_label) for lane in lanes))
 
     def _search_lane(self, lane: DataFrame, k: int, same_label: bool) -> DataFrame:
-        grid = self._grid
-
-        def best_of(stripe: pa.Table, windows: pa.Table) -> pa.Table:
-            blocks, maps = list(_blocks(stripe, grid)), _Zones.of(stripe, grid)
-            found = (some.best(blocks, maps, k, same_label) for some in _Windows.of(windows, grid))
-            return pa.concat_tables(found)
-
-        chosen, seen = materialize_measuring(
-            self.choose(lane, same_label), "chosen", stripes=F.collect_set("stripe")
-        )
-        stripes = seen.get("stripes", [])
-        read = self.blocks.where(F.col("stripe").isin(stripes))
-        visits = lane.withColumn("stripe", F.explode(F.lit(stripes).cast("array<bigint>")))
-        tasks = max(len(stripes), 1)
+        grid, stripe_blocks = self._grid, self._stripe_blocks
+        shared = lane.sparkSession.sparkContext.broadcast(lane.toArrow())
+
+        def best_of(batches: Batches) -> Iterator[Sequence]:
+            tops = [(some, _Best(len(some.owner), k)) for some in _Windows.of(shared.value, grid)]
+            for stripe in _slices(batches, stripe_blocks):
+                blocks, maps = list(_blocks(stripe, grid)), _Zones.of(stripe, grid)
+                for some, top in tops:
+                    some.read(blocks, maps, top, same_label)
+            return (some.listed(top) for some, top in tops)
+
+        (stripes,) = self.choose(lane, same_label).agg(F.collect_set("stripe")).first()
+        read = self.blocks.where(F.col("stripe").isin(stripes)).drop("is_anchor")
+        found = map_batches(read, best_of, "anchor bigint, window int, id bigint, score bigint")
         in_order = Window.partitionBy("anchor", "window").orderBy(F.desc("score"), "id")
-        return (
-            read.join(chosen, ["stripe", "block"], "left_semi")
-            .repartition(tasks, "stripe")
-            .groupBy("stripe")
-            .cogroup(visits.repartition(tasks, "stripe").groupBy("stripe"))
-            .applyInArrow(best_of, "anchor bigint, window int, id bigint, score bigint")
-            .withColumn("rank", F.row_number().over(in_order))
-            .where(F.col("rank") <= k)
-        )
+        ranked = found.withColumn("rank", F.row_number().over(in_order))
+        try:
+            return store(ranked.where(F.col("rank") <= k), "found")
+        finally:
+            shared.destroy()
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -348,22 +352,41 @@ class _Windows(NamedTuple):
         ceilings = self.ceilings[:, None]
         return np.where(may_fit & (lower <= ceilings), np.minimum(upper, ceilings), _NO_SCORE)
 
-    def best(self, blocks: Sequence[_Rows], zones: _Zones, k: int, same_label: bool) -> pa.Table:
-        """Each window's `k` best rows. Once it has that many, its floor rises to the last one."""
+    def read(self, blocks: Sequence[_Rows], zones: _Zones, top: _Best, same_label: bool) -> None:
+        """Offers each window the rows that fit it. Once it is full, its last row is its floor."""
         possible = self.best_possible(zones, same_label)
-        top = _Best(len(self.owner), k)
         for number in np.argsort(possible.max(0))[::-1]:
             floors = np.maximum(self.floors, top.scores[:, -1])
-            live = np.flatnonzero(possible[:, number] >= floors)
-            readers, owner = np.unique(self.owner[live], return_inverse=True)
-            scores = _scores(self.anchors.take(readers), blocks[number], same_label)[owner]
-            hits = np.where((scores >= floors[live, None]) & (scores <= self.ceilings[live, None]))
-            top.offer(live[hits[0]], scores[hits], blocks[number].ids[hits[1]])
+            if len(live := np.flatnonzero(possible[:, number] >= floors)):
+                top.offer(*self._hits(blocks[number], live, floors, same_label))
+
+    def _hits(self, block: _Rows, live: np.ndarray, floors: np.ndarray, same_label: bool) -> tuple:
+        """The window, score and id of each row that fits one of the `live` windows.
+
+        Few scores lie in the range that spans an anchor's windows, and only those meet each one.
+        """
+        readers, first, counts = np.unique(self.owner[live], return_index=True, return_counts=True)
+        anchors = self.anchors.take(readers)
+        products = anchors.vectors @ block.vectors.T
+        least = np.minimum.reduceat(floors[live], first).astype(products.dtype)[:, None]
+        most = np.maximum.reduceat(self.ceilings[live], first).astype(products.dtype)[:, None]
+        spanned = np.flatnonzero((products >= least) & (products <= most))
+        reader, row = np.divmod(spanned, len(block.ids))
+        fits = (anchors.labels[reader] == block.labels[row]) == same_label
+        fits &= anchors.ids[reader] != block.ids[row]
+        reader, row = reader[fits], row[fits]
+
+        window = live[ranges(first[reader], counts[reader])]
+        scores = np.repeat(products[reader, row].astype(np.int64), counts[reader])
+        is_hit = (scores >= floors[window]) & (scores <= self.ceilings[window])
+        return window[is_hit], scores[is_hit], np.repeat(block.ids[row], counts[reader])[is_hit]
+
+    def listed(self, top: _Best) -> Sequence[np.ndarray]:
+        """The anchor, window, id and score of every row that the windows hold."""
         window, _ = held = np.nonzero(top.scores != _NO_SCORE)
         owner = self.owner[window]
         nth = (window - np.searchsorted(self.owner, owner)).astype(np.int32)
-        found = [self.keys[owner], nth, top.ids[held], top.scores[held]]
-        return pa.table(found, ["anchor", "window", "id", "score"])
+        return self.keys[owner], nth, top.ids[held], top.scores[held]
 
 
 class _Best:

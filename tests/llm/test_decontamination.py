@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
+from hashlib import sha256
 from math import ceil
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows, records
 from tests.llm.conftest import ODD_TEXTS, by_id, prose
 from wardbook.llm import queries, queries_sql
 from wardbook.llm.cluster import FREE_SHUFFLE_FILES
@@ -77,6 +79,26 @@ def test_the_query_equals_its_sql(spark, small):
     assert_matches_sql(overlap, queries_sql.BENCHMARK_OVERLAP, small)
 
 
+def test_the_query_equals_plain_python(spark, small):
+    holders, expected = defaultdict(set), []
+    for item in records(spark.read.parquet(f"{small}/benchmark.parquet")):
+        if words := words_of(item["text"]):
+            for start in range(max(len(words) - 9, 1)):
+                holders[tuple(words[start : start + 10])].add(str(item["item_id"]))
+    widths = set(map(len, holders))
+    for doc in records(spark.read.parquet(f"{small}/documents.parquet")):
+        words, hit, ids = words_of(doc["text"]), set(), set()
+        for width in widths:
+            for start in range(len(words) - width + 1):
+                if items := holders.get(tuple(words[start : start + width])):
+                    hit.update(range(start, start + width))
+                    ids |= items
+        digest = sha256(",".join(sorted(ids)).encode()).hexdigest()
+        expected.append((doc["doc_id"], len(words), len(hit), len(ids), digest, bool(hit)))
+    assert any(row[-1] for row in expected)
+    assert_rows(queries.benchmark_overlap(spark, small), expected)
+
+
 def test_no_item_is_lost_where_the_session_frees_shuffle_files_early(frame, documents, configure):
     configure(FREE_SHUFFLE_FILES)
     items = frame("item_id bigint, text string", [(1, "two words"), (2, "three more words")])

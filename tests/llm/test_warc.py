@@ -93,6 +93,19 @@ def test_the_query_equals_its_sql(spark, small):
     assert_matches_sql(queries.archived_pages(spark, small), queries_sql.ARCHIVED_PAGES, small)
 
 
+def test_the_query_equals_plain_python_where_pages_repeat(spark, small, tmp_path):
+    given = spark.read.parquet(f"{small}/pages.parquet")
+    pages = given.union(given.withColumn("page_id", -1 - given.page_id).where("page_id % 2 = 0"))
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    payloads = sorted((row["page_id"], (row["html"] or "").encode()) for row in records(pages))
+    last, expected = {payload: page for page, payload in payloads if len(payload) >= 1000}, []
+    for page, payload in payloads:
+        kind = ("response", None) if last.get(payload, page) == page else ("revisit", last[payload])
+        expected.append((page, len(payload), sha1(payload).hexdigest(), *kind))
+    assert any("revisit" in row for row in expected)
+    assert_rows(queries.archived_pages(spark, str(tmp_path)), expected)
+
+
 def test_the_tasks_follow_the_input_and_the_range_size(frame, tmp_path):
     pages = frame(PAGES, [(i, "u", f"{i:500}") for i in range(4000)])
     manifest = records(write_warc(pages, str(tmp_path), range_bytes=50_000))

@@ -6,9 +6,11 @@ import re
 import textwrap
 from hashlib import sha256
 
+import pytest
+
 from tests.compare import assert_rows
 from tests.llm.conftest import DOCUMENTS, ODD_TEXTS, by_id, prose
-from wardbook.llm import queries
+from wardbook.llm import licenses, queries
 from wardbook.llm.license_texts import ALL_RIGHTS_RESERVED, FULL_TEXTS, MIT, known_wordings
 from wardbook.llm.licenses import read_licenses, scan_licenses
 
@@ -74,6 +76,31 @@ def test_notices_are_found_as_whole_lines_or_paragraphs(documents):
     assert (found[0]["license"], found[1]["licenses"]) == (None, [])
 
 
+def test_a_licence_of_many_lines_is_found_inside_a_longer_text(documents):
+    before, after = prose(1, 20_000).replace("ka ", "\n"), prose(2, 50)
+    commented = textwrap.indent("Copyright 2020 Nobody\n" + textwrap.fill(MIT, 17), " * ")
+    mozilla = max((text for name, text in known_wordings() if name == "MPL-1.1"), key=len)
+    cases = [
+        (["MIT"], f"{before}\n{MIT}\n{after}"),
+        (["MIT"], f"/*\n{commented}\n */\n{after}"),
+        (["BSD-3-Clause", "MIT"], f"{MIT}\n{FULL_TEXTS['BSD-3-Clause']}"),
+        (["MPL-1.1"], f"{after}\n{mozilla}\n{after}"),
+        ([], f"{before}\n{MIT.replace('free of charge', 'free of change')}\n{after}"),
+        ([], f"{before}\n{MIT.replace('LIABLE', 'VIABLE')}\n{after}"),
+        ([], f"{before}\n{MIT.strip()} Except on Sundays.\n{after}"),
+    ]
+    found = scan_licenses(documents([text for _, text in cases]))
+    for i, row in by_id(found).items():
+        assert (row["license"], row["licenses"]) == (None, cases[i][0])
+
+
+def test_a_catalogue_too_large_to_broadcast_is_joined_without_passages(documents, monkeypatch):
+    monkeypatch.setattr(licenses, "MOST_BROADCAST_DIGESTS", 5)
+    with pytest.raises(ValueError, match="passage_bytes"):
+        scan_licenses(documents([MIT]))
+    assert by_id(scan_licenses(documents([MIT]), passage_bytes=None))[0]["license"] == "MIT"
+
+
 def test_odd_texts_have_a_digest_and_no_licence(documents):
     for i, row in by_id(scan_licenses(documents(ODD_TEXTS))).items():
         canonical = "".join(filter(str.isalnum, (ODD_TEXTS[i] or "").lower()))

@@ -3,16 +3,20 @@
 Texts are made canonical along the lines of the SPDX matching guidelines, hashed, and joined to the
 digests of known licences. A text matches only as a whole, so a changed licence is never mistaken
 for the original.
+
+Inside a longer text, a licence may take any number of lines. Where a line opens as a known licence
+does, and another ends just that licence's length later, the *passage* between them is hashed too.
 """
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.llm.arrays import let
+from wardbook.llm.arrays import count_below, let, running
 from wardbook.llm.cluster import column, store
 from wardbook.llm.license_texts import known_wordings
 from wardbook.sources.frames import report_frame
@@ -43,6 +47,8 @@ EQUIVALENT_SPELLINGS = {
 # A row of the catalogue takes about 150 bytes in a hash table, so this is some 30 MB.
 MOST_BROADCAST_DIGESTS = 200_000
 
+_OPENING_BYTES = 32
+
 # The words with which a licence goes on after a copyright statement, perhaps on the same line.
 OPENINGS = ("all", "distributed", "everyone", "licen[cs]ed", "permission", "redistribution", "this")
 
@@ -108,37 +114,51 @@ def scan_licenses(
     catalogue: DataFrame | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
+    passage_bytes: int | None = 200,
 ) -> DataFrame:
     """One row per input row, saying which licences of the `catalogue` its text is or holds.
 
     - `doc_id`, and `digest`: the SHA-256 of the entire canonical text;
     - `license`: the licence that the entire text is, else null;
-    - `licenses`: sorted, all that the entire text, an entire paragraph or an entire line is.
+    - `licenses`: sorted, all that the entire text, an entire paragraph or an entire line is. A
+      wording of at least `passage_bytes` canonical bytes may also be any run of entire lines.
 
     A null text is empty, and an empty one matches nothing. Null and repeated ids are kept as they
     are. The catalogue has `license` and `text`; of licences with the same wording, the first by
     name counts. It is broadcast up to `MOST_BROADCAST_DIGESTS` wordings, and shuffled beyond. Texts
     are never shuffled, and are read whole, in about ten times their size of memory. Other columns
     are ignored, whatever their names, and an empty table gives an empty one.
+
+    Every task needs the opening and length of each such long wording. More than
+    `MOST_BROADCAST_DIGESTS` of those raise `ValueError`, unless `passage_bytes` is None.
     """
     catalogue = known_licenses(docs.sparkSession) if catalogue is None else catalogue
     known = catalogue.select("license", F.explode(canonical_forms(F.col("text"))).alias("form"))
-    known = known.select("license", _digest(F.col("form")).alias("part"))
-    known = known.dropna().where(F.col("part") != _digest(F.lit(""))).groupBy("part")
+    flat = _flat(F.col("form"))
+    shape = {"part": _digest(F.col("form")), "opening": _opening(flat, 0), "length": F.length(flat)}
+    known = known.withColumns(shape).dropna().where(F.col("length") > 0).groupBy(*shape)
     known = store(known.agg(F.min("license").alias("license")), "licenses")
+    lengths = {} if passage_bytes is None else _lengths_by_opening(known, passage_bytes)
+    known = known.select("part", "license")
     if known.count() <= MOST_BROADCAST_DIGESTS:
         known = F.broadcast(known)
 
     forms, text = canonical_forms(column(text_column)).alias("forms"), F.col("forms")[0]
     smaller = F.concat(F.split(text, "\n\n+"), F.split(text, "\n"))
-    pieces = F.posexplode(F.concat("forms", F.array_remove(smaller, text))).alias("place", "piece")
+    passages = F.flatten(F.transform("forms", lambda form: _passage_digests(form, lengths)))
+    pieces = F.posexplode(F.concat("forms", "passages", F.array_remove(smaller, text)))
     parts = (
         docs.select(column(id_column).alias("doc_id"), forms)
-        .withColumns({"digest": _digest(text), "wholes": F.size("forms")})
-        .select("doc_id", "digest", "wholes", pieces)
+        .withColumns({"digest": _digest(text), "wholes": F.size("forms"), "passages": passages})
+        .withColumn("last_passage", F.col("wholes") + F.size("passages") - 1)
+        .select("doc_id", "digest", "wholes", "last_passage", pieces.alias("place", "piece"))
     )
     is_first = F.col("place") == 0
-    part = F.when(is_first, F.col("digest")).otherwise(_digest(F.col("piece")))
+    part = (
+        F.when(is_first, F.col("digest"))
+        .when(F.col("place").between(F.col("wholes"), F.col("last_passage")), F.col("piece"))
+        .otherwise(_digest(F.col("piece")))
+    )
     found = parts.withColumn("part", part).drop("piece").join(known, "part", "left")
 
     per_text = found.where(is_first | F.col("license").isNotNull()).groupBy("doc_id", "digest")
@@ -150,5 +170,39 @@ def scan_licenses(
     return scanned.withColumn("rows", F.explode(F.sequence(F.lit(1), "rows"))).drop("rows")
 
 
+def _lengths_by_opening(known: DataFrame, least: int) -> dict[int, list[int]]:
+    long = known.where(F.col("length") >= max(least, _OPENING_BYTES)).select("opening", "length")
+    if long.distinct().count() > MOST_BROADCAST_DIGESTS:
+        raise ValueError("the catalogue has too many long wordings; pass passage_bytes=None")
+    return dict(long.groupBy("opening").agg(F.collect_set("length")).collect())
+
+
+def _passage_digests(form: Column, lengths: dict[int, list[int]]) -> Column:
+    """The digests of all runs of lines with one of these openings and one of its lengths."""
+    table = F.from_json(F.lit(json.dumps(lengths)), "map<string, array<int>>")
+
+    def digests(flat: Column, ends: Column) -> Column:
+        def starting_at(start: Column) -> Column:
+            def ends_a_line(size: Column) -> Column:
+                return F.get(ends, count_below(ends, start + size)) == start + size
+
+            sizes = F.filter(table[_opening(flat, start).cast("string")], ends_a_line)
+            return F.transform(sizes, lambda size: F.sha2(F.substring(flat, start + 1, size), 256))
+
+        starts = F.filter(F.array_prepend(ends, 0), lambda at: _opening(flat, at).isin(*lengths))
+        return F.flatten(F.transform(F.array_distinct(starts), starting_at))
+
+    ends = running(F.transform(F.split(form, "\n"), lambda line: F.octet_length(line)))
+    return let(_flat(form), lambda flat: let(ends, lambda places: digests(flat, places)))
+
+
+def _flat(lines: Column) -> Column:
+    return F.replace(lines, F.lit("\n")).cast("binary")
+
+
+def _opening(flat: Column, start: Column | int) -> Column:
+    return F.xxhash64(F.substring(flat, start + 1, _OPENING_BYTES))
+
+
 def _digest(lines: Column) -> Column:
-    return F.sha2(F.replace(lines, F.lit("\n")), 256)
+    return F.sha2(_flat(lines), 256)

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_rows, records
-from wardbook.llm import queries
+from tests.meters import shuffled_by
+from wardbook.llm import neighbours, queries
 from wardbook.llm.neighbours import ProjectionForest, VectorIndex
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -43,19 +44,39 @@ def vectors_of(kind: str) -> np.ndarray:
     return noise
 
 
-def check_recall(frame, kind) -> None:
+def check_recall(frame, kind, depth) -> None:
     vectors = vectors_of(kind)
     table = frame(VECTORS, list(enumerate(vectors.tolist())))
-    index = VectorIndex(table, leaf_rows=64, sample_rows=1000, tile_rows=100)
+    index = VectorIndex(table, leaf_rows=64, sample_rows=1000, tile_rows=100, bough_depth=depth)
     found = index.search(table.where("vec_id % 10 = 0"), k=10, tuning_queries=100)
     assert recall(found, vectors, 10, 10) >= 0.9
 
 
 @pytest.mark.parametrize("kind", ["clustered", "uneven norms", "a third are copies"])
-def test_recall_reaches_nine_tenths(frame, kind, side_by_side):
+@pytest.mark.parametrize("depth", [3, 7])
+def test_recall_reaches_nine_tenths(frame, kind, depth, side_by_side):
     side_by_side(partial(check_recall, frame))
 
 
+def test_shuffles_grow_with_neither_trees_nor_leaves(spark, frame, monkeypatch):
+    monkeypatch.setattr(neighbours, "_FIRST_WALK", 64)
+    vectors, found = np.random.default_rng(0).normal(size=(8000, 64)), []
+    table = frame(VECTORS, list(enumerate(vectors.tolist())))
+    index = VectorIndex(table, leaf_rows=32, bough_depth=6)
+    asking = table.where("vec_id % 20 = 0")
+    assert shuffled_by(spark, lambda: found.append(index.search(asking))) < 2 * vectors.nbytes
+    assert recall(found[0], vectors, 20, 20) >= 0.9
+
+
+def test_all_leaves_of_a_row_lie_in_one_bough():
+    vectors = vectors_of("a third are copies")
+    largest = np.linalg.norm(vectors, axis=1).max()
+    forest = ProjectionForest(vectors, largest, trees=4, depth=6, seed=0, bough_depth=3)
+    boughs, leaves = forest.locate(forest.leaves_of(vectors))
+    assert (boughs == boughs[:, :1]).all() and len(np.unique(boughs)) == 8
+    assert (leaves // 8 == np.arange(4)).all() and (leaves % 8 != leaves[:, :1]).any()
+
+
 def test_the_query_reaches_nine_tenths(spark, large):
     rows = records(spark.read.parquet(f"{large}/embeddings.parquet").orderBy("vec_id"))
     vectors = np.array([row["embedding"] for row in rows])

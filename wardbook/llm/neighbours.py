@@ -1,8 +1,10 @@
 """Approximate nearest neighbours by inner product, from a forest of random-projection trees.
 
 The forest is fitted on a bounded sample and broadcast, and every row is filed under one leaf of
-each tree. A query draws leaves from a priority queue that all trees share. Rows and queries then
-meet by leaf, where the exact products are computed, and each query's best rows are merged.
+each tree. The trees make their first cuts alike, so all leaves of a row lie in one *bough*, and the
+row is shuffled once however many trees there are. A query draws leaves from a priority queue that
+all trees share, and visits each of their boughs once, with one bit for every leaf. There the exact
+products with the rows of those leaves are computed, and then each query's best rows are merged.
 
 How many leaves a query needs depends on the data, so it is measured: some of the queries are
 answered by brute force, and all get as many leaves as those need to reach the recall asked for.
@@ -10,11 +12,11 @@ answered by brute force, and all get as many leaves as those need to reach the r
 
 from __future__ import annotations
 
-import heapq
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
-from itertools import islice
+from heapq import heappop, heappush
+from itertools import groupby, islice, pairwise
 from math import ceil
 
 import numpy as np
@@ -23,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.llm.buffers import group_offsets, offsets_of, portions, ranges, whole_groups
+from wardbook.llm.buffers import binary_array, flat_bytes, group_offsets, offsets_of, owners, ranges
 from wardbook.llm.cluster import (
     Batches,
     add_columns,
@@ -35,10 +37,15 @@ from wardbook.llm.cluster import (
     tiles_of_row,
     unit_hash,
 )
+from wardbook.sources.scratch import scratch_scope
 
 _WIDENING = 4
-_PRODUCTS_AT_ONCE = _FINDS_AT_ONCE = 2**20
+_FIRST_WALK = 2**12
+_PRODUCTS_AT_ONCE = 2**17
+_FINDS_AT_ONCE = 2**20
+_TILE_VALUES = 2**23
 _SHORTLISTS = "query_id bigint, ids array<bigint>, scores array<double>"
+_VISITS = "visits array<struct<bough: bigint, wanted: binary>>"
 
 _SAMPLES_PER_CUT = 16
 
@@ -52,8 +59,9 @@ class VectorIndex:
     whatever their names, and an empty table answers no query.
 
     The trees are fitted on at most `sample_rows` vectors, and are as deep as it takes for leaves
-    of `leaf_rows` rows, however many rows there are. A larger leaf is searched whole, in tiles of
-    about `tile_rows` rows by `tile_rows` queries.
+    of `leaf_rows` rows, however many rows there are. They differ in their last `bough_depth`
+    levels. A bough of any size is searched whole, in tiles of up to about `tile_rows` rows by
+    `tile_rows` queries.
     """
 
     def __init__(
@@ -64,25 +72,30 @@ class VectorIndex:
         trees: int = 8,
         leaf_rows: int = 512,
         sample_rows: int = 2**15,
-        tile_rows: int = 1024,
+        tile_rows: int = 2**17,
         seed: int = 0,
+        bough_depth: int = 7,
     ):
-        self._columns, self._tile_rows, self._seed = (id_column, vector_column), tile_rows, seed
+        self._columns, self._seed = (id_column, vector_column), seed
         self._context = vectors.sparkSession.sparkContext
         rows = _usable(vectors, *self._columns)
         squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
         measures = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(F.sqrt(squares))).first()
         count, self._dimension, largest_norm = measures[0], measures[1] or 1, measures[2]
 
+        # A task holds a tile's rows, so they are fewer where they are long or cores would be idle.
+        share = max(ceil(count / self._context.defaultParallelism), leaf_rows)
+        self._tile = min(tile_rows, share, ceil(_TILE_VALUES / self._dimension)), tile_rows
+
         sample = _matrix(_sample(rows, count, sample_rows, seed)["vector"], self._dimension)
         depth = max(ceil(count / leaf_rows) - 1, 0).bit_length()
-        self._forest = ProjectionForest(sample, largest_norm, trees, depth, seed)
+        self._forest = ProjectionForest(sample, largest_norm, trees, depth, seed, bough_depth)
         self._shared_forest = self._context.broadcast(self._forest)
 
         file = partial(_file, self._shared_forest)
-        filed = add_columns(rows, file, [F.col("vector")], "leaves array<bigint>")
+        filed = add_columns(rows, file, [F.col("vector")], "bough bigint, leaves array<bigint>")
         self._rows = store(filed, "vectors")
-        self._leaf_sizes = store(_by_leaf(self._rows).groupBy("leaf").count(), "leaves")
+        self._bough_sizes = store(self._rows.groupBy("bough").count(), "boughs")
 
     def search(
         self, queries: DataFrame, k: int = 20, recall: float = 0.95, tuning_queries: int = 200
@@ -97,7 +110,7 @@ class VectorIndex:
         tuning = _sample(queries, queries.count(), tuning_queries, self._seed)
         leaves, answers = self._leaves_needed(tuning, k, recall), []
         while True:
-            found = store(self._search_leaves(queries, leaves, k), "neighbours")
+            found = self._search_leaves(queries, leaves, k)
             filled = found.where(F.col("rank") == k).select("query_id")
             queries = store(queries.join(filled.toDF("id"), "id", "left_anti"), "queries")
             if leaves >= self._forest.leaf_count or queries.isEmpty():
@@ -107,50 +120,58 @@ class VectorIndex:
             leaves *= _WIDENING
 
     def _search_leaves(self, queries: DataFrame, leaves: int, k: int) -> DataFrame:
-        """Each query's best `k` rows in the first `leaves` leaves of its queue."""
+        """Stores each query's best `k` rows in the first `leaves` leaves of its queue."""
         probe = partial(_probe, self._shared_forest, leaves=leaves)
-        probes = add_columns(queries, probe, [F.col("vector")], "leaves array<bigint>", 2**16)
-        tiles = self._tiles(_by_leaf(store(probes, "probes")))
-        rerank = partial(_rerank_tiles, dimension=self._dimension, k=k)
-        return _merged(map_batches(tiles, rerank, _SHORTLISTS), k)
-
-    def _tiles(self, probes: DataFrame) -> DataFrame:
-        """The rows and the queries of every probed leaf, sorted into its tiles."""
-        demand = probes.groupBy("leaf").agg(F.count("*").alias("queries"))
-        grids = store(demand.join(self._leaf_sizes, "leaf"), "grids")
-        shape = [F.ceil(F.col(side) / self._tile_rows) for side in ("count", "queries")]
+        rerank = partial(_rerank_tiles, forest=self._shared_forest, k=k)
+        # Walking the queue costs far more than reading a query, so file sizes say little about it.
+        tasks = max(self._context.defaultParallelism, queries.count() * leaves // 2**24)
+        portion = ceil(_FINDS_AT_ONCE / leaves) * self._dimension
+        probes = queries.repartition(tasks, "id", "vector")
+        probes = add_columns(probes, probe, [F.col("vector")], _VISITS, portion)
+        with scratch_scope(queries.sparkSession):
+            tiles = self._tiles(store(probes, "probes").select("id", "vector", F.inline("visits")))
+            best = _merged(map_batches(tiles, rerank, _SHORTLISTS), k)
+            return store(best, "neighbours", lasting=True)
+
+    def _tiles(self, visits: DataFrame) -> DataFrame:
+        """The tiles of every visited bough, each with its rows first and then its queries."""
+        demand = visits.groupBy("bough").agg(F.count("*").alias("queries"))
+        grids = store(demand.join(self._bough_sizes, "bough"), "grids")
+        shape = [F.ceil(F.col(side) / most) for side, most in zip(("count", "queries"), self._tile)]
 
         def dealt(side: DataFrame, tiles_of: Callable, is_query: bool) -> DataFrame:
             sized = grids.withColumn("size", F.col("queries" if is_query else "count"))
             tile = F.explode(tiles_of("id", *shape)).alias("tile")
-            columns = "leaf", tile, F.lit(is_query).alias("is_query"), "id", "vector"
-            return join_groups(side, sized, "leaf", ["id"]).select(*columns)
+            columns = *side.columns, tile, F.lit(is_query).alias("is_query")
+            return join_groups(side, sized, "bough", ["id"]).select(*columns)
 
-        rows = dealt(_by_leaf(self._rows), tiles_of_row, False)
-        both = rows.union(dealt(probes, tiles_of_column, True))
-        return both.repartition("leaf", "tile").sortWithinPartitions("leaf", "tile")
+        rows, queries = dealt(self._rows, tiles_of_row, False), dealt(visits, tiles_of_column, True)
+        both = rows.unionByName(queries, allowMissingColumns=True)
+        # Tiles are few and costly, so they are dealt in turn, where a hash would put some together.
+        tasks = (grids.agg(F.sum(shape[0] * shape[1])).first()[0] or 0) | 1
+        turn = (F.col("tile") * self._forest.bough_count + F.col("bough")) % tasks
+        spread = both.repartitionById(tasks, turn.cast("int"))
+        return spread.sortWithinPartitions("bough", "tile", "is_query")
 
     def _leaves_needed(self, queries: pa.RecordBatch, k: int, recall: float) -> int:
         """The fewest leaves per query that hold the share `recall` of these queries' true best."""
-        shared, dimension = self._context.broadcast(queries), self._dimension
-
-        def compare(batches: Batches) -> Iterator[Sequence]:
-            return _shortlists(((shared.value, rows) for rows in batches), dimension, k)
-
-        best = _merged(map_batches(self._rows.drop("leaves"), compare, _SHORTLISTS), k)
+        shared, forest = self._context.broadcast(queries), self._shared_forest
+        compare = partial(_compare_all, queries=shared, dimension=self._dimension, k=k)
+        best = _merged(map_batches(self._rows.select("id", "vector"), compare, _SHORTLISTS), k)
         wanted = F.broadcast(best.select("query_id", F.col("vec_id").alias("id")))
         filed = self._rows.join(wanted, "id").groupBy("query_id", "id")
         filed = filed.agg(F.min("leaves").alias("leaves"))
-        homes = dict(filed.groupBy("query_id").agg(F.collect_list("leaves")).collect())
-
-        vectors = zip(queries["id"].to_pylist(), _matrix(queries["vector"], dimension))
-        searches = [(vector, homes[query]) for query, vector in vectors if query in homes]
-        missing, leaves = recall * sum(len(rows) for _, rows in searches), 0
-        for gains in zip(*(_gains(self._forest, *search) for search in searches)):
-            missing, leaves = missing - sum(gains), leaves + 1
-            if missing <= 0:
-                break
-        return max(leaves, self._forest.trees)
+        homes = filed.groupBy("query_id").agg(F.collect_list("leaves").alias("homes"))
+        homes = store(homes.repartition(self._context.defaultParallelism, "query_id"), "homes")
+
+        limit = _FIRST_WALK
+        while True:
+            walk = partial(_steps_to_homes, queries=shared, forest=forest, limit=limit)
+            steps = sorted(row.steps for row in map_batches(homes, walk, "steps bigint").collect())
+            needed = max([self._forest.trees, *steps[: ceil(recall * len(steps))]])
+            if needed <= limit:
+                return needed
+            limit *= _WIDENING
 
 
 def _usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -172,10 +193,6 @@ def _sample(rows: DataFrame, count: int, size: int, seed: int) -> pa.RecordBatch
     return pa.record_batch([values.combine_chunks() for values in table.columns], table.schema)
 
 
-def _by_leaf(rows: DataFrame) -> DataFrame:
-    return rows.select("id", "vector", F.explode("leaves").alias("leaf"))
-
-
 def _matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
     """The vectors as rows. A query's components beyond `dimension` could only meet zeros."""
     lengths = vectors.value_lengths().to_numpy()
@@ -188,73 +205,150 @@ def _matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
 
 
 def _file(forest: Broadcast[ProjectionForest], vectors: pa.Array) -> Sequence:
-    leaves = forest.value.leaves_of(_matrix(vectors, forest.value.dimension)).ravel()
-    return [pa.ListArray.from_arrays(np.arange(0, len(leaves) + 1, forest.value.trees), leaves)]
-
-
-def _probe(forest: Broadcast[ProjectionForest], vectors: pa.Array, leaves: int) -> Sequence:
-    queries = _matrix(vectors, forest.value.dimension)
-    return [[list(islice(forest.value.leaves_near(query), leaves)) for query in queries]]
-
+    leaves = forest.value.leaves_of(_matrix(vectors, forest.value.dimension))
+    borders = np.arange(0, leaves.size + 1, forest.value.trees)
+    return forest.value.locate(leaves[:, 0])[0], pa.ListArray.from_arrays(borders, leaves.ravel())
+
+
+def _probe(shared: Broadcast[ProjectionForest], vectors: pa.Array, leaves: int) -> Sequence:
+    """Each query's visits: the boughs of its first `leaves` leaves, with those as a set of bits."""
+    forest = shared.value
+    queues = map(forest.leaves_near, _matrix(vectors, forest.dimension))
+    drawn = np.array([list(islice(queue, leaves)) for queue in queues])
+    boughs, bits = forest.locate(drawn)
+    order = np.argsort(boughs)
+    boughs, bits = (np.take_along_axis(values, order, 1).ravel() for values in (boughs, bits))
+    visits = group_offsets(np.arange(drawn.size) // drawn.shape[1], boughs)
+
+    wanted = np.zeros((len(visits) - 1, ceil(forest.bough_leaves / 8)), np.uint8)
+    np.bitwise_or.at(wanted, (owners(visits), bits // 8), (1 << bits % 8).astype(np.uint8))
+    sets = binary_array(wanted.ravel(), np.arange(len(visits)) * wanted.shape[1]).cast(pa.binary())
+    each = pa.StructArray.from_arrays([boughs[visits[:-1]], sets], ["bough", "wanted"])
+    borders = np.searchsorted(visits, np.arange(len(drawn) + 1) * drawn.shape[1])
+    return [pa.ListArray.from_arrays(borders, each)]
+
+
+def _steps_to_homes(
+    batches: Batches, queries: Broadcast, forest: Broadcast[ProjectionForest], limit: int
+) -> Iterator[Sequence]:
+    """How many leaves a query draws until it meets each of its best rows; at most `limit + 1`."""
+    matrix = _matrix(queries.value["vector"], forest.value.dimension)
+    vectors = dict(zip(queries.value["id"].to_pylist(), matrix))
+    for query in (row for batch in batches for row in batch.to_pylist()):
+        residents, steps = defaultdict(list), {}
+        for row, leaves in enumerate(query["homes"]):
+            for leaf in leaves:
+                residents[leaf].append(row)
+        queue = forest.value.leaves_near(vectors[query["query_id"]])
+        for step, leaf in enumerate(islice(queue, limit), 1):
+            for row in residents.get(leaf, ()):
+                steps.setdefault(row, step)
+            if len(steps) == len(query["homes"]):
+                break
+        yield [[steps.get(row, limit + 1) for row in range(len(query["homes"]))]]
 
-def _gains(forest: ProjectionForest, query: np.ndarray, homes: list[list[int]]) -> Iterator[int]:
-    """For each leaf in the query's queue, how many of the rows with these `homes` it adds."""
-    residents, seen = defaultdict(set), set()
-    for row, leaves in enumerate(homes):
-        for leaf in leaves:
-            residents[leaf].add(row)
-    for leaf in forest.leaves_near(query):
-        new = residents.get(leaf, set()) - seen
-        seen |= new
-        yield len(new)
 
+def _compare_all(
+    batches: Batches, queries: Broadcast, dimension: int, k: int
+) -> Iterator[Sequence]:
+    ranking = _Ranking(queries.value, dimension, k)
+    for rows in filter(len, batches):
+        everyone = np.arange(len(queries.value))
+        ranking.offer(everyone, rows["id"].to_numpy(), _matrix(rows["vector"], dimension))
+    yield ranking.shortlists()
 
-def _rerank_tiles(batches: Batches, dimension: int, k: int) -> Iterator[Sequence]:
-    def sides(tile: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-        is_query = tile["is_query"].to_numpy(zero_copy_only=False)
-        return tile.filter(is_query), tile.filter(~is_query)
 
-    return _shortlists(map(sides, whole_groups(batches, ["leaf", "tile"], 1)), dimension, k)
+def _rerank_tiles(
+    batches: Batches, forest: Broadcast[ProjectionForest], k: int
+) -> Iterator[Sequence]:
+    """Holds the rows of one tile at a time, and streams its queries past them."""
 
+    def sides() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            keys = (np.array(batch[name]) for name in ("bough", "tile", "is_query"))
+            yield from (batch[start:stop] for start, stop in pairwise(group_offsets(*keys)))
+
+    for _, parts in groupby(sides(), lambda part: (part["bough"][0], part["tile"][0])):
+        tile = None
+        for is_query, side in groupby(parts, lambda part: part["is_query"][0].as_py()):
+            if not is_query:
+                tile = _Tile(side, forest.value)
+            elif tile:
+                yield from (tile.search(queries, k) for queries in side)
+
+
+class _Tile:
+    """Some rows of one bough, and which of them lie in each of its leaves."""
+
+    def __init__(self, parts: Iterable[pa.RecordBatch], forest: ProjectionForest):
+        rows = pa.concat_batches(list(parts))
+        self._ids, self._vectors = rows["id"].to_numpy(), _matrix(rows["vector"], forest.dimension)
+        _, bits = forest.locate(rows["leaves"].flatten().to_numpy())
+        order = np.argsort(bits, kind="stable")
+        leaves = np.split(order, group_offsets(bits[order])[1:-1])
+        self._members = {int(bits[leaf[0]]): leaf // forest.trees for leaf in leaves}
+
+    def search(self, queries: pa.RecordBatch, k: int) -> Sequence:
+        """The shortlist of each query, from the leaves that it has `wanted`."""
+        ranking = _Ranking(queries, self._vectors.shape[1], k)
+        wanted = flat_bytes(queries["wanted"])[0].reshape(len(queries), -1).T.copy()
+        for bit, members in self._members.items():
+            if len(askers := np.flatnonzero(wanted[bit // 8] & 1 << bit % 8)):
+                ranking.offer(askers, self._ids[members], self._vectors[members])
+        return ranking.shortlists()
+
+
+class _Ranking:
+    """The best `k` different ids that each of some queries has been offered.
+
+    A query's *floor* is a score that `k` of them reach, so rows below it are passed over. A matrix
+    product rounds differently from place to place, which would break ties. So it only picks the
+    rows within its error of the floor, and their products are summed again in order.
+    """
 
-def _shortlists(meetings: Iterator[tuple], dimension: int, k: int) -> Iterator[Sequence]:
-    """Reranks pairs of queries and rows. A query's finds are merged before they are shuffled."""
-    finds = (part for meeting in meetings for part in _rerank(*meeting, dimension, k))
-    for first in finds:
-        waiting, size = [first], len(first[0])
-        while size < _FINDS_AT_ONCE and (part := next(finds, None)):
-            waiting.append(part)
-            size += len(part[0])
-        owners, _, ids, scores = _best(*map(np.concatenate, zip(*waiting)), k)
-        offsets = group_offsets(owners)
+    def __init__(self, queries: pa.RecordBatch, dimension: int, k: int):
+        self._ids, self._k = queries["id"].to_numpy(), k
+        self._vectors = _matrix(queries["vector"], dimension)
+        self._errors = 4 * dimension * np.finfo(float).eps * np.abs(self._vectors).sum(axis=1)
+        self._floors = np.full(len(queries), -np.inf)
+        self._finds, self._unsettled = [(self._ids[:0], self._ids[:0], self._floors[:0])], 0
+
+    def offer(self, askers: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Compares the queries with the numbers `askers` with these rows."""
+        largest = np.abs(vectors).max()
+        for some in _pieces(askers, _PRODUCTS_AT_ONCE // len(ids)):
+            rough, error = self._vectors[some] @ vectors.T, self._errors[some] * largest
+            new = np.flatnonzero(self._floors[some] == -np.inf)
+            if len(new) and (place := len(np.unique(ids)) - self._k) >= 0:
+                others = np.where(self._ids[some[new], None] == ids, -np.inf, rough[new])
+                self._floors[some[new]] = np.partition(others, place)[:, place] - error[new]
+            close = np.flatnonzero(~(rough < (self._floors[some] - error)[:, None]))
+            for cells in _pieces(close, _PRODUCTS_AT_ONCE // vectors.shape[1]):
+                queries, rows = some[cells // len(ids)], cells % len(ids)
+                scores = np.cumsum(self._vectors[queries] * vectors[rows], axis=1)[:, -1] + 0.0
+                is_other = self._ids[queries] != ids[rows]
+                self._finds.append((queries[is_other], ids[rows[is_other]], scores[is_other]))
+            self._unsettled += len(close)
+            if self._unsettled > min(2 * self._k * len(self._ids), _FINDS_AT_ONCE):
+                self._settle()
+
+    def shortlists(self) -> Sequence:
+        """The columns of `_SHORTLISTS`."""
+        queries, ids, scores = self._settle()
+        offsets = group_offsets(queries)
         lists = (pa.ListArray.from_arrays(offsets, values) for values in (ids, scores))
-        yield owners[offsets[:-1]], *lists
+        return self._ids[queries[offsets[:-1]]], *lists
 
+    def _settle(self) -> Sequence[np.ndarray]:
+        queries, ranks, ids, scores = _best(*map(np.concatenate, zip(*self._finds)), self._k)
+        self._floors[queries[ranks == self._k]] = scores[ranks == self._k]
+        self._finds, self._unsettled = [(queries, ids, scores)], 0
+        return self._finds[0]
 
-def _rerank(
-    queries: pa.RecordBatch, rows: pa.RecordBatch, dimension: int, k: int
-) -> Iterator[Sequence]:
-    """The query, id and score of each query's best `k` of the rows, and of any that come close.
 
-    A matrix product rounds differently from place to place, which would break ties. So it only
-    makes a shortlist, with a margin for its error, and those products are summed again in order.
-    """
-    if not len(rows):
-        return
-    all_ids, all_queries = queries["id"].to_numpy(), _matrix(queries["vector"], dimension)
-    ids, vectors = rows["id"].to_numpy(), _matrix(rows["vector"], dimension).T.copy()
-    error = 4 * dimension * np.finfo(float).eps * np.abs(vectors).max()
-    for part in portions(np.full(len(queries), len(rows)), _PRODUCTS_AT_ONCE):
-        query_ids, block = all_ids[part], all_queries[part]
-        is_own = query_ids[:, None] == ids
-        rough, place = np.where(is_own, -np.inf, block @ vectors), len(np.unique(ids)) - k
-        least = np.partition(rough, max(place, 0))[:, max(place, 0)]
-        least -= error * np.abs(block).sum(axis=1)
-        query, row = np.nonzero(~(rough < least[:, None]) & ~is_own)
-        scores = np.zeros(len(query))
-        for ours, theirs in zip(block.T.copy(), vectors):
-            scores += ours[query] * theirs[row]
-        yield query_ids[query], ids[row], scores
+def _pieces(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    size = max(size, 1)
+    return (values[start : start + size] for start in range(0, len(values), size))
 
 
 def _best(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> Sequence[np.ndarray]:
@@ -300,17 +394,29 @@ class ProjectionForest:
     A tree may be far deeper than its sample can be halved. From there on, all nodes of a level
     below the same ancestor share the median of that ancestor's sample. So the forest's size is
     bounded by the sample's, while its leaves stay small on any number of rows.
+
+    Above their last `bough_depth` levels, all trees are the first one.
     """
 
-    def __init__(self, sample: np.ndarray, largest_norm: float, trees: int, depth: int, seed: int):
+    def __init__(
+        self,
+        sample: np.ndarray,
+        largest_norm: float,
+        trees: int,
+        depth: int,
+        seed: int,
+        bough_depth: int = 7,
+    ):
         self.dimension, self.trees, self.depth = sample.shape[1], trees, depth
-        self._largest_norm = largest_norm or 1.0
+        self._largest_norm, self._bough_depth = largest_norm or 1.0, min(bough_depth, depth)
+        self._trunk = depth - self._bough_depth
         drawn = np.random.default_rng(seed).normal(size=(trees, self.dimension + 1, depth))
+        drawn[:, :, : self._trunk] = drawn[0, :, : self._trunk]
         drawn = np.linalg.qr(drawn).Q if 0 < depth <= self.dimension else drawn
         self._directions = drawn / np.linalg.norm(drawn, axis=1, keepdims=True)
         self._fitted = max(len(sample) // _SAMPLES_PER_CUT, 1).bit_length() - 1
         self._cuts = np.zeros((trees, depth, 1 << min(self._fitted, depth)))
-        for cuts, projections in zip(self._cuts, self._lifted(sample) @ self._directions):
+        for cuts, projections in zip(self._cuts, self._projected(sample)):
             nodes = np.ones(len(sample), np.int64)
             for level, values in enumerate(projections.T):
                 slots = self._slot(nodes, level)
@@ -325,9 +431,23 @@ class ProjectionForest:
     def leaf_count(self) -> int:
         return self.trees << self.depth
 
+    @property
+    def bough_count(self) -> int:
+        return 1 << self._trunk
+
+    @property
+    def bough_leaves(self) -> int:
+        return self.trees << self._bough_depth
+
+    def locate(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bough of each leaf, and its number among that bough's leaves of all trees."""
+        tree, path = np.divmod(leaves, 1 << self.depth)
+        bough, twig = np.divmod(path, 1 << self._bough_depth)
+        return bough, (tree << self._bough_depth) + twig
+
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of each vector (rows) in each tree (columns)."""
-        projections, tree = self._lifted(vectors) @ self._directions, np.arange(self.trees)[:, None]
+        projections, tree = self._projected(vectors), np.arange(self.trees)[:, None]
         nodes = np.ones((self.trees, len(vectors)), np.int64)
         for level in range(self.depth):
             cuts = self._cuts[tree, level, self._slot(nodes, level)]
@@ -342,20 +462,24 @@ class ProjectionForest:
         """
         query = query / np.abs(query).max()
         projections = (query / np.linalg.norm(query) @ self._directions[:, :-1]).tolist()
-        queue = [(0.0, tree, 1) for tree in range(self.trees)]
+        queue, depth = [(0.0, tree, 1) for tree in range(self.trees)], self.depth
+        cut, slot = self._cuts.item, self._slot
         while queue:
-            cost, tree, node = heapq.heappop(queue)
-            for level in range(node.bit_length() - 1, self.depth):
-                cut = self._cuts.item(tree, level, self._slot(node, level))
-                margin = projections[tree][level] - cut
+            cost, tree, node = heappop(queue)
+            for level in range(node.bit_length() - 1, depth):
+                margin = projections[tree][level] - cut(tree, level, slot(node, level))
                 node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            yield node + (tree - 1 << self.depth)
+                heappush(queue, (cost + margin * margin, tree, node ^ 1))
+            yield node + (tree - 1 << depth)
 
     def _slot(self, nodes: np.ndarray | int, level: int) -> np.ndarray | int:
         """Which of its level's cuts each node uses."""
         return nodes - (1 << level) >> max(level - self._fitted, 0)
 
-    def _lifted(self, vectors: np.ndarray) -> np.ndarray:
+    def _projected(self, vectors: np.ndarray) -> np.ndarray:
         scaled = vectors / self._largest_norm
-        return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
+        lifted = np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
+        projections = lifted @ self._directions
+        # Rounding must not send a row that lies on a cut into different boughs in different trees.
+        projections[:, :, : self._trunk] = projections[0, :, : self._trunk]
+        return projections

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 import re
 from collections import defaultdict
 from hashlib import sha256
 from math import ceil
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_rows, records
 from tests.llm.conftest import ODD_TEXTS, by_id, prose
 from wardbook.llm import queries, queries_sql
+from wardbook.llm.automaton import UNKNOWN, SuffixAutomaton
 from wardbook.llm.cluster import FREE_SHUFFLE_FILES
 from wardbook.llm.decontamination import decontaminate
 
@@ -36,9 +42,15 @@ def brute_force(text: str | None, items: list, max_words: int, coverage: float)
 
 
 @pytest.mark.parametrize(
-    ("max_words", "coverage", "shard_bytes"), [(10, 1.0, 10**6), (5, 1.0, 200), (6, 0.5, 10**6)]
+    ("max_words", "coverage", "sizes"),
+    [
+        (10, 1.0, {}),
+        (6, 0.5, {}),
+        (7, 1.0, {"shard_bytes": 200}),
+        (5, 1.0, {"shard_bytes": 200, "broadcast_bytes": 1}),
+    ],
 )
-def test_findings_equal_brute_force(documents, frame, max_words, coverage, shard_bytes):
+def test_findings_equal_brute_force(documents, frame, max_words, coverage, sizes):
     draw = random.Random(max_words)
 
     def few_words(count: int, choices: list[str]) -> str:
@@ -50,7 +62,7 @@ def test_findings_equal_brute_force(documents, frame, max_words, coverage, shard
     texts = [few_words(draw.randint(0, 80), [*"aAbbé"] * 6 + ["É", "x1", "zz"]) for _ in range(80)]
     texts += [*ODD_TEXTS, *(f"zz {text} zz" for _, text in items)]
     docs, benchmark = documents(texts), frame(ITEMS, items)
-    cut = decontaminate(docs, benchmark, max_words, coverage, shard_bytes=shard_bytes)
+    cut = decontaminate(docs, benchmark, max_words, coverage, **sizes)
     for i, row in by_id(cut).items():
         found = row["n_words"], row["n_hit"], row["item_ids"], words_of(row["kept"])
         assert found == brute_force(texts[i], items, max_words, coverage)
@@ -105,3 +117,45 @@ def test_no_item_is_lost_where_the_session_frees_shuffle_files_early(frame, docu
     docs = documents(["just two words", "and three more words here"])
     found = by_id(decontaminate(docs, items.repartition(2)))
     assert [found[i]["item_ids"] for i in (0, 1)] == [["1"], ["2"]]
+
+
+def test_many_shards_share_one_scan_of_the_corpus(spark, frame):
+    items = [(i, prose(i, 12)) for i in range(40)]
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted_text(number):
+        reads.add(1)
+        return items[number][1]
+
+    docs = spark.range(len(items)).withColumn("text", counted_text.asNondeterministic()("id"))
+    found = by_id(decontaminate(docs, frame(ITEMS, items), shard_bytes=500), "id")
+    assert {i: row["item_ids"] for i, row in found.items()} == {i: [str(i)] for i, _ in items}
+    assert reads.value == len(items)
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.randoms(use_true_random=True), st.integers(1, 4), st.sampled_from([3, 12, 90]))
+def test_the_automaton_reports_every_window_across_its_lanes(draw, letters, longest):
+    items = [draw.choices(range(letters), k=draw.randint(1, longest)) for _ in range(5)]
+    items.append(list(range(letters)))
+    widths = [draw.randint(1, len(item)) for item in items]
+    pieces = [*items, *(item[1:] for item in items), [UNKNOWN]]
+    words = [word for piece in draw.choices(pieces, k=draw.randint(0, 12)) for word in piece]
+    expected = set()
+    for number, (item, width) in enumerate(zip(items, widths)):
+        windows = {tuple(item[i : i + width]) for i in range(len(item) - width + 1)}
+        starts = (i for i in range(len(words)) if tuple(words[i : i + width]) in windows)
+        expected.update((start + width - 1, width, number) for start in starts)
+
+    automaton = SuffixAutomaton(items, widths)
+    last, windows = automaton.occurrences(np.array(words, np.int32))
+    counts = automaton.holder_counts(windows)
+    places, sizes = np.repeat(last, counts), np.repeat(automaton.widths[windows], counts)
+    assert sorted(zip(places, sizes, automaton.holders(windows))) == sorted(expected)
+
+
+def test_a_frozen_automaton_takes_under_a_hundred_bytes_a_word():
+    words = np.random.default_rng(0).permutation(np.arange(20_000) % 300)
+    automaton = SuffixAutomaton(words.reshape(-1, 50).tolist(), [10] * 400)
+    assert len(pickle.dumps(automaton)) < 100 * len(words)

@@ -1,14 +1,15 @@
 """Finding and removing benchmark passages with a generalised suffix automaton (Blumer, 1985).
 
 Texts are normalised alike: A to Z are lower-cased, and a word is a run of ASCII letters, digits and
-any characters beyond ASCII. The automaton of the items' words is broadcast, and each task streams
-its documents through it, so the corpus is not shuffled to find them.
+any characters beyond ASCII. Tasks build the automata of the items' words, a shard each. Those are
+broadcast and the documents are streamed through them, so the corpus is not shuffled to find them.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import pairwise
 from math import ceil
@@ -17,9 +18,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.llm.automaton import UNKNOWN, SuffixAutomaton
 from wardbook.llm.buffers import (
     SPANS,
     binary_array,
@@ -27,25 +29,28 @@ from wardbook.llm.buffers import (
     flat_bytes,
     offsets_of,
     owner_at,
+    portions,
     ranges,
     read_spans,
     runs,
     span_lists,
     without,
 )
-from wardbook.llm.cluster import add_columns, column, join_groups, store, unused_name
+from wardbook.llm.cluster import add_columns, column, join_groups, ship_package, store, unused_name
 
 # Each byte as it is compared, or 0 if it separates words.
 _NORMALISED = np.array(
     [b if b >= 0x80 else ord(chr(b).lower()) * chr(b).isalnum() for b in range(256)], np.uint8
 )
-_UNKNOWN = -1
-
-_ROOT = 0
+_PAIRS_AT_ONCE = 2**20
 
+_SHARDS = "shard bigint, items bigint, size bigint, matcher binary"
 _FINDINGS = f"struct<removed: {SPANS}, item_ids: array<string>>"
 _RESULTS = f"n_words bigint, n_hit bigint, item_ids array<string>, removed {SPANS}, kept binary"
 
+# Pairs of a text's number in its batch and the id of an item that it hits.
+_Hits = Iterator[tuple[int, str | None]]
+
 
 def decontaminate(
     docs: DataFrame,
@@ -54,6 +59,7 @@ def decontaminate(
     max_coverage: float = 1.0,
     text_column: str = "text",
     shard_bytes: int = 2**22,
+    broadcast_bytes: int = 2**29,
 ) -> DataFrame:
     """Marks and cuts out the stretches of words that documents share with benchmark `items`.
 
@@ -69,27 +75,31 @@ def decontaminate(
     returned, repeated ones too, and an empty table gives an empty one. Texts are scanned whole, in
     about twenty times their size of memory. Clashing columns are kept as `make_room` says.
 
-    One automaton holds at most `shard_bytes` of items, or a single longer one. A larger benchmark
-    takes one scan per shard, with the same result. Only the findings of those scans are stored.
+    Each automaton covers about `shard_bytes` of items and takes some ten times that, or a hundred
+    times while a task builds it. One scan serves `broadcast_bytes` of automata, by default a
+    benchmark of about 50 MB. A larger one takes further scans with the same result, and only their
+    findings are stored.
     """
     if max_words < 1 or not 0 < max_coverage <= 1:
         raise ValueError("max_words must be at least 1 and max_coverage within (0, 1]")
     text, key, earlier = column(text_column), unused_name(), unused_name()
     digest = F.unhex(F.sha2(text.cast("binary"), 256))
     nothing = F.struct(F.array(), F.array()).cast(_FINDINGS)
+    build = partial(_build, max_words=max_words, max_coverage=max_coverage)
+    shards, (*first_scans, last_scan) = _shards(items, build, shard_bytes, broadcast_bytes)
 
-    def scanned(rows: DataFrame, matcher: Broadcast, before: Column) -> DataFrame:
+    def scanned(rows: DataFrame, matchers: Sequence[Broadcast], before: Column) -> DataFrame:
         inputs = [text, before["removed"], before["item_ids"]]
-        return add_columns(rows, partial(_scan, matcher), inputs, _RESULTS)
-
-    matcher, findings = None, []
-    for shard in _shards(items, shard_bytes):
-        if matcher:
-            hits = scanned(docs.select(text, digest.alias(key)), matcher, nothing)
-            hits = hits.where(F.col("n_hit") > 0).groupBy(key, "removed", "item_ids").count()
-            findings.append(store(hits, "findings"))
-            matcher.unpersist()
-        matcher = docs.sparkSession.sparkContext.broadcast(_Matcher(shard, max_words, max_coverage))
+        return add_columns(rows, partial(_scan, matchers), inputs, _RESULTS)
+
+    findings = []
+    for numbers in first_scans:
+        matchers = _broadcast(shards, numbers)
+        hits = scanned(docs.select(text, digest.alias(key)), matchers, nothing)
+        hits = hits.where(F.col("n_hit") > 0).groupBy(key, "removed", "item_ids").count()
+        findings.append(store(hits, "findings"))
+        for matcher in matchers:
+            matcher.destroy()
     before = nothing
     if findings:
         merged = (F.flatten(F.collect_list(name)) for name in ("removed", "item_ids"))
@@ -100,29 +110,44 @@ def decontaminate(
         joined = join_groups(packed, store(found, "findings"), key, ["spread"], "left")
         docs = joined.select("row.*", earlier)
         before = F.coalesce(F.col(earlier).cast(_FINDINGS), nothing)
-    cut = scanned(docs, matcher, before).drop(earlier)
+    cut = scanned(docs, _broadcast(shards, last_scan), before).drop(earlier)
     return cut.withColumn("kept", F.col("kept").cast("string"))
 
 
-def _shards(items: DataFrame, limit: int) -> Iterator[list[Row]]:
-    """The items in lists of bounded size; at least one list. Only one is held at a time."""
+def _shards(
+    items: DataFrame, build: Callable[[pa.Table], pa.Table], shard_bytes: int, scan_bytes: int
+) -> tuple[DataFrame, list[list[int]]]:
+    """A stored table of each `shard` with its `matcher`, and the shards of one or more scans."""
     items = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
     items = store(items.where(F.octet_length("text") > 0).distinct(), "items")
     missing, total = items.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    parts = (total or 0) // limit + 1
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    shard, size = [], 0
-    for number in range(parts):
-        for item in items.where(part == number).collect():
-            if shard and size + len(item.text) > limit:
-                yield shard
-                shard, size = [], 0
-            shard.append(item)
-            size += len(item.text)
-            missing -= 1
+    shard = F.pmod(F.xxhash64("item_id", "text"), F.lit((total or 0) // shard_bytes + 1))
+    ship_package(items.sparkSession)
+    dealt = items.withColumn("shard", shard).groupBy("shard")
+    shards = store(dealt.applyInArrow(lambda rows: build(rows), _SHARDS), "automata")
+
+    scans, room = [[]], scan_bytes
+    for number, count, size in sorted(shards.drop("matcher").collect()):
+        if scans[-1] and size > room:
+            scans.append([])
+            room = scan_bytes
+        scans[-1].append(number)
+        room, missing = room - size, missing - count
     if missing:
         raise RuntimeError(f"{missing} benchmark items were lost while they were read")
-    yield shard
+    return shards, scans
+
+
+def _build(items: pa.Table, max_words: int, max_coverage: float) -> pa.Table:
+    packed = pickle.dumps(_Matcher(items, max_words, max_coverage))
+    sizes = {"shard": items["shard"][:1], "items": [len(items)], "size": [len(packed)]}
+    return pa.table(sizes | {"matcher": [packed]})
+
+
+def _broadcast(shards: DataFrame, numbers: Sequence[int]) -> list[Broadcast[_Matcher]]:
+    """These shards' matchers, which are fetched and sent one at a time."""
+    packed = (shards.where(F.col("shard") == number).collect()[0].matcher for number in numbers)
+    return [shards.sparkSession.sparkContext.broadcast(pickle.loads(one)) for one in packed]
 
 
 class _Words:
@@ -132,51 +157,67 @@ class _Words:
         normalised = _NORMALISED[data]
         is_letter = normalised != 0
         self.starts, self.ends = runs(is_letter, offsets)
-        self.values = binary_array(normalised[is_letter], offsets_of(self.ends - self.starts))
+        values = binary_array(normalised[is_letter], offsets_of(self.ends - self.starts))
+        numbered = values.dictionary_encode()
+        self.vocabulary, self.numbers = numbered.dictionary, numbered.indices.to_numpy()
         self.offsets = np.searchsorted(self.starts, offsets)
 
 
 class _Matcher:
     """One shard of the benchmark: its vocabulary and its automaton."""
 
-    def __init__(self, items: Sequence[Row], max_words: int, max_coverage: float):
-        words = _Words(*flat_bytes(pa.array([item.text for item in items], pa.binary())))
-        numbered = words.values.dictionary_encode()
-        numbers = numbered.indices.to_pylist()
+    def __init__(self, items: pa.Table, max_words: int, max_coverage: float):
+        words = _Words(*flat_bytes(items["text"].combine_chunks()))
+        numbers = words.numbers.tolist()
         sequences = [numbers[a:b] for a, b in pairwise(words.offsets.tolist())]
-        widths = [min(max_words, ceil(round(max_coverage * len(s), 9))) for s in sequences]
-        self._vocabulary, self._ids = numbered.dictionary, [item.item_id for item in items]
+        widths = [min(max_words, ceil(round(max_coverage * len(s), 9)) or 1) for s in sequences]
+        self._vocabulary, self._ids = words.vocabulary, items["item_id"].combine_chunks()
         self._automaton = SuffixAutomaton(sequences, widths)
-        self._widths = np.array(self._automaton.widths, np.int64)
-        self._narrowest = self._widths.min(initial=max_words)
+        self._narrowest = min(widths)
 
-    def match(self, words: _Words) -> tuple[np.ndarray, dict[int, set[str]]]:
-        """Which words are hit, and the ids of the items that each text hits."""
-        numbers = pc.index_in(words.values, self._vocabulary).fill_null(_UNKNOWN).to_numpy()
+    def match(self, words: _Words) -> tuple[np.ndarray, _Hits]:
+        """Which words are hit, and by which items."""
+        own = pc.index_in(words.vocabulary, self._vocabulary).fill_null(UNKNOWN).to_numpy()
+        numbers = own[words.numbers]
         # An unknown word resets the automaton, so only runs that could hold a window are streamed.
-        starts, ends = runs(numbers != _UNKNOWN, words.offsets)
+        starts, ends = runs(numbers != UNKNOWN, words.offsets)
         is_long = ends - starts >= self._narrowest
         lengths = (ends - starts)[is_long] + 1
         places = ranges(starts[is_long] - 1, lengths)
         stream = numbers[places]
-        stream[offsets_of(lengths)[:-1]] = _UNKNOWN
+        stream[offsets_of(lengths)[:-1]] = UNKNOWN
+
+        last, windows = self._automaton.occurrences(stream)
+        after = places[last] + 1
+        is_hit = covered(after - self._automaton.widths[windows], after, len(numbers))
+        texts, windows = _distinct_pairs(owner_at(words.offsets, after - 1), windows)
+        return is_hit, self._items_hit(texts, windows)
 
-        found = np.fromiter(self._automaton.occurrences(stream.tolist()), np.dtype((np.int64, 2)))
-        last, windows = places[found[:, 0] - 1], found[:, 1]
-        ids = defaultdict(set)
-        for text, window in set(zip(owner_at(words.offsets, last).tolist(), windows.tolist())):
-            ids[text].update(self._ids[item] for item in self._automaton.holders[window])
-        return covered(last + 1 - self._widths[windows], last + 1, len(numbers)), ids
+    def _items_hit(self, texts: np.ndarray, windows: np.ndarray) -> _Hits:
+        """Thousands of items may share a window, so they are listed a portion at a time."""
+        counts = self._automaton.holder_counts(windows)
+        for part in portions(counts, _PAIRS_AT_ONCE):
+            holders = self._automaton.holders(windows[part])
+            hit, items = _distinct_pairs(np.repeat(texts[part], counts[part]), holders)
+            yield from zip(hit.tolist(), self._ids.take(items).to_pylist())
+
+
+def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.unique(left << 32 | right), 2**32)
 
 
 def _scan(
-    matcher: Broadcast[_Matcher], texts: pa.Array, removed: pa.Array, item_ids: pa.Array
+    matchers: Sequence[Broadcast[_Matcher]], texts: pa.Array, removed: pa.Array, item_ids: pa.Array
 ) -> Sequence:
-    """Adds one shard's findings to those of the shards before it."""
+    """Adds the findings of these shards to those of earlier scans."""
     data, offsets = flat_bytes(texts)
-    words = _Words(data, offsets)
-    is_hit, new_ids = matcher.value.match(words)
-    is_hit |= read_spans(removed, offsets)[words.starts]
+    words, new_ids = _Words(data, offsets), defaultdict(set)
+    is_hit = read_spans(removed, offsets)[words.starts]
+    for matcher in matchers:
+        hits, pairs = matcher.value.match(words)
+        is_hit |= hits
+        for text, item_id in pairs:
+            new_ids[text].add(item_id)
     ids = item_ids.to_pylist()
     for text in {*new_ids, *np.flatnonzero(item_ids.value_lengths()).tolist()}:
         ids[text] = sorted(new_ids[text].union(ids[text]) - {None})
@@ -184,89 +225,3 @@ def _scan(
     goes = covered(words.starts[first], words.ends[after - 1], len(data))
     counts = np.diff(words.offsets), np.diff(offsets_of(is_hit)[words.offsets])
     return *counts, ids, span_lists(goes, offsets), without(data, offsets, goes)
-
-
-class SuffixAutomaton:
-    """Recognises every stretch of every item, and reports those that are an item's *windows*.
-
-    Each item comes with a width, and any so many consecutive words of it are a window. Equal
-    windows share one number; `widths[number]` is its length and `holders[number]` its items.
-    """
-
-    def __init__(self, items: Sequence[Sequence[int]], widths: Sequence[int]):
-        self._moves: list[dict[int, int]] = [{}]
-        self._links, self._longest = [-1], [0]
-        for item in items:
-            state = _ROOT
-            for word in item:
-                state = self._extend(state, word)
-
-        holders = defaultdict(set)
-        for number, (item, width) in enumerate(zip(items, widths)):
-            for state in self._window_states(item, width):
-                holders[state, width].add(number)
-        self.widths = [width for _, width in holders]
-        self.holders = [tuple(numbers) for numbers in holders.values()]
-
-        own = defaultdict(tuple)
-        for number, (state, _) in enumerate(holders):
-            own[state] += (number,)
-        # The windows that end a state's strings are its own and those along its suffix links.
-        self._windows: list[tuple[int, ...]] = [()] * len(self._moves)
-        for state in sorted(range(1, len(self._moves)), key=self._longest.__getitem__):
-            self._windows[state] = self._windows[self._links[state]] + own.get(state, ())
-
-    def occurrences(self, words: Iterable[int]) -> Iterator[tuple[int, int]]:
-        """Yields the index after the last word, and the number, of every window that occurs.
-
-        One pass tracks the longest stretch of any item that ends at the current word.
-        """
-        moves, links, longest, windows = self._moves, self._links, self._longest, self._windows
-        state, matched = _ROOT, 0
-        for end, word in enumerate(words, 1):
-            while state != _ROOT and word not in moves[state]:
-                state = links[state]
-                matched = longest[state]
-            state = moves[state].get(word, _ROOT)
-            matched = 0 if state == _ROOT else matched + 1
-            for number in windows[state]:
-                if self.widths[number] <= matched:
-                    yield end, number
-
-    def _window_states(self, item: Sequence[int], width: int) -> Iterator[int]:
-        state = _ROOT
-        for seen, word in enumerate(item, 1):
-            state = self._moves[state][word]
-            while self._longest[self._links[state]] >= width:
-                state = self._links[state]
-            if seen >= width:
-                yield state
-
-    def _extend(self, last: int, word: int) -> int:
-        if word in self._moves[last]:
-            return self._solid_target(last, word)
-        new, state = self._add_state({}, _ROOT, self._longest[last] + 1), last
-        while state >= 0 and word not in self._moves[state]:
-            self._moves[state][word] = new
-            state = self._links[state]
-        if state >= 0:
-            self._links[new] = self._solid_target(state, word)
-        return new
-
-    def _solid_target(self, state: int, word: int) -> int:
-        """The state whose longest string is this state's plus the word, split off if need be."""
-        target = self._moves[state][word]
-        if self._longest[target] == self._longest[state] + 1:
-            return target
-        moves, link = dict(self._moves[target]), self._links[target]
-        self._links[target] = clone = self._add_state(moves, link, self._longest[state] + 1)
-        while state >= 0 and self._moves[state].get(word) == target:
-            self._moves[state][word] = clone
-            state = self._links[state]
-        return clone
-
-    def _add_state(self, moves: dict[int, int], link: int, longest: int) -> int:
-        self._moves.append(moves)
-        self._links.append(link)
-        self._longest.append(longest)
-        return len(self._moves) - 1

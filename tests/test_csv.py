@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bz2
 import csv
 import gzip
 import io
@@ -15,9 +16,10 @@ from tests.test_sources import write
 from wardbook.errors import TABLE_ERRORS, MalformedFileError, MissingColumnsError
 from wardbook.plans import incremental
 from wardbook.plans.loads.database import Database, load_csv_delivery, load_csv_tree
-from wardbook.sources.csv import read_csv, read_csv_lenient
+from wardbook.sources.csv import parse_batches, read_csv, read_csv_lenient
 from wardbook.sources.lines import CsvLines
 from wardbook.sources.records import read_records
+from wardbook.sources.tables import Folder
 
 PAYMENT_HEADER = "payment_id,patient_id,method,amount,payment_date,payment_status"
 
@@ -89,6 +91,43 @@ def test_records_are_whole_wherever_they_are_cut(
     assert_rows(found, [(1, n, '5" pin', note) for n, note in enumerate(notes, start=1)])
 
 
+@pytest.mark.parametrize("letters", ['a,"', 'a,"\n\n'])
+def test_too_many_splits_to_broadcast_give_the_same_records(
+    spark, tmp_path, configure, monkeypatch, letters
+):
+    configure(split_size(300))
+    monkeypatch.setattr("wardbook.sources.records.MOST_BROADCAST_BYTES", 0)
+    draw = Random(6)
+    notes = ("".join(draw.choices(letters, k=draw.randint(1, 30))) for _ in range(200))
+    lines = ['"' + note.replace('"', '""') + '"' for note in notes]
+    files = CsvLines(spark, write(tmp_path / "a.csv", "\n".join(["note", *lines])))
+    found = read_records(files, {}).select("position", "record")
+    assert_rows(found, list(enumerate(lines, start=1)))
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("content", ["b,a\n2,1\n4,3\n", "a,b\n1,2\n", "a,b\n1,2\n3,4\n5,6\n"])
+def test_a_file_rewritten_between_fingerprint_and_parse_is_refused(spark, tmp_path, content):
+    files = CsvLines(spark, write(tmp_path / "a.csv", "a,b\n1,2\n3,4\n"))
+    files.fingerprint()
+    write(tmp_path / "a.csv", content)
+    with pytest.raises(TABLE_ERRORS, match="changed while it was being read"):
+        parse_batches({1: files})
+
+
+@pytest.mark.parametrize(("suffix", "packer"), [("gz", gzip), ("bz2", bz2)])
+def test_a_compressed_table_is_found_and_numbered(spark, tmp_path, configure, suffix, packer):
+    configure(split_size(60_000))
+    draw, size = Random(7), 10_000
+    text = "n,note\n" + "".join(f"{n + 1},{draw.randbytes(16).hex()}\n" for n in range(size))
+    (tmp_path / f"notes.csv.{suffix}").write_bytes(packer.compress(text.encode(), 1))
+    tables = Folder(spark, str(tmp_path))
+    assert list(tables) == ["notes"]
+    assert tables["notes"].where("row_seq = n").count() == size
+    plain = CsvLines(spark, write(tmp_path / "plain.csv", text))
+    assert tables.csv_batches("notes")[1].fingerprint() == plain.fingerprint()
+
+
 def test_both_passes_see_the_same_splits_or_else_the_read_fails(spark, tmp_path, configure):
     configure(split_size(300))
     path = write(tmp_path / "a.csv", "n\n" + "".join(f"{n}\n" for n in range(1, 500)))

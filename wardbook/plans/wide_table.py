@@ -145,6 +145,7 @@ def type_export(export: CsvLines, target: str) -> tuple[DataFrame, dict[str, int
         seen, *(F.count_if(condition).alias(name) for name, condition in kinds.items())
     )
     typed = _keep(read_typed(records.where(surplus <= 0).select(WIDE.columns), WIDE), target)
+    export.require_unchanged()
     return typed, {name: seen.get.get(name, 0) for name in kinds}
 
 

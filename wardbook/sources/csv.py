@@ -73,7 +73,7 @@ def read_csv(
     A batch is a file or a tree of files, which follow one another as `CsvLines` says. Files of any
     size are read in parallel and parsed once, into a scratch table. Empty text is null and a short
     record is filled with nulls. An over-long one means that its values cannot be told apart, and
-    raises `MalformedFileError`.
+    raises `MalformedFileError`. So does a file that is written while it is being read.
 
     Args:
         schema: The columns to read, each `string` or a number type; no type is ever inferred. They
@@ -118,6 +118,8 @@ def parse_batches(
     seen, parsed = Observation(), scratch_path(rows.sparkSession, "csv")
     over_long = F.when(F.col(SURPLUS) > 0, F.struct(BATCH, POSITION, FILE_POSITION, PATH))
     rows.observe(seen, F.min(over_long).alias("bad")).write.parquet(parsed)
+    for batch in batches.values():
+        batch.require_unchanged()
     if layouts and (bad := seen.get.get("bad")):
         raise MalformedFileError(f"record {bad[2]} of {bad[3]} has too many fields")
     return rows.sparkSession.read.schema(rows.schema).parquet(parsed)

@@ -29,8 +29,10 @@ class Location:
         """The absolute path with its scheme."""
         return self.system.makeQualified(self.path).toString()
 
-    def modified(self) -> int:
-        return self.system.getFileStatus(self.path).getModificationTime()
+    def version(self) -> tuple[int, int]:
+        """The time of the last change, in milliseconds, and the size in bytes."""
+        status = self.system.getFileStatus(self.path)
+        return status.getModificationTime(), status.getLen()
 
     def names(self) -> list[str]:
         """The folder's entries in order, without the hidden ones that Spark skips too."""

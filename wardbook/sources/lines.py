@@ -54,6 +54,7 @@ class CsvFile(NamedTuple):
     path: str
     header: tuple[str, ...]
     line_end: str
+    version: tuple[int, int]
 
 
 def ends_inside_quotes(line: Column) -> Column:
@@ -112,6 +113,21 @@ class CsvLines:
             raise MalformedFileError(f"{self.path} changed while it was being read")
         return sorted(splits, key=lambda split: (rank[split.uri], split.start))
 
+    def require_unchanged(self) -> None:
+        """Raises `MalformedFileError` if a file has been written or removed since it was opened.
+
+        Headers, the fingerprint and the records come from separate reads. Called after the last of
+        them, this shows that all saw the same text, as far as the files' sizes and times tell.
+        """
+
+        def check(file: CsvFile) -> None:
+            place = Location(self.spark, unquote(file.uri))
+            if not place.exists() or place.version() != file.version:
+                raise MalformedFileError(f"{place.text} changed while it was being read")
+
+        with ThreadPoolExecutor(_FILES_AT_ONCE) as threads:
+            list(threads.map(check, self.files.values()))
+
     def fingerprint(self) -> Fingerprint:
         """A polynomial hash of all lines in order, which is the same however they are split.
 
@@ -149,12 +165,13 @@ def _open(spark: SparkSession, uri: str, root: str) -> CsvFile:
     """Reads no more of a file than its header."""
     file = Location(spark, unquote(uri))
     path = file.uri().removeprefix(root).lstrip("/") or root.rpartition("/")[2]
+    version = file.version()
     for size in _HEAD_BYTES:
         head = file.read_head(size)
         text = head.decode("utf-8-sig", "replace")
         if (found := _HEADER.match(text)) and (len(head) < size or found.end() < len(text)):
             header = tuple(next(csv.reader([found[1]])))
-            return CsvFile(uri, path, header, "\r" if found[2] == "\r" else "\n")
+            return CsvFile(uri, path, header, "\r" if found[2] == "\r" else "\n", version)
     raise MalformedFileError(f"the header of {file.text} does not end")
 
 

@@ -34,6 +34,9 @@ FILE_POSITION = "_file_position"
 # The number that the caller has given to the header of a record's file.
 LAYOUT = "_layout"
 
+# The table of splits is broadcast up to this size, which is about half a million of them.
+MOST_BROADCAST_BYTES = 2**26
+
 _PLACE = (POSITION, PATH, FILE_POSITION, LAYOUT)
 
 _STARTS = pa.schema(
@@ -50,7 +53,8 @@ def read_records(source: CsvLines, layouts: Mapping[tuple[str, ...], int]) -> Da
     """The text of each `record` with its positions, its `PATH` and the `LAYOUT` of its header.
 
     Positions count from 1, without headers and blank lines. A file that ends inside quotes raises
-    `MalformedFileError`. The only broadcast has one row per split.
+    `MalformedFileError`. The only broadcast has one row per split. Beyond `MOST_BROADCAST_BYTES`,
+    the lines are shuffled to those rows instead, with the same result.
     """
     line, place = F.col("line"), F.col("place")
     if is_plain := not any(split.has_open_quote or split.has_blank for split in source.splits):
@@ -58,7 +62,8 @@ def read_records(source: CsvLines, layouts: Mapping[tuple[str, ...], int]) -> Da
     else:
         outcomes = _outcomes(source.lines)
     table = _starts(source, outcomes, layouts)
-    starts = F.broadcast(source.spark.createDataFrame(table))
+    is_small, starts = table.nbytes <= MOST_BROADCAST_BYTES, source.spark.createDataFrame(table)
+    starts = starts.hint("broadcast" if is_small else "shuffle_hash")
     lines, number = source.lines.join(starts, "split", "left"), place - F.col("first") + 1
 
     def if_unchanged(value: Column) -> Column:
@@ -69,7 +74,8 @@ def read_records(source: CsvLines, layouts: Mapping[tuple[str, ...], int]) -> Da
     if is_plain:
         records = _placed(lines, if_unchanged(number))
     else:
-        joined = _whole_records(lines.where(if_unchanged(is_whole)))
+        whole = lines.where(if_unchanged(is_whole))
+        joined = _whole_records(whole if is_small else whole.sortWithinPartitions("split", "place"))
         records = _placed(joined.join(starts, "split"), F.col("begun"))
     records = records.select(*_PLACE, "line")
     if table["lead"] != table["first"]:

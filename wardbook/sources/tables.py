@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import lru_cache
+from functools import lru_cache, reduce
 from threading import Lock
 from typing import Any
 
@@ -25,15 +25,16 @@ Source = str | Mapping[str, DataFrame]
 # A CSV record's `row_seq` is its position plus this much for every batch before its own.
 ROWS_PER_BATCH = 10**12
 
-_SUFFIXES = (".parquet", ".csv", "")
+_SUFFIXES = (".parquet", ".csv", ".csv.gz", ".csv.bz2", "")
 
 
 class Folder(Mapping[str, DataFrame]):
     """The tables in a folder, opened when first asked for.
 
-    A table is `<name>.parquet`, or else CSV: `<name>.csv`, or a folder `<name>` with one
-    `batch_no=N` folder per batch. CSV rows get `row_seq` and `batch_no` from their place in the
-    files. A table stays as it was when it was opened; a new `Folder` sees later deliveries.
+    A table is `<name>.parquet`, or else CSV: `<name>.csv`, which may end in `.gz` or `.bz2`, or a
+    folder `<name>` with one `batch_no=N` folder per batch. CSV rows get `row_seq` and `batch_no`
+    from their place in the files. A table stays as it was when it was opened; a new `Folder` sees
+    later deliveries.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -51,7 +52,7 @@ class Folder(Mapping[str, DataFrame]):
 
     def __iter__(self) -> Iterator[str]:
         names = Location(self.spark, self.path).names()
-        return iter(dict.fromkeys(n.removesuffix(".parquet").removesuffix(".csv") for n in names))
+        return iter(dict.fromkeys(reduce(str.removesuffix, _SUFFIXES, name) for name in names))
 
     def __len__(self) -> int:
         return sum(1 for _ in self)
@@ -85,7 +86,7 @@ class Folder(Mapping[str, DataFrame]):
             raise FileNotFoundError(f"input not found: no table {name} in {self.path}")
         if not location.text.endswith(".parquet"):
             return self._csv(name, batches)
-        schema = _parquet_schema(self.spark, location.text, location.modified())
+        schema = _parquet_schema(self.spark, location.text, location.version())
         return self.spark.read.schema(schema).parquet(location.text)
 
     def _csv(self, name: str, batches: Sequence[int]) -> DataFrame:
@@ -129,7 +130,7 @@ def csv_layout(name: str) -> dict:
 
 
 @lru_cache(maxsize=256)
-def _parquet_schema(spark: SparkSession, path: str, modified: int) -> StructType:
+def _parquet_schema(spark: SparkSession, path: str, version: tuple[int, int]) -> StructType:
     """Reading a footer takes a Spark job, so it is done once per version of a table."""
     return spark.read.parquet(path).schema
 

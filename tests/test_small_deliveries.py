@@ -15,6 +15,7 @@ from wardbook.operators.keys import KeyPool
 from wardbook.operators.sieve import sieved
 from wardbook.plans.loads import single
 from wardbook.plans.loads.database import Database
+from wardbook.sources.tables import Folder
 
 HISTORY = 200_000
 
@@ -146,3 +147,14 @@ def test_payments_are_parsed_once_in_few_jobs(spark, small, monkeypatch):
     monkeypatch.setattr(clean, "read_field", lambda field: parsed.append(field.name) or read(field))
     assert jobs_of(spark, lambda: single.load_payments(spark, small)) <= 20
     assert parsed.count("amount") == parsed.count("payment_date") == 1
+
+
+def test_without_any_patient_no_payment_takes_its_keys(spark, small):
+    tables = Folder(spark, small)
+    sound = {"payment_id": 1, "patient_id": 1, "method": "cash", "amount": "5"}
+    sound |= {"payment_date": "2023-01-01", "payment_status": "pending", "transaction_id": "t"}
+    payments = spark.range(1, 3).selectExpr("id AS row_seq", "CAST(id AS int) AS batch_no")
+    source = {name: tables[name].limit(0) for name in TABLES["payments"].parents}
+    source["payments"] = payments.withColumns({name: F.lit(v) for name, v in sound.items()})
+    outcomes = single.load_payments(spark, source).select("row_seq", "outcome")
+    assert sorted(outcomes.collect()) == [(1, "rejected"), (2, "rejected")]

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from functools import partial
 from operator import call
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook import model
@@ -35,6 +34,9 @@ from wardbook.sources.scratch import materialize
 # The bounds of the cost that is drawn for an unreadable or negative one.
 DRAWN_COST = (10, 500)
 
+# A payment's keys in the order of their test: its id within its batch, its id, its transaction.
+_COPY, _PAYMENT, _TRANSACTION = range(3)
+
 
 def decide_visits(batch: Batch) -> DataFrame:
     """Keeps the first complete row of each new visit, and redraws unknown patients."""
@@ -79,7 +81,29 @@ def decide_payments(batch: Batch) -> DataFrame:
 
     The rows are typed once, into a table that feeds both the test of their keys and the write. All
     batches are tested together: an id that an earlier row has taken came in an earlier batch.
+    References are repaired meanwhile.
     """
+
+    def tested() -> tuple[DataFrame, DataFrame]:
+        rows = _typed_payments(batch)
+        return rows, _refused_payments(batch, rows, takes=F.col(FAULTS) == "")
+
+    (typed, refused), relinks = concurrently(batch.rows.sparkSession, call, (tested, batch.relinks))
+    if batch.parents["patients"].is_empty():
+        # With no patient to draw, every row is rejected and takes no key.
+        refused = _refused_payments(batch, typed, takes=False)
+    return verdict(
+        batch.attached(typed, refused, relinks),
+        dropped_if(~F.col("is_valid") | (F.col(TAKEN_KEY) == _COPY)),
+        skipped_if(F.col(TAKEN_KEY) == _PAYMENT),
+        unreplaceable("patient_id"),
+        breaks_a_rule(),
+        duplicate_if(F.col(TAKEN_KEY) == _TRANSACTION, "transaction_id"),
+    )
+
+
+def _typed_payments(batch: Batch) -> DataFrame:
+    """A stored table of the typed rows, each with its faults and whether it `is_valid`."""
     is_valid = (
         all_present(["payment_id", "patient_id", "payment_date"])
         & F.col("method").isin(*METHODS)
@@ -87,25 +111,17 @@ def decide_payments(batch: Batch) -> DataFrame:
         & (F.coalesce("amount", read_double(F.col(DELIVERED)["amount"])) >= 0)
     )
     typed = with_faults(batch.annotated(), batch.table.fields)
-    typed = typed.withColumn("is_valid", is_valid.eqNullSafe(True))
-    steps = partial(materialize, typed, "typed"), batch.relinks
-    typed, relinks = concurrently(typed.sparkSession, call, steps)
-    copy, payment, transaction = range(3)
-    refused = refused_in_turn(
+    return materialize(typed.withColumn("is_valid", is_valid.eqNullSafe(True)), "typed")
+
+
+def _refused_payments(batch: Batch, typed: DataFrame, takes: Column | bool) -> DataFrame:
+    return refused_in_turn(
         typed.where(F.col("is_valid")),
         batch.stored.withColumn(BATCH, F.lit(None).cast("int")),
         [[BATCH, "payment_id"], ["payment_id"], [F.lower("transaction_id")]],
         rows=batch.size,
-        takes=(F.col(FAULTS) == "") & (not batch.parents["patients"].is_empty()),
-        outright=[copy],
-    )
-    return verdict(
-        batch.attached(typed, refused, relinks),
-        dropped_if(~F.col("is_valid") | (F.col(TAKEN_KEY) == copy)),
-        skipped_if(F.col(TAKEN_KEY) == payment),
-        unreplaceable("patient_id"),
-        breaks_a_rule(),
-        duplicate_if(F.col(TAKEN_KEY) == transaction, "transaction_id"),
+        takes=takes,
+        outright=[_COPY],
     )
 
 

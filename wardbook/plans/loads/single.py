@@ -25,6 +25,7 @@ from wardbook.operators.sieve import are_few
 from wardbook.plans.loads import catalogues, events, links, strict
 from wardbook.plans.loads.loaded_table import LoadedTable
 from wardbook.plans.loads.policy import INSERTED, Delivery, Policy
+from wardbook.session import concurrently
 from wardbook.sources.catalog import LOAD
 from wardbook.sources.lines import Fingerprint
 from wardbook.sources.scratch import scratch_path, scratch_scope
@@ -44,7 +45,8 @@ def find_parents(
         part = next((F.col(c) for c in (BATCH, LOAD) if c in rows.columns), F.lit(0))
         return KeyPool.kept_at(f"{target}/pools/{name}", rows, *TABLES[name].key, part)
 
-    return {name: pool(name) for name in policy.table.parents}
+    names = list(policy.table.parents)
+    return dict(zip(names, concurrently(spark, pool, names)))
 
 
 @contextmanager

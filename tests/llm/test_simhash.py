@@ -56,6 +56,15 @@ def test_anchors_find_every_link(frame, distance, tile_rows):
     assert smallest_reachable(values, links) == components({v: v for v in values}, distance)
 
 
+def test_crowds_too_many_to_broadcast_are_tiled_alike(frame, monkeypatch):
+    draw = random.Random(1)
+    values = {draw.getrandbits(18) << 42 for _ in range(300)}
+    table = frame("fingerprint bigint", [(value,) for value in values])
+    monkeypatch.setattr("wardbook.llm.simhash.MOST_BROADCAST_ANCHORS", 0)
+    links = spanning_links(table, 2, tile_rows=16).collect()
+    assert smallest_reachable(values, links) == components({v: v for v in values}, 2)
+
+
 def test_a_dense_cluster_gives_far_fewer_edges_than_pairs(frame):
     table = frame("fingerprint bigint", [(value << 40,) for value in range(1024)])
     assert spanning_links(table, 4).count() < 50 * 1024

@@ -63,6 +63,9 @@ _HALF_MASK = 2**_HALF_BITS - 1
 # An anchor is a code word with the number of its half above it. Above that comes a tile number.
 _TILE_SHIFT = _HALF_BITS + 1
 
+# A crowded anchor's grid takes about 50 bytes in a hash table, so this is some 50 MB.
+MOST_BROADCAST_ANCHORS = 2**20
+
 _SAMPLES_PER_TILE = 32
 _BLOCK_ROWS = 2**15
 _BLOCK_PAIRS = 2**19
@@ -215,13 +218,21 @@ def spanning_links(fingerprints: DataFrame, distance: int, tile_rows: int = 1024
     tile = F.explode_outer(tiles.otherwise(tiles_of_column(*grid)))
     # A file's worth of fingerprints becomes a hundred times as many rows, too many for one task.
     dealt = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "fingerprint")
-    tiled = visits(dealt).join(crowded, "anchor", "left").withColumn("tile", tile)
+    tiled = _with_grids(visits(dealt), crowded).withColumn("tile", tile)
     group = F.col("anchor") + F.shiftleft(F.coalesce("tile", F.lit(0)), _TILE_SHIFT)
     groups = tiled.select(group.alias("group"), "fingerprint")
     groups = groups.repartition("group").sortWithinPartitions("group")
     return map_batches(groups, partial(_compare, distance=distance), "a bigint, b bigint")
 
 
+def _with_grids(visits: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Adds the grids of crowded anchors, without ever gathering one anchor's visits in a task."""
+    if crowded.count() <= MOST_BROADCAST_ANCHORS:
+        return visits.join(F.broadcast(crowded), "anchor", "left")
+    sized = crowded.withColumn("size", F.col("columns"))
+    return join_groups(visits, sized, "anchor", ["fingerprint"], "left")
+
+
 def _syndromes(words: np.ndarray) -> np.ndarray:
     """The exclusive or of the positions of each word's set bits. Code words have 0."""
     masks = (sum(1 << at for at in range(_HALF_BITS) if at >> bit & 1) for bit in range(5))

@@ -22,7 +22,7 @@ OPERATORS = {
     "encode": lambda docs: encode_pieces(docs, default_tokenizer()),
     "decode": lambda docs: decode_pieces(docs, default_tokenizer(), "ids"),
     "repeats": remove_repeats,
-    "benchmark": lambda docs: decontaminate(docs, docs, shard_bytes=5),
+    "benchmark": lambda docs: decontaminate(docs, docs, shard_bytes=5, broadcast_bytes=1),
     "languages": lambda docs: identify_languages(docs, train_language_model(docs)),
     "urls": filter_urls,
 }

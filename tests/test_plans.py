@@ -153,6 +153,12 @@ def test_a_giant_component_spreads_over_many_tasks_without_adaptive_execution(sp
     assert per_task.total() == 10_001 and max(per_task.values()) < 2000
 
 
+def test_the_search_for_orphans_broadcasts_no_parent_keys(spark, small):
+    orphans = quality.orphan_rows(spark, small)
+    assert orphans.collect()
+    assert "Broadcast" not in plan_of(orphans)
+
+
 def test_box_statistics_join_only_their_quartiles_back(spark, small):
     assert plan_of(doctors.salary_box_stats(spark, small)).count("Join ") == 1
 

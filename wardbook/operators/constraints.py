@@ -167,12 +167,15 @@ def check_foreign_keys(
     """One row of `order`, `column_name` and `value` for each non-null reference without a parent.
 
     `parents` holds the `distinct_keys` of every table that `table` refers to; it must have some.
+    They are never broadcast: ids compress so well that millions pass for a small table, and every
+    reference would have its own copy of them built on the driver.
     """
     hot = hot_keys(df, [field.name for field in table.foreign_keys])
 
     def orphans(field: Field) -> DataFrame:
         children = df.select(order, F.col(field.name).alias("key")).where(F.col("key").isNotNull())
-        lost = spread_join(children, parents[field.parent], ["key"], "left_anti", hot[field.name])
+        known = parents[field.parent].hint("merge")
+        lost = spread_join(children, known, ["key"], "left_anti", hot[field.name])
         return lost.select(
             order, F.lit(field.given_name).alias("column_name"), F.col("key").alias("value")
         )

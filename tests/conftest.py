@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests import messy_data
+from wardbook.operators import joins
 from wardbook.session import build_session, temporary_settings
 
 pytest.register_assert_rewrite("tests.compare", "tests.plain_loads")
@@ -53,6 +54,13 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
         yield lambda settings: stack.enter_context(temporary_settings(spark, settings))
 
 
+@pytest.fixture
+def as_if_large(configure: Callable[[dict], None], monkeypatch: pytest.MonkeyPatch) -> None:
+    """Has tables of any size joined in the way that large ones are."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "LEAST_SIEVED_ROWS", 0)
+
+
 @pytest.fixture(scope="session")
 def started() -> dict[str, Future]:
     return {}

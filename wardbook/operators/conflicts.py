@@ -68,16 +68,21 @@ def refused_in_turn(
             F.count(turn).alias("rows"),
             F.min(turn).alias("first"),
             F.bool_or(turn.isNull()).alias("is_stored"),
+            F.bool_or("takes").alias("any_takes"),
         )
     )
-    is_contested = (F.col("rows") > 1) | ((F.col("rows") == 1) & F.col("is_stored"))
-    contested = CountedKeys(holders.where(is_contested), ["key", "value"], rows * len(keys))
+    is_shared = F.col("rows") > 1
+    is_contested = is_shared | ((F.col("rows") == 1) & F.col("is_stored"))
+    # The only row that asks for a stored value is known by now, so it is not looked up again.
+    holders = holders.where(is_contested).withColumn("value", F.when(is_shared, F.col("value")))
+    contested = CountedKeys(holders, ["key", "value"], rows * len(keys))
+    lone = contested.incomplete().withColumns({"turn": F.col("first"), "takes": F.col("any_takes")})
 
     if len(keys) == 1 and takes is True:
         outright = [0]
     is_gone = F.col("is_stored") | (F.col("key").isin(*outright) & (F.col("first") < turn))
-    claim = F.struct("key", "first", is_gone.alias("is_gone"))
-    claims = contested.join(asked, "inner").select(turn, "takes", claim.alias("claim"))
+    claim = F.struct("key", "first", is_gone.alias("is_gone")).alias("claim")
+    claims = contested.join(asked, "inner").unionByName(lone).select(turn, "takes", claim)
     if len(outright) == len(keys) or not contested.rows:
         refused = _first_gone(claims.where(F.col("claim.is_gone")), len(keys))
     elif contested.rows <= WALK_ROWS:
@@ -89,8 +94,9 @@ def refused_in_turn(
 
 
 def _value(key: Key) -> Column:
-    parts = key_columns(key)[1]
-    return F.when(all_present(key), F.array(*(part.cast("string") for part in parts)))
+    """The key as one text, null if a part is. Lengths tell where each part ends."""
+    *leading, last = (part.cast("string") for part in key_columns(key)[1])
+    return F.concat(*(F.concat(F.length(part), F.lit(":"), part) for part in leading), last)
 
 
 def _per_row(claims: DataFrame, *within: str) -> DataFrame:
@@ -127,8 +133,10 @@ def _settle(claims: DataFrame, keys: int) -> DataFrame:
             elif 2 * size > before:
                 waiting = _with_components(waiting)
     holders = reduce(DataFrame.union, map(_each_claim, admitted)).toDF("holder", "claim")
-    is_lost = F.col("claim.is_gone") | (F.col("holder") < F.col("turn"))
-    return _first_gone(salted_join(claims, holders, ["claim"], "left").where(is_lost), keys)
+    is_gone = F.col("claim.is_gone")
+    held = salted_join(claims.where(~is_gone), holders, ["claim"], "inner")
+    overtaken = held.where(F.col("holder") < F.col("turn")).drop("holder")
+    return _first_gone(claims.where(is_gone).unionByName(overtaken), keys)
 
 
 def _stored(waiting: DataFrame) -> tuple[DataFrame, int]:

@@ -17,11 +17,12 @@ from wardbook.functions.draws import DEFAULT_SEED
 from wardbook.functions.values import quoted
 from wardbook.model import BATCH, ROW, TABLES
 from wardbook.operators.constraints import unique_keys
+from wardbook.operators.joins import sparse_join
 from wardbook.operators.keys import KeyPool
 from wardbook.operators.profile import labelled
 from wardbook.plans.loads import catalogues, events, links, strict
 from wardbook.plans.loads.loaded_table import LoadedTable
-from wardbook.plans.loads.policy import ABORTED, DROPPED, INSERTED, SKIPPED, Delivery
+from wardbook.plans.loads.policy import ABORTED, DROPPED, INSERTED, SKIPPED, Delivery, mark
 from wardbook.plans.loads.single import find_parents, load_table
 from wardbook.session import submit
 from wardbook.sources.catalog import LOAD, add_loads, create_tables
@@ -31,6 +32,7 @@ from wardbook.sources.frames import empty_frame
 from wardbook.sources.records import FILE_POSITION, PATH, POSITION
 from wardbook.sources.scratch import scratch_path, scratch_scope
 from wardbook.sources.tables import (
+    ROWS_PER_BATCH,
     CsvTree,
     Folder,
     Source,
@@ -246,11 +248,11 @@ def load_csv_delivery(
 
     def fates(name: str) -> DataFrame:
         key = TABLES[name].key
-        return _with_outcomes(files, hospital.loaded[name], delivered[name]).select(
+        return _with_padding(files, hospital.loaded[name], delivered[name]).select(
             F.lit(name).alias("table_name"),
             BATCH,
             POSITION,
-            (F.col(SURPLUS) < 0).alias("padded"),
+            "padded",
             "outcome",
             (F.col(key[0]) if len(key) == 1 else F.lit(None)).cast("bigint").alias("stored_id"),
         )
@@ -289,14 +291,34 @@ def load_csv_tree(
     )
 
 
+def _places(files: Folder, loaded: LoadedTable, batches: Sequence[int]) -> DataFrame:
+    holder = holder_of(files, loaded.table)
+    records = feed_rows({holder: files.records(holder, batches)}, loaded.table)
+    return records.select(ROW, BATCH, POSITION, PATH, FILE_POSITION, SURPLUS)
+
+
 def _with_outcomes(files: Folder, loaded: LoadedTable, batches: Sequence[int]) -> DataFrame:
     """The places and outcomes of the records of these batches; without any, all are skipped."""
-    table = loaded.table
-    holder = holder_of(files, table)
-    records = feed_rows({holder: files.records(holder, batches)}, table)
-    places = records.select(ROW, BATCH, POSITION, PATH, FILE_POSITION, SURPLUS)
     outcomes = loaded.outcomes() if batches else loaded.outcomes().limit(0)
-    return places.join(outcomes, ROW, "left").fillna({"outcome": SKIPPED})
+    return _places(files, loaded, batches).join(outcomes, ROW, "left").fillna({"outcome": SKIPPED})
+
+
+def _with_padding(files: Folder, loaded: LoadedTable, batches: Sequence[int]) -> DataFrame:
+    """Like `_with_outcomes`, with `padded` and with no place but the batch and its `position`.
+
+    An outcome's `row_seq` tells that position, so only the short records are joined.
+    """
+    is_short = F.col(SURPLUS) < 0
+    if not batches:
+        return _with_outcomes(files, loaded, batches).withColumn("padded", is_short)
+    found = delivered_batches(files, loaded.table)
+    short = mark(_places(files, loaded, batches).where(is_short), "padded")
+    outcomes = loaded.outcomes(BATCH).where(F.col(BATCH).isin(*batches))
+    return (
+        sparse_join(outcomes, [short], ROW, sum(found[number].size for number in batches))
+        .withColumn(POSITION, F.col(ROW) - (F.col(BATCH) - 1).cast("bigint") * ROWS_PER_BATCH)
+        .fillna({"padded": False})
+    )
 
 
 def load_without_repairs(

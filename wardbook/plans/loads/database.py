@@ -69,6 +69,8 @@ POLICIES = {
     )
 }
 
+_NUMBERS = {name: number for number, name in enumerate(TABLES)}
+
 
 class Database:
     """The loaded tables under one folder.
@@ -162,41 +164,61 @@ def _require_tables(names: Collection[str]) -> None:
         raise ValueError(f"no such tables: {', '.join(sorted(unknown))}")
 
 
+def _numbered(frames: dict[str, DataFrame], label: str) -> DataFrame:
+    """Like `labelled`, with each table's number, which is cheaper to shuffle than its name."""
+    led = (df.select(F.lit(_NUMBERS[name]).alias(label), "*") for name, df in frames.items())
+    return reduce(DataFrame.unionByName, led)
+
+
+def _per_table(counts: DataFrame, *names: str) -> DataFrame:
+    totals = counts.groupBy("table_no").agg(*(F.sum(name).alias(name) for name in names))
+    return totals.select(F.lit(list(_NUMBERS))[F.col("table_no")].alias("table_name"), *names)
+
+
 def _count_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Stored rows and repeated keys. No key has over two parts, so all tables share a shuffle."""
+    """Stored rows and repeated keys. No key has over two parts, so all tables share a shuffle.
+
+    Stored keys hardly repeat, so counting them before that shuffle too would gain nothing.
+    """
 
     def keys(name: str) -> DataFrame:
         first, second, *_ = *unique_keys(TABLES[name])[0], F.lit(None)
         return tables[name].select(first.alias("id"), second.cast("string").alias("rest"))
 
-    return (
-        labelled({name: keys(name) for name in TABLES})
-        .groupBy("table_name", "id", "rest")
+    key = "id", "table_no", "rest"
+    counts = (
+        _numbered({name: keys(name) for name in TABLES}, "table_no")
+        .repartition(*key)
+        .groupBy(*key)
         .agg(F.count("*").alias("rows_stored"), (F.count("*") - 1).alias("repeated_keys"))
-        .drop("id", "rest")
     )
+    return _per_table(counts, "rows_stored", "repeated_keys")
 
 
 def _count_broken_references(tables: dict[str, DataFrame]) -> DataFrame:
-    """References are counted per value first, so the join sees a popular parent only once."""
+    """References are counted per value first, so the join sees a popular parent only once.
+
+    The id leads the join keys, since a sort is fastest where its first key tells the rows apart.
+    """
 
     def references(name: str) -> DataFrame:
         pairs = (
-            F.struct(F.lit(field.parent).alias("parent"), F.col(field.name).alias("id"))
+            F.struct(F.lit(_NUMBERS[field.parent]).alias("parent"), F.col(field.name).alias("id"))
             for field in TABLES[name].foreign_keys
         )
         return tables[name].select(F.inline(F.array(*pairs)))
 
-    children = labelled({name: references(name) for name, t in TABLES.items() if t.foreign_keys})
+    children = {name: references(name) for name, table in TABLES.items() if table.foreign_keys}
     parents = sorted({name for table in TABLES.values() for name in table.parents})
     ids = {name: tables[name].select(F.col(TABLES[name].key[0]).alias("id")) for name in parents}
-    return (
-        children.where(F.col("id").isNotNull())
-        .groupBy("table_name", "parent", "id")
+    broken = (
+        _numbered(children, "table_no")
+        .where(F.col("id").isNotNull())
+        .groupBy("id", "parent", "table_no")
         .agg(F.count("*").alias("broken_references"))
-        .join(labelled(ids, "parent"), ["parent", "id"], "left_anti")
-        .select("table_name", "broken_references")
+        .join(_numbered(ids, "parent").hint("merge"), ["id", "parent"], "left_anti")
     )
+    return _per_table(broken, "broken_references")
 
 
 def load_database(

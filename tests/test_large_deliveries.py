@@ -8,7 +8,8 @@ from tests.compare import assert_rows
 from tests.meters import shuffled_by
 from wardbook.operators.conflicts import refused_in_turn
 from wardbook.operators.joins import sparse_join
-from wardbook.plans.loads import single
+from wardbook.plans.loads import events, single
+from wardbook.sources.tables import Folder
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -53,3 +54,10 @@ def test_payments_without_a_finding_are_not_shuffled(spark):
             ("rejected", None, 40),
         ],
     )
+
+
+def test_refused_payments_are_kept_exactly_as_they_came(spark, messy):
+    columns = "row_seq", *events.PAYMENTS.table.columns
+    refused = single.load_table(spark, messy, events.PAYMENTS).refused().select(*columns).collect()
+    given = Folder(spark, messy)["payments"].select(*columns).collect()
+    assert refused and set(refused) <= set(given)

@@ -1,9 +1,12 @@
-"""What all operators share: the rule for clashing names, and storing from several threads."""
+"""What all operators share: clashing names, storing from several threads, and workers' memory."""
 
 from __future__ import annotations
 
+import os
 from functools import partial
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,3 +60,23 @@ def test_the_last_of_overlapping_writers_restores_the_setting(spark):
     assert spark.conf.get(setting) == "true"
     second.__exit__(None, None, None)
     assert spark.conf.get(setting) == "false"
+
+
+def resident_bytes(process: int) -> int:
+    pages = Path(f"/proc/{process}/statm").read_text().split()[1]
+    return int(pages) * os.sysconf("SC_PAGE_SIZE")
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_an_idle_worker_keeps_little_of_what_its_kernel_has_freed(frame, streamed):
+    def kernel(_) -> list:
+        blocks = [pa.repeat(1, 2**17) for _ in range(200)]
+        return [[os.getpid()], [resident_bytes(os.getpid())], [sum(b.nbytes for b in blocks)]]
+
+    row, layout = frame("text string", [("a",)]).coalesce(1), "worker int, busy long, freed long"
+    if streamed:
+        measured = cluster.map_batches(row, partial(map, kernel), layout)
+    else:
+        measured = cluster.add_columns(row, kernel, [F.col("text")], layout)
+    (task,) = measured.collect()
+    assert resident_bytes(task.worker) < task.busy - 0.75 * task.freed

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.conftest import ODD_TEXTS, by_id, prose
-from wardbook.llm import queries
+from wardbook.llm import queries, sentence_pieces
 from wardbook.llm.buffers import flat_bytes
 from wardbook.llm.sentence_pieces import MARK, PieceModel, decode_pieces, encode_pieces
 from wardbook.llm.token_counts import LengthTable, count_tokens
@@ -109,3 +110,27 @@ def test_any_ids_can_be_decoded(frame, piece_model, library):
     found = by_id(decode_pieces(frame("doc_id int, token_ids array<int>", rows), piece_model))
     expected = [*map(library.decode, lists), None, library.decode([0, 264, 0, 0])]
     assert [found[i]["decoded"] for i in range(len(rows))] == expected
+
+
+def test_many_distinct_words_take_few_times_their_size_to_encode_and_decode(piece_model, library):
+    texts = [" ".join(map(str, range(n, n + 100))) for n in range(10**6, 10**6 + 60_000, 100)]
+    codec, packed = sentence_pieces._Codec(piece_model), pa.array(texts, pa.large_binary())
+    codec.decode(codec.encode(packed[:1]))
+    tracemalloc.start()
+    try:
+        ids = codec.encode(packed)
+        decoded, (_, peak) = codec.decode(ids), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert ids.to_pylist() == library.encode(texts) and decoded == packed
+    assert peak < 8 * packed.nbytes
+
+
+def test_neither_slices_nor_a_full_memo_change_any_id(piece_model, library, monkeypatch):
+    for size in ("_SLICE_BYTES", "_SLICE_WORDS", "_SLICE_IDS", "_MEMO_ENTRIES"):
+        monkeypatch.setattr(sentence_pieces, size, 7)
+    codec = sentence_pieces._Codec(piece_model)
+    for texts in ([""], ["", ""], [*ODD_TEXTS[1:], *jumbles(100), prose(1, 300), ""]):
+        ids = codec.encode(pa.array(texts, pa.large_binary()))
+        assert ids.to_pylist() == library.encode(texts)
+        assert codec.decode(ids).to_pylist() == [t.replace(MARK, " ").encode() for t in texts]
